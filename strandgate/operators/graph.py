@@ -1,0 +1,82 @@
+"""Connected groups and shortest paths over links between catalog entries."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from strandgate.functions.sql import exprs
+from strandgate.operators.joins import Lookup, union_all
+from strandgate.runtime import materialize
+
+_LONGEST_PATH = 2**31 - 1
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each end of the undirected links (node, other) with a ``component``.
+
+    Each pass merges every node into the neighbour with the smallest hash, under a new hash.
+    That removes a constant share of the nodes on average, so even long chains need only
+    logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). The labels identify components but have no further meaning.
+    """
+    links = links.where("node <> other")
+    links = materialize(links.union(links.select("other", "node")))
+    labels = links.selectExpr("node AS member", "node").distinct()
+    merges = None
+    for seed in count():
+        if links.isEmpty():
+            break
+        choices = ", ".join(
+            f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("node", "other")
+        )
+        chosen = links.groupBy("node").agg(*exprs(f"min(least({choices})).node AS merged"))
+        merges = Lookup.computed(chosen, "node", no_larger_than=merges)
+        half_merged = merges.join(links, "other").selectExpr("other AS node", "merged AS other")
+        merged = merges.join(half_merged, "other").selectExpr("merged AS node", "other")
+        links = materialize(merged.where("node <> other").distinct())
+        labels = merges.join(labels, "member", "left").selectExpr(
+            "member", "coalesce(merged, node) AS node"
+        )
+        if not merges.is_small:
+            labels = materialize(labels)
+    return labels.selectExpr("member AS node", "node AS component")
+
+
+def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
+    """The fewest steps along the links (node, target) from each node to a goal (node, goal).
+
+    Returns node, distance and the smallest goal at that distance, for the nodes that reach
+    one; goals themselves are at distance 0 and must have no links of their own.
+
+    In each pass a node takes over the best routes of its targets. A link to a node with a
+    single onward link is then moved past that node, which halves chains, and a link to a
+    node with none has nothing more to offer.
+    """
+    routes = goals.selectExpr("node", "struct(0L AS steps, goal, true AS is_new) AS route")
+    state = materialize(union_all(routes, links.selectExpr("node", "target", "1L AS steps")))
+    while True:
+        nodes = materialize(
+            state.groupBy("node").agg(
+                *exprs(
+                    "min(route) AS best",
+                    "min(target) AS first_target",
+                    "max(target) AS last_target",
+                    "min(steps) AS fewest_steps",
+                )
+            )
+        )
+        reached = nodes.where("best IS NOT NULL")
+        if reached.where("best.is_new").isEmpty():
+            return reached.selectExpr("node", "best.steps AS distance", "best.goal")
+        followed = Lookup(nodes.withColumnRenamed("node", "target"), "target").join(
+            state.where(f"target <> node AND steps < {_LONGEST_PATH}"), "node"
+        )
+        advanced = followed.selectExpr(
+            "node",
+            """IF(best IS NULL, NULL,
+                struct(steps + best.steps AS steps, best.goal, true AS is_new)) AS route""",
+            "IF(first_target <> last_target, target, first_target) AS target",
+            "IF(first_target <> last_target, steps, steps + fewest_steps) AS steps",
+        )
+        kept = reached.selectExpr("node", "struct(best.steps, best.goal, false AS is_new) AS route")
+        state = materialize(union_all(advanced, kept))

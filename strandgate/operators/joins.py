@@ -1,0 +1,85 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from strandgate.runtime import block_rows, broadcast_bytes, materialize
+
+# At most this many keys are split, each into at most this many parts. Any other key holds
+# less than 1/HOT_KEYS of the rows and is joined as it is.
+HOT_KEYS = 20_000
+
+_ROW_OVERHEAD_BYTES = 32
+
+
+class Lookup:
+    """A table with one row per key, ready to be joined to many rows per key.
+
+    The table is measured once. It is broadcast if it is within the session's limit, and
+    joined by a salted shuffle otherwise. It is read again for each join, so a table that is
+    costly to compute should come through ``Lookup.computed``.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str, no_larger_than: "Lookup | None" = None):
+        self.table = table
+        self.keys = list(keys)
+        self.is_small = (no_larger_than is not None and no_larger_than.is_small) or (
+            measured_bytes(table) <= broadcast_bytes(table.sparkSession)
+        )
+
+    @classmethod
+    def computed(
+        cls, table: DataFrame, *keys: str, no_larger_than: "Lookup | None" = None
+    ) -> "Lookup":
+        """A lookup over a table that is computed only once."""
+        return cls(materialize(table), *keys, no_larger_than=no_larger_than)
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table. ``spread_by`` lists columns that tell a key's rows apart."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, spread_by, how)
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table, counted from its values."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of hot keys over many tasks.
+
+    Only the table rows of hot keys are repeated. The salt is a hash of ``spread_by``, so a
+    retried task sends each row the same way.
+    """
+    keys = list(keys)
+    block = block_rows(rows.sparkSession)
+    hottest = rows.groupBy(*keys).count().where(f"count > {block}").orderBy(F.desc("count"))
+    salts = f"least(ceil(count / {block}), {HOT_KEYS}) AS _salts"
+    hot = F.broadcast(materialize(hottest.limit(HOT_KEYS).selectExpr(*keys, salts)))
+
+    matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
+    row_salt = (
+        f"pmod(xxhash64({spread_by}), IF({matches_nothing}, {HOT_KEYS}, coalesce(_salts, 1)))"
+    )
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.expr(row_salt))
+    repeated = table.join(hot, keys, "left").withColumn("_salt", F.expr(every_salt))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name; columns that a frame lacks are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,0 +1,96 @@
+"""Order-dependent work on files of any length.
+
+A window over a whole file would put that file into one task. These operators cut each file
+into blocks of consecutive positions, work inside the blocks in parallel, and pass only one
+or two rows per block through a window over the file.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from strandgate.functions.sql import exprs
+from strandgate.operators.joins import Lookup
+from strandgate.runtime import block_rows, materialize
+
+
+def _in_blocks(rows: DataFrame, position: str) -> DataFrame:
+    return rows.selectExpr("*", f"({position}) DIV {block_rows(rows.sparkSession)} AS _block")
+
+
+def _with_earlier_blocks(blocks: DataFrame, key: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add ``_before_<name>``: the sum of each amount over the key's earlier blocks."""
+    earlier = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sums = blocks.groupBy(key, "_block").agg(
+        *exprs(*(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
+    )
+    offsets = (f"coalesce(sum({name}) OVER ({earlier}), 0) AS _before_{name}" for name in amounts)
+    return blocks.join(sums.selectExpr(key, "_block", *offsets), [key, "_block"])
+
+
+def running_totals(
+    rows: DataFrame, key: str, position: str, amounts: Mapping[str, str]
+) -> DataFrame:
+    """Add, for each named amount, its sum over the key's rows up to and including this one."""
+    so_far = f"PARTITION BY {key}, _block ORDER BY {position} ROWS UNBOUNDED PRECEDING"
+    totals = (
+        f"_before_{name} + sum({amount}) OVER ({so_far}) AS {name}"
+        for name, amount in amounts.items()
+    )
+    blocks = _with_earlier_blocks(_in_blocks(rows, position), key, amounts)
+    return blocks.selectExpr(*rows.columns, *totals)
+
+
+def first_rows(
+    rows: DataFrame, key: str, position: str, then_by: Sequence[str], limit: str
+) -> DataFrame:
+    """Each key's first rows, as many as its ``limit`` column says, numbered from 1 in ``seq``.
+
+    Blocks that start beyond the limit are never sorted.
+    """
+    in_block = f"PARTITION BY {key}, _block ORDER BY {', '.join([position, *then_by])}"
+    return (
+        _with_earlier_blocks(materialize(_in_blocks(rows, position)), key, {"seq": "1"})
+        .where(f"_before_seq < {limit}")
+        .selectExpr(*rows.columns, f"_before_seq + row_number() OVER ({in_block}) AS seq")
+        .where(f"seq <= {limit}")
+    )
+
+
+def compare_with_previous(
+    rows: DataFrame, key: str, position: str, value: str, keep: str
+) -> DataFrame:
+    """The rows for which ``keep`` holds, given the preceding row's ``value`` as ``previous``.
+
+    The rows are read and shuffled once. Only the first and last row of each block then meet
+    their neighbours from other blocks.
+    """
+    in_block = f"PARTITION BY {key}, _block ORDER BY {position}"
+    among_edges = f"PARTITION BY {key}, IF(_at_edge, NULL, _block) ORDER BY {position}"
+    return (
+        _in_blocks(rows, position)
+        .selectExpr(
+            "*",
+            f"lag({value}) OVER ({in_block}) AS previous",
+            f"""lag({position}) OVER ({in_block}) IS NULL
+                OR lead({position}) OVER ({in_block}) IS NULL AS _at_edge""",
+        )
+        .where(f"_at_edge OR ({keep})")
+        .selectExpr(
+            *rows.columns, f"coalesce(previous, lag({value}) OVER ({among_edges})) AS previous"
+        )
+        .where(keep)
+    )
+
+
+def later_copies(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The rows that repeat the keys of an earlier row, with its position as ``first_position``."""
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(*exprs(f"min({position}) AS first_position", "count(*) AS copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    return (
+        Lookup.computed(repeated, *keys).join(rows, position).where(f"{position} > first_position")
+    )
