@@ -10,7 +10,7 @@ from strandgate.functions.sql import literal, matches, one_of
 TRUE_TEXTS = ("true", "True", "TRUE", "1")
 FALSE_TEXTS = ("false", "False", "FALSE", "0")
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+UNSIGNED_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 _SPACE = r"[ \t\r\n]*+"
 _JSON_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -36,8 +36,9 @@ def split_cells(line: str, delimiter: str) -> str:
         f"|({delimiter}[^{delimiter}]*+)"
     )
     marked = rf"regexp_replace(concat('{delimiter}', {line}), {literal(piece)}, '\n$1$2$3$4$5')"
+    separated = rf"""replace(replace({marked}, '\n"', '"'), '\n{delimiter}', '\n')"""
     return rf"""IF(startswith({line}, '"') OR contains({line}, '{delimiter}"'),
-        split(substring(replace({marked}, '\n"', '"'), 3), '\n{delimiter}'),
+        split(string(substring(binary({separated}), 2)), '\n'),
         split({line}, '{delimiter}'))"""
 
 
@@ -48,7 +49,7 @@ def is_integer(cell: str) -> str:
 
 def is_number(cell: str) -> str:
     """A decimal number with an optional exponent; never NaN or Inf."""
-    return matches(cell, _NUMBER)
+    return matches(cell, f"[+-]?{UNSIGNED_NUMBER}")
 
 
 def is_boolean(cell: str) -> str:
@@ -63,9 +64,10 @@ def is_json_list(cell: str) -> str:
     for the structure. That parser ignores what follows the first value, so the cell is
     parsed inside a list and inside an object: no trailing text is valid in both.
     """
-    return f"""({matches(cell, _FLAT_LIST)} OR ({matches(cell, _LIST_TOKENS)}
+    return f"""(contains({cell}, '[') AND ({matches(cell, _FLAT_LIST)} OR (
+        {matches(cell, _LIST_TOKENS)}
         AND json_array_length(concat('[', {cell}, ']')) IS NOT NULL
-        AND json_object_keys(concat('{{"list":', {cell}, '}}')) IS NOT NULL))"""
+        AND json_object_keys(concat('{{"list":', {cell}, '}}')) IS NOT NULL)))"""
 
 
 # The types other than string, from the narrowest to the widest as inference tries them.

@@ -12,11 +12,11 @@ def exprs(*texts: str) -> list[Column]:
 
 
 def literal(value: str | int | bool | None) -> str:
-    """A constant of the library as a SQL literal."""
+    """A value as a SQL literal, safe from quotes and from Spark's ${...} substitution."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     return str(value)
 

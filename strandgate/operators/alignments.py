@@ -50,6 +50,7 @@ def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     return (
         files.where(IS_ALIGNMENT)
+        .select("file_id", "file_format")
         .join(found, "file_id", "left")
         .selectExpr(
             "file_id",

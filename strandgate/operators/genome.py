@@ -149,7 +149,13 @@ class Genome:
         ).drop("chunk", "chunk_no", "piece_offset")
 
     def index(self, chrom_sizes: DataFrame) -> DataFrame:
-        """The sequences with their MD5, and whether ``chrom_sizes`` has the same length.
+        """The sequences with their MD5, and whether ``chrom_sizes`` has the same length."""
+        compared = self.with_checksums().join(chrom_sizes, ["assembly", "chrom"], "left")
+        agrees = "chrom_size <=> sequence_length AS size_agrees"
+        return compared.selectExpr(*self.sequences.columns, "sequence_md5", agrees)
+
+    def with_checksums(self) -> DataFrame:
+        """The sequences with the sequence_md5 of their upper-cased bases.
 
         MD5 cannot be computed in parts. Each sequence's chunks stream through it in order,
         in constant memory, while the sequences are spread over tasks.
@@ -168,14 +174,8 @@ class Genome:
             .sortWithinPartitions("assembly", "chrom", "chunk_no")
             .mapInArrow(_digest_sequences, "assembly STRING, chrom STRING, digest STRING")
         )
-        return (
-            self.sequences.join(digests, ["assembly", "chrom"], "left")
-            .join(chrom_sizes, ["assembly", "chrom"], "left")
-            .selectExpr(
-                *self.sequences.columns,
-                "nvl(digest, md5('')) AS sequence_md5",
-                "chrom_size <=> sequence_length AS size_agrees",
-            )
+        return self.sequences.join(digests, ["assembly", "chrom"], "left").selectExpr(
+            *self.sequences.columns, "nvl(digest, md5('')) AS sequence_md5"
         )
 
 

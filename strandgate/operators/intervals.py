@@ -1,6 +1,6 @@
 """Genomic interval files: their layout, typed fields and place on the chromosomes.
 
-Each layout becomes a list of (field_number, error_type) rules that travels with the file's
+Each layout becomes a set of (field_number, error_type) rules that travels with the file's
 lines, so all layouts are judged by one expression in one pass.
 """
 
@@ -36,16 +36,6 @@ _STANDARD_RULES = (
 )
 
 _CELL = "get(cells, rule.field_number - 1)"
-_IS_BROKEN = {
-    "unknown_chrom": "chrom_size IS NULL",
-    "beyond_end": "chrom_end > chrom_size",
-    "order": "chrom_end <= chrom_start",
-    "uint": f"""CASE rule.field_number WHEN 2 THEN chrom_start WHEN 3 THEN chrom_end
-        ELSE {as_uint(_CELL)} END IS NULL""",
-    "score": f"({as_uint(_CELL)} <= 1000) IS NOT TRUE",
-    "strand": f"{_CELL} NOT IN ('+', '-', '.')",
-    "number": f"NOT {is_number(_CELL)}",
-}
 _REASON = f"""CASE rule.error_type
     WHEN 'field_count' THEN concat(size(cells), ' fields do not fit the layout')
     WHEN 'unknown_chrom' THEN concat('chrom ', chrom, ' not found')
@@ -63,34 +53,55 @@ HAS_LAYOUT = f"({' OR '.join(_is_pair(*pair) for pair in formats.INTERVAL_LAYOUT
 _HAS_ASSEMBLY = f"({one_of('assembly', formats.ASSEMBLIES)} IS TRUE)"
 
 
-def _layout_struct(layout: IntervalLayout, error_types: Collection[str]) -> str:
-    rules = [rule for rule in _STANDARD_RULES if rule[0] <= layout.standard]
-    rules += [(field, "number") for field in layout.numbers]
-    rules += [(field, "uint") for field in layout.uints]
-    listed = ", ".join(f"({field}, '{kind}')" for field, kind in rules if kind in error_types)
+def _rules_of(layout: IntervalLayout) -> set[tuple[int, str]]:
+    return {
+        *(rule for rule in _STANDARD_RULES if rule[0] <= layout.standard),
+        *((field, "number") for field in layout.numbers),
+        *((field, "uint") for field in layout.uints),
+    }
+
+
+# The rules of all layouts in reporting order. A set of them is a mask with one bit for each.
+_RULES = sorted(set().union(*map(_rules_of, formats.INTERVAL_LAYOUTS.values())))
+
+
+def _is_broken(field: int, error_type: str) -> str:
+    cell = f"get(cells, {field - 1})"
+    as_unsigned = {2: "chrom_start", 3: "chrom_end"}.get(field, as_uint(cell))
+    return {
+        "unknown_chrom": "chrom_size IS NULL",
+        "beyond_end": "chrom_end > chrom_size",
+        "order": "chrom_end <= chrom_start",
+        "uint": f"{as_unsigned} IS NULL",
+        "score": f"({as_unsigned} <= 1000) IS NOT TRUE",
+        "strand": f"{cell} NOT IN ('+', '-', '.')",
+        "number": f"NOT {is_number(cell)}",
+    }[error_type]
+
+
+def _layout_struct(layout: IntervalLayout) -> str:
     return f"""named_struct(
         'tabs_only', {layout.tabs_only},
         'standard', {layout.standard},
         'fields', {layout.standard + (layout.extra or 0)},
         'open_ended', {layout.extra is None},
         'signal_field', int({literal(min(layout.numbers, default=None))}),
-        'rules', CAST(array({listed}) AS ARRAY<STRUCT<field_number: INT, error_type: STRING>>))"""
+        'rules', {sum(1 << _RULES.index(rule) for rule in _rules_of(layout))}L)"""
 
 
-def _split(files: FileSet, error_types: Collection[str] = ()) -> DataFrame:
+def _split(files: FileSet) -> DataFrame:
     """The data lines of the files with an allowed layout, whatever their assembly."""
     layouts = " ".join(
-        f"WHEN {_is_pair(*pair)} THEN {_layout_struct(layout, error_types)}"
+        f"WHEN {_is_pair(*pair)} THEN {_layout_struct(layout)}"
         for pair, layout in formats.INTERVAL_LAYOUTS.items()
     )
-    text = without_cr("line_text")
-    cells = rf"""IF(layout.tabs_only, split({text}, '\t'),
-        array_remove(split(replace({text}, ' ', '\t'), '\t'), ''))"""
-    is_blank = matches("line_text", r"[ \t]*+\r?")
+    cells = r"""IF(layout.tabs_only, split(text, '\t'),
+        array_remove(split(replace(text, ' ', '\t'), '\t'), ''))"""
     return (
         files.where(HAS_LAYOUT)
         .lines("assembly", f"CASE {layouts} END AS layout")
-        .where(f"NOT startswith(line_text, '#') AND NOT {is_blank}")
+        .selectExpr("*", f"{once(without_cr('line_text'))} AS text")
+        .where(r"NOT startswith(text, '#') AND trim(LEADING ' \t' FROM text) <> ''")
         .selectExpr("*", f"{once(cells)} AS cells")
         .selectExpr(
             "*",
@@ -112,23 +123,27 @@ def judged_rows(
     files: FileSet, chrom_sizes: DataFrame | None, error_types: Collection[str] = ALL_ERRORS
 ) -> DataFrame:
     """Each data line with its ``faults``: the broken rules, by field and then by type."""
-    split = _split(files.where(_HAS_ASSEMBLY), error_types)
+    split = _split(files.where(_HAS_ASSEMBLY))
     if chrom_sizes is not None:
         split = Lookup(chrom_sizes, "assembly", "chrom").join(split, "file_id, line_no", "left")
-    is_broken = " ".join(
-        f"WHEN '{kind}' THEN {test}" for kind, test in _IS_BROKEN.items() if kind in error_types
-    )
-    faults = f"""IF(count_ok, filter(layout.rules, rule -> CASE rule.error_type {is_broken} END),
-        array(struct(int(NULL) AS field_number, 'field_count' AS error_type)))"""
     if "field_count" not in error_types:
         split = split.where("count_ok")
-    return split.selectExpr("*", f"{once(faults)} AS faults")
+    broken = " | ".join(
+        f"IF(layout.rules & {1 << bit} > 0 AND {_is_broken(*rule)}, {1 << bit}L, 0)"
+        for bit, rule in enumerate(_RULES)
+        if rule[1] in error_types
+    )
+    mask = f"IF(count_ok, {broken}, {1 << len(_RULES)}L)"
+    listed = ", ".join(f"({literal(n)}, '{kind}')" for n, kind in [*_RULES, (None, "field_count")])
+    rules = f"CAST(array({listed}) AS ARRAY<STRUCT<field_number: INT, error_type: STRING>>)"
+    return split.selectExpr("*", f"{once(mask)} AS broken").selectExpr(
+        "*", f"IF(broken = 0, array(), filter({rules}, (_, bit) -> getbit(broken, bit) = 1)) AS faults"
+    )
 
 
 def _each_fault(judged: DataFrame, *more: str) -> DataFrame:
-    return judged.selectExpr("*", "explode(faults) AS rule").selectExpr(
-        "file_id", "line_no", "rule.*", *more
-    )
+    faults = judged.where("broken > 0").selectExpr("*", "explode_outer(faults) AS rule")
+    return faults.selectExpr("file_id", "line_no", "rule.*", *more)
 
 
 def field_errors(files: FileSet) -> DataFrame:
@@ -150,7 +165,7 @@ def bad_lines(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
     """One row per faulty line, with its first fault and the reason in words."""
     return (
         judged_rows(files, chrom_sizes)
-        .where("size(faults) > 0")
+        .where("broken > 0")
         .selectExpr("*", "faults[0] AS rule")
         .selectExpr("file_id", "line_no", "rule.*", "line_text", f"{_REASON} AS reason")
     )

@@ -38,6 +38,10 @@ class Lookup:
         """A lookup over a table that is computed only once."""
         return cls(materialize(table), *keys, no_larger_than=no_larger_than)
 
+    def where(self, condition: str) -> "Lookup":
+        """The part of the table that meets the condition."""
+        return Lookup(self.table.where(condition), *self.keys, no_larger_than=self)
+
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table. ``spread_by`` lists columns that tell a key's rows apart."""
         if self.is_small:

@@ -18,19 +18,19 @@ class Specs:
 
     def __init__(self, files: FileSet):
         files = files.where(f"content_type = '{formats.SPEC_CONTENT_TYPE}'")
-        self.files = files.files.selectExpr(
-            "file_id", "nvl(validate_onlist_files, true) AS validate_onlist_files"
-        )
-        rows = materialize(read_specs(files.lines()))
+        lines = files.lines("nvl(validate_onlist_files, true) AS validate_onlist_files")
+        rows = materialize(read_specs(lines))
         self.regions = rows.where("kind = 'region'")
         self.reads = rows.where("kind = 'read'")
-        self.documents = self.files.join(
-            rows.where("kind = 'document'"), "file_id", "left"
-        ).selectExpr(
-            *self.files.columns,
-            "nvl2(kind, problem, 'the document is empty') AS problem",
-            "version",
-            "modalities",
+        self.documents = (
+            files.files.select("file_id")
+            .join(rows.where("kind = 'document'"), "file_id", "left")
+            .selectExpr(
+                "file_id",
+                "nvl2(kind, problem, 'the document is empty') AS problem",
+                "version",
+                "modalities",
+            )
         )
 
 
@@ -67,12 +67,9 @@ def length_errors(specs: Specs) -> DataFrame:
 
 
 def onlist_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
-    """The regions whose barcode list is not the name of any file in ``known_paths``.
-
-    That is whatever the document's validate_onlist_files says.
-    """
+    """The regions whose barcode list is not the name of any file in ``known_paths``."""
     known = known_paths.toDF("path").selectExpr(f"{base_name('path')} AS onlist_filename")
-    wanted = specs.regions.where("onlist_filename IS NOT NULL")
+    wanted = specs.regions.where("validate_onlist_files AND onlist_filename IS NOT NULL")
     absent = salted_join(wanted, known.distinct(), ["onlist_filename"], "file_id, path", "anti")
     return absent.selectExpr(
         "file_id",
@@ -87,16 +84,10 @@ def check_files(specs: Specs, known_paths: DataFrame) -> DataFrame:
     found = (
         union_all(length_errors(specs), onlist_errors(specs, known_paths))
         .groupBy("file_id")
-        .agg(
-            *exprs(
-                "collect_list(message) AS with_onlists",
-                "collect_list(message) FILTER (WHERE rule_name <> 'onlist_exists') AS without",
-            )
-        )
+        .agg(*exprs("sort_array(collect_list(message)) AS broken"))
     )
     return (
         specs.documents.join(found, "file_id", "left")
-        .selectExpr("*", "sort_array(IF(validate_onlist_files, with_onlists, without)) AS broken")
         .selectExpr(
             "*",
             f"""CASE

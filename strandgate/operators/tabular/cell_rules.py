@@ -6,6 +6,7 @@ and the validator evaluates them all in one pass.
 
 from pyspark.sql import DataFrame
 
+from strandgate.formats import TARGETING_FIELDS
 from strandgate.functions.cells import STRING_MARK, TRUE_TEXTS, fits_type, is_integer, marked_items
 from strandgate.functions.sql import literal, once, one_of
 from strandgate.operators.ordering import later_copies
@@ -14,9 +15,6 @@ from strandgate.runtime import materialize
 
 CELL_KEY = ("file_id", "row_number", "field_number")
 
-# The fields that a targeting guide has to fill in.
-TARGETING_FIELDS = ("guide_chr", "guide_start", "guide_end", "strand", "pam")
-
 
 def _listed(texts: str) -> str:
     quote = literal("'")
@@ -67,7 +65,7 @@ TARGET_NOTE = "concat(field.name, ' is required when targeting is True')"
 
 def labelled_index(name: str) -> str:
     """The 0-based position of a declared field, null if it isn't declared or has no label."""
-    position = f"int(array_position(fields.name, {literal(name)}))"
+    position = f"int(array_position(field_names, {literal(name)}))"
     return f"IF({position} BETWEEN 1 AND width, {position} - 1, NULL)"
 
 
@@ -77,7 +75,6 @@ def judge_cells(rows: DataFrame, last: str = "least(size(fields), width, size(ce
     A cell is checked if its position has both a label and a declared field; it is then
     'missing', 'fit' or 'misfit'. A value under a label beyond the declared fields is 'surplus'.
     """
-    targeting = one_of(f"get(cells, {labelled_index('targeting')})", TRUE_TEXTS)
     state = f"""CASE
         WHEN cell IS NULL OR field_number > width OR fields IS NULL THEN NULL
         WHEN array_contains(missing_values, cell) THEN nvl2(field, 'missing', NULL)
@@ -85,20 +82,25 @@ def judge_cells(rows: DataFrame, last: str = "least(size(fields), width, size(ce
         WHEN {fits_type('cell', 'field.type')} THEN 'fit'
         ELSE 'misfit'
     END"""
-    rows = rows.selectExpr("*", f"{once(f'is_guides AND {targeting}')} AS is_targeting")
     return cells_at(rows, "1", last).selectExpr("*", f"{once(state)} AS state")
 
 
-def checked_cells(tables: Tables, of_fields: str = "true") -> DataFrame:
-    """The checked cells of the declared fields that meet the condition ``of_fields``."""
-    rows = tables.rows(with_fields=True).where("fields IS NOT NULL")
+def with_targeting(rows: DataFrame) -> DataFrame:
+    """Add whether each row ``is_targeting``, which ``LACKS_TARGET`` needs."""
+    targeting = one_of(f"get(cells, {labelled_index('targeting')})", TRUE_TEXTS)
+    return rows.selectExpr("*", f"{once(f'is_guides AND {targeting}')} AS is_targeting")
+
+
+def checked_cells(tables: Tables, of_fields: str = "true", skip: str = "false") -> DataFrame:
+    """The checked cells of the fields that meet ``of_fields``, outside the rows to ``skip``."""
+    rows = tables.rows(having_field=of_fields, skip=skip)
     return judge_cells(rows).where(f"({of_fields}) AND state IS NOT NULL")
 
 
 def type_errors(tables: Tables) -> DataFrame:
     """The cells that aren't missing and don't fit their declared type."""
     return (
-        checked_cells(tables, "field.type <> 'string'")
+        checked_cells(tables, "field.type <> 'string'", skip=tables.has_clean_cells)
         .where("state = 'misfit'")
         .selectExpr(*CELL_KEY, "field.name AS field_name", "field.type AS declared_type", "cell")
     )
@@ -108,7 +110,7 @@ def constraint_errors(tables: Tables) -> DataFrame:
     """One row per cell and broken required, enum or minimum constraint."""
     constrained = "field.required OR field.enum IS NOT NULL OR field.minimum IS NOT NULL"
     return (
-        checked_cells(tables, constrained)
+        checked_cells(tables, constrained, skip=tables.has_clean_cells)
         .where(BREAKS_CONSTRAINT)
         .selectExpr(*CELL_KEY, "field.name AS field_name", f"inline({BROKEN_CONSTRAINTS})")
         .select(*CELL_KEY, "rule_name", "field_name", "note")
@@ -118,7 +120,7 @@ def constraint_errors(tables: Tables) -> DataFrame:
 def array_item_errors(tables: Tables) -> DataFrame:
     """One row per list item that breaks the declared item type, enum or minimum."""
     return (
-        checked_cells(tables, "field.item_type IS NOT NULL")
+        checked_cells(tables, "field.item_type IS NOT NULL", skip=tables.has_clean_cells)
         .where(HAS_ITEM_RULES)
         .selectExpr(
             *CELL_KEY, "field.name AS field_name", f"posexplode({ITEM_VERDICTS}) AS (index, rule)"
@@ -146,9 +148,11 @@ def unique_errors(tables: Tables) -> DataFrame:
 
 def targeting_errors(tables: Tables) -> DataFrame:
     """The ``TARGETING_FIELDS`` that targeting guides leave without a usable value."""
-    guides = tables.rows(with_fields=True).where("is_guides AND fields IS NOT NULL")
+    guides = tables.rows(
+        having_field="field.name = 'targeting'", skip=f"NOT is_guides OR {tables.has_clean_cells}"
+    )
     return (
-        judge_cells(guides, last="size(fields)")
+        judge_cells(with_targeting(guides), last="size(fields)")
         .where(LACKS_TARGET)
         .selectExpr(*CELL_KEY, "field.name AS field_name", f"{TARGET_NOTE} AS note")
     )

@@ -13,6 +13,8 @@ from strandgate.runtime import materialize
 REQUIRED_TENTHS = 9
 
 _COLUMN_KEY = ["file_id", "field_number"]
+# Signs, the point and digits sort between these two, which spares other texts the regex.
+_STARTS_LIKE_NUMBER = "cell >= '+' AND cell < ':'"
 
 
 def _values(rows: DataFrame, first: str) -> DataFrame:
@@ -25,7 +27,10 @@ def _values(rows: DataFrame, first: str) -> DataFrame:
 
 
 def _column_types(values: DataFrame) -> DataFrame:
-    fitting = (f"count_if({test('cell')}) AS fits_{name}" for name, test in TYPE_TESTS.items())
+    tests = {name: test("cell") for name, test in TYPE_TESTS.items()}
+    for name in ("integer", "number"):
+        tests[name] = f"{_STARTS_LIKE_NUMBER} AND {tests[name]}"
+    fitting = (f"count_if({test}) AS fits_{name}" for name, test in tests.items())
     choices = " ".join(
         f"WHEN fits_{name} * 10 >= value_count * {REQUIRED_TENTHS} "
         f"THEN struct('{name}' AS inferred_type, value_count - fits_{name} AS misfit_count)"
@@ -48,7 +53,7 @@ def _labels(tables: Tables) -> DataFrame:
 
 def inferred_types(tables: Tables) -> DataFrame:
     """The type of every labelled column, with its number of values and of those that don't fit."""
-    types = _column_types(_values(tables.rows(with_fields=True), "1"))
+    types = _column_types(_values(tables.rows(), "1"))
     return (
         _labels(tables)
         .join(types, _COLUMN_KEY, "left")
@@ -76,6 +81,6 @@ def misfits(values: DataFrame, labels: DataFrame | None = None) -> DataFrame:
 
 def extra_column_errors(tables: Tables) -> DataFrame:
     """The values in columns beyond the declared ones that don't fit their column's type."""
-    wider = tables.rows(with_fields=True).where("width > array_size(fields)")
+    wider = tables.rows(skip="fields IS NULL OR width <= size(fields)")
     values = materialize(_values(wider, "size(fields) + 1"))
     return misfits(values, _labels(tables)).select(*CELL_KEY, "label", "inferred_type", "cell")

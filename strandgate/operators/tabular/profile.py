@@ -43,7 +43,7 @@ def top_bad_values(tables: Tables, per_field: int = 5) -> DataFrame:
     """The most common rejected texts of each field, ties going to the smaller text."""
     by_count = "PARTITION BY schema_name, field_number ORDER BY cell_count DESC, cell"
     return (
-        checked_cells(tables)
+        checked_cells(tables, skip=tables.has_clean_cells)
         .where(_IS_BAD)
         .selectExpr(*_FIELD, "cell", "file_id")
         .groupBy(*_FIELD_KEY, "cell")

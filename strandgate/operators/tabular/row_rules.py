@@ -78,12 +78,12 @@ def row_rule_errors(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
         for rule in rules
     ]
     return (
-        tables.rows(with_fields=True)
+        tables.rows(skip="fields IS NULL")
         .where(F.col("schema_name").isin([rule.schema_name for rule in rules]))
-        .selectExpr("*", f"{once(f'IF(is_blank OR fields IS NULL, NULL, {usable})')} AS usable")
+        .selectExpr("*", f"{once(f'IF(is_blank, NULL, {usable})')} AS usable")
         .where("usable IS NOT NULL")
         .selectExpr(
-            "struct(file_id, row_number, schema_name, error_limit, fields.name AS names) AS _row",
+            "struct(file_id, row_number, schema_name, error_limit, field_names) AS _row",
             *(f"usable[{index}]" for index in range(len(names))),
         )
         .toDF("_row", *names)
@@ -94,7 +94,7 @@ def row_rule_errors(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
             "row_number",
             "rule.name AS rule_name",
             "rule.field_name",
-            "nullif(int(array_position(names, rule.field_name)), 0) AS field_number",
+            "nullif(int(array_position(field_names, rule.field_name)), 0) AS field_number",
             "error_limit",
         )
     )

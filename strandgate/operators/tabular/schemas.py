@@ -17,11 +17,13 @@ def _whole(minimum: str) -> str:
 
 
 def schema_lookup(table_schemas: DataFrame) -> Lookup:
-    """schema_name, missing_values and ``fields`` in column order, from descriptor_json."""
+    """Each schema's missing_values and its ``fields`` in column order, by schema_name."""
     descriptor = f"from_json(descriptor_json, '{_DESCRIPTOR}', map('mode', 'FAILFAST'))"
     parsed = table_schemas.selectExpr("schema_name", f"{descriptor} AS descriptor").selectExpr(
         "schema_name",
         "nvl(descriptor.missingValues, array('')) AS missing_values",
+        "descriptor.fields.name AS field_names",
+        "exists(descriptor.fields, field -> field.constraints.`unique` IS TRUE) AS has_unique",
         f"""transform(descriptor.fields, field -> struct(
             field.name AS name,
             nvl(field.type, 'string') AS type,

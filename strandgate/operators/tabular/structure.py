@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from strandgate.operators.joins import union_all
-from strandgate.operators.tabular.tables import Tables, cells_at
+from strandgate.operators.tabular.tables import HAS_EVEN_SHAPE, Tables, cells_at
 
 # The shape error at a position of a row, null if there is none.
 SHAPE_ERROR = """CASE
@@ -28,7 +28,7 @@ def _labels(tables: Tables) -> DataFrame:
             "file_id",
             "error_limit",
             "fields IS NOT NULL AS has_schema",
-            "nvl(fields.name, array()) AS names",
+            "nvl(field_names, array()) AS names",
             "labels",
         )
         .selectExpr("*", "posexplode(arrays_zip(labels, names)) AS (index, pair)")
@@ -67,9 +67,8 @@ def label_errors(tables: Tables) -> DataFrame:
 
 def shape_errors(tables: Tables) -> DataFrame:
     """One row per blank row, and per cell that a row lacks or has beyond its header."""
-    uneven = cells_at(
-        tables.rows(), "least(size(cells), width) + 1", "greatest(size(cells), width)"
-    )
+    rows = tables.rows(skip=HAS_EVEN_SHAPE)
+    uneven = cells_at(rows, "least(size(cells), width) + 1", "greatest(size(cells), width)")
     return uneven.selectExpr(
         "file_id", "row_number", "field_number", f"{SHAPE_ERROR} AS error_type"
     )
@@ -86,7 +85,7 @@ def extra_labels(tables: Tables) -> DataFrame:
 
 def undeclared_columns(tables: Tables) -> DataFrame:
     """Every label and cell beyond the declared fields, for schemas that allow none."""
-    rows = tables.rows(with_fields=True).where("fields IS NOT NULL")
+    rows = tables.rows(skip=f"fields IS NULL OR (width <= size(fields) AND {HAS_EVEN_SHAPE})")
     cells = cells_at(rows, "size(fields) + 1", "size(cells)").where("cell IS NOT NULL")
     return union_all(
         cells.selectExpr(

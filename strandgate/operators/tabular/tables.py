@@ -3,13 +3,14 @@
 from copy import copy
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from strandgate import formats
 from strandgate.functions.cells import split_cells
-from strandgate.functions.sql import exprs, literal, one_of
+from strandgate.functions.sql import exprs, literal, once, one_of
 from strandgate.functions.text import without_cr
 from strandgate.operators.joins import Lookup
+from strandgate.operators.tabular import clean_rows
 from strandgate.operators.tabular.schemas import schema_lookup
 from strandgate.runtime import concurrently, materialize
 from strandgate.sources.filesets import FileSet
@@ -18,16 +19,13 @@ DEFAULT_ERROR_LIMIT = 1000
 
 # A schema chosen by name overrides that of the content type.
 REQUESTED_SCHEMA = "coalesce(schema_name, content_type)"
+# A condition to ``skip`` rows that can have no error of shape.
+HAS_EVEN_SHAPE = clean_rows.has_even_shape("text")
 
 _IS_COMMENT = "startswith(line_text, '#')"
-_TAB = "\t"
-
-
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"{without_cr('line_text')} AS text").selectExpr(
-        *lines.columns,
-        f"IF(is_csv, {split_cells('text', ',')}, {split_cells('text', _TAB)}) AS cells",
-    )
+_CELLS = "IF(is_csv, {}, {})".format(split_cells("text", ","), split_cells("text", "\t"))
+# The rows of any further schemas are all judged cell by cell.
+_MOST_ROW_PATTERNS = 16
 
 
 class Tables:
@@ -46,6 +44,7 @@ class Tables:
             f"{REQUESTED_SCHEMA} AS schema_name",
             f"IF(max_errors >= 1, max_errors, {DEFAULT_ERROR_LIMIT}) AS error_limit",
         )
+        self._file_set = files
         self.files = files.files.selectExpr("file_id", *per_file)
         self._lines, self.schemas = concurrently(
             self.files.sparkSession,
@@ -58,13 +57,13 @@ class Tables:
             .agg(
                 *exprs(
                     "min(line_no) AS first_line_no",
-                    "min_by(line_text, line_no) AS line_text",
+                    f"{without_cr('min_by(line_text, line_no)')} AS text",
                     "count(*) AS lines",
                 )
             )
             .join(self.files, "file_id")
-            .transform(_with_cells)
-            .drop("line_text")
+            .selectExpr("*", f"{_CELLS} AS cells")
+            .drop("text")
         )
 
     def under_schema(self, schema_name: str) -> "Tables":
@@ -104,14 +103,42 @@ class Tables:
             .agg(*exprs("count(*) AS comment_lines"))
         )
 
-    def rows(self, with_fields: bool = False) -> DataFrame:
-        """Each data row: row_number, line_text, cells, is_blank, and the header's width."""
+    @cached_property
+    def _known_schemas(self) -> list[Row]:
+        return self.schemas.table.take(_MOST_ROW_PATTERNS)
+
+    @property
+    def has_clean_cells(self) -> str:
+        """A condition to ``skip`` rows in which no declared cell can be faulty by itself."""
+        return clean_rows.has_clean_cells(self._known_schemas, "text", and_no_more=False)
+
+    @property
+    def is_clean(self) -> str:
+        """A condition to ``skip`` rows that can neither have nor cause an error of any kind."""
+        only_clean_cells = clean_rows.has_clean_cells(self._known_schemas, "text", and_no_more=True)
+        return f"""IF(fields IS NULL, {HAS_EVEN_SHAPE},
+            width = size(fields) AND NOT has_unique AND {only_clean_cells})"""
+
+    def rows(self, having_field: str | None = None, skip: str = "false") -> DataFrame:
+        """Each data row: row_number, line_text, cells, is_blank, its header's width and its schema.
+
+        ``having_field`` keeps only the tables whose schema has a ``field`` that meets this
+        condition. Rows whose ``text`` meets the condition ``skip`` are left out unsplit.
+        """
         lines = self._starts.join(self._lines.where(f"NOT {_IS_COMMENT}"), "line_no")
         lines = lines.where("is_headerless OR line_no > first_line_no").drop("first_line_no")
-        if with_fields:
+        lines = self._file_set.for_all_cores(lines)
+        if having_field is not None:
+            schemas = self.schemas.where(f"exists(fields, field -> {having_field})")
+            lines = schemas.join(lines, "file_id, line_no")
+        elif self.schemas is not None:
             lines = self.with_fields(lines, "file_id, line_no")
-        return _with_cells(lines.withColumnRenamed("line_no", "row_number")).selectExpr(
-            "*", "array_max(cells) = '' AS is_blank"
+        lines = lines.selectExpr("*", f"{once(without_cr('line_text'))} AS text")
+        return (
+            lines.where(f"({skip}) IS NOT TRUE")
+            .withColumnRenamed("line_no", "row_number")
+            .selectExpr("*", f"{_CELLS} AS cells")
+            .selectExpr("*", "array_max(cells) = '' AS is_blank")
         )
 
     def with_fields(self, frame: DataFrame, spread_by: str = "file_id") -> DataFrame:

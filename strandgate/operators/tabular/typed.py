@@ -9,7 +9,7 @@ from strandgate.functions.sql import exprs, literal
 from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular.tables import REQUESTED_SCHEMA, Tables
 from strandgate.operators.tabular.validator import all_errors
-from strandgate.runtime import materialize
+from strandgate.runtime import concurrently, materialize
 from strandgate.sources.filesets import FileSet
 
 
@@ -43,17 +43,19 @@ def typed_rows(tables: Tables, schema_name: str, renamed: Mapping[str, str]) ->
         .groupBy("file_id")
         .agg(*exprs("array(min(reason)) AS header_reasons"))
     )
-    rows = (
-        Lookup(of_headers, "file_id")
-        .join(tables.rows(), "row_number", "left")
-        .join(of_rows, ["file_id", "row_number"], "left")
-        .selectExpr(
-            "file_id",
-            "row_number",
-            "line_text",
-            "IF(header_reasons IS NULL AND row_reasons IS NULL, cells, NULL) AS cells",
-            "concat(nvl(header_reasons, array()), nvl(row_reasons, array())) AS reasons",
-        )
+    rows = tables.rows()
+    for reasons in concurrently(
+        rows.sparkSession,
+        lambda: Lookup(of_headers, "file_id"),
+        lambda: Lookup.computed(of_rows, "file_id", "row_number"),
+    ):
+        rows = reasons.join(rows, "row_number", "left")
+    rows = rows.selectExpr(
+        "file_id",
+        "row_number",
+        "line_text",
+        "IF(header_reasons IS NULL AND row_reasons IS NULL, cells, NULL) AS cells",
+        "concat(nvl(header_reasons, array()), nvl(row_reasons, array())) AS reasons",
     )
     missing = f"CAST(array({', '.join(map(literal, schema.missing_values))}) AS ARRAY<STRING>)"
     values = [

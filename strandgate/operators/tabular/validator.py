@@ -83,17 +83,18 @@ def _flagged_cells(rows: DataFrame) -> DataFrame:
     """The cells that have ``faults`` or need their column, from one pass over the rows."""
     last = """IF(fields IS NULL AND size(cells) = width, 0,
         greatest(size(cells), width, IF(is_targeting, size(fields), 0)))"""
-    suspect = " OR ".join([*(when for when, _ in _LOCAL_FAULTS), _NEEDS_COLUMN])
+    suspect = " OR ".join(when for when, _ in _LOCAL_FAULTS)
     faults = ", ".join(f"IF({when}, {found}, array())" for when, found in _LOCAL_FAULTS)
     return materialize(
-        cell_rules.judge_cells(rows, last)
-        .where(suspect)
+        cell_rules.judge_cells(cell_rules.with_targeting(rows), last)
+        .selectExpr("*", f"{suspect} AS is_suspect", f"{_NEEDS_COLUMN} AS needs_column")
+        .where("needs_column OR is_suspect")
         .selectExpr(
             *CELL_KEY,
             "error_limit",
             "state = 'surplus' AS is_surplus",
-            f"IF({_NEEDS_COLUMN}, cell, NULL) AS cell",
-            f"posexplode_outer(concat({faults})) AS (fault_no, fault)",
+            "IF(needs_column, cell, NULL) AS cell",
+            f"posexplode_outer(IF(is_suspect, concat({faults}), NULL)) AS (fault_no, fault)",
         )
         .where("fault IS NOT NULL OR cell IS NOT NULL")
     )
@@ -115,7 +116,7 @@ def all_errors(
     def located(frame: DataFrame, fault: str) -> DataFrame:
         return frame.selectExpr(*CELL_KEY, "error_limit", f"{fault} AS fault")
 
-    rows = tables.rows(with_fields=True)
+    rows = tables.rows(skip=tables.is_clean)
     labels = structure.label_errors(tables)
     if not allow_extra_columns:
         rows = rows.withColumn("width", *exprs("least(width, array_size(fields))"))

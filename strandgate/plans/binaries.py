@@ -1,39 +1,90 @@
 """Checks of binary uploads from their bytes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from strandgate.operators import alignments
+from strandgate import formats
+from strandgate.functions.sql import one_of
+from strandgate.operators import alignments, cram, tracks
 from strandgate.operators.integrity import IS_READABLE
-from strandgate.operators.joins import Lookup
+from strandgate.operators.joins import Lookup, salted_join
+from strandgate.operators.relations import with_first_reference
 from strandgate.runtime import materialize
 from strandgate.sources.objects import alignment_records, unpack
 
 
-def _distinct_files(entries: DataFrame, *arguments: str) -> DataFrame:
-    """One file per object and set of arguments. The checkpoint fixes the ids."""
-    files = entries.select("object_path", *arguments).distinct()
-    return materialize(files.selectExpr("*", "monotonically_increasing_id() AS file_id"))
-
+def _once_per_object(
+    entries: DataFrame, objects: DataFrame, check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Check each stored object once per set of arguments, and give each entry its result.
 
-def _with_bytes(files: DataFrame, objects: DataFrame) -> DataFrame:
-    return Lookup(files, "object_path").join(objects.drop("modified_at"), "object_path")
+    ``entries`` has uuid, object_path and the arguments. ``check`` gets the objects with a
+    file_id and those arguments, and returns a row per file_id.
+    """
+    request = f"struct({', '.join(entries.drop('uuid').columns)}) AS request"
+    # The ids only have to be distinct, and the checkpoint fixes them before they are used.
+    files = materialize(
+        entries.drop("uuid").distinct().selectExpr("*", "monotonically_increasing_id() AS file_id")
+    )
+    stored = Lookup(files, "object_path").join(objects.drop("modified_at"), "object_path")
+    results = files.selectExpr("file_id", request).join(check(stored), "file_id").drop("file_id")
+    by_request = Lookup.computed(results, "request")
+    return by_request.join(entries.selectExpr("uuid", request), "uuid").drop("request")
 
 
 def check_bams(entries: DataFrame, objects: DataFrame) -> DataFrame:
     """'invalid', 'not sorted' or 'sorted' with a read count, for each readable BAM upload."""
-    entries = entries.where("file_format = 'bam'")
-    stored = _with_bytes(_distinct_files(entries, "file_format"), objects)
-    unpacked = unpack(stored.selectExpr("*", "'bam' AS decoder", "'alignment' AS family"))
-    readable = unpacked.summaries.where(IS_READABLE)
-    order = alignments.check_files(readable, alignment_records(unpacked.runs))
-    outcomes = readable.join(order, "file_id").selectExpr(
+
+    def check(stored: DataFrame) -> DataFrame:
+        unpacked = unpack(stored.selectExpr("*", "'bam' AS decoder", "'alignment' AS family"))
+        readable = unpacked.summaries.where(IS_READABLE)
+        order = alignments.check_files(readable, alignment_records(unpacked.runs))
+        return readable.join(order, "file_id").selectExpr(
+            "file_id",
+            """CASE WHEN decode_error IS NOT NULL THEN 'invalid'
+                WHEN valid THEN 'sorted' ELSE 'not sorted' END AS outcome""",
+            "IF(decode_error IS NULL, read_count, NULL) AS read_count",
+        )
+
+    bams = entries.where("file_format = 'bam'").select("uuid", "object_path", "file_format")
+    return _once_per_object(bams, objects, check)
+
+
+def check_tracks(entries: DataFrame, objects: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+    """A verdict and row count for each stored bigBed, bigWig and bigInteract upload."""
+    arguments = entries.where(one_of("file_format", formats.BINARY_TRACK_FORMATS)).selectExpr(
+        "uuid",
         "object_path",
-        """CASE WHEN decode_error IS NOT NULL THEN 'invalid'
-            WHEN valid THEN 'sorted' ELSE 'not sorted' END AS outcome""",
-        "IF(decode_error IS NULL, read_count, NULL) AS read_count",
+        "object_path AS file_path",
+        "file_format",
+        "file_format_type",
+        "assembly",
+    )
+    return _once_per_object(arguments, objects, lambda found: tracks.check_files(found, chrom_sizes))
+
+
+def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """An outcome, read count and message for each stored CRAM upload.
+
+    The first of its reference_files names an entry of ``catalog`` or, without a catalog, an
+    object_path. The outcome is 'no reference' unless that leads to a stored object.
+    """
+    crams = entries.where("file_format = 'cram'").select("uuid", "object_path", "reference_files")
+    if catalog is None:
+        crams = crams.selectExpr("*", "get(reference_files, 0) AS reference_path")
+    else:
+        crams = with_first_reference(crams, catalog)
+    stored = objects.selectExpr("object_path AS reference_path", "true AS has_reference")
+    crams = materialize(salted_join(crams, stored, ["reference_path"], "uuid", "left"))
+    results = _once_per_object(
+        crams.select("uuid", "object_path", "reference_path"),
+        objects,
+        lambda found: cram.check_files(found, objects),
     )
-    return (
-        Lookup.computed(outcomes, "object_path")
-        .join(entries.select("uuid", "object_path"), "uuid")
-        .select("uuid", "outcome", "read_count")
+    return results.join(crams, "uuid").selectExpr(
+        "uuid",
+        "IF(has_reference, outcome, 'no reference') AS outcome",
+        "IF(has_reference, read_count, NULL) AS read_count",
+        "IF(has_reference, message, 'the cram file is missing reference files.') AS message",
     )

@@ -1,6 +1,7 @@
 """Jobs on a folder of real files, without any catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.operators.joins import Lookup, union_all
@@ -13,6 +14,28 @@ from strandgate.sources.output import Output, Table
 
 TEXT_EXTENSIONS = ("tsv", "csv", "bed", "bedpe", "fasta", "fastq", "vcf", "yaml", "txt")
 
+# What can be said about a file. Here reference_files are object paths.
+ARGUMENT_TYPES = {
+    "uuid": "STRING",
+    "object_path": "STRING",
+    "file_format": "STRING",
+    "file_format_type": "STRING",
+    "content_type": "STRING",
+    "assembly": "STRING",
+    "md5sum": "STRING",
+    "schema_name": "STRING",
+    "max_errors": "INT",
+    "validate_onlist_files": "BOOLEAN",
+    "reference_files": "ARRAY<STRING>",
+}
+
+_FACT_LINES = ", ".join(f"concat('  {fact}: ', {fact})" for fact in FACTS)
+_REPORT = rf"""concat_ws('\n',
+    concat(object_path, ': ', upload_status),
+    'Facts:', {_FACT_LINES},
+    IF(size(errors) > 0, 'Errors:', NULL),
+    transform(error_keys, key -> concat('  ', key, ': ', errors[key])))"""
+
 
 def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     """The numbered lines of a folder's plain and gzipped text files.
@@ -32,41 +55,50 @@ def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     return split_lines(quarantined.join(runs, "first_no", "anti"))
 
 
+def read_arguments(spark: SparkSession, path: str) -> DataFrame:
+    """Arguments from JSON lines with the keys of ``ARGUMENT_TYPES``; uuid defaults to the path."""
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in ARGUMENT_TYPES.items())
+    from_root = "concat('/', trim(LEADING '/' FROM object_path))"
+    return spark.read.json(path, schema, mode="FAILFAST").withColumns(
+        {"uuid": F.expr("nvl(uuid, object_path)"), "object_path": F.expr(from_root)}
+    )
+
+
 def validate_folder(
     folder: str, arguments: DataFrame, resources: Resources, output: Output
 ) -> DataFrame:
-    """Check a folder's files, each against its row of ``arguments``; return an outcome per row.
+    """``validate_files`` on everything below a folder, from which object_path counts."""
+    return validate_files(list_folder(arguments.sparkSession, folder), arguments, resources, output)
+
+
+def validate_files(
+    files: DataFrame,
+    arguments: DataFrame,
+    resources: Resources,
+    output: Output,
+    known_paths: DataFrame | None = None,
+) -> DataFrame:
+    """Check files, each against its row of ``arguments``, and return an outcome per row.
 
-    The arguments have the columns of a work item, object_path counting from the folder, and may
-    add schema_name and max_errors. Incomplete ones are refused as 'bad arguments' before any
-    file is read. Publishes ``outcomes`` and, for the files found, ``reports`` as plain text.
+    Incomplete arguments are refused as 'bad arguments', with their ``problem``, before any file
+    is read. Publishes ``outcomes`` and, for the files found, ``reports`` as plain text.
     """
     arguments = arguments.selectExpr("*", f"{ARGUMENT_PROBLEM} AS problem")
-    files = list_folder(arguments.sparkSession, folder)
-    results = judge_uploads(arguments.where("problem IS NULL"), files, resources, catalog=None)
-    refused = arguments.where("problem IS NOT NULL").selectExpr(
-        "uuid", "'bad arguments' AS outcome", "problem"
-    )
-    found = results.where("file_size IS NOT NULL").join(
-        arguments.select("uuid", "object_path"), "uuid"
-    )
-    output.publish(
-        {
-            "outcomes": union_all(results.withColumnRenamed("upload_status", "outcome"), refused),
-            "reports": Table(_reports(found), format="text"),
-        }
+    results = judge_uploads(arguments.where("problem IS NULL"), files, resources, None, known_paths)
+    outcomes = (
+        arguments.select("uuid", "object_path", "problem")
+        .join(results, "uuid", "left")
+        .selectExpr(
+            "uuid",
+            "object_path",
+            "nvl(upload_status, 'bad arguments') AS outcome",
+            "problem",
+            "error_keys",
+            *FACTS,
+            "errors",
+            f"nvl2(file_size, {_REPORT}, NULL) AS report",
+        )
     )
+    reports = outcomes.where("file_size IS NOT NULL").selectExpr("report AS value")
+    output.publish({"outcomes": outcomes, "reports": Table(reports, format="text")})
     return output.read("outcomes")
-
-
-def _reports(results: DataFrame) -> DataFrame:
-    facts = ", ".join(f"concat('  {fact}: ', {fact})" for fact in FACTS)
-    return results.selectExpr(
-        rf"""concat_ws('\n',
-            concat(object_path, ': ', upload_status),
-            'Facts:', {facts},
-            IF(size(errors) > 0, 'Errors:', NULL),
-            transform(error_keys, key -> concat('  ', key, ': ', errors[key])),
-            ''
-        ) AS value"""
-    )

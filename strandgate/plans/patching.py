@@ -1,6 +1,6 @@
 """Validation runs that write their results back into the catalog."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,21 +38,22 @@ def validate_and_patch(
     catalog: DataFrame,
     objects: DataFrame,
     credentials: DataFrame,
-    edits: DataFrame,
+    read_edits: Callable[[], DataFrame],
     resources: Resources,
     output: Output,
     run_at: datetime,
     patch: bool = True,
     ignore_active_credentials: bool = False,
-    only_uuids: Iterable[str] = (),
+    only_uuids: Sequence[str] = (),
     limit: int | None = None,
 ) -> DataFrame:
     """Judge the pending uploads that nobody can overwrite any more, and record the results.
 
     Publishes verdicts, facts and errors. With ``patch`` the same version also holds the
     ``catalog`` with the results merged in and each entry's ``action``, and ``refused``: the
-    entries whose etag ``edits`` changed meanwhile, which are left alone. Returns that catalog,
-    or without ``patch`` the results.
+    entries whose etag an edit changed, which are left alone. The edits are read only after the
+    checks, so that those made during the run count. Returns that catalog, or without ``patch``
+    the results.
 
     ``only_uuids`` takes the named entries, whatever their status, in place of the pending ones.
     ``limit`` takes only that many of the longest waiting.
@@ -71,7 +72,7 @@ def validate_and_patch(
         output.publish(result_tables(results))
         return results
 
-    refused = materialize(etag_conflicts(gated.where("is_ready"), edits))
+    refused = materialize(etag_conflicts(gated.where("is_ready"), read_edits()))
     action = f"""CASE
         WHEN NOT {is_wanted} AND NOT {entries.IS_PENDING} THEN 'not pending'
         WHEN NOT {entries.IS_COMPLETE} THEN 'rejected'
@@ -80,12 +81,12 @@ def validate_and_patch(
         WHEN current_etag IS NOT NULL THEN 'etag changed'
         ELSE 'patched'
     END"""
-    patched = (
-        apply_results(catalog, results.join(refused, "uuid", "anti"))
-        .join(gated.select("uuid", "is_ready"), "uuid", "left")
+    decided = (
+        catalog.join(gated.select("uuid", "is_ready"), "uuid", "left")
         .join(refused.select("uuid", "current_etag"), "uuid", "left")
         .withColumn("action", F.expr(action))
         .drop("is_ready", "current_etag")
     )
+    patched = apply_results(decided, results.join(refused, "uuid", "anti"))
     output.publish({**result_tables(results), "refused": refused, "catalog": patched})
     return output.read("catalog")

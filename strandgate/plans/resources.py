@@ -1,12 +1,15 @@
 """What content is checked against: table schemas, chromosome sizes and genomes."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.operators.genome import Genome
+from strandgate.sources.builtin_schemas import DESCRIPTORS
 from strandgate.sources.output import Output
+from strandgate.sources.resource_files import schema_table
 from strandgate.sources.tables import Inputs
 
 
@@ -14,16 +17,32 @@ class Resources:
     """The lookup tables of an input folder, each opened when a check first needs it.
 
     With ``genome_store`` the genomes are prepared once and kept there for later runs.
+    ``own_schemas`` adds descriptors by name. With ``decode_binaries`` the runs also look inside
+    CRAM, bigBed, bigWig and bigInteract uploads, whose metadata alone is checked otherwise.
     """
 
-    def __init__(self, inputs: Inputs, genome_store: Output | None = None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        genome_store: Output | None = None,
+        own_schemas: Mapping[str, dict] | None = None,
+        decode_binaries: bool = False,
+    ):
         self._inputs = inputs
         self._genome_store = genome_store
+        self._own_schemas = own_schemas or {}
+        self.decode_binaries = decode_binaries
 
     @cached_property
     def table_schemas(self) -> DataFrame:
-        """The schema descriptors by name."""
-        return self._inputs["table_schemas"]
+        """The descriptors by name: the folder's, or else the built-in ones, and one's own."""
+        spark, own = self._inputs.spark, self._own_schemas
+        if "table_schemas" not in self._inputs:
+            return schema_table(spark, {**DESCRIPTORS, **own})
+        stored = self._inputs["table_schemas"]
+        if not own:
+            return stored
+        return stored.where(~F.col("schema_name").isin(list(own))).union(schema_table(spark, own))
 
     @cached_property
     def chrom_sizes(self) -> DataFrame:

@@ -11,7 +11,8 @@ from strandgate import __version__, formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import integrity
 from strandgate.operators.fastq import READ_FACTS
-from strandgate.operators.joins import Lookup
+from strandgate.operators.joins import Lookup, union_all
+from strandgate.plans import binaries
 from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
@@ -58,13 +59,15 @@ def judge_uploads(
     """
     absent = [f"{null} AS {c}" for c, null in _OPTIONAL_ARGUMENTS.items() if c not in entries.columns]
     arguments = ", ".join(f"{value} AS {name}" for name, value in _ARGUMENTS.items())
-    entries = entries.selectExpr("*", f"{FAMILY} AS family", *absent).selectExpr(
+    asking = entries.selectExpr("*", f"{FAMILY} AS family", *absent).selectExpr(
         "uuid", "md5sum", "file_format", "reference_files", f"struct({arguments}) AS request"
     )
     if known_paths is None:
         known_paths = objects.select("object_path")
-    outcomes = _check_requests(entries.select("request").distinct(), objects, known_paths, resources)
-    checked = outcomes.join(entries, "uuid", "left").drop("request")
+    outcomes = _check_requests(asking.select("request").distinct(), objects, known_paths, resources)
+    checked = outcomes.join(asking, "uuid", "left").drop("request")
+    if resources.decode_binaries:
+        checked = _with_binary_checks(checked, entries, objects, resources, catalog)
     if catalog is None:
         checked = checked.selectExpr("*", "string(NULL) AS conflict")
     else:
@@ -108,7 +111,9 @@ def _check_requests(
         return families
 
     unpacked, families = concurrently(files.sparkSession, unpack_objects, needed_families)
-    readable = unpacked.summaries.where(f"{integrity.IS_READABLE} AND decode_error IS NULL")
+    readable = unpacked.summaries.where(
+        f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
+    )
     findings = check_content(
         UnpackedFiles(readable, unpacked.runs),
         alignment_records(unpacked.runs.where("family = 'alignment'")),
@@ -127,6 +132,27 @@ def _check_requests(
     return Lookup.computed(outcomes, "request")
 
 
+def _with_binary_checks(
+    checked: DataFrame,
+    entries: DataFrame,
+    objects: DataFrame,
+    resources: Resources,
+    catalog: DataFrame | None,
+) -> DataFrame:
+    crams, tracks = concurrently(
+        entries.sparkSession,
+        lambda: binaries.check_crams(entries, objects, catalog),
+        lambda: binaries.check_tracks(entries, objects, resources.chrom_sizes),
+    )
+    decoded = union_all(crams, tracks).selectExpr("uuid", "message", "read_count AS reads")
+    return checked.join(decoded, "uuid", "left").withColumns(
+        {
+            "detail": F.expr(f"nvl(detail, IF({integrity.IS_READABLE}, message, NULL))"),
+            "read_count": F.expr("nvl(read_count, reads)"),
+        }
+    )
+
+
 def error_rows(results: DataFrame) -> DataFrame:
     """One row per entry and error key, with its detail."""
     return results.selectExpr("uuid", "explode(errors) AS (error_key, detail)")

@@ -3,3 +3,21 @@
 Those that write do so to a new output inside the session's shared folder. To choose the
 location or other options, call ``strandgate.plans`` or use the command line.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == entry.name and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandgate.operators import specs
+from strandgate.operators import spec_standard, specs
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 
@@ -18,3 +18,9 @@ def spec_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's outcome on version, region lengths and barcode lists."""
     staged = Inputs(spark, folder).staged()
     return specs.check_files(specs.Specs(staged), staged.files.select("file_path")).drop("detail")
+
+
+def spec_full_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule of the standard that a document's modalities, regions or reads break."""
+    staged = Inputs(spark, folder).staged()
+    return spec_standard.check_documents(specs.Specs(staged), staged.files.select("file_path"))

@@ -53,7 +53,7 @@ def validate_and_patch_catalog(
         inputs.with_all_columns("file_catalog"),
         inputs["stored_objects"],
         inputs["upload_credentials"],
-        inputs["catalog_edits"],
+        lambda: inputs["catalog_edits"],
         Resources(inputs),
         Output.fresh(spark, "patched"),
         run_at,
@@ -125,3 +125,17 @@ def bam_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending BAM upload is sound and sorted, and its number of reads."""
     inputs = Inputs(spark, folder)
     return binaries.check_bams(pending_work(inputs["file_catalog"]), inputs["stored_objects"])
+
+
+def cram_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each pending CRAM upload is sound, fits its reference file and is sorted."""
+    inputs = Inputs(spark, folder)
+    catalog = inputs["file_catalog"]
+    return binaries.check_crams(pending_work(catalog), inputs["stored_objects"], catalog)
+
+
+def binary_track_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each pending bigBed, bigWig or bigInteract upload is sound and fits its assembly."""
+    inputs = Inputs(spark, folder)
+    work = pending_work(inputs["file_catalog"])
+    return binaries.check_tracks(work, inputs["stored_objects"], inputs["chrom_sizes"])

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_ROWS_SETTING = "spark.strandgate.blockRows"
 BROADCAST_BYTES_SETTING = "spark.strandgate.broadcastBytes"
 
+# Results depend on none of these.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred classes, which further runs and batches can reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(app_name: str = "strandgate") -> SparkSession:
     """A session for the command line; master and sizing are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def block_rows(spark: SparkSession) -> int:

@@ -31,6 +31,13 @@ class FileSet(ABC):
     def lines(self, *per_file: str) -> DataFrame:
         """file_id, line_no and line_text, with expressions over the file's arguments."""
 
+    def for_all_cores(self, lines: DataFrame) -> DataFrame:
+        """Deal out these files' lines ahead of costly work, if there are too few to be split."""
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if 2 * self.content.rdd.getNumPartitions() > cores:
+            return lines
+        return lines.repartition(cores, "file_id", "line_no")
+
 
 class StagedFiles(FileSet):
     """Files whose content is a table of numbered lines, in any order and possibly with gaps."""

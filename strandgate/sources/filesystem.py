@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandgate.runtime import new_folder
 
+# Small row groups let readers split even a single large file.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 class Folder:
     """A folder of small text files on any Hadoop file system."""
@@ -51,7 +54,7 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
 
-def scratch_table(frame: DataFrame, partition_by: str, row_group_bytes: int) -> DataFrame:
+def scratch_table(frame: DataFrame, partition_by: str) -> DataFrame:
     """Write an intermediate table to a new shared folder that is removed when Spark stops.
 
     Unlike a checkpoint it can be read by partition and by column, and it is split by size
@@ -60,7 +63,7 @@ def scratch_table(frame: DataFrame, partition_by: str, row_group_bytes: int) ->
     spark = frame.sparkSession
     location = new_folder(spark, "scratch")
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    writer = frame.write.partitionBy(partition_by).option("parquet.block.size", row_group_bytes)
+    writer = frame.write.partitionBy(partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(location)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(location)

@@ -42,6 +42,17 @@ class FileSystems:
         return system.open_input_file(path)
 
 
+def single_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file as an objects table, with ``path`` as its object_path."""
+    location = Folder(spark, str(path)).uri
+    system, within = FileSystems().resolve(location)
+    if not system.get_file_info(within).is_file:
+        raise FileNotFoundError(path)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(str(path)).alias("object_path"), F.lit(location).alias("location")
+    )
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: object_path (from '/' at the folder) and location.
 

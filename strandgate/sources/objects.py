@@ -25,7 +25,6 @@ _RUNS = "first_no BIGINT, text STRING, ref_ids ARRAY<INT>, positions ARRAY<INT>"
 _DECODERS = {"text": line_runs, "bam": coordinate_runs}
 
 _BATCH_WEIGHT = 4 << 20
-_ROW_GROUP_BYTES = 8 << 20
 
 
 def scan_objects(
@@ -102,7 +101,7 @@ def unpack(objects: DataFrame) -> Unpacked:
     added = f"{_CHECKSUMS}, decode_error STRING, {_RUNS}"
     rows = scan_objects(objects, _decode, added, using=["decoder"])
     rows = rows.selectExpr("*", "IF(file_size IS NULL, family, 'summaries') AS part")
-    table = scratch_table(rows.drop("decoder"), "part", _ROW_GROUP_BYTES)
+    table = scratch_table(rows.drop("decoder"), "part")
     runs = table.where("part <> 'summaries'").drop(*CHECKSUM_COLUMNS, "decode_error", "family")
     return Unpacked(
         table.where("part = 'summaries'").drop("first_no", "text", "ref_ids", "positions", "part"),

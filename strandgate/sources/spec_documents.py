@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from strandgate.sources.plain_yaml import load_plain, require_parser
 
-_ROWS = """file_id BIGINT, kind STRING, problem STRING, version STRING, modalities ARRAY<STRING>,
+_ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
+    version STRING, modalities ARRAY<STRING>,
     path STRING, id STRING, sequence STRING, min_len BIGINT, max_len BIGINT,
     onlist_filename STRING, sequence_type STRING, modality STRING, primer_id STRING,
     strand STRING"""
@@ -23,7 +24,7 @@ _BATCH_ROWS = 8192
 
 
 def read_specs(lines: DataFrame) -> DataFrame:
-    """Flatten the documents in ``lines`` (file_id, line_no, line_text).
+    """Flatten the documents in ``lines`` (file_id, validate_onlist_files, line_no, line_text).
 
     Each gives one row of kind 'document', with its version or the ``problem`` that makes it
     unreadable. A readable one also gives a row per 'region' and per 'read'; ``path`` holds the
@@ -34,21 +35,17 @@ def read_specs(lines: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = (
-            pair
-            for batch in batches
-            for pair in zip(batch["file_id"].to_pylist(), batch["line_text"].to_pylist())
-        )
+        arriving = (line for batch in batches for line in zip(*batch.to_pydict().values()))
         rows = (
-            {"file_id": file_id, **row}
-            for file_id, document in groupby(numbered, itemgetter(0))
-            for row in _document_rows(map(itemgetter(1), document))
+            {"file_id": file_id, "validate_onlist_files": switch, **row}
+            for (file_id, switch), document in groupby(arriving, itemgetter(0, 1))
+            for row in _document_rows(map(itemgetter(2), document))
         )
         while batch := list(islice(rows, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    return in_order.select("file_id", "line_text").mapInArrow(parse, schema)
+    return in_order.select("file_id", "validate_onlist_files", "line_text").mapInArrow(parse, schema)
 
 
 def _document_rows(lines: Iterable[str]) -> list[dict]:
