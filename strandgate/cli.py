@@ -58,7 +58,7 @@ class Commands:
             catalog, self.objects, self.resources, self.output, self.options.limit
         )
         if self.options.payloads:
-            pending.publish_payloads(results, self.output)
+            pending.publish_payloads(results, catalog, self.output)
 
     def run(self) -> None:
         """Judge the pending uploads whose credentials expired and, with --patch, write back."""
@@ -145,7 +145,11 @@ class Commands:
             case "validation":
                 paths = inputs["stored_objects"].select("object_path")
                 arrivals.validate_arrivals(
-                    arriving("stored_objects"), inputs["file_catalog"], paths, self.resources, output
+                    arriving("stored_objects"),
+                    inputs["file_catalog"],
+                    paths,
+                    self.resources,
+                    output,
                 )
             case "duplicates":
                 arrivals.flag_repeated_content(arriving("stored_objects"), output)
@@ -200,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, parents=[shared], help=method.__doc__)
         own.set_defaults(command=method)
         if reads_uploads:
-            own.add_argument("--storage", help="folder of real files to read, with a folder per bucket")
+            own.add_argument(
+                "--storage", help="folder of real files to read, with a folder per bucket"
+            )
         return own
 
     add = command(Commands.validate, reads_uploads=True).add_argument

@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate import formats
-from strandgate.functions.sql import exprs, literal, matches, one_of
+from strandgate.functions.sql import exprs, literal, one_of
 from strandgate.runtime import materialize
 from strandgate.sources.filesets import StagedFiles
 
 FAMILIES = ("other", "interval", "tsv", "csv", "fasta", "fastq", "vcf", "yaml")
 
 # A file's features are the shares of its lines that have each trait.
-_LINE_TRAITS = (
-    "startswith(line_text, '>')",
-    "startswith(line_text, '@')",
-    "startswith(line_text, '+')",
-    "startswith(line_text, '%')",
-    "startswith(line_text, '#')",
-    "startswith(line_text, '##') OR startswith(line_text, '#CHROM')",
-    r"contains(line_text, '\t')",
-    r"contains(line_text, ',') AND NOT contains(line_text, '\t')",
-    "contains(line_text, ' ')",
-    "contains(line_text, ': ')",
-    matches("line_text", r"[A-Za-z]++\r?"),
-    matches("line_text", r"[0-9. ]++\r?"),
-    r"line_text RLIKE r'^\S++\s++\d++\s++\d++(\s|$)'",
-    r"line_text RLIKE r'^\S++\t\d++\t\d++\t[ACGT]{8}'",
-    r"line_text RLIKE r'^\S++\t\d++\t\S++\t[ACGTNacgtn]++\t'",
-)
+_LINE_TRAITS = {
+    "fasta header": "startswith(line_text, '>')",
+    "read name": "startswith(line_text, '@')",
+    "read separator": "startswith(line_text, '+')",
+    "matrix comment": "startswith(line_text, '%')",
+    "comment": "startswith(line_text, '#')",
+    "variant header": "startswith(line_text, '##') OR startswith(line_text, '#CHROM')",
+    "tabs": "has_tab",
+    "commas": "NOT has_tab AND contains(line_text, ',')",
+    "key and value": "NOT has_tab AND contains(line_text, ': ')",
+    "bases": "NOT has_tab AND line_text RLIKE '^[ACGTNacgtn]{8}'",
+    "numbers": r"NOT has_tab AND line_text RLIKE r'^[0-9. ]++$'",
+    "labels": r"has_tab AND line_text RLIKE r'^(?:[A-Za-z]\w*+\t){2}[A-Za-z]'",
+    "interval": r"line_text RLIKE r'^\S++\s++\d++\s++\d++(?:\s|$)'",
+    "fragment": r"has_tab AND line_text RLIKE r'^\S++\t\d++\t\d++\t[ACGT]{8}'",
+    "variant": r"has_tab AND line_text RLIKE r'^\S++\t\d++\t\S++\t[ACGTNacgtn]++\t'",
+}
 _DECLARED_FAMILY = f"""CASE
     WHEN {one_of('file_format', formats.INTERVAL_FORMATS)} THEN 'interval'
     WHEN {one_of('file_format', FAMILIES[2:])} THEN file_format
@@ -44,13 +44,14 @@ def predict_families(staged: StagedFiles) -> DataFrame:
 
     A decision tree learns from the 'train' files. It sees only their lines, never their paths.
     """
-    shares = ", ".join(f"count_if({trait}) / count(*)" for trait in _LINE_TRAITS)
+    shares = ", ".join(f"count_if({trait}) / count(*)" for trait in _LINE_TRAITS.values())
     families = f"array({', '.join(map(literal, FAMILIES))})"
     declared = staged.files.selectExpr(
         "file_id", f"{_SUBSET} AS subset", f"{_DECLARED_FAMILY} AS declared_family"
     )
     files = materialize(
-        staged.content.groupBy("file_id")
+        staged.content.selectExpr("*", r"contains(line_text, '\t') AS has_tab")
+        .groupBy("file_id")
         .agg(array_to_vector(F.expr(f"array({shares})")).alias("features"))
         .join(declared, "file_id")
     )
@@ -60,7 +61,9 @@ def predict_families(staged: StagedFiles) -> DataFrame:
     if training.isEmpty():
         predicted = files.selectExpr("*", "0 AS prediction")
     else:
-        learner = DecisionTreeClassifier(maxDepth=8, impurity="entropy", minInfoGain=0.05, seed=1)
+        learner = DecisionTreeClassifier(
+            maxDepth=8, impurity="entropy", minInstancesPerNode=2, seed=1
+        )
         predicted = learner.fit(training).transform(files)
     return predicted.selectExpr(
         "file_id", "subset", "declared_family", f"{families}[int(prediction)] AS predicted_family"

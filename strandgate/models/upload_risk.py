@@ -3,12 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.functions.sql import exprs
 from strandgate.runtime import materialize
 
 FEATURES = ("lab", "file_format", "file_format_type", "content_type", "assembly")
@@ -51,23 +51,16 @@ def score_uploads(catalog: DataFrame, train_before: datetime) -> DataFrame:
         )
         scored = learner.fit(hasher.transform(training)).transform(hasher.transform(scored))
         risk = vector_to_array(F.col("probability"))[1]
-    return scored.select("uuid", "subset", "label", risk.alias("risk"))
+    return materialize(scored.select("uuid", "subset", "label", risk.alias("risk")))
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on the test entries: their number, failure share, mean risk and ROC area.
-
-    The area is computed from a histogram of the risks to six decimals.
-    """
-    histogram = (
-        scored.where("subset = 'test'")
-        .groupBy(*exprs("floor(risk * 1000000) AS level"))
-        .agg(*exprs("sum(label) AS failed", "sum(1 - label) AS passed", "sum(risk) AS risk"))
-        .selectExpr("*", "sum(passed) OVER (ORDER BY level) - passed / 2 AS passed_below")
-    )
-    return histogram.selectExpr(
-        "bigint(nvl(sum(failed + passed), 0)) AS test_entries",
-        "try_divide(sum(failed), sum(failed + passed)) AS failure_share",
-        "try_divide(sum(risk), sum(failed + passed)) AS mean_risk",
-        "try_divide(sum(failed * passed_below), sum(failed) * sum(passed)) AS area_under_roc",
+    """One row on the test entries: their number, failure share, mean risk and ROC area."""
+    test = scored.where("subset = 'test'")
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test)
+    return test.select(
+        F.count("*").alias("test_entries"),
+        F.avg("label").alias("failure_share"),
+        F.avg("risk").alias("mean_risk"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
     )

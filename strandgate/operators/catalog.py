@@ -10,11 +10,12 @@ from strandgate.functions.sql import exprs, one_of
 from strandgate.functions.text import iso_instant, storage_path
 from strandgate.operators.intervals import HAS_LAYOUT
 from strandgate.operators.ordering import running_totals
-from strandgate.runtime import materialize
+from strandgate.runtime import numbered
 
 IS_PENDING = "upload_status = 'pending'"
 IS_LIVE = f"NOT {one_of('status', formats.WITHDRAWN_STATUSES)}"
 IS_COMPLETE = "(s3_uri IS NOT NULL AND file_format IS NOT NULL)"
+LACKS_REFERENCE = "(file_format = 'cram' AND nvl(array_size(reference_files), 0) = 0)"
 
 WORK_ITEM_COLUMNS = (
     "uuid",
@@ -41,7 +42,7 @@ METADATA_RULES = {
     "unknown_assembly": f"{_NEEDS_ASSEMBLY} AND NOT {one_of('assembly', formats.ASSEMBLIES)}",
     "missing_format_type": _LACKS_TYPE,
     "format_pair": f"{_IS_INTERVAL} AND file_format_type IS NOT NULL AND NOT {HAS_LAYOUT}",
-    "missing_reference_files": "file_format = 'cram' AND nvl(array_size(reference_files), 0) = 0",
+    "missing_reference_files": LACKS_REFERENCE,
 }
 
 # Why a check requested by hand is refused outright; null if its arguments are complete.
@@ -88,10 +89,9 @@ def oldest_first(entries: DataFrame, limit: int | None = None) -> DataFrame:
     queue = entries.orderBy("created_at", "uuid")
     if limit is not None:
         queue = queue.limit(limit)
-    # The ids follow the sort order, with gaps, and the checkpoint fixes them.
-    placed = materialize(queue.selectExpr("*", "0 AS queue", "monotonically_increasing_id() AS at"))
-    numbered = running_totals(placed, "queue", "at", {"queue_position": "1"})
-    return numbered.selectExpr(*entries.columns, "int(queue_position) AS queue_position")
+    placed = numbered(queue, "place").selectExpr("*", "0 AS queue")
+    counted = running_totals(placed, "queue", "place", {"queue_position": "1"})
+    return counted.selectExpr(*entries.columns, "int(queue_position) AS queue_position")
 
 
 def metadata_errors(catalog: DataFrame) -> DataFrame:

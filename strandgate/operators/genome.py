@@ -185,4 +185,6 @@ def _digest_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         md5 = hashlib.md5(usedforsecurity=False)
         for row in parts:
             md5.update(row["part"])
-        yield pa.record_batch({"assembly": [assembly], "chrom": [chrom], "digest": [md5.hexdigest()]})
+        yield pa.record_batch(
+            {"assembly": [assembly], "chrom": [chrom], "digest": [md5.hexdigest()]}
+        )

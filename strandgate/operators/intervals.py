@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from strandgate import formats
 from strandgate.formats import IntervalLayout
 from strandgate.functions.cells import as_uint, is_number
-from strandgate.functions.sql import exprs, literal, matches, once, one_of
+from strandgate.functions.sql import exprs, literal, once, one_of
 from strandgate.functions.text import or_none, without_cr
 from strandgate.operators.joins import Lookup
 from strandgate.sources.filesets import FileSet
@@ -137,7 +137,8 @@ def judged_rows(
     listed = ", ".join(f"({literal(n)}, '{kind}')" for n, kind in [*_RULES, (None, "field_count")])
     rules = f"CAST(array({listed}) AS ARRAY<STRUCT<field_number: INT, error_type: STRING>>)"
     return split.selectExpr("*", f"{once(mask)} AS broken").selectExpr(
-        "*", f"IF(broken = 0, array(), filter({rules}, (_, bit) -> getbit(broken, bit) = 1)) AS faults"
+        "*",
+        f"IF(broken = 0, array(), filter({rules}, (_, bit) -> getbit(broken, bit) = 1)) AS faults",
     )
 
 

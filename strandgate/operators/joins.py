@@ -17,7 +17,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 class Lookup:
-    """A table with one row per key, ready to be joined to many rows per key.
+    """A table with one or a few rows per key, ready to be joined to any number of rows per key.
 
     The table is measured once. It is broadcast if it is within the session's limit, and
     joined by a salted shuffle otherwise. It is read again for each join, so a table that is

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.functions.text import reference_link, storage_path
-from strandgate.operators.catalog import IS_LIVE
+from strandgate.operators.catalog import IS_LIVE, LACKS_REFERENCE
 from strandgate.operators.graph import connected_components, nearest_goals
 from strandgate.operators.joins import Lookup, salted_join
 from strandgate.runtime import materialize
@@ -71,8 +71,8 @@ def cram_references(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     )
     return salted_join(crams, stored, ["reference_path"], "uuid", "left").selectExpr(
         "uuid",
-        """CASE
-            WHEN nvl(array_size(reference_files), 0) = 0 THEN 'no reference'
+        f"""CASE
+            WHEN {LACKS_REFERENCE} THEN 'no reference'
             WHEN reference_uuid IS NULL THEN 'unknown entry'
             WHEN reference_gzipped IS NULL THEN 'not stored'
             ELSE 'ok'

@@ -13,6 +13,8 @@ from strandgate.operators.specs import REQUIRED_VERSION, Specs, length_errors, o
 # Rules that report what a document leaves out rather than what it gets wrong.
 WARNINGS = ("modalities_given",)
 
+_IS_TOP_LEVEL = "NOT contains(path, '.')"
+
 # For each rule on a single region or read: when it is broken, and what is wrong then.
 _REGION_RULES = {
     "region_id_given": ("id IS NULL", "has no region_id"),
@@ -75,7 +77,7 @@ def _repeats(rows: DataFrame, rule_name: str, what: str, value: str) -> DataFram
 
 def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
     readable = specs.documents.where("problem IS NULL")
-    tops = specs.regions.where("NOT contains(path, '.')").selectExpr("file_id", "path", "id AS modality")
+    tops = specs.regions.selectExpr("file_id", "path", "id AS modality").where(_IS_TOP_LEVEL)
     with_list = tops.join(readable.where("modalities IS NOT NULL").select("file_id"), "file_id")
     whole = "string(NULL)"
     return [
@@ -87,9 +89,14 @@ def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
             whole,
         ),
         _findings(
-            readable.where("modalities IS NULL"), "modalities_given", "'no modalities are listed'", whole
+            readable.where("modalities IS NULL"),
+            "modalities_given",
+            "'no modalities are listed'",
+            whole,
+        ),
+        _repeats(
+            listed.selectExpr("*", f"{whole} AS path"), "unique_modalities", "modality", "modality"
         ),
-        _repeats(listed.selectExpr("*", f"{whole} AS path"), "unique_modalities", "modality", "modality"),
         _findings(
             listed.join(tops, ["file_id", "modality"], "anti"),
             "modality_has_region",
@@ -105,16 +112,17 @@ def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
 
 
 def _region_findings(specs: Specs) -> list[DataFrame]:
-    inner = specs.regions.where("contains(path, '.')").selectExpr(
+    inner = specs.regions.where(f"NOT ({_IS_TOP_LEVEL})").selectExpr(
         r"struct(file_id, regexp_replace(path, r'\.\d+$', '') AS path) AS parent",
         "bigint(substring_index(path, '.', -1)) AS position",
         "sequence",
         "min_len",
         "max_len",
     )
+    amounts = {"min_len": "min_len", "max_len": "max_len", "bases": "length(sequence)"}
     totals = ", ".join(
         f"IF(count({value}) = count(*), try_sum({value}), NULL) AS {name}"
-        for name, value in (("min_len", "min_len"), ("max_len", "max_len"), ("bases", "length(sequence)"))
+        for name, value in amounts.items()
     )
     children = inner.groupBy("parent").agg(*exprs(f"struct({totals}) AS children"))
     regions = specs.regions.selectExpr("*", "struct(file_id, path) AS parent")
@@ -143,7 +151,9 @@ def _region_findings(specs: Specs) -> list[DataFrame]:
 def _read_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
     tops = specs.regions.selectExpr("file_id", "path AS top", "id AS modality")
     primers = (
-        specs.regions.selectExpr("file_id", "substring_index(path, '.', 1) AS top", "id AS primer_id")
+        specs.regions.selectExpr(
+            "file_id", "substring_index(path, '.', 1) AS top", "id AS primer_id"
+        )
         .join(specs.reads, ["file_id", "primer_id"], "semi")
         .join(tops, ["file_id", "top"])
         .selectExpr("file_id", "modality", "primer_id", "true AS is_region")

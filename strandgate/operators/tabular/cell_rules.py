@@ -69,7 +69,9 @@ def labelled_index(name: str) -> str:
     return f"IF({position} BETWEEN 1 AND width, {position} - 1, NULL)"
 
 
-def judge_cells(rows: DataFrame, last: str = "least(size(fields), width, size(cells))") -> DataFrame:
+def judge_cells(
+    rows: DataFrame, last: str = "least(size(fields), width, size(cells))"
+) -> DataFrame:
     """The positions of each row up to ``last``, by default the checked ones, with their ``state``.
 
     A cell is checked if its position has both a label and a declared field; it is then

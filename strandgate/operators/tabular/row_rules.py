@@ -35,7 +35,9 @@ _LIST_LENGTHS = ", ".join(f"json_array_length({name})" for name in _VARIANT_LIST
 
 # What the schema of reporter assay designs describes but cannot enforce.
 MPRA_DESIGN_RULES = (
-    RowRule("sequence_alphabet", MPRA_DESIGNS, "sequence", ("sequence",), "sequence RLIKE '[^ACGT]'"),
+    RowRule(
+        "sequence_alphabet", MPRA_DESIGNS, "sequence", ("sequence",), "sequence RLIKE '[^ACGT]'"
+    ),
     RowRule(
         "start_before_end",
         MPRA_DESIGNS,

@@ -1,13 +1,13 @@
 """From the lines of csv and tsv files to their headers, rows and cells."""
 
 from copy import copy
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandgate import formats
 from strandgate.functions.cells import split_cells
-from strandgate.functions.sql import exprs, literal, once, one_of
+from strandgate.functions.sql import exprs, once, one_of
 from strandgate.functions.text import without_cr
 from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular import clean_rows
@@ -46,13 +46,20 @@ class Tables:
         )
         self._file_set = files
         self.files = files.files.selectExpr("file_id", *per_file)
-        self._lines, self.schemas = concurrently(
-            self.files.sparkSession,
-            lambda: files.lines(*per_file),
-            lambda: None if table_schemas is None else schema_lookup(table_schemas),
+        self.schemas: Lookup | None = None
+        concurrently(
+            self.files.sparkSession, self._find_headers, lambda: self._read_schemas(table_schemas)
         )
+
+    def _read_schemas(self, table_schemas: DataFrame | None) -> None:
+        if table_schemas is not None:
+            self.schemas = schema_lookup(table_schemas)
+            self._known_schemas = self.schemas.table.take(_MOST_ROW_PATTERNS)
+
+    def _find_headers(self) -> None:
         self._first_lines = materialize(
-            self._lines.where(f"NOT {_IS_COMMENT}")
+            self._file_set.lines()
+            .where(f"NOT {_IS_COMMENT}")
             .groupBy("file_id")
             .agg(
                 *exprs(
@@ -65,15 +72,16 @@ class Tables:
             .selectExpr("*", f"{_CELLS} AS cells")
             .drop("text")
         )
+        starts = self._first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
+        self._starts = Lookup(starts, "file_id")
 
     def under_schema(self, schema_name: str) -> "Tables":
         """The same tables as if each had asked for this schema."""
         other = copy(self)
-        (name,) = exprs(literal(schema_name))
-        other.files, other._lines, other._first_lines = (
-            frame.withColumn("schema_name", name)
-            for frame in (self.files, self._lines, self._first_lines)
-        )
+        name = F.lit(schema_name)
+        other.files = self.files.withColumn("schema_name", name)
+        other._first_lines = self._first_lines.withColumn("schema_name", name)
+        other._starts = Lookup(self._starts.table.withColumn("schema_name", name), "file_id")
         return other
 
     @property
@@ -87,26 +95,16 @@ class Tables:
             "IF(is_headerless, lines, lines - 1) AS data_rows",
         )
 
-    @cached_property
-    def _starts(self) -> Lookup:
-        starts = self._first_lines.selectExpr("file_id", "first_line_no", "size(cells) AS width")
-        return Lookup(starts, "file_id")
-
     @property
     def preambles(self) -> DataFrame:
         """The number of comment_lines before the header, for the files that have any."""
-        comments = self._lines.where(_IS_COMMENT).select("file_id", "line_no")
         return (
-            self._starts.join(comments, "line_no")
-            .where("line_no < first_line_no")
+            self._file_set.lines_with(self._starts)
+            .where(f"{_IS_COMMENT} AND line_no < first_line_no")
             .groupBy("file_id")
             .agg(*exprs("count(*) AS comment_lines"))
         )
 
-    @cached_property
-    def _known_schemas(self) -> list[Row]:
-        return self.schemas.table.take(_MOST_ROW_PATTERNS)
-
     @property
     def has_clean_cells(self) -> str:
         """A condition to ``skip`` rows in which no declared cell can be faulty by itself."""
@@ -125,7 +123,7 @@ class Tables:
         ``having_field`` keeps only the tables whose schema has a ``field`` that meets this
         condition. Rows whose ``text`` meets the condition ``skip`` are left out unsplit.
         """
-        lines = self._starts.join(self._lines.where(f"NOT {_IS_COMMENT}"), "line_no")
+        lines = self._file_set.lines_with(self._starts).where(f"NOT {_IS_COMMENT}")
         lines = lines.where("is_headerless OR line_no > first_line_no").drop("first_line_no")
         lines = self._file_set.for_all_cores(lines)
         if having_field is not None:

@@ -133,7 +133,9 @@ def all_errors(
         located(flagged.where("fault IS NOT NULL"), "fault"),
         located(labels, _fault("error_type", _LABEL_NOTE)),
         located(misfits, _type_fault("inferred_type")),
-        located(repeats, _fault("'unique-error'", "concat('the same as in row ', first_row_number)")),
+        located(
+            repeats, _fault("'unique-error'", "concat('the same as in row ', first_row_number)")
+        ),
     ]
     if row_rules:
         note = """concat('row rule "', rule_name, '" is broken')"""
@@ -218,12 +220,16 @@ def schema_change_impact(tables: Tables, old_schema: str, new_schema: str) -> Da
     before, after = concurrently(
         tables.files.sparkSession,
         lambda: all_errors(tables).selectExpr("file_id", "false AS is_after"),
-        lambda: all_errors(tables.under_schema(new_schema)).selectExpr("file_id", "true AS is_after"),
+        lambda: all_errors(tables.under_schema(new_schema)).selectExpr(
+            "file_id", "true AS is_after"
+        ),
     )
     counts = (
         union_all(before, after)
         .groupBy("file_id")
-        .agg(*exprs("count_if(NOT is_after) AS errors_before", "count_if(is_after) AS errors_after"))
+        .agg(
+            *exprs("count_if(NOT is_after) AS errors_before", "count_if(is_after) AS errors_after")
+        )
     )
     return (
         tables.with_fields(tables.files)

@@ -21,7 +21,10 @@ def _as_lines(blocks: DataFrame, chroms: DataFrame) -> DataFrame:
         .selectExpr("*", "rows_so_far - size(rests) AS rows_before")
         .selectExpr("*", "posexplode(rests) AS (index, rest)")
         .selectExpr(
-            "file_id", "rows_before + index + 1 AS line_no", "get(chrom_ids, index) AS chrom_id", "rest"
+            "file_id",
+            "rows_before + index + 1 AS line_no",
+            "get(chrom_ids, index) AS chrom_id",
+            "rest",
         )
     )
     names = chroms.groupBy("file_id", "chrom_id").agg(*exprs("min(chrom) AS chrom"))
@@ -66,7 +69,9 @@ def check_files(objects: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(
             *exprs(
-                "min(problem) AS problem", "min(foreign_chrom) AS foreign_chrom", "sum(rows) AS rows"
+                "min(problem) AS problem",
+                "min(foreign_chrom) AS foreign_chrom",
+                "sum(rows) AS rows",
             )
         )
     )

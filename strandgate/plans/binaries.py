@@ -10,9 +10,11 @@ from strandgate.operators import alignments, cram, tracks
 from strandgate.operators.integrity import IS_READABLE
 from strandgate.operators.joins import Lookup, salted_join
 from strandgate.operators.relations import with_first_reference
-from strandgate.runtime import materialize
+from strandgate.runtime import materialize, numbered
 from strandgate.sources.objects import alignment_records, unpack
 
+NO_REFERENCE = "the cram file is missing reference files."
+
 
 def _once_per_object(
     entries: DataFrame, objects: DataFrame, check: Callable[[DataFrame], DataFrame]
@@ -23,10 +25,7 @@ def _once_per_object(
     file_id and those arguments, and returns a row per file_id.
     """
     request = f"struct({', '.join(entries.drop('uuid').columns)}) AS request"
-    # The ids only have to be distinct, and the checkpoint fixes them before they are used.
-    files = materialize(
-        entries.drop("uuid").distinct().selectExpr("*", "monotonically_increasing_id() AS file_id")
-    )
+    files = numbered(entries.drop("uuid").distinct(), "file_id")
     stored = Lookup(files, "object_path").join(objects.drop("modified_at"), "object_path")
     results = files.selectExpr("file_id", request).join(check(stored), "file_id").drop("file_id")
     by_request = Lookup.computed(results, "request")
@@ -61,7 +60,9 @@ def check_tracks(entries: DataFrame, objects: DataFrame, chrom_sizes: DataFrame)
         "file_format_type",
         "assembly",
     )
-    return _once_per_object(arguments, objects, lambda found: tracks.check_files(found, chrom_sizes))
+    return _once_per_object(
+        arguments, objects, lambda found: tracks.check_files(found, chrom_sizes)
+    )
 
 
 def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -86,5 +87,5 @@ def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | Non
         "uuid",
         "IF(has_reference, outcome, 'no reference') AS outcome",
         "IF(has_reference, read_count, NULL) AS read_count",
-        "IF(has_reference, message, 'the cram file is missing reference files.') AS message",
+        f"IF(has_reference, message, '{NO_REFERENCE}') AS message",
     )

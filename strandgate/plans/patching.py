@@ -68,8 +68,9 @@ def validate_and_patch(
         )
     )
     results = judge_uploads(gated.where("is_ready"), objects, resources, catalog)
+    tables = result_tables(results, catalog)
     if not patch:
-        output.publish(result_tables(results))
+        output.publish(tables)
         return results
 
     refused = materialize(etag_conflicts(gated.where("is_ready"), read_edits()))
@@ -88,5 +89,5 @@ def validate_and_patch(
         .drop("is_ready", "current_etag")
     )
     patched = apply_results(decided, results.join(refused, "uuid", "anti"))
-    output.publish({**result_tables(results), "refused": refused, "catalog": patched})
+    output.publish({**tables, "refused": refused, "catalog": patched})
     return output.read("catalog")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.operators import catalog as entries
-from strandgate.operators.integrity import content_holders
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import FACTS, judge_uploads, payloads, result_tables
+from strandgate.plans.uploads import FACTS, conflict_holders, judge_uploads, payloads, result_tables
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output, Table
 
@@ -22,23 +21,15 @@ def validate_pending(
 ) -> DataFrame:
     """Judge the pending uploads, or only the ``limit`` longest waiting, and return the results.
 
-    Publishes verdicts, facts and errors; ``rejected``, the entries too incomplete to check; and
-    ``content_holders``, every live entry on record for a content that caused a conflict. A
-    limited run also has each entry's queue_position.
+    Publishes the run's ``result_tables`` and ``rejected``, the entries too incomplete to check.
     """
     work = entries.pending_work(catalog)
     if limit is not None:
         work = materialize(entries.oldest_first(work, limit))
     results = judge_uploads(work, objects, resources, catalog)
-    conflicting = results.where("array_contains(error_keys, 'content_md5sum_error')")
-    output.publish(
-        {
-            **result_tables(results),
-            "rejected": entries.rejected_entries(catalog),
-            "content_holders": content_holders(conflicting, catalog),
-        }
-    )
-    return results if limit is None else results.join(work.select("uuid", "queue_position"), "uuid")
+    rejected = entries.rejected_entries(catalog)
+    output.publish({**result_tables(results, catalog), "rejected": rejected})
+    return results
 
 
 def recheck(
@@ -76,7 +67,12 @@ def recheck(
     )
 
 
-def publish_payloads(results: DataFrame, output: Output) -> DataFrame:
+def publish_payloads(results: DataFrame, catalog: DataFrame, output: Output) -> DataFrame:
     """Publish each result's payload as JSON lines (uuid, payload) and return them as written."""
-    output.publish({"payloads": Table(payloads(results), format="json")})
+    output.publish(
+        {
+            "payloads": Table(payloads(results), format="json"),
+            "conflict_holders": conflict_holders(results, catalog),
+        }
+    )
     return output.read("payloads")

@@ -1,12 +1,15 @@
 """What content is checked against: table schemas, chromosome sizes and genomes."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.operators.genome import Genome
+from strandgate.runtime import meanwhile
 from strandgate.sources.builtin_schemas import DESCRIPTORS
 from strandgate.sources.output import Output
 from strandgate.sources.resource_files import schema_table
@@ -30,6 +33,7 @@ class Resources:
     ):
         self._inputs = inputs
         self._genome_store = genome_store
+        self._genome_lock = Lock()
         self._own_schemas = own_schemas or {}
         self.decode_binaries = decode_binaries
 
@@ -49,9 +53,19 @@ class Resources:
         """The length of each chromosome of each assembly."""
         return self._inputs["chrom_sizes"]
 
-    @cached_property
+    @property
     def genome(self) -> Genome:
-        """The genomes, ready for lookup by position."""
+        """The genomes, ready for lookup by position. They are prepared once, for all threads."""
+        with self._genome_lock:
+            return self._genome
+
+    def preparing_for(self, families: Collection[str]) -> AbstractContextManager:
+        """Get the genomes ready in the background of a block, if these families need them."""
+        steps = [lambda: self.genome.prepare_lookups()] if "vcf" in families else []
+        return meanwhile(self._inputs.spark, *steps)
+
+    @cached_property
+    def _genome(self) -> Genome:
         lines, report = self._inputs["genome_lines"], self._inputs["assembly_report"]
         if self._genome_store is None:
             return Genome.from_lines(lines, report)

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from strandgate.operators import catalog as entries
 from strandgate.plans.patching import apply_results
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import judge_uploads
+from strandgate.plans.uploads import RESULT_SCHEMA, conflict_holders, judge_uploads
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output
 
-_RESULTS = """uuid STRING, upload_status STRING, error_keys ARRAY<STRING>, file_size BIGINT,
-    content_md5sum STRING, read_count BIGINT, minimum_read_length BIGINT,
-    maximum_read_length BIGINT, mean_read_length DOUBLE, errors MAP<STRING, STRING>,
-    run_at TIMESTAMP"""
-
 
 def run_on_schedule(
     run_times: Iterable[datetime],
@@ -56,7 +51,8 @@ def _run(
         F.lit("finished" if pending.files_pending else "nothing pending").alias("state"),
     )
     if not pending.files_pending:
-        return {"run_log": log, "results": spark.createDataFrame([], _RESULTS)}
+        no_results = spark.createDataFrame([], f"{RESULT_SCHEMA}, run_at TIMESTAMP")
+        return {"run_log": log, "results": no_results}
 
     submitted = entries.pending_work(catalog).where(F.col("created_at") < F.lit(run_at))
     ready = entries.with_expiry(submitted, credentials, run_at).where("may_check")
@@ -65,5 +61,6 @@ def _run(
     return {
         "run_log": log,
         "results": results.withColumn("run_at", F.lit(run_at)),
+        "conflict_holders": conflict_holders(results, catalog),
         "catalog": apply_results(catalog, results),
     }

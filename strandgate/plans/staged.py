@@ -11,7 +11,7 @@ from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
-from strandgate.sources.filesets import StagedFiles
+from strandgate.sources.filesets import FileSet, StagedFiles
 from strandgate.sources.output import Output, Table
 
 
@@ -23,10 +23,9 @@ def validate_staged(
     A file with incomplete arguments is refused unchecked, and one without content is invalid.
     """
     files = staged.files.selectExpr("*", f"{FAMILY} AS family", f"{ARGUMENT_PROBLEM} AS problem")
-    accepted = StagedFiles(files.where("problem IS NULL"), staged.content)
-    findings = check_content(
-        accepted, alignment_records, files.select("file_path"), resources, families_of(files)
-    )
+    families, paths = families_of(files), files.select("file_path")
+    accepted = StagedFiles(files.where("problem IS NULL"), staged.content).for_several_checks()
+    findings = check_content(accepted, alignment_records, paths, resources, families)
     filled = union_all(
         staged.content.selectExpr("file_id", "false AS is_alignment", "true AS has_content"),
         alignment_records.selectExpr("file_id", "true AS is_alignment", "true AS has_content"),
@@ -72,9 +71,14 @@ def publish_findings(
     staged: StagedFiles, alignment_records: DataFrame, resources: Resources, output: Output
 ) -> DataFrame:
     """Publish the located faults of all formats as one table, partitioned by family."""
+    files = staged.files.selectExpr("*", f"{FAMILY} AS family")
+    arranged = StagedFiles(files, staged.content).for_several_checks()
+
+    def own(family: str) -> FileSet:
+        return arranged.where(f"family = '{family}'")
 
     def of_tables() -> DataFrame:
-        errors = validator.all_errors(Tables(staged, resources.table_schemas))
+        errors = validator.all_errors(Tables(own("tabular"), resources.table_schemas))
         return validator.capped(errors).withColumnRenamed("row_number", "line_no")
 
     def of_alignments() -> DataFrame:
@@ -83,10 +87,10 @@ def publish_findings(
 
     checks = {
         "tabular": of_tables,
-        "interval": lambda: intervals.errors(staged, resources.chrom_sizes),
-        "fasta": lambda: fasta.errors(staged),
-        "fastq": lambda: fastq.errors(staged),
-        "vcf": lambda: variants.mismatches(staged, resources.genome),
+        "interval": lambda: intervals.errors(own("interval"), resources.chrom_sizes),
+        "fasta": lambda: fasta.errors(own("fasta")),
+        "fastq": lambda: fastq.errors(own("fastq")),
+        "vcf": lambda: variants.mismatches(own("vcf"), resources.genome),
         "alignment": of_alignments,
     }
     found = concurrently(output.spark, *checks.values())

@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from strandgate import __version__, formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import integrity
+from strandgate.operators.catalog import LACKS_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.joins import Lookup, union_all
 from strandgate.plans import binaries
 from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
 from strandgate.plans.resources import Resources
-from strandgate.runtime import concurrently, materialize
+from strandgate.runtime import concurrently, materialize, numbered
 from strandgate.sources.filesets import UnpackedFiles
-from strandgate.sources.objects import CHECKSUM_COLUMNS, alignment_records, unpack
+from strandgate.sources.objects import CHECKSUM_COLUMNS, Unpacked, alignment_records, unpack
 
 FACTS = ("file_size", "content_md5sum", *READ_FACTS)
-RESULT_COLUMNS = ("uuid", "upload_status", "error_keys", *FACTS, "errors")
+RESULT_SCHEMA = """uuid STRING, upload_status STRING, error_keys ARRAY<STRING>, file_size BIGINT,
+    content_md5sum STRING, read_count BIGINT, minimum_read_length BIGINT,
+    maximum_read_length BIGINT, mean_read_length DOUBLE, errors MAP<STRING, STRING>"""
+ERROR_DETAIL_JSON = "IF(size(errors) > 0, to_json(errors), NULL)"
 
-# A conflict message names this many rivals and counts the rest; see ``content_holders``.
-NAMED_RIVALS = 1000
+# A conflict message names this many rivals and counts the rest; ``conflict_holders`` has them
+# all. Up to a rank of 1000, Spark picks a group's first rows before it shuffles the group.
+NAMED_RIVALS = 999
 
 # What a content check depends on. Arguments that a family ignores are blanked, so that
 # entries which share an object also share its check wherever they can.
@@ -42,7 +47,7 @@ _OPTIONAL_ARGUMENTS = {"schema_name": "string(NULL)", "max_errors": "int(NULL)"}
 _DECODER = f"""CASE
     WHEN file_format = 'bam' THEN 'bam'
     WHEN NOT {one_of('file_format', ('cram', *formats.BINARY_TRACK_FORMATS))} THEN 'text'
-END"""
+END AS decoder"""
 
 
 def judge_uploads(
@@ -52,84 +57,86 @@ def judge_uploads(
     catalog: DataFrame | None,
     known_paths: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``RESULT_COLUMNS`` for each work item; ``errors`` maps error keys to their details.
+    """A row of ``RESULT_SCHEMA`` per work item; ``errors`` maps error keys to their details.
 
     Repeated content is sought in ``catalog``, unless that is None. Barcode lists are sought
     among ``known_paths``, by default those of ``objects``.
     """
-    absent = [f"{null} AS {c}" for c, null in _OPTIONAL_ARGUMENTS.items() if c not in entries.columns]
-    arguments = ", ".join(f"{value} AS {name}" for name, value in _ARGUMENTS.items())
-    asking = entries.selectExpr("*", f"{FAMILY} AS family", *absent).selectExpr(
-        "uuid", "md5sum", "file_format", "reference_files", f"struct({arguments}) AS request"
-    )
+    spark = entries.sparkSession
     if known_paths is None:
         known_paths = objects.select("object_path")
-    outcomes = _check_requests(asking.select("request").distinct(), objects, known_paths, resources)
-    checked = outcomes.join(asking, "uuid", "left").drop("request")
+    asking = _with_request(entries)
+    files = numbered(asking.select("request.*").distinct(), "file_id")
+    wanted, families = concurrently(
+        spark, lambda: Lookup(files, "object_path"), lambda: families_of(files)
+    )
+    with resources.preparing_for(families):
+        stored = wanted.join(objects.drop("modified_at"), "object_path")
+        unpacked = unpack(stored.selectExpr("*", "object_path AS file_path", _DECODER))
+        findings, checked = concurrently(
+            spark,
+            lambda: _content_findings(unpacked, known_paths, resources, families),
+            lambda: _with_integrity_facts(asking, unpacked.summaries, catalog),
+        )
+    checked = findings.join(checked, "uuid", "left")
     if resources.decode_binaries:
         checked = _with_binary_checks(checked, entries, objects, resources, catalog)
-    if catalog is None:
-        checked = checked.selectExpr("*", "string(NULL) AS conflict")
-    else:
-        checked = integrity.with_content_conflicts(checked, catalog, NAMED_RIVALS)
+    return materialize(_verdicts(checked))
 
-    content_error = f"""IF(file_format = 'cram' AND {integrity.IS_READABLE}
-        AND nvl(array_size(reference_files), 0) = 0,
-        'the cram file is missing reference files.', detail)"""
-    pairs = "".join(f"'{key}', {message}, " for key, message in integrity.INTEGRITY_ERRORS.items())
-    errors = f"""map_filter(map({pairs} nvl(content_key, ''), {content_error}),
-        (key, message) -> message IS NOT NULL)"""
-    return materialize(
-        checked.selectExpr("*", f"{errors} AS errors").selectExpr(
-            "uuid",
-            """CASE WHEN file_size IS NULL THEN 'file not found'
-                WHEN size(errors) > 0 THEN 'invalidated' ELSE 'validated' END AS upload_status""",
-            "sort_array(map_keys(errors)) AS error_keys",
-            *FACTS,
-            "errors",
-        )
+
+def _with_request(entries: DataFrame) -> DataFrame:
+    """What is needed of each entry, with the arguments of its content check as ``request``."""
+    absent = [name for name in _OPTIONAL_ARGUMENTS if name not in entries.columns]
+    arguments = ", ".join(f"{value} AS {name}" for name, value in _ARGUMENTS.items())
+    return entries.selectExpr(
+        "*", f"{FAMILY} AS family", *(f"{_OPTIONAL_ARGUMENTS[name]} AS {name}" for name in absent)
+    ).selectExpr(
+        "uuid",
+        "md5sum",
+        "file_format",
+        f"{LACKS_REFERENCE} AS lacks_reference",
+        f"nvl({ERROR_KEY}, '') AS content_key",
+        f"struct({arguments}) AS request",
     )
 
 
-def _check_requests(
-    requests: DataFrame, objects: DataFrame, known_paths: DataFrame, resources: Resources
+def _content_findings(
+    unpacked: Unpacked, known_paths: DataFrame, resources: Resources, families: set[str]
 ) -> Lookup:
-    """Checksums, read facts and any content error for each request whose object is stored."""
-    # The ids only have to be distinct, and the checkpoint fixes them before they are used.
-    files = materialize(
-        requests.selectExpr("monotonically_increasing_id() AS file_id", "request.*")
+    decoded = unpacked.summaries.where(
+        f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
     )
+    records = alignment_records(unpacked.runs.where("family = 'alignment'"))
+    files = UnpackedFiles(decoded, unpacked.runs)
+    return Lookup(check_content(files, records, known_paths, resources, families), "file_id")
 
-    def unpack_objects():
-        wanted = Lookup(files, "object_path").join(objects.drop("modified_at"), "object_path")
-        return unpack(wanted.selectExpr("*", "object_path AS file_path", f"{_DECODER} AS decoder"))
 
-    def needed_families():
-        families = families_of(files)
-        if "vcf" in families:
-            resources.genome.prepare_lookups()
-        return families
+def _with_integrity_facts(
+    asking: DataFrame, summaries: DataFrame, catalog: DataFrame | None
+) -> DataFrame:
+    request = f"struct({', '.join(_ARGUMENTS)}) AS request"
+    facts = summaries.selectExpr(request, "file_id", *CHECKSUM_COLUMNS, "decode_error")
+    checked = Lookup(facts, "request").join(asking, "uuid", "left").drop("request")
+    if catalog is None:
+        return checked.selectExpr("*", "string(NULL) AS conflict")
+    return integrity.with_content_conflicts(materialize(checked), catalog, NAMED_RIVALS)
 
-    unpacked, families = concurrently(files.sparkSession, unpack_objects, needed_families)
-    readable = unpacked.summaries.where(
-        f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
-    )
-    findings = check_content(
-        UnpackedFiles(readable, unpacked.runs),
-        alignment_records(unpacked.runs.where("family = 'alignment'")),
-        known_paths,
-        resources,
-        families,
-    )
-    not_decoded = "concat('file is not a valid ', file_format, ' file: ', decode_error)"
-    outcomes = unpacked.summaries.join(findings, "file_id", "left").selectExpr(
-        f"struct({', '.join(_ARGUMENTS)}) AS request",
-        *CHECKSUM_COLUMNS,
-        *READ_FACTS,
-        f"{ERROR_KEY} AS content_key",
-        f"IF({integrity.IS_READABLE}, nvl({not_decoded}, detail), NULL) AS detail",
+
+def _verdicts(checked: DataFrame) -> DataFrame:
+    content_error = f"""IF({integrity.IS_READABLE}, coalesce(
+        IF(lacks_reference, '{binaries.NO_REFERENCE}', NULL),
+        concat('file is not a valid ', file_format, ' file: ', decode_error),
+        detail), NULL)"""
+    pairs = "".join(f"'{key}', {message}, " for key, message in integrity.INTEGRITY_ERRORS.items())
+    errors = f"map_filter(map({pairs}content_key, {content_error}), (_, text) -> text IS NOT NULL)"
+    return checked.selectExpr("*", f"{errors} AS errors").selectExpr(
+        "uuid",
+        """CASE WHEN file_size IS NULL THEN 'file not found'
+            WHEN size(errors) > 0 THEN 'invalidated' ELSE 'validated' END AS upload_status""",
+        "sort_array(map_keys(errors)) AS error_keys",
+        *FACTS,
+        "errors",
     )
-    return Lookup.computed(outcomes, "request")
 
 
 def _with_binary_checks(
@@ -163,18 +170,22 @@ def content_errors(results: DataFrame) -> DataFrame:
     return error_rows(results).where(f"NOT {one_of('error_key', integrity.INTEGRITY_ERRORS)}")
 
 
-def result_tables(results: DataFrame) -> dict[str, DataFrame]:
-    """The verdicts, facts and errors tables of a run, keyed by uuid."""
+def conflict_holders(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every live entry on record for a content that caused a conflict, however many there are."""
+    conflicting = results.where("array_contains(error_keys, 'content_md5sum_error')")
+    return integrity.content_holders(conflicting, catalog)
+
+
+def result_tables(results: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """A run's verdicts, facts and errors, keyed by uuid, and its ``conflict_holders``."""
     return {
         "verdicts": results.select("uuid", "upload_status", "error_keys"),
         "facts": results.select("uuid", *FACTS),
         "errors": error_rows(results),
+        "conflict_holders": conflict_holders(results, catalog),
     }
 
 
-ERROR_DETAIL_JSON = "IF(size(errors) > 0, to_json(errors), NULL)"
-
-
 def payloads(results: DataFrame) -> DataFrame:
     """For each entry, the JSON document that reports its result to the catalog."""
     document = f"""struct(upload_status, '{__version__}' AS checker_version, {', '.join(FACTS)},

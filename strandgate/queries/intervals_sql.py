@@ -29,7 +29,8 @@ WITH_FAULTS = rf"""{WITH_LINES}, any_assembly AS (
     SELECT file_id, line_no, i AS field_number, CASE
         WHEN i > standard THEN CASE
             WHEN layout = 'bigInteract' AND i IN (10, 11, 15, 16) AND uints[i] IS NULL THEN 'uint'
-            WHEN (layout IN ('bedGraph', 'bigWig', 'mpra_starr') OR layout = 'bigInteract' AND i = 6)
+            WHEN (layout IN ('bedGraph', 'bigWig', 'mpra_starr')
+                    OR layout = 'bigInteract' AND i = 6)
                 AND NOT regexp_full_match(cell, {NUMBER_PATTERN}) THEN 'number' END
         WHEN i IN (2, 3, 7, 8, 10) AND uints[i] IS NULL THEN 'uint'
         WHEN i = 3 AND uints[3] <= uints[2] THEN 'order'

@@ -13,7 +13,9 @@ def object_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Write the manifest: each object's size, MD5, gzip state and MD5 of the unpacked content."""
     objects = Inputs(spark, folder)["stored_objects"].select("object_path", "object_bytes")
     output = Output.fresh(spark, "manifest")
-    output.publish({"manifest": checksums(objects).withColumnRenamed("calculated_md5sum", "md5sum")})
+    output.publish(
+        {"manifest": checksums(objects).withColumnRenamed("calculated_md5sum", "md5sum")}
+    )
     return output.read("manifest")
 
 

@@ -116,8 +116,8 @@ def tabular_error_summary(spark: SparkSession, folder: str) -> DataFrame:
         "file_id",
         "error_type",
         "error_count",
-        """transform(first, error ->
-            struct(error.row_number AS row_number, error.field_number AS field_number)) AS details""",
+        """transform(first, error -> struct(
+            error.row_number AS row_number, error.field_number AS field_number)) AS details""",
         "first.note AS notes",
         "description",
     )

@@ -59,7 +59,8 @@ TABULAR_STRICT_COLUMNS_SQL = f"""{_WITH_TABLES}, texts AS (
     UNION ALL
     SELECT file_id, NULL, 'extra-label', labels FROM headers WHERE header_row IS NOT NULL
 )
-SELECT file_id, row_number, unnest(generate_series(len(names) + 1, len(cells)))::INT AS field_number,
+SELECT file_id, row_number,
+       unnest(generate_series(len(names) + 1, len(cells)))::INT AS field_number,
        error_type, unnest(cells[len(names) + 1:]) AS extra_text
 FROM texts JOIN headers USING (file_id)
 """

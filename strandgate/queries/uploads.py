@@ -96,7 +96,8 @@ def recheck_named_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def patch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Write the JSON report of each pending upload, and show each with its status and keys."""
-    written = pending.publish_payloads(_judge(Inputs(spark, folder)), Output.fresh(spark, "payloads"))
+    inputs, output = Inputs(spark, folder), Output.fresh(spark, "payloads")
+    written = pending.publish_payloads(_judge(inputs), inputs["file_catalog"], output)
     detail = "get_json_object(payload, '$.validation_error_detail')"
     return written.selectExpr(
         "uuid",

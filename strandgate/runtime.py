@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def concurrently(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps side by side, so that their Spark jobs share the cluster."""
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """Add distinct ids that follow the rows' order, with gaps.
+
+    They are fixed by a checkpoint before anything uses them, so no retry can change them.
+    """
+    return materialize(frame.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable) -> Iterator[list[Future]]:
+    """Run steps in the background of a block, which ends only when they have."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield started
+        for step in started:
+            step.result()
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps side by side, so that their Spark jobs share the cluster."""
+    with meanwhile(spark, *steps) as started:
         return [step.result() for step in started]

@@ -16,7 +16,9 @@ def _list_of(name: str, item_type: str, **constraints) -> list[dict]:
 
 
 def _schema(missing_values: list[str], *groups: list[dict]) -> dict:
-    return {"fields": [field for group in groups for field in group], "missingValues": missing_values}
+    return {
+        "fields": [field for group in groups for field in group], "missingValues": missing_values
+    }
 
 
 _GUIDE_TYPES = [
@@ -78,7 +80,9 @@ DESCRIPTORS = {
     "reporter elements": _schema(
         ["NA", ""],
         _fields("oligo_name"),
-        _fields("log2FoldChange inputCount outputCount minusLog10PValue minusLog10QValue", "number"),
+        _fields(
+            "log2FoldChange inputCount outputCount minusLog10PValue minusLog10QValue", "number"
+        ),
     ),
     "reporter experiment": _schema(
         ["NA", ""],

@@ -5,10 +5,12 @@ A check doesn't care whether its lines were staged one by one or unpacked from u
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from strandgate.operators.joins import Lookup
+from strandgate.sources.filesystem import scratch_table
 
 
 @dataclass(frozen=True)
@@ -24,15 +26,19 @@ class FileSet(ABC):
     content: DataFrame
 
     @abstractmethod
-    def where(self, condition: str) -> "FileSet":
+    def where(self, condition: str) -> Self:
         """The files whose arguments meet the condition."""
 
     @abstractmethod
     def lines(self, *per_file: str) -> DataFrame:
         """file_id, line_no and line_text, with expressions over the file's arguments."""
 
+    @abstractmethod
+    def lines_with(self, per_file: Lookup) -> DataFrame:
+        """The lines of the files in a lookup by file_id, with its columns."""
+
     def for_all_cores(self, lines: DataFrame) -> DataFrame:
-        """Deal out these files' lines ahead of costly work, if there are too few to be split."""
+        """Deal out these files' lines ahead of costly work, if they are too few to be split."""
         cores = lines.sparkSession.sparkContext.defaultParallelism
         if 2 * self.content.rdd.getNumPartitions() > cores:
             return lines
@@ -42,19 +48,43 @@ class FileSet(ABC):
 class StagedFiles(FileSet):
     """Files whose content is a table of numbered lines, in any order and possibly with gaps."""
 
-    def where(self, condition: str) -> "StagedFiles":
+    def where(self, condition: str) -> Self:
         return StagedFiles(self.files.where(condition), self.content)
 
     def lines(self, *per_file: str) -> DataFrame:
-        arguments = Lookup(self.files.selectExpr("file_id", *per_file), "file_id")
-        return arguments.join(self.content, "line_no")
+        return self.lines_with(Lookup(self.files.selectExpr("file_id", *per_file), "file_id"))
+
+    def lines_with(self, per_file: Lookup) -> DataFrame:
+        return per_file.join(self.content, "line_no")
+
+    def for_several_checks(self) -> FileSet:
+        """The files that have a ``family``, arranged to be read by one check per family.
+
+        If they are few enough to broadcast, a scan per check is cheapest. Otherwise the lines are
+        joined to them once and written out by family, rather than shuffled for every check.
+        """
+        files = self.files.where("family IS NOT NULL")
+        arguments = Lookup(files.drop("file_path"), "file_id")
+        if arguments.is_small:
+            return StagedFiles(files, self.content)
+        return RoutedFiles(files, scratch_table(self.lines_with(arguments), "family"))
+
+
+class RoutedFiles(FileSet):
+    """Files whose content already carries their arguments, so that reading it takes no join."""
+
+    def where(self, condition: str) -> Self:
+        return type(self)(self.files.where(condition), self.content.where(condition))
+
+    def lines(self, *per_file: str) -> DataFrame:
+        return self.content.selectExpr("file_id", *per_file, "line_no", "line_text")
 
+    def lines_with(self, per_file: Lookup) -> DataFrame:
+        return per_file.join(self.lines(), "line_no")
 
-class UnpackedFiles(FileSet):
-    """Files whose content is runs of whole lines (first_no, text) that carry the arguments."""
 
-    def where(self, condition: str) -> "UnpackedFiles":
-        return UnpackedFiles(self.files.where(condition), self.content.where(condition))
+class UnpackedFiles(RoutedFiles):
+    """Routed files whose content comes as runs of whole lines (first_no, text)."""
 
     def lines(self, *per_file: str) -> DataFrame:
         return split_lines(self.content.selectExpr("file_id", *per_file, "first_no", "text"))

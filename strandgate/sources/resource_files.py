@@ -20,7 +20,9 @@ _REPORT = """sequence_name STRING, sequence_role STRING, molecule STRING, molecu
 def schema_table(spark: SparkSession, descriptors: Mapping[str, dict]) -> DataFrame:
     """table_schemas from descriptors by name."""
     rows = [
-        F.struct(F.lit(name).alias("schema_name"), F.lit(json.dumps(value)).alias("descriptor_json"))
+        F.struct(
+            F.lit(name).alias("schema_name"), F.lit(json.dumps(value)).alias("descriptor_json")
+        )
         for name, value in descriptors.items()
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
@@ -45,7 +47,9 @@ def read_assembly_report(spark: SparkSession, path: str, assembly: str) -> DataF
 
 def read_genome_lines(spark: SparkSession, path: str, assembly: str) -> DataFrame:
     """genome_lines from a plain or gzipped FASTA file."""
-    unpacked = unpack(single_file(spark, path).selectExpr("*", "'text' AS decoder", "'fasta' AS family"))
+    unpacked = unpack(
+        single_file(spark, path).selectExpr("*", "'text' AS decoder", "'fasta' AS family")
+    )
     if unpacked.summaries.first().gzip_state == "broken":
         raise ValueError(f"{path} is damaged")
     return split_lines(unpacked.runs.select("first_no", "text")).select(

@@ -45,7 +45,9 @@ def read_specs(lines: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    return in_order.select("file_id", "validate_onlist_files", "line_text").mapInArrow(parse, schema)
+    return in_order.select(
+        "file_id", "validate_onlist_files", "line_text"
+    ).mapInArrow(parse, schema)
 
 
 def _document_rows(lines: Iterable[str]) -> list[dict]:

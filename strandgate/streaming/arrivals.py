@@ -9,7 +9,7 @@ from strandgate.operators.catalog import WORK_ITEM_COLUMNS, pending_work
 from strandgate.operators.joins import Lookup
 from strandgate.operators.ordering import later_copies
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import judge_uploads
+from strandgate.plans.uploads import conflict_holders, judge_uploads
 from strandgate.runtime import materialize
 from strandgate.sources.objects import checksums
 from strandgate.sources.output import Output
@@ -30,7 +30,8 @@ def validate_arrivals(
     def judge(objects: DataFrame) -> dict[str, DataFrame]:
         arrived = Lookup.computed(objects.select("object_path"), "object_path")
         work = materialize(arrived.join(pending_work(catalog).select(*WORK_ITEM_COLUMNS), "uuid"))
-        return {"verdicts": judge_uploads(work, objects, resources, catalog, known_paths)}
+        results = judge_uploads(work, objects, resources, catalog, known_paths)
+        return {"verdicts": results, "conflict_holders": conflict_holders(results, catalog)}
 
     publish_batches(arriving, output, judge)
     return output.read_all("verdicts")

@@ -101,7 +101,9 @@ class _Maker:
     def spoiled(self, cells, noise):
         cells = [self.pick(*ODD_CELLS) if self.chance(noise) else cell for cell in cells]
         if self.chance(noise):
-            cells = self.pick(cells[:-1], cells[:3], [*cells, "x"], [*cells, "", ""], [""] * 3, [""])
+            cells = self.pick(
+                cells[:-1], cells[:3], [*cells, "x"], [*cells, "", ""], [""] * 3, [""]
+            )
         return cells
 
     def table(self, file, noise):
@@ -110,12 +112,16 @@ class _Maker:
         file["schema_name"] = self.pick(None, None, name, name, "unknown" if noise else name)
         file["max_errors"] = self.pick(None, None, 0, -1, 1, 7, 5000)
         fields = self.schemas.get(name, self.schemas["own"])["fields"]
-        fields = fields + [{"name": f"more{i}", "type": "integer"} for i in range(self.pick(0, 0, 2))]
+        fields = fields + [
+            {"name": f"more{i}", "type": "integer"} for i in range(self.pick(0, 0, 2))
+        ]
         labels = [field["name"] for field in fields]
         rows = [self.spoiled(labels, noise / 3) if self.chance(0.9) else [*labels, labels[0]]]
         for _ in range(self.pick(0, 3, 12, 30)):
             values = self.guide(file)
-            rows.append(self.spoiled([values.get(f["name"]) or self.cell(f) for f in fields], noise))
+            rows.append(
+                self.spoiled([values.get(f["name"]) or self.cell(f) for f in fields], noise)
+            )
         delimiter = "," if file["file_format"] == "csv" else "\t"
         lines = [delimiter.join(self.written(cell, delimiter) for cell in row) for row in rows]
         for _ in range(self.pick(0, 2)):
@@ -144,8 +150,12 @@ class _Maker:
         if item.get("type") == "integer":
             return self.pick("[2]", "[2, 9]")
         if field["type"] == "array":
-            return json.dumps(item.get("constraints", {}).get("enum", ["x", "y"])[: self.pick(1, 2)])
-        typical = {"integer": ("3", "40"), "number": ("0.5", "2"), "boolean": ("True", "1", "false")}
+            return json.dumps(
+                item.get("constraints", {}).get("enum", ["x", "y"])[: self.pick(1, 2)]
+            )
+        typical = {
+            "integer": ("3", "40"), "number": ("0.5", "2"), "boolean": ("True", "1", "false")
+        }
         return self.pick(*typical.get(field["type"], ("ACGT", "ACGTN", "GGA", "TTACG")))
 
     def written(self, cell, delimiter):
@@ -167,7 +177,9 @@ class _Maker:
         return lines
 
     def fasta(self, file, noise):
-        odd = (">", ">a", ">a remark", ">a\tb", ">A", "> a", "", "AC GT", "AC-", "ÄC", "AC\r", " >a")
+        odd = (
+            ">", ">a", ">a remark", ">a\tb", ">A", "> a", "", "AC GT", "AC-", "ÄC", "AC\r", " >a"
+        )
         lines = [f">s{n}" if n % 4 == 0 else self.bases(9) for n in range(self.pick(0, 1, 30))]
         return [self.pick(*odd) if self.chance(noise * 3) else line for line in lines]
 
@@ -214,7 +226,9 @@ class _Maker:
         return file, [f"{line}\r" for line in lines] if self.chance(0.2) else lines
 
     def places(self):
-        places = sorted((self.pick(0, 1), self.random.randrange(9)) for _ in range(self.pick(0, 30)))
+        places = sorted(
+            (self.pick(0, 1), self.random.randrange(9)) for _ in range(self.pick(0, 30))
+        )
         places += [(-1, self.pick(-1, 5)), (-2, -1)] * self.pick(0, 1)
         for _ in range(self.pick(0, 0, 1, 9) if places else 0):
             at = self.random.randrange(len(places))
@@ -224,7 +238,9 @@ class _Maker:
     def stored(self, content):
         whole, half = packed(content), len(content) // 2
         members = packed(content[:half]) + packed(b"") + packed(content[half:])
-        damaged = (whole[:-3], whole[:2], whole + b"junk", whole + b"\0" + whole, whole[:-5] + bytes(5))
+        damaged = (
+            whole[:-3], whole[:2], whole + b"junk", whole + b"\0" + whole, whole[:-5] + bytes(5)
+        )
         return self.pick(*[whole] * 18, members, whole + bytes(9), content, content, b"", *damaged)
 
 
@@ -233,8 +249,12 @@ def _genome_tables(maker):
     for assembly, sequences in maker.genomes.items():
         texts, width = ["stray"], 60 if assembly == "GRCh38" else 1300
         for name, bases in [*sequences.items(), ("chr1", "TTTT"), ("naïve", "AßC")]:
-            texts += [f">{name} remark", *(bases[i : i + width] for i in range(0, len(bases), width))]
-        lines += [dict(assembly=assembly, line_no=2 * n, line_text=t) for n, t in enumerate(texts, 1)]
+            texts += [
+                f">{name} remark", *(bases[i : i + width] for i in range(0, len(bases), width))
+            ]
+        lines += [
+            dict(assembly=assembly, line_no=2 * n, line_text=t) for n, t in enumerate(texts, 1)
+        ]
         declared = {"chr1": 1500, "chr2": 600 if assembly == "GRCh38" else 601, "chrUn": 50}
         sizes += [dict(assembly=assembly, chrom=c, chrom_size=n) for c, n in declared.items()]
         for names in (
@@ -277,7 +297,9 @@ def _uploads(maker):
         yield file, maker.pick(b"", b"", b"", b"\xef\xbb\xbf") + content
     for _ in range(30):
         good = bam(maker.places())
-        wrong = (good[:-1], good + b"\0", b"BAN" + good[3:], bam([], targets=0), b"", good + bytes(36))
+        wrong = (
+            good[:-1], good + b"\0", b"BAN" + good[3:], bam([], targets=0), b"", good + bytes(36)
+        )
         yield {"file_format": "bam"}, maker.pick(*[good] * 8, *wrong)
     for name in ("cram", "crai", "bai", "txt", "", None) * 4:
         yield {"file_format": name}, maker.pick(b"opaque", b"")
@@ -285,7 +307,9 @@ def _uploads(maker):
 
 def _catalog_tables(maker):
     def moment():
-        return datetime(2025, 6, 29, 4, 20, tzinfo=UTC) - timedelta(hours=maker.random.randrange(-9, 99))
+        return datetime(2025, 6, 29, 4, 20, tzinfo=UTC) - timedelta(
+            hours=maker.random.randrange(-9, 99)
+        )
 
     def link():
         named = f"/reference-files/ACC{maker.random.randrange(320)}/"
@@ -321,7 +345,9 @@ def _catalog_tables(maker):
     for number in range(len(entries) + 10):
         uuid = f"uuid-{number}"
         for _ in range(maker.pick(0, 1, 1, 1, 1, 2)):
-            credentials.append(dict(uuid=uuid, issued_at=moment(), expiration=maker.pick(*EXPIRATIONS)))
+            credentials.append(
+                dict(uuid=uuid, issued_at=moment(), expiration=maker.pick(*EXPIRATIONS))
+            )
         tie = moment()
         for _ in range(maker.pick(0, 0, 0, 1, 4)):
             edit = dict(

@@ -103,7 +103,9 @@ def catalog_merge_edits(data):
     for uuid, edits in edits_in_order(data).items():
         for edit in edits:
             rows.setdefault(uuid, {}).update({k: v for k, v in vars(edit).items() if v is not None})
-    return [[row.get(k) for k in ("uuid", "accession", *EDITABLE, "edited_at")] for row in rows.values()]
+    return [
+        [row.get(k) for k in ("uuid", "accession", *EDITABLE, "edited_at")] for row in rows.values()
+    ]
 
 
 def stream_catalog_upsert(data):
@@ -150,7 +152,9 @@ def broken_reference_impact(data):
     for entry in data.file_catalog:
         level, seen, distance = [entry], set(), 0
         while level and not any(map(is_broken, level)):
-            links = {link for e in level for link in e.reference_files or () if link in named} - seen
+            links = {
+                link for e in level for link in e.reference_files or () if link in named
+            } - seen
             level, seen, distance = [named[link] for link in links], seen | links, distance + 1
         if level and distance:
             yield entry.uuid, distance, min(e.accession for e in level if is_broken(e))

@@ -12,7 +12,9 @@ NUMBERS = {"bedGraph": [4], "bigWig": [4], "mpra_starr": [7, 8, 9, 10, 11], "big
 
 
 def is_allowed(file):
-    return file.file_format in FORMATS and file.file_format_type in TYPES.get(file.file_format, [None])
+    return file.file_format in FORMATS and file.file_format_type in TYPES.get(
+        file.file_format, [None]
+    )
 
 
 def uint(text):
@@ -88,7 +90,9 @@ def interval_rows(data):
 
 
 def interval_field_errors(data):
-    return [e for e in all_errors(data) if e[3] not in ("field_count", "unknown_chrom", "beyond_end")]
+    return [
+        e for e in all_errors(data) if e[3] not in ("field_count", "unknown_chrom", "beyond_end")
+    ]
 
 
 def interval_bounds_errors(data):

@@ -58,7 +58,9 @@ class Table:
     def __init__(self, data, file, schema_name=None):
         self.file, self.id = file, file.file_id
         asked = schema_name or (file.content_type if file.schema_name is None else file.schema_name)
-        found = [json.loads(s.descriptor_json) for s in data.table_schemas if s.schema_name == asked]
+        found = [
+            json.loads(s.descriptor_json) for s in data.table_schemas if s.schema_name == asked
+        ]
         self.schema = asked if found else None
         self.fields = found[0]["fields"] if found else []
         self.missing = found[0]["missingValues"] if found else [""]
@@ -118,7 +120,9 @@ class Table:
                 yield n, i, "enum", field["name"], f'constraint "enum" is "{rules["enum"]}"'
             parse = int if field["type"] == "integer" else float
             if "minimum" in rules and parse(cell) < rules["minimum"]:
-                yield n, i, "minimum", field["name"], f'constraint "minimum" is "{rules["minimum"]}"'
+                yield n, i, "minimum", field[
+                    "name"
+                ], f'constraint "minimum" is "{rules["minimum"]}"'
 
     def item_errors(self):
         for n, i, field, cell in self.usable:
@@ -288,7 +292,9 @@ def schema_change_impact(data):
     impacts = ("still valid", "newly invalid", "newly valid", "still invalid")
     for table in tables(data):
         if table.schema == GUIDES:
-            before, after = len(table.errors()), len(Table(data, table.file, "guide_strict").errors())
+            before, after = len(table.errors()), len(
+                Table(data, table.file, "guide_strict").errors()
+            )
             yield table.id, before, after, impacts[2 * bool(before) + bool(after)]
 
 
@@ -319,7 +325,9 @@ def tabular_top_bad_values(data):
         bad = [cell for cell in cells if cell[3] or cell[4]]
         counts = Counter(cell[1] for cell in bad)
         for rank, text in enumerate(sorted(counts, key=lambda t: (-counts[t], t))[:5], 1):
-            yield schema, i, rank, name, text, counts[text], len({c[0] for c in bad if c[1] == text})
+            yield schema, i, rank, name, text, counts[text], len(
+                {c[0] for c in bad if c[1] == text}
+            )
 
 
 def column_cardinality(data):

@@ -69,7 +69,9 @@ def upload_tables(**uploads):
     """A catalog and storage from (bytes, metadata) by name; entries are pending by default."""
     entries, objects = [], []
     for name, (content, metadata) in uploads.items():
-        objects.append(dict(object_path=f"/bucket/{name}", modified_at=SOME_TIME, object_bytes=content))
+        objects.append(
+            dict(object_path=f"/bucket/{name}", modified_at=SOME_TIME, object_bytes=content)
+        )
         entries.append(
             {
                 "uuid": name,
@@ -110,7 +112,9 @@ def packed(content):
 def bam(places, targets=1):
     """Unpacked BAM content with one record per (ref_id, pos)."""
     target = struct.pack("<i", 5) + b"chr1\0" + struct.pack("<i", 1000)
-    header = b"BAM\1" + struct.pack("<i", 3) + b"@HD" + struct.pack("<i", targets) + target * targets
+    header = b"BAM\1" + struct.pack("<i", 3) + b"@HD" + struct.pack(
+        "<i", targets
+    ) + target * targets
     return header + b"".join(struct.pack("<iii28x", 36, *place) for place in places)
 
 

@@ -16,7 +16,9 @@ from strandgate.queries import (
 from strandgate.sources.tables import SCHEMAS
 from tests.support import assert_same_rows
 
-MODULES = (catalog_sql, intervals_sql, sequences_sql, storage_sql, streams_sql, tabular_sql, variants_sql)
+MODULES = (
+    catalog_sql, intervals_sql, sequences_sql, storage_sql, streams_sql, tabular_sql, variants_sql
+)
 STATEMENTS = {
     name: getattr(module, f"{name.upper()}_SQL")
     for module in MODULES

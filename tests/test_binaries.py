@@ -137,7 +137,9 @@ def test_one_swap_deep_in_a_long_bam_file_is_found(spark, tmp_path):
 
 def test_the_sample_s_opaque_files_are_all_refused(sample, sample_result):
     data = Data(sample)
-    stored = [entry for entry in catalog.work(data) if catalog.path_of(entry) in catalog.storage(data)]
+    stored = [
+        entry for entry in catalog.work(data) if catalog.path_of(entry) in catalog.storage(data)
+    ]
     assert_same_rows(
         sample_result("binary_track_check").select(["uuid", "valid"]),
         [(entry.uuid, False) for entry in stored if entry.file_format.startswith("big")],

@@ -4,7 +4,8 @@ from tests.support import SOME_TIME, assert_same_rows, frame
 
 def test_a_bounded_conflict_message_counts_the_rivals_it_does_not_name(spark, as_if_huge):
     holders = [
-        dict(uuid=name, accession=name, status="released", content_md5sum="c") for name in "ABCDEFGH"
+        dict(uuid=name, accession=name, status="released", content_md5sum="c")
+        for name in "ABCDEFGH"
     ]
     recorded = frame(spark, "file_catalog", holders)
     uploads = frame(spark, "file_catalog", [dict(uuid=name, content_md5sum="c") for name in "AHZ"])
@@ -32,4 +33,6 @@ def test_incomplete_pending_entries_are_rejected_with_the_reason(spark):
 def test_without_a_limit_the_whole_queue_is_numbered(spark, as_if_huge):
     entries = [dict(uuid=f"{n:03}", created_at=SOME_TIME) for n in range(200, 0, -1)]
     queue = catalog.oldest_first(frame(spark, "file_catalog", entries))
-    assert_same_rows(queue.select("uuid", "queue_position"), [(f"{n:03}", n) for n in range(1, 201)])
+    assert_same_rows(
+        queue.select("uuid", "queue_position"), [(f"{n:03}", n) for n in range(1, 201)]
+    )

@@ -99,7 +99,9 @@ def test_previous_row_is_found_across_blocks_and_gaps(rows, values):
         for before, after in zip(pairs, pairs[1:])
         if after[1] < before[1]
     ]
-    assert_same_rows(compare_with_previous(rows, "key", "at", "value", "value < previous"), expected)
+    assert_same_rows(
+        compare_with_previous(rows, "key", "at", "value", "value < previous"), expected
+    )
 
 
 def test_later_copies_name_the_first(rows, values):
@@ -126,7 +128,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_nearest_goal_along_a_long_chain_and_around_cycles(spark):
     chain = [(n + 1, n) for n in range(300)]
     aimless_ring = [(1000, 1001), (1001, 1002), (1002, 1000)]
-    forks = [(2000, 300), (2000, 7), (2000, 2000), (2001, 0), (2001, -1), (2002, 1000), (2002, 2001)]
+    forks = [
+        (2000, 300), (2000, 7), (2000, 2000), (2001, 0), (2001, -1), (2002, 1000), (2002, 2001)
+    ]
     goals = table(spark, "node goal", [(0, "b"), (-1, "a")])
     found = nearest_goals(table(spark, "node target", chain + aimless_ring + forks), goals)
     others = [(-1, 0, "a"), (2000, 8, "b"), (2001, 1, "a"), (2002, 2, "a")]

@@ -24,7 +24,9 @@ def test_risk_is_calibrated_and_ranks_as_well_as_the_lab_s_record(spark, data_di
     judged = [e for e in entries.values() if e.upload_status in ("validated", "invalidated")]
     training = [(e.lab, e.upload_status == "invalidated") for e in judged if e.created_at < CUT]
     overall = mean(label for _, label in training)
-    by_lab = {lab: mean(p[1] for p in pairs) for lab, pairs in grouped(training, lambda p: p[0]).items()}
+    by_lab = {
+        lab: mean(p[1] for p in pairs) for lab, pairs in grouped(training, lambda p: p[0]).items()
+    }
 
     scored = upload_risk.score_uploads(Inputs(spark, folder)["file_catalog"], CUT)
     test = scored.where("subset = 'test'").collect()
@@ -43,7 +45,9 @@ def test_later_verdicts_do_not_reach_the_risk_model(spark):
             dict(
                 uuid=str(n),
                 lab=chance.choice(["a", "b", None]),
-                upload_status=chance.choice(["validated", "invalidated"]) if n < 0 else later_status,
+                upload_status=chance.choice(
+                    ["validated", "invalidated"]
+                ) if n < 0 else later_status,
                 created_at=CUT + timedelta(days=n),
             )
             for n in range(-40, 20)
@@ -61,7 +65,9 @@ def test_risk_without_any_training_entry(spark):
 
 
 def test_formats_of_held_out_files_are_recognised(sample_result):
-    test = [row for row in sample_result("predict_file_format").to_pylist() if row["subset"] == "test"]
+    test = [
+        row for row in sample_result("predict_file_format").to_pylist() if row["subset"] == "test"
+    ]
     assert len(test) >= 100
     assert mean(row["declared_family"] == row["predicted_family"] for row in test) >= 0.9
 
@@ -73,9 +79,13 @@ def test_test_labels_do_not_reach_the_format_model(spark, sample, sample_result)
     )
     predicted = file_format.predict_families(StagedFiles(relabelled, files.content))
     columns = ["file_id", "predicted_family"]
-    assert_same_rows(predicted.select(columns), sample_result("predict_file_format").select(columns))
+    assert_same_rows(
+        predicted.select(columns), sample_result("predict_file_format").select(columns)
+    )
 
 
 def test_formats_without_any_training_file(spark, sample):
-    predicted = file_format.predict_families(Inputs(spark, sample).staged().where("md5(file_path) < '4'"))
+    predicted = file_format.predict_families(
+        Inputs(spark, sample).staged().where("md5(file_path) < '4'")
+    )
     assert_same_rows(predicted.select("predicted_family").distinct(), [("other",)])

@@ -18,7 +18,9 @@ from tests.brute_force import Data, runs, storage
 from tests.support import assert_same_rows, bam, packed, write_files
 
 examples = settings(max_examples=300, deadline=None, database=None)
-fragments = st.sampled_from([b"a", b"\n", b"\r", b"\xef\xbb\xbf", "é".encode(), b"\xff", b"\xe2\x82"])
+fragments = st.sampled_from(
+    [b"a", b"\n", b"\r", b"\xef\xbb\xbf", "é".encode(), b"\xff", b"\xe2\x82"]
+)
 texts = st.lists(fragments, max_size=30).map(b"".join)
 members = st.one_of(texts.map(packed), st.sampled_from([b"\0" * 7, b"junk", packed(bytes(999))]))
 
@@ -32,7 +34,9 @@ def test_checksums_and_content_do_not_depend_on_the_piece_size(whole, cut, piece
         reader = streams.ObjectReader(io.BytesIO(stored))
         pieces = list(reader.content)
         found = reader.finish()
-    assert list(found.values()) == [len(stored), storage.md5(stored), state, storage.content_md5(stored)]
+    assert list(found.values()) == [
+        len(stored), storage.md5(stored), state, storage.content_md5(stored)
+    ]
     assert content in (None, b"".join(pieces))
     assert all(len(piece) <= piece_bytes for piece in pieces)
 
@@ -84,7 +88,9 @@ def test_line_scan_of_awkward_files(spark, awkward, tmp_path, output):
 def test_long_files_keep_their_line_numbers_and_late_damage_gives_no_lines(spark, tmp_path, output):
     content = "".join(f"line {n}\n" for n in range(1, 600_001)).encode()
     whole = gzip.compress(content, 1)
-    folder = write_files(tmp_path / "files", {"a.txt": content, "b.txt": whole, "c.txt": whole[:-1]})
+    folder = write_files(
+        tmp_path / "files", {"a.txt": content, "b.txt": whole, "c.txt": whole[:-1]}
+    )
     lines = scan_lines(spark, folder, output)
     right = lines.where("line_text = concat('line ', line_no)").groupBy("object_path").count()
     assert_same_rows(right, [("/a.txt", 600_000), ("/b.txt", 600_000)])

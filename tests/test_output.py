@@ -36,7 +36,9 @@ def test_a_version_is_never_replaced(spark, output):
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
-    output.publish({"a": Table(spark.range(0).selectExpr("id", "'x' AS part"), partition_by=("part",))})
+    output.publish(
+        {"a": Table(spark.range(0).selectExpr("id", "'x' AS part"), partition_by=("part",))}
+    )
     assert output.read("a").columns == ["id", "part"]
 
 

@@ -67,7 +67,9 @@ def test_run_writes_back_only_when_asked(command, output):
     named = ("--uuid", "open", "--uuid", "edited")
     command("run", "--run-at", "2025-01-03", "--patch", "--ignore-active-credentials", *named)
     assert_same_rows(
-        output.read("catalog").where("action <> 'not taken'").select("uuid", "action", "upload_status"),
+        output.read("catalog").where("action <> 'not taken'").select(
+            "uuid", "action", "upload_status"
+        ),
         [("open", "patched", "validated"), ("edited", "etag changed", "pending")],
     )
     assert_same_rows(output.read("refused").select("uuid", "current_etag"), [("edited", "changed")])
@@ -99,7 +101,9 @@ def test_the_schedule_resumes_and_ends_early_when_nothing_is_pending(command, ou
 
 def test_recheck_reads_real_files_from_a_storage_folder(command, output, tmp_path):
     storage = write_files(tmp_path / "storage", {"bucket/first": packed("same")})
-    command("recheck", "--storage", storage, "--uuid", "first", "--uuid", "twin", "--uuid", "nobody")
+    command(
+        "recheck", "--storage", storage, "--uuid", "first", "--uuid", "twin", "--uuid", "nobody"
+    )
     assert_same_rows(
         output.read("outcomes").select("uuid", "outcome"),
         [("first", "validated"), ("twin", "file not found"), ("nobody", "unknown uuid")],
@@ -120,7 +124,11 @@ def test_one_file_with_its_own_schema_and_error_limit(command, tmp_path, capsys)
 
 def test_a_folder_with_an_argument_list(command, output, tmp_path):
     listed = [
-        {"object_path": "a/notes.txt", "file_format": "txt", "md5sum": hashlib.md5(b"x").hexdigest()},
+        {
+            "object_path": "a/notes.txt",
+            "file_format": "txt",
+            "md5sum": hashlib.md5(b"x").hexdigest(),
+        },
         {"object_path": "a/notes.txt", "uuid": "again", "file_format": "bigWig"},
         {"object_path": "absent", "file_format": "txt"},
     ]

@@ -51,13 +51,17 @@ def test_fastq_message_and_a_mean_that_lies_halfway(spark):
 
 
 def test_read_length_quantiles_are_within_a_percent_in_rank(sample, sample_result):
-    lengths = {file.file_id: sequences.read_lengths(file) for file in Data(sample).of_format("fastq")}
+    lengths = {
+        file.file_id: sequences.read_lengths(file) for file in Data(sample).of_format("fastq")
+    }
     found = sample_result("approx_read_length_quantiles").to_pylist()
     assert sorted(row["file_id"] for row in found) == sorted(filter(lengths.get, lengths))
     for file_id, count, *quantiles in map(dict.values, found):
         assert count == len(lengths[file_id])
         for share, length in zip((0.05, 0.5, 0.95), quantiles):
-            ranks = range(bisect_left(lengths[file_id], length), bisect_right(lengths[file_id], length))
+            ranks = range(
+                bisect_left(lengths[file_id], length), bisect_right(lengths[file_id], length)
+            )
             assert any(abs(rank + 1 - share * count) <= 0.01 * count + 1 for rank in ranks)
 
 
@@ -73,7 +77,9 @@ def test_variants_against_resources_read_from_text_files(spark, tmp_path):
         resource_files.read_genome_lines(spark, f"{folder}/genome.fa.gz", "GRCm39"),
         resource_files.read_assembly_report(spark, f"{folder}/report.txt", "GRCm39"),
     )
-    alleles = [("Y", 1, "A"), ("chrY", 511, "ACGT"), ("RS.1", 1991, "acgtacgtnn"), ("Y", 511, "ACGA")]
+    alleles = [
+        ("Y", 1, "A"), ("chrY", 511, "ACGT"), ("RS.1", 1991, "acgtacgtnn"), ("Y", 511, "ACGA")
+    ]
     lines = [f"{chrom}\t{pos}\t.\t{ref}\tT\t.\t.\t." for chrom, pos, ref in alleles]
     files = staged(spark, (lines, {"file_format": "vcf", "assembly": "GRCm39"}))
     assert_same_rows(variants.mismatches(files, genome), [(1, 4, "mismatch", "ACGA", "ACGT")])

@@ -28,7 +28,9 @@ def sound_document():
         "seqspec_version": "0.3.0",
         "modalities": ["rna"],
         "library_spec": [region("rna", "joined", "ACGNNX", regions=parts)],
-        "sequence_spec": [dict(read, read_id="r1", strand="pos"), dict(read, read_id="r2", strand="neg")],
+        "sequence_spec": [
+            dict(read, read_id="r1", strand="pos"), dict(read, read_id="r2", strand="neg")
+        ],
     }
 
 
@@ -39,8 +41,16 @@ CHANGES = [
     ("seqspec_version", "0.2.0", [("version", None)]),
     ("modalities", ["rna", "rna"], [("unique_modalities", None)]),
     ("modalities", ["rna", "atac"], [("modality_has_region", None)]),
-    ("modalities", None, [("modalities_given", None), ("read_modality", "1"), ("read_modality", "2")]),
-    ("modalities", [], [("region_is_modality", "1"), ("read_modality", "1"), ("read_modality", "2")]),
+    (
+        "modalities",
+        None,
+        [("modalities_given", None), ("read_modality", "1"), ("read_modality", "2")],
+    ),
+    (
+        "modalities",
+        [],
+        [("region_is_modality", "1"), ("read_modality", "1"), ("read_modality", "2")],
+    ),
     ("library_spec 0 sequence", "ACGNXN", [("joined_sequence", "1")]),
     ("library_spec 0 sequence", "ACGNNXX", [("joined_sequence", "1"), ("sequence_length", "1")]),
     ("library_spec 0 max_len", 7, [("sub_region_lengths", "1")]),
@@ -100,7 +110,9 @@ def test_tags_are_ignored_and_never_executed():
     assert load_plain(lines) == {"a": [], "b": 5, "c": "5", "d": "5"}
 
 
-@pytest.mark.parametrize("line", ["a: !!int x", "a: !!bool x", "? [1]\n: 2", "<<: 3", "a: \x07", "a: *b"])
+@pytest.mark.parametrize(
+    "line", ["a: !!int x", "a: !!bool x", "? [1]\n: 2", "<<: 3", "a: \x07", "a: *b"]
+)
 def test_any_invalid_document_is_a_value_error(line):
     with pytest.raises(ValueError):
         load_plain([line])

@@ -43,7 +43,9 @@ def feed(spark, awkward, tmp_path, output):
             return Inputs(spark, tmp_path).stream(name, files_per_batch=1)
 
         pq.write_table(table.take(order[::parts]), landing / "0.parquet")
-        with patch.object(Output, "publish", publish_and_stop), pytest.raises(StreamingQueryException):
+        with patch.object(
+            Output, "publish", publish_and_stop
+        ), pytest.raises(StreamingQueryException):
             job(arriving())
         for part in range(1, parts):
             pq.write_table(table.take(order[part::parts]), landing / f"{part}.parquet")
@@ -59,10 +61,14 @@ def test_validation(feed, static, awkward, output):
     paths, resources = static["stored_objects"].select("object_path"), Resources(static)
     verdicts = feed(
         "stored_objects",
-        lambda new: arrivals.validate_arrivals(new, static["file_catalog"], paths, resources, output),
+        lambda new: arrivals.validate_arrivals(
+            new, static["file_catalog"], paths, resources, output
+        ),
         parts=2,
     )
-    assert_same_rows(verdicts.select(verdicts.columns[:5]), runs.stream_file_validation(Data(awkward)))
+    assert_same_rows(
+        verdicts.select(verdicts.columns[:5]), runs.stream_file_validation(Data(awkward))
+    )
 
 
 def test_repeated_content(feed, awkward, output):
@@ -78,7 +84,9 @@ def test_daily_arrivals(feed, awkward, output):
 
 
 def test_catalog_upsert(feed, static, awkward, output):
-    current = feed("catalog_edits", lambda new: edits.upsert_edits(new, static["file_catalog"], output))
+    current = feed(
+        "catalog_edits", lambda new: edits.upsert_edits(new, static["file_catalog"], output)
+    )
     assert_same_rows(
         current.select("uuid", *EDITABLE_FIELDS), catalog.stream_catalog_upsert(Data(awkward))
     )
@@ -95,11 +103,15 @@ def test_fastq_stats(feed, static, awkward, output):
 
 def test_bad_intervals(feed, static, awkward, output):
     files, sizes = static["staged_files"], static["chrom_sizes"]
-    bad = feed("staged_lines", lambda new: lines.quarantine_bad_intervals(new, files, sizes, output))
+    bad = feed(
+        "staged_lines", lambda new: lines.quarantine_bad_intervals(new, files, sizes, output)
+    )
     assert_same_rows(bad.drop("reason"), intervals.stream_interval_errors(Data(awkward)))
 
 
-def test_a_stream_on_which_nothing_has_arrived_gives_the_starting_state(spark, static, tmp_path, output):
+def test_a_stream_on_which_nothing_has_arrived_gives_the_starting_state(
+    spark, static, tmp_path, output
+):
     snapshot = static["file_catalog"]
     current = edits.upsert_edits(Inputs(spark, tmp_path).stream("catalog_edits"), snapshot, output)
     assert_same_rows(current.select(snapshot.columns), snapshot)

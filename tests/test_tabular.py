@@ -56,12 +56,15 @@ def test_json_lists_are_told_like_a_strict_parser_does(spark):
     cells += [*ODD_CELLS, '[{"a":0,"a":1}]', '[0],"a":[0]', "[" + '"x",' * 20_000 + "1]"]
     given = spark.createDataFrame([(cell,) for cell in cells], "cell STRING")
     assert_same_rows(
-        given.where(is_json_list("cell")), [(cell,) for cell in cells if tabular.fits(cell, "array")]
+        given.where(is_json_list("cell")),
+        [(cell,) for cell in cells if tabular.fits(cell, "array")],
     )
 
 
 def test_the_built_in_schemas_are_those_of_the_sample(sample):
-    stored = {row.schema_name: json.loads(row.descriptor_json) for row in Data(sample).table_schemas}
+    stored = {
+        row.schema_name: json.loads(row.descriptor_json) for row in Data(sample).table_schemas
+    }
     assert DESCRIPTORS == {name: stored[name] for name in DESCRIPTORS}
 
 
@@ -78,7 +81,9 @@ def test_the_quick_test_clears_good_rows_and_never_a_bad_one(spark, tmp_path):
             written = chance.choice([cell, cell, '"{}"'.format(cell.replace('"', '""'))])
             rows.append([*good[:at], written, *good[at + 1 :]])
         file_format = "csv" if delimiter == "," else "tsv"
-        files.append(dict(file_id=file_id, file_path="", file_format=file_format, content_type=name))
+        files.append(
+            dict(file_id=file_id, file_path="", file_format=file_format, content_type=name)
+        )
         for n, row in enumerate(rows, 1):
             lines.append(dict(file_id=file_id, line_no=n, line_text=delimiter.join(row)))
     folder = write_tables(
@@ -86,10 +91,16 @@ def test_the_quick_test_clears_good_rows_and_never_a_bad_one(spark, tmp_path):
     )
     inputs = Inputs(spark, folder)
     tables = Tables(inputs.staged(), inputs["table_schemas"])
-    errors = [(table.id, *error) for table in tabular.tables(Data(folder)) for error in table.errors()]
+    errors = [
+        (table.id, *error) for table in tabular.tables(Data(folder)) for error in table.errors()
+    ]
 
-    for test, ignored in ((tables.is_clean, ()), (tables.has_clean_cells, ("unique-error", "extra-cell"))):
-        cleared = set(map(tuple, tables.rows().where(test).select("file_id", "row_number").collect()))
+    for test, ignored in (
+        (tables.is_clean, ()), (tables.has_clean_cells, ("unique-error", "extra-cell"))
+    ):
+        cleared = set(
+            map(tuple, tables.rows().where(test).select("file_id", "row_number").collect())
+        )
         assert not cleared & {error[:2] for error in errors if error[3] not in ignored}
         assert sum(row_number == 2 for _, row_number in cleared) >= len(files) - 2
 
@@ -140,7 +151,9 @@ def test_extra_columns_can_be_forbidden_and_error_types_skipped(spark, schemas):
 
 
 def test_a_caller_s_row_rule_comes_last_in_its_row(spark, schemas):
-    rule = RowRule("long_name", "counts", "name", ("name", "reads"), F.length("name") > F.col("reads"))
+    rule = RowRule(
+        "long_name", "counts", "name", ("name", "reads"), F.length("name") > F.col("reads")
+    )
     files = staged(spark, (["name,reads", "abc,0", "abc,x", "abc,5"], AS_COUNTS))
     errors = validator.capped(validator.all_errors(Tables(files, schemas), [rule]))
     assert_same_rows(
