@@ -1,6 +1,6 @@
 """Building blocks for expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,27 @@ def literal(value: str | int | bool | None) -> str:
     return str(value)
 
 
+def array_of(texts: Iterable[str]) -> str:
+    """Texts as an array literal."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` is among ``choices``; null if it is null."""
     return f"({value} IN ({', '.join(map(literal, choices))}))"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether any of the conditions holds."""
+    return f"({' OR '.join(f'({condition})' for condition in conditions)})"
+
+
+def case(name: str, values: Mapping[str, str]) -> str:
+    """The expression that ``values`` has for the text ``name``; null for any other text."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {value}" for key, value in values.items())
+    return f"(CASE {name} {branches} END)"
+
+
 def matches(text: str, pattern: str) -> str:
     r"""Whether the whole text matches. Unlike ``$``, ``\z`` lets no final CR slip through."""
     anchored = rf"^(?:{pattern})\z"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate import formats
-from strandgate.functions.sql import exprs, literal, one_of
+from strandgate.functions.sql import array_of, exprs, one_of
 from strandgate.runtime import materialize
 from strandgate.sources.filesets import StagedFiles
 
@@ -45,7 +45,7 @@ def predict_families(staged: StagedFiles) -> DataFrame:
     A decision tree learns from the 'train' files. It sees only their lines, never their paths.
     """
     shares = ", ".join(f"count_if({trait}) / count(*)" for trait in _LINE_TRAITS.values())
-    families = f"array({', '.join(map(literal, FAMILIES))})"
+    families = array_of(FAMILIES)
     declared = staged.files.selectExpr(
         "file_id", f"{_SUBSET} AS subset", f"{_DECLARED_FAMILY} AS declared_family"
     )

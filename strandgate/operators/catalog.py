@@ -32,7 +32,8 @@ WORK_ITEM_COLUMNS = (
 
 _IS_INTERVAL = one_of("file_format", formats.INTERVAL_FORMATS)
 _NEEDS_ASSEMBLY = f"({_IS_INTERVAL} OR file_format = 'vcf')"
-_LACKS_TYPE = f"{one_of('file_format', formats.TYPED_INTERVAL_FORMATS)} AND file_format_type IS NULL"
+_NEEDS_TYPE = one_of("file_format", formats.TYPED_INTERVAL_FORMATS)
+_LACKS_TYPE = f"{_NEEDS_TYPE} AND file_format_type IS NULL"
 
 METADATA_RULES = {
     "missing_s3_uri": "s3_uri IS NULL",

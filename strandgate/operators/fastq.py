@@ -6,7 +6,7 @@ checks reduce each line to a few numbers before the lines of a record meet.
 
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs, literal, matches
+from strandgate.functions.sql import array_of, exprs, matches
 from strandgate.functions.text import line_length, without_cr
 from strandgate.sources.filesets import FileSet
 
@@ -20,7 +20,7 @@ _REASONS = {
     "quality_length": "quality and sequence differ in length",
     "incomplete": "the record lacks this line",
 }
-_ERROR_TYPES = f"array({', '.join(map(literal, _REASONS))})"
+_ERROR_TYPES = array_of(_REASONS)
 
 _IS_FASTQ = "file_format = 'fastq'"
 _RECORD_NO = "(line_no - 1) DIV 4 + 1 AS record_no"
@@ -130,7 +130,7 @@ def check_files(files: FileSet) -> DataFrame:
             )
         )
     )
-    reasons = f"array({', '.join(map(literal, _REASONS.values()))})"
+    reasons = array_of(_REASONS.values())
     return (
         files.files.where(_IS_FASTQ)
         .join(found, "file_id", "left")

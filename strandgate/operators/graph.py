@@ -1,4 +1,8 @@
-"""Connected groups and shortest paths over links between catalog entries."""
+"""Connected groups and shortest paths over links between catalog entries.
+
+Each pass ends in a written table rather than a checkpoint. A checkpoint inherits the size
+estimate of its joins, whose number of digits would multiply with each pass until planning stalls.
+"""
 
 from itertools import count
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame
 from strandgate.functions.sql import exprs
 from strandgate.operators.joins import Lookup, union_all
 from strandgate.runtime import materialize
+from strandgate.sources.filesystem import scratch_table
 
 _LONGEST_PATH = 2**31 - 1
 
@@ -23,25 +28,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.union(links.select("other", "node")))
     labels = links.selectExpr("node AS member", "node").distinct()
     merges = None
-    for seed in count():
+    for pass_no in count():
         if links.isEmpty():
             break
-        choices = ", ".join(
-            f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("node", "other")
-        )
-        chosen = links.groupBy("node").agg(*exprs(f"min(least({choices})).node AS merged"))
+        chosen = links.groupBy("node").agg(*exprs(f"{_merge_target(pass_no)} AS merged"))
         merges = Lookup.computed(chosen, "node", no_larger_than=merges)
         half_merged = merges.join(links, "other").selectExpr("other AS node", "merged AS other")
         merged = merges.join(half_merged, "other").selectExpr("merged AS node", "other")
-        links = materialize(merged.where("node <> other").distinct())
+        links = scratch_table(merged.where("node <> other").distinct())
         labels = merges.join(labels, "member", "left").selectExpr(
             "member", "coalesce(merged, node) AS node"
         )
         if not merges.is_small:
-            labels = materialize(labels)
+            labels = scratch_table(labels)
     return labels.selectExpr("member AS node", "node AS component")
 
 
+def _merge_target(pass_no: int) -> str:
+    """An aggregate over a node's links that picks the node, or the neighbour to merge it into.
+
+    Two shortcuts collapse stars at once: the first pass goes by the smallest id, and in every
+    other pass a node with a single link follows that link.
+    """
+    if pass_no == 0:
+        return "min(least(node, other))"
+    ranked = ", ".join(
+        f"struct(xxhash64({pass_no}, {end}) AS rank, {end} AS node)" for end in ("node", "other")
+    )
+    smallest = f"min(least({ranked})).node"
+    return f"IF(count(*) = 1, min(other), {smallest})" if pass_no % 2 else smallest
+
+
 def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
     """The fewest steps along the links (node, target) from each node to a goal (node, goal).
 
@@ -79,4 +96,4 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
             "IF(first_target <> last_target, steps, steps + fewest_steps) AS steps",
         )
         kept = reached.selectExpr("node", "struct(best.steps, best.goal, false AS is_new) AS route")
-        state = materialize(union_all(advanced, kept))
+        state = scratch_table(union_all(advanced, kept))

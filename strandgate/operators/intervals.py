@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from strandgate import formats
 from strandgate.formats import IntervalLayout
 from strandgate.functions.cells import as_uint, is_number
-from strandgate.functions.sql import exprs, literal, once, one_of
+from strandgate.functions.sql import any_of, array_of, exprs, literal, once, one_of
 from strandgate.functions.text import or_none, without_cr
 from strandgate.operators.joins import Lookup
 from strandgate.sources.filesets import FileSet
@@ -49,7 +49,7 @@ def _is_pair(file_format: str, format_type: str | None) -> str:
     return f"(file_format_type <=> {literal(format_type)} AND file_format = '{file_format}')"
 
 
-HAS_LAYOUT = f"({' OR '.join(_is_pair(*pair) for pair in formats.INTERVAL_LAYOUTS)})"
+HAS_LAYOUT = any_of(_is_pair(*pair) for pair in formats.INTERVAL_LAYOUTS)
 _HAS_ASSEMBLY = f"({one_of('assembly', formats.ASSEMBLIES)} IS TRUE)"
 
 
@@ -237,11 +237,10 @@ def assembly_fit(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(*exprs("count(*) AS intervals", f"CAST(array({fitting}) AS ARRAY<BIGINT>) AS fitting"))
     )
-    names = f"CAST(array({', '.join(map(literal, candidates))}) AS ARRAY<STRING>)"
     return (
         files.files.where(HAS_LAYOUT)
         .join(counts, "file_id", "left")
-        .selectExpr("*", f"posexplode({names}) AS (index, candidate)")
+        .selectExpr("*", f"posexplode({array_of(candidates)}) AS (index, candidate)")
         .selectExpr("*", "nvl(get(fitting, index), 0) AS fitting_count")
         .selectExpr(
             "file_id",

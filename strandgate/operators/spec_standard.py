@@ -5,7 +5,7 @@ Every rule is a filter, join or aggregation over the flattened documents.
 
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs, literal
+from strandgate.functions.sql import exprs, literal, one_of
 from strandgate.operators.joins import union_all
 from strandgate.operators.ordering import running_totals
 from strandgate.operators.specs import REQUIRED_VERSION, Specs, length_errors, onlist_errors
@@ -175,7 +175,6 @@ def check_documents(specs: Specs, known_paths: DataFrame) -> DataFrame:
     ``path`` is that of the region or read concerned, and null for the document as a whole.
     """
     listed = specs.documents.selectExpr("file_id", "explode(modalities) AS modality")
-    warnings = ", ".join(map(literal, WARNINGS))
     return union_all(
         *_document_findings(specs, listed),
         *_region_findings(specs),
@@ -184,7 +183,7 @@ def check_documents(specs: Specs, known_paths: DataFrame) -> DataFrame:
     ).selectExpr(
         "file_id",
         "rule_name",
-        f"IF(rule_name IN ({warnings}), 'warning', 'error') AS severity",
+        f"IF({one_of('rule_name', WARNINGS)}, 'warning', 'error') AS severity",
         "path",
         "message",
     )

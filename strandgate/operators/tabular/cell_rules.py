@@ -4,11 +4,13 @@ The expressions here are over the columns of ``judge_cells``. Each rule can be l
 and the validator evaluates them all in one pass.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from strandgate.formats import TARGETING_FIELDS
 from strandgate.functions.cells import STRING_MARK, TRUE_TEXTS, fits_type, is_integer, marked_items
-from strandgate.functions.sql import literal, once, one_of
+from strandgate.functions.sql import any_of, array_of, case, literal, once, one_of
 from strandgate.operators.ordering import later_copies
 from strandgate.operators.tabular.tables import Tables, cells_at
 from strandgate.runtime import materialize
@@ -16,45 +18,35 @@ from strandgate.runtime import materialize
 CELL_KEY = ("file_id", "row_number", "field_number")
 
 
-def _listed(texts: str) -> str:
-    quote = literal("'")
-    return f"""concat('[', array_join(transform({texts}, text -> concat({quote}, text, {quote})),
-        ', '), ']')"""
+def _is_beyond(bound: str, operator: str) -> str:
+    return f"""field.{bound} IS NOT NULL AND CASE field.type
+        WHEN 'integer' THEN try_cast(cell AS BIGINT) {operator} field.whole_{bound}
+        WHEN 'number' THEN try_cast(cell AS DOUBLE) {operator} field.{bound} END"""
 
 
-# For each constraint, when it is broken and how its declared value is shown.
-_CONSTRAINTS = {
-    "required": ("state = 'missing' AND field.required", "'True'"),
-    "enum": ("state = 'fit' AND NOT array_contains(field.enum, cell)", _listed("field.enum")),
-    "minimum": (
-        """state = 'fit' AND field.minimum IS NOT NULL AND CASE field.type
-            WHEN 'integer' THEN try_cast(cell AS BIGINT) < field.whole_minimum
-            WHEN 'number' THEN try_cast(cell AS DOUBLE) < field.minimum END""",
-        "field.minimum_text",
+_LENGTH = "IF(field.type = 'array', json_array_length(cell), length(cell))"
+_VALUE_CONSTRAINTS = {
+    "enum": "NOT array_contains(field.enum, cell)",
+    "minimum": _is_beyond("minimum", "<"),
+    "maximum": _is_beyond("maximum", ">"),
+    "minLength": f"field.min_length > {_LENGTH}",
+    "maxLength": f"field.max_length < {_LENGTH}",
+    "pattern": "regexp_instr(cell, field.pattern) = 0",
+}
+# For each constraint, when it is broken and the note that says so.
+CONSTRAINTS = {
+    "required": (
+        "state = 'missing' AND field.required", literal('constraint "required" is "True"')
     ),
+    **{
+        name: (f"state = 'fit' AND {is_broken}", f"field.notes.{name}")
+        for name, is_broken in _VALUE_CONSTRAINTS.items()
+    },
 }
-BREAKS_CONSTRAINT = f"({' OR '.join(f'({broken})' for broken, _ in _CONSTRAINTS.values())})"
-BROKEN_CONSTRAINTS = "array_compact(array({}))".format(
-    ", ".join(
-        f"""IF({broken}, struct('{name}' AS rule_name,
-            concat('constraint "{name}" is "', {shown}, '"') AS note), NULL)"""
-        for name, (broken, shown) in _CONSTRAINTS.items()
-    )
-)
+BREAKS_CONSTRAINT = any_of(is_broken for is_broken, _ in CONSTRAINTS.values())
 
 MUST_BE_UNIQUE = "(state = 'fit' AND field.is_unique)"
-
-HAS_ITEM_RULES = "(state = 'fit' AND field.item_type IS NOT NULL AND field.type = 'array')"
-_IS_STRING_ITEM = f"startswith(item, '{STRING_MARK}')"
-# For each item of a list cell, the rule it breaks or null.
-ITEM_VERDICTS = f"""transform({marked_items('cell')}, item -> CASE
-    WHEN CASE field.item_type WHEN 'string' THEN {_IS_STRING_ITEM}
-        WHEN 'integer' THEN {is_integer('item')} ELSE true END IS NOT TRUE THEN 'type'
-    WHEN NOT array_contains(field.item_enum, substring(item, IF({_IS_STRING_ITEM}, 2, 1)))
-        THEN 'enum'
-    WHEN field.item_type = 'integer' AND try_cast(item AS BIGINT) < field.item_minimum
-        THEN 'minimum'
-END)"""
+HAS_ITEM_RULES = "(state = 'fit' AND field.items IS NOT NULL AND field.type = 'array')"
 
 # A coordinate of zero counts as not filled in, although the schemas' minimum allows it.
 LACKS_TARGET = f"""(is_targeting AND {one_of('field.name', TARGETING_FIELDS)} AND (
@@ -99,6 +91,12 @@ def checked_cells(tables: Tables, of_fields: str = "true", skip: str = "false")
     return judge_cells(rows).where(f"({of_fields}) AND state IS NOT NULL")
 
 
+def per_rule(cells: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """One row per cell and condition that it meets, named in rule_name."""
+    each_rule = cells.selectExpr("*", f"explode({array_of(conditions)}) AS rule_name")
+    return each_rule.where(case("rule_name", conditions))
+
+
 def type_errors(tables: Tables) -> DataFrame:
     """The cells that aren't missing and don't fit their declared type."""
     return (
@@ -109,27 +107,42 @@ def type_errors(tables: Tables) -> DataFrame:
 
 
 def constraint_errors(tables: Tables) -> DataFrame:
-    """One row per cell and broken required, enum or minimum constraint."""
-    constrained = "field.required OR field.enum IS NOT NULL OR field.minimum IS NOT NULL"
+    """One row per cell and broken constraint of ``CONSTRAINTS``."""
+    cells = checked_cells(tables, skip=tables.has_clean_cells).where(BREAKS_CONSTRAINT)
+    notes = case("rule_name", {name: note for name, (_, note) in CONSTRAINTS.items()})
+    broken = per_rule(cells, {name: is_broken for name, (is_broken, _) in CONSTRAINTS.items()})
+    return broken.selectExpr(*CELL_KEY, "rule_name", "field.name AS field_name", f"{notes} AS note")
+
+
+def bad_items(lists: DataFrame) -> DataFrame:
+    """Add item_number and rule_name for each item of a list ``cell`` that breaks its ``items``."""
+    is_string = f"startswith(item, '{STRING_MARK}')"
     return (
-        checked_cells(tables, constrained, skip=tables.has_clean_cells)
-        .where(BREAKS_CONSTRAINT)
-        .selectExpr(*CELL_KEY, "field.name AS field_name", f"inline({BROKEN_CONSTRAINTS})")
-        .select(*CELL_KEY, "rule_name", "field_name", "note")
+        lists.selectExpr("*", f"posexplode({marked_items('cell')}) AS (index, item)")
+        .selectExpr(
+            *lists.columns,
+            "index + 1 AS item_number",
+            f"""CASE
+                WHEN CASE items.type WHEN 'string' THEN {is_string}
+                    WHEN 'integer' THEN {is_integer('item')} ELSE true END IS NOT TRUE THEN 'type'
+                WHEN NOT array_contains(items.enum, substring(item, IF({is_string}, 2, 1)))
+                    THEN 'enum'
+                WHEN items.type = 'integer' AND try_cast(item AS BIGINT) < items.minimum
+                    THEN 'minimum'
+            END AS rule_name""",
+        )
+        .where("rule_name IS NOT NULL")
     )
 
 
 def array_item_errors(tables: Tables) -> DataFrame:
     """One row per list item that breaks the declared item type, enum or minimum."""
-    return (
-        checked_cells(tables, "field.item_type IS NOT NULL", skip=tables.has_clean_cells)
+    lists = (
+        checked_cells(tables, "field.items IS NOT NULL", skip=tables.has_clean_cells)
         .where(HAS_ITEM_RULES)
-        .selectExpr(
-            *CELL_KEY, "field.name AS field_name", f"posexplode({ITEM_VERDICTS}) AS (index, rule)"
-        )
-        .where("rule IS NOT NULL")
-        .selectExpr(*CELL_KEY, "index + 1 AS item_number", "field_name", "rule AS rule_name")
+        .selectExpr(*CELL_KEY, "field.name AS field_name", "field.items", "cell")
     )
+    return bad_items(lists).select(*CELL_KEY, "item_number", "field_name", "rule_name")
 
 
 def repeated_values(cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Row
 
 from strandgate.formats import TARGETING_FIELDS
 from strandgate.functions.cells import FALSE_TEXTS, TRUE_TEXTS, UNSIGNED_NUMBER
-from strandgate.functions.sql import literal, matches
+from strandgate.functions.sql import case, matches
 
 _NOTHING = "(?!)"
 # Texts that are written the same way in a csv line, a tsv line and a JSON string.
@@ -20,14 +20,14 @@ _PLAIN_TEXT = re.compile(r'[^,"\\\x00-\x1f]*')
 
 def has_clean_cells(schemas: Sequence[Row], line: str, and_no_more: bool) -> str:
     """Whether the line's declared cells are surely all there and break no rule but uniqueness."""
-    branches = []
+    tests = {}
     for schema in schemas:
         as_csv, as_tsv = (
             matches(line, _row(schema, comma) + ("" if and_no_more else f"(?s:{comma}.*+)?"))
             for comma in ",\t"
         )
-        branches.append(f"WHEN {literal(schema.schema_name)} THEN IF(is_csv, {as_csv}, {as_tsv})")
-    return f"(CASE schema_name {' '.join(branches)} ELSE false END)" if branches else "false"
+        tests[schema.schema_name] = f"IF(is_csv, {as_csv}, {as_tsv})"
+    return case("schema_name", tests) if tests else "false"
 
 
 def has_even_shape(line: str) -> str:
@@ -48,6 +48,8 @@ def _row(schema: Row, delimiter: str) -> str:
 
 
 def _cell(field: Row, missing_values: list[str], delimiter: str, is_targeting: bool) -> str:
+    if {field.maximum, field.min_length, field.max_length, field.pattern} != {None}:
+        return _NOTHING
     is_target = is_targeting and field.name in TARGETING_FIELDS
     ruled_out = [*missing_values, ""]
     if field.name == "targeting" and not is_targeting:
@@ -81,11 +83,11 @@ def _integer(minimum: int | None) -> str:
 
 
 def _list(field: Row, delimiter: str) -> str:
-    if field.item_type == "integer" and field.item_enum is None:
-        quote, body = "", _integer(field.item_minimum)
-    elif field.item_type in (None, "string"):
-        is_free = field.item_enum is None
-        quote, body = '"', _PLAIN_TEXT.pattern if is_free else _one_of_texts(field.item_enum)
+    item_type, enum, minimum = field["items"] or ("string", None, None)
+    if item_type == "integer" and enum is None:
+        quote, body = "", _integer(minimum)
+    elif item_type == "string":
+        quote, body = '"', _PLAIN_TEXT.pattern if enum is None else _one_of_texts(enum)
     else:
         return _NOTHING
     item, doubled = f"{quote}{body}{quote}", f"{quote * 2}{body}{quote * 2}"

@@ -9,8 +9,7 @@ from strandgate.operators.tabular.tables import Tables
 _FIELD_KEY = ["schema_name", "field_number", "field_name"]
 _FIELD = ("schema_name", "field_number", "field.name AS field_name")
 _IS_BAD = f"(state = 'misfit' OR {BREAKS_CONSTRAINT})"
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+_STANDARD_ERROR = 0.01
 
 
 def field_quality(tables: Tables) -> DataFrame:
@@ -63,11 +62,11 @@ def top_bad_values(tables: Tables, per_field: int = 5) -> DataFrame:
 
 def column_cardinality(tables: Tables) -> DataFrame:
     """Per declared field, the exact number of values and an estimate of the distinct ones."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(text_hash, {_SKETCH_BITS}))"
+    estimate = f"approx_count_distinct(cell, {_STANDARD_ERROR})"
     return (
         checked_cells(tables)
         .where("state <> 'missing'")
-        .selectExpr(*_FIELD, "xxhash64(cell) AS text_hash")
+        .selectExpr(*_FIELD, "cell")
         .groupBy(*_FIELD_KEY)
         .agg(*exprs("count(*) AS value_count", f"least({estimate}, count(*)) AS approx_distinct"))
     )

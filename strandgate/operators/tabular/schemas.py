@@ -4,21 +4,31 @@ from pyspark.sql import DataFrame
 
 from strandgate.operators.joins import Lookup
 
-_CONSTRAINTS = "STRUCT<required: BOOLEAN, `unique`: BOOLEAN, enum: ARRAY<STRING>, minimum: STRING>"
+_CONSTRAINTS = """STRUCT<required: BOOLEAN, `unique`: BOOLEAN, enum: ARRAY<STRING>, minimum: STRING,
+    maximum: STRING, minLength: INT, maxLength: INT, pattern: STRING>"""
+_BOUNDS = ("minimum", "maximum", "minLength", "maxLength", "pattern")
 _DESCRIPTOR = f"""STRUCT<
     fields: ARRAY<STRUCT<name: STRING, type: STRING, constraints: {_CONSTRAINTS},
         arrayItem: STRUCT<type: STRING, constraints: {_CONSTRAINTS}>>>,
     missingValues: ARRAY<STRING>>"""
 
 
-def _whole(minimum: str) -> str:
-    """The least integer that meets a minimum, so that integers are compared exactly."""
-    return f"try_cast(ceil(try_cast({minimum} AS DECIMAL(38, 9))) AS BIGINT)"
+def _whole(bound: str, inward: str = "ceil") -> str:
+    """The nearest integer within a bound, so that integers are compared exactly."""
+    return f"try_cast({inward}(try_cast({bound} AS DECIMAL(38, 9))) AS BIGINT)"
+
+
+def _note(constraint: str, value: str) -> str:
+    return f"""concat('constraint "{constraint}" is "', {value}, '"')"""
 
 
 def schema_lookup(table_schemas: DataFrame) -> Lookup:
     """Each schema's missing_values and its ``fields`` in column order, by schema_name."""
     descriptor = f"from_json(descriptor_json, '{_DESCRIPTOR}', map('mode', 'FAILFAST'))"
+    quoted = "transform(field.constraints.enum, text -> concat(chr(39), text, chr(39)))"
+    listed = f"concat('[', array_join({quoted}, ', '), ']')"
+    shown = {name: f"field.constraints.{name}" for name in _BOUNDS} | {"enum": listed}
+    notes = ", ".join(f"{_note(name, value)} AS {name}" for name, value in shown.items())
     parsed = table_schemas.selectExpr("schema_name", f"{descriptor} AS descriptor").selectExpr(
         "schema_name",
         "nvl(descriptor.missingValues, array('')) AS missing_values",
@@ -30,12 +40,18 @@ def schema_lookup(table_schemas: DataFrame) -> Lookup:
             field.constraints.required IS TRUE AS required,
             field.constraints.`unique` IS TRUE AS is_unique,
             field.constraints.enum AS enum,
-            field.constraints.minimum AS minimum_text,
             try_cast(field.constraints.minimum AS DOUBLE) AS minimum,
             {_whole('field.constraints.minimum')} AS whole_minimum,
-            nvl2(field.arrayItem, nvl(field.arrayItem.type, 'string'), NULL) AS item_type,
-            field.arrayItem.constraints.enum AS item_enum,
-            {_whole('field.arrayItem.constraints.minimum')} AS item_minimum
+            try_cast(field.constraints.maximum AS DOUBLE) AS maximum,
+            {_whole('field.constraints.maximum', 'floor')} AS whole_maximum,
+            field.constraints.minLength AS min_length,
+            field.constraints.maxLength AS max_length,
+            concat('^(?:', field.constraints.pattern, r')\\z') AS pattern,
+            struct({notes}) AS notes,
+            nvl2(field.arrayItem, struct(
+                nvl(field.arrayItem.type, 'string') AS type,
+                field.arrayItem.constraints.enum AS enum,
+                {_whole('field.arrayItem.constraints.minimum')} AS minimum), NULL) AS items
         )) AS fields""",
     )
     return Lookup.computed(parsed, "schema_name")

@@ -2,7 +2,7 @@
 
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strandgate import formats
@@ -21,6 +21,7 @@ DEFAULT_ERROR_LIMIT = 1000
 REQUESTED_SCHEMA = "coalesce(schema_name, content_type)"
 # A condition to ``skip`` rows that can have no error of shape.
 HAS_EVEN_SHAPE = clean_rows.has_even_shape("text")
+DECLARED_FIELD = "get(fields, field_number - 1) AS field"
 
 _IS_COMMENT = "startswith(line_text, '#')"
 _CELLS = "IF(is_csv, {}, {})".format(split_cells("text", ","), split_cells("text", "\t"))
@@ -28,6 +29,13 @@ _CELLS = "IF(is_csv, {}, {})".format(split_cells("text", ","), split_cells("text
 _MOST_ROW_PATTERNS = 16
 
 
+def _open_schemas(table_schemas: DataFrame | None) -> tuple[Lookup | None, list[Row]]:
+    if table_schemas is None:
+        return None, []
+    schemas = schema_lookup(table_schemas)
+    return schemas, schemas.table.take(_MOST_ROW_PATTERNS)
+
+
 class Tables:
     """The delimited tables among a set of files.
 
@@ -46,18 +54,13 @@ class Tables:
         )
         self._file_set = files
         self.files = files.files.selectExpr("file_id", *per_file)
-        self.schemas: Lookup | None = None
-        concurrently(
-            self.files.sparkSession, self._find_headers, lambda: self._read_schemas(table_schemas)
+        (self._first_lines, self._starts), (self.schemas, self._known_schemas) = concurrently(
+            self.files.sparkSession, self._find_headers, lambda: _open_schemas(table_schemas)
         )
 
-    def _read_schemas(self, table_schemas: DataFrame | None) -> None:
-        if table_schemas is not None:
-            self.schemas = schema_lookup(table_schemas)
-            self._known_schemas = self.schemas.table.take(_MOST_ROW_PATTERNS)
-
-    def _find_headers(self) -> None:
-        self._first_lines = materialize(
+    def _find_headers(self) -> tuple[DataFrame, Lookup]:
+        """Each file's first line that is no comment, and what its rows need to know of it."""
+        first_lines = materialize(
             self._file_set.lines()
             .where(f"NOT {_IS_COMMENT}")
             .groupBy("file_id")
@@ -72,8 +75,8 @@ class Tables:
             .selectExpr("*", f"{_CELLS} AS cells")
             .drop("text")
         )
-        starts = self._first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
-        self._starts = Lookup(starts, "file_id")
+        starts = first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
+        return first_lines, Lookup(starts, "file_id")
 
     def under_schema(self, schema_name: str) -> "Tables":
         """The same tables as if each had asked for this schema."""
@@ -156,5 +159,5 @@ def cells_at(rows: DataFrame, first: str, last: str) -> DataFrame:
         WHEN {first} <= {last} THEN sequence({first}, {last}) END"""
     columns = ["get(cells, field_number - 1) AS cell"]
     if "fields" in rows.columns:
-        columns.append("get(fields, field_number - 1) AS field")
+        columns.append(DECLARED_FIELD)
     return rows.selectExpr("*", f"explode({positions}) AS field_number").selectExpr("*", *columns)

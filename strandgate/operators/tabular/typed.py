@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from strandgate.functions.cells import as_type
-from strandgate.functions.sql import exprs, literal
+from strandgate.functions.sql import array_of, exprs, literal
 from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular.tables import REQUESTED_SCHEMA, Tables
 from strandgate.operators.tabular.validator import all_errors
@@ -57,12 +57,12 @@ def typed_rows(tables: Tables, schema_name: str, renamed: Mapping[str, str]) ->
         "IF(header_reasons IS NULL AND row_reasons IS NULL, cells, NULL) AS cells",
         "concat(nvl(header_reasons, array()), nvl(row_reasons, array())) AS reasons",
     )
-    missing = f"CAST(array({', '.join(map(literal, schema.missing_values))}) AS ARRAY<STRING>)"
+    missing = array_of(schema.missing_values)
     values = [
         as_type(
             f"IF(array_contains({missing}, get(cells, {index})), NULL, get(cells, {index}))",
             field.type,
-            field.item_type,
+            field["items"] and field["items"].type,
         )
         for index, field in enumerate(schema.fields)
     ]

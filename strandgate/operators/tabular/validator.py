@@ -4,13 +4,13 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs, literal, one_of
+from strandgate.functions.sql import any_of, case, exprs, literal, once, one_of
 from strandgate.operators.joins import union_all
 from strandgate.operators.ordering import first_rows
 from strandgate.operators.tabular import cell_rules, inference, structure
 from strandgate.operators.tabular.cell_rules import CELL_KEY
 from strandgate.operators.tabular.row_rules import RowRule, row_rule_errors
-from strandgate.operators.tabular.tables import Tables
+from strandgate.operators.tabular.tables import DECLARED_FIELD, Tables
 from strandgate.runtime import block_rows, concurrently, materialize
 
 DETAILS_PER_TYPE = 2
@@ -32,6 +32,7 @@ DESCRIPTIONS = {
 _SHAPE_NOTE = """CASE WHEN is_blank THEN 'the row is blank'
     WHEN cell IS NULL THEN concat('the row has no cell at position ', field_number)
     ELSE concat('the row has an extra cell at position ', field_number) END"""
+_ITEM_NOTE = """concat('array item ', item_number, ' breaks constraint "', rule_name, '"')"""
 _LABEL_NOTE = """CASE error_type
     WHEN 'missing-label' THEN concat('no label for field "', field_name, '"')
     WHEN 'blank-label' THEN 'the label is empty'
@@ -52,51 +53,38 @@ def _constraint_fault(note: str, is_row_rule: bool = False) -> str:
     return _fault("'constraint-error'", note, is_row_rule)
 
 
-_BAD_ITEM_NOTES = f"""array_compact(transform({cell_rules.ITEM_VERDICTS}, (rule, index) ->
-    concat('array item ', index + 1, ' breaks constraint "', rule, '"')))"""
-
-# The faults that show in a cell by itself: when to look for them, and the list of them.
-_LOCAL_FAULTS = (
-    (
-        f"{structure.SHAPE_ERROR} IS NOT NULL",
-        f"array({_fault(structure.SHAPE_ERROR, _SHAPE_NOTE)})",
-    ),
-    ("state = 'misfit'", f"array({_type_fault('field.type')})"),
-    (
-        cell_rules.BREAKS_CONSTRAINT,
-        f"transform({cell_rules.BROKEN_CONSTRAINTS}, rule -> {_constraint_fault('rule.note')})",
-    ),
-    (
-        cell_rules.HAS_ITEM_RULES,
-        f"transform({_BAD_ITEM_NOTES}, text -> {_constraint_fault('text')})",
-    ),
-    (
-        cell_rules.LACKS_TARGET,
-        f"array({_constraint_fault(cell_rules.TARGET_NOTE, is_row_rule=True)})",
+# The faults that show in a cell by itself: when there is one, and what it is.
+_LOCAL_FAULTS = {
+    "shape": (f"{structure.SHAPE_ERROR} IS NOT NULL", _fault(structure.SHAPE_ERROR, _SHAPE_NOTE)),
+    "type": ("state = 'misfit'", _type_fault("field.type")),
+    **{
+        name: (is_broken, _constraint_fault(note))
+        for name, (is_broken, note) in cell_rules.CONSTRAINTS.items()
+    },
+    "target": (
+        cell_rules.LACKS_TARGET, _constraint_fault(cell_rules.TARGET_NOTE, is_row_rule=True)
     ),
-)
-# The cells that can only be judged beside the rest of their column.
-_NEEDS_COLUMN = f"(state = 'surplus' OR {cell_rules.MUST_BE_UNIQUE})"
+}
+_IS_FAULTY = {name: condition for name, (condition, _) in _LOCAL_FAULTS.items()}
+_FAULT = case("rule_name", {name: fault for name, (_, fault) in _LOCAL_FAULTS.items()})
+_LABEL_FAULT = _fault("error_type", _LABEL_NOTE)
+_UNIQUE_FAULT = _fault("'unique-error'", "concat('the same as in row ', first_row_number)")
 
 
-def _flagged_cells(rows: DataFrame) -> DataFrame:
-    """The cells that have ``faults`` or need their column, from one pass over the rows."""
+def _suspect_cells(rows: DataFrame) -> DataFrame:
+    """The cells that are faulty, or have yet to be judged by their items or their column."""
     last = """IF(fields IS NULL AND size(cells) = width, 0,
         greatest(size(cells), width, IF(is_targeting, size(fields), 0)))"""
-    suspect = " OR ".join(when for when, _ in _LOCAL_FAULTS)
-    faults = ", ".join(f"IF({when}, {found}, array())" for when, found in _LOCAL_FAULTS)
-    return materialize(
+    return (
         cell_rules.judge_cells(cell_rules.with_targeting(rows), last)
-        .selectExpr("*", f"{suspect} AS is_suspect", f"{_NEEDS_COLUMN} AS needs_column")
-        .where("needs_column OR is_suspect")
         .selectExpr(
             *CELL_KEY,
-            "error_limit",
-            "state = 'surplus' AS is_surplus",
-            "IF(needs_column, cell, NULL) AS cell",
-            f"posexplode_outer(IF(is_suspect, concat({faults}), NULL)) AS (fault_no, fault)",
+            *("schema_name", "error_limit", "width", "is_blank", "is_targeting", "state", "cell"),
+            f"{once(any_of(_IS_FAULTY.values()))} AS is_faulty",
+            f"{cell_rules.HAS_ITEM_RULES} AS has_item_rules",
+            f"{cell_rules.MUST_BE_UNIQUE} AS must_be_unique",
         )
-        .where("fault IS NOT NULL OR cell IS NOT NULL")
+        .where("is_faulty OR has_item_rules OR must_be_unique OR state = 'surplus'")
     )
 
 
@@ -121,21 +109,20 @@ def all_errors(
     if not allow_extra_columns:
         rows = rows.withColumn("width", *exprs("least(width, array_size(fields))"))
         labels = union_all(labels, structure.extra_labels(tables))
-    flagged = _flagged_cells(rows)
-    in_columns = flagged.where("cell IS NOT NULL AND nvl(fault_no, 0) = 0")
+    suspects = materialize(_suspect_cells(rows))
     repeats, misfits = concurrently(
-        flagged.sparkSession,
-        lambda: cell_rules.repeated_values(in_columns.where("NOT is_surplus")),
-        lambda: inference.misfits(in_columns.where("is_surplus")),
+        suspects.sparkSession,
+        lambda: cell_rules.repeated_values(suspects.where("must_be_unique")),
+        lambda: inference.misfits(suspects.where("state = 'surplus'")),
     )
-    labels = labels.selectExpr("*", "bigint(NULL) AS row_number")
+    declared = tables.with_fields(suspects, "file_id, row_number").selectExpr("*", DECLARED_FIELD)
+    lists = declared.where("has_item_rules").select(*CELL_KEY, "error_limit", "cell", "field.items")
     found = [
-        located(flagged.where("fault IS NOT NULL"), "fault"),
-        located(labels, _fault("error_type", _LABEL_NOTE)),
+        located(labels.selectExpr("*", "bigint(NULL) AS row_number"), _LABEL_FAULT),
+        located(cell_rules.per_rule(declared.where("is_faulty"), _IS_FAULTY), _FAULT),
+        located(cell_rules.bad_items(lists), _constraint_fault(_ITEM_NOTE)),
         located(misfits, _type_fault("inferred_type")),
-        located(
-            repeats, _fault("'unique-error'", "concat('the same as in row ', first_row_number)")
-        ),
+        located(repeats, _UNIQUE_FAULT),
     ]
     if row_rules:
         note = """concat('row rule "', rule_name, '" is broken')"""
@@ -160,7 +147,7 @@ def summary(capped_errors: DataFrame) -> DataFrame:
     """
     block = f"seq DIV {block_rows(capped_errors.sparkSession)}"
     error = "struct(seq, row_number, field_number, note)"
-    descriptions = ", ".join(literal(text) for pair in DESCRIPTIONS.items() for text in pair)
+    description = case("error_type", {name: literal(text) for name, text in DESCRIPTIONS.items()})
     return (
         capped_errors.groupBy("file_id", "error_type", *exprs(block))
         .agg(
@@ -176,7 +163,7 @@ def summary(capped_errors: DataFrame) -> DataFrame:
                 f"slice(sort_array(flatten(collect_list(first))), 1, {DETAILS_PER_TYPE}) AS first",
             )
         )
-        .selectExpr("*", f"map({descriptions})[error_type] AS description")
+        .selectExpr("*", f"{description} AS description")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strandgate import formats
 from strandgate.functions.cells import is_number
-from strandgate.functions.sql import exprs, literal, matches, once, one_of
+from strandgate.functions.sql import array_of, exprs, matches, once, one_of
 from strandgate.functions.text import ascii_upper, or_none, without_cr
 from strandgate.operators.genome import Genome, joined_in_order
 from strandgate.sources.filesets import FileSet
@@ -140,7 +140,7 @@ def check_files(files: FileSet, genome: Genome) -> DataFrame:
 
 def assembly_fit(files: FileSet, genome: Genome) -> DataFrame:
     """For each VCF file and assembly, how many records would match had it declared that one."""
-    each_assembly = f"explode(array({', '.join(map(literal, formats.ASSEMBLIES))})) AS assembly"
+    each_assembly = f"explode({array_of(formats.ASSEMBLIES)}) AS assembly"
     found = _tally(_records(files).selectExpr("*", each_assembly), genome)
     return (
         files.files.where(_IS_VCF)

@@ -54,16 +54,16 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
 
-def scratch_table(frame: DataFrame, partition_by: str) -> DataFrame:
+def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Write an intermediate table to a new shared folder that is removed when Spark stops.
 
-    Unlike a checkpoint it can be read by partition and by column, and it is split by size
-    however unevenly it was written.
+    Unlike a checkpoint it can be read by partition and by column, it is split by size
+    however unevenly it was written, and the optimizer sees its true size.
     """
     spark = frame.sparkSession
     location = new_folder(spark, "scratch")
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    writer = frame.write.partitionBy(partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer = frame.write.partitionBy(*partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(location)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(location)

@@ -47,7 +47,8 @@ SPECS = [
     "seqspec_version: 0.3.0\nlibrary_spec: [{onlist: file1.txt}]",
     "seqspec_version: 0.3.0\nlibrary_spec: [*nowhere]",
     "seqspec_version: 0.2.0\nlibrary_spec: [{sequence: AC, min_len: 3, max_len: 3}]",
-    "seqspec_version: 0.2.0\nseqspec_version: '0.3.0'\nlibrary_spec: [{}, {sequence: A, max_len: 0}]",
+    "seqspec_version: 0.2.0\nseqspec_version: '0.3.0'\n"
+    + "library_spec: [{}, {sequence: A, max_len: 0}]",
     "seqspec_version: 0.3.0\nhook: !!python/object/apply:os.getcwd []\nlibrary_spec: ~",
     """!Assay
 seqspec_version: 0.3.0

@@ -16,7 +16,8 @@ CHROMS = [("chr1", 100), ("chr2", 50)]
 BIGBED = {"file_format": "bigBed", "file_format_type": "bed3+", "assembly": "GRCh38"}
 BIGWIG = {"file_format": "bigWig", "assembly": "GRCh38"}
 CRAM = {"file_format": "cram", "reference_files": ["/reference-files/genome/"]}
-TARGETS = f"@HD\tVN:1.6\n@SQ\tSN:chr1\tLN:6\tM5:{hashlib.md5(b'ACGTAC').hexdigest()}\n@SQ\tSN:alt\tLN:9\n"
+CHR1_MD5 = hashlib.md5(b"ACGTAC").hexdigest()
+TARGETS = f"@HD\tVN:1.6\n@SQ\tSN:chr1\tLN:6\tM5:{CHR1_MD5}\n@SQ\tSN:alt\tLN:9\n"
 GENOME = (packed(">chr1\nacgt\nAC\n"), {"file_format": "fasta", "upload_status": "validated"})
 ROWS = [(0, 0, 10, "a name\t5"), (1, 40, 50, "")]
 

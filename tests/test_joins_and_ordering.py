@@ -116,13 +116,13 @@ def test_later_copies_name_the_first(rows, values):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = [(n, n + 1) for n in range(400)]
-    star = [(1000, n) for n in range(1001, 1300)]
-    ring = [(2000 + n, 2000 + (n + 1) % 5) for n in range(5)] * 2
+    chain = [(n, n + 1) for n in range(9000)]
+    star = [(10_000, 10_000 + n) for n in range(1, 300)]
+    ring = [(20_000 + n, 20_000 + (n + 1) % 5) for n in range(5)] * 2
     found = connected_components(table(spark, "node other", chain + star + ring)).collect()
     assert Counter(row.node for row in found).most_common(1)[0][1] == 1
-    assert sorted(Counter(row.component for row in found).values()) == [5, 300, 401]
-    assert all(row.node // 1000 == row.component // 1000 for row in found)
+    assert sorted(Counter(row.component for row in found).values()) == [5, 300, 9001]
+    assert all(row.node // 10_000 == row.component // 10_000 for row in found)
 
 
 def test_nearest_goal_along_a_long_chain_and_around_cycles(spark):
@@ -135,3 +135,10 @@ def test_nearest_goal_along_a_long_chain_and_around_cycles(spark):
     found = nearest_goals(table(spark, "node target", chain + aimless_ring + forks), goals)
     others = [(-1, 0, "a"), (2000, 8, "b"), (2001, 1, "a"), (2002, 2, "a")]
     assert_same_rows(found, [(n, n, "b") for n in range(301)] + others)
+
+
+def test_nearest_goal_down_a_ladder_takes_many_passes(spark):
+    rungs = [(n, (n // 2 - 1) * 2 + side) for n in range(2, 60) for side in (0, 1)]
+    goals = table(spark, "node goal", [(0, "b"), (1, "a")])
+    found = nearest_goals(table(spark, "node target", rungs), goals)
+    assert_same_rows(found.where("node > 1"), [(n, n // 2, "a") for n in range(2, 60)])

@@ -14,7 +14,14 @@ from strandgate.plans.resources import Resources
 from strandgate.sources.filesystem import Folder
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, catalog, runs
-from tests.support import SOME_TIME, assert_same_rows, packed, upload_tables, write_files, write_tables
+from tests.support import (
+    SOME_TIME,
+    assert_same_rows,
+    packed,
+    upload_tables,
+    write_files,
+    write_tables,
+)
 
 TEXT = {"file_format": "txt"}
 

@@ -47,7 +47,9 @@ def test_fastq_message_and_a_mean_that_lies_halfway(spark):
     lines = ["@r", "A", "+", "!"] * 199 + ["@r", "AC", "+", "!"]
     verdict = fastq.check_files(staged(spark, (lines, {"file_format": "fastq"}))).first()
     assert verdict.mean_read_length == 1.01
-    assert verdict.message == "Error [file=/in/file1, line=800]: quality and sequence differ in length"
+    assert verdict.message == (
+        "Error [file=/in/file1, line=800]: quality and sequence differ in length"
+    )
 
 
 def test_read_length_quantiles_are_within_a_percent_in_rank(sample, sample_result):
@@ -70,7 +72,7 @@ def test_variants_against_resources_read_from_text_files(spark, tmp_path):
         tmp_path,
         {
             "genome.fa.gz": packed(">chrY remark\r\n" + "acgtACGTNN\r\n" * 200),
-            "report.txt": b"# remark\r\nY\trole\tY\tChromosome\tGB.1\t=\tRS.1\tunit\t2000\tchrY\r\n",
+            "report.txt": b"# remark\r\nY\trole\tY\tkind\tGB.1\t=\tRS.1\tunit\t2000\tchrY\r\n",
         },
     )
     genome = Genome.from_lines(

@@ -150,6 +150,31 @@ def test_extra_columns_can_be_forbidden_and_error_types_skipped(spark, schemas):
     )
 
 
+def test_an_own_schema_may_bound_values_lengths_and_spelling(spark):
+    fields = [
+        {"name": "n", "type": "integer", "constraints": {"maximum": 2**62}},
+        {"name": "p", "type": "number", "constraints": {"minimum": 0.25, "maximum": 1}},
+        {"name": "bases", "constraints": {"minLength": 2, "pattern": "A+|C+"}},
+        {"name": "genes", "type": "array", "constraints": {"maxLength": 1}},
+    ]
+    lines = [
+        "n\tp\tbases\tgenes", f"{2**62}\t1\tAA\t[100]", f"{2**62 + 1}\t0.2\tAC\t[1,2]", "\t1.5\tC\t"
+    ]
+    files = staged(spark, (lines, {"file_format": "tsv", "schema_name": "own"}))
+    errors = validator.all_errors(Tables(files, schema_table(spark, {"own": {"fields": fields}})))
+    assert_same_rows(
+        errors.select("row_number", "note"),
+        [
+            (3, f'constraint "maximum" is "{2**62}"'),
+            (3, 'constraint "minimum" is "0.25"'),
+            (3, 'constraint "pattern" is "A+|C+"'),
+            (3, 'constraint "maxLength" is "1"'),
+            (4, 'constraint "maximum" is "1"'),
+            (4, 'constraint "minLength" is "2"'),
+        ],
+    )
+
+
 def test_a_caller_s_row_rule_comes_last_in_its_row(spark, schemas):
     rule = RowRule(
         "long_name", "counts", "name", ("name", "reads"), F.length("name") > F.col("reads")
