@@ -22,6 +22,9 @@ INTERVAL_FORMATS = ("bed", "bedpe", *BINARY_TRACK_FORMATS)
 # Interval formats whose layout has to be named in file_format_type.
 TYPED_INTERVAL_FORMATS = ("bed", "bigBed")
 
+# The characters that the sequence of a read may hold.
+READ_ALPHABET = "ACGTNacgtn."
+
 # Content types with a meaning of their own.
 HEADERLESS_CONTENT_TYPES = ("fragments",)
 GUIDE_CONTENT_TYPES = ("guide RNA sequences", "prime editing guide RNA sequences")

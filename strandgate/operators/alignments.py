@@ -39,14 +39,18 @@ def order_breaks(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """A verdict per BAM or CRAM file; only a sorted file has a read count."""
+    """A verdict per BAM or CRAM file; only a sorted file has a read count.
+
+    A record counts once, or as often as its column stands_for says if there is one.
+    """
+    counts_as = "stands_for" if "stands_for" in records.columns else "1"
     found = (
         union_all(
-            records.selectExpr("file_id", "false AS is_break"),
+            records.selectExpr("file_id", f"{counts_as} AS records"),
             _breaks(records).selectExpr("file_id", "true AS is_break"),
         )
         .groupBy("file_id")
-        .agg(*exprs("count(*) AS records", "bool_or(is_break) AS is_unsorted"))
+        .agg(*exprs("sum(records) AS records", "bool_or(is_break) AS is_unsorted"))
     )
     return (
         files.where(IS_ALIGNMENT)

@@ -6,8 +6,10 @@ checks reduce each line to a few numbers before the lines of a record meet.
 
 from pyspark.sql import DataFrame
 
+from strandgate.formats import READ_ALPHABET
 from strandgate.functions.sql import array_of, exprs, matches
 from strandgate.functions.text import line_length, without_cr
+from strandgate.operators.joins import union_all
 from strandgate.sources.filesets import FileSet
 
 READ_FACTS = ("read_count", "minimum_read_length", "maximum_read_length", "mean_read_length")
@@ -49,7 +51,7 @@ def records(files: FileSet) -> DataFrame:
 
 def measured_lines(files: FileSet) -> DataFrame:
     """Each line as its record and slot, whether it is sound by itself, and its length."""
-    bases = matches("line_text", r"[ACGTNacgtn.]++\r?")
+    bases = matches("line_text", rf"[{READ_ALPHABET}]++\r?")
     return (
         files.where(_IS_FASTQ)
         .lines()
@@ -115,18 +117,24 @@ def errors(files: FileSet) -> DataFrame:
 def check_files(files: FileSet) -> DataFrame:
     """A verdict per FASTQ file with its first error, and its read statistics either way."""
     lowest_bit = "IF(faulty > 0, bit_count((faulty & -faulty) - 1), NULL) AS slot"
+    judged = _judged_records(files).selectExpr("*", lowest_bit).selectExpr(
+        "file_id",
+        f"{_line_of('slot')} AS error_line",
+        f"{_kind_at('slot')} AS kind",
+        "nvl2(read_length, 1, 0) AS reads",
+        *(f"read_length AS {name}" for name in ("shortest", "longest", "total_length")),
+    )
     found = (
-        _judged_records(files)
-        .selectExpr("*", lowest_bit)
+        union_all(judged, *files.where(_IS_FASTQ).read_tallies())
         .groupBy("file_id")
         .agg(
             *exprs(
-                f"min({_line_of('slot')}) AS error_line",
-                f"min_by({_kind_at('slot')}, {_line_of('slot')}) AS kind",
-                "count(read_length) AS reads",
-                "bigint(min(read_length)) AS minimum_read_length",
-                "bigint(max(read_length)) AS maximum_read_length",
-                "sum(read_length) AS total_length",
+                "min(error_line) AS error_line",
+                "min_by(kind, error_line) AS kind",
+                "sum(reads) AS reads",
+                "bigint(min(shortest)) AS minimum_read_length",
+                "bigint(max(longest)) AS maximum_read_length",
+                "sum(total_length) AS total_length",
             )
         )
     )

@@ -45,7 +45,7 @@ _ARGUMENTS = {
 }
 _OPTIONAL_ARGUMENTS = {"schema_name": "string(NULL)", "max_errors": "int(NULL)"}
 _DECODER = f"""CASE
-    WHEN file_format = 'bam' THEN 'bam'
+    WHEN file_format IN ('bam', 'fastq') THEN file_format
     WHEN NOT {one_of('file_format', ('cram', *formats.BINARY_TRACK_FORMATS))} THEN 'text'
 END AS decoder"""
 

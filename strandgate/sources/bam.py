@@ -46,6 +46,7 @@ class _Cursor:
 def coordinate_runs(content: Iterable[bytes]) -> Iterator[dict]:
     """Yield runs of (ref_id, pos), each with the number of its first record.
 
+    Of a run in ascending order only the two ends are kept, with the number ``left_out`` between.
     Raises ValueError where the content leaves the BAM layout or names no target.
     """
     cursor = _Cursor(content)
@@ -68,9 +69,20 @@ def coordinate_runs(content: Iterable[bytes]) -> Iterator[dict]:
         ref_ids.append(ref_id)
         positions.append(pos)
         if len(ref_ids) == _RUN_RECORDS:
-            yield {"first_no": first_no, "ref_ids": ref_ids, "positions": positions}
+            yield _run(first_no, ref_ids, positions)
             first_no, ref_ids, positions = first_no + _RUN_RECORDS, [], []
     if cursor.at != len(cursor.buffer):
         raise ValueError("the content is cut short")
     if ref_ids:
-        yield {"first_no": first_no, "ref_ids": ref_ids, "positions": positions}
+        yield _run(first_no, ref_ids, positions)
+
+
+def _run(first_no: int, ref_ids: list[int], positions: list[int]) -> dict:
+    is_ascending = min(ref_ids) == max(ref_ids) and positions == sorted(positions)
+    step = max(len(ref_ids) - 1, 1) if is_ascending else 1
+    return {
+        "first_no": first_no,
+        "ref_ids": ref_ids[::step],
+        "positions": positions[::step],
+        "left_out": step - 1,
+    }

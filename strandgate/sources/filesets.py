@@ -37,6 +37,10 @@ class FileSet(ABC):
     def lines_with(self, per_file: Lookup) -> DataFrame:
         """The lines of the files in a lookup by file_id, with its columns."""
 
+    def read_tallies(self) -> list[DataFrame]:
+        """Any FASTQ reads that are known to be sound and come as totals instead of lines."""
+        return []
+
     def for_all_cores(self, lines: DataFrame) -> DataFrame:
         """Deal out these files' lines ahead of costly work, if they are too few to be split."""
         cores = lines.sparkSession.sparkContext.defaultParallelism
@@ -89,6 +93,9 @@ class UnpackedFiles(RoutedFiles):
     def lines(self, *per_file: str) -> DataFrame:
         return split_lines(self.content.selectExpr("file_id", *per_file, "first_no", "text"))
 
+    def read_tallies(self) -> list[DataFrame]:
+        return [self.content.where("tally IS NOT NULL").select("file_id", "tally.*")]
+
 
 def split_lines(runs: DataFrame) -> DataFrame:
     """Replace first_no and text by one row per line, with line_no and line_text."""

@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.filesystem import scratch_table
 from strandgate.sources.folder import FileSystems
+from strandgate.sources.reads import TALLY, read_runs
 from strandgate.sources.streams import ObjectReader, line_runs
 
 CHECKSUM_COLUMNS = ("file_size", "calculated_md5sum", "gzip_state", "content_md5sum")
 _CHECKSUMS = "file_size BIGINT, calculated_md5sum STRING, gzip_state STRING, content_md5sum STRING"
-_RUNS = "first_no BIGINT, text STRING, ref_ids ARRAY<INT>, positions ARRAY<INT>"
-_DECODERS = {"text": line_runs, "bam": coordinate_runs}
+_RUNS = f"""first_no BIGINT, text STRING, tally {TALLY}, ref_ids ARRAY<INT>, positions ARRAY<INT>,
+    left_out INT"""
+_DECODERS = {"text": line_runs, "fastq": read_runs, "bam": coordinate_runs}
 
 _BATCH_WEIGHT = 4 << 20
 
@@ -93,7 +95,7 @@ class Unpacked:
 
 
 def unpack(objects: DataFrame) -> Unpacked:
-    """Checksum each object and decode it as its ``decoder`` column says: 'text', 'bam' or null.
+    """Checksum each object and decode it as its ``decoder`` says: 'text', 'fastq', 'bam' or null.
 
     The result is written once, partitioned by the objects' ``family`` column. Each check then
     reads only its own family, and one huge object is spread over as many tasks as it needs.
@@ -104,7 +106,7 @@ def unpack(objects: DataFrame) -> Unpacked:
     table = scratch_table(rows.drop("decoder"), "part")
     runs = table.where("part <> 'summaries'").drop(*CHECKSUM_COLUMNS, "decode_error", "family")
     return Unpacked(
-        table.where("part = 'summaries'").drop("first_no", "text", "ref_ids", "positions", "part"),
+        table.where("part = 'summaries'").drop(*StructType.fromDDL(_RUNS).names, "part"),
         runs.withColumnRenamed("part", "family"),
     )
 
@@ -121,12 +123,11 @@ def _decode(stream: BinaryIO, decoder: str | None) -> Iterator[dict]:
 
 
 def alignment_records(runs: DataFrame) -> DataFrame:
-    """One row per record (file_id, record_no, ref_id, pos) of decoded BAM runs."""
-    return runs.selectExpr(
-        "file_id", "first_no", "positions", "posexplode(ref_ids) AS (records_before, ref_id)"
-    ).selectExpr(
+    """The records (file_id, record_no, ref_id, pos) of BAM runs, and how many each stands_for."""
+    return runs.selectExpr("*", "posexplode(ref_ids) AS (records_before, ref_id)").selectExpr(
         "file_id",
-        "first_no + records_before AS record_no",
+        "first_no + records_before + IF(records_before = 0, 0, left_out) AS record_no",
         "ref_id",
         "bigint(positions[records_before]) AS pos",
+        "IF(records_before = 0, 1 + left_out, 1) AS stands_for",
     )

@@ -14,7 +14,8 @@ from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.catalog_json import load_search_results
 from strandgate.sources.folder import list_folder
 from strandgate.sources.objects import checksums
-from tests.brute_force import Data, runs, storage
+from strandgate.sources.reads import read_runs
+from tests.brute_force import Data, runs, sequences, storage, text_file
 from tests.support import assert_same_rows, bam, packed, write_files
 
 examples = settings(max_examples=300, deadline=None, database=None)
@@ -66,7 +67,35 @@ def test_bam_content_is_accepted_only_if_it_ends_with_a_record(records, length,
         with pytest.raises(ValueError):
             list(decoded)
     else:
-        assert [pos for run in decoded for pos in run["positions"]] == list(range(count))
+        kept = [([0, count - 1][:count], max(count - 2, 0))] if count else []
+        assert [(run["positions"], run["left_out"]) for run in decoded] == kept
+
+
+def test_a_bam_run_out_of_order_keeps_every_record():
+    (run,) = coordinate_runs([bam([(0, 1), (0, 3), (0, 2), (0, 4)])])
+    assert (run["positions"], run["left_out"]) == ([1, 3, 2, 4], 0)
+
+
+odd_lines = ["", "\r", "A\r", "!\r", "AX", "é!", "@", "+", "AC\n"]
+fastq_records = st.tuples(
+    *(st.sampled_from([line] * 40 + odd_lines) for line in ("@r", "AC", "+", "!!"))
+).map("\n".join)
+
+
+@examples
+@given(st.lists(fastq_records, max_size=6).map("\n".join), st.integers(1, 50))
+def test_tallied_reads_and_remaining_text_add_up_to_the_whole_file(text, size):
+    whole = text_file(storage.numbered_lines(text.encode()))
+    found = list(read_runs(in_pieces(text.encode(), size)))
+    kept = [run for run in found if "text" in run]
+    rest = text_file(
+        [line for run in kept for line in enumerate(run["text"].split("\n"), run["first_no"])]
+    )
+    tallies = [run["tally"] for run in found if "tally" in run]
+    assert list(sequences.fastq_faults(rest)) == list(sequences.fastq_faults(whole))
+    assert all(tally == (tally[0], 2, 2, 2 * tally[0]) for tally in tallies)
+    lengths = sequences.read_lengths(rest) + [2] * sum(tally[0] for tally in tallies)
+    assert sorted(lengths) == sequences.read_lengths(whole)
 
 
 def test_listing_keeps_hidden_empty_and_oddly_named_files(spark, tmp_path, as_if_huge):
