@@ -6,7 +6,7 @@ from strandgate.functions.sql import exprs
 from strandgate.functions.text import without_cr
 from strandgate.operators import alignments
 from strandgate.operators.genome import Genome
-from strandgate.operators.integrity import objects_of
+from strandgate.operators.integrity import named_paths
 from strandgate.operators.joins import Lookup, union_all
 from strandgate.sources.cram import cram_parts
 from strandgate.sources.filesets import split_lines
@@ -18,7 +18,8 @@ _SEVERAL_TARGETS = -2
 
 def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
     """Length and MD5 of the sequences in the targets' reference files, each file read once."""
-    files = objects_of(targets.selectExpr("reference_path AS object_path"), objects)
+    named = named_paths(targets.selectExpr("reference_path AS object_path"))
+    files = named.join(objects, "object_path")
     runs = unpack(files.selectExpr("*", "'text' AS decoder", "'fasta' AS family")).runs
     lines = split_lines(runs.selectExpr("object_path AS assembly", "first_no", "text"))
     genome = Genome.from_lines(lines.withColumn("line_text", *exprs(without_cr("line_text"))))

@@ -94,15 +94,20 @@ def reconcile_storage(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def objects_of(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """The objects that the entries name, each once."""
-    named = Lookup.computed(entries.select("object_path").distinct(), "object_path")
-    return named.join(objects.drop("modified_at"), "object_path")
+def named_paths(entries: DataFrame) -> Lookup:
+    """The distinct object paths of some entries."""
+    return Lookup.computed(entries.select("object_path").distinct(), "object_path")
 
 
 def with_checksums(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """The work items whose object is stored, with its computed size and checksums."""
-    computed = Lookup.computed(checksums(objects_of(entries, objects)), "object_path")
+    """The work items whose object is stored, with its computed size and checksums.
+
+    Bytes are never shuffled. If the paths are too many to broadcast, all objects are hashed.
+    """
+    named, objects = named_paths(entries), objects.drop("modified_at")
+    if named.is_small:
+        objects = named.join(objects, "object_path")
+    computed = Lookup.computed(checksums(objects), "object_path")
     return computed.join(entries.drop("content_md5sum", "file_size"), "uuid")
 
 

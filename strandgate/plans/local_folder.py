@@ -46,10 +46,9 @@ def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     is_text = rf"object_path RLIKE r'\.({'|'.join(TEXT_EXTENSIONS)})(\.gz)?\z'"
     files = list_folder(spark, folder).where(is_text)
     unpacked = unpack(files.selectExpr("*", "'text' AS decoder", "'text' AS family"))
-    broken = unpacked.summaries.where("gzip_state = 'broken'")
-    output.publish(
-        {"quarantine": broken.selectExpr("object_path", "file_size", "'damaged gzip' AS reason")}
-    )
+    reason = "IF(gzip_state = 'broken', 'damaged gzip', decode_error) AS reason"
+    broken = unpacked.summaries.selectExpr("object_path", reason).where("reason IS NOT NULL")
+    output.publish({"quarantine": broken})
     runs = unpacked.runs.select("object_path", "first_no", "text")
     quarantined = Lookup(broken.select("object_path"), "object_path")
     return split_lines(quarantined.join(runs, "first_no", "anti"))

@@ -10,11 +10,19 @@ from strandgate.functions.sql import one_of
 from strandgate.operators import catalog as entries
 from strandgate.operators.edits import etag_conflicts
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import ERROR_DETAIL_JSON, FACTS, judge_uploads, result_tables
+from strandgate.plans.uploads import (
+    CHECKER_VERSION,
+    ERROR_DETAIL_JSON,
+    FACTS,
+    judge_uploads,
+    result_tables,
+)
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output
 
-_PATCHED_COLUMNS = ("upload_status", *FACTS, "error_keys", "validation_error_detail")
+_PATCHED_COLUMNS = (
+    "upload_status", *FACTS, "error_keys", "validation_error_detail", "checker_version"
+)
 
 
 def apply_results(catalog: DataFrame, results: DataFrame) -> DataFrame:
@@ -23,7 +31,7 @@ def apply_results(catalog: DataFrame, results: DataFrame) -> DataFrame:
     A recorded content_md5sum stays where a result has none. Columns that the catalog lacks so
     far are added.
     """
-    patches = results.selectExpr("*", f"{ERROR_DETAIL_JSON} AS validation_error_detail").selectExpr(
+    patches = results.selectExpr("*", ERROR_DETAIL_JSON, CHECKER_VERSION).selectExpr(
         "uuid", f"struct({', '.join(_PATCHED_COLUMNS)}) AS patch"
     )
     merged = {

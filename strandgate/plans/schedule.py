@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandgate.operators import catalog as entries
@@ -26,16 +27,38 @@ def run_on_schedule(
 
     A run publishes its ``results``, the patched ``catalog`` and its row of ``run_log`` as one
     version, numbered by its time. So a stopped run has changed nothing and is simply made
-    again, and a time that isn't later than the last finished run is skipped.
+    again, and a time that isn't later than the last finished run is skipped. A run that fails
+    is logged in the output's subfolder ``failed``.
     """
+    spark = output.spark
     for run_at in sorted(run_times):
         version = int(run_at.timestamp())
-        if version >= output.next_version():
-            catalog = output.read("catalog", default=initial_catalog)
-            output.publish(_run(run_at, catalog, objects, credentials, resources), version)
+        if version < output.next_version():
+            continue
+        catalog = output.read("catalog", default=initial_catalog)
+        pending = entries.pending_count(catalog).first().number_of_files_pending
+        log = partial(_log_row, spark, run_at, pending)
+        if not pending:
+            no_results = spark.createDataFrame([], f"{RESULT_SCHEMA}, run_at TIMESTAMP")
+            output.publish({"results": no_results, "run_log": log("nothing pending")}, version)
+            continue
+        try:
+            tables = _run(run_at, catalog, objects, credentials, resources)
+            output.publish({**tables, "run_log": log("finished")}, version)
+        except Exception:
+            Output(spark, f"{output.location}/failed").publish({"run_log": log("failed")})
+            raise
     return output.read_all("results")
 
 
+def _log_row(spark: SparkSession, run_at: datetime, pending: int, state: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(
+        F.lit(run_at).alias("run_at"),
+        F.lit(pending).cast("bigint").alias("pending_count"),
+        F.lit(state).alias("state"),
+    )
+
+
 def _run(
     run_at: datetime,
     catalog: DataFrame,
@@ -43,23 +66,11 @@ def _run(
     credentials: DataFrame,
     resources: Resources,
 ) -> dict[str, DataFrame]:
-    spark = catalog.sparkSession
-    pending = entries.pending_count(catalog).first()
-    log = spark.range(1, numPartitions=1).select(
-        F.lit(run_at).alias("run_at"),
-        F.lit(pending.number_of_files_pending).cast("bigint").alias("pending_count"),
-        F.lit("finished" if pending.files_pending else "nothing pending").alias("state"),
-    )
-    if not pending.files_pending:
-        no_results = spark.createDataFrame([], f"{RESULT_SCHEMA}, run_at TIMESTAMP")
-        return {"run_log": log, "results": no_results}
-
     submitted = entries.pending_work(catalog).where(F.col("created_at") < F.lit(run_at))
     ready = entries.with_expiry(submitted, credentials, run_at).where("may_check")
     ready = materialize(ready.select(*entries.WORK_ITEM_COLUMNS))
     results = judge_uploads(ready, objects, resources, catalog)
     return {
-        "run_log": log,
         "results": results.withColumn("run_at", F.lit(run_at)),
         "conflict_holders": conflict_holders(results, catalog),
         "catalog": apply_results(catalog, results),

@@ -24,7 +24,8 @@ FACTS = ("file_size", "content_md5sum", *READ_FACTS)
 RESULT_SCHEMA = """uuid STRING, upload_status STRING, error_keys ARRAY<STRING>, file_size BIGINT,
     content_md5sum STRING, read_count BIGINT, minimum_read_length BIGINT,
     maximum_read_length BIGINT, mean_read_length DOUBLE, errors MAP<STRING, STRING>"""
-ERROR_DETAIL_JSON = "IF(size(errors) > 0, to_json(errors), NULL)"
+CHECKER_VERSION = f"'{__version__}' AS checker_version"
+ERROR_DETAIL_JSON = "IF(size(errors) > 0, to_json(errors), NULL) AS validation_error_detail"
 
 # A conflict message names this many rivals and counts the rest; ``conflict_holders`` has them
 # all. Up to a rank of 1000, Spark picks a group's first rows before it shuffles the group.
@@ -180,7 +181,7 @@ def result_tables(results: DataFrame, catalog: DataFrame) -> dict[str, DataFrame
     """A run's verdicts, facts and errors, keyed by uuid, and its ``conflict_holders``."""
     return {
         "verdicts": results.select("uuid", "upload_status", "error_keys"),
-        "facts": results.select("uuid", *FACTS),
+        "facts": results.selectExpr("uuid", *FACTS, CHECKER_VERSION),
         "errors": error_rows(results),
         "conflict_holders": conflict_holders(results, catalog),
     }
@@ -188,8 +189,7 @@ def result_tables(results: DataFrame, catalog: DataFrame) -> dict[str, DataFrame
 
 def payloads(results: DataFrame) -> DataFrame:
     """For each entry, the JSON document that reports its result to the catalog."""
-    document = f"""struct(upload_status, '{__version__}' AS checker_version, {', '.join(FACTS)},
-        {ERROR_DETAIL_JSON} AS validation_error_detail)"""
+    document = f"struct(upload_status, {CHECKER_VERSION}, {', '.join(FACTS)}, {ERROR_DETAIL_JSON})"
     return results.selectExpr(
         "uuid", f"to_json({document}, map('ignoreNullFields', 'true')) AS payload"
     )

@@ -128,6 +128,12 @@ def tabular_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return validate_tables(_tables(spark, folder), Output.fresh(spark, "tables")).drop("detail")
 
 
+def tabular_strict_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict per table when columns beyond the declared ones are errors."""
+    output = Output.fresh(spark, "tables")
+    return validate_tables(_tables(spark, folder), output, allow_extra_columns=False).drop("detail")
+
+
 def schema_change_impact(
     spark: SparkSession,
     folder: str,

@@ -17,6 +17,7 @@ from strandgate.operators.joins import union_all
 from strandgate.runtime import block_rows, materialize
 from strandgate.sources.filesystem import Folder
 
+_LISTING = "object_path STRING, location STRING, listed_size BIGINT"
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 16 << 10
 
@@ -46,54 +47,55 @@ def single_file(spark: SparkSession, path: str) -> DataFrame:
     """One file as an objects table, with ``path`` as its object_path."""
     location = Folder(spark, str(path)).uri
     system, within = FileSystems().resolve(location)
-    if not system.get_file_info(within).is_file:
+    found = system.get_file_info(within)
+    if not found.is_file:
         raise FileNotFoundError(path)
     return spark.range(1, numPartitions=1).select(
-        F.lit(str(path)).alias("object_path"), F.lit(location).alias("location")
+        F.lit(str(path)).alias("object_path"),
+        F.lit(location).alias("location"),
+        F.lit(found.size).cast("bigint").alias("listed_size"),
     )
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: object_path (from '/' at the folder) and location.
+    """Every file below a folder: object_path (from '/' at the folder), location and listed_size.
 
-    Tasks do the listing. Each walks until it has seen a block of entries and hands back the
-    subfolders it didn't reach, which are dealt out again. The files are finally spread over
-    as many partitions as their sizes call for.
+    Tasks do the listing. Each lists the folders it was given, walks on until it has seen a block
+    of entries, and hands back the subfolders it didn't reach, which are dealt out again.
     """
     root = Folder(spark, str(folder)).uri.rstrip("/")
     budget = block_rows(spark)
-    cores = spark.sparkContext.defaultParallelism
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = FileSystems().resolve(root)
         waiting = deque(path for batch in batches for path in batch["object_path"].to_pylist())
-        found, seen = [], 0
-        for _ in range(len(waiting)):
+        found, seen, given = [], 0, len(waiting)
+        while waiting and (given > 0 or seen < budget):
             seen += _list_into(system, top, waiting, found)
+            given -= 1
             if len(found) >= budget:
                 yield _listing(root, found)
                 found = []
-        while waiting and seen < budget:
-            seen += _list_into(system, top, waiting, found)
         yield _listing(root, found + [(path, None) for path in waiting])
 
     listings = []
     unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("object_path"))
-    total_bytes = 0
     while True:
-        listing = materialize(
-            unvisited.mapInArrow(walk, "object_path STRING, location STRING, size BIGINT")
-        )
-        listings.append(listing.where("size IS NOT NULL"))
-        size, folders = listing.selectExpr(
-            f"coalesce(sum(size + {_OPEN_COST_BYTES}), 0)", "count_if(size IS NULL)"
-        ).first()
-        total_bytes += size
-        if not folders:
-            break
-        unvisited = listing.where("size IS NULL").repartition(min(folders, cores), "object_path")
-    tasks = max(cores, total_bytes // _TASK_BYTES)
-    return union_all(*listings).drop("size").repartition(tasks, "object_path")
+        listing = materialize(unvisited.mapInArrow(walk, _LISTING))
+        listings.append(listing.where("listed_size IS NOT NULL"))
+        folders = listing.where("listed_size IS NULL")
+        if folders.isEmpty():
+            return union_all(*listings)
+        unvisited = folders.repartition(spark.sparkContext.defaultParallelism, "object_path")
+
+
+def spread_by_size(files: DataFrame) -> DataFrame:
+    """Deal listed files over as many tasks as their bytes call for; Spark sees only short rows."""
+    count, size = files.selectExpr("count(*)", f"sum(listed_size + {_OPEN_COST_BYTES})").first()
+    wanted = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _TASK_BYTES)
+    # A few partitions per file make it rare that two huge files share one.
+    tasks = min(wanted, 4 * count) if count > 1 else 1
+    return files.drop("listed_size").repartition(tasks, "object_path")
 
 
 def _list_into(system: fs.FileSystem, top: str, waiting: deque, found: list) -> int:
@@ -114,6 +116,6 @@ def _listing(root: str, entries: list[tuple[str, int | None]]) -> pa.RecordBatch
         {
             "object_path": pa.array([path for path, _ in entries], pa.string()),
             "location": pa.array([root + quote(path) for path, _ in entries], pa.string()),
-            "size": pa.array([size for _, size in entries], pa.int64()),
+            "listed_size": pa.array([size for _, size in entries], pa.int64()),
         }
     )

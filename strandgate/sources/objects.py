@@ -1,11 +1,12 @@
 """Reading stored objects inside tasks.
 
-An objects table has an object_path and either object_bytes, the whole object, or location,
-the address of a file that is streamed and so may have any size.
+An objects table has an object_path and either object_bytes, the whole object, or the
+location and listed_size of a file, which is streamed and so may have any size.
 """
 
 import io
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.filesystem import scratch_table
-from strandgate.sources.folder import FileSystems
+from strandgate.sources.folder import FileSystems, spread_by_size
 from strandgate.sources.reads import TALLY, read_runs
 from strandgate.sources.streams import ObjectReader, line_runs
 
@@ -35,9 +36,12 @@ def scan_objects(
     """Replace each object by the rows that ``read(stream, *using)`` yields for it.
 
     ``added`` declares their columns; the object's other columns are repeated on each row.
-    Rows leave in small batches, so a large object is never held unpacked in memory.
+    Rows leave in small batches, so a large object is never held unpacked in memory. A file
+    that has vanished since it was listed gives no rows.
     """
     source = "location" if "location" in objects.columns else "object_bytes"
+    if source == "location":
+        objects = spread_by_size(objects)
     kept = [field for field in objects.schema if field.name != source]
     kept_names = [field.name for field in kept]
     added_schema = StructType.fromDDL(added)
@@ -48,20 +52,24 @@ def scan_objects(
         new = pa.RecordBatch.from_pylist(rows, added_arrow)
         return pa.record_batch(repeated.columns + new.columns, kept_names + added_arrow.names)
 
+    def rows_of(batch: pa.RecordBatch, open_object: Callable) -> Iterator[tuple[int, dict]]:
+        options = [batch[name].to_pylist() for name in using]
+        for index, value in enumerate(batch[source]):
+            with suppress(FileNotFoundError), open_object(value.as_py()) as stream:
+                for row in read(stream, *(option[index] for option in options)):
+                    yield index, row
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_object = FileSystems().open if source == "location" else io.BytesIO
         for batch in batches:
             origins, rows, weight = [], [], 0
-            options = [batch[name].to_pylist() for name in using]
-            for index, value in enumerate(batch[source]):
-                with open_object(value.as_py()) as stream:
-                    for row in read(stream, *(option[index] for option in options)):
-                        origins.append(index)
-                        rows.append(row)
-                        weight += _weight(row)
-                        if weight >= _BATCH_WEIGHT:
-                            yield to_batch(batch, origins, rows)
-                            origins, rows, weight = [], [], 0
+            for index, row in rows_of(batch, open_object):
+                origins.append(index)
+                rows.append(row)
+                weight += _weight(row)
+                if weight >= _BATCH_WEIGHT:
+                    yield to_batch(batch, origins, rows)
+                    origins, rows, weight = [], [], 0
             if rows:
                 yield to_batch(batch, origins, rows)
 

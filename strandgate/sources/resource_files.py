@@ -50,7 +50,8 @@ def read_genome_lines(spark: SparkSession, path: str, assembly: str) -> DataFram
     unpacked = unpack(
         single_file(spark, path).selectExpr("*", "'text' AS decoder", "'fasta' AS family")
     )
-    if unpacked.summaries.first().gzip_state == "broken":
+    summary = unpacked.summaries.first()
+    if summary.gzip_state == "broken" or summary.decode_error:
         raise ValueError(f"{path} is damaged")
     return split_lines(unpacked.runs.select("first_no", "text")).select(
         F.lit(assembly).alias("assembly"),

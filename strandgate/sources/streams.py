@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 PIECE_BYTES = 1 << 17
+# Spark holds a string of at most 2 GB, and an invalid byte decodes to three.
+LONGEST_LINE_BYTES = 600 << 20
 GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -81,7 +83,8 @@ def line_runs(content: Iterable[bytes]) -> Iterator[dict]:
     """Cut UTF-8 content into runs of whole lines, each with the number of its first line.
 
     Invalid bytes become U+FFFD, a leading byte order mark is dropped, and a final LF opens
-    no further line. Splitting the runs into lines is left to Spark.
+    no further line. Splitting the runs into lines is left to Spark. Raises ValueError for a line
+    that Spark could not hold.
     """
     first_no = 1
     open_line: list[bytes] = []
@@ -97,6 +100,8 @@ def line_runs(content: Iterable[bytes]) -> Iterator[dict]:
             yield {"first_no": first_no, "text": joined().decode(errors="replace")}
             first_no += whole.count(b"\n") + 1
             open_line.clear()
+        elif len(open_line) * PIECE_BYTES > LONGEST_LINE_BYTES:
+            raise ValueError(f"line {first_no} is too long to be text")
         open_line.append(rest)
     if last_line := joined():
         yield {"first_no": first_no, "text": last_line.decode(errors="replace")}

@@ -97,13 +97,14 @@ class Table:
             elif name not in (None, label):
                 yield i + 1, "incorrect-label", label, name
 
-    def shape_errors(self):
+    def shape_errors(self, width=None):
+        width = width or len(self.labels)
         for n, cells in self.rows:
             if not any(cells):
                 yield n, None, "blank-row"
                 continue
-            yield from ((n, i + 1, "missing-cell") for i in range(len(cells), len(self.labels)))
-            yield from ((n, i + 1, "extra-cell") for i in range(len(self.labels), len(cells)))
+            yield from ((n, i + 1, "missing-cell") for i in range(len(cells), width))
+            yield from ((n, i + 1, "extra-cell") for i in range(width, len(cells)))
 
     def type_errors(self):
         for n, i, field, cell in self.present:
@@ -180,13 +181,18 @@ class Table:
                 yield from ((n, i, label, kind, cell) for n, cell in misfits)
 
     @cache
-    def errors(self):
+    def errors(self, is_strict=False):
         """(row, field, type) in reading order, without the cap."""
         found = [(0, False, i, kind) for i, kind, *_ in self.label_errors()]
-        found += [(n, False, i or 0, kind) for n, i, kind in self.shape_errors()]
+        width = len(self.labels)
+        if is_strict and self.schema:
+            surplus = range(len(self.fields), width if self.header_row else 0)
+            found += [(0, False, i + 1, "extra-label") for i in surplus]
+            width = min(width, len(self.fields))
+        found += [(n, False, i or 0, kind) for n, i, kind in self.shape_errors(width)]
         for source, is_last, kind in (
             (self.type_errors, False, "type-error"),
-            (self.extra_column_errors, False, "type-error"),
+            (list if is_strict else self.extra_column_errors, False, "type-error"),
             (self.constraint_errors, False, "constraint-error"),
             (self.item_errors, False, "constraint-error"),
             (self.unique_errors, False, "unique-error"),
@@ -281,9 +287,13 @@ def tabular_error_summary(data):
             yield table.id, kind, len(errors), [error[:2] for error in errors[:2]]
 
 
-def tabular_file_check(data):
+def tabular_strict_file_check(data):
+    return tabular_file_check(data, is_strict=True)
+
+
+def tabular_file_check(data, is_strict=False):
     for table in tables(data):
-        errors = table.capped()
+        errors = table.errors(is_strict)[: table.limit]
         kinds = sorted({kind for *_, kind in errors})
         yield table.id, table.schema, table.limit, len(errors), kinds, not errors, len(table.rows)
 

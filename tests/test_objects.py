@@ -108,6 +108,18 @@ def test_listing_keeps_hidden_empty_and_oddly_named_files(spark, tmp_path, as_if
     )
 
 
+def test_a_file_that_vanished_after_the_listing_is_left_out(spark, tmp_path):
+    listed = list_folder(spark, write_files(tmp_path, {"a": b"1"}))
+    vanished = listed.selectExpr("'/b'", "concat(location, '-gone')", "listed_size")
+    assert_same_rows(checksums(listed.union(vanished)).select("object_path"), [("/a",)])
+
+
+def test_a_line_that_spark_could_not_hold_is_refused():
+    with patch.object(streams, "LONGEST_LINE_BYTES", 3 * streams.PIECE_BYTES):
+        with pytest.raises(ValueError, match="line 2"):
+            list(streams.line_runs([b"a\n", *[bytes(streams.PIECE_BYTES)] * 5]))
+
+
 def test_line_scan_of_awkward_files(spark, awkward, tmp_path, output):
     data = Data(awkward)
     folder = write_files(tmp_path / "files", storage.storage(data))

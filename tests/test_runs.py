@@ -9,9 +9,10 @@ import pytest
 
 from strandgate.cli import main
 from strandgate.operators.catalog import WORK_ITEM_COLUMNS, work_items
+from strandgate.plans import schedule
 from strandgate.plans.local_folder import validate_folder
 from strandgate.plans.resources import Resources
-from strandgate.sources.filesystem import Folder
+from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, catalog, runs
 from tests.support import (
@@ -85,8 +86,12 @@ def test_run_writes_back_only_when_asked(command, output):
 def test_the_schedule_resumes_and_ends_early_when_nothing_is_pending(command, output):
     days = ["2025-01-02T04:20", "2025-01-10T04:20", "2025-01-11T04:20"]
     command("schedule", "--run-at", days[0])
-    with patch.object(Folder, "create", side_effect=OSError), pytest.raises(OSError):
-        command("schedule", "--run-at", *days)
+    failing = output.spark.range(1).selectExpr("string(raise_error('stopped')) AS uuid")
+    with patch.object(schedule, "apply_results", return_value=failing):
+        with pytest.raises(Exception, match="stopped"):
+            command("schedule", "--run-at", *days)
+    failures = Output(output.spark, f"{output.location}/failed").read_all("run_log")
+    assert_same_rows(failures.drop("run_at"), [(2, "failed")])
     command("schedule", "--run-at", *days)
     command("schedule", "--run-at", *days)
 
