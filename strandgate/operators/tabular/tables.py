@@ -36,6 +36,11 @@ def _open_schemas(table_schemas: DataFrame | None) -> tuple[Lookup | None, list[
     return schemas, schemas.table.take(_MOST_ROW_PATTERNS)
 
 
+def _starts_of(first_lines: DataFrame) -> Lookup:
+    starts = first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
+    return Lookup(starts, "file_id")
+
+
 class Tables:
     """The delimited tables among a set of files.
 
@@ -75,16 +80,17 @@ class Tables:
             .selectExpr("*", f"{_CELLS} AS cells")
             .drop("text")
         )
-        starts = first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
-        return first_lines, Lookup(starts, "file_id")
+        return first_lines, _starts_of(first_lines)
 
     def under_schema(self, schema_name: str) -> "Tables":
         """The same tables as if each had asked for this schema."""
         other = copy(self)
-        name = F.lit(schema_name)
-        other.files = self.files.withColumn("schema_name", name)
-        other._first_lines = self._first_lines.withColumn("schema_name", name)
-        other._starts = Lookup(self._starts.table.withColumn("schema_name", name), "file_id")
+        # As a visible constant the name would turn the join with the schemas into a nested loop.
+        other.files, other._first_lines = (
+            materialize(frame.withColumn("schema_name", F.lit(schema_name)))
+            for frame in (self.files, self._first_lines)
+        )
+        other._starts = _starts_of(other._first_lines)
         return other
 
     @property

@@ -16,10 +16,9 @@ from pyspark.sql.types import StructType
 from strandgate.sources.plain_yaml import load_plain, require_parser
 
 _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
-    version STRING, modalities ARRAY<STRING>,
-    path STRING, id STRING, sequence STRING, min_len BIGINT, max_len BIGINT,
-    onlist_filename STRING, sequence_type STRING, modality STRING, primer_id STRING,
-    strand STRING"""
+    version STRING, modalities ARRAY<STRING>, path STRING, id STRING, sequence STRING,
+    min_len BIGINT, max_len BIGINT, onlist_filename STRING, sequence_type STRING,
+    modality STRING, primer_id STRING, strand STRING"""
 _BATCH_ROWS = 8192
 
 
@@ -45,9 +44,8 @@ def read_specs(lines: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    return in_order.select(
-        "file_id", "validate_onlist_files", "line_text"
-    ).mapInArrow(parse, schema)
+    texts = in_order.select("file_id", "validate_onlist_files", "line_text")
+    return texts.mapInArrow(parse, schema)
 
 
 def _document_rows(lines: Iterable[str]) -> list[dict]:

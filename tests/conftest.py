@@ -13,10 +13,12 @@ from tests.support import AS_IF_HUGE, settings
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session in which a cartesian product or code that fails to compile is an error."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.codegen.fallback", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
