@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate import formats
-from strandgate.operators.joins import union_all
 from strandgate.plans import loads, local_folder, patching, pending, schedule, staged
 from strandgate.plans.resources import Resources
 from strandgate.queries import all_queries
 from strandgate.runtime import start_session
+from strandgate.scaling.joins import union_all
 from strandgate.sources import resource_files
 from strandgate.sources.catalog_json import load_search_results
 from strandgate.sources.folder import list_folder, single_file
@@ -152,7 +152,8 @@ class Commands:
                     output,
                 )
             case "duplicates":
-                arrivals.flag_repeated_content(arriving("stored_objects"), output)
+                copies = arrivals.flag_repeated_content(arriving("stored_objects"), output)
+                Output(self.spark, f"{output.location}/copies").publish({"copies": copies})
             case "arrivals":
                 arrivals.count_daily_arrivals(arriving("stored_objects"), output)
             case "catalog":

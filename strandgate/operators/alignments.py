@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from strandgate import formats
 from strandgate.functions.sql import exprs, one_of
-from strandgate.operators.joins import Lookup, union_all
-from strandgate.operators.ordering import compare_with_previous
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.scaling.ordering import compare_with_previous
 
 IS_ALIGNMENT = one_of("file_format", formats.ALIGNMENT_FORMATS)
 

@@ -9,8 +9,8 @@ from strandgate import formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.functions.text import iso_instant, storage_path
 from strandgate.operators.intervals import HAS_LAYOUT
-from strandgate.operators.ordering import running_totals
 from strandgate.runtime import numbered
+from strandgate.scaling.ordering import running_totals
 
 IS_PENDING = "upload_status = 'pending'"
 IS_LIVE = f"NOT {one_of('status', formats.WITHDRAWN_STATUSES)}"

@@ -7,10 +7,10 @@ from strandgate.functions.text import without_cr
 from strandgate.operators import alignments
 from strandgate.operators.genome import Genome
 from strandgate.operators.integrity import named_paths
-from strandgate.operators.joins import Lookup, union_all
+from strandgate.runtime import scratch_table
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.cram import cram_parts
 from strandgate.sources.filesets import split_lines
-from strandgate.sources.filesystem import scratch_table
 from strandgate.sources.objects import unpack
 
 _SEVERAL_TARGETS = -2

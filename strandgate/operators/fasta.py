@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs, literal, matches
 from strandgate.functions.text import line_length, sequence_name, without_cr
-from strandgate.operators.joins import union_all
-from strandgate.operators.ordering import later_copies, running_totals
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import union_all
+from strandgate.scaling.ordering import later_copies, running_totals
 from strandgate.sources.filesets import FileSet
 
 # The result codes of the check, with their error type and message.

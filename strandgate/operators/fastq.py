@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from strandgate.formats import READ_ALPHABET
 from strandgate.functions.sql import array_of, exprs, matches
 from strandgate.functions.text import line_length, without_cr
-from strandgate.operators.joins import union_all
+from strandgate.scaling.joins import union_all
 from strandgate.sources.filesets import FileSet
 
 READ_FACTS = ("read_count", "minimum_read_length", "maximum_read_length", "mean_read_length")

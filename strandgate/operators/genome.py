@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.functions.text import ascii_upper, sequence_name
-from strandgate.operators.joins import Lookup, union_all
-from strandgate.operators.ordering import running_totals
 from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.scaling.ordering import running_totals
 
 CHUNK_BASES = 512
 

@@ -6,7 +6,7 @@ from strandgate import formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.functions.text import ascii_upper, reverse_complement
 from strandgate.operators.genome import Genome
-from strandgate.operators.joins import Lookup
+from strandgate.scaling.joins import Lookup
 
 
 def check_spacers(guides: DataFrame, files: DataFrame, genome: Genome) -> DataFrame:

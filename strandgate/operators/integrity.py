@@ -7,7 +7,7 @@ from strandgate import formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.functions.text import or_none, storage_path
 from strandgate.operators.catalog import IS_LIVE, IS_PENDING
-from strandgate.operators.joins import Lookup, salted_join, union_all
+from strandgate.scaling.joins import Lookup, salted_join, union_all
 from strandgate.sources.objects import checksums
 
 MD5_ERROR = f"""IF(md5sum <=> calculated_md5sum, NULL, concat(

@@ -13,7 +13,7 @@ from strandgate.formats import IntervalLayout
 from strandgate.functions.cells import as_uint, is_number
 from strandgate.functions.sql import any_of, array_of, exprs, literal, once, one_of
 from strandgate.functions.text import or_none, without_cr
-from strandgate.operators.joins import Lookup
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import FileSet
 
 FIELD_ERRORS = ("uint", "order", "score", "strand", "number")

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from strandgate.functions.sql import exprs
 from strandgate.functions.text import reference_link, storage_path
 from strandgate.operators.catalog import IS_LIVE, LACKS_REFERENCE
-from strandgate.operators.graph import connected_components, nearest_goals
-from strandgate.operators.joins import Lookup, salted_join
 from strandgate.runtime import materialize
+from strandgate.scaling.graph import connected_components, nearest_goals
+from strandgate.scaling.joins import Lookup, salted_join
 
 IS_BROKEN = f"(NOT {IS_LIVE} OR upload_status IN ('invalidated', 'file not found'))"
 

@@ -6,9 +6,9 @@ Every rule is a filter, join or aggregation over the flattened documents.
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs, literal, one_of
-from strandgate.operators.joins import union_all
-from strandgate.operators.ordering import running_totals
 from strandgate.operators.specs import REQUIRED_VERSION, Specs, length_errors, onlist_errors
+from strandgate.scaling.joins import union_all
+from strandgate.scaling.ordering import running_totals
 
 # Rules that report what a document leaves out rather than what it gets wrong.
 WARNINGS = ("modalities_given",)

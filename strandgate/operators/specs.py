@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from strandgate import formats
 from strandgate.functions.sql import exprs
 from strandgate.functions.text import base_name, or_none
-from strandgate.operators.joins import salted_join, union_all
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import salted_join, union_all
 from strandgate.sources.filesets import FileSet
 from strandgate.sources.spec_documents import read_specs
 

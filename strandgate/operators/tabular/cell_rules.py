@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from strandgate.formats import TARGETING_FIELDS
 from strandgate.functions.cells import STRING_MARK, TRUE_TEXTS, fits_type, is_integer, marked_items
 from strandgate.functions.sql import any_of, array_of, case, literal, once, one_of
-from strandgate.operators.ordering import later_copies
 from strandgate.operators.tabular.tables import Tables, cells_at
 from strandgate.runtime import materialize
+from strandgate.scaling.ordering import later_copies
 
 CELL_KEY = ("file_id", "row_number", "field_number")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.cells import TYPE_TESTS, fits_type
 from strandgate.functions.sql import exprs
-from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular.cell_rules import CELL_KEY
 from strandgate.operators.tabular.tables import Tables, cells_at
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import Lookup
 
 # A column takes the first type that at least this many tenths of its values fit.
 REQUIRED_TENTHS = 9

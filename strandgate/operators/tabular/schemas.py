@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from strandgate.operators.joins import Lookup
+from strandgate.scaling.joins import Lookup
 
 _CONSTRAINTS = """STRUCT<required: BOOLEAN, `unique`: BOOLEAN, enum: ARRAY<STRING>, minimum: STRING,
     maximum: STRING, minLength: INT, maxLength: INT, pattern: STRING>"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from strandgate.operators.joins import union_all
 from strandgate.operators.tabular.tables import HAS_EVEN_SHAPE, Tables, cells_at
+from strandgate.scaling.joins import union_all
 
 # The shape error at a position of a row, null if there is none.
 SHAPE_ERROR = """CASE

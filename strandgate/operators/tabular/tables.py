@@ -9,10 +9,10 @@ from strandgate import formats
 from strandgate.functions.cells import split_cells
 from strandgate.functions.sql import exprs, once, one_of
 from strandgate.functions.text import without_cr
-from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular import clean_rows
 from strandgate.operators.tabular.schemas import schema_lookup
 from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import FileSet
 
 DEFAULT_ERROR_LIMIT = 1000

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.cells import as_type
 from strandgate.functions.sql import array_of, exprs, literal
-from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular.tables import REQUESTED_SCHEMA, Tables
 from strandgate.operators.tabular.validator import all_errors
 from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import FileSet
 
 

@@ -5,13 +5,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import any_of, case, exprs, literal, once, one_of
-from strandgate.operators.joins import union_all
-from strandgate.operators.ordering import first_rows
 from strandgate.operators.tabular import cell_rules, inference, structure
 from strandgate.operators.tabular.cell_rules import CELL_KEY
 from strandgate.operators.tabular.row_rules import RowRule, row_rule_errors
 from strandgate.operators.tabular.tables import DECLARED_FIELD, Tables
 from strandgate.runtime import block_rows, concurrently, materialize
+from strandgate.scaling.joins import union_all
+from strandgate.scaling.ordering import first_rows
 
 DETAILS_PER_TYPE = 2
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.operators import intervals
-from strandgate.operators.joins import Lookup, union_all
-from strandgate.operators.ordering import running_totals
-from strandgate.runtime import materialize
+from strandgate.runtime import materialize, scratch_table
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.scaling.ordering import running_totals
 from strandgate.sources.filesets import StagedFiles
-from strandgate.sources.filesystem import scratch_table
 from strandgate.sources.tracks import decode_blocks, track_parts
 
 _ARGUMENTS = ("file_id", "file_path", "file_format", "file_format_type", "assembly")

@@ -8,9 +8,9 @@ from strandgate import formats
 from strandgate.functions.sql import one_of
 from strandgate.operators import alignments, cram, tracks
 from strandgate.operators.integrity import IS_READABLE
-from strandgate.operators.joins import Lookup, salted_join
 from strandgate.operators.relations import with_first_reference
 from strandgate.runtime import materialize, numbered
+from strandgate.scaling.joins import Lookup, salted_join
 from strandgate.sources.objects import alignment_records, unpack
 
 NO_REFERENCE = "the cram file is missing reference files."

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from strandgate import formats
 from strandgate.functions.sql import one_of
 from strandgate.operators import alignments, fasta, fastq, intervals, specs, variants
-from strandgate.operators.joins import union_all
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import union_all
 from strandgate.sources.filesets import FileSet
 
 # The family of checks that a file belongs to; null for formats without content rules.

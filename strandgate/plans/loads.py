@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from strandgate import formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import intervals
-from strandgate.operators.joins import Lookup
 from strandgate.operators.tabular import typed
 from strandgate.operators.tabular.row_rules import MPRA_DESIGNS
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import FileSet
 from strandgate.sources.output import Output
 

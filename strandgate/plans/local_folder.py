@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandgate.operators.catalog import ARGUMENT_PROBLEM
-from strandgate.operators.joins import Lookup
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import FACTS, judge_uploads
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import list_folder
 from strandgate.sources.objects import unpack

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from strandgate.operators import alignments, fasta, fastq, intervals, variants
 from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.operators.fastq import READ_FACTS
-from strandgate.operators.joins import union_all
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import union_all
 from strandgate.sources.filesets import FileSet, StagedFiles
 from strandgate.sources.output import Output, Table
 

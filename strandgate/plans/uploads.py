@@ -12,11 +12,11 @@ from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import integrity
 from strandgate.operators.catalog import LACKS_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
-from strandgate.operators.joins import Lookup, union_all
 from strandgate.plans import binaries
 from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize, numbered
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import UnpackedFiles
 from strandgate.sources.objects import CHECKSUM_COLUMNS, Unpacked, alignment_records, unpack
 

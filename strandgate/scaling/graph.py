@@ -9,9 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
-from strandgate.operators.joins import Lookup, union_all
-from strandgate.runtime import materialize
-from strandgate.sources.filesystem import scratch_table
+from strandgate.runtime import materialize, scratch_table
+from strandgate.scaling.joins import Lookup, union_all
 
 _LONGEST_PATH = 2**31 - 1
 

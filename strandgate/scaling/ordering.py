@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
-from strandgate.operators.joins import Lookup
 from strandgate.runtime import block_rows, materialize
+from strandgate.scaling.joins import Lookup
 
 
 def _in_blocks(rows: DataFrame, position: str) -> DataFrame:

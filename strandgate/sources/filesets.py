@@ -9,8 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from strandgate.operators.joins import Lookup
-from strandgate.sources.filesystem import scratch_table
+from strandgate.runtime import scratch_table
+from strandgate.scaling.joins import Lookup
 
 
 @dataclass(frozen=True)

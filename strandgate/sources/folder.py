@@ -13,8 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandgate.operators.joins import union_all
 from strandgate.runtime import block_rows, materialize
+from strandgate.scaling.joins import union_all
 from strandgate.sources.filesystem import Folder
 
 _LISTING = "object_path STRING, location STRING, listed_size BIGINT"
@@ -50,11 +50,12 @@ def single_file(spark: SparkSession, path: str) -> DataFrame:
     found = system.get_file_info(within)
     if not found.is_file:
         raise FileNotFoundError(path)
-    return spark.range(1, numPartitions=1).select(
+    listing = spark.range(1, numPartitions=1).select(
         F.lit(str(path)).alias("object_path"),
         F.lit(location).alias("location"),
         F.lit(found.size).cast("bigint").alias("listed_size"),
     )
+    return materialize(listing)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:

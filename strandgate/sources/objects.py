@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strandgate.runtime import scratch_table
 from strandgate.sources.bam import coordinate_runs
-from strandgate.sources.filesystem import scratch_table
 from strandgate.sources.folder import FileSystems, spread_by_size
 from strandgate.sources.reads import TALLY, read_runs
 from strandgate.sources.streams import ObjectReader, line_runs

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.operators.catalog import WORK_ITEM_COLUMNS, pending_work
-from strandgate.operators.joins import Lookup
-from strandgate.operators.ordering import later_copies
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import conflict_holders, judge_uploads
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import Lookup
+from strandgate.scaling.ordering import later_copies
 from strandgate.sources.objects import checksums
 from strandgate.sources.output import Output
 from strandgate.streaming.batches import publish_batches

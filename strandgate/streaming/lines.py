@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.operators import fastq, intervals
-from strandgate.operators.joins import union_all
 from strandgate.runtime import materialize
+from strandgate.scaling.joins import union_all
 from strandgate.sources.filesets import StagedFiles
 from strandgate.sources.output import Output
 from strandgate.streaming.batches import publish_batches

@@ -1,14 +1,12 @@
 import os
-from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from strandgate.queries import all_queries
 from strandgate.sources.output import Output
 from tests.awkward import write_awkward_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, QueryResults, settings
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +39,7 @@ def sample(data_dir):
 
 @pytest.fixture(scope="session")
 def sample_result(spark, sample):
-    """The result of a named query on the sample tables, computed once."""
-    return cache(lambda name: all_queries()[name](spark, sample).toArrow())
+    return QueryResults(spark, sample)
 
 
 @pytest.fixture(scope="session")

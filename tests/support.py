@@ -5,6 +5,7 @@ import hashlib
 import json
 import struct
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strandgate.queries import all_queries
 from strandgate.runtime import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING
 from strandgate.sources.filesets import StagedFiles
 from strandgate.sources.tables import SCHEMAS
@@ -29,6 +31,33 @@ AS_IF_HUGE = {
 }
 
 
+class QueryResults:
+    """The results of named queries on one folder, each computed once in a session of their own.
+
+    Small queries spend their time on planning, so several of them are run side by side.
+    """
+
+    def __init__(self, spark, folder, session_settings=None):
+        self.folder = folder
+        self._session = spark.newSession()
+        for key, value in (session_settings or {}).items():
+            self._session.conf.set(key, value)
+        self._pool = ThreadPoolExecutor(4)
+        self._started = {}
+
+    def start(self, names):
+        for name in names:
+            if name not in self._started:
+                self._started[name] = self._pool.submit(self._run, all_queries()[name])
+        return self
+
+    def _run(self, query):
+        return query(self._session, self.folder).toArrow()
+
+    def __call__(self, name):
+        return self.start([name])._started[name].result()
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

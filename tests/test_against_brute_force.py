@@ -17,7 +17,7 @@ from tests.brute_force import (
     tabular,
     variants,
 )
-from tests.support import assert_same_rows, schema_rows, settings, write_tables
+from tests.support import AS_IF_HUGE, QueryResults, assert_same_rows, schema_rows, write_tables
 
 QUERIES = all_queries()
 EXPECTED = {
@@ -44,23 +44,40 @@ def compare(actual, name, folder):
     return expected
 
 
+def wanted(request):
+    """The queries whose selected tests use the requesting fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in tests]
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, sample_result):
+    return sample_result.start(wanted(request))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    unusual = {**AS_IF_HUGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    return QueryResults(spark, awkward, unusual).start(wanted(request))
+
+
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), table_schemas=schema_rows(DESCRIPTORS))
+def on_empty(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), table_schemas=schema_rows(DESCRIPTORS))
+    return QueryResults(spark, folder).start(wanted(request))
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_the_sample_tables(sample, sample_result, name):
-    compare(sample_result(name), name, sample)
+def test_on_the_sample_tables(on_sample, name):
+    compare(on_sample(name), name, on_sample.folder)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_awkward_rows_as_if_they_were_huge(spark, awkward, as_if_huge, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        actual = QUERIES[name](spark, awkward).toArrow()
-    assert compare(actual, name, awkward), "the awkward tables should give every query work"
+def test_on_awkward_rows_as_if_they_were_huge(on_awkward, name):
+    expected = compare(on_awkward(name), name, on_awkward.folder)
+    assert expected, "the awkward tables should give every query work"
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_without_any_submissions(spark, empty, name):
-    compare(QUERIES[name](spark, empty).toArrow(), name, empty)
+def test_without_any_submissions(on_empty, name):
+    compare(on_empty(name), name, on_empty.folder)

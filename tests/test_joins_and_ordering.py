@@ -5,15 +5,15 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 
-from strandgate.operators.graph import connected_components, nearest_goals
-from strandgate.operators.joins import Lookup, measured_bytes, salted_join
-from strandgate.operators.ordering import (
+from strandgate.runtime import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING
+from strandgate.scaling.graph import connected_components, nearest_goals
+from strandgate.scaling.joins import Lookup, measured_bytes, salted_join
+from strandgate.scaling.ordering import (
     compare_with_previous,
     first_rows,
     later_copies,
     running_totals,
 )
-from strandgate.runtime import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING
 from tests.support import assert_same_rows, rows_of, settings
 
 

@@ -194,6 +194,24 @@ def test_imported_resources_serve_a_check_with_a_genome_store(spark, tmp_path):
     assert status == 0
 
 
+@pytest.mark.parametrize(
+    "words, table, rows",
+    [
+        ("staged", "verdicts", 0),
+        ("load", "rows", 0),
+        ("stream duplicates", "register", 4),
+        ("stream arrivals", "daily_totals", 1),
+        ("stream catalog", "catalog", 5),
+        ("stream validation", "verdicts", 5),
+        ("stream fastq", "facts", 0),
+        ("stream intervals", "quarantine", 0),
+    ],
+)
+def test_the_other_jobs_publish_their_table(command, output, words, table, rows):
+    assert command(*words.split()) == 0
+    assert output.read(table).count() == rows
+
+
 def test_a_named_query_is_published(command, output):
     command("query", "pending_file_count")
     assert_same_rows(output.read("pending_file_count"), [(5, True)])

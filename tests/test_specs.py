@@ -6,8 +6,7 @@ import pytest
 
 from strandgate.operators import spec_standard, specs
 from strandgate.sources.plain_yaml import load_plain
-from tests.brute_force import Data
-from tests.brute_force import specs as brute_force
+from tests.brute_force import Data, specs as brute_force
 from tests.support import assert_same_rows, staged
 
 SPEC = {"file_format": "yaml", "content_type": "seqspec"}
