@@ -102,12 +102,11 @@ class Commands:
         """Check one file and print its report; the exit status is 1 unless it is valid."""
         options = self.options
         found = single_file(self.spark, options.path)
-        given = vars(options) | {"uuid": options.path}
-        given["schema_name"] = options.schema_name or next(iter(options.schema_file), None)
+        schema_name = options.schema_name or next(iter(options.schema_file), None)
+        given = vars(options) | {"schema_name": schema_name}
         columns = {
-            name: F.lit(given.get(name)).cast(sql_type)
+            name: F.lit(given[name]).cast(sql_type) if name in given else F.col("object_path")
             for name, sql_type in local_folder.ARGUMENT_TYPES.items()
-            if name != "object_path"
         }
         beside_it = None
         if options.content_type == formats.SPEC_CONTENT_TYPE and options.validate_onlist_files:
@@ -251,7 +250,10 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=("validation", "duplicates", "arrivals", "catalog", "fastq", "intervals"))
     add("--files-per-batch", type=int)
 
-    command(Commands.query).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    query = command(Commands.query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
 
     command(Commands.import_catalog).add_argument("--one-per-line", action="store_true")
 

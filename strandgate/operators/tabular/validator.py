@@ -71,7 +71,7 @@ _LABEL_FAULT = _fault("error_type", _LABEL_NOTE)
 _UNIQUE_FAULT = _fault("'unique-error'", "concat('the same as in row ', first_row_number)")
 
 
-def _suspect_cells(rows: DataFrame) -> DataFrame:
+def suspect_cells(rows: DataFrame) -> DataFrame:
     """The cells that are faulty, or have yet to be judged by their items or their column."""
     last = """IF(fields IS NULL AND size(cells) = width, 0,
         greatest(size(cells), width, IF(is_targeting, size(fields), 0)))"""
@@ -109,7 +109,7 @@ def all_errors(
     if not allow_extra_columns:
         rows = rows.withColumn("width", *exprs("least(width, array_size(fields))"))
         labels = union_all(labels, structure.extra_labels(tables))
-    suspects = materialize(_suspect_cells(rows))
+    suspects = materialize(suspect_cells(rows))
     repeats, misfits = concurrently(
         suspects.sparkSession,
         lambda: cell_rules.repeated_values(suspects.where("must_be_unique")),

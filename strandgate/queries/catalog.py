@@ -8,6 +8,7 @@ from strandgate.operators import catalog, edits, relations
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 
+# A fixed default keeps the reports repeatable; the command line takes the current time.
 DEFAULT_RUN_AT = datetime(2025, 7, 1, 4, 20, tzinfo=UTC)
 
 
