@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strandgate import formats
 from strandgate.plans import loads, local_folder, patching, pending, schedule, staged
 from strandgate.plans.resources import Resources
+from strandgate.plans.uploads import conflict_holders
 from strandgate.queries import all_queries
 from strandgate.runtime import start_session
 from strandgate.scaling.joins import union_all
@@ -90,8 +91,10 @@ class Commands:
     def recheck(self) -> None:
         """Judge named entries again, whatever their upload status."""
         uuids = self.options.uuid or self.spark.read.parquet(self.options.uuid_table)
-        outcomes = pending.recheck(uuids, self.inputs["file_catalog"], self.objects, self.resources)
-        self.output.publish({"outcomes": outcomes})
+        catalog = self.inputs["file_catalog"]
+        outcomes = pending.recheck(uuids, catalog, self.objects, self.resources)
+        holders = conflict_holders(outcomes, catalog)
+        self.output.publish({"outcomes": outcomes, "conflict_holders": holders})
 
     def folder(self) -> None:
         """Check the files of a folder against a list of arguments."""

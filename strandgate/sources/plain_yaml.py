@@ -36,14 +36,34 @@ class _LineReader:
         return "".join(f"{line}\n" for line in islice(self._lines, 256))
 
 
+def _loader(lines: Iterable[str]):
+    return getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines))
+
+
+def rules_out_a_mapping(first_lines: list[str]) -> bool:
+    """Whether no document that starts with these lines can be a valid mapping."""
+    try:
+        events = iter(_loader(first_lines).get_event, None)
+        root = next((event for event in events if isinstance(event, yaml.NodeEvent)), None)
+        if isinstance(root, yaml.SequenceStartEvent) or getattr(root, "value", ""):
+            return True
+        for _ in events:
+            pass
+    except yaml.MarkedYAMLError as error:
+        # A fault at the very end may only mean that the document goes on.
+        return error.problem_mark.line < len(first_lines) - 1
+    except yaml.YAMLError:
+        return True
+    return False
+
+
 def load_plain(lines: Iterable[str]):
     """The single document in ``lines``. Custom tags are ignored; a repeated key's last value wins.
 
     Raises ValueError if the lines aren't exactly one valid document.
     """
     try:
-        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines))
-        documents = _assemble(loader)
+        documents = _assemble(_loader(lines))
     except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:
         raise ValueError(f"invalid YAML: {' '.join(str(error).split())}") from error
     if len(documents) != 1:

@@ -2,9 +2,12 @@
 
 YAML cannot be parsed in parts, so each document is streamed through the parser in line order,
 while documents are spread over tasks. Everything after that works on rows.
+
+Real specs are small. A huge one is nearly always another kind of file, misdeclared, so it is sent
+to a single task only if its start doesn't already prove it unreadable.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -13,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandgate.sources.plain_yaml import load_plain, require_parser
+from strandgate.runtime import block_rows, materialize
+from strandgate.scaling.joins import Lookup
+from strandgate.sources.plain_yaml import load_plain, require_parser, rules_out_a_mapping
 
 _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
     version STRING, modalities ARRAY<STRING>, path STRING, id STRING, sequence STRING,
@@ -30,6 +35,18 @@ def read_specs(lines: DataFrame) -> DataFrame:
     1-based list positions from the top, joined by dots.
     """
     require_parser()
+    start = block_rows(lines.sparkSession)
+    going_on = lines.where(f"line_no > {start}").select("file_id")
+    if going_on.isEmpty():
+        return _per_document(lines, _document_rows)
+    long_ones = Lookup.computed(going_on.distinct(), "file_id")
+    starts = long_ones.join(lines.where(f"line_no <= {start}"), "line_no")
+    hopeless = materialize(_per_document(starts, _early_verdict))
+    others = Lookup(hopeless.select("file_id"), "file_id").join(lines, "line_no", "anti")
+    return hopeless.union(_per_document(others, _document_rows))
+
+
+def _per_document(lines: DataFrame, rows_of: Callable[[Iterable[str]], list[dict]]) -> DataFrame:
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -38,7 +55,7 @@ def read_specs(lines: DataFrame) -> DataFrame:
         rows = (
             {"file_id": file_id, "validate_onlist_files": switch, **row}
             for (file_id, switch), document in groupby(arriving, itemgetter(0, 1))
-            for row in _document_rows(map(itemgetter(2), document))
+            for row in rows_of(map(itemgetter(2), document))
         )
         while batch := list(islice(rows, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
@@ -48,6 +65,11 @@ def read_specs(lines: DataFrame) -> DataFrame:
     return texts.mapInArrow(parse, schema)
 
 
+def _early_verdict(first_lines: Iterable[str]) -> list[dict]:
+    unreadable = {"kind": "document", "problem": "the document is not a valid YAML mapping"}
+    return [unreadable] if rules_out_a_mapping(list(first_lines)) else []
+
+
 def _document_rows(lines: Iterable[str]) -> list[dict]:
     try:
         document = load_plain(lines)

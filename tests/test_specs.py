@@ -5,7 +5,8 @@ import json
 import pytest
 
 from strandgate.operators import spec_standard, specs
-from strandgate.sources.plain_yaml import load_plain
+from strandgate.sources.plain_yaml import load_plain, rules_out_a_mapping
+from tests.awkward import SPECS
 from tests.brute_force import Data, specs as brute_force
 from tests.support import assert_same_rows, staged
 
@@ -98,6 +99,25 @@ def test_deep_documents_neither_fail_nor_crash_the_worker(spark):
     assert_same_rows(specs.unreadable(documents).select("file_id"), [(2,), (3,)])
 
 
+def test_no_start_of_a_readable_document_is_ruled_out():
+    spread_out = ["# remark", "--- !Assay", "a: 'one", "", " two'", "b: [1,", " 2]", "c: |", " x"]
+    documents = (
+        spread_out, SPECS[-1].splitlines(), json.dumps(sound_document(), indent=1).split("\n")
+    )
+    for lines in documents:
+        assert isinstance(load_plain(lines), dict)
+        assert not any(rules_out_a_mapping(lines[:length]) for length in range(len(lines) + 1))
+
+
+def test_long_files_of_other_formats_are_refused_by_their_start(spark, as_if_huge):
+    others = (["@read", "ACGT", "+", "FFFF"], [">a", "ACGT"], ["a\tb"], ["- item"], ["a: 1", "b"])
+    documents = specs.Specs(staged(spark, *((lines * 20, SPEC) for lines in others)))
+    assert_same_rows(
+        specs.unreadable(documents).select("reason"),
+        [("the document is not a valid YAML mapping",)] * len(others),
+    )
+
+
 def test_the_detail_names_the_version(spark):
     files = staged(spark, (["seqspec_version: 0.2.0"], SPEC))
     verdict = specs.check_files(specs.Specs(files), files.files.select("file_path")).first()
