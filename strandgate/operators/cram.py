@@ -11,7 +11,7 @@ from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.cram import cram_parts
 from strandgate.sources.filesets import split_lines
-from strandgate.sources.objects import unpack
+from strandgate.sources.objects import unpack_as
 
 _SEVERAL_TARGETS = -2
 
@@ -20,7 +20,7 @@ def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
     """Length and MD5 of the sequences in the targets' reference files, each file read once."""
     named = named_paths(targets.selectExpr("reference_path AS object_path"))
     files = named.join(objects, "object_path")
-    runs = unpack(files.selectExpr("*", "'text' AS decoder", "'fasta' AS family")).runs
+    runs = unpack_as(files, "text").runs
     lines = split_lines(runs.selectExpr("object_path AS assembly", "first_no", "text"))
     genome = Genome.from_lines(lines.withColumn("line_text", *exprs(without_cr("line_text"))))
     sequences = genome.with_checksums().selectExpr(

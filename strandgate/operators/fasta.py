@@ -87,9 +87,8 @@ def errors(files: FileSet) -> DataFrame:
 
 def check_files(files: FileSet) -> DataFrame:
     """A verdict per FASTA file, with the code, line and message of its first error."""
-    first = errors(files).groupBy("file_id").agg(
-        *exprs("min(struct(line_no, error_code)) AS first")
-    )
+    earliest = "min(struct(line_no, error_code)) AS first"
+    first = errors(files).groupBy("file_id").agg(*exprs(earliest))
     messages = " ".join(f"WHEN {code} THEN {literal(text)}" for code, (_, text) in CODES.items())
     return (
         files.files.where(_IS_FASTA)

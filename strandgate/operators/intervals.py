@@ -225,7 +225,8 @@ def typed_rows(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
 def assembly_fit(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
     """For each file and known assembly, how many of the file's intervals lie on that assembly.
 
-    A chromosome's sizes in all assemblies come with one lookup, so the lines are read once.
+    The assemblies are a handful. A chromosome's sizes in all of them come with one lookup, so the
+    lines are read once and never paired with the assemblies.
     """
     candidates = [row.assembly for row in chrom_sizes.select("assembly").distinct().collect()]
     sizes = chrom_sizes.groupBy("chrom").pivot("assembly", candidates).max("chrom_size")

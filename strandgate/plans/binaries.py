@@ -11,7 +11,7 @@ from strandgate.operators.integrity import IS_READABLE
 from strandgate.operators.relations import with_first_reference
 from strandgate.runtime import materialize, numbered
 from strandgate.scaling.joins import Lookup, salted_join
-from strandgate.sources.objects import alignment_records, unpack
+from strandgate.sources.objects import alignment_records, unpack_as
 
 NO_REFERENCE = "the cram file is missing reference files."
 
@@ -36,7 +36,7 @@ def check_bams(entries: DataFrame, objects: DataFrame) -> DataFrame:
     """'invalid', 'not sorted' or 'sorted' with a read count, for each readable BAM upload."""
 
     def check(stored: DataFrame) -> DataFrame:
-        unpacked = unpack(stored.selectExpr("*", "'bam' AS decoder", "'alignment' AS family"))
+        unpacked = unpack_as(stored, "bam")
         readable = unpacked.summaries.where(IS_READABLE)
         order = alignments.check_files(readable, alignment_records(unpacked.runs))
         return readable.join(order, "file_id").selectExpr(

@@ -9,7 +9,7 @@ from strandgate.plans.uploads import FACTS, judge_uploads
 from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import list_folder
-from strandgate.sources.objects import unpack
+from strandgate.sources.objects import unpack_as
 from strandgate.sources.output import Output, Table
 
 TEXT_EXTENSIONS = ("tsv", "csv", "bed", "bedpe", "fasta", "fastq", "vcf", "yaml", "txt")
@@ -45,7 +45,7 @@ def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     """
     is_text = rf"object_path RLIKE r'\.({'|'.join(TEXT_EXTENSIONS)})(\.gz)?\z'"
     files = list_folder(spark, folder).where(is_text)
-    unpacked = unpack(files.selectExpr("*", "'text' AS decoder", "'text' AS family"))
+    unpacked = unpack_as(files, "text")
     reason = "IF(gzip_state = 'broken', 'damaged gzip', decode_error) AS reason"
     broken = unpacked.summaries.selectExpr("object_path", reason).where("reason IS NOT NULL")
     output.publish({"quarantine": broken})

@@ -119,6 +119,11 @@ def unpack(objects: DataFrame) -> Unpacked:
     )
 
 
+def unpack_as(objects: DataFrame, decoder: str) -> Unpacked:
+    """``unpack`` for objects that are all decoded in the same way."""
+    return unpack(objects.selectExpr("*", f"'{decoder}' AS decoder", f"'{decoder}' AS family"))
+
+
 def _decode(stream: BinaryIO, decoder: str | None) -> Iterator[dict]:
     reader = ObjectReader(stream)
     decode_error = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandgate.functions.text import without_cr
 from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import single_file
-from strandgate.sources.objects import unpack
+from strandgate.sources.objects import unpack_as
 
 # The ten columns of an NCBI assembly report.
 _REPORT = """sequence_name STRING, sequence_role STRING, molecule STRING, molecule_type STRING,
@@ -47,9 +47,7 @@ def read_assembly_report(spark: SparkSession, path: str, assembly: str) -> DataF
 
 def read_genome_lines(spark: SparkSession, path: str, assembly: str) -> DataFrame:
     """genome_lines from a plain or gzipped FASTA file."""
-    unpacked = unpack(
-        single_file(spark, path).selectExpr("*", "'text' AS decoder", "'fasta' AS family")
-    )
+    unpacked = unpack_as(single_file(spark, path), "text")
     summary = unpacked.summaries.first()
     if summary.gzip_state == "broken" or summary.decode_error:
         raise ValueError(f"{path} is damaged")
