@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files on any Hadoop file system."""
+    """A folder of small files on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft = self._path(self._root, f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path(self._root, name)):
