@@ -20,6 +20,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text_of(column: str) -> Column:
+    """``text_of`` with U+FFFD in place of invalid UTF-8, for code that works on characters."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def annotate(
     rows: DataFrame, text: Column, work: TextWork, columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -15,9 +15,8 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strandgate.llm.batches import annotate, text_of
+from strandgate.llm.batches import annotate, valid_text_of
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ipv6", "login", "secret", "iban", "ssn", "account", "local_phone")
@@ -77,7 +76,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         spans = list(map(scanner.spans, originals, pc.ascii_lower(texts).to_pylist()))
         return [spans, list(map(mask, originals, spans))]
 
-    return annotate(docs, F.make_valid_utf8(text_of("text")), scan, _RESULT)
+    return annotate(docs, valid_text_of("text"), scan, _RESULT)
 
 
 class Scanner:

@@ -1,11 +1,31 @@
 """Each corpus operator as a report over a folder of tables, with its production parameters."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandgate.functions.sql import one_of
-from strandgate.llm import licences, personal_data, quality, repeats, simhash
+from strandgate.llm import (
+    bpe,
+    decontamination,
+    licences,
+    lines,
+    main_text,
+    neighbours,
+    personal_data,
+    quality,
+    repeats,
+    simhash,
+)
+from strandgate.llm.vocabulary import Vocabulary
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, false)"
+ENCODING_DIGESTS = (
+    "doc_id",
+    "bigint(size(token_ids)) AS n_tokens",
+    "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +38,13 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
 
 
+def encoded(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Documents with their token ids, by default of the word tokenizer in ``TOKENIZER_DIR``."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    vocabulary = Vocabulary(path)
+    return bpe.encode(docs, vocabulary, bpe.build_lexicon(docs, vocabulary))
+
+
 def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs = read_table(spark, folder, "documents")
@@ -68,6 +95,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that came before within three edits, and their classes."""
+    cleaned = lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "shared_lines", "text")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data each document holds, and where."""
 
@@ -84,3 +117,31 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         f"sha2({listed(base)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoding."""
+    return encoded(read_table(spark, folder, "documents")).selectExpr(*ENCODING_DIGESTS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, and the evidence for each."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).selectExpr(
+        "doc_id", "contaminated", "size(leaks) AS n_items", "leaks"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model that also learns from the pages' own landmarks."""
+    pages = read_table(spark, folder, "pages")
+    labelled = main_text.label_by_landmarks(main_text.sample_pages(pages.select("html")))
+    return main_text.extract_main_text(pages, main_text.fit_content_model(labelled)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "confidence"
+    )
