@@ -29,7 +29,7 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 # As in browsers, elements nested deeper than this become siblings. No text is lost by that.
 _DEEPEST = 256
@@ -51,7 +51,7 @@ def parse(html: str) -> list[Node]:
     """The nodes in page order, starting with a root. Any text is accepted as a page."""
     builder = _TreeBuilder()
     # Browsers read marked sections as comments; the standard parser rejects unknown ones.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     builder.finish()
     return builder.nodes
 

@@ -140,9 +140,9 @@ def _classes(places: DataFrame, links: DataFrame) -> Lookup:
     linked = connected_components(links.select("node", "other")).join(degrees, "node")
     shared = materialize(
         places.groupBy("checksum")
-        .agg(*exprs(f"min({_PLACE}) AS own_first", "count(*) AS copies"))
+        .agg(*exprs(f"min({_PLACE}) AS own_first", f"max({_PLACE}) AS own_last"))
         .join(linked.withColumnRenamed("node", "checksum"), "checksum", "left")
-        .where("copies > 1 OR component IS NOT NULL")
+        .where("own_first < own_last OR component IS NOT NULL")
     )
     alone = shared.where("component IS NULL")
     grouped = shared.where("component IS NOT NULL")

@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _forest(pages: list[Page]) -> Forest:
-    return Forest([(page.features(), page.parents, page.depths) for page in pages])
+    return Forest([page.tree() for page in pages])
 
 
 def _joined(page: Page, chosen: np.ndarray) -> str:

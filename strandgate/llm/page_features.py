@@ -21,21 +21,24 @@ _PROSE_TAGS = _HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody th thead tr ul".split()
 )
 
+# In the search for the densest container: how much text counts inside furniture, and the
+# characters that an article element is worth by itself.
+_FURNITURE_TRUST = 0.02
+_ARTICLE_WORTH = 200
+
 
 class Page:
     """The nodes of a page with what follows from their markup, one array entry per node."""
 
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
-        self.parents = np.array([node.parent for node in nodes])
-        self.depths = np.array([node.depth for node in nodes])
         self.is_text = self._tagged({TEXT})
-        self.is_landmark = self._tagged(_LANDMARK_TAGS)
-        self.in_landmark = self.from_above(self.is_landmark) > 0
+        self.in_landmark = self.from_above(self._tagged(_LANDMARK_TAGS)) > 0
+        self._holds_title = self.from_below(self._tagged({"h1"})) > 0
         is_header = self._tagged({"header"}) | self._named({"header"})
-        self.is_headline = is_header & self.in_landmark & (self.from_below(self._tagged({"h1"})) > 0)
+        is_headline = is_header & self.in_landmark & self._holds_title
         marked = self._tagged(_FURNITURE_TAGS) | self._named(_FURNITURE_NAMES)
-        self.is_furniture = marked & ~self.is_headline & ~self._tagged({"html", "body", "main"})
+        self.is_furniture = marked & ~is_headline & ~self._tagged({"html", "body", "main"})
 
     def from_above(self, values: np.ndarray) -> np.ndarray:
         """For each node the sum of the values of itself and its ancestors."""
@@ -53,11 +56,26 @@ class Page:
                 sums[self.nodes[number].parent] += sums[number]
         return np.array(sums)
 
-    def features(self) -> np.ndarray:
-        """A row of indicators and shares per node."""
+    def tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features, parent and depth of each node.
+
+        An element that holds no text, or just the text of its parent, is no evidence however
+        often it is nested. It gets no features, and its children are joined to the node above.
+        """
         own_chars = np.array([len(node.text) for node in self.nodes])
+        chars = self.from_below(own_chars)
+        parents = [node.parent for node in self.nodes]
+        is_idle = (chars == 0) | (chars == chars[parents]) & ~self.is_text & ~self.is_furniture
+        is_idle[0] = False
+        for number, parent in enumerate(parents[1:], 1):
+            if is_idle[parent]:
+                parents[number] = parents[parent]
+        features = self._features(own_chars, chars) * ~is_idle[:, None]
+        return features, np.array(parents), np.array([node.depth for node in self.nodes])
+
+    def _features(self, own_chars: np.ndarray, chars: np.ndarray) -> np.ndarray:
         own_links = np.array([node.link_chars for node in self.nodes])
-        chars, links = self.from_below(own_chars), self.from_below(own_links)
+        links = self.from_below(own_links)
         link_share = links / np.maximum(chars, 1)
 
         is_core = np.arange(len(self.nodes)) == self._densest_container(own_chars - own_links)
@@ -69,8 +87,7 @@ class Page:
         in_own_article = self.from_above(holds_core & self._tagged({"article"})) > 0
         in_other_article = self.from_above(~holds_core & self._tagged({"article"})) > 0
         beside_core = self.from_above(self._like(is_core.argmax()) & ~is_core) > 0
-        in_title = self.from_above(self._tagged({"h1"})) > 0
-        holds_title = self.from_below(self._tagged({"h1"})) > 0
+        is_title = self._holds_title | (self.from_above(self._tagged({"h1"})) > 0)
 
         places = [
             holds_core,
@@ -80,19 +97,18 @@ class Page:
             in_other_article,
             self.in_landmark,
             self.from_above(self._named(_CONTENT_NAMES)) > 0,
-            in_title | holds_title,
+            is_title & ~holds_core,
         ]
         return np.column_stack(
             [
                 np.ones(len(self.nodes)),
                 self.is_text,
-                chars == 0,
                 is_furniture,
                 in_furniture,
-                *(place & ~in_furniture & (chars > 0) for place in places),
+                *(place & ~in_furniture for place in places),
                 self.from_above(self._tagged(_PROSE_TAGS)) > 0,
                 link_share * ~holds_core,
-                (link_share > 0.7) & ~holds_core & ~in_title & ~holds_title,
+                (link_share > 0.7) & ~holds_core & ~is_title,
                 np.minimum(np.log1p(chars - links) / 6, 1),
             ]
         )
@@ -101,9 +117,10 @@ class Page:
         """The element with the most text in its own paragraphs, lists and tables."""
         is_prose = self.is_text | self._tagged(_PROSE_TAGS)
         direct = self.from_below(prose_chars, passes=is_prose & ~self.is_furniture)
-        trust = 0.02 ** self.from_above(self.is_furniture) * np.where(self.in_landmark, 4, 1)
-        named = np.where(self._named(_CONTENT_NAMES), 2, 1)
-        return int(((direct + 200 * self._tagged({"article"})) * trust * named * ~is_prose).argmax())
+        trust = _FURNITURE_TRUST ** self.from_above(self.is_furniture)
+        named = np.where(self.in_landmark, 4, 1) * np.where(self._named(_CONTENT_NAMES), 2, 1)
+        claimed = direct + _ARTICLE_WORTH * self._tagged({"article"})
+        return int((claimed * trust * named * ~is_prose).argmax())
 
     def _like(self, number: int) -> np.ndarray:
         """The siblings of a node that have its tag and names, as the parts of one article do."""

@@ -32,8 +32,11 @@ class _PageWriter:
 
     def html(self) -> str:
         pick = self._random.choice
+        if self._random.random() < 0.06:
+            return pick((self._body, lambda: self._main(3, 90)))()
         article = self._article() if self._random.random() < 0.92 else ""
-        before, after = ("".join(self._surround() for _ in range(pick((1, 2, 3)))) for _ in range(2))
+        part = self._surround if article else self._furniture
+        before, after = ("".join(part() for _ in range(pick((0, 1, 2, 3)))) for _ in range(2))
         return f"<html><body>{pick(_FRAMES).format(before + article + after)}</body></html>"
 
     def _article(self) -> str:

@@ -1,7 +1,8 @@
 """A conditional random field of binary states on trees, solved exactly by sum-product.
 
-Each node has three potentials, all linear in its features: for its own state being 1, for its
-parent's being 1, and for both. Many trees are handled at once, one level of depth at a time.
+Each node has two potentials, both linear in its features: one for being 1, and one for being 1
+together with its parent, which for a root always counts as 1. Many trees are handled at once, one
+level of depth at a time.
 """
 
 from collections.abc import Sequence
@@ -24,27 +25,27 @@ class Forest:
         self._levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])[1:]
 
     def marginals(self, weights: np.ndarray) -> np.ndarray:
-        """For each node the chances that it is 1, that its parent is, and that both are."""
-        belief, for_parent, coupling = np.einsum("nf,fk->kn", self.features, weights)
+        """For each node the chances that it is 1, and that both it and its parent are."""
+        belief, coupling = np.einsum("nf,fk->kn", self.features, weights)
         for level in reversed(self._levels):
             below = belief[level]
             message = np.logaddexp(0, below + coupling[level]) - np.logaddexp(0, below)
-            np.add.at(belief, self._parents[level], for_parent[level] + message)
+            np.add.at(belief, self._parents[level], message)
 
         if_parent_off, if_parent_on = _logistic(belief), _logistic(belief + coupling)
-        own, parent = if_parent_off.copy(), np.zeros(len(belief))
+        own, parent = if_parent_on.copy(), np.ones(len(belief))
         for level in self._levels:
             parent[level] = own[self._parents[level]]
-            own[level] += parent[level] * (if_parent_on[level] - if_parent_off[level])
-        return np.column_stack([own, parent, parent * if_parent_on])
+            own[level] -= (1 - parent[level]) * (if_parent_on[level] - if_parent_off[level])
+        return np.column_stack([own, parent * if_parent_on])
 
     def fit(self, states: np.ndarray, steps: int = 200, penalty: float = 1e-5) -> np.ndarray:
         """The weights under which the given states are likeliest, found by Adam."""
-        parent = np.zeros(len(states))
+        parent = np.ones(len(states))
         for level in self._levels:
             parent[level] = states[self._parents[level]]
-        observed = np.column_stack([states, parent, states * parent])
-        weights, drift, scale = np.zeros((3, self.features.shape[1], 3))
+        observed = np.column_stack([states, states * parent])
+        weights, drift, scale = np.zeros((3, self.features.shape[1], 2))
         for step in range(1, steps + 1):
             surprise = self.marginals(weights) - observed
             gradient = self.features.T @ surprise / len(states) + penalty * weights

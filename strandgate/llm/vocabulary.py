@@ -17,7 +17,7 @@ _NORMALISATION = [
     {"type": "Lowercase"},
 ]
 # Printable Latin characters, on whose case and class all versions of Unicode agree.
-_BEYOND_LATIN = regex.compile(r"[^!-~\xa1-ɏ]")
+_BEYOND_LATIN = regex.compile(r"[^!-~\xa1-\u024f]")
 
 _NO_MERGE = 1 << 30
 _LONGEST_IN_LOCKSTEP = 64
