@@ -15,6 +15,7 @@ from strandgate.plans import loads, local_folder, patching, pending, schedule, s
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import conflict_holders
 from strandgate.queries import all_queries
+from strandgate.rules import RuleProfile
 from strandgate.runtime import start_session
 from strandgate.scaling.joins import union_all
 from strandgate.sources import resource_files
@@ -22,7 +23,7 @@ from strandgate.sources.catalog_json import load_search_results
 from strandgate.sources.folder import list_folder, single_file
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
-from strandgate.streaming import arrivals, edits, lines
+from strandgate.streaming import arrivals, edits, landing, lines
 
 _RESOURCE_READERS = {
     "chrom_sizes": resource_files.read_chrom_sizes,
@@ -42,8 +43,9 @@ class Commands:
         self.resources = Resources(
             self.inputs,
             genome_store=Output(self.spark, options.genomes) if options.genomes else None,
-            own_schemas={path: json.loads(Path(path).read_text()) for path in options.schema_file},
+            own_schemas={path: _read_json(path) for path in options.schema_file},
             decode_binaries=options.decode_binaries,
+            profile=RuleProfile.from_json(_read_json(options.rules) if options.rules else {}),
         )
 
     @property
@@ -168,6 +170,13 @@ class Commands:
                     arriving("staged_lines"), inputs["staged_files"], inputs["chrom_sizes"], output
                 )
 
+    def landing(self) -> None:
+        """Judge the files that are new or changed in a folder since the job last ran."""
+        progress = Output(self.spark, self.options.progress or f"{self.output.location}/_progress")
+        landing.validate_landed(
+            self.options.folder, self.inputs["file_catalog"], self.resources, progress, self.output
+        )
+
     def query(self) -> None:
         """Publish the result of a named check or report."""
         name = self.options.name
@@ -185,6 +194,10 @@ class Commands:
                 rows.write.parquet(f"{self.output.location}/{table}.parquet")
 
 
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -197,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder to publish the results in")
     add("--genomes", help="folder that keeps prepared genomes between runs")
     add("--schema-file", action="append", default=[], help="own table schema, named by its path")
+    add("--rules", help="JSON file with rules that differ from the archive's")
     add("--decode-binaries", action="store_true", help="look inside CRAM, bigBed and bigWig files")
 
     parser = argparse.ArgumentParser(prog="strandgate", description=__doc__)
@@ -253,6 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=("validation", "duplicates", "arrivals", "catalog", "fastq", "intervals"))
     add("--files-per-batch", type=int)
 
+    add = command(Commands.landing).add_argument
+    add("folder")
+    add("--progress", help="folder that records the files taken up; inside the output by default")
+
     query = command(Commands.query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

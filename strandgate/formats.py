@@ -14,6 +14,7 @@ GZIPPED_FORMATS = tuple(
 )
 # Formats that may come either way. Any format in neither list must not be gzipped.
 GZIP_OPTIONAL_FORMATS = ("cram", "crai")
+GZIP_POLICY = dict.fromkeys(GZIPPED_FORMATS, True) | dict.fromkeys(GZIP_OPTIONAL_FORMATS)
 
 ALIGNMENT_FORMATS = ("bam", "cram")
 TABULAR_FORMATS = ("tsv", "csv")

@@ -1,4 +1,4 @@
-"""CRAM files: a sound container, the right reference file, slices in order, and the read count."""
+"""What the containers of CRAM files prove. Their records are not decoded."""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +6,7 @@ from strandgate.functions.sql import exprs
 from strandgate.functions.text import without_cr
 from strandgate.operators import alignments
 from strandgate.operators.genome import Genome
-from strandgate.operators.integrity import named_paths
+from strandgate.operators.integrity import named_objects
 from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.cram import cram_parts
@@ -18,8 +18,7 @@ _SEVERAL_TARGETS = -2
 
 def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
     """Length and MD5 of the sequences in the targets' reference files, each file read once."""
-    named = named_paths(targets.selectExpr("reference_path AS object_path"))
-    files = named.join(objects, "object_path")
+    files = named_objects(targets.selectExpr("reference_path AS object_path"), objects)
     runs = unpack_as(files, "text").runs
     lines = split_lines(runs.selectExpr("object_path AS assembly", "first_no", "text"))
     genome = Genome.from_lines(lines.withColumn("line_text", *exprs(without_cr("line_text"))))
@@ -29,43 +28,52 @@ def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
     return Lookup.computed(sequences, "reference_path", "chrom")
 
 
-def _foreign_targets(targets: DataFrame, slices: DataFrame, objects: DataFrame) -> DataFrame:
-    """The targets that differ from the reference file, or that have reads and aren't in it."""
+def _doubtful_targets(targets: DataFrame, slices: DataFrame, objects: DataFrame) -> DataFrame:
+    """The targets that are ``foreign`` to the reference file, and those merely ``absent`` from it.
+
+    A target is foreign if it differs from the reference's sequence, or is absent and has a slice.
+    """
     used = slices.selectExpr("file_id", "ref_id", "true AS is_used").distinct()
+    is_foreign = """(is_used AND sequence_length IS NULL) OR lower(target_md5) <> sequence_md5
+        OR try_cast(target_length AS BIGINT) <> sequence_length"""
     return (
         _reference_sequences(targets, objects)
         .join(targets.join(used, ["file_id", "ref_id"], "left"), "file_id", "left")
-        .where(
-            """(is_used AND sequence_length IS NULL) OR lower(target_md5) <> sequence_md5
-            OR try_cast(target_length AS BIGINT) <> sequence_length"""
+        .selectExpr(
+            "file_id",
+            f"IF({is_foreign}, chrom, NULL) AS foreign",
+            "IF(sequence_length IS NULL, chrom, NULL) AS absent",
         )
-        .select("file_id", "chrom")
     )
 
 
-def check_files(crams: DataFrame, objects: DataFrame) -> DataFrame:
+def check_containers(crams: DataFrame, objects: DataFrame) -> DataFrame:
     """An outcome for each of ``crams``: objects with a file_id and their reference_path.
 
-    It is 'invalid', 'wrong reference', 'not sorted' or, with a read_count, 'sorted'. Order is
-    judged by where slices start; slices over several targets state no start and are left out.
+    'invalid', 'wrong reference' and 'not sorted' are proven faults and have a message; the last
+    means that slices start out of order. 'reference unproven' means that the reference lacks a
+    target which a slice over several targets may use. Otherwise the file has a 'sound container'.
+    Nothing here can prove that records are sorted, and ``declared_reads`` is only what the slice
+    headers claim.
     """
     parts = scratch_table(cram_parts(crams.selectExpr("*", "'cram' AS file_format")), "part")
     files, slices, targets = (parts.where(f"part = '{p}'") for p in ("file", "slice", "target"))
     order = alignments.check_files(files, slices.where(f"ref_id <> {_SEVERAL_TARGETS}"))
     findings = [
-        files.select("file_id", "problem", "chrom"),
-        slices.select("file_id", "records"),
+        files.selectExpr("file_id", "problem", "chrom AS foreign", "chrom AS absent"),
+        slices.selectExpr("file_id", "records", f"ref_id = {_SEVERAL_TARGETS} AS is_mixed"),
         order.select("file_id", "message"),
     ]
     if not targets.isEmpty():
-        findings.append(_foreign_targets(targets, slices, objects))
+        findings.append(_doubtful_targets(targets, slices, objects))
     first = """CASE
         WHEN min(problem) IS NOT NULL
             THEN array('invalid', concat('file is not a valid cram file: ', min(problem)))
-        WHEN min(chrom) IS NOT NULL
-            THEN array('wrong reference', concat(min(chrom), ' differs from the reference file'))
+        WHEN min(foreign) IS NOT NULL
+            THEN array('wrong reference', concat(min(foreign), ' differs from the reference file'))
         WHEN min(message) IS NOT NULL THEN array('not sorted', min(message))
-        ELSE array('sorted', NULL)
+        WHEN any(is_mixed) AND min(absent) IS NOT NULL THEN array('reference unproven', NULL)
+        ELSE array('sound container', NULL)
     END"""
     return (
         union_all(*findings)
@@ -74,7 +82,7 @@ def check_files(crams: DataFrame, objects: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "first[0] AS outcome",
-            "IF(first[0] = 'sorted', records, NULL) AS read_count",
+            "IF(first[0] = 'invalid', NULL, records) AS declared_reads",
             "first[1] AS message",
         )
     )

@@ -1,5 +1,7 @@
 """FASTA files: their records, and the rules on the first line, identifiers and alphabet."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs, literal, matches
@@ -85,11 +87,12 @@ def errors(files: FileSet) -> DataFrame:
     )
 
 
-def check_files(files: FileSet) -> DataFrame:
+def check_files(files: FileSet, own_messages: Mapping[int, str] | None = None) -> DataFrame:
     """A verdict per FASTA file, with the code, line and message of its first error."""
+    wording = {code: text for code, (_, text) in CODES.items()} | dict(own_messages or {})
     earliest = "min(struct(line_no, error_code)) AS first"
     first = errors(files).groupBy("file_id").agg(*exprs(earliest))
-    messages = " ".join(f"WHEN {code} THEN {literal(text)}" for code, (_, text) in CODES.items())
+    messages = " ".join(f"WHEN {code} THEN {literal(text)}" for code, text in wording.items())
     return (
         files.files.where(_IS_FASTA)
         .join(first, "file_id", "left")

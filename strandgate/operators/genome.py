@@ -148,12 +148,6 @@ class Genome:
             "*", "substring(chunk, piece_offset + 1, length(piece)) AS genome_piece"
         ).drop("chunk", "chunk_no", "piece_offset")
 
-    def index(self, chrom_sizes: DataFrame) -> DataFrame:
-        """The sequences with their MD5, and whether ``chrom_sizes`` has the same length."""
-        compared = self.with_checksums().join(chrom_sizes, ["assembly", "chrom"], "left")
-        agrees = "chrom_size <=> sequence_length AS size_agrees"
-        return compared.selectExpr(*self.sequences.columns, "sequence_md5", agrees)
-
     def with_checksums(self) -> DataFrame:
         """The sequences with the sequence_md5 of their upper-cased bases.
 

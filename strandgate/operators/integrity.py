@@ -1,14 +1,17 @@
 """The checks that apply to every upload: size, gzip policy, checksum and repeated content."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strandgate import formats
-from strandgate.functions.sql import exprs, one_of
+from strandgate.functions.sql import case, exprs, literal, one_of
 from strandgate.functions.text import or_none, storage_path
 from strandgate.operators.catalog import IS_LIVE, IS_PENDING
+from strandgate.runtime import materialize
 from strandgate.scaling.joins import Lookup, salted_join, union_all
 from strandgate.sources.objects import checksums
+from strandgate.sources.requested import requested_objects
 
 MD5_ERROR = f"""IF(md5sum <=> calculated_md5sum, NULL, concat(
     'original md5sum ', {or_none('md5sum')},
@@ -18,26 +21,30 @@ MD5_ERROR = f"""IF(md5sum <=> calculated_md5sum, NULL, concat(
 STOPPING_ERRORS = ("file_size", "file_content_error")
 IS_READABLE = "(file_size > 0 AND gzip_state <> 'broken')"
 
+GzipPolicy = Mapping[str, bool | None]
+
 
-def _gzip_error(is_gzipped: str) -> str:
-    must_be = one_of("file_format", formats.GZIPPED_FORMATS)
-    return f"""CASE
-        WHEN {one_of('file_format', formats.GZIP_OPTIONAL_FORMATS)} THEN NULL
-        WHEN {must_be} AND NOT {is_gzipped} THEN concat(file_format, ' file should be gzipped')
-        WHEN NOT {must_be} AND {is_gzipped} THEN concat(file_format, ' file should not be gzipped')
-    END"""
+def _gzip_error(is_gzipped: str, policy: GzipPolicy = formats.GZIP_POLICY) -> str:
+    stated = case("file_format", {name: literal(must) for name, must in policy.items()})
+    must_be = f"IF(NOT {one_of('file_format', policy)}, false, {stated})"
+    return f"""IF({must_be} <> {is_gzipped},
+        concat(file_format, ' file should ', IF({is_gzipped}, 'not ', ''), 'be gzipped'), NULL)"""
 
 
-# The message of each error key, null where the check passes, over the columns that
-# ``with_checksums`` and ``with_content_conflicts`` add to an entry.
-INTEGRITY_ERRORS = {
-    "file_size": "IF(file_size = 0, 'file has zero size', NULL)",
-    "gzip": f"""IF(file_size > 0, {_gzip_error("(gzip_state <> 'plain')")}, NULL)""",
-    "md5sum": f"IF(file_size > 0, {MD5_ERROR}, NULL)",
-    "content_md5sum_error": "conflict",
-    "file_content_error": """IF(gzip_state = 'broken',
-        'EOFError: Compressed file ended before the end-of-stream marker was reached', NULL)""",
-}
+def error_messages(gzip_policy: GzipPolicy = formats.GZIP_POLICY) -> dict[str, str]:
+    """The message of each error key, null where the check passes.
+
+    They are over the columns that ``with_checksums`` and ``with_content_conflicts`` add.
+    """
+    gzip_error = _gzip_error("(gzip_state <> 'plain')", gzip_policy)
+    return {
+        "file_size": "IF(file_size = 0, 'file has zero size', NULL)",
+        "gzip": f"IF(file_size > 0, {gzip_error}, NULL)",
+        "md5sum": f"IF(file_size > 0, {MD5_ERROR}, NULL)",
+        "content_md5sum_error": "conflict",
+        "file_content_error": """IF(gzip_state = 'broken',
+            'EOFError: Compressed file ended before the end-of-stream marker was reached', NULL)""",
+    }
 
 
 def _with_stored(catalog: DataFrame, objects: DataFrame, fact: str) -> DataFrame:
@@ -94,20 +101,14 @@ def reconcile_storage(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def named_paths(entries: DataFrame) -> Lookup:
-    """The distinct object paths of some entries."""
-    return Lookup.computed(entries.select("object_path").distinct(), "object_path")
+def named_objects(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The objects whose path some entry has, each once."""
+    return requested_objects(objects, materialize(entries.select("object_path").distinct()))
 
 
 def with_checksums(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """The work items whose object is stored, with its computed size and checksums.
-
-    Bytes are never shuffled. If the paths are too many to broadcast, all objects are hashed.
-    """
-    named, objects = named_paths(entries), objects.drop("modified_at")
-    if named.is_small:
-        objects = named.join(objects, "object_path")
-    computed = Lookup.computed(checksums(objects), "object_path")
+    """The work items whose object is stored, with its computed size and checksums."""
+    computed = Lookup.computed(checksums(named_objects(entries, objects)), "object_path")
     return computed.join(entries.drop("content_md5sum", "file_size"), "uuid")
 
 
@@ -123,51 +124,39 @@ def _recorded(catalog: DataFrame) -> DataFrame:
     )
 
 
+def holder_names(entries: DataFrame, catalog: DataFrame) -> Lookup:
+    """The sorted accessions of the ``content_holders``, as one list of ``names`` per content."""
+    per_content = content_holders(entries, catalog).groupBy("content_md5sum")
+    names = per_content.agg(*exprs("sort_array(collect_list(accession)) AS names"))
+    return Lookup.computed(names, "content_md5sum")
+
+
 def with_content_conflicts(
-    entries: DataFrame, catalog: DataFrame, most_named: int | None = None
+    entries: DataFrame, catalog: DataFrame, holders: Lookup | None = None
 ) -> DataFrame:
     """Add rival_count, the other live entries on record for the same content, and a message.
 
-    The message (``conflict``) names all rivals, and so for content held by very many entries
-    the messages grow with the square of their number. With ``most_named`` a message names that
-    many and counts the others, whom ``content_holders`` lists.
+    The message (``conflict``) names all rivals. Their list is built once per content, unless it is
+    given as ``holders``, and is attached in the last step, so no shuffle carries it per entry.
     """
-    holders = content_holders(entries, catalog)
-    names = "sort_array(collect_list(accession)) AS names"
-    if most_named is None:
-        groups = holders.groupBy("content_md5sum").agg(*exprs(names, "count(*) AS count"))
-        named = "names"
-    else:
-        rank = "row_number() OVER (PARTITION BY content_md5sum ORDER BY accession) AS rank"
-        first = holders.selectExpr("*", rank).where(f"rank <= {most_named + 1}")
-        groups = first.groupBy("content_md5sum").agg(*exprs(names))
-        groups = groups.join(_recorded(catalog).groupBy("content_md5sum").count(), "content_md5sum")
-        named = f"slice(names, 1, {most_named})"
     own = _recorded(catalog).withColumnRenamed("accession", "own_name")
     return (
-        Lookup.computed(groups, "content_md5sum")
+        (holders or holder_names(entries, catalog))
         .join(entries.join(own, ["uuid", "content_md5sum"], "left"), "uuid", "left")
-        .withColumns(
-            {
-                "rival_count": F.expr("nvl(count, 0) - nvl2(own_name, 1, 0)"),
-                "names": F.expr("nvl2(own_name, array_remove(names, own_name), names)"),
-            }
-        )
+        .selectExpr("*", "nvl2(own_name, array_remove(names, own_name), names) AS rivals")
         .selectExpr(
             *entries.columns,
-            "rival_count",
-            f"""IF(rival_count = 0, NULL, concat(
-                'content md5sum ', content_md5sum,
-                ' conflicts with content md5sum of existing file(s): ', array_join({named}, ', '),
-                nvl(concat(' and ', nullif(rival_count - size({named}), 0), ' more'), '')
-            )) AS conflict""",
+            "bigint(nvl(array_size(rivals), 0)) AS rival_count",
+            """IF(array_size(rivals) > 0, concat('content md5sum ', content_md5sum,
+                ' conflicts with content md5sum of existing file(s): ', array_join(rivals, ', ')
+            ), NULL) AS conflict""",
         )
     )
 
 
 def integrity_errors(entries: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per work item and failed check of ``INTEGRITY_ERRORS``."""
-    pairs = ", ".join(f"'{key}', {message}" for key, message in INTEGRITY_ERRORS.items())
+    """One row per work item and failed check of ``error_messages``."""
+    pairs = ", ".join(f"'{key}', {message}" for key, message in error_messages().items())
     return (
         with_content_conflicts(with_checksums(entries, objects), catalog)
         .selectExpr("uuid", f"explode(map({pairs})) AS (error_key, message)")

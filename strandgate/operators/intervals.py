@@ -4,7 +4,7 @@ Each layout becomes a set of (field_number, error_type) rules that travels with
 lines, so all layouts are judged by one expression in one pass.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +46,7 @@ END"""
 
 
 def _is_pair(file_format: str, format_type: str | None) -> str:
-    return f"(file_format_type <=> {literal(format_type)} AND file_format = '{file_format}')"
-
-
-HAS_LAYOUT = any_of(_is_pair(*pair) for pair in formats.INTERVAL_LAYOUTS)
-_HAS_ASSEMBLY = f"({one_of('assembly', formats.ASSEMBLIES)} IS TRUE)"
+    return f"(file_format_type <=> {literal(format_type)} AND file_format = {literal(file_format)})"
 
 
 def _rules_of(layout: IntervalLayout) -> set[tuple[int, str]]:
@@ -61,8 +57,27 @@ def _rules_of(layout: IntervalLayout) -> set[tuple[int, str]]:
     }
 
 
-# The rules of all layouts in reporting order. A set of them is a mask with one bit for each.
-_RULES = sorted(set().union(*map(_rules_of, formats.INTERVAL_LAYOUTS.values())))
+class Accepted:
+    """The assemblies and layouts that a file may declare, by default those of the archive.
+
+    ``rules`` are those of all layouts in reporting order; a set of them is a mask of one bit each.
+    """
+
+    def __init__(
+        self,
+        assemblies: Sequence[str] = formats.ASSEMBLIES,
+        layouts: Mapping[tuple[str, str | None], IntervalLayout] = formats.INTERVAL_LAYOUTS,
+    ):
+        self.assemblies, self.layouts = assemblies, layouts
+        self.has_assembly = f"({one_of('assembly', assemblies)} IS TRUE)"
+        self.has_layout = any_of(_is_pair(*pair) for pair in layouts)
+        self.rules = sorted(set().union(*map(_rules_of, layouts.values())))
+        if len(self.rules) > 62:
+            raise ValueError("all layouts together may have at most 62 different field rules")
+
+
+_STANDARD = Accepted()
+HAS_LAYOUT = _STANDARD.has_layout
 
 
 def _is_broken(field: int, error_type: str) -> str:
@@ -79,26 +94,26 @@ def _is_broken(field: int, error_type: str) -> str:
     }[error_type]
 
 
-def _layout_struct(layout: IntervalLayout) -> str:
+def _layout_struct(layout: IntervalLayout, rules: list[tuple[int, str]]) -> str:
     return f"""named_struct(
         'tabs_only', {layout.tabs_only},
         'standard', {layout.standard},
         'fields', {layout.standard + (layout.extra or 0)},
         'open_ended', {layout.extra is None},
         'signal_field', int({literal(min(layout.numbers, default=None))}),
-        'rules', {sum(1 << _RULES.index(rule) for rule in _rules_of(layout))}L)"""
+        'rules', {sum(1 << rules.index(rule) for rule in _rules_of(layout))}L)"""
 
 
-def _split(files: FileSet) -> DataFrame:
+def _split(files: FileSet, accepted: Accepted = _STANDARD) -> DataFrame:
     """The data lines of the files with an allowed layout, whatever their assembly."""
     layouts = " ".join(
-        f"WHEN {_is_pair(*pair)} THEN {_layout_struct(layout)}"
-        for pair, layout in formats.INTERVAL_LAYOUTS.items()
+        f"WHEN {_is_pair(*pair)} THEN {_layout_struct(layout, accepted.rules)}"
+        for pair, layout in accepted.layouts.items()
     )
     cells = r"""IF(layout.tabs_only, split(text, '\t'),
         array_remove(split(replace(text, ' ', '\t'), '\t'), ''))"""
     return (
-        files.where(HAS_LAYOUT)
+        files.where(accepted.has_layout)
         .lines("assembly", f"CASE {layouts} END AS layout")
         .selectExpr("*", f"{once(without_cr('line_text'))} AS text")
         .where(r"NOT startswith(text, '#') AND trim(LEADING ' \t' FROM text) <> ''")
@@ -116,25 +131,30 @@ def _split(files: FileSet) -> DataFrame:
 
 def rows(files: FileSet) -> DataFrame:
     """The cells of each data line, and whether their number fits the file's layout."""
-    return _split(files.where(_HAS_ASSEMBLY)).select("file_id", "line_no", "cells", "count_ok")
+    split = _split(files.where(_STANDARD.has_assembly))
+    return split.select("file_id", "line_no", "cells", "count_ok")
 
 
 def judged_rows(
-    files: FileSet, chrom_sizes: DataFrame | None, error_types: Collection[str] = ALL_ERRORS
+    files: FileSet,
+    chrom_sizes: DataFrame | None,
+    error_types: Collection[str] = ALL_ERRORS,
+    accepted: Accepted = _STANDARD,
 ) -> DataFrame:
     """Each data line with its ``faults``: the broken rules, by field and then by type."""
-    split = _split(files.where(_HAS_ASSEMBLY))
+    split = _split(files.where(accepted.has_assembly), accepted)
     if chrom_sizes is not None:
         split = Lookup(chrom_sizes, "assembly", "chrom").join(split, "file_id, line_no", "left")
     if "field_count" not in error_types:
         split = split.where("count_ok")
     broken = " | ".join(
         f"IF(layout.rules & {1 << bit} > 0 AND {_is_broken(*rule)}, {1 << bit}L, 0)"
-        for bit, rule in enumerate(_RULES)
+        for bit, rule in enumerate(accepted.rules)
         if rule[1] in error_types
     )
-    mask = f"IF(count_ok, {broken}, {1 << len(_RULES)}L)"
-    listed = ", ".join(f"({literal(n)}, '{kind}')" for n, kind in [*_RULES, (None, "field_count")])
+    mask = f"IF(count_ok, {broken}, {1 << len(accepted.rules)}L)"
+    reported = [*accepted.rules, (None, "field_count")]
+    listed = ", ".join(f"({literal(field)}, '{kind}')" for field, kind in reported)
     rules = f"CAST(array({listed}) AS ARRAY<STRUCT<field_number: INT, error_type: STRING>>)"
     return split.selectExpr("*", f"{once(mask)} AS broken").selectExpr(
         "*",
@@ -162,21 +182,24 @@ def errors(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
     return _each_fault(judged_rows(files, chrom_sizes))
 
 
-def bad_lines(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
+def bad_lines(files: FileSet, chrom_sizes: DataFrame, accepted: Accepted = _STANDARD) -> DataFrame:
     """One row per faulty line, with its first fault and the reason in words."""
     return (
-        judged_rows(files, chrom_sizes)
+        judged_rows(files, chrom_sizes, accepted=accepted)
         .where("broken > 0")
         .selectExpr("*", "faults[0] AS rule")
         .selectExpr("file_id", "line_no", "rule.*", "line_text", f"{_REASON} AS reason")
     )
 
 
-def check_files(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
+def check_files(
+    files: FileSet, chrom_sizes: DataFrame, accepted: Accepted = _STANDARD
+) -> DataFrame:
     """A verdict per interval file: a fault of its arguments, or else that of its first bad line."""
     files = files.where(one_of("file_format", formats.INTERVAL_FORMATS))
+    has_assembly, has_layout = accepted.has_assembly, accepted.has_layout
     found = (
-        bad_lines(files, chrom_sizes)
+        bad_lines(files, chrom_sizes, accepted)
         .groupBy("file_id")
         .agg(
             *exprs(
@@ -187,16 +210,16 @@ def check_files(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
     )
     return files.files.join(found, "file_id", "left").selectExpr(
         "file_id",
-        f"{_HAS_ASSEMBLY} AND {HAS_LAYOUT} AND first IS NULL AS valid",
-        f"""CASE WHEN NOT {_HAS_ASSEMBLY} THEN 'assembly' WHEN NOT {HAS_LAYOUT} THEN 'format_type'
+        f"{has_assembly} AND {has_layout} AND first IS NULL AS valid",
+        f"""CASE WHEN NOT {has_assembly} THEN 'assembly' WHEN NOT {has_layout} THEN 'format_type'
             ELSE first.error_type END AS error_type""",
         "first.line_no AS error_line",
-        f"IF({_HAS_ASSEMBLY} AND {HAS_LAYOUT}, nvl(bad_lines, 0), NULL) AS bad_lines",
+        f"IF({has_assembly} AND {has_layout}, nvl(bad_lines, 0), NULL) AS bad_lines",
         f"""CASE
-            WHEN NOT {_HAS_ASSEMBLY} THEN concat({or_none('assembly')},
+            WHEN NOT {has_assembly} THEN concat({or_none('assembly')},
                 ' is not a valid assembly. Valid assemblies: ',
-                {literal(str(list(formats.ASSEMBLIES)))})
-            WHEN NOT {HAS_LAYOUT} THEN concat('file_format: ', file_format,
+                {literal(str(list(accepted.assemblies)))})
+            WHEN NOT {has_layout} THEN concat('file_format: ', file_format,
                 ' file_format_type: ', {or_none('file_format_type')}, ' combination not allowed.')
             ELSE concat('Error [file=', file_path, ', line=', first.line_no, ']: ', first.reason,
                 ' [', {without_cr('first.line_text')}, ']')

@@ -1,4 +1,4 @@
-"""The wider rules of the sequencing-spec standard: how modalities, regions and reads must agree.
+"""Further rules for sequencing specs: how modalities, regions and reads must agree.
 
 Every rule is a filter, join or aggregation over the flattened documents.
 """
@@ -88,8 +88,9 @@ def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
             f"'seqspec_version must be {REQUIRED_VERSION}'",
             whole,
         ),
+        _findings(readable.where("misfit IS NOT NULL"), "well_typed", "misfit", whole),
         _findings(
-            readable.where("modalities IS NULL"),
+            readable.where("modalities IS NULL AND misfit IS NULL"),
             "modalities_given",
             "'no modalities are listed'",
             whole,

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 
 from strandgate import formats
-from strandgate.functions.sql import exprs
+from strandgate.functions.sql import case, exprs
 from strandgate.functions.text import base_name, or_none
 from strandgate.runtime import materialize
 from strandgate.scaling.joins import salted_join, union_all
-from strandgate.sources.filesets import FileSet
+from strandgate.sources.filesets import FileSet, RoutedFiles
 from strandgate.sources.spec_documents import read_specs
 
 REQUIRED_VERSION = "0.3.0"
+WRONG_VERSION = "The seqspec file version is "
+
+# How the catalog's clients know each rule: the name of its check and the object at fault.
+_REPORTED_AS = {
+    "sequence_length": "array('check_sequence_lengths', 'region')",
+    "onlist_exists": "array('check_onlist_files_exist', 'onlist')",
+}
 
 
 class Specs:
@@ -28,11 +35,24 @@ class Specs:
             .selectExpr(
                 "file_id",
                 "nvl2(kind, problem, 'the document is empty') AS problem",
+                "misfit",
                 "version",
                 "modalities",
             )
         )
 
+    @classmethod
+    def of_documents(cls, documents: DataFrame) -> "Specs":
+        """Specs that come whole, as document_id, validate_onlist_files and document_text."""
+        whole = documents.selectExpr(
+            "document_id AS file_id",
+            f"'{formats.SPEC_CONTENT_TYPE}' AS content_type",
+            "validate_onlist_files",
+            "1L AS line_no",
+            "document_text AS line_text",
+        )
+        return cls(RoutedFiles(whole, whole))
+
 
 def regions(specs: Specs) -> DataFrame:
     """One row per region of each readable document, at any depth."""
@@ -66,12 +86,16 @@ def length_errors(specs: Specs) -> DataFrame:
     )
 
 
+def absent_files(rows: DataFrame, filename: str, known_paths: DataFrame) -> DataFrame:
+    """The rows whose column ``filename`` is not the name of any file in ``known_paths``."""
+    known = known_paths.toDF("path").selectExpr(f"{base_name('path')} AS {filename}")
+    return salted_join(rows, known.distinct(), [filename], "file_id, path", "anti")
+
+
 def onlist_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
     """The regions whose barcode list is not the name of any file in ``known_paths``."""
-    known = known_paths.toDF("path").selectExpr(f"{base_name('path')} AS onlist_filename")
     wanted = specs.regions.where("validate_onlist_files AND onlist_filename IS NOT NULL")
-    absent = salted_join(wanted, known.distinct(), ["onlist_filename"], "file_id, path", "anti")
-    return absent.selectExpr(
+    return absent_files(wanted, "onlist_filename", known_paths).selectExpr(
         "file_id",
         "'onlist_exists' AS rule_name",
         "path",
@@ -80,11 +104,17 @@ def onlist_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
 
 
 def check_files(specs: Specs, known_paths: DataFrame) -> DataFrame:
-    """An outcome per document, its rule errors as ``messages``, and a ``detail`` if it fails."""
+    """An outcome per document, its rule errors as ``messages``, and a ``detail`` if it fails.
+
+    The detail of rule errors is a JSON list of error_type, error_message and error_object.
+    """
+    names = case("error.rule_name", _REPORTED_AS)
+    reported = f"""struct({names}[0] AS error_type, error.message AS error_message,
+        {names}[1] AS error_object)"""
     found = (
         union_all(length_errors(specs), onlist_errors(specs, known_paths))
         .groupBy("file_id")
-        .agg(*exprs("sort_array(collect_list(message)) AS broken"))
+        .agg(*exprs("sort_array(collect_list(struct(message, rule_name))) AS broken"))
     )
     return (
         specs.documents.join(found, "file_id", "left")
@@ -100,12 +130,12 @@ def check_files(specs: Specs, known_paths: DataFrame) -> DataFrame:
         .selectExpr(
             "file_id",
             "outcome",
-            "IF(outcome = 'rule errors', broken, array()) AS messages",
+            "IF(outcome = 'rule errors', broken.message, array()) AS messages",
             f"""CASE outcome
                 WHEN 'unreadable' THEN problem
-                WHEN 'wrong version' THEN concat('The seqspec file version is ',
+                WHEN 'wrong version' THEN concat('{WRONG_VERSION}',
                     {or_none('version')}, ', while version {REQUIRED_VERSION} is required.')
-                WHEN 'rule errors' THEN array_join(broken, '; ')
+                WHEN 'rule errors' THEN to_json(transform(broken, error -> {reported}))
             END AS detail""",
         )
     )

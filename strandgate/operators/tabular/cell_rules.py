@@ -163,9 +163,9 @@ def unique_errors(tables: Tables) -> DataFrame:
 
 def targeting_errors(tables: Tables) -> DataFrame:
     """The ``TARGETING_FIELDS`` that targeting guides leave without a usable value."""
-    guides = tables.rows(
-        having_field="field.name = 'targeting'", skip=f"NOT is_guides OR {tables.has_clean_cells}"
-    )
+    # Under a short header even a faultless cell has no label, and so doesn't count as filled in.
+    needs_no_look = f"NOT is_guides OR (width >= size(fields) AND {tables.has_clean_cells})"
+    guides = tables.rows(having_field="field.name = 'targeting'", skip=needs_no_look)
     return (
         judge_cells(with_targeting(guides), last="size(fields)")
         .where(LACKS_TARGET)

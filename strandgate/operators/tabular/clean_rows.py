@@ -14,6 +14,7 @@ from strandgate.functions.cells import FALSE_TEXTS, TRUE_TEXTS, UNSIGNED_NUMBER
 from strandgate.functions.sql import case, matches
 
 _NOTHING = "(?!)"
+_GROUP_SIZE = 16
 # Texts that are written the same way in a csv line, a tsv line and a JSON string.
 _PLAIN_TEXT = re.compile(r'[^,"\\\x00-\x1f]*')
 
@@ -39,14 +40,25 @@ def has_even_shape(line: str) -> str:
 
 def _row(schema: Row, delimiter: str) -> str:
     def cells(is_targeting: bool) -> str:
-        return delimiter.join(
-            _cell(field, schema.missing_values, delimiter, is_targeting) for field in schema.fields
-        )
+        missing = schema.missing_values
+        return _in_turn([_cell(f, missing, delimiter, is_targeting) for f in schema.fields], delimiter)
 
     not_blank = f'(?=[{delimiter}"]*+[^{delimiter}"])'
     return not_blank + _any_of(dict.fromkeys([cells(True), cells(False)]))
 
 
+def _in_turn(cells: list[str], delimiter: str) -> str:
+    """The cells one after another, in nested atomic groups.
+
+    Java's matcher recurses for each part of a sequence but returns from an atomic group, so its
+    stack grows only with the logarithm of the number of cells.
+    """
+    while len(cells) > _GROUP_SIZE:
+        groups = (cells[start : start + _GROUP_SIZE] for start in range(0, len(cells), _GROUP_SIZE))
+        cells = [f"(?>{delimiter.join(group)}(?![^{delimiter}]))" for group in groups]
+    return delimiter.join(cells)
+
+
 def _cell(field: Row, missing_values: list[str], delimiter: str, is_targeting: bool) -> str:
     if {field.maximum, field.min_length, field.max_length, field.pattern} != {None}:
         return _NOTHING

@@ -67,9 +67,21 @@ def inferred_types(tables: Tables) -> DataFrame:
     )
 
 
-def misfits(values: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The values that don't fit the type inferred for their column. ``values`` is read twice."""
-    impure = _column_types(values).where("misfit_count > 0").select(*_COLUMN_KEY, "inferred_type")
+def surplus_values(tables: Tables) -> DataFrame:
+    """The values under labels beyond the declared fields."""
+    wider = tables.rows(skip="fields IS NULL OR width <= size(fields)")
+    return _values(wider, "size(fields) + 1")
+
+
+def misfits(
+    values: DataFrame, labels: DataFrame | None = None, further: DataFrame | None = None
+) -> DataFrame:
+    """The values that don't fit the type inferred for their column. ``values`` is read twice.
+
+    ``further`` values count towards the types but are not judged.
+    """
+    counted = values if further is None else further.unionByName(values.select(further.columns))
+    impure = _column_types(counted).where("misfit_count > 0").select(*_COLUMN_KEY, "inferred_type")
     if labels is not None:
         impure = impure.join(labels, _COLUMN_KEY)
     return (
@@ -81,6 +93,5 @@ def misfits(values: DataFrame, labels: DataFrame | None = None) -> DataFrame:
 
 def extra_column_errors(tables: Tables) -> DataFrame:
     """The values in columns beyond the declared ones that don't fit their column's type."""
-    wider = tables.rows(skip="fields IS NULL OR width <= size(fields)")
-    values = materialize(_values(wider, "size(fields) + 1"))
+    values = materialize(surplus_values(tables))
     return misfits(values, _labels(tables)).select(*CELL_KEY, "label", "inferred_type", "cell")

@@ -58,6 +58,7 @@ class Tables:
             f"IF(max_errors >= 1, max_errors, {DEFAULT_ERROR_LIMIT}) AS error_limit",
         )
         self._file_set = files
+        self._in_range = "true"
         self.files = files.files.selectExpr("file_id", *per_file)
         (self._first_lines, self._starts), (self.schemas, self._known_schemas) = concurrently(
             self.files.sparkSession, self._find_headers, lambda: _open_schemas(table_schemas)
@@ -93,6 +94,24 @@ class Tables:
         other._starts = _starts_of(other._first_lines)
         return other
 
+    def longer_than(self, lines: int) -> "Tables | None":
+        """The same tables, with rows only from those of more lines; None if there are none."""
+        long = self._first_lines.where(f"lines > {lines}")
+        if long.isEmpty():
+            return None
+        other = copy(self)
+        other._starts = _starts_of(long)
+        return other
+
+    def parted_after(self, last_rows: DataFrame) -> tuple["Tables", "Tables"]:
+        """The same tables twice: with the rows up to a file's ``last_row``, and with the others."""
+        early, late = copy(self), copy(self)
+        marked = self._starts.table.join(last_rows, "file_id", "left")
+        early._starts = Lookup.computed(marked, "file_id")
+        late._starts = early._starts.where("last_row IS NOT NULL")
+        early._in_range, late._in_range = "(line_no > last_row) IS NOT TRUE", "line_no > last_row"
+        return early, late
+
     @property
     def headers(self) -> DataFrame:
         """Per file with any line but comments: header_row, labels and its number of data_rows."""
@@ -134,7 +153,7 @@ class Tables:
         """
         lines = self._file_set.lines_with(self._starts).where(f"NOT {_IS_COMMENT}")
         lines = lines.where("is_headerless OR line_no > first_line_no").drop("first_line_no")
-        lines = self._file_set.for_all_cores(lines)
+        lines = self._file_set.for_all_cores(lines.where(self._in_range))
         if having_field is not None:
             schemas = self.schemas.where(f"exists(fields, field -> {having_field})")
             lines = schemas.join(lines, "file_id, line_no")

@@ -11,10 +11,13 @@ from strandgate.operators.tabular.row_rules import RowRule, row_rule_errors
 from strandgate.operators.tabular.tables import DECLARED_FIELD, Tables
 from strandgate.runtime import block_rows, concurrently, materialize
 from strandgate.scaling.joins import union_all
-from strandgate.scaling.ordering import first_rows
+from strandgate.scaling.ordering import first_rows, running_totals
 
 DETAILS_PER_TYPE = 2
 
+# A long table is cut at most this many rows after the one at which it reaches its error limit.
+_STRETCH_ROWS = 64
+
 DESCRIPTIONS = {
     "blank-label": "A column has an empty label.",
     "blank-row": "A row has no values.",
@@ -100,20 +103,61 @@ def all_errors(
     ones are held to their inferred type, or reported if ``allow_extra_columns`` is off.
     ``skip_errors`` names error types to leave out.
     """
+    errors = _errors(tables, None, row_rules, allow_extra_columns)
+    return errors.where(f"NOT {one_of('error_type', skip_errors)}") if skip_errors else errors
+
 
+def first_errors(
+    tables: Tables,
+    row_rules: Sequence[RowRule] = (),
+    allow_extra_columns: bool = True,
+    skip_errors: Collection[str] = (),
+) -> DataFrame:
+    """The ``capped`` of ``all_errors``, without writing out the errors far beyond a limit.
+
+    The faulty cells of long tables are only counted at first. Rows after the stretch in which a
+    table reaches its limit then serve for nothing but the types of its undeclared columns.
+    """
+    long = None if skip_errors else tables.longer_than(block_rows(tables.files.sparkSession))
+    if long is None:
+        return capped(all_errors(tables, row_rules, allow_extra_columns, skip_errors))
+    per_stretch = materialize(
+        suspect_cells(_doubtful_rows(long, allow_extra_columns))
+        .where("is_faulty")
+        .groupBy("file_id", "error_limit", *exprs(f"row_number DIV {_STRETCH_ROWS} AS stretch"))
+        .count()
+    )
+    last_rows = (
+        running_totals(per_stretch, "file_id", "stretch", {"so_far": "count"})
+        .where("so_far >= error_limit")
+        .groupBy("file_id")
+        .agg(*exprs(f"(min(stretch) + 1) * {_STRETCH_ROWS} - 1 AS last_row"))
+    )
+    return capped(_errors(*tables.parted_after(last_rows), row_rules, allow_extra_columns))
+
+
+def _doubtful_rows(tables: Tables, allow_extra_columns: bool) -> DataFrame:
+    rows = tables.rows(skip=tables.is_clean)
+    if allow_extra_columns:
+        return rows
+    return rows.withColumn("width", *exprs("least(width, array_size(fields))"))
+
+
+def _errors(
+    tables: Tables, unjudged: Tables | None, row_rules: Sequence[RowRule], allow_extra_columns: bool
+) -> DataFrame:
     def located(frame: DataFrame, fault: str) -> DataFrame:
         return frame.selectExpr(*CELL_KEY, "error_limit", f"{fault} AS fault")
 
-    rows = tables.rows(skip=tables.is_clean)
     labels = structure.label_errors(tables)
     if not allow_extra_columns:
-        rows = rows.withColumn("width", *exprs("least(width, array_size(fields))"))
         labels = union_all(labels, structure.extra_labels(tables))
-    suspects = materialize(suspect_cells(rows))
+    suspects = materialize(suspect_cells(_doubtful_rows(tables, allow_extra_columns)))
+    further = inference.surplus_values(unjudged) if unjudged and allow_extra_columns else None
     repeats, misfits = concurrently(
         suspects.sparkSession,
         lambda: cell_rules.repeated_values(suspects.where("must_be_unique")),
-        lambda: inference.misfits(suspects.where("state = 'surplus'")),
+        lambda: inference.misfits(suspects.where("state = 'surplus'"), further=further),
     )
     declared = tables.with_fields(suspects, "file_id, row_number").selectExpr("*", DECLARED_FIELD)
     lists = declared.where("has_item_rules").select(*CELL_KEY, "error_limit", "cell", "field.items")
@@ -128,8 +172,7 @@ def all_errors(
         note = """concat('row rule "', rule_name, '" is broken')"""
         broken = row_rule_errors(tables, row_rules)
         found.append(located(broken, _constraint_fault(note, is_row_rule=True)))
-    errors = union_all(*found).select(*CELL_KEY, "error_limit", "fault.*")
-    return errors.where(f"NOT {one_of('error_type', skip_errors)}") if skip_errors else errors
+    return union_all(*found).select(*CELL_KEY, "error_limit", "fault.*")
 
 
 def capped(errors: DataFrame) -> DataFrame:

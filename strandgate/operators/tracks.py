@@ -1,9 +1,12 @@
 """Binary bigBed, bigWig and bigInteract files: their structure, chromosomes and rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.operators import intervals
+from strandgate.operators.intervals import Accepted
 from strandgate.runtime import materialize, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.scaling.ordering import running_totals
@@ -13,46 +16,83 @@ from strandgate.sources.tracks import decode_blocks, track_parts
 _ARGUMENTS = ("file_id", "file_path", "file_format", "file_format_type", "assembly")
 
 
-def _as_lines(blocks: DataFrame, chroms: DataFrame) -> DataFrame:
-    """The rows of decoded blocks as the numbered lines of the same track in text form."""
-    rows = (
-        running_totals(blocks, "file_id", "block_no", {"rows_so_far": "size(rests)"})
-        .selectExpr("*", "rows_so_far - size(rests) AS rows_before")
-        .selectExpr("*", "posexplode(rests) AS (index, rest)")
-        .selectExpr(
-            "file_id",
-            "rows_before + index + 1 AS line_no",
-            "get(chrom_ids, index) AS chrom_id",
-            "rest",
-        )
-    )
-    names = chroms.groupBy("file_id", "chrom_id").agg(*exprs("min(chrom) AS chrom"))
-    return (
-        Lookup.computed(names, "file_id", "chrom_id")
-        .join(rows, "line_no", "left")
-        .selectExpr(
-            "file_id",
-            "line_no",
-            r"concat(nvl(chrom, concat('unnamed-', chrom_id)), '\t', rest) AS line_text",
+class Tracks:
+    """Objects with a file_id and a file_format, decoded once.
+
+    ``unreadable`` has the ``reason`` of each file whose container or any block is damaged, or
+    that has a record on a chromosome which it doesn't list.
+    """
+
+    def __init__(self, objects: DataFrame):
+        parts = scratch_table(track_parts(objects), "part")
+        self.files, self.chroms = parts.where("part = 'file'"), parts.where("part = 'chrom'")
+        self._blocks = scratch_table(decode_blocks(parts.where("part = 'block'")))
+        names = self.chroms.groupBy("file_id", "chrom_id").agg(*exprs("min(chrom) AS chrom"))
+        self._names = Lookup.computed(names, "file_id", "chrom_id")
+        used = self._blocks.selectExpr("*", "explode(array_distinct(chrom_ids)) AS chrom_id")
+        unlisted = self._names.join(used.select("file_id", "block_no", "chrom_id"), "block_no", "anti")
+        problems = union_all(
+            self.files.select("file_id", "problem"),
+            self._blocks.select("file_id", "problem"),
+            unlisted.selectExpr("file_id", "'one of its chromosomes is not listed' AS problem"),
+        ).where("problem IS NOT NULL")
+        self.unreadable = materialize(problems.groupBy("file_id").agg(*exprs("min(problem) AS reason")))
+
+    def row_counts(self) -> DataFrame:
+        """The number of ``rows`` in each sound block, by file_id."""
+        return self._blocks.selectExpr("file_id", "array_size(chrom_ids) AS rows")
+
+    def rows(self) -> DataFrame:
+        """The unaltered records of the readable files, numbered from 1 in file order.
+
+        ``extra_fields`` is the further text of a bigBed record, split at tabs. ``signal_value`` is
+        the value of a bigWig item, and null unless that is finite.
+        """
+        readable = Lookup(self.unreadable, "file_id").join(self._blocks, "block_no", "anti")
+        records = (
+            running_totals(readable, "file_id", "block_no", {"rows_so_far": "size(chrom_ids)"})
+            .selectExpr("*", "posexplode(chrom_ids) AS (index, chrom_id)")
+            .selectExpr(
+                "file_id",
+                "rows_so_far - size(chrom_ids) + index + 1 AS row_no",
+                "chrom_id",
+                "starts[index] AS chrom_start",
+                "ends[index] AS chrom_end",
+                r"nvl(split(nullif(rests[index], ''), '\t'), array()) AS extra_fields",
+                "IF(abs(signals[index]) < double('infinity'), signals[index], NULL) AS signal_value",
+            )
         )
-    )
+        named = self._names.join(records, "row_no")
+        return named.select(["chrom" if name == "chrom_id" else name for name in records.columns])
 
 
-def check_files(objects: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+def check_files(
+    objects: DataFrame, chrom_sizes: DataFrame, accepted: Accepted = Accepted()
+) -> DataFrame:
     """A verdict for each object, which comes with its file_id, file_path and declared layout.
 
-    error_type is the first that applies: a fault of the arguments; 'structure' for a damaged
-    container; 'chrom_size' if the track lists a chromosome unlike the assembly's; or the first
-    fault of its rows under the rules for interval files.
+    error_type is the first that applies: a fault of the arguments; 'structure' for an unreadable
+    file; 'chrom_size' if the track lists a chromosome unlike the assembly's; or the first fault
+    of its rows under the rules for interval files. Only tabs part the fields of a record, so a
+    field may be empty or hold spaces.
     """
-    parts = scratch_table(track_parts(objects), "part")
-    files, chroms = parts.where("part = 'file'"), parts.where("part = 'chrom'")
-    blocks = materialize(decode_blocks(parts.where("part = 'block'")))
-    lines = _as_lines(blocks.where("problem IS NULL"), chroms)
-    of_rows = intervals.check_files(StagedFiles(files.select(*_ARGUMENTS), lines), chrom_sizes)
+    tracks = Tracks(objects)
+    is_signal = Lookup(tracks.files.selectExpr("file_id", "file_format = 'bigWig' AS is_signal"), "file_id")
+    lines = is_signal.join(tracks.rows(), "row_no").selectExpr(
+        "file_id",
+        "row_no AS line_no",
+        r"""concat_ws('\t', chrom, string(chrom_start), string(chrom_end), extra_fields,
+            IF(is_signal, nvl(string(signal_value), 'not finite'), NULL)) AS line_text""",
+    )
+    at_tabs = {pair: replace(layout, tabs_only=True) for pair, layout in accepted.layouts.items()}
+    of_rows = intervals.check_files(
+        StagedFiles(tracks.files.select(*_ARGUMENTS), lines),
+        chrom_sizes,
+        Accepted(accepted.assemblies, at_tabs),
+    )
     foreign = (
         Lookup(chrom_sizes, "assembly", "chrom")
-        .join(chroms, "file_id", "left")
+        .join(tracks.chroms, "file_id", "left")
         .where("NOT declared_size <=> chrom_size")
         .selectExpr(
             "file_id",
@@ -60,34 +100,24 @@ def check_files(objects: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
         )
     )
     of_container = (
-        union_all(
-            files.select("file_id", "problem"),
-            blocks.selectExpr("file_id", "problem", "array_size(rests) AS rows"),
-            foreign,
-        )
+        union_all(tracks.unreadable, tracks.row_counts(), foreign)
         .groupBy("file_id")
-        .agg(
-            *exprs(
-                "min(problem) AS problem",
-                "min(foreign_chrom) AS foreign_chrom",
-                "sum(rows) AS rows",
-            )
-        )
+        .agg(*exprs("min(reason) AS reason", "min(foreign_chrom) AS foreign_chrom", "sum(rows) AS rows"))
     )
     first = """CASE
         WHEN error_type IN ('assembly', 'format_type') THEN array(error_type, message)
-        WHEN problem IS NOT NULL THEN array('structure', problem)
+        WHEN reason IS NOT NULL THEN array('structure', reason)
         WHEN foreign_chrom IS NOT NULL THEN array('chrom_size', foreign_chrom)
         ELSE array(error_type, message)
     END"""
     return (
-        of_rows.join(of_container, "file_id")
+        of_rows.join(of_container, "file_id", "left")
         .selectExpr("*", f"{first} AS first")
         .selectExpr(
             "file_id",
             "first[0] IS NULL AS valid",
             "first[0] AS error_type",
-            "IF(problem IS NULL, nvl(rows, 0), NULL) AS row_count",
+            "IF(reason IS NULL, nvl(rows, 0), NULL) AS row_count",
             "first[1] AS message",
         )
     )

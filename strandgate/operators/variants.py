@@ -1,5 +1,7 @@
 """VCF files: typed records, and whether their reference alleles agree with the genome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from strandgate import formats
@@ -117,20 +119,23 @@ def _tally(variants: DataFrame, genome: Genome) -> DataFrame:
     )
 
 
-def check_files(files: FileSet, genome: Genome) -> DataFrame:
+def check_files(
+    files: FileSet, genome: Genome, assemblies: Sequence[str] = formats.ASSEMBLIES
+) -> DataFrame:
     """A verdict per VCF file, with how many of its records match its declared assembly."""
-    found = _tally(_records(files.where(_IS_SUPPORTED), "assembly"), genome)
+    is_supported = f"({one_of('assembly', assemblies)} IS TRUE)"
+    found = _tally(_records(files.where(is_supported), "assembly"), genome)
     return (
         files.files.where(_IS_VCF)
         .join(found.drop("assembly"), "file_id", "left")
         .selectExpr(
             "file_id",
-            f"{_IS_SUPPORTED} AND variants <=> matching AS valid",
-            f"IF({_IS_SUPPORTED}, nvl(variants, 0), NULL) AS variant_count",
-            f"IF({_IS_SUPPORTED}, nvl(matching, 0), NULL) AS match_count",
+            f"{is_supported} AND variants <=> matching AS valid",
+            f"IF({is_supported}, nvl(variants, 0), NULL) AS variant_count",
+            f"IF({is_supported}, nvl(matching, 0), NULL) AS match_count",
             "100D * matching / variants AS match_percent",
             f"""CASE
-                WHEN NOT {_IS_SUPPORTED}
+                WHEN NOT {is_supported}
                     THEN concat('assembly ', {or_none('assembly')}, ' is not supported.')
                 WHEN matching < variants THEN concat('Number of matches: ', matching, '/', variants)
             END AS message""",

@@ -8,10 +8,12 @@ from strandgate import formats
 from strandgate.functions.sql import one_of
 from strandgate.operators import alignments, cram, tracks
 from strandgate.operators.integrity import IS_READABLE
+from strandgate.operators.intervals import Accepted
 from strandgate.operators.relations import with_first_reference
 from strandgate.runtime import materialize, numbered
 from strandgate.scaling.joins import Lookup, salted_join
 from strandgate.sources.objects import alignment_records, unpack_as
+from strandgate.sources.requested import requested_objects
 
 NO_REFERENCE = "the cram file is missing reference files."
 
@@ -26,7 +28,7 @@ def _once_per_object(
     """
     request = f"struct({', '.join(entries.drop('uuid').columns)}) AS request"
     files = numbered(entries.drop("uuid").distinct(), "file_id")
-    stored = Lookup(files, "object_path").join(objects.drop("modified_at"), "object_path")
+    stored = requested_objects(objects, files)
     results = files.selectExpr("file_id", request).join(check(stored), "file_id").drop("file_id")
     by_request = Lookup.computed(results, "request")
     return by_request.join(entries.selectExpr("uuid", request), "uuid").drop("request")
@@ -50,7 +52,9 @@ def check_bams(entries: DataFrame, objects: DataFrame) -> DataFrame:
     return _once_per_object(bams, objects, check)
 
 
-def check_tracks(entries: DataFrame, objects: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+def check_tracks(
+    entries: DataFrame, objects: DataFrame, chrom_sizes: DataFrame, accepted: Accepted = Accepted()
+) -> DataFrame:
     """A verdict and row count for each stored bigBed, bigWig and bigInteract upload."""
     arguments = entries.where(one_of("file_format", formats.BINARY_TRACK_FORMATS)).selectExpr(
         "uuid",
@@ -61,12 +65,12 @@ def check_tracks(entries: DataFrame, objects: DataFrame, chrom_sizes: DataFrame)
         "assembly",
     )
     return _once_per_object(
-        arguments, objects, lambda found: tracks.check_files(found, chrom_sizes)
+        arguments, objects, lambda found: tracks.check_files(found, chrom_sizes, accepted)
     )
 
 
 def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    """An outcome, read count and message for each stored CRAM upload.
+    """What ``cram.check_containers`` finds for each stored CRAM upload.
 
     The first of its reference_files names an entry of ``catalog`` or, without a catalog, an
     object_path. The outcome is 'no reference' unless that leads to a stored object.
@@ -81,11 +85,11 @@ def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | Non
     results = _once_per_object(
         crams.select("uuid", "object_path", "reference_path"),
         objects,
-        lambda found: cram.check_files(found, objects),
+        lambda found: cram.check_containers(found, objects),
     )
     return results.join(crams, "uuid").selectExpr(
         "uuid",
         "IF(has_reference, outcome, 'no reference') AS outcome",
-        "IF(has_reference, read_count, NULL) AS read_count",
+        "IF(has_reference, declared_reads, NULL) AS declared_reads",
         f"IF(has_reference, message, '{NO_REFERENCE}') AS message",
     )

@@ -1,7 +1,7 @@
 """Sending each file to the one content check of its format."""
 
-from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -43,9 +43,18 @@ _NO_FINDINGS = (
 )
 
 
-def families_of(files: DataFrame) -> set[str]:
-    """The families that occur, so that a run sets up only the checks it needs."""
-    return set(files.selectExpr("collect_set(family)").first()[0])
+class Needs(NamedTuple):
+    """The families that occur among some files, and the assemblies of their variant files."""
+
+    families: list[str]
+    assemblies: list[str]
+
+
+def needs_of(files: DataFrame, resources: Resources) -> Needs:
+    """What a run over these files has to set up."""
+    needs_genome = f"family = 'vcf' AND {one_of('assembly', resources.profile.assembly_names)}"
+    assemblies = f"collect_set(assembly) FILTER (WHERE {needs_genome})"
+    return Needs(*files.selectExpr("collect_set(family)", assemblies).first())
 
 
 def check_content(
@@ -53,12 +62,13 @@ def check_content(
     alignment_records: DataFrame,
     known_paths: DataFrame,
     resources: Resources,
-    families: Collection[str],
+    needs: Needs,
 ) -> DataFrame:
-    """Run the checks of ``families`` side by side, each on the files with that ``family``.
+    """Run the needed checks side by side, each on the files of its ``family``.
 
     Gives a row per checked file, with its read facts and a ``detail`` that is null if it passes.
     """
+    profile = resources.profile
 
     def check(family: str) -> DataFrame:
         own = files.where(f"family = '{family}'")
@@ -66,18 +76,22 @@ def check_content(
             case "alignment":
                 return alignments.check_files(own.files, alignment_records)
             case "fasta":
-                return fasta.check_files(own)
+                return fasta.check_files(own, profile.fasta_messages)
             case "fastq":
                 return fastq.check_files(own)
             case "interval":
-                return intervals.check_files(own, resources.chrom_sizes)
+                return intervals.check_files(
+                    own, resources.chrom_sizes, resources.accepted_intervals
+                )
             case "spec":
                 return specs.check_files(specs.Specs(own), known_paths)
             case "tabular":
                 tables = Tables(own, resources.table_schemas)
-                return validator.check_files(tables, validator.capped(validator.all_errors(tables)))
+                options = profile.row_rules, profile.allow_extra_columns
+                return validator.check_files(tables, validator.first_errors(tables, *options))
             case "vcf":
-                return variants.check_files(own, resources.genome)
+                genome = resources.genome_of(needs.assemblies)
+                return variants.check_files(own, genome, profile.assembly_names)
         raise ValueError(f"unknown family '{family}'")
 
     nothing = files.files.sparkSession.range(0).selectExpr(*_NO_FINDINGS)
@@ -86,5 +100,5 @@ def check_content(
         verdicts = check(family).withColumnRenamed("message", "detail")
         return materialize(verdicts.select([c for c in nothing.columns if c in verdicts.columns]))
 
-    steps = [partial(findings, family) for family in families]
+    steps = [partial(findings, family) for family in needs.families]
     return union_all(nothing, *concurrently(nothing.sparkSession, *steps))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import FACTS, judge_uploads
+from strandgate.runtime import materialize
 from strandgate.scaling.joins import Lookup
 from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import list_folder
@@ -40,14 +41,17 @@ _REPORT = rf"""concat_ws('\n',
 def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     """The numbered lines of a folder's plain and gzipped text files.
 
-    Files are picked by extension but unpacked by content. Those with damaged gzip give no lines
-    and are published in ``quarantine``.
+    Files are picked by extension but unpacked by content. Those that cannot be read to their end
+    give no lines and are published in ``quarantine``.
     """
     is_text = rf"object_path RLIKE r'\.({'|'.join(TEXT_EXTENSIONS)})(\.gz)?\z'"
     files = list_folder(spark, folder).where(is_text)
     unpacked = unpack_as(files, "text")
-    reason = "IF(gzip_state = 'broken', 'damaged gzip', decode_error) AS reason"
-    broken = unpacked.summaries.selectExpr("object_path", reason).where("reason IS NOT NULL")
+    reason = """CASE WHEN gzip_state IS NULL THEN 'vanished after it was listed'
+        WHEN gzip_state = 'broken' THEN 'damaged gzip'
+        WHEN has_vast_line THEN 'a line is too long for one row' END AS reason"""
+    read = files.select("object_path").join(unpacked.summaries, "object_path", "left")
+    broken = materialize(read.selectExpr("object_path", reason).where("reason IS NOT NULL"))
     output.publish({"quarantine": broken})
     runs = unpacked.runs.select("object_path", "first_no", "text")
     quarantined = Lookup(broken.select("object_path"), "object_path")

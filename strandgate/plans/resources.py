@@ -1,7 +1,7 @@
 """What content is checked against: table schemas, chromosome sizes and genomes."""
 
 from collections.abc import Collection, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from functools import cached_property
 from threading import Lock
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.operators.genome import Genome
-from strandgate.runtime import meanwhile
+from strandgate.operators.intervals import Accepted
+from strandgate.rules import RuleProfile
+from strandgate.runtime import meanwhile, shared_folder
 from strandgate.sources.builtin_schemas import DESCRIPTORS
 from strandgate.sources.output import Output
 from strandgate.sources.resource_files import schema_table
@@ -19,9 +21,11 @@ from strandgate.sources.tables import Inputs
 class Resources:
     """The lookup tables of an input folder, each opened when a check first needs it.
 
-    With ``genome_store`` the genomes are prepared once and kept there for later runs.
-    ``own_schemas`` adds descriptors by name. With ``decode_binaries`` the runs also look inside
-    CRAM, bigBed, bigWig and bigInteract uploads, whose metadata alone is checked otherwise.
+    Genomes are prepared once and kept in ``genome_store`` for later runs; the default store lies
+    in the shared folder and serves until the genome table changes. ``own_schemas`` adds
+    descriptors by name, and ``profile`` holds the caller's own rules. With ``decode_binaries`` the
+    runs also look inside CRAM, bigBed, bigWig and bigInteract uploads, whose metadata alone is
+    checked otherwise.
     """
 
     def __init__(
@@ -30,12 +34,16 @@ class Resources:
         genome_store: Output | None = None,
         own_schemas: Mapping[str, dict] | None = None,
         decode_binaries: bool = False,
+        profile: RuleProfile = RuleProfile(),
     ):
         self._inputs = inputs
         self._genome_store = genome_store
+        self._genomes: dict[frozenset[str], Genome] = {}
         self._genome_lock = Lock()
         self._own_schemas = own_schemas or {}
         self.decode_binaries = decode_binaries
+        self.profile = profile
+        self.accepted_intervals = Accepted(profile.assembly_names, profile.interval_layouts)
 
     @cached_property
     def table_schemas(self) -> DataFrame:
@@ -51,35 +59,61 @@ class Resources:
     @cached_property
     def chrom_sizes(self) -> DataFrame:
         """The length of each chromosome of each assembly."""
-        return self._inputs["chrom_sizes"]
+        return self.profile.with_own_assemblies(self._inputs["chrom_sizes"])
 
     @property
     def genome(self) -> Genome:
-        """The genomes, ready for lookup by position. They are prepared once, for all threads."""
+        """The genomes of all accepted assemblies, ready for lookup by position."""
+        return self.genome_of(self.profile.assembly_names)
+
+    def genome_of(self, assemblies: Collection[str]) -> Genome:
+        """The genomes of the accepted ones among these assemblies, opened once for all threads."""
+        wanted = frozenset(assemblies) & frozenset(self.profile.assembly_names)
         with self._genome_lock:
-            return self._genome
+            if wanted not in self._genomes:
+                self._genomes[wanted] = self._open_genome(sorted(wanted))
+            return self._genomes[wanted]
 
-    def preparing_for(self, families: Collection[str]) -> AbstractContextManager:
-        """Get the genomes ready in the background of a block, if these families need them."""
-        steps = [lambda: self.genome.prepare_lookups()] if "vcf" in families else []
+    def preparing(self, assemblies: Collection[str]) -> AbstractContextManager:
+        """Get the genomes of these assemblies ready in the background of a block."""
+        steps = [lambda: self.genome_of(assemblies).prepare_lookups()] if assemblies else []
         return meanwhile(self._inputs.spark, *steps)
 
-    @cached_property
-    def _genome(self) -> Genome:
-        lines, report = self._inputs["genome_lines"], self._inputs["assembly_report"]
-        if self._genome_store is None:
-            return Genome.from_lines(lines, report)
-        index = prepare_genomes(lines, self.chrom_sizes, self._genome_store)
-        return Genome(index, self._genome_store.read_all("chunks"), report)
+    def _open_genome(self, assemblies: list[str]) -> Genome:
+        inputs, spark = self._inputs, self._inputs.spark
+        store = self._genome_store or Output(
+            spark, f"{shared_folder(spark)}/genomes-{inputs.fingerprint('genome_lines')}"
+        )
+        _stock(store, inputs["genome_lines"], set(map(self.profile.stored_name, assemblies)))
+        tables = store.read_all("index"), store.read_all("chunks"), inputs["assembly_report"]
+        is_wanted = F.col("assembly").isin(assemblies)
+        return Genome(*(self.profile.with_own_assemblies(t).where(is_wanted) for t in tables))
 
 
 def prepare_genomes(genome_lines: DataFrame, chrom_sizes: DataFrame, store: Output) -> DataFrame:
-    """Add the assemblies that ``store`` lacks, as chunks and index, and return the whole index."""
-    if store.versions():
-        prepared = store.read_all("index").select("assembly").distinct().collect()
-        genome_lines = genome_lines.where(~F.col("assembly").isin([row[0] for row in prepared]))
-        if genome_lines.isEmpty():
-            return store.read_all("index")
-    genome = Genome.from_lines(genome_lines)
-    store.publish({"chunks": genome.chunks, "index": genome.index(chrom_sizes)})
-    return store.read_all("index")
+    """Add the assemblies that ``store`` lacks, and return the index of all that it holds.
+
+    ``size_agrees`` says whether ``chrom_sizes`` gives a sequence the same length.
+    """
+    _stock(store, genome_lines, _assemblies_of(genome_lines))
+    index = store.read_all("index")
+    compared = index.join(chrom_sizes, ["assembly", "chrom"], "left")
+    return compared.selectExpr(*index.columns, "chrom_size <=> sequence_length AS size_agrees")
+
+
+def _stock(store: Output, genome_lines: DataFrame, assemblies: set[str]) -> None:
+    """Publish chunks and index of the assemblies that are missing, unless another run is faster."""
+    while True:
+        version = store.next_version()
+        missing = assemblies - (_assemblies_of(store.read_all("index")) if version > 1 else set())
+        lines = genome_lines.where(F.col("assembly").isin(sorted(missing)))
+        if version > 1 and (not missing or lines.where("startswith(line_text, '>')").isEmpty()):
+            return
+        genome = Genome.from_lines(lines)
+        with suppress(FileExistsError):
+            store.publish({"chunks": genome.chunks, "index": genome.with_checksums()}, version)
+            return
+
+
+def _assemblies_of(table: DataFrame) -> set[str]:
+    return set(table.agg(F.collect_set("assembly")).first()[0])

@@ -7,7 +7,7 @@ from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
-from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
+from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, needs_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
 from strandgate.scaling.joins import union_all
@@ -23,11 +23,13 @@ def validate_staged(
     A file with incomplete arguments is refused unchecked, and one without content is invalid.
     """
     files = staged.files.selectExpr("*", f"{FAMILY} AS family", f"{ARGUMENT_PROBLEM} AS problem")
-    families, paths = families_of(files), files.select("file_path")
-    accepted = StagedFiles(files.where("problem IS NULL"), staged.content).for_several_checks()
-    findings = check_content(accepted, alignment_records, paths, resources, families)
+    needs = needs_of(files, resources)
+    with resources.preparing(needs.assemblies):
+        accepted = StagedFiles(files.where("problem IS NULL"), staged.content).for_several_checks()
+        paths = files.select("file_path")
+        findings = check_content(accepted, alignment_records, paths, resources, needs)
     filled = union_all(
-        staged.content.selectExpr("file_id", "false AS is_alignment", "true AS has_content"),
+        accepted.content.selectExpr("file_id", "false AS is_alignment", "true AS has_content"),
         alignment_records.selectExpr("file_id", "true AS is_alignment", "true AS has_content"),
     ).distinct()
     results = materialize(
@@ -60,9 +62,9 @@ def validate_staged(
 def validate_tables(tables: Tables, output: Output, **options) -> DataFrame:
     """Publish each table's verdict and capped errors, and return the verdicts.
 
-    ``options`` are those of ``validator.all_errors``.
+    ``options`` are those of ``validator.first_errors``.
     """
-    errors = materialize(validator.capped(validator.all_errors(tables, **options)))
+    errors = materialize(validator.first_errors(tables, **options))
     output.publish({"verdicts": validator.check_files(tables, errors), "errors": errors})
     return output.read("verdicts")
 
@@ -78,8 +80,8 @@ def publish_findings(
         return arranged.where(f"family = '{family}'")
 
     def of_tables() -> DataFrame:
-        errors = validator.all_errors(Tables(own("tabular"), resources.table_schemas))
-        return validator.capped(errors).withColumnRenamed("row_number", "line_no")
+        errors = validator.first_errors(Tables(own("tabular"), resources.table_schemas))
+        return errors.withColumnRenamed("row_number", "line_no")
 
     def of_alignments() -> DataFrame:
         breaks = alignments.order_breaks(staged.files, alignment_records)

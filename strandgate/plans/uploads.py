@@ -12,24 +12,29 @@ from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import integrity
 from strandgate.operators.catalog import LACKS_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
+from strandgate.operators.specs import WRONG_VERSION
 from strandgate.plans import binaries
-from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, families_of
+from strandgate.plans.content import ERROR_KEY, FAMILY, Needs, check_content, needs_of
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize, numbered
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import UnpackedFiles
 from strandgate.sources.objects import CHECKSUM_COLUMNS, Unpacked, alignment_records, unpack
+from strandgate.sources.requested import requested_objects
 
 FACTS = ("file_size", "content_md5sum", *READ_FACTS)
 RESULT_SCHEMA = """uuid STRING, upload_status STRING, error_keys ARRAY<STRING>, file_size BIGINT,
     content_md5sum STRING, read_count BIGINT, minimum_read_length BIGINT,
     maximum_read_length BIGINT, mean_read_length DOUBLE, errors MAP<STRING, STRING>"""
 CHECKER_VERSION = f"'{__version__}' AS checker_version"
-ERROR_DETAIL_JSON = "IF(size(errors) > 0, to_json(errors), NULL) AS validation_error_detail"
 
-# A conflict message names this many rivals and counts the rest; ``conflict_holders`` has them
-# all. Up to a rank of 1000, Spark picks a group's first rows before it shuffles the group.
-NAMED_RIVALS = 999
+# A table's summary and a spec's rule errors are JSON already, and are nested as such.
+_IS_JSON = """key = 'tabular_file_error' OR key = 'seqspec_error' AND startswith(detail, '[')"""
+_MEMBER = f"""IF({_IS_JSON}, concat('"', key, '":', detail),
+    trim(BOTH '{{}}' FROM to_json(map(key, detail))))"""
+ERROR_DETAIL_JSON = f"""IF(size(errors) > 0, concat('{{',
+    array_join(map_values(transform_values(errors, (key, detail) -> {_MEMBER})), ','), '}}'
+), NULL) AS validation_error_detail"""
 
 # What a content check depends on. Arguments that a family ignores are blanked, so that
 # entries which share an object also share its check wherever they can.
@@ -61,28 +66,40 @@ def judge_uploads(
     """A row of ``RESULT_SCHEMA`` per work item; ``errors`` maps error keys to their details.
 
     Repeated content is sought in ``catalog``, unless that is None. Barcode lists are sought
-    among ``known_paths``, by default those of ``objects``.
+    among ``known_paths``, by default those of ``objects``. A FASTA sequence may have any length.
+    Any other line that Spark cannot hold leaves an otherwise faultless entry 'pending'.
     """
     spark = entries.sparkSession
     if known_paths is None:
         known_paths = objects.select("object_path")
     asking = _with_request(entries)
     files = numbered(asking.select("request.*").distinct(), "file_id")
-    wanted, families = concurrently(
-        spark, lambda: Lookup(files, "object_path"), lambda: families_of(files)
+    needs, stored = concurrently(
+        spark, lambda: needs_of(files, resources), lambda: _with_requests(objects, files)
     )
-    with resources.preparing_for(families):
-        stored = wanted.join(objects.drop("modified_at"), "object_path")
-        unpacked = unpack(stored.selectExpr("*", "object_path AS file_path", _DECODER))
-        findings, checked = concurrently(
+    with resources.preparing(needs.assemblies):
+        unpacked = unpack(stored.selectExpr("*", "object_path AS file_path"))
+        findings, checked, holders = concurrently(
             spark,
-            lambda: _content_findings(unpacked, known_paths, resources, families),
-            lambda: _with_integrity_facts(asking, unpacked.summaries, catalog),
+            lambda: _content_findings(unpacked, known_paths, resources, needs),
+            lambda: _with_checksums(asking, unpacked.summaries),
+            lambda: None if catalog is None else integrity.holder_names(unpacked.summaries, catalog),
         )
     checked = findings.join(checked, "uuid", "left")
     if resources.decode_binaries:
         checked = _with_binary_checks(checked, entries, objects, resources, catalog)
-    return materialize(_verdicts(checked))
+    if catalog is None:
+        checked = checked.selectExpr("*", "string(NULL) AS conflict")
+    else:
+        checked = integrity.with_content_conflicts(checked, catalog, holders)
+    return materialize(_verdicts(checked, resources.profile.gzip_policy))
+
+
+def _with_requests(objects: DataFrame, files: DataFrame) -> DataFrame:
+    """The objects that are asked for, each once, with all of its ``requests``."""
+    request = f"struct({', '.join(files.drop('object_path').columns)}, {_DECODER})"
+    wanted = files.groupBy("object_path").agg(*exprs(f"collect_list({request}) AS requests"))
+    return requested_objects(objects, materialize(wanted))
 
 
 def _with_request(entries: DataFrame) -> DataFrame:
@@ -102,38 +119,37 @@ def _with_request(entries: DataFrame) -> DataFrame:
 
 
 def _content_findings(
-    unpacked: Unpacked, known_paths: DataFrame, resources: Resources, families: set[str]
+    unpacked: Unpacked, known_paths: DataFrame, resources: Resources, needs: Needs
 ) -> Lookup:
     decoded = unpacked.summaries.where(
         f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
+        " AND NOT has_vast_line"
     )
     records = alignment_records(unpacked.runs.where("family = 'alignment'"))
     files = UnpackedFiles(decoded, unpacked.runs)
-    return Lookup(check_content(files, records, known_paths, resources, families), "file_id")
+    return Lookup(check_content(files, records, known_paths, resources, needs), "file_id")
 
 
-def _with_integrity_facts(
-    asking: DataFrame, summaries: DataFrame, catalog: DataFrame | None
-) -> DataFrame:
+def _with_checksums(asking: DataFrame, summaries: DataFrame) -> DataFrame:
     request = f"struct({', '.join(_ARGUMENTS)}) AS request"
-    facts = summaries.selectExpr(request, "file_id", *CHECKSUM_COLUMNS, "decode_error")
-    checked = Lookup(facts, "request").join(asking, "uuid", "left").drop("request")
-    if catalog is None:
-        return checked.selectExpr("*", "string(NULL) AS conflict")
-    return integrity.with_content_conflicts(materialize(checked), catalog, NAMED_RIVALS)
+    facts = ("file_id", *CHECKSUM_COLUMNS, "decode_error", "has_vast_line")
+    by_request = Lookup(summaries.selectExpr(request, *facts), "request")
+    return by_request.join(asking, "uuid", "left").drop("request")
 
 
-def _verdicts(checked: DataFrame) -> DataFrame:
+def _verdicts(checked: DataFrame, gzip_policy: integrity.GzipPolicy) -> DataFrame:
     content_error = f"""IF({integrity.IS_READABLE}, coalesce(
         IF(lacks_reference, '{binaries.NO_REFERENCE}', NULL),
         concat('file is not a valid ', file_format, ' file: ', decode_error),
         detail), NULL)"""
-    pairs = "".join(f"'{key}', {message}, " for key, message in integrity.INTEGRITY_ERRORS.items())
+    messages = integrity.error_messages(gzip_policy)
+    pairs = "".join(f"'{key}', {message}, " for key, message in messages.items())
     errors = f"map_filter(map({pairs}content_key, {content_error}), (_, text) -> text IS NOT NULL)"
     return checked.selectExpr("*", f"{errors} AS errors").selectExpr(
         "uuid",
         """CASE WHEN file_size IS NULL THEN 'file not found'
-            WHEN size(errors) > 0 THEN 'invalidated' ELSE 'validated' END AS upload_status""",
+            WHEN size(errors) > 0 THEN 'invalidated'
+            WHEN has_vast_line THEN 'pending' ELSE 'validated' END AS upload_status""",
         "sort_array(map_keys(errors)) AS error_keys",
         *FACTS,
         "errors",
@@ -150,15 +166,13 @@ def _with_binary_checks(
     crams, tracks = concurrently(
         entries.sparkSession,
         lambda: binaries.check_crams(entries, objects, catalog),
-        lambda: binaries.check_tracks(entries, objects, resources.chrom_sizes),
-    )
-    decoded = union_all(crams, tracks).selectExpr("uuid", "message", "read_count AS reads")
-    return checked.join(decoded, "uuid", "left").withColumns(
-        {
-            "detail": F.expr(f"nvl(detail, IF({integrity.IS_READABLE}, message, NULL))"),
-            "read_count": F.expr("nvl(read_count, reads)"),
-        }
+        lambda: binaries.check_tracks(
+            entries, objects, resources.chrom_sizes, resources.accepted_intervals
+        ),
     )
+    decoded = union_all(crams, tracks).select("uuid", "message")
+    detail = F.expr(f"nvl(detail, IF({integrity.IS_READABLE}, message, NULL))")
+    return checked.join(decoded, "uuid", "left").withColumn("detail", detail)
 
 
 def error_rows(results: DataFrame) -> DataFrame:
@@ -168,7 +182,7 @@ def error_rows(results: DataFrame) -> DataFrame:
 
 def content_errors(results: DataFrame) -> DataFrame:
     """The errors that the content checks found."""
-    return error_rows(results).where(f"NOT {one_of('error_key', integrity.INTEGRITY_ERRORS)}")
+    return error_rows(results).where(f"NOT {one_of('error_key', integrity.error_messages())}")
 
 
 def conflict_holders(results: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -195,6 +209,27 @@ def payloads(results: DataFrame) -> DataFrame:
     )
 
 
+def reported_spec_errors(written: DataFrame) -> DataFrame:
+    """The spec errors in ``payloads``: a row per rule error, or one for a document as a whole."""
+    details = "get_json_object(payload, '$.validation_error_detail')"
+    listed = "ARRAY<STRUCT<error_type: STRING, error_object: STRING, error_message: STRING>>"
+    outcome = f"""CASE WHEN startswith(value, '[') THEN 'rule errors'
+        WHEN startswith(value, '{WRONG_VERSION}') THEN 'wrong version' ELSE 'unreadable' END"""
+    return (
+        written.selectExpr("uuid", f"get_json_object({details}, '$.seqspec_error') AS value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"{outcome} AS outcome", f"inline_outer(from_json(value, '{listed}'))")
+        .selectExpr(
+            "uuid",
+            "outcome",
+            "error_type",
+            "error_object",
+            "IF(outcome = 'wrong version', value, error_message) AS error_message",
+            "IF(outcome = 'unreadable', value, NULL) AS reason",
+        )
+    )
+
+
 def outcome_summary(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per lab and format: files by verdict, bytes checked and the most common error key."""
     group = ["lab", "file_format"]

@@ -1,8 +1,8 @@
-"""Checks of the staged sequencing-spec documents."""
+"""Checks of sequencing-spec documents, staged or whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandgate.operators import spec_standard, specs
+from strandgate.operators import spec_reads, spec_standard, specs
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 
@@ -21,6 +21,22 @@ def spec_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spec_full_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule of the standard that a document's modalities, regions or reads break."""
+    """Each rule on modalities, regions and reads that a staged document breaks."""
     staged = Inputs(spark, folder).staged()
     return spec_standard.check_documents(specs.Specs(staged), staged.files.select("file_path"))
+
+
+def spec_document_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules of ``spec_full_check`` on complete documents, which have reads to judge."""
+    inputs = Inputs(spark, folder)
+    documents = specs.Specs.of_documents(inputs["spec_documents"])
+    found = spec_standard.check_documents(documents, inputs["staged_files"].select("file_path"))
+    return found.withColumnRenamed("file_id", "document_id")
+
+
+def spec_read_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a complete document's modalities and reads disagree with its regions or files."""
+    inputs = Inputs(spark, folder)
+    documents = specs.Specs.of_documents(inputs["spec_documents"])
+    found = spec_reads.read_errors(documents, inputs["staged_files"].select("file_path"))
+    return found.withColumnRenamed("file_id", "document_id")

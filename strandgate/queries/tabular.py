@@ -107,7 +107,7 @@ def tabular_custom_row_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def tabular_errors_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's errors of all kinds in reading order, up to its error limit."""
-    return validator.capped(validator.all_errors(_tables(spark, folder)))
+    return validator.first_errors(_tables(spark, folder))
 
 
 def tabular_error_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,31 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandgate import formats
 from strandgate.functions.sql import exprs
+from strandgate.operators import fasta
 from strandgate.operators.catalog import oldest_first, pending_work
+from strandgate.operators.tabular.row_rules import MPRA_DESIGN_RULES
 from strandgate.plans import binaries, patching, pending, schedule, uploads
 from strandgate.plans.resources import Resources
 from strandgate.queries.catalog import DEFAULT_RUN_AT
+from strandgate.rules import Assembly, RuleProfile
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 
 DEFAULT_RUN_TIMES = tuple(DEFAULT_RUN_AT - timedelta(days=days) for days in (2, 1, 0))
 
+# The rules of an archive that also takes older human data and is strict about tables.
+STRICT_PROFILE = RuleProfile(
+    gzip={"tsv": None, "csv": None, "bai": True},
+    assemblies=[Assembly("hg19", like="GRCh38", without_chroms=["chrX"])],
+    layouts={("bed", "narrowPeak"): formats.INTERVAL_LAYOUTS["bed", "bed6+"]},
+    fasta_messages={code: f"fasta rule {code}" for code in fasta.CODES},
+    allow_extra_columns=False,
+    row_rules=MPRA_DESIGN_RULES,
+)
+
 
 def _judge(inputs: Inputs, work: DataFrame | None = None) -> DataFrame:
     catalog = inputs["file_catalog"]
@@ -35,6 +49,22 @@ def validate_pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return results.drop("errors")
 
 
+def validate_with_rule_profile(
+    spark: SparkSession, folder: str, profile: RuleProfile = STRICT_PROFILE
+) -> DataFrame:
+    """The main run under a caller's own rules for gzip, assemblies, layouts, FASTA and tables."""
+    inputs = Inputs(spark, folder)
+    results = pending.validate_pending(
+        inputs["file_catalog"],
+        inputs["stored_objects"],
+        Resources(inputs, profile=profile),
+        Output.fresh(spark, "pending"),
+    )
+    return results.selectExpr(
+        "uuid", "upload_status", "error_keys", "errors['fasta_error'] AS fasta_message"
+    )
+
+
 def validate_oldest_pending(spark: SparkSession, folder: str, limit: int | None = 100) -> DataFrame:
     """A run over the ``limit`` longest-waiting uploads only; None means all."""
     inputs = Inputs(spark, folder)
@@ -108,6 +138,14 @@ def patch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spec_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the JSON report of each pending spec, and take its errors apart as a client would."""
+    inputs, output = Inputs(spark, folder), Output.fresh(spark, "payloads")
+    catalog = inputs["file_catalog"]
+    work = pending_work(catalog).where(f"content_type = '{formats.SPEC_CONTENT_TYPE}'")
+    return uploads.reported_spec_errors(pending.publish_payloads(_judge(inputs, work), catalog, output))
+
+
 def stored_content_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The pending uploads that fail the content check of their format."""
     inputs = Inputs(spark, folder)
@@ -128,13 +166,6 @@ def bam_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return binaries.check_bams(pending_work(inputs["file_catalog"]), inputs["stored_objects"])
 
 
-def cram_file_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each pending CRAM upload is sound, fits its reference file and is sorted."""
-    inputs = Inputs(spark, folder)
-    catalog = inputs["file_catalog"]
-    return binaries.check_crams(pending_work(catalog), inputs["stored_objects"], catalog)
-
-
 def binary_track_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending bigBed, bigWig or bigInteract upload is sound and fits its assembly."""
     inputs = Inputs(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_ROWS_SETTING = "spark.strandgate.blockRows"
 BROADCAST_BYTES_SETTING = "spark.strandgate.broadcastBytes"
+BUCKETS_SETTING = "spark.strandgate.buckets"
 
 # Results depend on none of these.
 SESSION_SETTINGS = {
@@ -21,8 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Small row groups let readers split even a single large file.
-_ROW_GROUP_BYTES = 8 << 20
+# Small row groups let readers split even a single large file, also where single rows are large.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
 
 
 def start_session(app_name: str = "strandgate") -> SparkSession:
@@ -40,6 +41,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets a new table is divided if it is going to be updated by key."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(2 * spark.sparkContext.defaultParallelism)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -77,8 +83,7 @@ def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     spark = frame.sparkSession
     location = new_folder(spark, "scratch")
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    writer = frame.write.partitionBy(*partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(location)
+    frame.write.partitionBy(*partition_by).options(**_SMALL_ROW_GROUPS).parquet(location)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(location)
 

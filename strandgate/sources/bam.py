@@ -3,6 +3,8 @@
 import struct
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 _MAGIC = b"BAM\x01"
 _INT_BYTES = 4
 _SMALLEST_RECORD = 32
@@ -60,29 +62,43 @@ def coordinate_runs(content: Iterable[bytes]) -> Iterator[dict]:
     for _ in range(targets):
         cursor.skip(cursor.length() + _INT_BYTES)
 
-    first_no, ref_ids, positions = 1, [], []
+    first_no, gathered, count = 1, [], 0
     while cursor.has(3 * _INT_BYTES):
-        size, ref_id, pos = struct.unpack_from("<iii", cursor.buffer, cursor.at)
-        if size < _SMALLEST_RECORD:
-            raise ValueError("a record is too short")
-        cursor.at += _INT_BYTES + size
-        ref_ids.append(ref_id)
-        positions.append(pos)
-        if len(ref_ids) == _RUN_RECORDS:
-            yield _run(first_no, ref_ids, positions)
-            first_no, ref_ids, positions = first_no + _RUN_RECORDS, [], []
+        gathered.append(_loaded_coordinates(cursor))
+        count += gathered[-1].shape[1]
+        if count >= _RUN_RECORDS:
+            yield _run(first_no, *np.hstack(gathered))
+            first_no, gathered, count = first_no + count, [], 0
     if cursor.at != len(cursor.buffer):
         raise ValueError("the content is cut short")
-    if ref_ids:
-        yield _run(first_no, ref_ids, positions)
+    if gathered:
+        yield _run(first_no, *np.hstack(gathered))
+
+
+def _loaded_coordinates(cursor: _Cursor) -> np.ndarray:
+    """Pass the records that start in the loaded bytes; return their ref_ids and positions.
+
+    Only the chain of record sizes has to be followed one by one.
+    """
+    size_at, buffer, at = struct.Struct("<I").unpack_from, cursor.buffer, cursor.at
+    starts, last = [], len(buffer) - 3 * _INT_BYTES
+    while at <= last:
+        starts.append(at)
+        at += _INT_BYTES + size_at(buffer, at)[0]
+    cursor.at = at
+    integers = np.ndarray(len(buffer) - _INT_BYTES + 1, "<i4", buffer, strides=1)
+    fields = integers[np.add.outer(np.arange(3) * _INT_BYTES, starts)]
+    if fields[0].min() < _SMALLEST_RECORD:
+        raise ValueError("a record is too short")
+    return fields[1:]
 
 
-def _run(first_no: int, ref_ids: list[int], positions: list[int]) -> dict:
-    is_ascending = min(ref_ids) == max(ref_ids) and positions == sorted(positions)
+def _run(first_no: int, ref_ids: np.ndarray, positions: np.ndarray) -> dict:
+    is_ascending = (ref_ids == ref_ids[0]).all() and (positions[:-1] <= positions[1:]).all()
     step = max(len(ref_ids) - 1, 1) if is_ascending else 1
     return {
         "first_no": first_no,
-        "ref_ids": ref_ids[::step],
-        "positions": positions[::step],
+        "ref_ids": ref_ids[::step].tolist(),
+        "positions": positions[::step].tolist(),
         "left_out": step - 1,
     }

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup
@@ -61,17 +62,16 @@ class StagedFiles(FileSet):
     def lines_with(self, per_file: Lookup) -> DataFrame:
         return per_file.join(self.content, "line_no")
 
-    def for_several_checks(self) -> FileSet:
-        """The files that have a ``family``, arranged to be read by one check per family.
+    def for_several_checks(self) -> "RoutedFiles":
+        """The files arranged to be read by one check per ``family``, in one scan of the lines.
 
-        If they are few enough to broadcast, a scan per check is cheapest. Otherwise the lines are
-        joined to them once and written out by family, rather than shuffled for every check.
+        Each line is joined to its file once and written out by family. Of a file without a
+        family only the line numbers are kept.
         """
-        files = self.files.where("family IS NOT NULL")
-        arguments = Lookup(files.drop("file_path"), "file_id")
-        if arguments.is_small:
-            return StagedFiles(files, self.content)
-        return RoutedFiles(files, scratch_table(self.lines_with(arguments), "family"))
+        lines = self.lines_with(Lookup(self.files.drop("file_path"), "file_id"))
+        lines = lines.withColumn("line_text", F.expr("nvl2(family, line_text, NULL)"))
+        lines = lines.fillna({"family": "unchecked"})
+        return RoutedFiles(self.files, scratch_table(lines, "family"))
 
 
 class RoutedFiles(FileSet):

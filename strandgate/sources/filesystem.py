@@ -25,6 +25,14 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
 
+    def files(self) -> list[tuple[str, int, int]]:
+        """The address, size and time of change of every file at or below this place."""
+        found, listing = [], self._fs.listFiles(self._root, True)
+        while listing.hasNext():
+            file = listing.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return found
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._path(self._root, name))

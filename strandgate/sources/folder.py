@@ -17,7 +17,7 @@ from strandgate.runtime import block_rows, materialize
 from strandgate.scaling.joins import union_all
 from strandgate.sources.filesystem import Folder
 
-_LISTING = "object_path STRING, location STRING, listed_size BIGINT"
+_LISTING = "object_path STRING, location STRING, listed_size BIGINT, modified_at TIMESTAMP"
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 16 << 10
 
@@ -59,7 +59,7 @@ def single_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: object_path (from '/' at the folder), location and listed_size.
+    """Every file below a folder: object_path (from '/' there), location, listed_size, modified_at.
 
     Tasks do the listing. Each lists the folders it was given, walks on until it has seen a block
     of entries, and hands back the subfolders it didn't reach, which are dealt out again.
@@ -77,7 +77,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
             if len(found) >= budget:
                 yield _listing(root, found)
                 found = []
-        yield _listing(root, found + [(path, None) for path in waiting])
+        yield _listing(root, found + [(path, None, None) for path in waiting])
 
     listings = []
     unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("object_path"))
@@ -108,15 +108,17 @@ def _list_into(system: fs.FileSystem, top: str, waiting: deque, found: list) ->
         if entry.type == fs.FileType.Directory:
             waiting.append(path)
         elif entry.is_file:
-            found.append((path, entry.size))
+            found.append((path, entry.size, entry.mtime_ns // 1000))
     return len(entries)
 
 
-def _listing(root: str, entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
+def _listing(root: str, entries: list[tuple[str, int | None, int | None]]) -> pa.RecordBatch:
+    paths, sizes, times = zip(*entries) if entries else ((), (), ())
     return pa.record_batch(
         {
-            "object_path": pa.array([path for path, _ in entries], pa.string()),
-            "location": pa.array([root + quote(path) for path, _ in entries], pa.string()),
-            "listed_size": pa.array([size for _, size in entries], pa.int64()),
+            "object_path": pa.array(paths, pa.string()),
+            "location": pa.array([root + quote(path) for path in paths], pa.string()),
+            "listed_size": pa.array(sizes, pa.int64()),
+            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
         }
     )

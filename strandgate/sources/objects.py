@@ -6,7 +6,6 @@ location and listed_size of a file, which is streamed and so may have any size.
 
 import io
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -15,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandgate.runtime import scratch_table
+from strandgate.functions.sql import exprs
+from strandgate.runtime import materialize, scratch_table
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.folder import FileSystems, spread_by_size
 from strandgate.sources.reads import TALLY, read_runs
@@ -25,10 +26,17 @@ CHECKSUM_COLUMNS = ("file_size", "calculated_md5sum", "gzip_state", "content_md5
 _CHECKSUMS = "file_size BIGINT, calculated_md5sum STRING, gzip_state STRING, content_md5sum STRING"
 _RUNS = f"""first_no BIGINT, text STRING, tally {TALLY}, ref_ids ARRAY<INT>, positions ARRAY<INT>,
     left_out INT"""
+_PIECES = "piece_no BIGINT, line_start STRING"
 _DECODERS = {"text": line_runs, "fastq": read_runs, "bam": coordinate_runs}
 
 _BATCH_WEIGHT = 4 << 20
 
+# Spark holds a row of at most 2 GB, and the rules keep a line beside its cells.
+LONGEST_WHOLE_LINE = 600 << 20
+# To the FASTA rules a run of letters is as good as one letter, and one fault as good as many.
+_CONDENSED_PIECE = """IF(family = 'fasta' AND line_start <> '>',
+    left(regexp_replace(text, '[A-Za-z]++', 'N'), 3), text)"""
+
 
 def scan_objects(
     objects: DataFrame, read: Callable[..., Iterator[dict]], added: str, using: Sequence[str] = ()
@@ -55,7 +63,11 @@ def scan_objects(
     def rows_of(batch: pa.RecordBatch, open_object: Callable) -> Iterator[tuple[int, dict]]:
         options = [batch[name].to_pylist() for name in using]
         for index, value in enumerate(batch[source]):
-            with suppress(FileNotFoundError), open_object(value.as_py()) as stream:
+            try:
+                opened = open_object(value.as_py())
+            except FileNotFoundError:
+                continue
+            with opened as stream:
                 for row in read(stream, *(option[index] for option in options)):
                     yield index, row
 
@@ -93,9 +105,10 @@ def checksums(objects: DataFrame) -> DataFrame:
 class Unpacked:
     """The outcome of one pass over objects.
 
-    ``summaries`` has a row per object with its checksums and any decode_error. ``runs`` has
-    the decoded content by ``family``. Damage only shows at its place in the object, so the
-    runs include the readable start of broken objects.
+    ``summaries`` has a row per request with the object's checksums, any decode_error, and
+    whether it ``has_vast_line``: one that Spark cannot hold, which is no fault of the file.
+    ``runs`` has the decoded content by ``family``. Damage only shows at its place in the object,
+    so the runs include the readable start of broken objects.
     """
 
     summaries: DataFrame
@@ -103,36 +116,69 @@ class Unpacked:
 
 
 def unpack(objects: DataFrame) -> Unpacked:
-    """Checksum each object and decode it as its ``decoder`` says: 'text', 'fastq', 'bam' or null.
+    """Checksum each object once, and decode it for each of its ``requests``.
 
-    The result is written once, partitioned by the objects' ``family`` column. Each check then
-    reads only its own family, and one huge object is spread over as many tasks as it needs.
+    A request is a struct with a ``decoder`` ('text', 'fastq', 'bam' or null), a ``family`` and any
+    further fields, which become columns. The result is written once, partitioned by family. Each
+    check then reads only its own, and one huge object is spread over as many tasks as it needs.
     """
-    added = f"{_CHECKSUMS}, decode_error STRING, {_RUNS}"
-    rows = scan_objects(objects, _decode, added, using=["decoder"])
-    rows = rows.selectExpr("*", "IF(file_size IS NULL, family, 'summaries') AS part")
-    table = scratch_table(rows.drop("decoder"), "part")
-    runs = table.where("part <> 'summaries'").drop(*CHECKSUM_COLUMNS, "decode_error", "family")
-    return Unpacked(
-        table.where("part = 'summaries'").drop(*StructType.fromDDL(_RUNS).names, "part"),
-        runs.withColumnRenamed("part", "family"),
+    added = f"decoded_by STRING, {_CHECKSUMS}, decode_error STRING, {_RUNS}, {_PIECES}"
+    asked = objects.selectExpr("*", "array_distinct(requests.decoder) AS decoders")
+    part = """CASE WHEN file_size IS NOT NULL THEN 'summaries'
+        WHEN piece_no IS NOT NULL THEN 'pieces' ELSE family END AS part"""
+    rows = (
+        scan_objects(asked, _decode, added, using=["decoders"])
+        .selectExpr("*", "inline(filter(requests, request -> request.decoder <=> decoded_by))")
+        .drop("requests", "decoders", "decoder", "decoded_by")
     )
+    table = scratch_table(rows.selectExpr("*", part), "part")
+    run_columns, piece_columns = (StructType.fromDDL(each).names for each in (_RUNS, _PIECES))
+    summaries = table.where("part = 'summaries'").drop(*run_columns, *piece_columns, "part")
+    content = table.drop(*CHECKSUM_COLUMNS, "decode_error")
+    runs = content.where("part NOT IN ('summaries', 'pieces')").drop("family", *piece_columns)
+    runs = runs.withColumnRenamed("part", "family")
+    pieces = content.where("part = 'pieces'")
+    if pieces.isEmpty():
+        return Unpacked(summaries.selectExpr("*", "false AS has_vast_line"), runs)
+    return _with_long_lines(summaries, runs, pieces)
 
 
 def unpack_as(objects: DataFrame, decoder: str) -> Unpacked:
     """``unpack`` for objects that are all decoded in the same way."""
-    return unpack(objects.selectExpr("*", f"'{decoder}' AS decoder", f"'{decoder}' AS family"))
+    request = f"struct('{decoder}' AS decoder, '{decoder}' AS family)"
+    return unpack(objects.selectExpr("*", f"array({request}) AS requests"))
 
 
-def _decode(stream: BinaryIO, decoder: str | None) -> Iterator[dict]:
-    reader = ObjectReader(stream)
-    decode_error = None
-    if decoder:
+def _decode(stream: BinaryIO, decoders: list[str | None]) -> Iterator[dict]:
+    facts = None
+    for decoder in decoders:
+        stream.seek(0)
+        reader = ObjectReader(stream, is_hashing=facts is None)
+        decode_error = None
         try:
-            yield from _DECODERS[decoder](reader.content)
+            for row in _DECODERS[decoder](reader.content) if decoder else ():
+                yield {"decoded_by": decoder, **row}
         except ValueError as error:
             decode_error = str(error)
-    yield {**reader.finish(), "decode_error": decode_error}
+        facts = facts or reader.finish()
+        yield {"decoded_by": decoder, "decode_error": decode_error, **facts}
+
+
+def _with_long_lines(summaries: DataFrame, runs: DataFrame, pieces: DataFrame) -> Unpacked:
+    """Put each long line together from its pieces, as a run of its own."""
+    request = f"struct({', '.join(c for c in summaries.columns if c in runs.columns)}) AS request"
+    line = ["request", "first_no"]
+    pieces = pieces.selectExpr(request, "first_no", "piece_no", f"{_CONDENSED_PIECE} AS text")
+    sizes = pieces.groupBy(line).agg(*exprs("sum(octet_length(text)) AS size"))
+    vast = materialize(sizes.where(f"size > {LONGEST_WHOLE_LINE}").select(line))
+    whole = "array_join(sort_array(collect_list(struct(piece_no, text))).text, '') AS text"
+    lines = Lookup(vast, *line).join(pieces, "piece_no", "anti").groupBy(line).agg(*exprs(whole))
+    marks = vast.selectExpr("request", "true AS has_vast_line").distinct()
+    marked = summaries.selectExpr("*", request).join(marks, "request", "left").drop("request")
+    return Unpacked(
+        materialize(marked.fillna({"has_vast_line": False})),
+        union_all(runs, scratch_table(lines.select("request.*", "first_no", "text"), "family")),
+    )
 
 
 def alignment_records(runs: DataFrame) -> DataFrame:

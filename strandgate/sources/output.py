@@ -2,33 +2,60 @@
 
 A run writes its tables to a new subfolder and then names it in a numbered file under
 ``_versions``. Readers follow those files, so a stopped run leaves nothing half-written in
-sight, and nothing is ever overwritten or deleted.
+sight, and nothing is ever overwritten or deleted. A table that is updated by key lies in buckets,
+and a version names the buckets that it rewrote together with the untouched ones of earlier versions.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strandgate.runtime import concurrently, new_folder
+from strandgate.runtime import bucket_count, concurrently, new_folder
 from strandgate.sources.filesystem import Folder
 
+# After this many versions the log is summed up in one file, which spares readers the single ones.
+VERSIONS_PER_SUMMARY = 32
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The ``chosen`` ones of the ``count`` buckets into which a hash of ``key`` divides a table."""
+
+    key: str
+    count: int
+    chosen: tuple[int, ...] = ()
+
+    @property
+    def of_row(self) -> Column:
+        """The bucket of each row."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count))
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table to publish in another way than as plain Parquet."""
+    """A table to publish in another way than as plain Parquet.
+
+    With ``buckets`` the rows replace the chosen buckets, and the rest of the table stays.
+    """
 
     rows: DataFrame
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    buckets: Buckets | None = None
 
     def write(self, location: str) -> None:
         """Write the rows to a location that doesn't exist yet."""
-        self.rows.write.format(self.format).partitionBy(*self.partition_by).save(location)
+        rows, parts = self.rows, self.partition_by
+        if self.buckets:
+            rows = rows.withColumn("_bucket", self.buckets.of_row).hint("rebalance", "_bucket")
+            parts = ("_bucket",)
+        rows.write.format(self.format).partitionBy(*parts).save(location)
 
 
 class Output:
@@ -61,24 +88,37 @@ class Output:
         """Write the tables and then make them visible as one version, by default the next."""
         version = self.next_version() if version is None else version
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        entries, writes = {}, []
-        for name, given in tables.items():
-            table = given if isinstance(given, Table) else Table(given)
-            path = f"{folder}/{name}"
-            schema = table.rows.schema.jsonValue()
-            entries[name] = {"path": path, "format": table.format, "schema": schema}
-            writes.append(partial(table.write, f"{self.location}/{path}"))
-        concurrently(self.spark, *writes)
+        tables = {name: t if isinstance(t, Table) else Table(t) for name, t in tables.items()}
+        concurrently(
+            self.spark,
+            *(partial(t.write, f"{self.location}/{folder}/{name}") for name, t in tables.items()),
+        )
+        entries = {name: self._entry(name, t, f"{folder}/{name}") for name, t in tables.items()}
         self._log.create(f"{version}.json", json.dumps(entries))
+        if (count := len(self.versions())) % VERSIONS_PER_SUMMARY == 0:
+            self._log.create(f"summary-{count:012}.json", json.dumps(dict(self._history())))
+
+    def buckets_of(self, name: str, changes: DataFrame, key: str) -> Buckets:
+        """The buckets of a table in which ``changes`` have keys; all, if the table is new."""
+        latest = next(self._entries(name), {})
+        if "buckets" not in latest:
+            count = bucket_count(self.spark)
+            return Buckets(key, count, tuple(range(count)))
+        count = len(latest["buckets"])
+        touched = changes.agg(F.collect_set(Buckets(key, count).of_row)).first()[0]
+        return Buckets(key, count, tuple(touched))
 
     def path(self, name: str) -> str:
-        """Where the latest version of a table lies, for other tools to read."""
-        return f"{self.location}/{self._latest(name)['path']}"
-
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """The latest version of a table, or ``default`` if there is none yet."""
+        """Where the latest version of a table lies, as a pattern if that is several places."""
+        paths = _paths(self._latest(name))
+        return f"{self.location}/" + (paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}")
+
+    def read(
+        self, name: str, default: DataFrame | None = None, buckets: Buckets | None = None
+    ) -> DataFrame:
+        """The latest version of a table or of some of its buckets; ``default`` if there is none."""
         try:
-            return self._load([self._latest(name)])
+            return self._load([self._latest(name)], buckets)
         except LookupError:
             if default is None:
                 raise
@@ -88,11 +128,26 @@ class Output:
         """The rows of a table from all versions, for tables to which each version appends."""
         return self._load(list(self._entries(name)) or [self._latest(name)])
 
-    def _entries(self, name: str):
-        for version in reversed(self.versions()):
-            tables = json.loads(self._log.read(f"{version}.json"))
-            if name in tables:
-                yield tables[name]
+    def _entry(self, name: str, table: Table, path: str) -> dict:
+        entry = {"path": path, "format": table.format, "schema": table.rows.schema.jsonValue()}
+        if table.buckets:
+            filled = set(Folder(self.spark, f"{self.location}/{path}").names())
+            places = next(self._entries(name), {}).get("buckets", [None] * table.buckets.count)
+            for bucket in table.buckets.chosen:
+                part = f"_bucket={bucket}"
+                places[bucket] = f"{path}/{part}" if part in filled else None
+            entry["buckets"] = places
+        return entry
+
+    def _history(self) -> Iterator[tuple[str, dict]]:
+        """The number and tables of each version, newest first."""
+        newest = max((name for name in self._log.names() if name.startswith("summary-")), default="")
+        summed_up = json.loads(self._log.read(newest)) if newest else {}
+        for version in map(str, reversed(self.versions())):
+            yield version, summed_up.get(version) or json.loads(self._log.read(f"{version}.json"))
+
+    def _entries(self, name: str) -> Iterator[dict]:
+        return (tables[name] for _, tables in self._history() if name in tables)
 
     def _latest(self, name: str) -> dict:
         entry = next(self._entries(name), None)
@@ -100,7 +155,15 @@ class Output:
             raise LookupError(f"no table '{name}' was published in {self.location}")
         return entry
 
-    def _load(self, entries: list[dict]) -> DataFrame:
+    def _load(self, entries: list[dict], buckets: Buckets | None = None) -> DataFrame:
         reader = self.spark.read.format(entries[0]["format"])
         reader = reader.schema(StructType.fromJson(entries[0]["schema"]))
-        return reader.load([f"{self.location}/{entry['path']}" for entry in entries])
+        paths = [path for entry in entries for path in _paths(entry, buckets)]
+        return reader.load([f"{self.location}/{path}" for path in paths])
+
+
+def _paths(entry: dict, buckets: Buckets | None = None) -> list[str]:
+    places = entry.get("buckets", [entry["path"]])
+    if buckets and "buckets" in entry:
+        places = [places[bucket] for bucket in buckets.chosen]
+    return list(filter(None, places))

@@ -1,12 +1,13 @@
-"""Loading untrusted YAML as plain dicts, lists and scalars.
+"""Loading untrusted YAML as plain dicts, lists, texts and integers.
 
-PyYAML does the parsing. Its loaders, though, reject unknown tags and recurse once per level of
-nesting, which lets a deep document crash the worker. So the values are assembled here from
-its events.
+PyYAML does the parsing. Its loaders, though, reject unknown tags, recurse once per level of
+nesting and convert every scalar, so that one odd value or deep document can crash a worker. The
+values are therefore assembled here from its events, and only integers are converted.
 """
 
 from collections.abc import Iterable
 from itertools import islice
+from typing import NamedTuple
 
 try:
     import yaml
@@ -15,9 +16,18 @@ except ImportError:
 
 _CORE = "tag:yaml.org,2002:"
 _SCALAR_TAGS = {_CORE + name for name in ("str", "int", "float", "bool", "null", "timestamp")}
-# Stand-ins that equal no YAML value: the '<<' key, and an alias to a node that encloses it.
-_MERGE_KEY = ("merge",)
-_CYCLE = ("cycle",)
+# No spelling of a 64-bit integer, not even the binary one with separators, is longer.
+_LONGEST_INTEGER = 140
+
+
+class Other(NamedTuple):
+    """A value, as it was written, that is no text, 64-bit integer, null, list or mapping."""
+
+    written: str
+
+
+_MERGE_KEY = Other("<<")
+_ENCLOSING_NODE = Other("*")
 
 
 def require_parser() -> None:
@@ -36,35 +46,14 @@ class _LineReader:
         return "".join(f"{line}\n" for line in islice(self._lines, 256))
 
 
-def _loader(lines: Iterable[str]):
-    return getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines))
-
-
-def rules_out_a_mapping(first_lines: list[str]) -> bool:
-    """Whether no document that starts with these lines can be a valid mapping."""
-    try:
-        events = iter(_loader(first_lines).get_event, None)
-        root = next((event for event in events if isinstance(event, yaml.NodeEvent)), None)
-        if isinstance(root, yaml.SequenceStartEvent) or getattr(root, "value", ""):
-            return True
-        for _ in events:
-            pass
-    except yaml.MarkedYAMLError as error:
-        # A fault at the very end may only mean that the document goes on.
-        return error.problem_mark.line < len(first_lines) - 1
-    except yaml.YAMLError:
-        return True
-    return False
-
-
 def load_plain(lines: Iterable[str]):
     """The single document in ``lines``. Custom tags are ignored; a repeated key's last value wins.
 
-    Raises ValueError if the lines aren't exactly one valid document.
+    Keys other than texts are left out. Raises ValueError unless the lines are one valid document.
     """
     try:
-        documents = _assemble(_loader(lines))
-    except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:
+        documents = _assemble(getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines)))
+    except yaml.YAMLError as error:
         raise ValueError(f"invalid YAML: {' '.join(str(error).split())}") from error
     if len(documents) != 1:
         raise ValueError(f"expected one YAML document, found {len(documents)}")
@@ -78,9 +67,11 @@ def _assemble(loader) -> list:
             anchors[event.anchor] = _scalar(loader, event)
             items.append(anchors[event.anchor])
         elif isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise ValueError(f"invalid YAML: the alias {event.anchor} names no anchor")
             items.append(anchors[event.anchor])
         elif isinstance(event, yaml.CollectionStartEvent):
-            anchors[event.anchor] = _CYCLE
+            anchors[event.anchor] = _ENCLOSING_NODE
             enclosing.append((event.anchor, items))
             items = []
         elif isinstance(event, yaml.CollectionEndEvent):
@@ -95,16 +86,32 @@ def _scalar(loader, event):
     tag = event.tag
     if tag not in _SCALAR_TAGS:
         tag = loader.resolve(yaml.ScalarNode, event.value, (not event.style, False))
-    if tag == _CORE + "merge":
-        return _MERGE_KEY
-    if tag == _CORE + "str" or tag not in _SCALAR_TAGS:
-        return event.value
-    return loader.yaml_constructors[tag](loader, yaml.ScalarNode(tag, event.value))
+    match tag.removeprefix(_CORE):
+        case "null":
+            return None
+        case "int" if len(event.value) <= _LONGEST_INTEGER:
+            return _integer(loader, event.value)
+        case "int" | "float" | "bool" | "timestamp" | "merge":
+            return Other(event.value)
+    return event.value
+
+
+def _integer(loader, written: str) -> int | Other:
+    try:
+        value = loader.construct_yaml_int(yaml.ScalarNode(_CORE + "int", written))
+    except (ValueError, IndexError):
+        return Other(written)
+    return value if -(2**63) <= value < 2**63 else Other(written)
 
 
 def _mapping(items: list) -> dict:
-    own = dict(zip(items[::2], items[1::2]))
-    merged = own.pop(_MERGE_KEY, [])
-    for other in merged if isinstance(merged, list) else [merged]:
-        own = {**other, **own}
-    return own
+    merged, own = {}, {}
+    for key, value in zip(items[::2], items[1::2]):
+        if isinstance(key, str):
+            own[key] = value
+        elif key == _MERGE_KEY:
+            for other in reversed(value) if isinstance(value, list) else [value]:
+                if not isinstance(other, dict):
+                    raise ValueError("invalid YAML: only mappings can be merged")
+                merged |= other
+    return merged | own

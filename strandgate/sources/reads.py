@@ -1,39 +1,55 @@
 """Unpacked FASTQ content, pre-aggregated where it is plainly sound.
 
 Reads are the bulk of an archive, and tallying a run of them costs less than writing it out. So
-only the runs that hold anything unusual are passed on as text, for the full rules to judge.
+only the runs that hold anything unusual, and the records that lie across two runs, are passed on
+as text for the full rules to judge. No step here looks at records one by one.
 """
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+
 from strandgate.formats import READ_ALPHABET
 from strandgate.sources.streams import line_runs
 
 TALLY = "STRUCT<reads: BIGINT, shortest: INT, longest: INT, total_length: BIGINT>"
 
+_SEQUENCE_BYTES = f"{READ_ALPHABET}\n".encode()
+
 
 def read_runs(content: Iterable[bytes]) -> Iterator[dict]:
-    """Yield runs of whole four-line records, each as a ``tally`` or as first_no and text."""
-    first_no, lines = 1, []
+    """Yield ``line_runs``, with a ``tally`` in place of whole records that are surely sound."""
     for run in line_runs(content):
-        lines += run["text"].split("\n")
-        if whole := len(lines) - len(lines) % 4:
-            records, lines = lines[:whole], lines[whole:]
-            yield _tally(records) or {"first_no": first_no, "text": "\n".join(records)}
-            first_no += whole
-    if lines:
-        yield {"first_no": first_no, "text": "\n".join(lines)}
-
-
-def _tally(lines: list[str]) -> dict | None:
-    names, bases, separators, qualities = (lines[slot::4] for slot in range(4))
-    lengths = list(map(len, bases))
+        first_no, text = run["first_no"], run["text"]
+        if "piece_no" in run or "\r" in text or not text.isascii():
+            yield run
+            continue
+        lines = f"{text}\n".encode()
+        starts = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+        first = -(first_no - 1) % 4
+        last = first + (len(starts) - 1 - first) // 4 * 4
+        if last <= first or not (tally := _tally(lines, starts[first : last + 1])):
+            yield run
+            continue
+        yield {"tally": tally}
+        if first:
+            yield {"first_no": first_no, "text": text[: starts[first] - 1]}
+        if last < len(starts) - 1:
+            yield {"first_no": first_no + last, "text": text[starts[last] :]}
+
+
+def _tally(lines: bytes, starts: np.ndarray) -> tuple[int, int, int, int] | None:
+    first_signs, lengths = np.frombuffer(lines, np.uint8)[starts[:-1]], np.diff(starts) - 1
+    bases = lengths[1::4]
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(lines)]
+    each_line = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+    sequences = each_line.take(np.arange(1, len(lengths), 4)).buffers()[2].to_pybytes()
     is_sound = (
-        min(names)[:1] == max(names)[:1] == "@"
-        and min(separators)[:1] == max(separators)[:1] == "+"
-        and all(lengths)
-        and not "".join(bases).encode().translate(None, READ_ALPHABET.encode())
-        and list(map(len, qualities)) == lengths
-        and "\r" not in "".join(qualities)
+        (first_signs[0::4] == ord("@")).all()
+        and (first_signs[2::4] == ord("+")).all()
+        and bases.all()
+        and np.array_equal(bases, lengths[3::4])
+        and not sequences.translate(None, _SEQUENCE_BYTES)
     )
-    return {"tally": (len(lengths), min(lengths), max(lengths), sum(lengths))} if is_sound else None
+    return (len(bases), int(bases.min()), int(bases.max()), int(bases.sum())) if is_sound else None

@@ -1,13 +1,11 @@
 """Sequencing-spec documents, from YAML lines to flat rows.
 
 YAML cannot be parsed in parts, so each document is streamed through the parser in line order,
-while documents are spread over tasks. Everything after that works on rows.
-
-Real specs are small. A huge one is nearly always another kind of file, misdeclared, so it is sent
-to a single task only if its start doesn't already prove it unreadable.
+while documents are spread over tasks. Its rows leave in small batches, and everything after that
+works on rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -16,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandgate.runtime import block_rows, materialize
-from strandgate.scaling.joins import Lookup
-from strandgate.sources.plain_yaml import load_plain, require_parser, rules_out_a_mapping
+from strandgate.sources.plain_yaml import Other, load_plain, require_parser
 
 _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
-    version STRING, modalities ARRAY<STRING>, path STRING, id STRING, sequence STRING,
-    min_len BIGINT, max_len BIGINT, onlist_filename STRING, sequence_type STRING,
-    modality STRING, primer_id STRING, strand STRING"""
-_BATCH_ROWS = 8192
+    misfit STRING, version STRING, modalities ARRAY<STRING>, path STRING, id STRING,
+    sequence STRING, min_len BIGINT, max_len BIGINT, onlist_filename STRING, sequence_type STRING,
+    modality STRING, primer_id STRING, strand STRING, filenames ARRAY<STRING>"""
+_BATCH_ROWS = 2048
+
+# A few lines of nested aliases can stand for more regions than any cluster could list. What a
+# document spells out is never limited, but its aliases may add only this many characters to it.
+ALIASED_CHARACTERS = 1 << 27
+_CHARACTERS_PER_REGION = 48
 
 
 def read_specs(lines: DataFrame) -> DataFrame:
@@ -32,21 +33,11 @@ def read_specs(lines: DataFrame) -> DataFrame:
 
     Each gives one row of kind 'document', with its version or the ``problem`` that makes it
     unreadable. A readable one also gives a row per 'region' and per 'read'; ``path`` holds the
-    1-based list positions from the top, joined by dots.
+    1-based list positions from the top, joined by dots. A value of the wrong kind among the
+    modalities, reads or sequence types is the document's ``misfit``, and costs it its
+    modalities and reads.
     """
     require_parser()
-    start = block_rows(lines.sparkSession)
-    going_on = lines.where(f"line_no > {start}").select("file_id")
-    if going_on.isEmpty():
-        return _per_document(lines, _document_rows)
-    long_ones = Lookup.computed(going_on.distinct(), "file_id")
-    starts = long_ones.join(lines.where(f"line_no <= {start}"), "line_no")
-    hopeless = materialize(_per_document(starts, _early_verdict))
-    others = Lookup(hopeless.select("file_id"), "file_id").join(lines, "line_no", "anti")
-    return hopeless.union(_per_document(others, _document_rows))
-
-
-def _per_document(lines: DataFrame, rows_of: Callable[[Iterable[str]], list[dict]]) -> DataFrame:
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -55,7 +46,7 @@ def _per_document(lines: DataFrame, rows_of: Callable[[Iterable[str]], list[dict
         rows = (
             {"file_id": file_id, "validate_onlist_files": switch, **row}
             for (file_id, switch), document in groupby(arriving, itemgetter(0, 1))
-            for row in rows_of(map(itemgetter(2), document))
+            for row in _document_rows(map(itemgetter(2), document))
         )
         while batch := list(islice(rows, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
@@ -65,73 +56,109 @@ def _per_document(lines: DataFrame, rows_of: Callable[[Iterable[str]], list[dict
     return texts.mapInArrow(parse, schema)
 
 
-def _early_verdict(first_lines: Iterable[str]) -> list[dict]:
-    unreadable = {"kind": "document", "problem": "the document is not a valid YAML mapping"}
-    return [unreadable] if rules_out_a_mapping(list(first_lines)) else []
+def _document_rows(lines: Iterable[str]) -> Iterator[dict]:
+    written = 0
 
+    def counted(line: str) -> str:
+        nonlocal written
+        written += len(line)
+        return line
 
-def _document_rows(lines: Iterable[str]) -> list[dict]:
     try:
-        document = load_plain(lines)
-        if not isinstance(document, dict):
-            raise ValueError("the document is not a mapping")
-        regions = list(_regions(document))
+        document = load_plain(map(counted, lines))
+        top = _field(document, "library_spec", list) or []
+        size, sequence_types = _survey(top)
+        if size > _CHARACTERS_PER_REGION * written + ALIASED_CHARACTERS:
+            raise ValueError("aliases repeat the regions beyond all measure")
     except ValueError as error:
-        return [{"kind": "document", "problem": str(error)}]
-    modalities = document.get("modalities")
-    summary = {
-        "kind": "document",
-        "version": _as_text(document.get("seqspec_version")),
-        "modalities": list(map(_as_text, modalities)) if isinstance(modalities, list) else None,
-    }
-    return [summary, *regions, *_reads(document)]
+        yield {"kind": "document", "problem": str(error)}
+        return
+
+    summary = {"kind": "document", "version": _as_text(document.get("seqspec_version"))}
+    try:
+        if not sequence_types <= {str, type(None)}:
+            raise ValueError("sequence_type holds another kind of value than str")
+        reads = list(map(_read, _field(document, "sequence_spec", list) or []))
+        summary["modalities"] = _texts(document, "modalities")
+    except ValueError as error:
+        reads, summary["misfit"] = [], str(error)
+    yield summary
+    yield from ({"path": str(position), **read} for position, read in enumerate(reads, 1))
+    yield from _regions(top)
+
+
+def _survey(top: list) -> tuple[int, set[type]]:
+    """Check every region, visiting each list once however often aliases repeat it.
+
+    Returns the characters that the regions stand for, and the kinds of their sequence types.
+    """
+    sizes, sequence_types = {id(None): 0}, set()
+    waiting = [top]
+    while waiting:
+        regions = waiting.pop()
+        if id(regions) in sizes:
+            continue
+        inner = [_field(region, "regions", list) for region in regions]
+        if unseen := [each for each in inner if id(each) not in sizes]:
+            waiting += [regions, *unseen]
+            continue
+        sequence_types |= {type(region.get("sequence_type")) for region in regions}
+        values = (value for region in regions for value in _region(region).values())
+        sizes[id(regions)] = sum(len(value) for value in values if isinstance(value, str)) + sum(
+            _CHARACTERS_PER_REGION + sizes[id(each)] for each in inner
+        )
+    return sizes[id(top)], sequence_types
 
 
-def _regions(document: dict) -> Iterator[dict]:
-    waiting = [("", _field(document, "library_spec", list))]
+def _regions(top: list) -> Iterator[dict]:
+    waiting = [("", top)]
     while waiting:
         prefix, regions = waiting.pop()
-        for position, region in enumerate(regions or (), 1):
-            path = f"{prefix}{position}"
-            if not isinstance(region, dict):
-                raise ValueError(f"region {path} is not a mapping")
-            yield {
-                "kind": "region",
-                "path": path,
-                "id": _field(region, "region_id", str),
-                "sequence": _field(region, "sequence", str),
-                "min_len": _field(region, "min_len", int),
-                "max_len": _field(region, "max_len", int),
-                "onlist_filename": _field(_field(region, "onlist", dict) or {}, "filename", str),
-                "sequence_type": _as_text(region.get("sequence_type")),
-            }
-            waiting.append((f"{path}.", _field(region, "regions", list)))
-
-
-def _reads(document: dict) -> Iterator[dict]:
-    """The reads of a document. Ill-typed values become null and don't make it unreadable."""
-    reads = document.get("sequence_spec")
-    for position, read in enumerate(reads if isinstance(reads, list) else (), 1):
-        read = read if isinstance(read, dict) else {}
-        yield {
-            "kind": "read",
-            "path": str(position),
-            "id": _as_text(read.get("read_id")),
-            **{key: _as_text(read.get(key)) for key in ("modality", "primer_id", "strand")},
-            **{key: read[key] for key in ("min_len", "max_len") if _is(read.get(key), int)},
-        }
-
-
-def _is(value, kind: type) -> bool:
-    return type(value) is kind and (kind is not int or -(2**63) <= value < 2**63)
-
-
-def _field(mapping: dict, key: str, kind: type):
+        for position, region in enumerate(regions, 1):
+            yield {"kind": "region", "path": f"{prefix}{position}", **_region(region)}
+            if inner := region.get("regions"):
+                waiting.append((f"{prefix}{position}.", inner))
+
+
+def _region(region: dict) -> dict:
+    return {
+        "id": _field(region, "region_id", str),
+        "sequence": _field(region, "sequence", str),
+        "min_len": _field(region, "min_len", int),
+        "max_len": _field(region, "max_len", int),
+        "onlist_filename": _field(_field(region, "onlist", dict) or {}, "filename", str),
+        "sequence_type": _as_text(region.get("sequence_type")),
+    }
+
+
+def _read(read) -> dict:
+    return {
+        "kind": "read",
+        "id": _field(read, "read_id", str),
+        **{key: _field(read, key, str) for key in ("modality", "primer_id", "strand")},
+        **{key: _field(read, key, int) for key in ("min_len", "max_len")},
+        "filenames": [_field(file, "filename", str) for file in _field(read, "files", list) or []],
+    }
+
+
+def _texts(mapping: dict, key: str) -> list[str | None] | None:
+    items = _field(mapping, key, list)
+    if not all(isinstance(item, str | None) for item in items or []):
+        raise ValueError(f"{key} lists another kind of value than str")
+    return items
+
+
+def _field(mapping, key: str, kind: type):
+    if not isinstance(mapping, dict):
+        raise ValueError(f"something other than a mapping stands where {key} is sought")
     value = mapping.get(key)
-    if value is not None and not _is(value, kind):
+    if not isinstance(value, kind | None):
         raise ValueError(f"{key} holds another kind of value than {kind.__name__}")
     return value
 
 
 def _as_text(value) -> str | None:
-    return str(value) if isinstance(value, str | float) or _is(value, int) else None
+    """A value as a message shows it."""
+    if isinstance(value, list | dict):
+        return f"a {type(value).__name__}"
+    return value.written if isinstance(value, Other) else None if value is None else str(value)

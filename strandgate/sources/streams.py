@@ -10,16 +10,17 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 PIECE_BYTES = 1 << 17
-# Spark holds a string of at most 2 GB, and an invalid byte decodes to three.
-LONGEST_LINE_BYTES = 600 << 20
+# A line that outgrows this many characters is passed on in pieces.
+LINE_PIECE_CHARACTERS = 1 << 22
 GZIP_MAGIC = b"\x1f\x8b"
 
 
 class ObjectReader:
     """Yields an object's content, unpacked if it is gzipped, and checksums it on the way."""
 
-    def __init__(self, stream: BinaryIO):
+    def __init__(self, stream: BinaryIO, is_hashing: bool = True):
         self._stream = stream
+        self._is_hashing = is_hashing
         self._size = 0
         self._md5 = hashlib.md5(usedforsecurity=False)
         self._content_md5 = hashlib.md5(usedforsecurity=False)
@@ -43,7 +44,8 @@ class ObjectReader:
     def _read(self) -> bytes:
         piece = self._stream.read(PIECE_BYTES)
         self._size += len(piece)
-        self._md5.update(piece)
+        if self._is_hashing:
+            self._md5.update(piece)
         return piece
 
     def _read_content(self) -> Iterator[bytes]:
@@ -69,8 +71,9 @@ class ObjectReader:
         member = zlib.decompressobj(zlib.MAX_WBITS | 16)
         while True:
             unpacked = member.decompress(packed, PIECE_BYTES)
-            if unpacked:
+            if self._is_hashing:
                 self._content_md5.update(unpacked)
+            if unpacked:
                 yield unpacked
             if member.eof:
                 return member.unused_data or self._read()
@@ -83,25 +86,45 @@ def line_runs(content: Iterable[bytes]) -> Iterator[dict]:
     """Cut UTF-8 content into runs of whole lines, each with the number of its first line.
 
     Invalid bytes become U+FFFD, a leading byte order mark is dropped, and a final LF opens
-    no further line. Splitting the runs into lines is left to Spark. Raises ValueError for a line
-    that Spark could not hold.
+    no further line. Splitting the runs into lines is left to Spark. A long line comes in parts
+    instead, each with its ``piece_no`` from 0 and the ``line_start``, its first character.
     """
-    first_no = 1
-    open_line: list[bytes] = []
+    first_no, pieces_sent, line_start = 1, 0, ""
+    open_line: list[str] = []
+    waiting = 0
 
-    def joined() -> bytes:
-        run = b"".join(open_line)
-        return run.removeprefix(codecs.BOM_UTF8) if first_no == 1 else run
+    def next_piece() -> dict:
+        nonlocal pieces_sent, line_start, waiting
+        text = "".join(open_line)
+        open_line.clear()
+        line_start, waiting = line_start if pieces_sent else text[:1], 0
+        pieces_sent += 1
+        return {
+            "first_no": first_no, "text": text, "piece_no": pieces_sent - 1, "line_start": line_start
+        }
 
-    for piece in content:
-        whole, line_end, rest = piece.rpartition(b"\n")
+    for text in _decoded(content):
+        if pieces_sent and "\n" in text:
+            last_part, _, text = text.partition("\n")
+            open_line.append(last_part)
+            yield next_piece()
+            first_no, pieces_sent = first_no + 1, 0
+        whole, line_end, rest = text.rpartition("\n")
         if line_end:
-            open_line.append(whole)
-            yield {"first_no": first_no, "text": joined().decode(errors="replace")}
-            first_no += whole.count(b"\n") + 1
+            yield {"first_no": first_no, "text": "".join([*open_line, whole])}
+            first_no, waiting = first_no + whole.count("\n") + 1, 0
             open_line.clear()
-        elif len(open_line) * PIECE_BYTES > LONGEST_LINE_BYTES:
-            raise ValueError(f"line {first_no} is too long to be text")
         open_line.append(rest)
-    if last_line := joined():
-        yield {"first_no": first_no, "text": last_line.decode(errors="replace")}
+        waiting += len(rest)
+        if waiting > LINE_PIECE_CHARACTERS:
+            yield next_piece()
+    if pieces_sent:
+        yield next_piece()
+    elif waiting:
+        yield {"first_no": first_no, "text": "".join(open_line)}
+
+
+def _decoded(content: Iterable[bytes]) -> Iterator[str]:
+    texts = codecs.iterdecode(content, "utf-8", "replace")
+    yield next(texts, "").removeprefix("\N{BYTE ORDER MARK}")
+    yield from texts

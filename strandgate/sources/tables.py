@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandgate.sources.filesets import StagedFiles
@@ -26,6 +28,10 @@ SCHEMAS = {
     "assembly_report": """assembly STRING, sequence_name STRING, sequence_role STRING,
         genbank_accn STRING, refseq_accn STRING, ucsc_name STRING""",
     "genome_lines": "assembly STRING, line_no BIGINT, line_text STRING",
+    "binary_uploads": """upload_id BIGINT, accession STRING, file_format STRING,
+        file_format_type STRING, assembly STRING, reference_files ARRAY<STRING>,
+        object_bytes BINARY""",
+    "spec_documents": "document_id BIGINT, validate_onlist_files BOOLEAN, document_text STRING",
 }
 
 
@@ -42,6 +48,11 @@ class Inputs:
     def __contains__(self, name: str) -> bool:
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes whenever the files of a table do."""
+        files = Folder(self.spark, f"{self.folder}/{name}.parquet").files()
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:32]
+
     def with_all_columns(self, name: str) -> DataFrame:
         """A table including any undeclared columns, for jobs that write a copy of it."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

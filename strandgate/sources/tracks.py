@@ -5,11 +5,13 @@ any task can decode them.
 """
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +28,11 @@ INDEX_MAGIC = 0x2468ACE0
 _PARTS = """part STRING, problem STRING, chrom_id BIGINT, chrom STRING, declared_size BIGINT,
     block_no BIGINT, block BINARY, byte_order STRING, unpacked_limit BIGINT"""
 _DECODED = """file_id BIGINT, block_no BIGINT, problem STRING, chrom_ids ARRAY<BIGINT>,
-    rests ARRAY<STRING>"""
+    starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, rests ARRAY<STRING>, signals ARRAY<DOUBLE>"""
+
+# A bigBed record: chromosome, start and end in twelve bytes, then a text that ends in zero.
+_BED_RECORD = re.compile(rb"(.{12})([^\0]*+)(?:\0|\Z)", re.DOTALL)
+_SECTION_HEADER_BYTES = 24
 
 
 def track_parts(objects: DataFrame) -> DataFrame:
@@ -47,11 +53,13 @@ class _Container:
     def __init__(self, stream: BinaryIO, file_format: str):
         magic = BIGWIG_MAGIC if file_format == "bigWig" else BIGBED_MAGIC
         orders = {struct.pack(f"{order}I", magic): order for order in "<>"}
-        self._order = orders.get(stream.read(4))
+        self._order = orders.get(signature := stream.read(4))
         if self._order is None:
             raise ValueError(f"the {file_format} signature is missing")
         self._stream = stream
         self._size = stream.seek(0, io.SEEK_END)
+        if self._bytes(self._size - 4, 4) != signature:
+            raise ValueError(f"the file does not end in the {file_format} signature")
 
     def parts(self) -> Iterator[dict]:
         chroms_at, index_at, unpacked_limit = self._fields(0, "8xQ8xQ20xI8x")
@@ -61,7 +69,8 @@ class _Container:
         for name, chrom_id, size in self._leaves(chroms_at + 32, f"{name_size}s", "II"):
             chrom = name.rstrip(b"\0").decode(errors="replace")
             yield {"part": "chrom", "chrom_id": chrom_id, "chrom": chrom, "declared_size": size}
-        for block_no, (offset, size) in enumerate(self._leaves(index_at + 48, "16x", "QQ")):
+        in_file_order = sorted(self._leaves(index_at + 48, "16x", "QQ"))
+        for block_no, (offset, size) in enumerate(in_file_order):
             yield {
                 "part": "block",
                 "block_no": block_no,
@@ -98,7 +107,10 @@ class _Container:
 
 
 def decode_blocks(blocks: DataFrame) -> DataFrame:
-    """Each block's rows as chrom_ids and the ``rests`` of their text lines, or its ``problem``."""
+    """Each block's records as parallel lists, or its ``problem``.
+
+    A bigBed block has the further text of its records as ``rests``, a bigWig block ``signals``.
+    """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -120,31 +132,33 @@ def _decoded(block: dict) -> dict:
             content = unpacker.decompress(content, block["unpacked_limit"] + 1)
             if not unpacker.eof:
                 raise ValueError("it is cut short or larger than declared")
-        read = _signal_rows if block["file_format"] == "bigWig" else _bed_rows
-        rows = list(read(content, block["byte_order"]))
+        read = _signal_columns if block["file_format"] == "bigWig" else _bed_columns
+        return {**block, **read(content, block["byte_order"])}
     except (ValueError, struct.error, zlib.error) as error:
         return {**block, "problem": f"data block {block['block_no'] + 1} is damaged: {error}"}
-    rests = ["\t".join(map(str, fields)) for _, *fields in rows]
-    return {**block, "chrom_ids": [row[0] for row in rows], "rests": rests}
 
 
-def _bed_rows(content: bytes, order: str) -> Iterator[tuple]:
-    at = 0
-    while at < len(content):
-        end = content.index(b"\0", at + 12)
-        rest = content[at + 12 : end].decode(errors="replace")
-        # In text form spaces separate fields too, and an empty field would vanish.
-        fields = [field.replace(" ", "_") or "_" for field in rest.split("\t")] if rest else []
-        yield *struct.unpack_from(f"{order}III", content, at), *fields
-        at = end + 1
+def _bed_columns(content: bytes, order: str) -> dict:
+    parts = _BED_RECORD.split(content)
+    places, rests = b"".join(parts[1::3]), b"\0".join([*parts[2::3], b""])
+    if len(places) + len(rests) != len(content):
+        raise ValueError("its last record is cut short")
+    chrom_ids, starts, ends = np.frombuffer(places, f"{order}u4").reshape(-1, 3).T.astype(np.int64)
+    texts = rests.decode(errors="replace").split("\0")[:-1]
+    return {"chrom_ids": chrom_ids, "starts": starts, "ends": ends, "rests": texts}
 
 
-def _signal_rows(content: bytes, order: str) -> Iterator[tuple]:
+def _signal_columns(content: bytes, order: str) -> dict:
     chrom_id, first, step, span, kind, count = struct.unpack_from(f"{order}II4xIIBxH", content)
     # Items state their start and end (kind 1), their start (2) or only their value (3).
-    item = {1: "IIf", 2: "If", 3: "f"}.get(kind, "")
-    if not item or len(content) != 24 + 4 * len(item) * count:
+    width = 4 - kind
+    if kind not in (1, 2, 3) or len(content) != _SECTION_HEADER_BYTES + 4 * width * count:
         raise ValueError("its header does not describe its items")
-    for index, (*place, value) in enumerate(struct.iter_unpack(order + item, content[24:])):
-        start = place[0] if place else first + index * step
-        yield chrom_id, start, place[1] if kind == 1 else start + span, value
+    items = np.frombuffer(content, f"{order}u4", offset=_SECTION_HEADER_BYTES).reshape(-1, width)
+    starts = first + step * np.arange(count) if kind == 3 else items[:, 0].astype(np.int64)
+    return {
+        "chrom_ids": np.full(count, chrom_id),
+        "starts": starts,
+        "ends": items[:, 1].astype(np.int64) if kind == 1 else starts + span,
+        "signals": items.view(f"{order}f4")[:, -1].astype(np.float64),
+    }

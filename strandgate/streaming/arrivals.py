@@ -26,15 +26,20 @@ def validate_arrivals(
     output: Output,
 ) -> DataFrame:
     """Judge the pending entries of each arriving object, once; return all verdicts so far."""
+    publish_batches(
+        arriving, output, lambda objects: judge_arrived(objects, catalog, known_paths, resources)
+    )
+    return output.read_all("verdicts")
 
-    def judge(objects: DataFrame) -> dict[str, DataFrame]:
-        arrived = Lookup.computed(objects.select("object_path"), "object_path")
-        work = materialize(arrived.join(pending_work(catalog).select(*WORK_ITEM_COLUMNS), "uuid"))
-        results = judge_uploads(work, objects, resources, catalog, known_paths)
-        return {"verdicts": results, "conflict_holders": conflict_holders(results, catalog)}
 
-    publish_batches(arriving, output, judge)
-    return output.read_all("verdicts")
+def judge_arrived(
+    objects: DataFrame, catalog: DataFrame, known_paths: DataFrame, resources: Resources
+) -> dict[str, DataFrame]:
+    """The ``verdicts`` and ``conflict_holders`` for the pending entries of one batch of objects."""
+    arrived = Lookup.computed(objects.select("object_path"), "object_path")
+    work = materialize(arrived.join(pending_work(catalog).select(*WORK_ITEM_COLUMNS), "uuid"))
+    results = judge_uploads(work, objects, resources, catalog, known_paths)
+    return {"verdicts": results, "conflict_holders": conflict_holders(results, catalog)}
 
 
 def flag_repeated_content(arriving: DataFrame, output: Output) -> DataFrame:

@@ -4,13 +4,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from strandgate.sources.output import Output
+from strandgate.sources.output import Output, Table
 
 
 def publish_batches(
     stream: DataFrame,
     output: Output,
-    tables_of: Callable[[DataFrame], Mapping[str, DataFrame]],
+    tables_of: Callable[[DataFrame], Mapping[str, DataFrame | Table]],
     output_mode: str = "append",
 ) -> None:
     """Process all that has arrived, publishing ``tables_of(batch)`` as one version per batch.

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 from strandgate.operators.edits import merge_edits
-from strandgate.sources.output import Output
+from strandgate.sources.output import Output, Table
 from strandgate.streaming.batches import publish_batches
 
 
 def upsert_edits(arriving: DataFrame, snapshot: DataFrame, output: Output) -> DataFrame:
-    """Merge arriving edits into a catalog that starts as ``snapshot``, and return that catalog."""
+    """Merge arriving edits into a catalog that starts as ``snapshot``, and return that catalog.
 
-    def merge(edits: DataFrame) -> dict[str, DataFrame]:
-        return {"catalog": merge_edits(output.read("catalog", default=snapshot), edits)}
+    A batch reads and rewrites only the buckets of the catalog in which it edits something.
+    """
+
+    def merge(edits: DataFrame) -> dict[str, Table]:
+        touched = output.buckets_of("catalog", edits, "uuid")
+        current = output.read("catalog", snapshot, touched)
+        return {"catalog": Table(merge_edits(current, edits), buckets=touched)}
 
     publish_batches(arriving, output, merge)
     return output.read("catalog")

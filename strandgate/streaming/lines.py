@@ -7,7 +7,7 @@ from strandgate.operators import fastq, intervals
 from strandgate.runtime import materialize
 from strandgate.scaling.joins import union_all
 from strandgate.sources.filesets import StagedFiles
-from strandgate.sources.output import Output
+from strandgate.sources.output import Output, Table
 from strandgate.streaming.batches import publish_batches
 
 
@@ -27,16 +27,18 @@ def track_fastq_stats(arriving: DataFrame, files: DataFrame, output: Output) ->
     """Keep each FASTQ file's read statistics and its number of quality-length mismatches.
 
     The state is a row of totals per file, and the lengths of those sequence and quality lines
-    that still wait for their partner. A read leaves the state as soon as it is complete.
+    that still wait for their partner. A read leaves the state as soon as it is complete, and a
+    batch rewrites only the buckets of the files that it adds to.
     """
 
-    def update(lines: DataFrame) -> dict[str, DataFrame]:
+    def update(lines: DataFrame) -> dict[str, Table]:
         halves = (
             fastq.measured_lines(StagedFiles(files, lines))
             .where("slot IN (1, 3)")
             .select("file_id", "record_no", "read_length", "quality_length")
         )
-        waiting = output.read("waiting", default=halves.limit(0))
+        touched = output.buckets_of("facts", lines, "file_id")
+        waiting = output.read("waiting", halves.limit(0), touched)
         reads = materialize(
             union_all(halves.selectExpr("*", "read_length AS new_length"), waiting)
             .groupBy("file_id", "record_no")
@@ -57,7 +59,7 @@ def track_fastq_stats(arriving: DataFrame, files: DataFrame, output: Output) ->
             "IF(read_length <> quality_length, 1L, 0L) AS quality_mismatches",
         )
         totals = (
-            union_all(added, output.read("facts", default=added.limit(0)))
+            union_all(added, output.read("facts", added.limit(0), touched))
             .groupBy("file_id")
             .agg(
                 *exprs(
@@ -72,7 +74,8 @@ def track_fastq_stats(arriving: DataFrame, files: DataFrame, output: Output) ->
             )
         )
         unpaired = reads.where("read_length IS NULL OR quality_length IS NULL")
-        return {"facts": totals, "waiting": unpaired.drop("new_length")}
+        state = {"facts": totals, "waiting": unpaired.drop("new_length")}
+        return {name: Table(rows, buckets=touched) for name, rows in state.items()}
 
     publish_batches(arriving, output, update)
     return output.read("facts").where("read_count > 0").drop("total_length")

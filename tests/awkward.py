@@ -10,6 +10,8 @@ import random
 from datetime import UTC, datetime, timedelta
 
 from strandgate.sources.builtin_schemas import DESCRIPTORS
+from strandgate.sources.tracks import BIGBED_MAGIC, BIGWIG_MAGIC
+from tests.binary_files import bed_block, signal_block, track
 from tests.brute_force import intervals
 from tests.support import bam, packed, schema_rows, write_tables
 
@@ -371,7 +373,42 @@ def _catalog_tables(maker):
     }
 
 
+def _whole_files():
+    chroms = [("chr1", 1500), ("chr2", 600)]
+    records = [(0, 5, 2, ""), (1, 0, 2**32 - 1, "a b\t\té"), (1, 0, 2**32 - 1, "\t")]
+    signals = [signal_block(3, [(0.1,), (float("nan"),), (float("-inf"),)], 2**31, 7, 3)] * 7
+    bed = track(BIGBED_MAGIC, chroms, [bed_block(records), b"", bed_block(records)])
+    binaries = [
+        ("bigBed", bed),
+        ("bigInteract", bed),
+        ("bigWig", bed),
+        ("bigBed", bed[:-4]),
+        ("bigBed", b""),
+        ("bigBed", track(BIGBED_MAGIC, chroms[:1], [bed_block(records)])),
+        ("bigBed", track(BIGBED_MAGIC, chroms, [bed_block(records), bytes(5)], is_packed=False)),
+        ("bigWig", track(BIGWIG_MAGIC, chroms, [*signals, signal_block(2, [(4, 1.0)], span=2)])),
+    ]
+    start = "seqspec_version: 0.3.0\nlibrary_spec: [{region_id: rna, regions: [{region_id: p}]}]\n"
+    read = "{read_id: r, modality: rna, primer_id: p, strand: pos, min_len: 2, max_len: 1}"
+    endings = [
+        "",
+        "modalities: [rna, 7]",
+        "sequence_spec: [{files: [list.txt]}]",
+        f"modalities: [rna, RNA, rna]\nsequence_spec: [&r {read}, *r, {{}}, {{<<: *r, strand: up}}]",
+        f"sequence_spec: [&r {read}, {{<<: *r, modality: p, files: [{{filename: list.txt}}]}}]",
+        "modalities: [rna]\nsequence_spec: [{files: [{filename: absent}, {filename: gone}]}]",
+    ]
+    texts = [*SPECS, *(start + ending for ending in endings)]
+    return {
+        "binary_uploads": [
+            dict(upload_id=n, accession=f"B{n}", file_format=name, object_bytes=content)
+            for n, (name, content) in enumerate(binaries)
+        ],
+        "spec_documents": [dict(document_id=n, document_text=text) for n, text in enumerate(texts)],
+    }
+
+
 def write_awkward_tables(folder, seed=1):
     maker = _Maker(seed)
     tables = {**_genome_tables(maker), **_staged_tables(maker), **_catalog_tables(maker)}
-    return write_tables(folder, table_schemas=schema_rows(maker.schemas), **tables)
+    return write_tables(folder, table_schemas=schema_rows(maker.schemas), **tables | _whole_files())

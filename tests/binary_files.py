@@ -39,7 +39,7 @@ def track(magic, chroms, blocks, order="<", is_packed=True):
     index += b"".join(pack("16xQ", leaves_at + 36 * i) for i in range(len(leaves)))
     limit = max(map(len, blocks), default=1) if is_packed else 0
     header = pack("IHHQQQHHQQIQ", magic, 4, 0, 64, data_at, index_at, 3, 3, 0, 0, limit, 0)
-    return header + tree + data + index + b"".join(leaves)
+    return header + tree + data + index + b"".join(leaves) + pack("I", magic)
 
 
 def _numbers(*values):

@@ -18,10 +18,10 @@ class Data:
     """The tables of a folder as lists of records."""
 
     def __init__(self, folder):
-        self._folder = folder
+        self.folder = folder
 
     def __getattr__(self, name):
-        rows = pq.read_table(f"{self._folder}/{name}.parquet").to_pylist()
+        rows = pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
         setattr(self, name, [SimpleNamespace(**row) for row in rows])
         return getattr(self, name)
 

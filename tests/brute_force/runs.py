@@ -7,6 +7,7 @@ from functools import cache
 from types import SimpleNamespace
 
 from tests.brute_force import (
+    Data,
     catalog,
     grouped,
     intervals,
@@ -229,3 +230,60 @@ def staged_error_table(data):
     yield from ((e[0], "vcf", e[1], None, e[2]) for e in variants.vcf_ref_mismatches(data))
     for file_id, record_no, *_ in sequences.alignment_order_breaks(data):
         yield file_id, "alignment", record_no, None, "order"
+
+
+def _as_text_file(data, entry):
+    content = storage.unpack(catalog.storage(data)[catalog.path_of(entry)])[1]
+    lines = storage.numbered_lines(content)
+    return text_file(lines, schema_name=None, max_errors=None, file_id=0, **vars(entry))
+
+
+def spec_error_report(data):
+    for entry in [entry for entry, result in main_run(data) if result.key == "seqspec_error"]:
+        file = _as_text_file(data, entry)
+        outcome, messages = specs.verdict(file, stored_names(data))
+        for message in messages:
+            if message.endswith(" does not exist"):
+                yield entry.uuid, outcome, "check_onlist_files_exist", "onlist", message
+            else:
+                yield entry.uuid, outcome, "check_sequence_lengths", "region", message
+        if outcome == "wrong version":
+            version = specs.read(file)[0].get("seqspec_version")
+            message = f"The seqspec file version is {version}, while version 0.3.0 is required."
+            yield entry.uuid, outcome, None, None, message
+        elif outcome == "unreadable":
+            yield entry.uuid, outcome, None, None, None
+
+
+def _without_chr_x(data):
+    """The tables as if the human chrX had never had that name."""
+    lacking = Data(data.folder)
+    lacking.chrom_sizes = [row for row in data.chrom_sizes if row.chrom != "chrX"]
+    for line in lacking.genome_lines:
+        if line.line_text.split()[:1] == [">chrX"]:
+            line.line_text = ">left out"
+    return lacking
+
+
+def validate_with_rule_profile(data):
+    on_record, lacking = storage.holders(data.file_catalog), _without_chr_x(data)
+    for entry in map(copy, catalog.work(data)):
+        tables = lacking if entry.assembly == "hg19" else data
+        entry.assembly = "GRCh38" if tables is lacking else entry.assembly
+        if (entry.file_format, entry.file_format_type) == ("bed", "narrowPeak"):
+            entry.file_format_type = "bed6+"
+        result = judge(tables, entry, on_record)
+        keys, message = set(result.keys), None
+        if result.size and entry.file_format == "bai":
+            keys ^= {"gzip"}
+        if result.size and entry.file_format in ("tsv", "csv"):
+            keys -= {"gzip"}
+            if "file_content_error" not in keys:
+                alone = Data(data.folder)
+                alone.files, alone.table_schemas = [_as_text_file(data, entry)], data.table_schemas
+                if [*tabular.tabular_strict_columns(alone), *tabular.tabular_custom_row_rules(alone)]:
+                    keys.add("tabular_file_error")
+        if "fasta_error" in keys:
+            message = f"fasta rule {next(sequences.fasta_faults(_as_text_file(data, entry)))[1]}"
+        status = result.status if result.size is None else "invalidated" if keys else "validated"
+        yield entry.uuid, status, sorted(keys), message

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import yaml
 
 
@@ -70,3 +72,58 @@ def staged_names(data):
 def spec_file_check(data):
     names = staged_names(data)
     return [(file.file_id, *verdict(file, names)) for file in documents(data)]
+
+
+def _all_regions(regions):
+    for region in regions or []:
+        yield region
+        yield from _all_regions(region.get("regions"))
+
+
+def _read_faults(document, names):
+    for region in _all_regions(document.get("library_spec")):
+        _get(region, "sequence_type", str)
+    tops = document.get("library_spec") or []
+    modalities = [_get({0: each}, 0, str) for each in _get(document, "modalities", list) or []]
+    if not modalities:
+        yield "document", "no_modalities"
+    for n, modality in enumerate(modalities):
+        if modality is not None and modality in modalities[:n]:
+            yield f"modality {n + 1}", "duplicate_modality"
+        if modality is None or modality not in [top.get("region_id") for top in tops]:
+            yield f"modality {n + 1}", "modality_region"
+    ids, starts, counts = [], [], []
+    for n, each in enumerate(_get(document, "sequence_spec", list) or [], 1):
+        texts = [_get(each, key, str) for key in ("read_id", "modality", "primer_id", "strand")]
+        bounds = [_get(each, key, int) for key in ("min_len", "max_len")]
+        files = [_get(file, "filename", str) for file in _get(each, "files", list) or []]
+        name, modality, primer, strand = texts
+        tree = _all_regions([top for top in tops if top.get("region_id") == modality])
+        counts.append(len(files))
+        rules = {
+            "required": ([], None in texts + bounds),
+            "strand": ([strand], strand not in ("pos", "neg")),
+            "length_order": ([], None not in bounds and bounds[0] > bounds[1]),
+            "duplicate_id": ([name], name in ids),
+            "duplicate_primer": ([primer, strand], (primer, strand) in starts),
+            "read_modality": ([modality], modality not in modalities),
+            "primer": ([primer, modality], all(r.get("region_id") != primer for r in tree)),
+            "read_file": ([], not set(files) <= names),
+            "file_count": ([], len(files) != counts[0]),
+        }
+        ids.append(name)
+        starts.append((primer, strand))
+        for rule, (needed, is_broken) in rules.items():
+            if is_broken and None not in needed:
+                yield f"read {n}", rule
+
+
+def spec_read_errors(data):
+    names = staged_names(data)
+    for row in data.spec_documents:
+        document, _ = read(SimpleNamespace(raw={1: row.document_text}))
+        if document and document.get("seqspec_version") == "0.3.0":
+            try:
+                yield from [(row.document_id, *fault) for fault in _read_faults(document, names)]
+            except ValueError:
+                continue

@@ -15,6 +15,7 @@ from tests.brute_force import (
     specs,
     storage,
     tabular,
+    tracks,
     variants,
 )
 from tests.support import AS_IF_HUGE, QueryResults, assert_same_rows, schema_rows, write_tables
@@ -22,7 +23,7 @@ from tests.support import AS_IF_HUGE, QueryResults, assert_same_rows, schema_row
 QUERIES = all_queries()
 EXPECTED = {
     name: getattr(module, name)
-    for module in (catalog, storage, tabular, intervals, sequences, variants, specs, runs)
+    for module in (catalog, storage, tabular, intervals, sequences, variants, specs, tracks, runs)
     for name in QUERIES
     if hasattr(module, name)
 }
@@ -31,6 +32,7 @@ FREE_TEXT = {
     "fastq_file_check": ["message"],
     "interval_file_check": ["message"],
     "patch_payloads": ["payload"],
+    "spec_error_report": ["reason"],
     "stored_content_errors": ["detail"],
     "tabular_error_summary": ["notes", "description"],
     "tabular_errors_capped": ["note"],

@@ -1,6 +1,7 @@
 """Binary uploads. The files, sound and damaged, are made up for the tests."""
 
 import hashlib
+from collections import Counter
 
 from strandgate.operators.catalog import pending_work
 from strandgate.plans import binaries
@@ -9,7 +10,7 @@ from strandgate.plans.uploads import judge_uploads
 from strandgate.sources.tables import Inputs
 from strandgate.sources.tracks import BIGBED_MAGIC, BIGWIG_MAGIC
 from tests.binary_files import CRAM_END, bed_block, cram, signal_block, track
-from tests.brute_force import Data, catalog
+from tests.brute_force import Data, catalog, tracks
 from tests.support import assert_same_rows, bam, packed, upload_tables, write_tables
 
 CHROMS = [("chr1", 100), ("chr2", 50)]
@@ -62,7 +63,7 @@ def test_tracks_are_decoded_and_held_to_the_interval_rules(spark, tmp_path):
             ("pairs", True, None, 1),
             ("beyond", False, "beyond_end", 6),
             ("wide", False, "field_count", 4),
-            ("unnamed", False, "unknown_chrom", 2),
+            ("unnamed", False, "structure", None),
             ("foreign", False, "chrom_size", 0),
             ("cut", False, "structure", None),
             ("bad_block", False, "structure", None),
@@ -73,8 +74,8 @@ def test_tracks_are_decoded_and_held_to_the_interval_rules(spark, tmp_path):
     assert "line=6]: bed->chromEnd[105]" in verdicts.where("uuid = 'beyond'").first().message
 
 
-def test_cram_containers_are_checked_against_their_reference_file(spark, tmp_path):
-    good = cram(TARGETS, [(0, 1, 10_000), (-2, 0, 7), (0, 3, 20_000), (-1, 0, 3)])
+def test_cram_containers_prove_faults_but_never_that_unread_records_are_sorted(spark, tmp_path):
+    good = cram(TARGETS, [(0, 1, 10_000), (0, 1, 7), (0, 3, 20_000), (-1, 0, 3)])
     inputs, work, objects = inputs_with(
         spark,
         tmp_path,
@@ -84,6 +85,7 @@ def test_cram_containers_are_checked_against_their_reference_file(spark, tmp_pat
         unsorted=(cram(TARGETS, [(0, 3, 1), (0, 2, 1)]), CRAM),
         other_bases=(cram("@SQ\tSN:chr1\tLN:6\tM5:0\n", []), CRAM),
         absent_target=(cram(TARGETS, [(1, 1, 1)]), CRAM),
+        mixed=(cram("@SQ\tSN:alt\tLN:9\n", [(-2, 0, 12)]), CRAM),
         no_targets=(cram("@HD\tVN:1.6\n", []), CRAM),
         no_end=(good.removesuffix(CRAM_END), CRAM),
         flipped=(good.replace(b"records", b"recordz"), CRAM),
@@ -92,11 +94,12 @@ def test_cram_containers_are_checked_against_their_reference_file(spark, tmp_pat
     assert_same_rows(
         binaries.check_crams(work, objects, inputs["file_catalog"]).drop("message"),
         [
-            ("good", "sorted", 30_010),
-            ("no_reads", "sorted", 0),
-            ("unsorted", "not sorted", None),
-            ("other_bases", "wrong reference", None),
-            ("absent_target", "wrong reference", None),
+            ("good", "sound container", 30_010),
+            ("no_reads", "sound container", 0),
+            ("mixed", "reference unproven", 12),
+            ("unsorted", "not sorted", 2),
+            ("other_bases", "wrong reference", 0),
+            ("absent_target", "wrong reference", 1),
             ("no_targets", "invalid", None),
             ("no_end", "invalid", None),
             ("flipped", "invalid", None),
@@ -117,7 +120,7 @@ def test_a_run_can_include_the_binary_checks(spark, tmp_path):
     results = judge_uploads(work, objects, resources, inputs["file_catalog"])
     assert_same_rows(
         results.select("uuid", "error_keys", "read_count"),
-        [("reads", [], 5), ("noise", ["validate_files"], None)],
+        [("reads", [], None), ("noise", ["validate_files"], None)],
     )
 
 
@@ -145,7 +148,12 @@ def test_the_sample_s_opaque_files_are_all_refused(sample, sample_result):
         sample_result("binary_track_check").select(["uuid", "valid"]),
         [(entry.uuid, False) for entry in stored if entry.file_format.startswith("big")],
     )
-    assert_same_rows(
-        sample_result("cram_file_check").select(["uuid", "read_count"]),
-        [(entry.uuid, None) for entry in stored if entry.file_format == "cram"],
-    )
+
+
+def test_true_binary_files_reach_the_later_rules(sample, sample_result):
+    counts = Counter(row[0] for row in tracks.binary_track_rows(Data(sample)))
+    verdicts = sample_result("binary_track_verdicts").to_pylist()
+    assert {row["upload_id"]: row["row_count"] for row in verdicts if row["row_count"]} == counts
+    assert {row["error_type"] for row in verdicts} > {None, "structure", "format_type"}
+    outcomes = set(sample_result("cram_container_check")["outcome"].to_pylist())
+    assert outcomes >= {"sound container", "invalid", "wrong reference", "no reference"}

@@ -1,20 +1,19 @@
-from strandgate.operators import catalog, integrity
-from tests.support import SOME_TIME, assert_same_rows, frame
+import hashlib
+import json
 
+from strandgate.operators import catalog
+from strandgate.queries.uploads import patch_payloads
+from tests.support import SOME_TIME, assert_same_rows, frame, packed, upload_tables, write_tables
 
-def test_a_bounded_conflict_message_counts_the_rivals_it_does_not_name(spark, as_if_huge):
-    holders = [
-        dict(uuid=name, accession=name, status="released", content_md5sum="c")
-        for name in "ABCDEFGH"
-    ]
-    recorded = frame(spark, "file_catalog", holders)
-    uploads = frame(spark, "file_catalog", [dict(uuid=name, content_md5sum="c") for name in "AHZ"])
-    found = integrity.with_content_conflicts(uploads.select("uuid", "content_md5sum"), recorded, 2)
-    assert_same_rows(
-        found.selectExpr("uuid", "rival_count", "substring_index(conflict, ': ', -1)"),
-        [("A", 7, "B, C and 5 more"), ("H", 7, "A, B and 5 more"), ("Z", 8, "A, B and 6 more")],
-    )
-    assert integrity.content_holders(uploads, recorded).count() == 8
+
+def test_a_payload_names_every_rival(spark, tmp_path):
+    names = [f"A{n:05}" for n in range(1200)]
+    recorded = {"status": "released", "content_md5sum": hashlib.md5(b"same").hexdigest()}
+    tables = upload_tables(new=(packed("same"), {"file_format": "txt", **recorded}))
+    tables["file_catalog"] += [dict(uuid=name, accession=name, **recorded) for name in names]
+    payload = json.loads(patch_payloads(spark, write_tables(tmp_path, **tables)).first().payload)
+    message = json.loads(payload["validation_error_detail"])["content_md5sum_error"]
+    assert message.endswith(f"file(s): {', '.join(names)}")
 
 
 def test_incomplete_pending_entries_are_rejected_with_the_reason(spark):

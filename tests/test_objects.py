@@ -2,21 +2,35 @@
 
 import gzip
 import io
+from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strandgate.plans import local_folder
 from strandgate.plans.local_folder import scan_lines
-from strandgate.sources import streams
+from strandgate.queries.uploads import validate_pending_files
+from strandgate.sources import objects, streams
 from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.catalog_json import load_search_results
 from strandgate.sources.folder import list_folder
 from strandgate.sources.objects import checksums
 from strandgate.sources.reads import read_runs
+from strandgate.sources.requested import requested_objects
+from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, runs, sequences, storage, text_file
-from tests.support import assert_same_rows, bam, packed, write_files
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bam,
+    packed,
+    upload_tables,
+    write_files,
+    write_tables,
+)
 
 examples = settings(max_examples=300, deadline=None, database=None)
 fragments = st.sampled_from(
@@ -47,14 +61,17 @@ def in_pieces(content, size):
 
 
 @examples
-@given(texts, st.integers(1, 9))
-def test_line_runs_number_every_line(content, size):
-    lines = [
-        line
-        for run in streams.line_runs(in_pieces(content, size))
-        for line in enumerate(run["text"].split("\n"), run["first_no"])
-    ]
-    assert lines == storage.numbered_lines(content)
+@given(texts, st.integers(1, 9), st.integers(1, 12))
+def test_line_runs_number_every_line_and_every_piece_of_a_long_one(content, size, longest):
+    lines, pieces = {}, Counter()
+    with patch.object(streams, "LINE_PIECE_CHARACTERS", longest):
+        for run in streams.line_runs(in_pieces(content, size)):
+            for number, text in enumerate(run["text"].split("\n"), run["first_no"]):
+                lines[number] = lines.get(number, "") + text
+                assert run.get("piece_no", 0) == pieces[number] and len(text) <= longest + size + 3
+                assert lines[number].startswith(run.get("line_start", ""))
+                pieces[number] += 1
+    assert list(lines.items()) == storage.numbered_lines(content)
 
 
 @examples
@@ -108,16 +125,50 @@ def test_listing_keeps_hidden_empty_and_oddly_named_files(spark, tmp_path, as_if
     )
 
 
-def test_a_file_that_vanished_after_the_listing_is_left_out(spark, tmp_path):
-    listed = list_folder(spark, write_files(tmp_path, {"a": b"1"}))
-    vanished = listed.selectExpr("'/b'", "concat(location, '-gone')", "listed_size")
-    assert_same_rows(checksums(listed.union(vanished)).select("object_path"), [("/a",)])
+def test_a_file_that_vanished_after_the_listing_is_quarantined(spark, tmp_path, output):
+    listed = list_folder(spark, write_files(tmp_path / "files", {"a.txt": b"1"}))
+    gone = listed.selectExpr("'/b.txt'", "concat(location, '-gone')", "listed_size", "modified_at")
+    with patch.object(local_folder, "list_folder", return_value=listed.union(gone)):
+        assert_same_rows(scan_lines(spark, "anywhere", output), [("/a.txt", 1, "1")])
+    assert_same_rows(output.read("quarantine"), [("/b.txt", "vanished after it was listed")])
+
+
+def test_the_length_of_a_line_never_makes_a_file_invalid(spark, tmp_path):
+    """Lines of several pieces, with the limit of the engine lowered beneath the longest."""
+    bases, fasta, fastq = "ACgt" * 400_000, {"file_format": "fasta"}, {"file_format": "fastq"}
+    short, long = "@r\nAC\n+\n!!\n", f"@r\n{bases[:700_000]}\n+\n{'!' * 700_000}\n"
+    tables = upload_tables(
+        sound=(packed(f">a\n{bases}\r\n>b\n{bases}"), fasta),
+        late_fault=(packed(f">a\n{bases}>{bases}\n"), fasta),
+        long_names=(packed(f">{bases[:700_000]}a\n>{bases[:700_000]}b\n"), fasta),
+        reads=(packed(short + long + short), fastq),
+        vast=(packed(f"a\n{bases}\n"), {"file_format": "csv"}),
+    )
+    with patch.object(streams, "LINE_PIECE_CHARACTERS", 200_000):
+        with patch.object(objects, "LONGEST_WHOLE_LINE", 1_000_000):
+            results = validate_pending_files(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(
+        results.select("uuid", "upload_status", "read_count", "maximum_read_length"),
+        [
+            ("sound", "validated", None, None),
+            ("late_fault", "invalidated", None, None),
+            ("long_names", "validated", None, None),
+            ("reads", "validated", 3, 700_000),
+            ("vast", "pending", None, None),
+        ],
+    )
 
 
-def test_a_line_that_spark_could_not_hold_is_refused():
-    with patch.object(streams, "LONGEST_LINE_BYTES", 3 * streams.PIECE_BYTES):
-        with pytest.raises(ValueError, match="line 2"):
-            list(streams.line_runs([b"a\n", *[bytes(streams.PIECE_BYTES)] * 5]))
+def test_many_requests_are_read_where_they_lie(spark, tmp_path, as_if_huge):
+    rows = [dict(object_path=f"/{n}", object_bytes=b"%d" % n) for n in range(90)]
+    folder = tmp_path / "a b%20" / "stored_objects.parquet"
+    folder.mkdir(parents=True)
+    for part in (0, 1):
+        pq.write_table(arrow_table("stored_objects", rows[part::2]), folder / f"{part}", 10)
+    asked = [(f"/{n}", turn) for turn, n in enumerate([0, 0, 3, 19, 20, 88, 89, 90])]
+    wanted = spark.createDataFrame(asked, "object_path STRING, turn INT")
+    found = requested_objects(Inputs(spark, folder.parent)["stored_objects"], wanted)
+    assert_same_rows(found, [(path, turn, path[1:].encode()) for path, turn in asked[:-1]])
 
 
 def test_line_scan_of_awkward_files(spark, awkward, tmp_path, output):

@@ -1,9 +1,11 @@
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from strandgate.functions.sql import literal
 from strandgate.runtime import shared_folder
+from strandgate.sources.filesystem import Folder
 from strandgate.sources.output import Table
 from tests.support import assert_same_rows, settings
 
@@ -17,6 +19,15 @@ def test_the_latest_version_wins_and_all_versions_can_be_read(spark, output):
     assert_same_rows(output.read_all("a"), [(0,), (1,), (5,)])
 
 
+def test_a_long_history_is_read_from_its_summary(spark, output):
+    with patch("strandgate.sources.output.VERSIONS_PER_SUMMARY", 3):
+        for number in range(7):
+            output.publish({"a": spark.range(number, number + 1, numPartitions=1)})
+    with patch.object(Folder, "read", autospec=True, side_effect=Folder.read) as read:
+        assert_same_rows(output.read_all("a"), [(number,) for number in range(7)])
+    assert read.call_count == 2
+
+
 def test_a_failed_run_shows_none_of_its_tables(spark, output):
     output.publish({"a": spark.range(1)})
     failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS id")

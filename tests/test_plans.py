@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale but don't show in small results."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -8,9 +9,9 @@ from strandgate.operators import fastq, intervals
 from strandgate.operators.tabular import cell_rules, validator
 from strandgate.operators.tabular.tables import Tables
 from strandgate.queries import all_queries
-from strandgate.sources.objects import unpack
+from strandgate.sources.objects import unpack_as
 from strandgate.sources.tables import Inputs
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture
@@ -22,6 +23,42 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(spark):
+    """The plans of everything that a block checkpoints or writes."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+
+    def noted(frame):
+        plans.append(frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+        return frame
+
+    with patch.object(kind, "checkpoint", lambda frame: checkpoint(noted(frame))):
+        with patch.object(kind, "write", property(lambda frame: write(noted(frame)))):
+            yield plans
+
+
+@pytest.mark.parametrize("name", ["spec_error_report", "bam_file_check", "file_integrity_errors"])
+def test_stored_bytes_are_never_shuffled(spark, sample, written_plans, name):
+    with settings(spark, AS_IF_HUGE):
+        all_queries()[name](spark, sample)
+    plans = "\n".join(written_plans)
+    assert "object_bytes" in plans and re.search(r"\) Exchange\nInput .*object_path", plans)
+    assert not re.search(r"(\) Exchange\nInput |ReadSchema: ).*object_bytes", plans)
+
+
+def test_the_staged_run_scans_its_lines_once(spark, sample, written_plans):
+    all_queries()["validate_staged_files"](spark, sample)
+    assert "".join(written_plans).count("staged_lines.parquet") == 1
+
+
+def test_a_second_run_does_not_prepare_the_genome_again(spark, sample, written_plans):
+    all_queries()["vcf_file_check"](spark, sample)
+    written_plans.clear()
+    all_queries()["vcf_file_check"](spark, sample).write.format("noop").mode("append").save()
+    assert "genome_lines.parquet" not in "".join(written_plans)
+
+
 def test_the_pending_filter_reaches_the_scan(spark, sample, plan_of):
     plan = plan_of(all_queries()["pending_file_count"](spark, sample))
     assert "EqualTo(upload_status,pending)" in plan
@@ -30,9 +67,9 @@ def test_the_pending_filter_reaches_the_scan(spark, sample, plan_of):
 
 def test_a_check_reads_only_its_own_family_of_the_unpacked_content(spark, sample, plan_of):
     objects = Inputs(spark, sample)["stored_objects"]
-    unpacked = unpack(objects.selectExpr("*", "'text' AS decoder", "'fasta' AS family"))
-    plan = plan_of(unpacked.runs.where("family = 'fasta'"))
-    assert re.search(r"PartitionFilters: .*= fasta", plan)
+    unpacked = unpack_as(objects, "fastq")
+    plan = plan_of(unpacked.runs.where("family = 'fastq'"))
+    assert re.search(r"PartitionFilters: .*= fastq", plan)
 
 
 @pytest.mark.parametrize(

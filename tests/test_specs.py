@@ -5,10 +5,18 @@ import json
 import pytest
 
 from strandgate.operators import spec_standard, specs
-from strandgate.sources.plain_yaml import load_plain, rules_out_a_mapping
-from tests.awkward import SPECS
+from strandgate.queries.uploads import validate_pending_files
+from strandgate.sources.plain_yaml import load_plain
 from tests.brute_force import Data, specs as brute_force
-from tests.support import assert_same_rows, staged
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    packed,
+    settings,
+    staged,
+    upload_tables,
+    write_tables,
+)
 
 SPEC = {"file_format": "yaml", "content_type": "seqspec"}
 
@@ -51,6 +59,7 @@ CHANGES = [
         [],
         [("region_is_modality", "1"), ("read_modality", "1"), ("read_modality", "2")],
     ),
+    ("modalities", "rna", [("well_typed", None)]),
     ("library_spec 0 sequence", "ACGNXN", [("joined_sequence", "1")]),
     ("library_spec 0 sequence", "ACGNNXX", [("joined_sequence", "1"), ("sequence_length", "1")]),
     ("library_spec 0 max_len", 7, [("sub_region_lengths", "1")]),
@@ -99,23 +108,62 @@ def test_deep_documents_neither_fail_nor_crash_the_worker(spark):
     assert_same_rows(specs.unreadable(documents).select("file_id"), [(2,), (3,)])
 
 
-def test_no_start_of_a_readable_document_is_ruled_out():
-    spread_out = ["# remark", "--- !Assay", "a: 'one", "", " two'", "b: [1,", " 2]", "c: |", " x"]
-    documents = (
-        spread_out, SPECS[-1].splitlines(), json.dumps(sound_document(), indent=1).split("\n")
-    )
-    for lines in documents:
-        assert isinstance(load_plain(lines), dict)
-        assert not any(rules_out_a_mapping(lines[:length]) for length in range(len(lines) + 1))
+def test_the_reason_for_a_long_file_of_another_format_does_not_depend_on_the_block_size(spark):
+    others = (["@read", "ACGT", "+", "FFFF"], [">a", "ACGT"], ["a\tb"], ["- item"], ["a: 1", "b"])
+    files = staged(spark, *((lines * 20, SPEC) for lines in others))
+    reasons = specs.unreadable(specs.Specs(files)).collect()
+    assert len(reasons) == len(others)
+    with settings(spark, AS_IF_HUGE):
+        assert_same_rows(specs.unreadable(specs.Specs(files)), reasons)
+
 
+def nested_aliases(levels):
+    lines = [f"r{n + 1}: &r{n + 1} {{regions: [{f'*r{n}, ' * 10}]}}" for n in range(levels)]
+    return "\n".join(["r0: &r0 {region_id: x}", *lines, f"library_spec: [*r{levels}]"])
 
-def test_long_files_of_other_formats_are_refused_by_their_start(spark, as_if_huge):
-    others = (["@read", "ACGT", "+", "FFFF"], [">a", "ACGT"], ["a\tb"], ["- item"], ["a: 1", "b"])
-    documents = specs.Specs(staged(spark, *((lines * 20, SPEC) for lines in others)))
-    assert_same_rows(
-        specs.unreadable(documents).select("reason"),
-        [("the document is not a valid YAML mapping",)] * len(others),
-    )
+
+def test_aliased_regions_each_get_their_row(spark):
+    documents = specs.Specs(staged(spark, (nested_aliases(4).split("\n"), SPEC)))
+    assert specs.regions(documents).select("region_path").distinct().count() == 11_111
+
+
+def test_no_document_stops_a_run_and_unread_values_do_not_matter(spark, tmp_path):
+    harmless = {
+        "overflow": "note: 1" + ":1" * 200 + ".0",
+        "long_integer": "note: " + "9" * 5000,
+        "odd_date": "date: 2024-02-30",
+        "list_key": "? [1, 2]\n: x",
+        "mistagged": "a: !!int x\nb: !!bool x",
+        "aliases": nested_aliases(5),
+    }
+    harmful = {
+        "typed_overflow": "library_spec: [{min_len: 1" + ":1" * 200 + ".0}]",
+        "endless_aliases": nested_aliases(30),
+        "circle": "library_spec: &top [{regions: *top}]",
+    }
+    uploads = {
+        name: (packed(f"seqspec_version: 0.3.0\n{text}"), SPEC)
+        for name, text in (harmless | harmful).items()
+    }
+    results = validate_pending_files(spark, write_tables(tmp_path, **upload_tables(**uploads)))
+    expected = [(name, ["seqspec_error"] * (name in harmful)) for name in uploads]
+    assert_same_rows(results.select("uuid", "error_keys"), expected)
+
+
+def test_rule_errors_reach_the_payload_as_a_list(sample_result):
+    payloads = map(json.loads, sample_result("patch_payloads")["payload"].to_pylist())
+    details = [json.loads(payload.get("validation_error_detail", "{}")) for payload in payloads]
+    lists = [each for each in (d.get("seqspec_error") for d in details) if isinstance(each, list)]
+    assert lists and list(lists[0][0]) == ["error_type", "error_message", "error_object"]
+
+
+def test_whole_documents_break_the_rules_on_reads_in_both_reports(sample_result):
+    def documents(query, rule):
+        rows = sample_result(query).to_pylist()
+        return {row["document_id"] for row in rows if row["rule_name"] == rule}
+
+    assert set() < documents("spec_read_errors", "primer")
+    assert documents("spec_read_errors", "primer") <= documents("spec_document_findings", "read_primer")
 
 
 def test_the_detail_names_the_version(spark):
@@ -129,9 +177,7 @@ def test_tags_are_ignored_and_never_executed():
     assert load_plain(lines) == {"a": [], "b": 5, "c": "5", "d": "5"}
 
 
-@pytest.mark.parametrize(
-    "line", ["a: !!int x", "a: !!bool x", "? [1]\n: 2", "<<: 3", "a: \x07", "a: *b"]
-)
+@pytest.mark.parametrize("line", ["<<: 3", "a: \x07", "a: *b", "a: [1", "a: 1\n---\nb: 2"])
 def test_any_invalid_document_is_a_value_error(line):
     with pytest.raises(ValueError):
         load_plain([line])

@@ -16,7 +16,7 @@ from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 from strandgate.streaming import arrivals, edits, lines
 from tests.brute_force import Data, catalog, intervals, runs, sequences, storage
-from tests.support import assert_same_rows
+from tests.support import SOME_TIME, arrow_table, assert_same_rows
 
 
 @pytest.fixture
@@ -115,3 +115,16 @@ def test_a_stream_on_which_nothing_has_arrived_gives_the_starting_state(
     snapshot = static["file_catalog"]
     current = edits.upsert_edits(Inputs(spark, tmp_path).stream("catalog_edits"), snapshot, output)
     assert_same_rows(current.select(snapshot.columns), snapshot)
+
+
+def test_a_batch_of_one_edit_rewrites_one_bucket(spark, static, tmp_path, output):
+    snapshot, arrived = static["file_catalog"], tmp_path / "catalog_edits.parquet"
+    arrived.mkdir()
+    for number in (1, 2):
+        edit = dict(edit_id=number, uuid=f"uuid-{number}", edited_at=SOME_TIME, etag="new")
+        pq.write_table(arrow_table("catalog_edits", [edit]), arrived / f"{number}.parquet")
+        current = edits.upsert_edits(Inputs(spark, tmp_path).stream("catalog_edits"), snapshot, output)
+    first, second = (list(Path(output.location).glob(f"v{n}-*/catalog/_bucket=*")) for n in (1, 2))
+    assert len(first) > 1 == len(second)
+    assert current.count() == spark.read.parquet(output.path("catalog")).count() == snapshot.count()
+    assert_same_rows(current.where("etag = 'new'").select("uuid"), [("uuid-1",), ("uuid-2",)])

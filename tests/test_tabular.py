@@ -3,22 +3,25 @@
 import itertools
 import json
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from strandgate.functions.cells import is_json_list, split_cells
-from strandgate.operators.tabular import validator
+from strandgate.operators.tabular import cell_rules, inference, profile, structure, validator
 from strandgate.operators.tabular.row_rules import RowRule
 from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.loads import load_tables
 from strandgate.plans.staged import validate_tables
+from strandgate.queries.tabular import tabular_file_check
+from strandgate.runtime import BLOCK_ROWS_SETTING, materialize
 from strandgate.sources.builtin_schemas import DESCRIPTORS
 from strandgate.sources.resource_files import schema_table
 from strandgate.sources.tables import Inputs
 from tests.awkward import ODD_CELLS
 from tests.brute_force import Data, tabular
-from tests.support import assert_same_rows, schema_rows, staged, write_tables
+from tests.support import assert_same_rows, schema_rows, settings, staged, write_tables
 
 GUIDES = "guide RNA sequences"
 GUIDE_FIELDS = [field["name"] for field in DESCRIPTORS[GUIDES]["fields"]]
@@ -105,6 +108,66 @@ def test_the_quick_test_clears_good_rows_and_never_a_bad_one(spark, tmp_path):
         assert sum(row_number == 2 for _, row_number in cleared) >= len(files) - 2
 
 
+def test_faultless_cells_without_a_label_do_not_fill_in_a_targeting_guide(spark, schemas):
+    lines = ["\t".join(GUIDE_FIELDS[:4]), guide()]
+    files = staged(spark, (lines, {"file_format": "tsv", "content_type": GUIDES}))
+    lacking = cell_rules.targeting_errors(Tables(files, schemas))
+    assert_same_rows(lacking.select("field_name"), [(name,) for name in GUIDE_FIELDS[4:9]])
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        cell_rules.targeting_errors,
+        cell_rules.type_errors,
+        cell_rules.constraint_errors,
+        cell_rules.array_item_errors,
+        inference.extra_column_errors,
+        profile.top_bad_values,
+        structure.shape_errors,
+        structure.undeclared_columns,
+        validator.all_errors,
+    ],
+)
+def test_skipping_rows_changes_nothing_under_a_header_of_any_width(spark, schemas, check):
+    rows = [guide(), guide(targeting="False"), guide(guide_start="x", type="", putative_target_genes="[1]")]
+    rows += [f"{guide()}\t{more}" for more in [*"123456789", "x", "1\t2"]] + ["", "g1\tACGT\tTrue"]
+    labels, arguments = [*GUIDE_FIELDS, "a", "b"], {"file_format": "tsv", "content_type": GUIDES}
+    files = [(["\t".join(labels[:width]), *rows], arguments) for width in range(len(labels) + 1)]
+    tables, all_rows = Tables(staged(spark, *files), schemas), Tables.rows
+    with patch.object(Tables, "rows", lambda own, having_field=None, skip="": all_rows(own, having_field)):
+        unskipped = check(tables)
+    assert_same_rows(check(tables), unskipped)
+
+
+def test_a_schema_of_thousands_of_fields(spark, tmp_path):
+    names = [f"f{n}" for n in range(3000)]
+    rows = {1: names, 2: ["0.5"] * 3000, 3: ["0.5"] * 2999 + ["x"]}
+    folder = write_tables(
+        tmp_path,
+        table_schemas=schema_rows({"wide": {"fields": [dict(name=n, type="number") for n in names]}}),
+        staged_files=[dict(file_id=1, file_path="a", file_format="csv", schema_name="wide")],
+        staged_lines=[dict(file_id=1, line_no=n, line_text=",".join(r)) for n, r in rows.items()],
+    )
+    assert tabular_file_check(spark, folder).first().number_of_errors == 1
+
+
+def test_the_cells_written_for_a_bad_table_follow_its_limit_and_not_its_length(spark, schemas):
+    """Only the whole third column shows that its first values are the odd ones."""
+    lines = ["name,reads,more", *[",x,word"] * 200, *[",x,7"] * 5000]
+    tables = Tables(staged(spark, (lines, AS_COUNTS | {"max_errors": 30})), schemas)
+    sizes = []
+
+    def counting(frame):
+        sizes.append((written := materialize(frame)).count())
+        return written
+
+    with settings(spark, {BLOCK_ROWS_SETTING: "1000"}), patch.object(validator, "materialize", counting):
+        first = validator.first_errors(tables)
+    assert max(sizes) < 200 and first.where("field_number = 3").count() == 10
+    assert_same_rows(first, validator.capped(validator.all_errors(tables)))
+
+
 def test_the_report_counts_errors_and_shows_the_first_two(spark, schemas, output):
     lines = [
         "# a remark",
