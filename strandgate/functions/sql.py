@@ -48,6 +48,11 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def once(value: str) -> str:
     """Select a costly value so that it is evaluated once per row.
 

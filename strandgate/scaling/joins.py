@@ -61,12 +61,17 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    also: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of hot keys over many tasks.
 
     Only the table rows of hot keys are repeated. The salt is a hash of ``spread_by``, so a
-    retried task sends each row the same way.
+    retried task sends each row the same way. ``also`` is a further condition for a match.
     """
     keys = list(keys)
     block = block_rows(rows.sparkSession)
@@ -81,7 +86,13 @@ def salted_join(
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.expr(row_salt))
     repeated = table.join(hot, keys, "left").withColumn("_salt", F.expr(every_salt))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt, repeated, keys = dealt.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"]
+    if also is None:
+        return dealt.join(repeated, keys, how).drop("_salt")
+    theirs = {key: f"_their_{key}" for key in keys}
+    match = F.expr(" AND ".join([*(f"{key} = {theirs[key]}" for key in keys), f"({also})"]))
+    joined = dealt.join(repeated.withColumnsRenamed(theirs), match, how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
