@@ -24,6 +24,7 @@ from strandgate.llm.batches import (
     summarise,
     valid_text_of,
 )
+from strandgate.llm.sampling import most_frequent
 from strandgate.llm.transducer import Lexicon, compile_lexicon
 from strandgate.llm.vocabulary import Vocabulary
 from strandgate.runtime import new_folder
@@ -44,14 +45,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 50_000) -
     def counts(texts: pa.Array) -> list[pa.Array]:
         return split_words(texts)[0].value_counts().flatten()
 
-    frequent = (
+    recurring = (
         summarise(docs, valid_text_of("text"), counts, "run STRING, uses BIGINT", 4 * _SLICE_BYTES)
         .where(f"octet_length(run) <= {_LONGEST_ENTRY_BYTES}")
         .groupBy("run")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "run")
-        .limit(size)
+        .where("uses > 1")
     )
+    frequent = most_frequent(recurring, size, "run", "uses")
     found = chain.from_iterable(vocabulary.words(row.run) for row in frequent.collect())
     words = sorted(set(found) - set(vocabulary.special_ids))
     ids, owner = vocabulary.merge(*bytes_of(pa.array(words, pa.string())))

@@ -65,7 +65,9 @@ class Leak(NamedTuple):
     answer_found: bool
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Add ``leaks``, one per item of ``benchmark`` that ``text`` holds, and ``contaminated``.
 
     ``benchmark`` has item_id and text, and may have an ``answer``. Case and punctuation are
@@ -127,8 +129,9 @@ class _Benchmark:
         self.vocabulary = latent.words_of(texts)[0].unique()
         terms, offsets = latent.terms_of(texts, self.vocabulary)
         per_text = np.split(terms, offsets[1:-1])
+        answers = per_text[len(items) :]
         self.passages = []
-        for item_id, words, stated in zip(items["item_id"].to_pylist(), per_text, per_text[len(items) :]):
+        for item_id, words, stated in zip(items["item_id"].to_pylist(), per_text, answers):
             if len(words) < search.min_item_words:
                 continue
             answer = (stated if len(stated) else words[-search.closing_words :]).tolist()
@@ -183,7 +186,9 @@ class _LatentIndex:
             for n in np.flatnonzero(cosine >= self._search.min_cosine).tolist():
                 yield text[window[n]], int(start[n]), self._passages[passage[n]], float(cosine[n])
 
-    def _confirm(self, words: np.ndarray, start: int, passage: _Passage, cosine: float) -> Leak | None:
+    def _confirm(
+        self, words: np.ndarray, start: int, passage: _Passage, cosine: float
+    ) -> Leak | None:
         search, size = self._search, len(passage.terms)
         as_copy = max(search.copy_share * size, min(size, search.copy_words))
         as_rewording = passage.answer_words_inside + max(
@@ -197,10 +202,10 @@ class _LatentIndex:
             (common_subsequence_length(passage.terms, region[skip : skip + size * 3 // 2]), skip)
             for skip in range(0, len(region), max(size // 4, 1))
         )
-        reach = 2 * passage.item_words + len(passage.answer)
-        answered = _holds(words[max(start + skip - reach, 0) : start + skip + reach], passage.answer)
+        start, reach = start + skip, 2 * passage.item_words + len(passage.answer)
+        answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
         if shared >= as_copy or answered and shared >= as_rewording:
-            return Leak(passage.item_id, start + skip, round(cosine, 3), shared / size, answered)
+            return Leak(passage.item_id, start, round(cosine, 3), shared / size, answered)
         return None
 
 

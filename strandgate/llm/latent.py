@@ -160,7 +160,8 @@ def _corpus_gram_times(
         values = product[met].astype(np.float32).ravel()
         yield [met, lists_of(values, np.arange(len(met) + 1) * width)]
 
-    partial = map_batches(docs.select(valid_text_of("text")), multiply, "term INT, row ARRAY<FLOAT>")
+    texts = docs.select(valid_text_of("text"))
+    partial = map_batches(texts, multiply, "term INT, row ARRAY<FLOAT>")
     sums = F.expr(f"array({', '.join(f'sum(row[{column}])' for column in range(width))})")
     term, rows = partial.groupBy("term").agg(sums.alias("row")).toArrow().columns
     product = np.zeros(matrix.shape)

@@ -9,19 +9,20 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strandgate.llm import dom
 from strandgate.llm.batches import annotate, valid_text_of
 from strandgate.llm.page_features import Page
 from strandgate.llm.page_layouts import example_pages
+from strandgate.llm.sampling import first_by_hash
 from strandgate.llm.tree_model import Forest
+from strandgate.runtime import materialize
 
 
 def sample_pages(pages: DataFrame, max_pages: int = 200, max_bytes: int = 256 << 10) -> DataFrame:
     """A training sample: ``max_pages`` pages, chosen by a hash, of at most ``max_bytes`` each."""
     small = pages.where(f"octet_length(html) <= {max_bytes}")
-    return small.orderBy(F.xxhash64("html")).limit(max_pages)
+    return materialize(first_by_hash(small, max_pages, "html", total=pages.count()))
 
 
 def label_by_landmarks(pages: DataFrame) -> DataFrame:
@@ -34,18 +35,22 @@ def label_by_landmarks(pages: DataFrame) -> DataFrame:
     def label(htmls: pa.Array) -> list[list[str]]:
         return [list(map(marked_text, htmls.to_pylist()))]
 
-    return annotate(pages, valid_text_of("html"), label, "main_text STRING").where("main_text <> ''")
+    labelled = annotate(pages, valid_text_of("html"), label, "main_text STRING")
+    return labelled.where("main_text <> ''")
 
 
-def fit_content_model(labelled: DataFrame, examples: Iterable[tuple[str, str]] | None = None) -> np.ndarray:
+def fit_content_model(
+    labelled: DataFrame, examples: Iterable[tuple[str, str]] | None = None
+) -> np.ndarray:
     """The model's weights, learned from a ``sample_pages`` of rows with html and main_text.
 
     ``main_text`` has one block per line. The ``examples``, by default the built-in layouts, are
     learned from as well, so the table may even be empty.
     """
     sample = sample_pages(labelled).select(valid_text_of("html"), valid_text_of("main_text"))
+    given = example_pages() if examples is None else examples
     pages, states = [], []
-    for html, main_text in [*(example_pages() if examples is None else examples), *sample.collect()]:
+    for html, main_text in [*given, *sorted(sample.collect())]:
         page, wanted = Page(dom.parse(html)), set(main_text.split("\n")) - {""}
         pages.append(page)
         states.append(page.from_below(np.array([node.text in wanted for node in page.nodes])) > 0)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strandgate.functions.sql import exprs
 from strandgate.llm.batches import flat_lists, lists_of, map_batches, owners_of, ranges
 from strandgate.llm.kmeans_tree import KMeansTree, unit
+from strandgate.llm.sampling import first_by_hash
 from strandgate.runtime import block_rows, materialize
 from strandgate.scaling.joins import Lookup
 
@@ -70,7 +71,8 @@ class VectorIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         self._length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = self._of_its_length(vectors)
-        sample = _first_by_hash(rows, max(sample_values // self._length, 1)).toArrow()
+        sample_rows = max(sample_values // self._length, 1)
+        sample = first_by_hash(rows, sample_rows, *rows.columns, total=count).toArrow()
         points = unit(_matrix(sample["embedding"].combine_chunks(), self._length))
         leaf_points = max(leaf_rows * len(points) // max(count, 1), 8)
         self._tree = tree = KMeansTree.fit(points, branching, leaf_points)
@@ -81,7 +83,7 @@ class VectorIndex:
                 yield [*batch.columns, tree.leaves_of(unit(_matrix(batch["embedding"], length)))]
 
         layout = "vec_id BIGINT, embedding ARRAY<DOUBLE>, leaf INT"
-        filed = materialize(map_batches(rows, file_under_leaves, layout))
+        filed = materialize(map_batches(rows.distinct(), file_under_leaves, layout))
         sizes = dict(filed.groupBy("leaf").count().collect())
         self._first_shard, self._shard_count = _pack(sizes, len(tree.children), self._block)
         leaves = np.arange(len(tree.children))
@@ -94,7 +96,8 @@ class VectorIndex:
         self, queries: DataFrame, k: int, target_recall: float, max_queries: int = 512
     ) -> Calibration:
         """Widen the visits until ``max_queries`` queries find that share of their true nearest."""
-        sample = materialize(_first_by_hash(self._of_its_length(queries), max_queries))
+        sample = first_by_hash(self._of_its_length(queries).distinct(), max_queries, "vec_id")
+        sample = materialize(sample)
         leaf_count = sum(not below for below in self._tree.children)
         true_leaves: dict[int, list[int]] = {}
         for row in self.search(sample, k, leaf_count).collect():
@@ -112,7 +115,9 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The ``k`` best of each query's first ``visits`` leaves, with the ``leaf`` of each."""
-        routes = materialize(self._routes(self._of_its_length(queries), visits))
+        tasks = queries.sparkSession.sparkContext.defaultParallelism
+        dealt = self._of_its_length(queries).repartition(tasks, "vec_id", "embedding").distinct()
+        routes = materialize(self._routes(dealt, visits))
         demand = routes.groupBy("shard").agg(*exprs(f"ceil(count(*) / {self._block}) AS lanes"))
         lanes = Lookup.computed(demand, "shard")
         asking = lanes.join(routes, "query_id").selectExpr(
@@ -139,7 +144,7 @@ class VectorIndex:
         )
 
     def _of_its_length(self, vectors: DataFrame) -> DataFrame:
-        return _usable(vectors).where(f"size(embedding) = {self._length}").distinct()
+        return _usable(vectors).where(f"size(embedding) = {self._length}")
 
     def _routes(self, queries: DataFrame, visits: int) -> DataFrame:
         """A row for each query and shard, with the leaves that it visits there."""
@@ -168,10 +173,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.toDF("vec_id", "embedding").where(_USABLE)
 
 
-def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(count)
-
-
 def _matrix(lists: pa.Array, length: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, length)
 
@@ -200,7 +201,8 @@ def _search_shard(asked: pa.Table, rows: pa.Table, length: int, k: int) -> pa.Ta
     shortlist = k + len(ids) - len(np.unique(ids))
 
     found = [(ids[:0], ids[:0], leaves[:0], np.empty(0))]
-    for query_id, query, start, stop in zip(asked["query_id"].to_numpy(), queries, offsets, offsets[1:]):
+    query_ids = asked["query_id"].to_numpy()
+    for query_id, query, start, stop in zip(query_ids, queries, offsets, offsets[1:]):
         seen = ranges(first[start:stop], sizes[start:stop])
         seen = seen[ids[seen] != query_id]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
@@ -210,5 +212,6 @@ def _search_shard(asked: pa.Table, rows: pa.Table, length: int, k: int) -> pa.Ta
             seen, scores = seen[good], scores[good]
         order = np.lexsort((ids[seen], -scores))
         best = order[np.sort(np.unique(ids[seen[order]], return_index=True)[1])[:k]]
-        found.append((np.full(len(best), query_id), ids[seen[best]], leaves[seen[best]], scores[best]))
+        chosen = seen[best]
+        found.append((np.full(len(best), query_id), ids[chosen], leaves[chosen], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "leaf", "score"])

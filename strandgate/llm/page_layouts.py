@@ -16,6 +16,7 @@ _CONTAINERS = (
     "<table><tr><td>{}</td></tr></table>",
 )
 _FRAMES = ("{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>', "<form>{}</form>")
+_BODY_PARTS = ("text",) * 6 + ("short", "heading", "list", "quote", "aside")
 
 
 def example_pages(count: int = 160) -> Iterator[tuple[str, str]]:
@@ -57,7 +58,7 @@ class _PageWriter:
     def _body(self) -> str:
         parts = [f"<p>{self._main(30, 90)}</p>"]
         for _ in range(self._random.choice((0, 1, 3, 6, 20))):
-            match self._random.choice(("text",) * 6 + ("short", "heading", "list", "quote", "aside")):
+            match self._random.choice(_BODY_PARTS):
                 case "text":
                     parts.append(f"<p>{self._main(10, 90)}</p>")
                 case "short":

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm.batches import annotate, bytes_of, lists_of, owners_of, split_words, text_of
+from strandgate.llm.sampling import first_by_hash
 
 # Kinds of ASCII characters whose shares describe a text. All other bytes form one more kind.
 _BYTE_KINDS = (
@@ -153,14 +154,9 @@ def _level_at(share: float, levels: np.ndarray, share_below: np.ndarray, preferr
 def _labelled_features(
     docs: DataFrame, labels: DataFrame, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    sample = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .where("quality IN (0, 1)")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
-    )
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    merged = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    sample = first_by_hash(merged.where("quality IN (0, 1)"), most, "doc_id")
 
     def as_lists(texts: pa.Array) -> list[pa.Array]:
         return [lists_of(text_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURE_COUNT)]

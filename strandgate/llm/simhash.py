@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
         .where("copies > 1 OR NOT leads")
         .drop("copies")
     )
-    rows = Lookup.computed(surplus, *KEY).join(keyed(docs).drop("text"), "to_json(row)", "left")
+    rows = Lookup.computed(surplus, *KEY).join(keyed(docs).drop("text"), "id", "left")
     repeated = rows.where("leads").groupBy(*KEY).agg(*exprs("min_by(row, to_json(row)) AS row"))
     return restored(rows.where("leads IS NULL").select("row").union(repeated.select("row")))
 

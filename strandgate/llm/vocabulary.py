@@ -48,7 +48,8 @@ class Vocabulary:
         self._word = regex.compile(split["pattern"]["Regex"])
         specials = sorted(map(regex.escape, self.special_ids), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(specials) or '(?!)'})")
-        bare = {"pre_tokenizer": split, "added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        no_model = model | {"vocab": {}, "merges": []}
+        bare = {"pre_tokenizer": split, "added_tokens": [], "model": no_model}
         self._splitter = Tokenizer.from_str(json.dumps(spec | bare))
 
     def words(self, run: str) -> list[str]:
