@@ -46,10 +46,9 @@ def read_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
         "read_file": absent_files(files, "filename", known_paths).drop("filename").distinct(),
         "file_count": reads.join(first_reads, "file_id").where("size(filenames) <> expected"),
     }
-    place = "concat_ws(' ', kind, string(number)) AS place"
-    return union_all(
-        *(rows.selectExpr("file_id", place, f"'{name}' AS rule_name") for name, rows in broken.items())
-    )
+    place = ("file_id", "concat_ws(' ', kind, string(number)) AS place")
+    named = (rows.selectExpr(*place, f"'{name}' AS rule_name") for name, rows in broken.items())
+    return union_all(*named)
 
 
 def _repeating(rows: DataFrame, *fields: str) -> DataFrame:

@@ -41,7 +41,8 @@ def has_even_shape(line: str) -> str:
 def _row(schema: Row, delimiter: str) -> str:
     def cells(is_targeting: bool) -> str:
         missing = schema.missing_values
-        return _in_turn([_cell(f, missing, delimiter, is_targeting) for f in schema.fields], delimiter)
+        each = [_cell(field, missing, delimiter, is_targeting) for field in schema.fields]
+        return _in_turn(each, delimiter)
 
     not_blank = f'(?=[{delimiter}"]*+[^{delimiter}"])'
     return not_blank + _any_of(dict.fromkeys([cells(True), cells(False)]))

@@ -14,6 +14,7 @@ from strandgate.sources.filesets import StagedFiles
 from strandgate.sources.tracks import decode_blocks, track_parts
 
 _ARGUMENTS = ("file_id", "file_path", "file_format", "file_format_type", "assembly")
+_IS_FINITE = "abs(signals[index]) < double('infinity')"
 
 
 class Tracks:
@@ -29,14 +30,16 @@ class Tracks:
         self._blocks = scratch_table(decode_blocks(parts.where("part = 'block'")))
         names = self.chroms.groupBy("file_id", "chrom_id").agg(*exprs("min(chrom) AS chrom"))
         self._names = Lookup.computed(names, "file_id", "chrom_id")
-        used = self._blocks.selectExpr("*", "explode(array_distinct(chrom_ids)) AS chrom_id")
-        unlisted = self._names.join(used.select("file_id", "block_no", "chrom_id"), "block_no", "anti")
+        each_used = "explode(array_distinct(chrom_ids)) AS chrom_id"
+        used = self._blocks.selectExpr("file_id", "block_no", each_used)
+        unlisted = self._names.join(used, "block_no", "anti")
         problems = union_all(
             self.files.select("file_id", "problem"),
             self._blocks.select("file_id", "problem"),
             unlisted.selectExpr("file_id", "'one of its chromosomes is not listed' AS problem"),
         ).where("problem IS NOT NULL")
-        self.unreadable = materialize(problems.groupBy("file_id").agg(*exprs("min(problem) AS reason")))
+        reasons = problems.groupBy("file_id").agg(*exprs("min(problem) AS reason"))
+        self.unreadable = materialize(reasons)
 
     def row_counts(self) -> DataFrame:
         """The number of ``rows`` in each sound block, by file_id."""
@@ -59,7 +62,7 @@ class Tracks:
                 "starts[index] AS chrom_start",
                 "ends[index] AS chrom_end",
                 r"nvl(split(nullif(rests[index], ''), '\t'), array()) AS extra_fields",
-                "IF(abs(signals[index]) < double('infinity'), signals[index], NULL) AS signal_value",
+                f"IF({_IS_FINITE}, signals[index], NULL) AS signal_value",
             )
         )
         named = self._names.join(records, "row_no")
@@ -77,8 +80,8 @@ def check_files(
     field may be empty or hold spaces.
     """
     tracks = Tracks(objects)
-    is_signal = Lookup(tracks.files.selectExpr("file_id", "file_format = 'bigWig' AS is_signal"), "file_id")
-    lines = is_signal.join(tracks.rows(), "row_no").selectExpr(
+    kinds = tracks.files.selectExpr("file_id", "file_format = 'bigWig' AS is_signal")
+    lines = Lookup(kinds, "file_id").join(tracks.rows(), "row_no").selectExpr(
         "file_id",
         "row_no AS line_no",
         r"""concat_ws('\t', chrom, string(chrom_start), string(chrom_end), extra_fields,
@@ -96,18 +99,18 @@ def check_files(
         .where("NOT declared_size <=> chrom_size")
         .selectExpr(
             "file_id",
-            "concat(assembly, ' has no ', chrom, ' of length ', declared_size) AS foreign_chrom",
+            "concat(assembly, ' has no ', chrom, ' of length ', declared_size) AS foreign",
         )
     )
     of_container = (
         union_all(tracks.unreadable, tracks.row_counts(), foreign)
         .groupBy("file_id")
-        .agg(*exprs("min(reason) AS reason", "min(foreign_chrom) AS foreign_chrom", "sum(rows) AS rows"))
+        .agg(*exprs("min(reason) AS reason", "min(foreign) AS foreign", "sum(rows) AS rows"))
     )
     first = """CASE
         WHEN error_type IN ('assembly', 'format_type') THEN array(error_type, message)
         WHEN reason IS NOT NULL THEN array('structure', reason)
-        WHEN foreign_chrom IS NOT NULL THEN array('chrom_size', foreign_chrom)
+        WHEN foreign IS NOT NULL THEN array('chrom_size', foreign)
         ELSE array(error_type, message)
     END"""
     return (

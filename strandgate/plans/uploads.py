@@ -83,7 +83,7 @@ def judge_uploads(
             spark,
             lambda: _content_findings(unpacked, known_paths, resources, needs),
             lambda: _with_checksums(asking, unpacked.summaries),
-            lambda: None if catalog is None else integrity.holder_names(unpacked.summaries, catalog),
+            lambda: catalog and integrity.holder_names(unpacked.summaries, catalog),
         )
     checked = findings.join(checked, "uuid", "left")
     if resources.decode_binaries:

@@ -143,7 +143,8 @@ def spec_error_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs, output = Inputs(spark, folder), Output.fresh(spark, "payloads")
     catalog = inputs["file_catalog"]
     work = pending_work(catalog).where(f"content_type = '{formats.SPEC_CONTENT_TYPE}'")
-    return uploads.reported_spec_errors(pending.publish_payloads(_judge(inputs, work), catalog, output))
+    written = pending.publish_payloads(_judge(inputs, work), catalog, output)
+    return uploads.reported_spec_errors(written)
 
 
 def stored_content_errors(spark: SparkSession, folder: str) -> DataFrame:

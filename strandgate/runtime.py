@@ -49,7 +49,8 @@ def bucket_count(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder of its own, which
+    is removed when Spark stops.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -58,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="strandgate-")
+        _remove_at_exit(spark, folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -82,12 +84,16 @@ def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = frame.sparkSession
     location = new_folder(spark, "scratch")
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
     frame.write.partitionBy(*partition_by).options(**_SMALL_ROW_GROUPS).parquet(location)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    _remove_at_exit(spark, location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def _remove_at_exit(spark: SparkSession, made_here: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """Add distinct ids that follow the rows' order, with gaps.
 

@@ -3,7 +3,7 @@
 A run writes its tables to a new subfolder and then names it in a numbered file under
 ``_versions``. Readers follow those files, so a stopped run leaves nothing half-written in
 sight, and nothing is ever overwritten or deleted. A table that is updated by key lies in buckets,
-and a version names the buckets that it rewrote together with the untouched ones of earlier versions.
+and a version names those that it rewrote together with the untouched ones of earlier versions.
 """
 
 import json
@@ -141,8 +141,8 @@ class Output:
 
     def _history(self) -> Iterator[tuple[str, dict]]:
         """The number and tables of each version, newest first."""
-        newest = max((name for name in self._log.names() if name.startswith("summary-")), default="")
-        summed_up = json.loads(self._log.read(newest)) if newest else {}
+        summaries = [name for name in self._log.names() if name.startswith("summary-")]
+        summed_up = json.loads(self._log.read(max(summaries))) if summaries else {}
         for version in map(str, reversed(self.versions())):
             yield version, summed_up.get(version) or json.loads(self._log.read(f"{version}.json"))
 

@@ -41,13 +41,13 @@ def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
 def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = FileSystems()
     for batch in batches:
-        done = 0
+        requests, done = pa.RecordBatch.from_struct_array(batch["request"]), 0
         for location, own in groupby(batch["file_path"].to_pylist()):
             rows = batch["row_index"].slice(done, len(list(own))).to_numpy()
             with systems.open(location) as stream:
                 for contents in _take(pq.ParquetFile(stream), rows):
-                    requests = pa.RecordBatch.from_struct_array(batch["request"][done:][: len(contents)])
-                    yield requests.append_column("object_bytes", contents)
+                    served = requests.slice(done, len(contents))
+                    yield served.append_column("object_bytes", contents)
                     done += len(contents)
 
 

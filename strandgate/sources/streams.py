@@ -98,10 +98,8 @@ def line_runs(content: Iterable[bytes]) -> Iterator[dict]:
         text = "".join(open_line)
         open_line.clear()
         line_start, waiting = line_start if pieces_sent else text[:1], 0
-        pieces_sent += 1
-        return {
-            "first_no": first_no, "text": text, "piece_no": pieces_sent - 1, "line_start": line_start
-        }
+        piece_no, pieces_sent = pieces_sent, pieces_sent + 1
+        return {"first_no": first_no, "text": text, "piece_no": piece_no, "line_start": line_start}
 
     for text in _decoded(content):
         if pieces_sent and "\n" in text:

@@ -394,7 +394,7 @@ def _whole_files():
         "",
         "modalities: [rna, 7]",
         "sequence_spec: [{files: [list.txt]}]",
-        f"modalities: [rna, RNA, rna]\nsequence_spec: [&r {read}, *r, {{}}, {{<<: *r, strand: up}}]",
+        f"modalities: [rna, p, rna]\nsequence_spec: [&r {read}, *r, {{}}, {{<<: *r, strand: up}}]",
         f"sequence_spec: [&r {read}, {{<<: *r, modality: p, files: [{{filename: list.txt}}]}}]",
         "modalities: [rna]\nsequence_spec: [{files: [{filename: absent}, {filename: gone}]}]",
     ]

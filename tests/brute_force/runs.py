@@ -281,7 +281,8 @@ def validate_with_rule_profile(data):
             if "file_content_error" not in keys:
                 alone = Data(data.folder)
                 alone.files, alone.table_schemas = [_as_text_file(data, entry)], data.table_schemas
-                if [*tabular.tabular_strict_columns(alone), *tabular.tabular_custom_row_rules(alone)]:
+                checks = tabular.tabular_strict_columns, tabular.tabular_custom_row_rules
+                if any(any(check(alone)) for check in checks):
                     keys.add("tabular_file_error")
         if "fasta_error" in keys:
             message = f"fasta rule {next(sequences.fasta_faults(_as_text_file(data, entry)))[1]}"

@@ -30,7 +30,8 @@ def written_plans(spark):
     checkpoint, write = kind.checkpoint, kind.write.fget
 
     def noted(frame):
-        plans.append(frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
         return frame
 
     with patch.object(kind, "checkpoint", lambda frame: checkpoint(noted(frame))):

@@ -16,17 +16,17 @@ from tests.support import (
     write_tables,
 )
 
+PEAKS = {"file_format": "bed", "file_format_type": "peak"}
 PROFILE = {
     "gzip": {"txt": None, "bai": True, "fasta": False},
     "assemblies": [{"name": "own"}, {"name": "part", "like": "GRCh38", "without_chroms": ["chrX"]}],
-    "layouts": [{"file_format": "bed", "file_format_type": "peak", "standard": 3, "extra": 1, "uints": [4]}],
+    "layouts": [{**PEAKS, "standard": 3, "extra": 1, "uints": [4]}],
     "fasta_messages": {"1": "it's no FASTA"},
     "allow_extra_columns": False,
     "row_rules": [
-        {"name": "odd", "schema_name": "n", "field_name": "n", "reads": ["n"], "is_broken": "n = '1'"}
+        dict(name="odd", schema_name="n", field_name="n", reads=["n"], is_broken="n = '1'")
     ],
 }
-PEAKS = {"file_format": "bed", "file_format_type": "peak"}
 TABLE = {"file_format": "csv", "content_type": "n"}
 
 
@@ -37,11 +37,12 @@ def call(chrom, assembly):
 def write_inputs(folder):
     sequences = [("own", "chr1"), ("GRCh38", "chr1"), ("GRCh38", "chrX")]
     texts = [(assembly, text) for assembly, chrom in sequences for text in (f">{chrom}", "AC")]
+    numbered = enumerate(texts, 1)
     return write_tables(
         folder,
         table_schemas=schema_rows({"n": {"fields": [{"name": "n"}]}}),
         chrom_sizes=[dict(assembly=a, chrom=chrom, chrom_size=2) for a, chrom in sequences],
-        genome_lines=[dict(assembly=a, line_no=n, line_text=t) for n, (a, t) in enumerate(texts, 1)],
+        genome_lines=[dict(assembly=a, line_no=n, line_text=t) for n, (a, t) in numbered],
         **upload_tables(
             notes=(b"plain", {"file_format": "txt"}),
             index=(b"plain", {"file_format": "bai"}),

@@ -162,8 +162,8 @@ def test_whole_documents_break_the_rules_on_reads_in_both_reports(sample_result)
         rows = sample_result(query).to_pylist()
         return {row["document_id"] for row in rows if row["rule_name"] == rule}
 
-    assert set() < documents("spec_read_errors", "primer")
-    assert documents("spec_read_errors", "primer") <= documents("spec_document_findings", "read_primer")
+    bad_primers = documents("spec_read_errors", "primer")
+    assert set() < bad_primers <= documents("spec_document_findings", "read_primer")
 
 
 def test_the_detail_names_the_version(spark):

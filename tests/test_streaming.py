@@ -123,7 +123,8 @@ def test_a_batch_of_one_edit_rewrites_one_bucket(spark, static, tmp_path, output
     for number in (1, 2):
         edit = dict(edit_id=number, uuid=f"uuid-{number}", edited_at=SOME_TIME, etag="new")
         pq.write_table(arrow_table("catalog_edits", [edit]), arrived / f"{number}.parquet")
-        current = edits.upsert_edits(Inputs(spark, tmp_path).stream("catalog_edits"), snapshot, output)
+        arriving = Inputs(spark, tmp_path).stream("catalog_edits")
+        current = edits.upsert_edits(arriving, snapshot, output)
     first, second = (list(Path(output.location).glob(f"v{n}-*/catalog/_bucket=*")) for n in (1, 2))
     assert len(first) > 1 == len(second)
     assert current.count() == spark.read.parquet(output.path("catalog")).count() == snapshot.count()

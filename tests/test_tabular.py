@@ -130,12 +130,16 @@ def test_faultless_cells_without_a_label_do_not_fill_in_a_targeting_guide(spark,
     ],
 )
 def test_skipping_rows_changes_nothing_under_a_header_of_any_width(spark, schemas, check):
-    rows = [guide(), guide(targeting="False"), guide(guide_start="x", type="", putative_target_genes="[1]")]
+    rows = [guide(), guide(targeting="False"), guide(guide_start="x", type="")]
     rows += [f"{guide()}\t{more}" for more in [*"123456789", "x", "1\t2"]] + ["", "g1\tACGT\tTrue"]
     labels, arguments = [*GUIDE_FIELDS, "a", "b"], {"file_format": "tsv", "content_type": GUIDES}
     files = [(["\t".join(labels[:width]), *rows], arguments) for width in range(len(labels) + 1)]
     tables, all_rows = Tables(staged(spark, *files), schemas), Tables.rows
-    with patch.object(Tables, "rows", lambda own, having_field=None, skip="": all_rows(own, having_field)):
+
+    def skipping_none(own, having_field=None, skip="false"):
+        return all_rows(own, having_field)
+
+    with patch.object(Tables, "rows", skipping_none):
         unskipped = check(tables)
     assert_same_rows(check(tables), unskipped)
 
@@ -143,9 +147,10 @@ def test_skipping_rows_changes_nothing_under_a_header_of_any_width(spark, schema
 def test_a_schema_of_thousands_of_fields(spark, tmp_path):
     names = [f"f{n}" for n in range(3000)]
     rows = {1: names, 2: ["0.5"] * 3000, 3: ["0.5"] * 2999 + ["x"]}
+    fields = [dict(name=name, type="number") for name in names]
     folder = write_tables(
         tmp_path,
-        table_schemas=schema_rows({"wide": {"fields": [dict(name=n, type="number") for n in names]}}),
+        table_schemas=schema_rows({"wide": {"fields": fields}}),
         staged_files=[dict(file_id=1, file_path="a", file_format="csv", schema_name="wide")],
         staged_lines=[dict(file_id=1, line_no=n, line_text=",".join(r)) for n, r in rows.items()],
     )
@@ -162,8 +167,9 @@ def test_the_cells_written_for_a_bad_table_follow_its_limit_and_not_its_length(s
         sizes.append((written := materialize(frame)).count())
         return written
 
-    with settings(spark, {BLOCK_ROWS_SETTING: "1000"}), patch.object(validator, "materialize", counting):
-        first = validator.first_errors(tables)
+    with settings(spark, {BLOCK_ROWS_SETTING: "1000"}):
+        with patch.object(validator, "materialize", counting):
+            first = validator.first_errors(tables)
     assert max(sizes) < 200 and first.where("field_number = 3").count() == 10
     assert_same_rows(first, validator.capped(validator.all_errors(tables)))
 
