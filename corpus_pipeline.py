@@ -31,7 +31,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
         doc = doc.withField("n_chars", length)
-    return cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'").select(doc.alias("doc")).select("doc.*")
+    kept = cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'")
+    return kept.select(doc.alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
