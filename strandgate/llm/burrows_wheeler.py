@@ -15,8 +15,8 @@ import numpy as np
 SEPARATOR = 0
 _ALPHABET = 257
 
-# A symbol of five bytes leaves 22 bits of a sort key for the number of its row.
-_LONGEST_STEP = 5
+# Half a symbol, five bytes, leaves 22 bits of a sort key for the number of its row.
+_LONGEST_STEP = 10
 _KEY_BITS = 63
 
 
@@ -32,19 +32,23 @@ def step_for(depth: int) -> int:
     return max(step for step in range(1, _LONGEST_STEP + 1) if depth % step == 0)
 
 
-def transform(text: np.ndarray, step: int) -> Transform:
+def wide_symbols(shards: Sequence[np.ndarray], step: int) -> list[np.ndarray]:
+    """The ``step`` bytes from each position of each cyclic text, in one ordered alphabet."""
+    half = -(-step // 2)
+    halves = [_packed(text.astype(np.int64), _ALPHABET, half, 1) for text in shards]
+    letters, alphabet, _ = _ranked(np.concatenate(halves))
+    by_shard = np.split(letters, np.cumsum(list(map(len, shards)))[:-1])
+    return [_packed(each, alphabet, 2, step - half) for each in by_shard]
+
+
+def transform(symbols: np.ndarray, step: int) -> Transform:
     """Sort the rotations of one shard by ever longer prefixes, ranked from their parts."""
-    symbols = _packed(text.astype(np.int64), _ALPHABET, step, 1)
     keys, depth = symbols, step
     while True:
-        keys, order = _sorted_with_order(keys)
-        rank_in_order = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
-        distinct = int(rank_in_order[-1]) + 1
-        if distinct == len(text) or depth >= len(text):
+        ranks, distinct, order = _ranked(keys)
+        if distinct == len(keys) or depth >= len(keys):
             return Transform(np.roll(symbols, step)[order], order)
-        ranks = np.empty_like(rank_in_order)
-        ranks[order] = rank_in_order
-        parts = max(2, (_KEY_BITS - len(text).bit_length()) // distinct.bit_length())
+        parts = max(2, (_KEY_BITS - len(keys).bit_length()) // distinct.bit_length())
         keys, depth = _packed(ranks, distinct, parts, depth), depth * parts
 
 
@@ -83,7 +87,7 @@ def repeat_intervals(shards: Sequence[np.ndarray], length: int) -> np.ndarray:
     positions have the same number exactly if the same ``length`` symbols start there.
     """
     step = step_for(length)
-    transforms = [transform(text, step) for text in shards]
+    transforms = [transform(symbols, step) for symbols in wide_symbols(shards, step)]
     rows, common = merge([each.symbols for each in transforms], step, length)
     origins = np.cumsum([0, *map(len, shards)])
     starts = np.concatenate([each.starts + origin for each, origin in zip(transforms, origins)])
@@ -100,6 +104,14 @@ def _packed(values: np.ndarray, base: int, parts: int, spacing: int) -> np.ndarr
     return packed
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """Each key's rank among the distinct keys, their number, and the order that sorts the keys."""
+    keys, order = _sorted_with_order(keys)
+    ranks = np.zeros(len(keys), np.int64)
+    ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1])
+    return ranks, int(ranks[order[-1]]) + 1, order
+
+
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable sort. Where row numbers fit beside the keys, a plain sort does it much faster."""
     row_bits = len(keys).bit_length()

@@ -9,9 +9,9 @@ therefore first dealt out so that equal ones meet in one task:
 3. The other pieces are shuffled by anchor. A task cuts its pieces into shards, transforms each
    shard, merges the transforms, and reads the repeats from the intervals of the result.
 
-Copies that would crowd a task are indexed once: those of a whole text, and those of a piece whose
-anchor is very common. If different pieces still crowd an anchor, they are cut into narrower ones,
-whose windows have more bytes in common to serve as the anchor.
+Copies of a whole text, and of a piece whose anchor is very common, are set aside before they can
+crowd a task. If different pieces still crowd an anchor, they are cut into narrower ones, whose
+windows have more bytes in common to serve as the anchor.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.functions.sql import exprs
@@ -28,25 +28,34 @@ from strandgate.llm.batches import (
     bounded_slices,
     bytes_of,
     flat_lists,
-    lists_of,
     map_batches,
     offsets_of,
     owners_of,
     ranges,
     sizes_of,
+    text_of,
 )
 from strandgate.llm.identity import KEY, keyed, restored
 from strandgate.runtime import block_rows, materialize
 from strandgate.scaling.joins import Lookup, union_all
 
 _SCAN_BYTES = 1 << 16
-_MERGE_BYTES = 1 << 15
+_MERGE_BYTES = 1 << 16
 _SHARDS_PER_MERGE = 4
 _NARROWER_WIDTHS = (8, 1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PLACE = "struct(id, digest, start)"
 
+# With starts and ends sorted apart, a maximal run closes wherever the next start lies beyond.
+_MAXIMAL_RUNS = """zip_with(
+    filter(starts, (start, n) -> nvl(start > get(ends, n - 1), true)),
+    filter(ends, (stop, n) -> nvl(get(starts, n + 1) > stop, true)),
+    (start, stop) -> named_struct('start', bigint(start), 'end', bigint(stop)))"""
+_KEPT = """transform(array(binary(text)), bytes -> binary(array_join(
+    zip_with(array_prepend(removed.end, 0L), array_append(removed.start, bigint(length(bytes))),
+        (start, stop) -> string(substring(bytes, start + 1, stop - start))), '')))[0]"""
+
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Add ``removed``, the repeated byte ranges of ``text``, and ``kept``, the other bytes.
@@ -61,15 +70,22 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if not 8 <= length < 1 << 15:
         raise ValueError("the length of a repeat must be from 8 to 32,767 bytes")
-    rows = _with_copies_marked(keyed(docs), length)
-    originals = rows.where(f"NOT is_copy AND octet_length(text) >= {length}").select(*KEY, "text")
-    runs = _repeated_runs(originals, length)
-    by_document = runs.groupBy(*KEY).agg(*exprs("collect_set(struct(start, end)) AS runs"))
-    everything = "array(struct(0 AS start, octet_length(text) AS end))"
-    cut = _cut_runs(F.expr("CAST(text AS BINARY)"), F.expr(f"IF(is_copy, {everything}, runs)"))
-    joined = Lookup.computed(by_document, *KEY).join(rows, "to_json(row)", "left")
-    results = {name: cut[name] for name in ("removed", "kept")}
-    return restored(joined.withColumns(results), *results)
+    long_texts = keyed(docs).where(f"octet_length(text) >= {length}").select(*KEY, "text")
+    originals, copies = _originals_and_copies(long_texts)
+    by_document = (
+        union_all(copies, _repeated_runs(long_texts, originals, length))
+        .groupBy(*KEY)
+        .agg(*exprs("collect_set(struct(start, end)) AS runs"))
+        .selectExpr(*KEY, "sort_array(runs.start) AS starts", "sort_array(runs.end) AS ends")
+        .selectExpr(*KEY, f"{_MAXIMAL_RUNS} AS removed")
+    )
+    cut = (
+        Lookup.computed(by_document, *KEY)
+        .join(keyed(docs).drop("text"), "id", "left")
+        .withColumns({"text": text_of("row.text"), "removed": F.expr("nvl(removed, array())")})
+        .withColumn("kept", F.expr(_KEPT))
+    )
+    return restored(cut, "removed", "kept")
 
 
 class Pieces(NamedTuple):
@@ -120,24 +136,22 @@ def _anchor_bytes(length: int) -> int:
     return max(8, length // 24 * 8)
 
 
-def _with_copies_marked(rows: DataFrame, length: int) -> DataFrame:
-    """Add ``is_copy``: whether the text is long enough to go and stands under a smaller id too."""
-    rows = rows.withColumn("checksum", F.unhex(F.sha2("text", 256)))
-    copied = (
-        rows.where(f"octet_length(text) >= {length}")
-        .groupBy("checksum")
-        .agg(*exprs("min(id) AS first_id", "max(id) AS last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
+def _originals_and_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first key and number of ``copies`` of each text, and the later keys as whole runs."""
+    checksum = "unhex(sha2(text, 256)) AS checksum"
+    keys = materialize(texts.selectExpr(*KEY, checksum, "octet_length(text) AS end"))
+    originals = materialize(
+        keys.groupBy("checksum", "digest").agg(*exprs("min(id) AS id", "count(*) AS copies"))
     )
-    joined = Lookup.computed(copied, "checksum").join(rows, "id", "left")
-    return joined.withColumn("is_copy", F.expr("coalesce(id > first_id, false)"))
+    copied = originals.where("copies > 1").selectExpr("checksum", "id AS first_id")
+    later = Lookup(copied, "checksum").join(keys, "id").where("id > first_id")
+    return originals.drop("checksum"), later.selectExpr(*KEY, "0 AS start", "end")
 
 
-def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Byte ranges (id, digest, start, end) that together cover all repeated windows."""
+def _repeated_runs(texts: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """Byte ranges (id, digest, start, end) that cover all repeated windows of the originals."""
     crowd = max(2, block_rows(texts.sparkSession) // 8)
-    wanted = Lookup.computed(_shared_pieces(texts, length, crowd), "digest")
+    wanted = Lookup.computed(_shared_pieces(texts, originals, length, crowd), *KEY)
     indexed = [_fetch(texts, wanted.where("NOT crowded"), length)]
     crowded = materialize(_fetch(texts, wanted.where("crowded"), length))
     copies = []
@@ -162,8 +176,8 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     return union_all(merged, *copies)
 
 
-def _shared_pieces(texts: DataFrame, length: int, crowd: int) -> DataFrame:
-    """For each text the ``cuts`` of its pieces whose anchor recurs, the ``crowded`` ones apart.
+def _shared_pieces(texts: DataFrame, originals: DataFrame, length: int, crowd: int) -> DataFrame:
+    """For each original the ``cuts`` of its pieces whose anchor recurs, ``crowded`` ones apart.
 
     A cut holds the start, size and lead of a piece in 32, 16 and 16 bits.
     """
@@ -177,16 +191,23 @@ def _shared_pieces(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     layout = "digest BIGINT, cut BIGINT, anchor BIGINT"
     pieces = map_batches(texts.select("digest", "text"), describe, layout)
     recurring = materialize(pieces.groupBy("anchor").count().where("count > 1"))
-    crowded = recurring.where(f"count > {crowd}").selectExpr("anchor", "true AS crowded")
-    # Crowded anchors are known to recur, so their pieces pass the large join under scattered keys.
-    return (
-        Lookup(crowded, "anchor")
-        .join(pieces, "digest, cut", "left")
-        .withColumn("anchor", F.expr("IF(crowded, xxhash64(digest, cut), anchor)"))
+    common = Lookup(recurring.where(f"count > {crowd}").toDF("anchor", "common_count"), "anchor")
+    # The pieces of common anchors have their count, and pass the large join under scattered keys.
+    by_text = (
+        common.join(pieces, "digest, cut", "left")
+        .withColumn("anchor", F.expr("nvl2(common_count, xxhash64(digest, cut), anchor)"))
         .join(recurring, "anchor", "left")
-        .where("crowded OR count IS NOT NULL")
-        .groupBy("digest", F.expr("crowded IS NOT NULL AS crowded"))
-        .agg(F.collect_set("cut").alias("cuts"))
+        .selectExpr("digest", "cut", "nvl(common_count, count) AS uses")
+        .where("uses IS NOT NULL")
+        .groupBy("digest")
+        .agg(*exprs("collect_set(struct(cut, uses)) AS pieces"))
+    )
+    own = f"filter(pieces, p -> p.uses > copies AND crowded = (p.uses - copies >= {crowd})).cut"
+    return (
+        by_text.join(originals, "digest")
+        .selectExpr("*", "explode(array(false, true)) AS crowded")
+        .selectExpr(*KEY, "crowded", f"{own} AS cuts")
+        .where("size(cuts) > 0")
     )
 
 
@@ -252,22 +273,29 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rest
 
 
-def _later_windows(pieces: pa.RecordBatch, length: int) -> list[np.ndarray]:
-    """The runs of windows, among these pieces, that are not the earliest of their interval."""
-    shard = np.arange(len(pieces)) % _SHARDS_PER_MERGE
-    pieces = pieces.take(np.argsort(shard, kind="stable"))
-    content, offsets = bytes_of(pieces["piece"])
+def _intervals_of(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal strings out to shards and merge those: each position's interval, and each origin."""
+    shard = np.arange(len(strings)) % _SHARDS_PER_MERGE
+    order = np.argsort(shard, kind="stable")
+    content, offsets = bytes_of(strings.take(order))
     text = np.insert(content.astype(np.int16) + 1, offsets[1:], burrows_wheeler.SEPARATOR)
     origins = offsets + np.arange(len(offsets))
     shards = np.split(text, origins[np.cumsum(np.bincount(shard))[:-1]])
-    windows = np.maximum(np.diff(offsets) - length + 1, 0)
-    interval = burrows_wheeler.repeat_intervals(shards, length)[ranges(origins[:-1], windows)]
+    return burrows_wheeler.repeat_intervals(shards, length), origins[np.argsort(order)]
+
+
+def _later_windows(pieces: pa.RecordBatch, length: int) -> list[np.ndarray]:
+    """The runs of windows, among these pieces, that are not the earliest of their interval."""
+    strings = pieces["piece"].dictionary_encode()
+    intervals, origins = _intervals_of(strings.dictionary, length)
+    windows = sizes_of(pieces["piece"]) - length + 1
+    interval = intervals[ranges(origins[strings.indices.to_numpy()], windows)]
 
     ids, digests, starts = (pieces[name].to_numpy() for name in (*KEY, "start"))
     id_rank, digest_rank = (np.unique(key, return_inverse=True)[1] for key in (ids, digests))
     document = np.unique(id_rank * len(pieces) + digest_rank, return_inverse=True)[1]
     place = ranges((document << 32) + starts, windows)
-    earliest = np.full(len(text) + 1, np.iinfo(np.int64).max)
+    earliest = np.full(len(intervals) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, interval, place)
     is_later = place > earliest[interval]
 
@@ -278,34 +306,6 @@ def _later_windows(pieces: pa.RecordBatch, length: int) -> list[np.ndarray]:
     return [ids[piece[opens]], digests[piece[opens]], start, last + length]
 
 
-def _cut_runs(text: Column, runs: Column) -> Column:
-    """A struct of the maximal ``removed`` ranges that the runs cover, and the bytes ``kept``."""
-
-    @F.arrow_udf("removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
-            for part in bounded_slices(sizes_of(texts), 32 * _SCAN_BYTES):
-                yield _without_runs(texts[part], lists[part])
-
-    return cut(text, runs)
-
-
-def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.StructArray:
-    content, offsets = bytes_of(texts)
-    owner = owners_of(offsets_of(runs.value_lengths().fill_null(0).to_numpy()))
-    # With the text's number in the high bits, runs of different texts never touch.
-    starts, ends = (np.sort((owner << 32) + edge.to_numpy()) for edge in runs.flatten().flatten())
-    opens = starts > np.concatenate([[-1], ends])[:-1]
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    owner, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
-
-    first_run = np.searchsorted(owner, np.arange(len(texts) + 1))
-    removed = lists_of(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), first_run)
-    rest = np.delete(content, ranges(offsets[owner] + starts, ends - starts))
-    kept = _binary_array(rest, offsets - offsets_of(ends - starts)[first_run])
-    return pa.StructArray.from_arrays([removed, kept], ["removed", "kept"])
-
-
 def _binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
