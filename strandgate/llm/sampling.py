@@ -13,7 +13,7 @@ _DRAWS = 2**62
 
 
 def first_by_hash(rows: DataFrame, size: int, *columns: str, total: int | None = None) -> DataFrame:
-    """A repeatable sample of at most ``size`` rows, out of about ``total``, by a hash of columns."""
+    """A repeatable sample of at most ``size`` rows, out of about ``total``, by a hash."""
     share = min((2 * size + 50) / max(rows.count() if total is None else total, 1), 1)
     draw = F.pmod(F.xxhash64(*columns), F.lit(_DRAWS))
     return rows.where(draw <= int(share * _DRAWS)).orderBy(draw).limit(size)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that operators use for their results or while they work.
-CLASHING = "id digest row score quantile level first count lines leaks spans kept fingerprint".split()
+CLASHING = "id digest row score quantile level first count lines leaks kept fingerprint".split()
 
 _SYLLABLES = "an er in on re th st ou ble tion ing ed ré eau ü ño".split()
 _COMMON_WORDS = "the of and to a in is it".split()

@@ -58,7 +58,7 @@ def test_suffixes_share_their_states(tmp_path):
     assert lexicon_of(tmp_path, entries).state_count == 13
 
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", "The", "Σ", "İ", "e\u0301", "ﬁ", "½", "12"]
+AWKWARD = "<|endoftext|> <|ENDOFTEXT|> 'S 'll The Σ İ e\u0301 ﬁ ½ 12".split()
 SPACES = list(" \n\x1c\x85\xa0 \u200b\u3000")
 
 

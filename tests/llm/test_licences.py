@@ -19,9 +19,9 @@ def by_every_position(doc_id, text):
         for at in range(len(words))
         if words[at : at + len(phrase.split())] == phrase.split()
     ]
-    starts = [at for at, _ in found]
+    starts = sorted(at for at, _ in found) or [None]
     names = ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), names
+    return doc_id, len(words), len(found), starts[0], starts[-1], names
 
 
 def test_base_phrases(spark, sample, tmp_path):

@@ -8,7 +8,7 @@ from strandgate.llm import quality, queries
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, write_documents, write_table
 
 # Made-up junk: every fifth text is shouted.
-TEXTS = [prose(n, 50).upper().replace(" ", "!! ") if n % 5 == 0 else prose(n, 50) for n in range(100)]
+TEXTS = [prose(n, 50) if n % 5 else prose(n, 50).upper().replace(" ", "!! ") for n in range(100)]
 LABELS = [(n, int(n % 5 > 0)) for n in range(60)]
 
 
@@ -47,8 +47,8 @@ def test_preferences_recover_the_weights_that_made_them():
     draw, truth = np.random.default_rng(1), np.array([2.0, -1.0, 0.0])
     differences = draw.standard_normal((50_000, 3))
     first_wins = draw.random(50_000) < 1 / (1 + np.exp(-differences @ truth))
-    learned = quality.fit_preferences(np.where(first_wins[:, None], differences, -differences), 1e-6)
-    assert learned == pytest.approx(truth, abs=0.06)
+    preferences = np.where(first_wins[:, None], differences, -differences)
+    assert quality.fit_preferences(preferences, 1e-6) == pytest.approx(truth, abs=0.06)
 
 
 def test_features_do_not_depend_on_neighbouring_texts():

@@ -32,7 +32,7 @@ def expected_groups(rows):
     leaders = {}
     for doc_id, value in sorted((n, value) for (n, _), value in zip(rows, prints) if n is not None):
         leaders.setdefault(group_of[value], doc_id)
-    return [(n, f"{value:016x}", leaders.get(group_of[value])) for (n, _), value in zip(rows, prints)]
+    return [(n, f"{own:016x}", leaders.get(group_of[own])) for (n, _), own in zip(rows, prints)]
 
 
 def clustered_values(count):
@@ -84,9 +84,9 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, near_copies())
     kept = simhash.drop_near_duplicates(docs)
-    leaders = {(leader, value) for n, value, leader in expected_groups(near_copies()) if n == leader}
+    leaders = {leader for _, _, leader in expected_groups(near_copies())}
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "row"), [(leader, "own") for leader, _ in leaders])
+    assert_same_rows(kept.select("doc_id", "row"), [(leader, "own") for leader in leaders])
 
 
 def test_empty_table(spark):
