@@ -18,6 +18,9 @@ from strandgate.llm import (
     simhash,
 )
 from strandgate.llm.vocabulary import Vocabulary
+from strandgate.sources.filesystem import Folder
+
+_ROW_GROUP_BYTES = 128 << 20
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, false)"
 ENCODING_DIGESTS = (
@@ -33,6 +36,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table``, dealt out to all cores if the table is one file too small to be split."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) != 1:
+        return rows
+    size = sum(size for _, size, _ in Folder(spark, f"{folder}/{name}.parquet").files())
+    return rows.repartition(cores) if size < _ROW_GROUP_BYTES else rows
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels outside the third of the documents that is held out to measure accuracy."""
     return read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
@@ -47,7 +59,7 @@ def encoded(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder, "documents")
     ranker = quality.fit_ranker(docs, training_labels(spark, folder))
     return quality.score_quality(docs, ranker).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "quantile"
@@ -56,7 +68,7 @@ def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when later occurrences of 100-byte strings are removed."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents"), 100).selectExpr(
+    return repeats.remove_repeats(read_texts(spark, folder, "documents"), 100).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
@@ -72,7 +84,7 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(array_sort(array_distinct({notices}.label)), ',')"
 
     return (
-        licences.scan_licences(read_table(spark, folder, "documents"))
+        licences.scan_licences(read_texts(spark, folder, "documents"))
         .selectExpr("doc_id", "n_words", "notices", "filter(notices, each -> each.base) AS phrases")
         .selectExpr(
             "doc_id",
@@ -89,7 +101,7 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group at two bits."""
-    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), 3, 2)
+    groups = simhash.near_duplicate_groups(read_texts(spark, folder, "documents"), 3, 2)
     return groups.selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
@@ -97,7 +109,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that came before within three edits, and their classes."""
-    cleaned = lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    cleaned = lines.remove_repeated_lines(read_texts(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "shared_lines", "text")
 
 
@@ -108,7 +120,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     base = f"filter(spans, s -> {one_of('s.kind', personal_data.BASE_KINDS)})"
-    return personal_data.find_personal_data(read_table(spark, folder, "documents")).selectExpr(
+    return personal_data.find_personal_data(read_texts(spark, folder, "documents")).selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
@@ -121,12 +133,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    return encoded(read_table(spark, folder, "documents")).selectExpr(*ENCODING_DIGESTS)
+    return encoded(read_texts(spark, folder, "documents")).selectExpr(*ENCODING_DIGESTS)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, and the evidence for each."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_texts(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return decontamination.find_contamination(docs, benchmark).selectExpr(
         "doc_id", "contaminated", "size(leaks) AS n_items", "leaks"
     )
@@ -140,7 +152,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, by a model that also learns from the pages' own landmarks."""
-    pages = read_table(spark, folder, "pages")
+    pages = read_texts(spark, folder, "pages")
     labelled = main_text.label_by_landmarks(main_text.sample_pages(pages.select("html")))
     return main_text.extract_main_text(pages, main_text.fit_content_model(labelled)).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "confidence"
