@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each reads its input from Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_texts(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
