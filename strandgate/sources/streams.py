@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
-PIECE_BYTES = 1 << 17
+PIECE_BYTES = 1 << 19
 # A line that outgrows this many characters is passed on in pieces.
 LINE_PIECE_CHARACTERS = 1 << 22
 GZIP_MAGIC = b"\x1f\x8b"
