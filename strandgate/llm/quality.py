@@ -40,7 +40,7 @@ _WORDLESS_LEVEL = -2 * _TOP_LEVEL
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of language-neutral statistics per text; all zero for a text without words."""
+    """One row of character and word statistics per text; all zero for a text without words."""
     count, kinds = len(texts), len(_BYTE_KINDS) + 1
     content, offsets = bytes_of(texts)
     sizes = np.diff(offsets)
