@@ -112,7 +112,6 @@ def _stock(store: Output, genome_lines: DataFrame, assemblies: set[str]) -> None
         genome = Genome.from_lines(lines)
         with suppress(FileExistsError):
             store.publish({"chunks": genome.chunks, "index": genome.with_checksums()}, version)
-            return
 
 
 def _assemblies_of(table: DataFrame) -> set[str]:

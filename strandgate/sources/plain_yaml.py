@@ -5,7 +5,7 @@ nesting and convert every scalar, so that one odd value or deep document can cra
 values are therefore assembled here from its events, and only integers are converted.
 """
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from itertools import islice
 from typing import NamedTuple
 
@@ -46,13 +46,14 @@ class _LineReader:
         return "".join(f"{line}\n" for line in islice(self._lines, 256))
 
 
-def load_plain(lines: Iterable[str]):
+def load_plain(lines: Iterable[str], keys: Container[str]):
     """The single document in ``lines``. Custom tags are ignored; a repeated key's last value wins.
 
-    Keys other than texts are left out. Raises ValueError unless the lines are one valid document.
+    Mappings keep only the given keys. Raises ValueError unless the lines are one valid document.
     """
     try:
-        documents = _assemble(getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines)))
+        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines))
+        documents = _assemble(loader, keys)
     except yaml.YAMLError as error:
         raise ValueError(f"invalid YAML: {' '.join(str(error).split())}") from error
     if len(documents) != 1:
@@ -60,7 +61,7 @@ def load_plain(lines: Iterable[str]):
     return documents[0]
 
 
-def _assemble(loader) -> list:
+def _assemble(loader, keys: Container[str]) -> list:
     anchors, enclosing, items = {}, [], []
     for event in iter(loader.get_event, None):
         if isinstance(event, yaml.ScalarEvent):
@@ -75,7 +76,7 @@ def _assemble(loader) -> list:
             enclosing.append((event.anchor, items))
             items = []
         elif isinstance(event, yaml.CollectionEndEvent):
-            value = _mapping(items) if isinstance(event, yaml.MappingEndEvent) else items
+            value = _mapping(items, keys) if isinstance(event, yaml.MappingEndEvent) else items
             anchor, items = enclosing.pop()
             anchors[anchor] = value
             items.append(value)
@@ -104,10 +105,10 @@ def _integer(loader, written: str) -> int | Other:
     return value if -(2**63) <= value < 2**63 else Other(written)
 
 
-def _mapping(items: list) -> dict:
+def _mapping(items: list, keys: Container[str]) -> dict:
     merged, own = {}, {}
     for key, value in zip(items[::2], items[1::2]):
-        if isinstance(key, str):
+        if isinstance(key, str) and key in keys:
             own[key] = value
         elif key == _MERGE_KEY:
             for other in reversed(value) if isinstance(value, list) else [value]:

@@ -6,6 +6,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -21,11 +22,12 @@ def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Few requests are broadcast to the scan of a table of bytes. Many are joined to its paths
     alone, and each task then reads the matching rows from the Parquet file in which they lie.
+    Objects that lie in no such file, as in the batch of a stream, are first written to one.
     """
     requests = Lookup(wanted, "object_path")
     if requests.is_small or "location" in objects.columns:
         return requests.join(objects.drop("modified_at"), "object_path")
-    if not objects.inputFiles():
+    if not _is_parquet_scan(objects):
         objects = scratch_table(objects)
     place = ["file_path", "file_block_start", "row_index"]
     places = objects.select("object_path", *(f"_metadata.{name}" for name in place))
@@ -38,6 +40,15 @@ def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     return located.select("file_path", "row_index", "request").mapInArrow(_with_bytes, schema)
 
 
+def _is_parquet_scan(objects: DataFrame) -> bool:
+    """Whether each row has a place in a Parquet file, at which its object_bytes can be read."""
+    try:
+        objects.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = FileSystems()
     for batch in batches:

@@ -22,6 +22,12 @@ _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem S
     modality STRING, primer_id STRING, strand STRING, filenames ARRAY<STRING>"""
 _BATCH_ROWS = 2048
 
+# The keys that any rule reads.
+_KEYS = frozenset(
+    """seqspec_version modalities library_spec regions region_id sequence sequence_type min_len
+    max_len onlist sequence_spec read_id modality primer_id strand files filename""".split()
+)
+
 # A few lines of nested aliases can stand for more regions than any cluster could list. What a
 # document spells out is never limited, but its aliases may add only this many characters to it.
 ALIASED_CHARACTERS = 1 << 27
@@ -65,10 +71,11 @@ def _document_rows(lines: Iterable[str]) -> Iterator[dict]:
         return line
 
     try:
-        document = load_plain(map(counted, lines))
+        document = load_plain(map(counted, lines), _KEYS)
         top = _field(document, "library_spec", list) or []
         size, sequence_types = _survey(top)
-        if size > _CHARACTERS_PER_REGION * written + ALIASED_CHARACTERS:
+        allowance = _CHARACTERS_PER_REGION * written + ALIASED_CHARACTERS
+        if size > allowance:
             raise ValueError("aliases repeat the regions beyond all measure")
     except ValueError as error:
         yield {"kind": "document", "problem": str(error)}
@@ -78,8 +85,8 @@ def _document_rows(lines: Iterable[str]) -> Iterator[dict]:
     try:
         if not sequence_types <= {str, type(None)}:
             raise ValueError("sequence_type holds another kind of value than str")
-        reads = list(map(_read, _field(document, "sequence_spec", list) or []))
-        summary["modalities"] = _texts(document, "modalities")
+        reads = _within(allowance, map(_read, _field(document, "sequence_spec", list) or []))
+        (summary["modalities"],) = _within(allowance, [_texts(document, "modalities")])
     except ValueError as error:
         reads, summary["misfit"] = [], str(error)
     yield summary
@@ -103,13 +110,26 @@ def _survey(top: list) -> tuple[int, set[type]]:
             waiting += [regions, *unseen]
             continue
         sequence_types |= {type(region.get("sequence_type")) for region in regions}
-        values = (value for region in regions for value in _region(region).values())
-        sizes[id(regions)] = sum(len(value) for value in values if isinstance(value, str)) + sum(
-            _CHARACTERS_PER_REGION + sizes[id(each)] for each in inner
-        )
+        below = sum(_CHARACTERS_PER_REGION + sizes[id(each)] for each in inner)
+        sizes[id(regions)] = below + sum(_characters(_region(region)) for region in regions)
     return sizes[id(top)], sequence_types
 
 
+def _within(allowance: int, values: Iterable) -> list:
+    kept = []
+    for value in values:
+        if (allowance := allowance - _characters(value)) < 0:
+            raise ValueError("aliases repeat the reads or modalities beyond all measure")
+        kept.append(value)
+    return kept
+
+
+def _characters(value) -> int:
+    if isinstance(value, dict | list):
+        return sum(map(_characters, value.values() if isinstance(value, dict) else value))
+    return 1 + len(value) if isinstance(value, str) else 1
+
+
 def _regions(top: list) -> Iterator[dict]:
     waiting = [("", top)]
     while waiting:

@@ -135,6 +135,7 @@ def test_no_document_stops_a_run_and_unread_values_do_not_matter(spark, tmp_path
         "list_key": "? [1, 2]\n: x",
         "mistagged": "a: !!int x\nb: !!bool x",
         "aliases": nested_aliases(5),
+        "aliased_reads": f"x: &r {{read_id: {'r' * 50_000}}}\nsequence_spec: [{'*r,' * 50_000}]",
     }
     harmful = {
         "typed_overflow": "library_spec: [{min_len: 1" + ":1" * 200 + ".0}]",
@@ -174,10 +175,10 @@ def test_the_detail_names_the_version(spark):
 
 def test_tags_are_ignored_and_never_executed():
     lines = ["a: !!python/object/apply:os.getpid []", "b: !Length 5", "c: !!str 5", "d: !Name '5'"]
-    assert load_plain(lines) == {"a": [], "b": 5, "c": "5", "d": "5"}
+    assert load_plain(lines, set("abcd")) == {"a": [], "b": 5, "c": "5", "d": "5"}
 
 
 @pytest.mark.parametrize("line", ["<<: 3", "a: \x07", "a: *b", "a: [1", "a: 1\n---\nb: 2"])
 def test_any_invalid_document_is_a_value_error(line):
     with pytest.raises(ValueError):
-        load_plain([line])
+        load_plain([line], {"a"})
