@@ -1,5 +1,7 @@
 """SQL expressions for an edit-distance join: segments, a sketch, and the distance itself."""
 
+from strandgate.functions.sql import let
+
 # A line's segments depend only on its length divided by this many characters per segment.
 _SEGMENT_STEP = 4
 
@@ -26,44 +28,76 @@ def segment_keys(line: str, length: str, size: str, max_edits: int, probing: boo
     return f"array({', '.join(keys)})"
 
 
-def sketch(characters: str) -> str:
-    """64 bits, each the parity of some character pairs. One edit flips at most four of them."""
-    following = f"slice({characters}, 2, size({characters}))"
-    bits = f"zip_with({characters}, {following}, (one, next) -> shiftleft(1L, hash(one, next)))"
-    return f"aggregate({bits}, 0L, (parities, bit) -> parities ^ bit)"
+def sketch(line: str) -> str:
+    """The counts of 64 classes of characters, modulo four, as two words of a Gray code.
+
+    Adding or removing a character flips exactly one bit.
+    """
+    bits = f"transform(split({line}, ''), character -> shiftleft(1L, ascii(character)))"
+    counted = """named_struct(
+        'low', s.low ^ (bit & ~(s.low ^ s.high)), 'high', s.high ^ (bit & (s.low ^ s.high)))"""
+    return f"aggregate({bits}, named_struct('low', 0L, 'high', 0L), (s, bit) -> {counted})"
 
 
-def may_be_within(left_sketch: str, right_sketch: str, max_edits: int) -> str:
-    """False only if the sketches prove two lines to be more than ``max_edits`` apart."""
-    return f"bit_count({left_sketch} ^ {right_sketch}) <= {4 * max_edits}"
+def may_be_within(left_sketch: str, right_sketch: str, length_gap: str, max_edits: int) -> str:
+    """False only if their sketches prove two lines to be more than ``max_edits`` apart."""
+    flips = (f"bit_count({left_sketch}.{word} ^ {right_sketch}.{word})" for word in ("low", "high"))
+    return f"{' + '.join(flips)} <= {2 * max_edits} - {length_gap}"
 
 
 def banded_distance(left: str, right: str, max_edits: int) -> str:
-    """The edit distance of two non-empty character arrays, or null if it exceeds ``max_edits``.
+    """The edit distance of two non-empty texts, or null if it exceeds ``max_edits``.
 
-    This is Myers' bit-vector algorithm in Hyyrö's diagonal form (2003). Each bit stands for one
-    diagonal of the band, ``up`` and ``down`` mark where a column of the table rises and falls,
-    and the distance is followed along the diagonal that ends in the last cell.
+    In UTF-32 any character is reached at once. What both texts start and end with is found by
+    bisection and left out.
     """
     if not 0 <= max_edits <= 30:
         raise ValueError("the band must fit into one 64-bit word")
+    most = "least(length(whole_a), length(whole_b)) - 4"
+    bindings = {
+        "whole_a": f"encode({left}, 'UTF-32')",
+        "whole_b": f"encode({right}, 'UTF-32')",
+        "head": _common_bytes("n + 1", most),
+        "tail": _common_bytes("-n - step", f"{most} - head"),
+        **{t: f"substring(whole_{t}, head + 1, length(whole_{t}) - head - tail)" for t in "ab"},
+    }
+    distance = _along_the_band(max_edits)
+    for name, value in reversed(bindings.items()):
+        distance = let(name, value, distance)
+    return distance
+
+
+def _common_bytes(start: str, most: str) -> str:
+    steps = ", ".join(str(4 << power) for power in reversed(range(24)))
+    agree = " = ".join(f"substring(whole_{text}, {start}, step)" for text in "ab")
+    longer = f"IF(n + step <= {most} AND {agree}, n + step, n)"
+    return f"aggregate(array({steps}), 0, (n, step) -> {longer})"
+
+
+def _along_the_band(max_edits: int) -> str:
+    """Myers' bit-vector algorithm in Hyyrö's diagonal form (2003), on the texts ``a`` and ``b``.
+
+    Each bit stands for one diagonal of the band, ``up`` and ``down`` mark where a column of the
+    table rises and falls, and the distance is followed along the diagonal of the last cell.
+    """
     width = 2 * max_edits + 1
     band = (1 << width) - 1
     equal = " | ".join(
-        f"IF(get({left}, j + {bit - max_edits}) = {right}[j], {1 << bit}L, 0L)"
+        f"""IF(j >= {max_edits - bit} AND substring(b, 4 * j + 1, 4)
+            = substring(a, 4 * (j + {bit - max_edits}) + 1, 4), {1 << bit}L, 0L)"""
         for bit in range(width)
     )
-    level = f"transform(array({equal}), eq -> ((((eq & s.up) + s.up) ^ s.up) | eq | s.down) & {band})"
+    gap = "int((length(a) - length(b)) DIV 4)"
     rises = "(s.down | ~(level | s.up))"
-    gap = f"(size({left}) - size({right}))"
-    column = f"""transform({level}, level -> named_struct(
+    column = f"""named_struct(
         'up', ((level & s.up) | ~(shiftright(level, 1) | {rises})) & {band},
         'down', shiftright(level, 1) & {rises},
-        'edits', s.edits + 1 - int(shiftright(level, {max_edits} + {gap}) & 1)))[0]"""
+        'edits', s.edits + 1 - int(shiftright(level, {max_edits} + {gap}) & 1))"""
+    level = f"((((eq & s.up) + s.up) ^ s.up) | eq | s.down) & {band}"
     first_column = f"""named_struct(
         'up', {band >> max_edits << max_edits}L, 'down', 0L, 'edits', greatest({gap}, 0))"""
     return f"""aggregate(
-        sequence(0, size({right}) - 1),
+        sequence(0, int(length(b) DIV 4) - 1),
         {first_column},
-        (s, j) -> IF(s.edits > {max_edits}, s, {column}),
+        (s, j) -> IF(s.edits > {max_edits}, s, {let('eq', equal, let('level', level, column))}),
         s -> IF(greatest(s.edits, abs({gap})) > {max_edits}, NULL, s.edits))"""

@@ -7,7 +7,7 @@ with a different line; only those are fetched, sketched, paired and verified.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.functions.sql import exprs, once
+from strandgate.functions.sql import exprs
 from strandgate.llm import edit_distance
 from strandgate.llm.identity import KEY, NO_ID, keyed, restored
 from strandgate.runtime import materialize, scratch_table
@@ -48,9 +48,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), gone), line_no -> lines[line_no])"
     cleaned = (
-        rows.join(by_document, list(KEY), "left")
+        Lookup.computed(by_document, *KEY)
+        .join(rows.drop("text"), "id", "left")
         .selectExpr("row", "nvl(shared_lines, array()) AS shared_lines", "row.text")
-        .selectExpr("*", f"{_LINES} AS lines", "filter(shared_lines, l -> l.removed).line_no AS gone")
+        .withColumn("gone", F.expr("filter(shared_lines, each -> each.removed).line_no"))
+        .withColumn("lines", F.expr(_LINES))
         .selectExpr(
             "row",
             f"IF(size(gone) = 0, text, array_join({kept}, '\\n')) AS text",
@@ -66,8 +68,10 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     """Each pair of different values of ``line`` within ``max_edits``: node, other and edits.
 
     The two ends are the MD5 of their lines; lines shorter than ``min_chars`` take no part.
-    Lines that share a segment and have fitting lengths are compared by their sketches inside the
-    join, which is salted for common segments, so only likely pairs ever become rows.
+
+    Lines that share a segment and have fitting lengths are compared inside the join, first by
+    their sketches, so only links become rows. The comparisons still grow with the square of the
+    different lines that share a segment; salting spreads those of a common one over many tasks.
     """
     sized = lines.selectExpr("line", "length(line) AS length").where(f"length >= {min_chars}")
     sized = sized.withColumn("tag", F.xxhash64("line"))
@@ -76,8 +80,7 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
         suspects.join(sized, "line")
         .select("line", "length")
         .distinct()
-        .selectExpr("*", "split(line, '') AS characters")
-        .selectExpr(_CHECKSUM, "line", "length", f"{edit_distance.sketch('characters')} AS sketch")
+        .selectExpr(_CHECKSUM, "line", "length", f"{edit_distance.sketch('line')} AS sketch")
     )
 
     index = _segments(texts, max_edits).selectExpr(
@@ -85,24 +88,23 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     )
     fitting = f"explode(sequence(greatest(length - {max_edits}, {min_chars}), length)) AS sought"
     probes = _segments(texts.selectExpr("*", fitting), max_edits, probing_for="sought").selectExpr(
-        "segment", "sought AS length", "length > sought AS is_longer", "checksum AS node", "sketch"
+        "segment", "sought AS length", "length - sought AS gap", "checksum AS node", "sketch"
     )
-    pairs = materialize(
-        salted_join(probes, index, ["segment", "length"], "node")
-        .where(edit_distance.may_be_within("sketch", "other_sketch", max_edits))
-        .where("is_longer OR node > other")
-        .select("node", "other")
-        .distinct()
+    bucket = ["segment", "length"]
+    is_likely = edit_distance.may_be_within("sketch", "other_sketch", "gap", max_edits)
+    is_likely += " AND (gap > 0 OR node > other)"
+    # Only the probes that have a likely partner, and their buckets, are given the lines to carry.
+    probes = materialize(salted_join(probes, index, bucket, "node", "semi", is_likely))
+    index = index.join(probes.select(bucket).distinct(), bucket)
+    probes, index = (
+        side.join(texts.selectExpr(f"checksum AS {end}", f"line AS {end}_line"), end)
+        for side, end in ((probes, "node"), (index, "other"))
     )
-
-    for end, partner in (("node", "other"), ("other", "node")):
-        own = texts.selectExpr(f"checksum AS {end}", f"line AS {end}_line")
-        pairs = salted_join(pairs, own, [end], partner)
-    distance = edit_distance.banded_distance("longer", "shorter", max_edits)
+    distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
     return (
-        pairs.selectExpr("*", "split(node_line, '') AS longer", "split(other_line, '') AS shorter")
-        .selectExpr("node", "other", f"{once(distance)} AS edits")
-        .where("edits IS NOT NULL")
+        salted_join(probes, index, bucket, "node", also=f"{is_likely} AND {distance} IS NOT NULL")
+        .selectExpr("node", "other", f"{distance} AS edits")
+        .distinct()
     )
 
 
@@ -122,8 +124,8 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, min_chars: int) -> Data
     index = _segments(lines, max_edits).groupBy("segment")
     index = index.agg(F.min("tag").alias("lowest"), F.max("tag").alias("highest"))
     shortest = f"greatest(length - {max_edits}, {min_chars})"
-    own_class, lower_class = (edit_distance.length_class(n, max_edits) for n in ("length", shortest))
-    sought = f"IF({own_class} = {lower_class}, array(length), array(length, {shortest}))"
+    own, lower = (edit_distance.length_class(each, max_edits) for each in ("length", shortest))
+    sought = f"IF({own} = {lower}, array(length), array(length, {shortest}))"
     probes = _segments(lines.selectExpr("*", f"explode({sought}) AS sought"), max_edits, "sought")
     return (
         probes.select("segment", "tag")
@@ -135,7 +137,7 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, min_chars: int) -> Data
 
 
 def _classes(places: DataFrame, links: DataFrame) -> Lookup:
-    """By ``checksum``, for lines that are not alone in their class: its first place, and n_links."""
+    """By ``checksum``, for lines with company in their class: its first place, and n_links."""
     degrees = links.selectExpr("explode(array(node, other)) AS node").groupBy("node").count()
     linked = connected_components(links.select("node", "other")).join(degrees, "node")
     shared = materialize(
