@@ -6,7 +6,7 @@ benchmark's words. Windows near a passage in that space are candidates, which th
 subsequence and the item's answer then confirm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm import latent
-from strandgate.llm.batches import annotate, owners_of, valid_text_of
+from strandgate.llm.batches import annotate, offsets_of, owners_of, valid_text_of
 from strandgate.llm.identity import restored
-from strandgate.llm.latent import PASSAGE_WORDS, Passages
+from strandgate.llm.latent import PASSAGE_WORDS, UNKNOWN, Passages
 
 _LEAKS = (
     "ARRAY<STRUCT<item_id: BIGINT, start_word: BIGINT, cosine: DOUBLE, overlap: DOUBLE,"
     " answer_found: BOOLEAN>>"
 )
 _SCORES_AT_ONCE = 1 << 20
+_CHECKS_AT_ONCE = 512
+_NO_WORD = -2
+_MARGIN = PASSAGE_WORDS // 2
+_REGION_WORDS = 2 * PASSAGE_WORDS + 2 * _MARGIN
 
 
 @dataclass(frozen=True)
@@ -89,16 +93,17 @@ def find_contamination(
     return restored(rows, "contaminated", "leaks")
 
 
-def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with one bit per item of ``left``."""
-    places: dict[int, int] = {}
-    for position, item in enumerate(left):
-        places[item] = places.get(item, 0) | 1 << position
-    everything = unmatched = (1 << len(left)) - 1
-    for item in right:
-        if hits := unmatched & places.get(item, 0):
-            unmatched = (unmatched + hits | unmatched - hits) & everything
-    return len(left) - unmatched.bit_count()
+def common_subsequence_lengths(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each pair of rows (Hyyrö, 2004).
+
+    ``passages`` has 32 columns, each of which is one bit of the state.
+    """
+    places = np.packbits(stretches[:, :, None] == passages[:, None, :], bitorder="little")
+    unmatched = np.full(len(stretches), 0xFFFFFFFF, np.uint32)
+    for equal in places.view("<u4").reshape(stretches.shape).T:
+        hits = unmatched & equal
+        unmatched = unmatched + hits | unmatched - hits
+    return np.bitwise_count(~unmatched)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -114,11 +119,21 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 class _Passage(NamedTuple):
+    """Part of an item, and how many of its words confirm a copy, or a rewording with the answer."""
+
     item_id: int | None
-    terms: list[int]
+    terms: np.ndarray
     item_words: int
-    answer: list[int]
-    answer_words_inside: int
+    answer: np.ndarray
+    as_copy: float
+    as_rewording: float
+
+    @classmethod
+    def of(cls, item_id, terms, item_words, answer, search: Search) -> "_Passage":
+        size, inside = len(terms), len(answer) * _holds(terms, answer)
+        as_copy = max(search.copy_share * size, min(size, search.copy_words))
+        as_rewording = inside + max(search.reworded_share * (size - inside), search.reworded_words)
+        return cls(item_id, terms, item_words, answer, as_copy, as_rewording)
 
 
 class _Benchmark:
@@ -134,10 +149,9 @@ class _Benchmark:
         for item_id, words, stated in zip(items["item_id"].to_pylist(), per_text, answers):
             if len(words) < search.min_item_words:
                 continue
-            answer = (stated if len(stated) else words[-search.closing_words :]).tolist()
+            answer = stated if len(stated) else words[-search.closing_words :]
             for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
-                inside = len(answer) if _holds(part, answer) else 0
-                self.passages.append(_Passage(item_id, part.tolist(), len(words), answer, inside))
+                self.passages.append(_Passage.of(item_id, part, len(words), answer, search))
 
 
 class _LatentIndex:
@@ -146,8 +160,12 @@ class _LatentIndex:
     def __init__(self, docs: DataFrame, block: _Benchmark, search: Search):
         self._search, self._passages, self._vocabulary = search, block.passages, block.vocabulary
         self._idf, corpus_passages = latent.inverse_frequencies(docs, block.vocabulary)
-        terms = pa.array([passage.terms for passage in block.passages])
-        sought = Passages.of(terms.flatten().to_numpy(), terms.offsets.to_numpy(), self._idf)
+        self._sizes = np.array([len(passage.terms) for passage in block.passages])
+        self._fewest = np.array([min(each.as_copy, each.as_rewording) for each in block.passages])
+        terms = np.concatenate([passage.terms for passage in block.passages])
+        self._terms = np.full((len(block.passages), PASSAGE_WORDS), _NO_WORD, np.int32)
+        self._terms[np.arange(PASSAGE_WORDS) < self._sizes[:, None]] = terms
+        sought = Passages.of(terms, offsets_of(self._sizes), self._idf)
         # The benchmark and the corpus weigh the same in the space, whatever their sizes.
         weight = len(block.passages) / max(corpus_passages, len(block.passages))
         self._basis = latent.fit_space(
@@ -161,17 +179,28 @@ class _LatentIndex:
         """One column with the leaks of each text."""
         terms, offsets = latent.terms_of(texts, self._vocabulary)
         found: list[dict] = [{} for _ in texts]
-        for text, start, passage, cosine in self._candidates(terms, offsets):
+        for text, start, number, cosine in self._promising(terms, offsets):
+            passage = self._passages[number]
             best = found[text].get(passage.item_id)
             if best and best.overlap == 1:
                 continue
-            leak = self._confirm(terms[offsets[text] : offsets[text + 1]], start, passage, cosine)
+            leak = self._confirm(terms[offsets[text] : offsets[text + 1]], start, number, cosine)
             if leak and (not best or leak.overlap > best.overlap):
                 found[text][passage.item_id] = leak
         return [[list(leaks.values()) for leaks in found]]
 
-    def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The text, first word, passage and cosine of each window that is near a passage."""
+    def _promising(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The candidates whose window and its margins hold enough of the passage in order."""
+        for candidates in self._candidates(terms, offsets):
+            for at in range(0, len(candidates[0]), _CHECKS_AT_ONCE):
+                some = [column[at : at + _CHECKS_AT_ONCE] for column in candidates]
+                text, start, passage, _ = some
+                around = _stretches(terms, offsets[text] + start, offsets[text + 1], _REGION_WORDS)
+                shared = common_subsequence_lengths(self._terms[passage], around)
+                yield from zip(*(each[shared >= self._fewest[passage]].tolist() for each in some))
+
+    def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The text, start of the margin, passage and cosine of windows near a passage."""
         first_half = latent.passage_offsets(offsets)
         text = owners_of(first_half)
         windows = Passages.of(terms, offsets, self._idf).times(self._basis)
@@ -182,34 +211,31 @@ class _LatentIndex:
             projections = windows[first : first + step] @ self._directions
             window, passage = np.nonzero(projections >= self._search.min_projection * self._lengths)
             cosine, window = projections[window, passage] / lengths[window + first], window + first
-            start = (window - first_half[text[window]]) * PASSAGE_WORDS
-            for n in np.flatnonzero(cosine >= self._search.min_cosine).tolist():
-                yield text[window[n]], int(start[n]), self._passages[passage[n]], float(cosine[n])
-
-    def _confirm(
-        self, words: np.ndarray, start: int, passage: _Passage, cosine: float
-    ) -> Leak | None:
-        search, size = self._search, len(passage.terms)
-        as_copy = max(search.copy_share * size, min(size, search.copy_words))
-        as_rewording = passage.answer_words_inside + max(
-            search.reworded_share * (size - passage.answer_words_inside), search.reworded_words
-        )
-        start = max(start - size // 2, 0)
-        region = words[start : start + 2 * PASSAGE_WORDS + size].tolist()
-        if common_subsequence_length(passage.terms, region) < min(as_copy, as_rewording):
-            return None
-        shared, skip = max(
-            (common_subsequence_length(passage.terms, region[skip : skip + size * 3 // 2]), skip)
-            for skip in range(0, len(region), max(size // 4, 1))
-        )
-        start, reach = start + skip, 2 * passage.item_words + len(passage.answer)
+            start = np.maximum((window - first_half[text[window]]) * PASSAGE_WORDS - _MARGIN, 0)
+            is_near = cosine >= self._search.min_cosine
+            yield [column[is_near] for column in (text[window], start, passage, cosine)]
+
+    def _confirm(self, words: np.ndarray, start: int, number: int, cosine: float) -> Leak | None:
+        """Judge a passage by the best stretch of the region that is half as long again."""
+        passage, size = self._passages[number], int(self._sizes[number])
+        starts = start + np.arange(0, _REGION_WORDS, max(size // 4, 1))
+        stretches = _stretches(words, starts, np.array([len(words)]), size * 3 // 2)
+        lengths = common_subsequence_lengths(self._terms[[number]], stretches)
+        shared, start = max(zip(lengths.tolist(), starts.tolist()))
+        reach = 2 * passage.item_words + len(passage.answer)
         answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
-        if shared >= as_copy or answered and shared >= as_rewording:
+        if shared >= passage.as_copy or answered and shared >= passage.as_rewording:
             return Leak(passage.item_id, start, round(cosine, 3), shared / size, answered)
         return None
 
 
-def _holds(words: np.ndarray, phrase: list[int]) -> bool:
+def _stretches(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` terms from each start, unknown from its end on."""
+    places = starts[:, None] + np.arange(width)
+    return np.where(places < ends[:, None], terms.take(places, mode="clip"), UNKNOWN)
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
     if len(words) < len(phrase):
         return False
     stretches = np.lib.stride_tricks.sliding_window_view(words, len(phrase))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandgate.llm import latent, queries
-from strandgate.llm.decontamination import Search, common_subsequence_length, find_contamination
+from strandgate.llm.decontamination import Search, common_subsequence_lengths, find_contamination
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 
 ITEMS = [(n, prose(f"item {n}", 14 + n % 60)) for n in range(400)]
@@ -29,7 +29,7 @@ def leaked_items(judged):
     return {row.doc_id: [leak.item_id for leak in row.leaks] for row in judged if row.contaminated}
 
 
-@given(*[st.lists(st.integers(0, 3), max_size=40)] * 2)
+@given(st.lists(st.integers(0, 3), max_size=32), st.lists(st.integers(0, 3), max_size=90))
 @settings(deadline=None, database=None)
 def test_bit_parallel_subsequence_equals_the_table(left, right):
     row = [0] * (len(right) + 1)
@@ -37,7 +37,8 @@ def test_bit_parallel_subsequence_equals_the_table(left, right):
         above, row = row, [0]
         for n, other in enumerate(right):
             row.append(above[n] + 1 if item == other else max(row[n], above[n + 1]))
-    assert common_subsequence_length(left, right) == row[-1]
+    padded = np.array([left + [9] * (32 - len(left))])
+    assert common_subsequence_lengths(padded, np.array([right], int)).tolist() == [row[-1]]
 
 
 def test_the_distributed_decomposition_is_near_the_exact_one(spark):
