@@ -38,9 +38,9 @@ class Search:
     A window is a candidate if its latent cosine to a passage is ``min_cosine`` and its projection
     on the passage reaches ``min_projection`` of that passage's length. It is confirmed if a
     stretch half as long again as the passage holds ``copy_share`` of the passage's words in their
-    order, and no fewer than ``copy_words``. Where the item's answer stands nearby,
-    ``reworded_share`` and ``reworded_words`` besides the answer suffice. An item without an
-    answer is taken to end in one of ``closing_words``.
+    order, and no fewer than ``copy_words``, or else ``quoted_words`` of them in a row. Where the
+    item's answer stands nearby, ``reworded_share`` and ``reworded_words`` besides the answer
+    suffice. An item without an answer is taken to end in one of ``closing_words``.
 
     Items below ``min_item_words`` identify nothing and are not sought. The benchmark is searched
     in blocks of about ``block_bytes``, which bounds what is collected and sent to the tasks.
@@ -52,6 +52,7 @@ class Search:
     min_projection: float = 0.3
     copy_share: float = 0.6
     copy_words: int = 12
+    quoted_words: int = 13
     reworded_share: float = 0.45
     reworded_words: int = 8
     closing_words: int = 4
@@ -93,14 +94,25 @@ def find_contamination(
     return restored(rows, "contaminated", "leaks")
 
 
-def common_subsequence_lengths(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of each pair of rows (Hyyrö, 2004).
+def match_bits(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """For each word of each stretch, a bit per equal word among the 32 of the stretch's passage."""
+    bits = np.packbits(stretches[:, :, None] == passages[:, None, :], bitorder="little")
+    return bits.view("<u4").reshape(stretches.shape)
 
-    ``passages`` has 32 columns, each of which is one bit of the state.
-    """
-    places = np.packbits(stretches[:, :, None] == passages[:, None, :], bitorder="little")
-    unmatched = np.full(len(stretches), 0xFFFFFFFF, np.uint32)
-    for equal in places.view("<u4").reshape(stretches.shape).T:
+
+def have_common_run(matches: np.ndarray, words: int) -> np.ndarray:
+    """For each row of ``match_bits``, whether that many words in a row are common."""
+    covered = 1
+    while covered < words:
+        more = min(covered, words - covered)
+        matches, covered = matches[:, :-more] & matches[:, more:] >> more, covered + more
+    return matches.any(axis=1)
+
+
+def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
+    """For each row of ``match_bits``, its longest common subsequence (Hyyrö, 2004)."""
+    unmatched = np.full(len(matches), 0xFFFFFFFF, np.uint32)
+    for equal in matches.T:
         hits = unmatched & equal
         unmatched = unmatched + hits | unmatched - hits
     return np.bitwise_count(~unmatched)
@@ -196,8 +208,10 @@ class _LatentIndex:
                 some = [column[at : at + _CHECKS_AT_ONCE] for column in candidates]
                 text, start, passage, _ = some
                 around = _stretches(terms, offsets[text] + start, offsets[text + 1], _REGION_WORDS)
-                shared = common_subsequence_lengths(self._terms[passage], around)
-                yield from zip(*(each[shared >= self._fewest[passage]].tolist() for each in some))
+                matches = match_bits(self._terms[passage], around)
+                suffices = common_subsequence_lengths(matches) >= self._fewest[passage]
+                suffices |= have_common_run(matches, self._search.quoted_words)
+                yield from zip(*(each[suffices].tolist() for each in some))
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
         """The text, start of the margin, passage and cosine of windows near a passage."""
@@ -220,11 +234,12 @@ class _LatentIndex:
         passage, size = self._passages[number], int(self._sizes[number])
         starts = start + np.arange(0, _REGION_WORDS, max(size // 4, 1))
         stretches = _stretches(words, starts, np.array([len(words)]), size * 3 // 2)
-        lengths = common_subsequence_lengths(self._terms[[number]], stretches)
-        shared, start = max(zip(lengths.tolist(), starts.tolist()))
+        matches = match_bits(self._terms[[number]], stretches)
+        quoted = have_common_run(matches, self._search.quoted_words).any()
+        shared, start = max(zip(common_subsequence_lengths(matches).tolist(), starts.tolist()))
         reach = 2 * passage.item_words + len(passage.answer)
         answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
-        if shared >= passage.as_copy or answered and shared >= passage.as_rewording:
+        if quoted or shared >= passage.as_copy or answered and shared >= passage.as_rewording:
             return Leak(passage.item_id, start, round(cosine, 3), shared / size, answered)
         return None
 

@@ -6,8 +6,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandgate.llm import latent, queries
-from strandgate.llm.decontamination import Search, common_subsequence_lengths, find_contamination
+from strandgate.llm import decontamination, latent, queries
+from strandgate.llm.decontamination import Search, find_contamination
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 
 ITEMS = [(n, prose(f"item {n}", 14 + n % 60)) for n in range(400)]
@@ -38,7 +38,10 @@ def test_bit_parallel_subsequence_equals_the_table(left, right):
         for n, other in enumerate(right):
             row.append(above[n] + 1 if item == other else max(row[n], above[n + 1]))
     padded = np.array([left + [9] * (32 - len(left))])
-    assert common_subsequence_lengths(padded, np.array([right], int)).tolist() == [row[-1]]
+    matches = decontamination.match_bits(padded, np.array([right], int))
+    assert decontamination.common_subsequence_lengths(matches).tolist() == [row[-1]]
+    runs = [set(zip(each, each[1:], each[2:])) for each in (left, right)]
+    assert decontamination.have_common_run(matches, 3).tolist() == [bool(runs[0] & runs[1])]
 
 
 def test_the_distributed_decomposition_is_near_the_exact_one(spark):
@@ -71,15 +74,16 @@ def test_copies_and_rewordings_are_found_and_clean_texts_are_not(spark):
     assert np.mean([doc_id in found for doc_id, _ in rewordings]) >= 0.97
 
 
-def test_the_answer_confirms_a_loose_rewording_in_any_block(spark):
+def test_an_answer_or_a_long_quote_confirms_a_loose_match_in_any_block(spark):
     question, answer = prose("question", 30), "forty two"
     items = [(1, question, answer), (None, ITEMS[20][1], None), (3, ITEMS[30][1], None)]
     table = benchmark(spark, items, "item_id BIGINT, text STRING, answer STRING")
     loose = reworded(question, 2)
     docs = [(1, f"{loose} so {answer}"), (2, loose), (3, f"{ITEMS[20][1]} {ITEMS[30][1]}")]
+    docs.append((4, surrounded(" ".join(question.split()[5:19]), 4)))
     search = Search(block_bytes=500, min_projection=0.2)
     judged = find_contamination(documents(spark, docs), table, search).collect()
-    assert leaked_items(judged) == {1: [1], 3: [None, 3]}
+    assert leaked_items(judged) == {1: [1], 3: [None, 3], 4: [1]}
 
 
 def test_empty_tables(spark):
