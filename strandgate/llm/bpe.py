@@ -5,7 +5,6 @@ memory, read most ids from it, and run the exact merges only for the words that
 """
 
 import uuid
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +52,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = 50_000) -
         .where("uses > 1")
     )
     frequent = most_frequent(recurring, size, "run", "uses")
-    found = chain.from_iterable(vocabulary.words(row.run) for row in frequent.collect())
+    found = vocabulary.words(frequent.toArrow()["run"].combine_chunks()).flatten().to_pylist()
     words = sorted(set(found) - set(vocabulary.special_ids))
     ids, owner = vocabulary.merge(*bytes_of(pa.array(words, pa.string())))
     entries = dict(zip(words, lists_of(*_by_word(ids, owner, len(words))).to_pylist()))
@@ -86,7 +85,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> p
     """The ids of each text."""
     runs, run_offsets = split_words(texts)
     runs = runs.dictionary_encode()
-    split = pa.array(map(vocabulary.words, runs.dictionary.to_pylist()), pa.list_(pa.string()))
+    split = vocabulary.words(runs.dictionary)
     words = split.flatten().dictionary_encode()
 
     known_ids, known = lexicon.look_up(*bytes_of(words.dictionary))

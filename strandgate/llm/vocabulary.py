@@ -6,10 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from strandgate.llm.batches import owners_of
+from strandgate.llm.batches import lists_of, owners_of
 
 _NORMALISATION = [
     {"type": "NFC"},
@@ -17,7 +18,7 @@ _NORMALISATION = [
     {"type": "Lowercase"},
 ]
 # Printable Latin characters, on whose case and class all versions of Unicode agree.
-_BEYOND_LATIN = regex.compile(r"[^!-~\xa1-\u024f]")
+_BEYOND_LATIN = r"[^!-~\x{a1}-\x{24f}]"
 
 _NO_MERGE = 1 << 30
 _LONGEST_IN_LOCKSTEP = 64
@@ -45,28 +46,41 @@ class Vocabulary:
         ordered = [*sorted(self._ranks.items()), (np.iinfo(np.int64).max, _NO_MERGE)]
         self._pairs, self._pair_ranks = np.array(ordered).T.copy()
 
-        self._word = regex.compile(split["pattern"]["Regex"])
+        self._word_or_space = regex.compile(f" |{split['pattern']['Regex']}")
         specials = sorted(map(regex.escape, self.special_ids), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(specials) or '(?!)'})")
+        self._unusual = "|".join([_BEYOND_LATIN, *specials])
         no_model = model | {"vocab": {}, "merges": []}
         bare = {"pre_tokenizer": split, "added_tokens": [], "model": no_model}
         self._splitter = Tokenizer.from_str(json.dumps(spec | bare))
 
-    def words(self, run: str) -> list[str]:
-        """The normalised words and special tokens of a run of text without ASCII white space.
+    def words(self, runs: pa.Array) -> pa.Array:
+        """The normalised words and special tokens of each run of text without ASCII white space.
 
-        Beyond Latin the Unicode tables of the ``tokenizers`` library decide, so it is asked.
+        Latin runs are split in one go. Beyond Latin the Unicode tables of the ``tokenizers``
+        library decide, so it is asked.
         """
-        if len(parts := self._special.split(run)) == 1:
-            return self._plain_words(run)
-        found = ([part] if n % 2 else self._plain_words(part) for n, part in enumerate(parts))
-        return [word for words in found for word in words]
-
-    def _plain_words(self, run: str) -> list[str]:
-        if not _BEYOND_LATIN.search(run):
-            return self._word.findall(run.lower())
-        normalised = self._splitter.normalizer.normalize_str(run)
-        return [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+        is_unusual = pc.match_substring_regex(runs, self._unusual)
+        latin = " ".join([*pc.if_else(is_unusual, "", runs).to_numpy(zero_copy_only=False), ""])
+        found = pa.array(self._word_or_space.findall(latin.lower()), pa.string())
+        is_word = pc.not_equal(found, " ")
+        ends = np.flatnonzero(pc.invert(is_word))
+        quick = lists_of(found.filter(is_word), np.append(0, ends - np.arange(len(ends))))
+        others = runs.filter(is_unusual).to_pylist()
+        careful = pa.array(map(self._unusual_words, others), quick.type)
+        source = np.arange(len(runs))
+        source[np.flatnonzero(is_unusual)] = len(runs) + np.arange(len(careful))
+        return pa.concat_arrays([quick, careful]).take(source)
+
+    def _unusual_words(self, run: str) -> list[str]:
+        words = []
+        for part in self._special.split(run):
+            if part in self.special_ids:
+                words.append(part)
+                continue
+            normalised = self._splitter.normalizer.normalize_str(part)
+            words += [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+        return words
 
     def merge(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty words, laid end to end, and each id's word.
