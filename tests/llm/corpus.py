@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 
 # Names that operators use for their results or while they work.
 CLASHING = "id digest row score quantile level first count lines leaks kept fingerprint".split()
@@ -51,6 +52,13 @@ def odd_rows():
     ]
 
 
+def document_order(row):
+    """By id with null last, then by the signed hash of the text."""
+    doc_id, text = row
+    digest = xxhash.xxh64_intdigest((text or "").encode(), 42)
+    return doc_id is None, doc_id, digest - (digest >> 63 << 64)
+
+
 def documents(spark, rows, text_column="text"):
     """Rows of id and text over three partitions, with extra columns of clashing names."""
     ids, texts = zip(*rows) if rows else ((), ())

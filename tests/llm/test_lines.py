@@ -6,8 +6,7 @@ from itertools import combinations
 import pytest
 
 from strandgate.llm import edit_distance, lines
-from tests.llm.corpus import documents, edited, odd_rows, prose
-from tests.llm.test_repeats import document_order
+from tests.llm.corpus import document_order, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows
 
 
@@ -34,7 +33,8 @@ def expected_cleaning(spark, rows):
     for row in rows:
         own, kept, shared = row[1].split("\n") if row[1] else [], [], []
         for line_no, line in enumerate(own):
-            members = [p for each in sorted(group.get(line, []), key=rank.get) for p in places[each]]
+            alike = sorted(group.get(line, []), key=rank.get)
+            members = [place for each in alike for place in places[each]]
             is_later = bool(members) and members[0] != (row, line_no)
             if len(members) > 1:
                 shared.append((line_no, members[0][0][0], members[0][1], degree[line], is_later))

@@ -4,21 +4,14 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandgate.llm import burrows_wheeler, queries, repeats
-from tests.llm.corpus import documents, edited, odd_rows, prose, read_rows
+from tests.llm.corpus import document_order, documents, edited, odd_rows, prose, read_rows
 from tests.support import assert_same_rows
 
 
-def document_order(row):
-    doc_id, text = row
-    digest = xxhash.xxh64_intdigest((text or "").encode(), 42)
-    return doc_id is None, doc_id, digest - (digest >> 63 << 64)
-
-
 def by_every_window(rows, length):
     """(id, removed runs, kept bytes) of each row, from a set of all windows seen so far."""
     seen, results = set(), {}
@@ -29,7 +22,7 @@ def by_every_window(rows, length):
             if (window := content[start : start + length]) in seen:
                 gone[start : start + length] = b"\1" * length
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [list(run) for mark, run in groupby(range(len(gone)), gone.__getitem__) if mark]
         kept = bytes(byte for byte, is_gone in zip(content, gone) if not is_gone)
         results[row] = (row[0], [(run[0], run[-1] + 1) for run in runs], kept)
     return [results[row] for row in rows]
@@ -41,6 +34,8 @@ def planted_rows():
     texts += [edited(passage, 3, seed) for seed in range(12)]
     texts += [f"{prose(n % 5, 12)} {line} {prose(n % 7, 12)}" for n in range(35)]
     texts += [passage, passage, "a" * 700, "ab" * 200, "é" * 120, "x" * 99, "x" * 99, "y" * 100] * 2
+    copied = prose("copied", 60)
+    texts += [copied, copied, f"{prose('lead', 9)} {copied}"]
     halves = prose("split", 30)
     texts += [halves[:70], halves[70:140], halves]
     return [*enumerate(texts), *odd_rows(), (None, passage), (3, passage + "!")]
