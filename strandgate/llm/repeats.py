@@ -43,6 +43,7 @@ _SCAN_BYTES = 1 << 16
 _MERGE_BYTES = 1 << 16
 _SHARDS_PER_MERGE = 4
 _NARROWER_WIDTHS = (8, 1)
+_COPY_SALTS = 1 << 12
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PLACE = "struct(id, digest, start)"
@@ -68,8 +69,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A null text is empty, and a null id comes last. Rows that repeat both id and text are one
     document and get the same result. Columns of the two names are replaced.
     """
-    if not 8 <= length < 1 << 15:
-        raise ValueError("the length of a repeat must be from 8 to 32,767 bytes")
+    if length < 8:
+        raise ValueError("a repeat must be at least 8 bytes long")
     long_texts = keyed(docs).where(f"octet_length(text) >= {length}").select(*KEY, "text")
     originals, copies = _originals_and_copies(long_texts)
     by_document = (
@@ -97,12 +98,30 @@ class Pieces(NamedTuple):
     lead: np.ndarray
     anchor: np.ndarray
 
+    @property
+    def number(self) -> np.ndarray:
+        """The number of each piece within its text."""
+        return np.arange(len(self.text)) - np.searchsorted(self.text, self.text)
+
 
 def cut_into_pieces(texts: pa.Array, length: int) -> Pieces:
     """The pieces of some texts. Each window of ``length`` bytes lies in exactly one."""
     content, offsets = bytes_of(texts)
-    if len(content) < length:
-        return Pieces(*[np.empty(0, np.int64)] * 5)
+    windows = len(content) - length + 1
+    found = [np.empty((3, 0), np.int64)]
+    for at in range(0, windows, _SCAN_BYTES):
+        stretch = content[at : at + _SCAN_BYTES + length - 1]
+        found.append(_anchor_changes(stretch, offsets[offsets >= at] - at, length))
+        found[-1][:2] += at
+    first, chosen, anchor = np.hstack(found)
+    text = np.searchsorted(offsets, first, "right") - 1
+    end = np.minimum(np.append(first, windows)[1:] + length - 1, offsets[text + 1])
+    columns = (text, first - offsets[text], end - first, chosen - first, anchor)
+    return Pieces(*(column[end - first >= length] for column in columns))
+
+
+def _anchor_changes(content: np.ndarray, text_starts: np.ndarray, length: int) -> np.ndarray:
+    """Three rows: the windows that begin a piece, and the place and hash of their anchors."""
     anchor_bytes = _anchor_bytes(length)
     count = len(content) - anchor_bytes + 1
     eights = np.ndarray(len(content) - 7, "<u8", content, strides=1).copy()
@@ -121,14 +140,10 @@ def cut_into_pieces(texts: pa.Array, length: int) -> Pieces:
         covered += more
 
     begins = np.concatenate([[True], lowest[1:] != lowest[:-1]])
-    begins[offsets[offsets < len(begins)]] = True
+    begins[text_starts[text_starts < len(begins)]] = True
     first = np.flatnonzero(begins)
-    text = np.searchsorted(offsets, first, "right") - 1
-    end = np.minimum(np.append(first[1:], len(begins)) + length - 1, offsets[text + 1])
     chosen = lowest[first] & 0xFFFFFFFF
-    anchor = hashes[chosen].view(np.int64)
-    columns = (text, first - offsets[text], end - first, chosen - first, anchor)
-    return Pieces(*(column[end - first >= length] for column in columns))
+    return np.stack([first, chosen, hashes[chosen].view(np.int64)])
 
 
 def _anchor_bytes(length: int) -> int:
@@ -155,19 +170,15 @@ def _repeated_runs(texts: DataFrame, originals: DataFrame, length: int) -> DataF
     indexed = [_fetch(texts, wanted.where("NOT crowded"), length)]
     crowded = materialize(_fetch(texts, wanted.where("crowded"), length))
     copies = []
-    for width in (*_NARROWER_WIDTHS, None):
+    for width in (None, *_NARROWER_WIDTHS):
         if crowded.isEmpty():
             break
-        firsts = crowded.groupBy("piece", "lead").agg(*exprs(f"min({_PLACE}) AS first"))
-        firsts = Lookup.computed(firsts, "piece", "lead")
-        later = firsts.join(crowded, "id, digest, start").where(f"{_PLACE} > first")
-        copies.append(later.selectExpr(*KEY, "start", "start + length(piece) AS end"))
-        if width:
-            narrow = _narrowed(firsts.table.select("first.*", "lead", "piece"), length, width)
-            sizes = narrow.groupBy("anchor").count().where("count > 1")
-            shared = Lookup.computed(sizes, "anchor").join(narrow, "id, digest, start")
-            indexed.append(shared.where(f"count <= {crowd}").drop("count"))
-            crowded = shared.where(f"count > {crowd}").drop("count")
+        distinct, later = _without_copies(_narrowed(crowded, length, width) if width else crowded)
+        sizes = Lookup.computed(distinct.groupBy("anchor").count().where("count > 1"), "anchor")
+        shared = sizes.join(distinct, "id, digest, start")
+        copies += later
+        indexed.append(shared.where(f"count <= {crowd}").drop("count"))
+        crowded = shared.where(f"count > {crowd}").drop("count")
     merged = map_batches(
         union_all(*indexed).drop("lead").repartition("anchor").sortWithinPartitions("anchor"),
         lambda batches: (_later_windows(pieces, length) for pieces in _whole_anchors(batches)),
@@ -177,37 +188,32 @@ def _repeated_runs(texts: DataFrame, originals: DataFrame, length: int) -> DataF
 
 
 def _shared_pieces(texts: DataFrame, originals: DataFrame, length: int, crowd: int) -> DataFrame:
-    """For each original the ``cuts`` of its pieces whose anchor recurs, ``crowded`` ones apart.
-
-    A cut holds the start, size and lead of a piece in 32, 16 and 16 bits.
-    """
+    """For each original the numbers of its pieces whose anchor recurs, ``crowded`` ones apart."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            for part in bounded_slices(sizes_of(batch["text"]), _SCAN_BYTES):
-                text, start, size, lead, anchor = cut_into_pieces(batch["text"][part], length)
-                yield [batch["digest"][part].take(text), start << 32 | size << 16 | lead, anchor]
+        for rows, pieces in _cut_batches(batches, length):
+            yield [rows["digest"].take(pieces.text), pieces.number, pieces.anchor]
 
-    layout = "digest BIGINT, cut BIGINT, anchor BIGINT"
+    layout = "digest BIGINT, number INT, anchor BIGINT"
     pieces = map_batches(texts.select("digest", "text"), describe, layout)
     recurring = materialize(pieces.groupBy("anchor").count().where("count > 1"))
     common = Lookup(recurring.where(f"count > {crowd}").toDF("anchor", "common_count"), "anchor")
     # The pieces of common anchors have their count, and pass the large join under scattered keys.
     by_text = (
-        common.join(pieces, "digest, cut", "left")
-        .withColumn("anchor", F.expr("nvl2(common_count, xxhash64(digest, cut), anchor)"))
+        common.join(pieces, "digest, number", "left")
+        .withColumn("anchor", F.expr("nvl2(common_count, xxhash64(digest, number), anchor)"))
         .join(recurring, "anchor", "left")
-        .selectExpr("digest", "cut", "nvl(common_count, count) AS uses")
+        .selectExpr("digest", "number", "nvl(common_count, count) AS uses")
         .where("uses IS NOT NULL")
         .groupBy("digest")
-        .agg(*exprs("collect_set(struct(cut, uses)) AS pieces"))
+        .agg(*exprs("collect_set(struct(number, uses)) AS pieces"))
     )
-    own = f"filter(pieces, p -> p.uses > copies AND crowded = (p.uses - copies >= {crowd})).cut"
+    own = f"filter(pieces, p -> p.uses > copies AND crowded = (p.uses > {crowd})).number"
     return (
         by_text.join(originals, "digest")
         .selectExpr("*", "explode(array(false, true)) AS crowded")
-        .selectExpr(*KEY, "crowded", f"{own} AS cuts")
-        .where("size(cuts) > 0")
+        .selectExpr(*KEY, "crowded", f"{own} AS numbers")
+        .where("size(numbers) > 0")
     )
 
 
@@ -215,21 +221,46 @@ def _fetch(texts: DataFrame, wanted: Lookup, length: int) -> DataFrame:
     """The wanted pieces with their bytes."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            content, offsets = bytes_of(batch["text"])
-            cuts, cut_offsets = flat_lists(batch["cuts"])
-            owner = owners_of(cut_offsets)
-            start, lead = cuts >> 32, cuts & 0xFFFF
-            size = np.clip(np.diff(offsets)[owner] - start, 0, cuts >> 16 & 0xFFFF)
-            for part in bounded_slices(size, 16 * _SCAN_BYTES):
-                taken = content[ranges(offsets[owner[part]] + start[part], size[part])]
-                keys = (batch[name].take(owner[part]) for name in KEY)
-                yield [*keys, start[part], lead[part], _binary_array(taken, offsets_of(size[part]))]
-
-    layout = "id BIGINT, digest BIGINT, start INT, lead INT, piece BINARY"
-    anchor = f"xxhash64(substring(piece, lead + 1, {_anchor_bytes(length)})) AS anchor"
-    pieces = map_batches(wanted.join(texts, "id").drop("crowded"), extract, layout)
-    return pieces.where(f"length(piece) >= {length}").selectExpr("*", anchor)
+        for rows, pieces in _cut_batches(batches, length):
+            numbers, bounds = flat_lists(rows["numbers"])
+            asked = owners_of(bounds) << 32 | numbers
+            chosen = np.flatnonzero(np.isin(pieces.text << 32 | pieces.number, asked))
+            content, offsets = bytes_of(rows["text"])
+            for part in bounded_slices(pieces.size[chosen], 16 * _SCAN_BYTES):
+                text, start, size, lead, anchor = (column[chosen[part]] for column in pieces)
+                cut = _binary_array(content[ranges(offsets[text] + start, size)], offsets_of(size))
+                yield [*(rows[name].take(text) for name in KEY), start, lead, cut, anchor]
+
+    layout = "id BIGINT, digest BIGINT, start INT, lead INT, piece BINARY, anchor BIGINT"
+    return map_batches(wanted.join(texts, "id").drop("crowded"), extract, layout)
+
+
+def _cut_batches(
+    batches: Iterable[pa.RecordBatch], length: int
+) -> Iterator[tuple[pa.RecordBatch, Pieces]]:
+    for batch in batches:
+        for part in bounded_slices(sizes_of(batch["text"]), _SCAN_BYTES):
+            yield batch[part], cut_into_pieces(batch["text"][part], length)
+
+
+def _without_copies(pieces: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The first of each set of equal pieces, and the runs of the later ones.
+
+    Equal pieces meet in many salted groups first, and only the first of each group goes on.
+    """
+    later = []
+    for salt in (f", pmod(xxhash64(id, digest), {_COPY_SALTS})", ""):
+        equals = f"PARTITION BY anchor, piece{salt} ORDER BY {_PLACE} ROWS UNBOUNDED PRECEDING"
+        ranked = materialize(
+            pieces.selectExpr(
+                *pieces.drop("piece").columns,
+                f"IF(row_number() OVER ({equals}) = 1, piece, NULL) AS first",
+                f"IF({_PLACE} > first({_PLACE}) OVER ({equals}), length(piece), NULL) AS lost",
+            )
+        )
+        later.append(ranked.where("lost > 0").selectExpr(*KEY, "start", "start + lost AS end"))
+        pieces = ranked.where("first IS NOT NULL").drop("lost").withColumnRenamed("first", "piece")
+    return pieces, later
 
 
 def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
