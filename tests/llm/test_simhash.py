@@ -84,9 +84,9 @@ def test_odd_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, near_copies())
     kept = simhash.drop_near_duplicates(docs)
-    leaders = {leader for _, _, leader in expected_groups(near_copies())}
+    leaders = {(n, value) for n, value, leader in expected_groups(near_copies()) if n == leader}
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "row"), [(leader, "own") for leader in leaders])
+    assert_same_rows(kept.select("doc_id", "row"), [(leader, "own") for leader, _ in leaders])
 
 
 def test_empty_table(spark):
