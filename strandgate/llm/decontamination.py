@@ -25,7 +25,9 @@ _LEAKS = (
     " answer_found: BOOLEAN>>"
 )
 _SCORES_AT_ONCE = 1 << 20
-_CHECKS_AT_ONCE = 512
+_CHECKS_AT_ONCE = 2048
+_TERM_SLOTS = 1024
+_STRETCH_STEP = 3
 _NO_WORD = -2
 _MARGIN = PASSAGE_WORDS // 2
 _REGION_WORDS = 2 * PASSAGE_WORDS + 2 * _MARGIN
@@ -177,6 +179,10 @@ class _LatentIndex:
         terms = np.concatenate([passage.terms for passage in block.passages])
         self._terms = np.full((len(block.passages), PASSAGE_WORDS), _NO_WORD, np.int32)
         self._terms[np.arange(PASSAGE_WORDS) < self._sizes[:, None]] = terms
+        passage, position = np.nonzero(self._terms != _NO_WORD)
+        self._slot_bits = np.zeros(len(block.passages) * _TERM_SLOTS, np.uint32)
+        bits = (1 << position).astype(np.uint32)
+        np.bitwise_or.at(self._slot_bits, passage * _TERM_SLOTS + _slots_of(terms), bits)
         sought = Passages.of(terms, offsets_of(self._sizes), self._idf)
         # The benchmark and the corpus weigh the same in the space, whatever their sizes.
         weight = len(block.passages) / max(corpus_passages, len(block.passages))
@@ -191,27 +197,29 @@ class _LatentIndex:
         """One column with the leaks of each text."""
         terms, offsets = latent.terms_of(texts, self._vocabulary)
         found: list[dict] = [{} for _ in texts]
-        for text, start, number, cosine in self._promising(terms, offsets):
-            passage = self._passages[number]
-            best = found[text].get(passage.item_id)
-            if best and best.overlap == 1:
-                continue
-            leak = self._confirm(terms[offsets[text] : offsets[text + 1]], start, number, cosine)
-            if leak and (not best or leak.overlap > best.overlap):
-                found[text][passage.item_id] = leak
+        for candidates in _in_portions(self._promising(terms, offsets), _CHECKS_AT_ONCE // 8):
+            for text, leak in self._confirmed(terms, offsets, *candidates):
+                best = found[text].setdefault(leak.item_id, leak)
+                if leak.overlap > best.overlap:
+                    found[text][leak.item_id] = leak
         return [[list(leaks.values()) for leaks in found]]
 
-    def _promising(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The candidates whose window and its margins hold enough of the passage in order."""
-        for candidates in self._candidates(terms, offsets):
-            for at in range(0, len(candidates[0]), _CHECKS_AT_ONCE):
-                some = [column[at : at + _CHECKS_AT_ONCE] for column in candidates]
-                text, start, passage, _ = some
-                around = _stretches(terms, offsets[text] + start, offsets[text + 1], _REGION_WORDS)
-                matches = match_bits(self._terms[passage], around)
-                suffices = common_subsequence_lengths(matches) >= self._fewest[passage]
-                suffices |= have_common_run(matches, self._search.quoted_words)
-                yield from zip(*(each[suffices].tolist() for each in some))
+    def _promising(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The candidates whose window and its margins may hold enough of the passage in order.
+
+        Terms that share a slot count as equal here, which can only let more candidates through.
+        """
+        slots = np.append(_slots_of(terms), np.zeros(_REGION_WORDS, np.int32))
+        regions = np.lib.stride_tricks.sliding_window_view(slots, _REGION_WORDS)
+        quoted_words = self._search.quoted_words
+        for some in _in_portions(self._candidates(terms, offsets), _CHECKS_AT_ONCE):
+            text, start, passage, _ = some
+            cells = regions[offsets[text] + start] + passage[:, None] * _TERM_SLOTS
+            matches = self._slot_bits.take(cells)
+            shared = common_subsequence_lengths(matches)
+            suffices, is_long = shared >= self._fewest[passage], shared >= quoted_words
+            suffices[is_long] |= have_common_run(matches[is_long], quoted_words)
+            yield [column[suffices] for column in some]
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
         """The text, start of the margin, passage and cosine of windows near a passage."""
@@ -229,25 +237,39 @@ class _LatentIndex:
             is_near = cosine >= self._search.min_cosine
             yield [column[is_near] for column in (text[window], start, passage, cosine)]
 
-    def _confirm(self, words: np.ndarray, start: int, number: int, cosine: float) -> Leak | None:
-        """Judge a passage by the best stretch of the region that is half as long again."""
-        passage, size = self._passages[number], int(self._sizes[number])
-        starts = start + np.arange(0, _REGION_WORDS, max(size // 4, 1))
-        stretches = _stretches(words, starts, np.array([len(words)]), size * 3 // 2)
-        matches = match_bits(self._terms[[number]], stretches)
-        quoted = have_common_run(matches, self._search.quoted_words).any()
-        shared, start = max(zip(common_subsequence_lengths(matches).tolist(), starts.tolist()))
-        reach = 2 * passage.item_words + len(passage.answer)
-        answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
-        if quoted or shared >= passage.as_copy or answered and shared >= passage.as_rewording:
-            return Leak(passage.item_id, start, round(cosine, 3), shared / size, answered)
-        return None
-
-
-def _stretches(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """A row of ``width`` terms from each start, unknown from its end on."""
-    places = starts[:, None] + np.arange(width)
-    return np.where(places < ends[:, None], terms.take(places, mode="clip"), UNKNOWN)
+    def _confirmed(
+        self, terms: np.ndarray, offsets: np.ndarray, *candidates: np.ndarray
+    ) -> Iterator[tuple[int, Leak]]:
+        """Judge each passage by the best stretch of its region that is half as long again."""
+        texts, starts, numbers, cosines = candidates
+        firsts = (offsets[texts] + starts)[:, None] + np.arange(0, _REGION_WORDS, _STRETCH_STEP)
+        ends = np.minimum(firsts + self._sizes[numbers, None] * 3 // 2, offsets[texts + 1, None])
+        places = firsts.reshape(-1, 1) + np.arange(PASSAGE_WORDS * 3 // 2)
+        stretches = np.where(places < ends.reshape(-1, 1), terms.take(places, mode="clip"), UNKNOWN)
+        matches = match_bits(self._terms[numbers.repeat(firsts.shape[1])], stretches)
+        lengths = common_subsequence_lengths(matches).reshape(firsts.shape).tolist()
+        quotes = have_common_run(matches, self._search.quoted_words).reshape(firsts.shape)
+
+        for n, (text, number) in enumerate(zip(texts, numbers)):
+            passage, words = self._passages[number], terms[offsets[text] : offsets[text + 1]]
+            shared, start = max(zip(lengths[n], (firsts[n] - offsets[text]).tolist()))
+            reach = 2 * passage.item_words + len(passage.answer)
+            answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
+            is_copy = quotes[n].any() or shared >= passage.as_copy
+            if is_copy or answered and shared >= passage.as_rewording:
+                cosine, overlap = round(float(cosines[n]), 3), shared / len(passage.terms)
+                yield text, Leak(passage.item_id, start, cosine, overlap, answered)
+
+
+def _in_portions(tables: Iterator[list[np.ndarray]], rows: int) -> Iterator[list[np.ndarray]]:
+    for columns in tables:
+        for at in range(0, len(columns[0]), rows):
+            yield [column[at : at + rows] for column in columns]
+
+
+def _slots_of(terms: np.ndarray) -> np.ndarray:
+    """A small number for each term, and 0 for unknown ones alone."""
+    return np.where(terms == UNKNOWN, 0, 1 + terms % (_TERM_SLOTS - 1))
 
 
 def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
