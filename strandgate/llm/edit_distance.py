@@ -29,20 +29,18 @@ def segment_keys(line: str, length: str, size: str, max_edits: int, probing: boo
 
 
 def sketch(line: str) -> str:
-    """The counts of 64 classes of characters, modulo four, as two words of a Gray code.
+    """The counts of 32 classes of characters, modulo four, as Gray codes in one word.
 
-    Adding or removing a character flips exactly one bit.
+    A class has one bit in each half, and adding or removing a character flips exactly one.
     """
-    bits = f"transform(split({line}, ''), character -> shiftleft(1L, ascii(character)))"
-    counted = """named_struct(
-        'low', s.low ^ (bit & ~(s.low ^ s.high)), 'high', s.high ^ (bit & (s.low ^ s.high)))"""
-    return f"aggregate({bits}, named_struct('low', 0L, 'high', 0L), (s, bit) -> {counted})"
+    low = "(ascii(character) & 31)"
+    flipped = f"{low} + 32 * int(shiftright(s ^ shiftright(s, 32), {low}) & 1)"
+    return f"aggregate(split({line}, ''), 0L, (s, character) -> s ^ shiftleft(1L, {flipped}))"
 
 
 def may_be_within(left_sketch: str, right_sketch: str, length_gap: str, max_edits: int) -> str:
     """False only if their sketches prove two lines to be more than ``max_edits`` apart."""
-    flips = (f"bit_count({left_sketch}.{word} ^ {right_sketch}.{word})" for word in ("low", "high"))
-    return f"{' + '.join(flips)} <= {2 * max_edits} - {length_gap}"
+    return f"bit_count({left_sketch} ^ {right_sketch}) <= {2 * max_edits} - {length_gap}"
 
 
 def banded_distance(left: str, right: str, max_edits: int) -> str:

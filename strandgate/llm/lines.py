@@ -4,10 +4,12 @@ Lines travel as hashes. A first join of segment hashes finds the few lines that
 with a different line; only those are fetched, sketched, paired and verified.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.functions.sql import exprs
+from strandgate.functions.sql import exprs, once
 from strandgate.llm import edit_distance
 from strandgate.llm.identity import KEY, NO_ID, keyed, restored
 from strandgate.runtime import materialize, scratch_table
@@ -15,6 +17,7 @@ from strandgate.scaling.graph import connected_components
 from strandgate.scaling.joins import Lookup, salted_join
 
 _LINES = r"split(text, '\n')"
+_LINE_ENDS = r"octet_length(text) - octet_length(replace(text, '\n'))"
 _CHECKSUM = "unhex(md5(line)) AS checksum"
 _PLACE = "struct(id, digest, line_no)"
 
@@ -36,9 +39,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     """
     rows = keyed(docs)
     lines = rows.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
-    lines = lines.where(r"line RLIKE '\\S'")
-    places = lines.selectExpr(*KEY, "line_no", _CHECKSUM)
-    classes = _classes(places, materialize(similar_lines(lines, max_edits, min_chars)))
+    lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "")
+    links = materialize(similar_lines(lines, max_edits, min_chars))
+    places = materialize(lines.selectExpr(*KEY, "line_no", _CHECKSUM))
+    classes = _classes(places, links)
     entry = f"""struct(line_no, nullif(first.id, {NO_ID}) AS class_doc_id,
         first.line_no AS class_line_no, n_links, {_PLACE} > first AS removed)"""
     by_document = (
@@ -52,11 +56,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
         .join(rows.drop("text"), "id", "left")
         .selectExpr("row", "nvl(shared_lines, array()) AS shared_lines", "row.text")
         .withColumn("gone", F.expr("filter(shared_lines, each -> each.removed).line_no"))
-        .withColumn("lines", F.expr(_LINES))
+        .withColumn("lines", F.expr(once(f"IF(size(gone) > 0, {_LINES}, NULL)")))
         .selectExpr(
             "row",
             f"IF(size(gone) = 0, text, array_join({kept}, '\\n')) AS text",
-            "IF(text <> '', size(lines), 0) AS n_lines",
+            f"IF(text <> '', {_LINE_ENDS} + 1, 0) AS n_lines",
             "size(gone) AS n_removed",
             "shared_lines",
         )
@@ -65,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
 
 
 def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) -> DataFrame:
-    """Each pair of different values of ``line`` within ``max_edits``: node, other and edits.
+    """Each pair of different values of ``line`` within ``max_edits``, as node and other.
 
     The two ends are the MD5 of their lines; lines shorter than ``min_chars`` take no part.
 
@@ -103,7 +107,7 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
     return (
         salted_join(probes, index, bucket, "node", also=f"{is_likely} AND {distance} IS NOT NULL")
-        .selectExpr("node", "other", f"{distance} AS edits")
+        .select("node", "other")
         .distinct()
     )
 
@@ -111,8 +115,14 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
 def _segments(lines: DataFrame, max_edits: int, probing_for: str | None = None) -> DataFrame:
     """A row per ``segment`` of each line, or per probe for the lines of another length."""
     size = edit_distance.length_class(probing_for or "length", max_edits)
-    keys = edit_distance.segment_keys("line", "length", size, max_edits, bool(probing_for))
-    return lines.selectExpr("*", f"explode({keys}) AS segment")
+    # Where each character is one byte, a substring is found without walking the line.
+    by_bytes, by_characters = (
+        edit_distance.segment_keys(line, "length", "size", max_edits, bool(probing_for))
+        for line in ("binary(line)", "line")
+    )
+    keys = f"IF(length = octet_length(line), {by_bytes}, {by_characters})"
+    sized = lines.selectExpr("*", f"{size} AS size")
+    return sized.selectExpr("*", f"explode({keys}) AS segment")
 
 
 def _sharing_a_segment(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

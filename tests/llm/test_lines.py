@@ -64,10 +64,10 @@ def test_the_join_finds_every_pair(spark, max_edits, min_chars):
     table = spark.createDataFrame([(line,) for line in varied_lines()], "line STRING")
     found = lines.similar_lines(table, max_edits, min_chars).collect()
     expected = [
-        (*sorted(hashlib.md5(line.encode()).digest() for line in (a, b)), edits)
-        for a, b, edits in links_by_all_pairs(spark, varied_lines(), max_edits, min_chars)
+        sorted(hashlib.md5(line.encode()).digest() for line in (a, b))
+        for a, b, _ in links_by_all_pairs(spark, varied_lines(), max_edits, min_chars)
     ]
-    assert_same_rows([(*sorted(map(bytes, row[:2])), row.edits) for row in found], expected)
+    assert_same_rows([sorted(map(bytes, row)) for row in found], expected)
 
 
 def test_cleaning_with_odd_rows_and_without_python(spark, as_if_huge):
