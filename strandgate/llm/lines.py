@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strandgate.functions.sql import exprs, once
 from strandgate.llm import edit_distance
+from strandgate.llm.crowded_segments import BUCKET, split_crowds
 from strandgate.llm.identity import KEY, NO_ID, keyed, restored
 from strandgate.runtime import materialize, scratch_table
 from strandgate.scaling.graph import connected_components
@@ -74,8 +75,8 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     The two ends are the MD5 of their lines; lines shorter than ``min_chars`` take no part.
 
     Lines that share a segment and have fitting lengths are compared inside the join, first by
-    their sketches, so only links become rows. The comparisons still grow with the square of the
-    different lines that share a segment; salting spreads those of a common one over many tasks.
+    their sketches, so only links become rows. A segment that many lines share is split into finer
+    ones first. Where no segments tell its lines apart, salting spreads them over many tasks.
     """
     sized = lines.selectExpr("line", "length(line) AS length").where(f"length >= {min_chars}")
     sized = sized.withColumn("tag", F.xxhash64("line"))
@@ -87,31 +88,39 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
         .selectExpr(_CHECKSUM, "line", "length", f"{edit_distance.sketch('line')} AS sketch")
     )
 
-    index = _segments(texts, max_edits).selectExpr(
-        "segment", "length", "checksum AS other", "sketch AS other_sketch"
-    )
-    fitting = f"explode(sequence(greatest(length - {max_edits}, {min_chars}), length)) AS sought"
-    probes = _segments(texts.selectExpr("*", fitting), max_edits, probing_for="sought").selectExpr(
-        "segment", "sought AS length", "length - sought AS gap", "checksum AS node", "sketch"
-    )
-    bucket = ["segment", "length"]
+    index, probes = split_crowds(*index_and_probes(texts, max_edits, min_chars), max_edits)
+    index = index.selectExpr(*BUCKET, "checksum AS other", "sketch AS other_sketch")
+    probes = probes.selectExpr(*BUCKET, "gap", "checksum AS node", "sketch")
     is_likely = edit_distance.may_be_within("sketch", "other_sketch", "gap", max_edits)
     is_likely += " AND (gap > 0 OR node > other)"
     # Only the probes that have a likely partner, and their buckets, are given the lines to carry.
-    probes = materialize(salted_join(probes, index, bucket, "node", "semi", is_likely))
-    index = index.join(probes.select(bucket).distinct(), bucket)
+    probes = materialize(salted_join(probes, index, BUCKET, "node", "semi", is_likely))
+    index = index.join(probes.select(BUCKET).distinct(), BUCKET)
     probes, index = (
         side.join(texts.selectExpr(f"checksum AS {end}", f"line AS {end}_line"), end)
         for side, end in ((probes, "node"), (index, "other"))
     )
     distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
     return (
-        salted_join(probes, index, bucket, "node", also=f"{is_likely} AND {distance} IS NOT NULL")
+        salted_join(probes, index, BUCKET, "node", also=f"{is_likely} AND {distance} IS NOT NULL")
         .select("node", "other")
         .distinct()
     )
 
 
+def index_and_probes(
+    lines: DataFrame, max_edits: int, min_chars: int
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``line`` and ``length``, once for each own ``segment`` and once for each probe.
+
+    A probe has the ``length`` of the lines that it seeks, which are shorter by its ``gap``.
+    """
+    fitting = f"explode(sequence(greatest(length - {max_edits}, {min_chars}), length)) AS sought"
+    probes = _segments(lines.selectExpr("*", fitting), max_edits, probing_for="sought")
+    seeking = {"gap": F.expr("length - sought"), "length": F.col("sought")}
+    return _segments(lines, max_edits), probes.withColumns(seeking)
+
+
 def _segments(lines: DataFrame, max_edits: int, probing_for: str | None = None) -> DataFrame:
     """A row per ``segment`` of each line, or per probe for the lines of another length."""
     size = edit_distance.length_class(probing_for or "length", max_edits)

@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from strandgate.llm import edit_distance, lines
+from strandgate.llm.crowded_segments import BUCKET, split_crowds
+from strandgate.runtime import BLOCK_ROWS_SETTING
 from tests.llm.corpus import document_order, documents, edited, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 
 def links_by_all_pairs(spark, texts, max_edits, min_chars):
@@ -59,17 +61,56 @@ def test_banded_distance_equals_levenshtein(spark, max_edits):
     assert [own for own, _ in both] == [builtin for _, builtin in both]
 
 
-@pytest.mark.parametrize("max_edits, min_chars", [(1, 8), (4, 30)])
-def test_the_join_finds_every_pair(spark, max_edits, min_chars):
-    table = spark.createDataFrame([(line,) for line in varied_lines()], "line STRING")
+def assert_finds_every_pair(spark, texts, max_edits, min_chars):
+    table = spark.createDataFrame([(line,) for line in texts], "line STRING")
     found = lines.similar_lines(table, max_edits, min_chars).collect()
     expected = [
         sorted(hashlib.md5(line.encode()).digest() for line in (a, b))
-        for a, b, _ in links_by_all_pairs(spark, varied_lines(), max_edits, min_chars)
+        for a, b, _ in links_by_all_pairs(spark, texts, max_edits, min_chars)
     ]
     assert_same_rows([sorted(map(bytes, row)) for row in found], expected)
 
 
+def filled_in(fields):
+    return [f"This page was served in reply to the request {field}." for field in fields]
+
+
+def comparisons_before_and_after_splitting(spark, texts):
+    table = spark.createDataFrame([(line, len(line)) for line in texts], "line STRING, length INT")
+    sides = lines.index_and_probes(table, 3, 32)
+    with settings(spark, {BLOCK_ROWS_SETTING: "1024"}):
+        both = sides, split_crowds(*sides, 3)
+        return [index.join(probes, BUCKET).count() for index, probes in both]
+
+
+@pytest.mark.parametrize("max_edits, min_chars", [(1, 8), (4, 30)])
+def test_the_join_finds_every_pair(spark, max_edits, min_chars):
+    assert_finds_every_pair(spark, varied_lines(), max_edits, min_chars)
+
+
+@pytest.mark.parametrize("max_edits, limits", [(2, AS_IF_HUGE), (3, {BLOCK_ROWS_SETTING: "5"})])
+def test_split_buckets_lose_no_pair(spark, max_edits, limits):
+    """A third of the fields begin alike, so that a bucket is split more than once."""
+    fields = [prose(n % 3 and n, 9)[:8] + prose(-n - 0.5, 9)[:12] for n in range(60)]
+    texts = filled_in(edited(field, n % 4, f"{field}{n}") for field in fields for n in range(8))
+    texts += [edited(text, 1 + n % 3, n) for n, text in enumerate(texts[::4])]
+    with settings(spark, limits):
+        assert_finds_every_pair(spark, texts, max_edits, 32)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark):
+    texts = filled_in(hashlib.md5(bytes(n)).hexdigest()[:16] for n in range(1000))
+    before, after = comparisons_before_and_after_splitting(spark, texts)
+    assert before >= len(texts) ** 2 and after < 20 * len(texts)
+
+
+def test_near_copies_of_one_line_are_not_split_in_vain(spark):
+    base = prose("base", 30)
+    texts = {base[:at] + sign + base[at + 1 :] for at in range(len(base)) for sign in "XYZ"}
+    before, after = comparisons_before_and_after_splitting(spark, texts)
+    assert after == before
+
+
 def test_cleaning_with_odd_rows_and_without_python(spark, as_if_huge):
     draw, pool = random.Random(0), [*varied_lines(), "", " ", "Yes.", "Yes."]
     rows = [(n, "\n".join(draw.choices(pool, k=4))) for n in range(60)] + odd_rows()
