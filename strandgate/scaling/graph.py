@@ -13,6 +13,7 @@ from strandgate.runtime import materialize, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 
 _LONGEST_PATH = 2**31 - 1
+_FEW_LINKS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,35 +65,55 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
     Returns node, distance and the smallest goal at that distance, for the nodes that reach
     one; goals themselves are at distance 0 and must have no links of their own.
 
-    In each pass a node takes over the best routes of its targets. A link to a node with a
-    single onward link is then moved past that node, which halves chains, and a link to a
-    node with none has nothing more to offer.
+    In each pass a node takes over the best routes of its targets. A link is then moved past its
+    target if that has at most one onward link, or if both of its ends have few. This halves chains
+    even where they branch and join again, and no node gains more links than the square of a few.
     """
     routes = goals.selectExpr("node", "struct(0L AS steps, goal, true AS is_new) AS route")
     state = materialize(union_all(routes, links.selectExpr("node", "target", "1L AS steps")))
     while True:
-        nodes = materialize(
-            state.groupBy("node").agg(
-                *exprs(
-                    "min(route) AS best",
-                    "min(target) AS first_target",
-                    "max(target) AS last_target",
-                    "min(steps) AS fewest_steps",
-                )
-            )
-        )
+        links = state.where(f"target <> node AND steps < {_LONGEST_PATH}").drop("route")
+        nodes = materialize(_best_and_onward(state.select("node", "route"), links))
         reached = nodes.where("best IS NOT NULL")
         if reached.where("best.is_new").isEmpty():
             return reached.selectExpr("node", "best.steps AS distance", "best.goal")
-        followed = Lookup(nodes.withColumnRenamed("node", "target"), "target").join(
-            state.where(f"target <> node AND steps < {_LONGEST_PATH}"), "node"
+        kept = reached.selectExpr("node", "struct(best.steps, best.goal, false AS is_new) AS route")
+        state = scratch_table(
+            union_all(_advanced(links, nodes), kept)
+            .groupBy("node", "target")
+            .agg(*exprs("min(route) AS route", "min(steps) AS steps"))
         )
-        advanced = followed.selectExpr(
+
+
+def _best_and_onward(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``best`` route and ``onward`` links; one more than a few stand for many."""
+    first_links = (
+        links.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY target) AS rank")
+        .where(f"rank <= {_FEW_LINKS + 1}")
+        .selectExpr("node", "struct(target, steps) AS link")
+    )
+    return (
+        union_all(routes.where("route IS NOT NULL"), first_links)
+        .groupBy("node")
+        .agg(*exprs("min(route) AS best", "collect_list(link) AS onward"))
+    )
+
+
+def _advanced(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link with the ``route`` that its target offers, moved past that target if it may be."""
+    targets = Lookup(nodes.withColumnRenamed("node", "target"), "target")
+    wide = nodes.where(f"size(onward) > {_FEW_LINKS}").selectExpr("node", "true AS is_wide")
+    links = Lookup(wide, "node", no_larger_than=targets).join(links, "target", "left")
+    moves = f"size(onward) <= IF(is_wide, 1, {_FEW_LINKS})"
+    ahead = f"IF({moves}, onward, array(struct(target, 0L AS steps)))"
+    return (
+        targets.join(links, "node")
+        .selectExpr("*", f"inline_outer({ahead}) AS (next, more)")
+        .selectExpr(
             "node",
             """IF(best IS NULL, NULL,
                 struct(steps + best.steps AS steps, best.goal, true AS is_new)) AS route""",
-            "IF(first_target <> last_target, target, first_target) AS target",
-            "IF(first_target <> last_target, steps, steps + fewest_steps) AS steps",
+            "next AS target",
+            "steps + more AS steps",
         )
-        kept = reached.selectExpr("node", "struct(best.steps, best.goal, false AS is_new) AS route")
-        state = scratch_table(union_all(advanced, kept))
+    )

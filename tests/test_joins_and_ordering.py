@@ -1,11 +1,12 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from strandgate.runtime import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING
+from strandgate.runtime import BLOCK_ROWS_SETTING, BROADCAST_BYTES_SETTING, scratch_table
 from strandgate.scaling.graph import connected_components, nearest_goals
 from strandgate.scaling.joins import Lookup, measured_bytes, salted_join
 from strandgate.scaling.ordering import (
@@ -137,8 +138,28 @@ def test_nearest_goal_along_a_long_chain_and_around_cycles(spark):
     assert_same_rows(found, [(n, n, "b") for n in range(301)] + others)
 
 
-def test_nearest_goal_down_a_ladder_takes_many_passes(spark):
+def test_nearest_goal_down_a_ladder_takes_few_passes(spark):
     rungs = [(n, (n // 2 - 1) * 2 + side) for n in range(2, 60) for side in (0, 1)]
     goals = table(spark, "node goal", [(0, "b"), (1, "a")])
-    found = nearest_goals(table(spark, "node target", rungs), goals)
+    with patch("strandgate.scaling.graph.scratch_table", wraps=scratch_table) as passes:
+        found = nearest_goals(table(spark, "node target", rungs), goals)
     assert_same_rows(found.where("node > 1"), [(n, n // 2, "a") for n in range(2, 60)])
+    assert passes.call_count <= 6
+
+
+def test_nearest_goal_among_narrow_and_wide_nodes(spark):
+    draw = random.Random(0)
+    links = [
+        (node, draw.randint(node - 25, node + 5))
+        for node in range(4, 200)
+        for _ in range(draw.choice([1, 2, 4, 5, 9]))
+    ]
+    best = {node: (0, f"goal {node}") for node in range(4)}
+    goals = table(spark, "node goal", [(node, goal) for node, (_, goal) in best.items()])
+    for node, target in links * 200:
+        if target in best:
+            route = best[target][0] + 1, best[target][1]
+            best[node] = min(best.get(node, route), route)
+    found = nearest_goals(table(spark, "node target", links), goals)
+    assert len(best) > 100
+    assert_same_rows(found, [(node, *route) for node, route in best.items()])
