@@ -96,15 +96,20 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     # Only the probes that have a likely partner, and their buckets, are given the lines to carry.
     probes = materialize(salted_join(probes, index, BUCKET, "node", "semi", is_likely))
     index = index.join(probes.select(BUCKET).distinct(), BUCKET)
-    probes, index = (
-        side.join(texts.selectExpr(f"checksum AS {end}", f"line AS {end}_line"), end)
-        for side, end in ((probes, "node"), (index, "other"))
-    )
+    probes, index = _with_lines(probes, texts, "node"), _with_lines(index, texts, "other")
+    is_first_meeting = "segment = array_min(array_intersect(node_segments, other_segments))"
     distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
+    is_link = f"{is_likely} AND {is_first_meeting} AND {distance} IS NOT NULL"
+    return salted_join(probes, index, BUCKET, "node", also=is_link).select("node", "other")
+
+
+def _with_lines(side: DataFrame, texts: DataFrame, end: str) -> DataFrame:
+    """Each distinct row with its line and all of its segments, so that a pair is verified once."""
     return (
-        salted_join(probes, index, BUCKET, "node", also=f"{is_likely} AND {distance} IS NOT NULL")
-        .select("node", "other")
-        .distinct()
+        side.groupBy(side.drop("segment").columns)
+        .agg(F.collect_set("segment").alias(f"{end}_segments"))
+        .join(texts.selectExpr(f"checksum AS {end}", f"line AS {end}_line"), end)
+        .withColumn("segment", F.explode(f"{end}_segments"))
     )
 
 
