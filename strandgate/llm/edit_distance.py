@@ -1,10 +1,16 @@
 """SQL expressions for an edit-distance join: segments, a sketch, and the distance itself."""
 
+import string
+
 from strandgate.functions.sql import let
 
 # A line's segments depend only on its length divided by this many characters per segment.
 _SEGMENT_STEP = 4
 
+# Characters, each of another class, that make up most of a Latin text.
+_COMMON = " " + string.ascii_lowercase
+_GRAY_CODES = f"array(0L, 1L, {1 + (1 << 32)}L, {1 << 32}L)"
+
 
 def length_class(length: str, max_edits: int) -> str:
     """The size of a line's ``max_edits + 1`` segments. Lines of similar length share it."""
@@ -31,11 +37,19 @@ def segment_keys(line: str, length: str, size: str, max_edits: int, probing: boo
 def sketch(line: str) -> str:
     """The counts of 32 classes of characters, modulo four, as Gray codes in one word.
 
-    A class has one bit in each half, and adding or removing a character flips exactly one.
+    A class has one bit in each half, and adding or removing a character flips exactly one. The
+    common characters are counted by searching for them, and only the others are walked through.
+    A full stop is added to every line, since ``split`` would make one character of none.
     """
+    counts = (f"octet_length({line}) - octet_length(replace({line}, '{each}'))" for each in _COMMON)
+    common = " | ".join(
+        f"shiftleft({_GRAY_CODES}[({count}) & 3], {ord(each) & 31})"
+        for each, count in zip(_COMMON, counts)
+    )
+    others = f"split(concat(regexp_replace({line}, '[ a-z]+', ''), '.'), '')"
     low = "(ascii(character) & 31)"
     flipped = f"{low} + 32 * int(shiftright(s ^ shiftright(s, 32), {low}) & 1)"
-    return f"aggregate(split({line}, ''), 0L, (s, character) -> s ^ shiftleft(1L, {flipped}))"
+    return f"aggregate({others}, {common}, (s, character) -> s ^ shiftleft(1L, {flipped}))"
 
 
 def may_be_within(left_sketch: str, right_sketch: str, length_gap: str, max_edits: int) -> str:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -61,6 +62,16 @@ def test_banded_distance_equals_levenshtein(spark, max_edits):
     assert [own for own, _ in both] == [builtin for _, builtin in both]
 
 
+def test_the_sketch_counts_every_character(spark):
+    texts = ["a", " ", "é", "only common letters", "ÆØ 漢字\r\0 Aa!A", *varied_lines()]
+    codes = (0, 1, 1 + (1 << 32), 1 << 32)
+    counts = (Counter(ord(character) & 31 for character in f"{text}.") for text in texts)
+    expected = [sum(codes[count % 4] << bit for bit, count in own.items()) for own in counts]
+    table = documents(spark, list(enumerate(texts)))
+    sketches = table.selectExpr("doc_id", edit_distance.sketch("text"))
+    assert_same_rows(sketches, list(enumerate(expected)))
+
+
 def assert_finds_every_pair(spark, texts, max_edits, min_chars):
     table = spark.createDataFrame([(line,) for line in texts], "line STRING")
     found = lines.similar_lines(table, max_edits, min_chars).collect()
