@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from strandgate.functions.sql import one_of
 from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup
 from strandgate.sources.folder import FileSystems
@@ -20,13 +21,15 @@ _READ_BYTES = 16 << 20
 def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each row of ``wanted`` whose object_path is stored, with the object's bytes or location.
 
-    Few requests are broadcast to the scan of a table of bytes. Many are joined to its paths
-    alone, and each task then reads the matching rows from the Parquet file in which they lie.
+    Few requests are broadcast to a scan of the Parquet files that hold their objects. Many are
+    joined to the paths alone, and each task then reads the matching rows where they lie.
     Objects that lie in no such file, as in the batch of a stream, are first written to one.
     """
     requests = Lookup(wanted, "object_path")
-    if requests.is_small or "location" in objects.columns:
+    if "location" in objects.columns:
         return requests.join(objects.drop("modified_at"), "object_path")
+    if requests.is_small:
+        return requests.join(_in_needed_files(objects, requests).drop("modified_at"), "object_path")
     if not _is_parquet_scan(objects):
         objects = scratch_table(objects)
     place = ["file_path", "file_block_start", "row_index"]
@@ -40,6 +43,22 @@ def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     return located.select("file_path", "row_index", "request").mapInArrow(_with_bytes, schema)
 
 
+def _in_needed_files(objects: DataFrame, requests: Lookup) -> DataFrame:
+    """``objects`` without the files that hold no requested path, whose bytes are then never read.
+
+    At most one file name per request is collected, and the requests are known to be few.
+    """
+    file_count = len(objects.inputFiles())
+    if file_count < 2 or not _is_parquet_scan(objects):
+        return objects
+    places = objects.select("object_path", "_metadata.file_path")
+    files = requests.join(places, "object_path", "semi").select("file_path").distinct()
+    needed = [name for (name,) in files.collect()]
+    if len(needed) == file_count:
+        return objects
+    return objects.where(one_of("_metadata.file_path", needed) if needed else "false")
+
+
 def _is_parquet_scan(objects: DataFrame) -> bool:
     """Whether each row has a place in a Parquet file, at which its object_bytes can be read."""
     try:

@@ -21,6 +21,7 @@ from strandgate.sources.objects import checksums
 from strandgate.sources.reads import read_runs
 from strandgate.sources.requested import requested_objects
 from strandgate.sources.tables import Inputs
+from tests import support
 from tests.brute_force import Data, runs, sequences, storage, text_file
 from tests.support import (
     arrow_table,
@@ -171,6 +172,20 @@ def test_many_requests_are_read_where_they_lie(spark, tmp_path, as_if_huge):
     assert_same_rows(found, [(path, turn, path[1:].encode()) for path, turn in asked[:-1]])
 
 
+@pytest.mark.parametrize("asked, files_read", [([3, 6, 90], 1), ([90], 0), ([0, 1, 2], 3)])
+def test_few_requests_read_only_the_files_that_hold_them(spark, tmp_path, asked, files_read):
+    rows = [dict(object_path=f"/{n}", object_bytes=b"%d" % n) for n in range(90)]
+    folder = tmp_path / "a b'%20" / "stored_objects.parquet"
+    folder.mkdir(parents=True)
+    for part in range(3):
+        pq.write_table(arrow_table("stored_objects", rows[part::3]), folder / f"{part}")
+    wanted = spark.createDataFrame([(f"/{n}",) for n in asked], "object_path STRING")
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        found = requested_objects(Inputs(spark, folder.parent)["stored_objects"], wanted)
+        assert found.rdd.getNumPartitions() == files_read
+    assert_same_rows(found, [(f"/{n}", b"%d" % n) for n in asked if n < 90])
+
+
 def test_line_scan_of_awkward_files(spark, awkward, tmp_path, output):
     data = Data(awkward)
     folder = write_files(tmp_path / "files", storage.storage(data))
