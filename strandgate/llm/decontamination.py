@@ -1,7 +1,7 @@
 """Finding benchmark items, copied or reworded, inside training documents.
 
-Items are cut into passages, and documents into overlapping windows of twice that length, so that
-any copy of a passage lies whole in some window. Both are projected into a latent space over the
+Items are cut into overlapping passages, so that any quote lies whole in some passage, and documents
+into overlapping windows of twice that length. Both are projected into a latent space over the
 benchmark's words. Windows near a passage in that space are candidates, which the longest common
 subsequence and the item's answer then confirm.
 """
@@ -151,7 +151,7 @@ class _Passage(NamedTuple):
 
 
 class _Benchmark:
-    """The vocabulary of some items, and each item in passages of nearly equal length."""
+    """The vocabulary of some items, and each item in overlapping passages."""
 
     def __init__(self, items: pa.Table, search: Search):
         texts = pa.concat_arrays([items[name].combine_chunks() for name in ("text", "answer")])
@@ -164,10 +164,24 @@ class _Benchmark:
             if len(words) < search.min_item_words:
                 continue
             answer = stated if len(stated) else words[-search.closing_words :]
-            for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
+            for part in _overlapping_parts(words, search.quoted_words):
                 self.passages.append(_Passage.of(item_id, part, len(words), answer, search))
 
 
+def _overlapping_parts(words: np.ndarray, quoted_words: int) -> Iterator[np.ndarray]:
+    """Parts of nearly equal length, and across each cut those that hold any quote over it whole."""
+    first, *others = np.array_split(words, -(-len(words) // PASSAGE_WORDS))
+    yield first
+    cut, overlap = len(first), min(quoted_words, PASSAGE_WORDS) - 1
+    for part in others:
+        reach = max(overlap, len(part) // 2)
+        across = words[max(cut - reach, 0) : cut + reach]
+        for start in range(0, len(across) - overlap, PASSAGE_WORDS - overlap):
+            yield across[start : start + PASSAGE_WORDS]
+        yield part
+        cut += len(part)
+
+
 class _LatentIndex:
     """The passages of a benchmark block as latent vectors, to be searched from inside tasks."""
 

@@ -86,6 +86,20 @@ def test_an_answer_or_a_long_quote_confirms_a_loose_match_in_any_block(spark):
     assert leaked_items(judged) == {1: [1], 3: [None, 3], 4: [1]}
 
 
+def test_a_quote_is_found_at_every_offset_of_a_long_item(spark):
+    items = [(size, prose(f"long item {size}", size)) for size in (33, 40, 64, 100)]
+    quotes = [
+        (size, " ".join(text.split()[start : start + length]))
+        for size, text in items
+        for length in (13, 22)
+        for start in range(size - length + 1)
+    ]
+    docs = documents(spark, [(n, surrounded(quote, n)) for n, (_, quote) in enumerate(quotes)])
+    found = leaked_items(find_contamination(docs, benchmark(spark, items)).collect())
+    assert len(found) == len(quotes)
+    assert found == {n: [item_id] for n, (item_id, _) in enumerate(quotes)}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS[:3])).isEmpty()
     assert not find_contamination(documents(spark, ITEMS[:1]), benchmark(spark, [])).first().leaks
