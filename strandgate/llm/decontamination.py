@@ -3,9 +3,11 @@
 Items are cut into overlapping passages, so that any quote lies whole in some passage, and documents
 into overlapping windows of twice that length. Both are projected into a latent space over the
 benchmark's words. Windows near a passage in that space are candidates, which the longest common
-subsequence and the item's answer then confirm.
+subsequence and the item's answer then confirm. Surrounding words can drown a copy in that space, so
+an exact index of the passages' rarer words adds every other window that could be confirmed.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm import latent
-from strandgate.llm.batches import annotate, offsets_of, owners_of, valid_text_of
+from strandgate.llm.batches import (
+    annotate,
+    bounded_slices,
+    offsets_of,
+    owners_of,
+    ranges,
+    valid_text_of,
+)
 from strandgate.llm.identity import restored
 from strandgate.llm.latent import PASSAGE_WORDS, UNKNOWN, Passages
 
@@ -27,10 +36,11 @@ _LEAKS = (
 _SCORES_AT_ONCE = 1 << 20
 _CHECKS_AT_ONCE = 2048
 _TERM_SLOTS = 1024
-_STRETCH_STEP = 3
 _NO_WORD = -2
-_MARGIN = PASSAGE_WORDS // 2
-_REGION_WORDS = 2 * PASSAGE_WORDS + 2 * _MARGIN
+# A window answers for the stretches that begin in its first half, and its region holds them all.
+_REGION_WORDS = PASSAGE_WORDS + PASSAGE_WORDS * 3 // 2
+# More hits mean a larger index and fewer candidates, but the same verdicts.
+_RARE_HITS = 4
 
 
 @dataclass(frozen=True)
@@ -38,11 +48,13 @@ class Search:
     """How benchmark passages are retrieved and confirmed.
 
     A window is a candidate if its latent cosine to a passage is ``min_cosine`` and its projection
-    on the passage reaches ``min_projection`` of that passage's length. It is confirmed if a
-    stretch half as long again as the passage holds ``copy_share`` of the passage's words in their
-    order, and no fewer than ``copy_words``, or else ``quoted_words`` of them in a row. Where the
-    item's answer stands nearby, ``reworded_share`` and ``reworded_words`` besides the answer
-    suffice. An item without an answer is taken to end in one of ``closing_words``.
+    on the passage reaches ``min_projection`` of that passage's length, and in any case if it has
+    enough of the passage's words to be confirmed.
+
+    It is confirmed if a stretch half as long again as the passage holds ``copy_share`` of the
+    passage's words in their order, and no fewer than ``copy_words``, or else ``quoted_words`` of
+    them in a row. Where the item's answer stands nearby, ``reworded_share`` and ``reworded_words``
+    besides the answer suffice. An item without one is taken to end in one of ``closing_words``.
 
     Items below ``min_item_words`` identify nothing and are not sought. The benchmark is searched
     in blocks of about ``block_bytes``, which bounds what is collected and sent to the tasks.
@@ -182,6 +194,49 @@ def _overlapping_parts(words: np.ndarray, quoted_words: int) -> Iterator[np.ndar
         cut += len(part)
 
 
+class _RareWords:
+    """Postings of so many of each passage's rarest words that no match can do without some.
+
+    A match of k among n words misses n - k, and so has h of any n - k + h. Likewise a quote has
+    the h rarest of its own words.
+    """
+
+    def __init__(self, passages: list[_Passage], idf: np.ndarray, quoted_words: int):
+        self._needed = np.empty(len(passages), np.uint8)
+        chosen = []
+        for number, passage in enumerate(passages):
+            size, fewest = len(passage.terms), math.ceil(min(passage.as_copy, passage.as_rewording))
+            self._needed[number] = hits = min(_RARE_HITS, fewest, quoted_words)
+            rank = np.argsort(np.argsort(-idf[passage.terms], kind="stable"))
+            is_chosen = rank < size - fewest + hits
+            if size >= quoted_words:
+                quotes = np.lib.stride_tricks.sliding_window_view(rank, quoted_words)
+                is_chosen[np.argsort(quotes)[:, :hits] + np.arange(len(quotes))[:, None]] = True
+            chosen.append(np.flatnonzero(is_chosen))
+        terms = np.concatenate([each.terms[own] for each, own in zip(passages, chosen)])
+        order = np.argsort(terms, kind="stable")
+        self._offsets = offsets_of(np.bincount(terms, minlength=len(idf)))
+        self._passage = owners_of(offsets_of([len(own) for own in chosen]))[order]
+        self._bits = (1 << np.concatenate(chosen)[order]).astype(np.uint32)
+
+    def suffice(self, halves: Passages, first: int, count: int) -> np.ndarray:
+        """For ``count`` windows from ``first`` and each passage, whether the region has enough.
+
+        A region is taken as three halves, even beyond its text, which only lets more through.
+        """
+        some = slice(first, first + count + 2)
+        half, slot = np.nonzero(halves.weights[some])
+        terms = halves.terms[some][half, slot]
+        starts = self._offsets[terms]
+        sizes = self._offsets[terms + 1] - starts
+        held = np.zeros((count + 2, len(self._needed)), np.uint32)
+        for part in bounded_slices(sizes, _SCORES_AT_ONCE):
+            postings = ranges(starts[part], sizes[part])
+            cells = np.repeat(half[part] * held.shape[1], sizes[part]) + self._passage[postings]
+            np.bitwise_or.at(held.ravel(), cells, self._bits[postings])
+        return np.bitwise_count(held[:-2] | held[1:-1] | held[2:]) >= self._needed
+
+
 class _LatentIndex:
     """The passages of a benchmark block as latent vectors, to be searched from inside tasks."""
 
@@ -197,6 +252,7 @@ class _LatentIndex:
         self._slot_bits = np.zeros(len(block.passages) * _TERM_SLOTS, np.uint32)
         bits = (1 << position).astype(np.uint32)
         np.bitwise_or.at(self._slot_bits, passage * _TERM_SLOTS + _slots_of(terms), bits)
+        self._rare_words = _RareWords(block.passages, self._idf, search.quoted_words)
         sought = Passages.of(terms, offsets_of(self._sizes), self._idf)
         # The benchmark and the corpus weigh the same in the space, whatever their sizes.
         weight = len(block.passages) / max(corpus_passages, len(block.passages))
@@ -219,7 +275,7 @@ class _LatentIndex:
         return [[list(leaks.values()) for leaks in found]]
 
     def _promising(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """The candidates whose window and its margins may hold enough of the passage in order.
+        """The candidates whose region may hold enough of the passage in order.
 
         Terms that share a slot count as equal here, which can only let more candidates through.
         """
@@ -236,27 +292,31 @@ class _LatentIndex:
             yield [column[suffices] for column in some]
 
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """The text, start of the margin, passage and cosine of windows near a passage."""
+        """The text, start, passage and cosine of windows near a passage or with its rare words."""
         first_half = latent.passage_offsets(offsets)
         text = owners_of(first_half)
-        windows = Passages.of(terms, offsets, self._idf).times(self._basis)
+        halves = Passages.of(terms, offsets, self._idf)
+        windows = halves.times(self._basis)
         windows[:-1] += windows[1:] * (text[1:] == text[:-1])[:, None]
-        lengths = np.linalg.norm(windows, axis=1)
+        lengths = np.maximum(np.linalg.norm(windows, axis=1), 1e-12)
         step = max(1, _SCORES_AT_ONCE // len(self._passages))
         for first in range(0, len(windows), step):
             projections = windows[first : first + step] @ self._directions
-            window, passage = np.nonzero(projections >= self._search.min_projection * self._lengths)
-            cosine, window = projections[window, passage] / lengths[window + first], window + first
-            start = np.maximum((window - first_half[text[window]]) * PASSAGE_WORDS - _MARGIN, 0)
-            is_near = cosine >= self._search.min_cosine
-            yield [column[is_near] for column in (text[window], start, passage, cosine)]
+            cosines = projections / lengths[first : first + step, None]
+            is_near = projections >= self._search.min_projection * self._lengths
+            is_near &= cosines >= self._search.min_cosine
+            cells = np.flatnonzero(is_near | self._rare_words.suffice(halves, first, len(cosines)))
+            row, passage = np.divmod(cells, len(self._passages))
+            window = first + row
+            start = (window - first_half[text[window]]) * PASSAGE_WORDS
+            yield [text[window], start, passage, cosines.take(cells)]
 
     def _confirmed(
         self, terms: np.ndarray, offsets: np.ndarray, *candidates: np.ndarray
     ) -> Iterator[tuple[int, Leak]]:
         """Judge each passage by the best stretch of its region that is half as long again."""
         texts, starts, numbers, cosines = candidates
-        firsts = (offsets[texts] + starts)[:, None] + np.arange(0, _REGION_WORDS, _STRETCH_STEP)
+        firsts = (offsets[texts] + starts)[:, None] + np.arange(PASSAGE_WORDS)
         ends = np.minimum(firsts + self._sizes[numbers, None] * 3 // 2, offsets[texts + 1, None])
         places = firsts.reshape(-1, 1) + np.arange(PASSAGE_WORDS * 3 // 2)
         stretches = np.where(places < ends.reshape(-1, 1), terms.take(places, mode="clip"), UNKNOWN)

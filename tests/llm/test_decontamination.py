@@ -100,6 +100,25 @@ def test_a_quote_is_found_at_every_offset_of_a_long_item(spark):
     assert found == {n: [item_id] for n, (item_id, _) in enumerate(quotes)}
 
 
+def test_no_match_drowns_in_its_surroundings_when_the_benchmark_is_large(spark):
+    short = [(n, prose(f"short {n}", 6 + n % 7)) for n in range(200)]
+    long = [(n, prose(f"large {n}", 15 + n % 45)) for n in range(200, 4000)]
+    quotes = [(n, " ".join(text.split()[2:15])) for n, text in long[:200]]
+    rewordings = [(n, reworded(text, 5)) for n, text in long[200:400]]
+    planted = short + quotes + rewordings
+    docs = documents(spark, [(n, surrounded(text, n)) for n, text in planted])
+    found = leaked_items(find_contamination(docs, benchmark(spark, short + long)).collect())
+    assert sum(n in found.get(n, []) for n, _ in planted) == len(planted)
+
+
+def test_a_match_that_fills_its_stretch_is_found_at_every_place(spark):
+    words = [f"word{n}" for n in range(20)]
+    spread = " ".join(words[:6] + ["gap"] * 18 + words[6:12])
+    docs = documents(spark, [(n, f"{prose(n, n)} {spread}") for n in range(70)])
+    judged = find_contamination(docs, benchmark(spark, [(1, " ".join(words))])).collect()
+    assert leaked_items(judged) == {n: [1] for n in range(70)}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS[:3])).isEmpty()
     assert not find_contamination(documents(spark, ITEMS[:1]), benchmark(spark, [])).first().leaks
