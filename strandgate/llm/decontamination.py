@@ -8,6 +8,7 @@ an exact index of the passages' rarer words adds every other window that could b
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -56,8 +57,10 @@ class Search:
     them in a row. Where the item's answer stands nearby, ``reworded_share`` and ``reworded_words``
     besides the answer suffice. An item without one is taken to end in one of ``closing_words``.
 
-    Items below ``min_item_words`` identify nothing and are not sought. The benchmark is searched
-    in blocks of about ``block_bytes``, which bounds what is collected and sent to the tasks.
+    A text below ``min_item_words`` identifies nothing alone and is sought together with its stated
+    answer. Items that are too short even so are not sought, and a warning counts them. In scripts
+    without spaces each character is a word. The benchmark is searched in blocks of about
+    ``block_bytes``, which bounds what is collected and sent to the tasks.
     """
 
     rank: int = 128
@@ -98,12 +101,17 @@ def find_contamination(
     alone, repeated or not, and columns of the two names are replaced. No text is shuffled.
     """
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
+    not_sought = 0
     for items in _blocks(benchmark, search.block_bytes):
         block = _Benchmark(items, search)
+        not_sought += block.not_sought
         if block.passages:
             index = _LatentIndex(docs, block, search)
             rows = annotate(rows, valid_text_of("row.text"), index.leaks, f"found {_LEAKS}")
             rows = rows.selectExpr("row", "concat(leaks, found) AS leaks")
+    if not_sought:
+        reason = f"text and answer have fewer than {search.min_item_words} words"
+        warnings.warn(f"{not_sought} benchmark item(s) not sought: {reason}", stacklevel=2)
     rows = rows.selectExpr("row", "size(leaks) > 0 AS contaminated", "sort_array(leaks) AS leaks")
     return restored(rows, "contaminated", "leaks")
 
@@ -138,10 +146,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         F.col("item_id").cast("long"), valid_text_of("text").alias("text"), answer.alias("answer")
     ).distinct()
     size = items.selectExpr("sum(octet_length(text) + octet_length(answer))").first()[0] or 0
-    count = -(-size // block_bytes)
+    count = max(-(-size // block_bytes), 1)
     for block in range(count):
         own = items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}").toArrow()
-        yield own.sort_by([(name, "ascending") for name in own.column_names])
+        if len(own):
+            yield own.sort_by([(name, "ascending") for name in own.column_names])
 
 
 class _Passage(NamedTuple):
@@ -171,10 +180,17 @@ class _Benchmark:
         terms, offsets = latent.terms_of(texts, self.vocabulary)
         per_text = np.split(terms, offsets[1:-1])
         answers = per_text[len(items) :]
-        self.passages = []
+        self.passages, self.not_sought = [], 0
         for item_id, words, stated in zip(items["item_id"].to_pylist(), per_text, answers):
-            if len(words) < search.min_item_words:
+            if len(words) + len(stated) < search.min_item_words:
+                self.not_sought += 1
                 continue
+            if len(words) < search.min_item_words:
+                text, words = words, np.concatenate([words, stated])
+                if len(text):
+                    # So short a text is never a copy alone, but all of it near the answer is.
+                    alone = _Passage(item_id, text, len(words), stated, math.inf, len(text))
+                    self.passages.append(alone)
             answer = stated if len(stated) else words[-search.closing_words :]
             for part in _overlapping_parts(words, search.quoted_words):
                 self.passages.append(_Passage.of(item_id, part, len(words), answer, search))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm.batches import (
+    bytes_of,
     flat_lists,
     lists_of,
     map_batches,
@@ -31,11 +32,19 @@ UNKNOWN = -1
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 32
 _SLICE_BYTES = 4 << 20
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+# In UTF-8 all of those begin with at least this byte.
+_UNSPACED_LEAD_BYTE = 0xE0
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-case runs of letters and digits of all texts, and each text's offsets."""
+    """The lower-case runs of letters and digits of all texts, and each text's offsets.
+
+    In scripts that are written without spaces, each character with its marks is a word.
+    """
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    if bytes_of(spaced)[0].max(initial=0) >= _UNSPACED_LEAD_BYTE:
+        spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     return plain_words(pc.utf8_lower(spaced))
 
 

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -119,6 +120,35 @@ def test_a_match_that_fills_its_stretch_is_found_at_every_place(spark):
     assert leaked_items(judged) == {n: [1] for n in range(70)}
 
 
+def test_a_short_text_is_sought_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    answer = prose("long answer", 20)
+    items = [(1, "Define zorbing.", answer), (2, "Capital of Zembla?", "Port Onhava")]
+    table = benchmark(spark, items, "item_id BIGINT, text STRING, answer STRING")
+    texts = [
+        f"Define zorbing. {answer}",
+        "Capital of Zembla? The right answer is Port Onhava.",
+        "Define zorbing. Capital of Zembla?",
+        "Port Onhava",
+    ]
+    docs = documents(spark, [(n, surrounded(text, n)) for n, text in enumerate(texts, 30)])
+    assert leaked_items(find_contamination(docs, table).collect()) == {30: [1], 31: [2]}
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = [(1, "小明有五个苹果，吃掉两个以后还剩几个？"), (2, "赤いノートは机の上に何冊ありますか")]
+    docs = [(n, f"今天的练习{text}请写出答案") for n, text in items] + [(3, "小明今天没有吃苹果")]
+    judged = find_contamination(documents(spark, docs), benchmark(spark, items)).collect()
+    assert leaked_items(judged) == {1: [1], 2: [2]}
+
+
+def test_items_that_are_not_sought_are_counted(spark):
+    items = benchmark(spark, [(1, "the"), (2, None)])
+    with pytest.warns(UserWarning, match=r"^2 benchmark item\(s\) not sought"):
+        find_contamination(documents(spark, ITEMS[:1]), items)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS[:3])).isEmpty()
     assert not find_contamination(documents(spark, ITEMS[:1]), benchmark(spark, [])).first().leaks
