@@ -42,19 +42,21 @@ def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     """The numbered lines of a folder's plain and gzipped text files.
 
     Files are picked by extension but unpacked by content. Those that cannot be read to their end
-    give no lines and are published in ``quarantine``.
+    give no lines and are published in ``quarantine``. A line too long for one row is not returned
+    but published in ``line_pieces``, whose texts make up the line in the order of piece_no.
     """
     is_text = rf"object_path RLIKE r'\.({'|'.join(TEXT_EXTENSIONS)})(\.gz)?\z'"
     files = list_folder(spark, folder).where(is_text)
     unpacked = unpack_as(files, "text")
     reason = """CASE WHEN gzip_state IS NULL THEN 'vanished after it was listed'
-        WHEN gzip_state = 'broken' THEN 'damaged gzip'
-        WHEN has_vast_line THEN 'a line is too long for one row' END AS reason"""
+        WHEN gzip_state = 'broken' THEN 'damaged gzip' END AS reason"""
     read = files.select("object_path").join(unpacked.summaries, "object_path", "left")
     broken = materialize(read.selectExpr("object_path", reason).where("reason IS NOT NULL"))
-    output.publish({"quarantine": broken})
-    runs = unpacked.runs.select("object_path", "first_no", "text")
     quarantined = Lookup(broken.select("object_path"), "object_path")
+    pieces = quarantined.join(unpacked.vast_pieces, "piece_no", "anti")
+    pieces = pieces.selectExpr("object_path", "first_no AS line_no", "piece_no", "text")
+    output.publish({"quarantine": broken, "line_pieces": pieces})
+    runs = unpacked.runs.select("object_path", "first_no", "text")
     return split_lines(quarantined.join(runs, "first_no", "anti"))
 
 

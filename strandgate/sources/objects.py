@@ -108,11 +108,13 @@ class Unpacked:
     ``summaries`` has a row per request with the object's checksums, any decode_error, and
     whether it ``has_vast_line``: one that Spark cannot hold, which is no fault of the file.
     ``runs`` has the decoded content by ``family``. Damage only shows at its place in the object,
-    so the runs include the readable start of broken objects.
+    so the runs include the readable start of broken objects. Vast lines are not among the runs but
+    in ``vast_pieces``, with first_no, piece_no and text.
     """
 
     summaries: DataFrame
     runs: DataFrame
+    vast_pieces: DataFrame
 
 
 def unpack(objects: DataFrame) -> Unpacked:
@@ -139,7 +141,7 @@ def unpack(objects: DataFrame) -> Unpacked:
     runs = runs.withColumnRenamed("part", "family")
     pieces = content.where("part = 'pieces'")
     if pieces.isEmpty():
-        return Unpacked(summaries.selectExpr("*", "false AS has_vast_line"), runs)
+        return Unpacked(summaries.selectExpr("*", "false AS has_vast_line"), runs, pieces)
     return _with_long_lines(summaries, runs, pieces)
 
 
@@ -172,12 +174,15 @@ def _with_long_lines(summaries: DataFrame, runs: DataFrame, pieces: DataFrame) -
     sizes = pieces.groupBy(line).agg(*exprs("sum(octet_length(text)) AS size"))
     vast = materialize(sizes.where(f"size > {LONGEST_WHOLE_LINE}").select(line))
     whole = "array_join(sort_array(collect_list(struct(piece_no, text))).text, '') AS text"
-    lines = Lookup(vast, *line).join(pieces, "piece_no", "anti").groupBy(line).agg(*exprs(whole))
+    vast_lines = Lookup(vast, *line)
+    lines = vast_lines.join(pieces, "piece_no", "anti").groupBy(line).agg(*exprs(whole))
+    vast_pieces = vast_lines.join(pieces, "piece_no", "semi")
     marks = vast.selectExpr("request", "true AS has_vast_line").distinct()
     marked = summaries.selectExpr("*", request).join(marks, "request", "left").drop("request")
     return Unpacked(
         materialize(marked.fillna({"has_vast_line": False})),
         union_all(runs, scratch_table(lines.select("request.*", "first_no", "text"), "family")),
+        vast_pieces.select("request.*", "first_no", "piece_no", "text"),
     )
 
 

@@ -160,6 +160,20 @@ def test_the_length_of_a_line_never_makes_a_file_invalid(spark, tmp_path):
     )
 
 
+def test_a_vast_line_is_published_in_pieces_and_the_other_lines_stay(spark, tmp_path, output):
+    vast = "".join(map(str, range(500_000)))
+    content = packed(f">a\n{vast}\n>b\nAC\n")
+    folder = write_files(tmp_path / "files", {"a.fasta": content, "cut.fasta": content[:-1]})
+    with patch.object(streams, "LINE_PIECE_CHARACTERS", 200_000):
+        with patch.object(objects, "LONGEST_WHOLE_LINE", 1_000_000):
+            lines = scan_lines(spark, folder, output)
+    assert_same_rows(lines, [("/a.fasta", 1, ">a"), ("/a.fasta", 3, ">b"), ("/a.fasta", 4, "AC")])
+    pieces = output.read("line_pieces").orderBy("piece_no").collect()
+    assert {(piece.object_path, piece.line_no) for piece in pieces} == {("/a.fasta", 2)}
+    assert len(pieces) > 1 and "".join(piece.text for piece in pieces) == vast
+    assert_same_rows(output.read("quarantine"), [("/cut.fasta", "damaged gzip")])
+
+
 def test_many_requests_are_read_where_they_lie(spark, tmp_path, as_if_huge):
     rows = [dict(object_path=f"/{n}", object_bytes=b"%d" % n) for n in range(90)]
     folder = tmp_path / "a b%20" / "stored_objects.parquet"
