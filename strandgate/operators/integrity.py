@@ -131,6 +131,26 @@ def holder_names(entries: DataFrame, catalog: DataFrame) -> Lookup:
     return Lookup.computed(names, "content_md5sum")
 
 
+def holder_counts(entries: DataFrame, catalog: DataFrame) -> Lookup:
+    """The number of ``holder_names`` per content, without gathering them."""
+    per_content = content_holders(entries, catalog).groupBy("content_md5sum")
+    counts = per_content.agg(*exprs("count(accession) AS holder_count"))
+    return Lookup.computed(counts, "content_md5sum")
+
+
+def with_counted_conflicts(entries: DataFrame, catalog: DataFrame, counts: Lookup) -> DataFrame:
+    """``with_content_conflicts`` from ``holder_counts``; the message only counts the rivals."""
+    own = _recorded(catalog).withColumnRenamed("accession", "own_name")
+    rival_count = "nvl(holder_count, 0) - nvl2(own_name, 1, 0) AS rival_count"
+    conflict = """IF(rival_count > 0, concat('content md5sum ', content_md5sum,
+        ' conflicts with content md5sum of ', rival_count, ' existing file(s)'), NULL)"""
+    return (
+        counts.join(entries.join(own, ["uuid", "content_md5sum"], "left"), "uuid", "left")
+        .selectExpr(*entries.columns, rival_count)
+        .selectExpr("*", f"{conflict} AS conflict")
+    )
+
+
 def with_content_conflicts(
     entries: DataFrame, catalog: DataFrame, holders: Lookup | None = None
 ) -> DataFrame:

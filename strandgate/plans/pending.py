@@ -37,6 +37,7 @@ def recheck(
     catalog: DataFrame,
     objects: DataFrame,
     resources: Resources,
+    name_rivals: bool = True,
 ) -> DataFrame:
     """Judge the named entries whatever their upload status, and only those.
 
@@ -53,7 +54,8 @@ def recheck(
         .join(catalog.selectExpr("*", "true AS is_known"), "uuid", "left")
         .withColumn("md5sum", F.expr("nvl(corrected, md5sum)"))
     )
-    results = judge_uploads(entries.work_items(named), objects, resources, catalog)
+    work = entries.work_items(named)
+    results = judge_uploads(work, objects, resources, catalog, name_rivals=name_rivals)
     return (
         named.select("uuid", "is_known")
         .join(results, "uuid", "left")

@@ -62,16 +62,22 @@ def judge_uploads(
     resources: Resources,
     catalog: DataFrame | None,
     known_paths: DataFrame | None = None,
+    name_rivals: bool = True,
 ) -> DataFrame:
     """A row of ``RESULT_SCHEMA`` per work item; ``errors`` maps error keys to their details.
 
     Repeated content is sought in ``catalog``, unless that is None. Barcode lists are sought
     among ``known_paths``, by default those of ``objects``. A FASTA sequence may have any length.
     Any other line that Spark cannot hold leaves an otherwise faultless entry 'pending'.
+    Without ``name_rivals`` a conflict's message only counts them, which is enough for verdicts.
     """
     spark = entries.sparkSession
     if known_paths is None:
         known_paths = objects.select("object_path")
+    if name_rivals:
+        holders_of, with_conflicts = integrity.holder_names, integrity.with_content_conflicts
+    else:
+        holders_of, with_conflicts = integrity.holder_counts, integrity.with_counted_conflicts
     asking = _with_request(entries)
     files = numbered(asking.select("request.*").distinct(), "file_id")
     needs, stored = concurrently(
@@ -83,7 +89,7 @@ def judge_uploads(
             spark,
             lambda: _content_findings(unpacked, known_paths, resources, needs),
             lambda: _with_checksums(asking, unpacked.summaries),
-            lambda: catalog and integrity.holder_names(unpacked.summaries, catalog),
+            lambda: catalog and holders_of(unpacked.summaries, catalog),
         )
     checked = findings.join(checked, "uuid", "left")
     if resources.decode_binaries:
@@ -91,7 +97,7 @@ def judge_uploads(
     if catalog is None:
         checked = checked.selectExpr("*", "string(NULL) AS conflict")
     else:
-        checked = integrity.with_content_conflicts(checked, catalog, holders)
+        checked = with_conflicts(checked, catalog, holders)
     return materialize(_verdicts(checked, resources.profile.gzip_policy))
 
 

@@ -31,10 +31,10 @@ STRICT_PROFILE = RuleProfile(
 )
 
 
-def _judge(inputs: Inputs, work: DataFrame | None = None) -> DataFrame:
-    catalog = inputs["file_catalog"]
+def _judge(inputs: Inputs, work: DataFrame | None = None, name_rivals: bool = True) -> DataFrame:
+    catalog, objects = inputs["file_catalog"], inputs["stored_objects"]
     work = pending_work(catalog) if work is None else work
-    return uploads.judge_uploads(work, inputs["stored_objects"], Resources(inputs), catalog)
+    return uploads.judge_uploads(work, objects, Resources(inputs), catalog, name_rivals=name_rivals)
 
 
 def validate_pending_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +69,9 @@ def validate_oldest_pending(spark: SparkSession, folder: str, limit: int | None
     """A run over the ``limit`` longest-waiting uploads only; None means all."""
     inputs = Inputs(spark, folder)
     queue = materialize(oldest_first(pending_work(inputs["file_catalog"]), limit))
+    results = _judge(inputs, queue, name_rivals=False)
     return queue.select("uuid", "queue_position").join(
-        _judge(inputs, queue).select("uuid", "upload_status", "error_keys", "file_size"), "uuid"
+        results.select("uuid", "upload_status", "error_keys", "file_size"), "uuid"
     )
 
 
@@ -118,9 +119,8 @@ def recheck_named_files(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("uuid")
         .agg(*exprs("max_by(md5sum, struct(edited_at, edit_id)) AS md5sum"))
     )
-    outcomes = pending.recheck(
-        corrected, inputs["file_catalog"], inputs["stored_objects"], Resources(inputs)
-    )
+    catalog, objects = inputs["file_catalog"], inputs["stored_objects"]
+    outcomes = pending.recheck(corrected, catalog, objects, Resources(inputs), name_rivals=False)
     return outcomes.select("uuid", "outcome", "error_keys", "file_size")
 
 
@@ -158,7 +158,7 @@ def stored_content_errors(spark: SparkSession, folder: str) -> DataFrame:
 def validation_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A run's verdicts, bytes and most common failure per lab and format."""
     inputs = Inputs(spark, folder)
-    return uploads.outcome_summary(_judge(inputs), inputs["file_catalog"])
+    return uploads.outcome_summary(_judge(inputs, name_rivals=False), inputs["file_catalog"])
 
 
 def bam_file_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 import hashlib
 import json
+from unittest.mock import patch
 
-from strandgate.operators import catalog
-from strandgate.queries.uploads import patch_payloads
+from strandgate.operators import catalog, integrity
+from strandgate.queries.uploads import patch_payloads, validate_oldest_pending
 from tests.support import SOME_TIME, assert_same_rows, frame, packed, upload_tables, write_tables
 
 
@@ -16,6 +17,24 @@ def test_a_payload_names_every_rival(spark, tmp_path):
     assert message.endswith(f"file(s): {', '.join(names)}")
 
 
+def test_verdicts_alone_gather_no_names(spark, tmp_path):
+    def recorded(content):
+        return {"status": "released", "content_md5sum": hashlib.md5(content).hexdigest()}
+
+    tables = upload_tables(
+        new=(packed("same"), {"file_format": "txt"}),
+        known=(packed("same"), {"file_format": "txt", **recorded(b"same")}),
+        alone=(packed("own"), {"file_format": "txt", **recorded(b"own")}),
+    )
+    tables["file_catalog"].append(dict(uuid="rival", accession="rival", **recorded(b"same")))
+    with patch.object(integrity, "holder_names", side_effect=AssertionError("names gathered")):
+        verdicts = validate_oldest_pending(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(
+        verdicts.selectExpr("uuid", "array_contains(error_keys, 'content_md5sum_error')"),
+        [("new", True), ("known", True), ("alone", False)],
+    )
+
+
 def test_incomplete_pending_entries_are_rejected_with_the_reason(spark):
     entries = [
         dict(uuid="a", upload_status="pending"),
