@@ -7,7 +7,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BLOCK_ROWS_SETTING = "spark.strandgate.blockRows"
 BROADCAST_BYTES_SETTING = "spark.strandgate.broadcastBytes"
@@ -89,6 +90,24 @@ def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def observed(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str
+) -> tuple[DataFrame, dict]:
+    """Store ``frame``, and take the named aggregates of its rows in the job that stores it."""
+    observation = Observation()
+    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    stored = store(frame.observe(observation, *metrics))
+    return stored, observation.get
+
+
+def counted(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store ``frame`` and give its number of rows, in one job."""
+    stored, seen = observed(frame, store, rows="count(*)")
+    return stored, seen["rows"]
+
+
 def _remove_at_exit(spark: SparkSession, made_here: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(made_here)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
-from strandgate.runtime import materialize, scratch_table
+from strandgate.runtime import counted, materialize, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 
 _LONGEST_PATH = 2**31 - 1
@@ -25,17 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020). The labels identify components but have no further meaning.
     """
     links = links.where("node <> other")
-    links = materialize(links.union(links.select("other", "node")))
+    links, remaining = counted(links.union(links.select("other", "node")))
     labels = links.selectExpr("node AS member", "node").distinct()
-    merges = None
     for pass_no in count():
-        if links.isEmpty():
+        if not remaining:
             break
         chosen = links.groupBy("node").agg(*exprs(f"{_merge_target(pass_no)} AS merged"))
-        merges = Lookup.computed(chosen, "node", no_larger_than=merges)
+        merges = Lookup.computed(chosen, "node")
         half_merged = merges.join(links, "other").selectExpr("other AS node", "merged AS other")
         merged = merges.join(half_merged, "other").selectExpr("merged AS node", "other")
-        links = scratch_table(merged.where("node <> other").distinct())
+        links, remaining = counted(merged.where("node <> other").distinct(), scratch_table)
         labels = merges.join(labels, "member", "left").selectExpr(
             "member", "coalesce(merged, node) AS node"
         )
@@ -103,7 +102,7 @@ def _advanced(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link with the ``route`` that its target offers, moved past that target if it may be."""
     targets = Lookup(nodes.withColumnRenamed("node", "target"), "target")
     wide = nodes.where(f"size(onward) > {_FEW_LINKS}").selectExpr("node", "true AS is_wide")
-    links = Lookup(wide, "node", no_larger_than=targets).join(links, "target", "left")
+    links = targets.derived(wide, "node").join(links, "target", "left")
     moves = f"size(onward) <= IF(is_wide, 1, {_FEW_LINKS})"
     ahead = f"IF({moves}, onward, array(struct(target, 0L AS steps)))"
     return (

@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from strandgate.runtime import block_rows, broadcast_bytes, materialize
+from strandgate.runtime import block_rows, broadcast_bytes, materialize, observed
 
 # At most this many keys are split, each into at most this many parts. Any other key holds
 # less than 1/HOT_KEYS of the rows and is joined as it is.
@@ -19,28 +19,38 @@ _ROW_OVERHEAD_BYTES = 32
 class Lookup:
     """A table with one or a few rows per key, ready to be joined to any number of rows per key.
 
-    The table is measured once. It is broadcast if it is within the session's limit, and
-    joined by a salted shuffle otherwise. It is read again for each join, so a table that is
-    costly to compute should come through ``Lookup.computed``.
+    The table is broadcast if its ``size`` is within the session's limit, and joined by a salted
+    shuffle otherwise. It is measured by a job of its own unless a bound on its size is given. It is
+    read again for each join, so a table that is costly to compute should come through
+    ``Lookup.computed``.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, no_larger_than: "Lookup | None" = None):
+    def __init__(self, table: DataFrame, *keys: str, size: int | None = None):
         self.table = table
         self.keys = list(keys)
-        self.is_small = (no_larger_than is not None and no_larger_than.is_small) or (
-            measured_bytes(table) <= broadcast_bytes(table.sparkSession)
-        )
+        self.size = measured_bytes(table) if size is None else size
+        self.is_small = self.size <= broadcast_bytes(table.sparkSession)
 
     @classmethod
     def computed(
-        cls, table: DataFrame, *keys: str, no_larger_than: "Lookup | None" = None
+        cls, table: DataFrame, *keys: str, store: Callable[[DataFrame], DataFrame] = materialize
     ) -> "Lookup":
-        """A lookup over a table that is computed only once."""
-        return cls(materialize(table), *keys, no_larger_than=no_larger_than)
+        """A lookup over a table that is computed, stored and measured in one job."""
+        stored, seen = observed(table, store, size=total_bytes(table))
+        return cls(stored, *keys, size=seen["size"])
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table is known to have no rows."""
+        return self.size == 0
+
+    def derived(self, table: DataFrame, *keys: str) -> "Lookup":
+        """A lookup over a table that is no larger than this one, measured only if that matters."""
+        return Lookup(table, *(keys or self.keys), size=self.size if self.is_small else None)
 
     def where(self, condition: str) -> "Lookup":
         """The part of the table that meets the condition."""
-        return Lookup(self.table.where(condition), *self.keys, no_larger_than=self)
+        return self.derived(self.table.where(condition))
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table. ``spread_by`` lists columns that tell a key's rows apart."""
@@ -49,15 +59,20 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, spread_by, how)
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table, counted from its values."""
+def total_bytes(table: DataFrame, of_rows: str = "true") -> str:
+    """An aggregate: the uncompressed size of a table or of some of its rows, by their values."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return f"nvl(sum(IF({of_rows}, {' + '.join(sizes)}, 0)), 0)"
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table, counted by a job of its own."""
+    return table.selectExpr(total_bytes(table)).first()[0]
 
 
 def salted_join(
