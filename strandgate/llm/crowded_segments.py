@@ -81,7 +81,7 @@ def _worthwhile(cuts: Lookup, members: DataFrame, keys: str) -> Lookup:
         .agg(*exprs("sum(share * share) AS share"))
         .where(f"share <= {_WORTHWHILE_SHARE}")
     )
-    return Lookup.computed(cuts.table.join(helped, BUCKET, "semi"), *BUCKET, no_larger_than=cuts)
+    return Lookup.computed(cuts.table.join(helped, BUCKET, "semi"), *BUCKET)
 
 
 def _keys(max_edits: int, probing: bool) -> str:

@@ -8,14 +8,17 @@ from strandgate.functions.sql import one_of
 from strandgate.llm import (
     bpe,
     decontamination,
+    lexical_search,
     licences,
     lines,
     main_text,
     neighbours,
+    periodic_runs,
     personal_data,
     quality,
     repeats,
     simhash,
+    vector_duplicates,
 )
 from strandgate.llm.vocabulary import Vocabulary
 from strandgate.sources.filesystem import Folder
@@ -157,3 +160,32 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(pages, main_text.fit_content_model(labelled)).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "confidence"
     )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and whether it stands for the group."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.95)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the strongest, and digests of the outcome."""
+    listed = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        periodic_runs.find_runs(docs.select("doc_id", "text"), min_rounds=4, min_words=6)
+        .selectExpr("*", f"{periodic_runs.STRONGEST_RUN} AS strongest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "strongest.*",
+            "1000 * strongest.length DIV strongest.period AS exponent_milli",
+            f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    items = read_table(spark, folder, "benchmark").selectExpr("item_id AS query_id", "text")
+    found = lexical_search.search(read_texts(spark, folder, "documents"), items, k=20)
+    return found.withColumnRenamed("query_id", "item_id")

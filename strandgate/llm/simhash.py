@@ -18,6 +18,7 @@ from strandgate.functions.sql import exprs
 from strandgate.llm import bk_trees
 from strandgate.llm.batches import annotate, flat_lists, lists_of, map_batches, owners_of
 from strandgate.llm.identity import KEY, NO_ID, keyed, restored
+from strandgate.llm.union_find import roots, unite
 from strandgate.runtime import block_rows, materialize
 from strandgate.scaling.graph import connected_components
 from strandgate.scaling.joins import Lookup
@@ -161,21 +162,6 @@ def _search_trees(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[li
         for start in range(0, len(probes), _PROBES_AT_ONCE):
             some = slice(start, start + _PROBES_AT_ONCE)
             ends = forest.within(radius, probes[some], trees[some])
-            _unite(root, *(np.searchsorted(known, end) for end in ends))
+            unite(root, *(np.searchsorted(known, end) for end in ends))
         joined = root != np.arange(len(known))
-        yield [known[joined], known[_roots(root, np.flatnonzero(joined))]]
-
-
-def _unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair, in a forest in which parents are smaller than children."""
-    while len(left):
-        left, right = _roots(parent, left), _roots(parent, right)
-        apart = left != right
-        left, right = left[apart], right[apart]
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-
-
-def _roots(parent: np.ndarray, members: np.ndarray) -> np.ndarray:
-    while not np.array_equal(above := parent[parent[members]], parent[members]):
-        parent[members] = above
-    return above
+        yield [known[joined], known[roots(root, np.flatnonzero(joined))]]

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import xxhash
 
 # Names that operators use for their results or while they work.
-CLASHING = "id digest row score quantile level first count lines leaks kept fingerprint".split()
+CLASHING = """id digest row doc score quantile level first count lines leaks kept fingerprint
+    n_words notices spans masked token_ids decoded confidence runs collapsed task term""".split()
 
 _SYLLABLES = "an er in on re th st ou ble tion ing ed ré eau ü ño".split()
 _COMMON_WORDS = "the of and to a in is it".split()
