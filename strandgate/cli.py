@@ -24,12 +24,20 @@ from strandgate.sources.folder import list_folder, single_file
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 from strandgate.streaming import arrivals, edits, landing, lines
+from strandgate.streaming.pending import Run, follow_catalog, followed_catalog
 
 _RESOURCE_READERS = {
     "chrom_sizes": resource_files.read_chrom_sizes,
     "assembly_report": resource_files.read_assembly_report,
     "genome_lines": resource_files.read_genome_lines,
 }
+_MERGED_ON_READ = {
+    "patched_catalog": lambda kept: patching.patched_catalog(kept).current(),
+    "edited_catalog": lambda kept: edits.edited_catalog(kept).current(),
+    "followed_catalog": lambda kept: followed_catalog(kept).current(),
+    "fastq_facts": lambda kept: lines.fastq_facts(kept).current(),
+    "copies": arrivals.registered_copies,
+}
 
 
 class Commands:
@@ -156,8 +164,7 @@ class Commands:
                     output,
                 )
             case "duplicates":
-                copies = arrivals.flag_repeated_content(arriving("stored_objects"), output)
-                Output(self.spark, f"{output.location}/copies").publish({"copies": copies})
+                arrivals.register_content(arriving("stored_objects"), output)
             case "arrivals":
                 arrivals.count_daily_arrivals(arriving("stored_objects"), output)
             case "catalog":
@@ -170,9 +177,26 @@ class Commands:
                     arriving("staged_lines"), inputs["staged_files"], inputs["chrom_sizes"], output
                 )
 
+    def follow(self) -> None:
+        """Merge the catalog's new edits, judge whatever is pending then, and write back."""
+        timed = [Run(run_at) for run_at in self.options.run_at]
+        follow_catalog(
+            self.inputs.stream("catalog_edits"),
+            timed or [Run(datetime.now(UTC), takes_all=True)],
+            self.inputs.with_all_columns("file_catalog"),
+            self.objects,
+            self.resources,
+            self.output,
+        )
+
+    def export(self) -> None:
+        """Publish, as one plain table, what another job keeps as changes in the input folder."""
+        name = self.options.table
+        self.output.publish({name: _MERGED_ON_READ[name](Output(self.spark, self.options.input))})
+
     def landing(self) -> None:
         """Judge the files that are new or changed in a folder since the job last ran."""
-        progress = Output(self.spark, self.options.progress or f"{self.output.location}/_progress")
+        progress = self.options.progress or f"{self.output.location}/_progress"
         landing.validate_landed(
             self.options.folder, self.inputs["file_catalog"], self.resources, progress, self.output
         )
@@ -267,9 +291,14 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=("validation", "duplicates", "arrivals", "catalog", "fastq", "intervals"))
     add("--files-per-batch", type=int)
 
+    add = command(Commands.follow, reads_uploads=True).add_argument
+    add("--run-at", type=_instant, nargs="+", default=[], help="ISO time of each run; else now")
+
+    command(Commands.export).add_argument("table", choices=list(_MERGED_ON_READ))
+
     add = command(Commands.landing).add_argument
     add("folder")
-    add("--progress", help="folder that records the files taken up; inside the output by default")
+    add("--progress", help="folder of the stream's checkpoint; inside the output by default")
 
     query = command(Commands.query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

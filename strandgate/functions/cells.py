@@ -13,13 +13,13 @@ FALSE_TEXTS = ("false", "False", "FALSE", "0")
 UNSIGNED_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 _SPACE = r"[ \t\r\n]*+"
-_JSON_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+JSON_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_JSON_SCALAR = f'(?:"{_JSON_STRING_BODY}"|{_JSON_NUMBER}|true|false|null)'
+JSON_SCALAR = f'(?:"{JSON_STRING_BODY}"|{_JSON_NUMBER}|true|false|null)'
 _FLAT_LIST = (
-    rf"{_SPACE}\[{_SPACE}(?:{_JSON_SCALAR}{_SPACE}(?:,{_SPACE}{_JSON_SCALAR}{_SPACE})*+)?\]{_SPACE}"
+    rf"{_SPACE}\[{_SPACE}(?:{JSON_SCALAR}{_SPACE}(?:,{_SPACE}{JSON_SCALAR}{_SPACE})*+)?\]{_SPACE}"
 )
-_LIST_TOKENS = rf"{_SPACE}\[(?:[ \t\r\n\[\]{{}},:]|{_JSON_SCALAR})*+"
+_LIST_TOKENS = rf"{_SPACE}\[(?:[ \t\r\n\[\]{{}},:]|{JSON_SCALAR})*+"
 
 STRING_MARK = "s"
 
@@ -103,6 +103,6 @@ def as_type(cell: str, type_name: str, item_type: str | None = None) -> str:
 
 def marked_items(json_list: str) -> str:
     """The items of a JSON list as texts; strings start with ``STRING_MARK``, unlike 1 or true."""
-    string = literal(f'"({_JSON_STRING_BODY})"')
+    string = literal(f'"({JSON_STRING_BODY})"')
     marked = f"""regexp_replace({json_list}, {string}, '"{STRING_MARK}$1"')"""
     return f"from_json({marked}, 'ARRAY<STRING>')"

@@ -6,21 +6,18 @@ from strandgate.functions.sql import exprs
 from strandgate.functions.text import without_cr
 from strandgate.operators import alignments
 from strandgate.operators.genome import Genome
-from strandgate.operators.integrity import named_objects
 from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup, union_all
-from strandgate.sources.cram import cram_parts
-from strandgate.sources.filesets import split_lines
 from strandgate.sources.objects import unpack_as
+from strandgate.sources.requested import likely_requested
 
 _SEVERAL_TARGETS = -2
 
 
 def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
     """Length and MD5 of the sequences in the targets' reference files, each file read once."""
-    files = named_objects(targets.selectExpr("reference_path AS object_path"), objects)
-    runs = unpack_as(files, "text").runs
-    lines = split_lines(runs.selectExpr("object_path AS assembly", "first_no", "text"))
+    files = likely_requested(objects, targets.selectExpr("reference_path AS object_path"))
+    lines = unpack_as(files, "text").whole_lines().withColumnRenamed("object_path", "assembly")
     genome = Genome.from_lines(lines.withColumn("line_text", *exprs(without_cr("line_text"))))
     sequences = genome.with_checksums().selectExpr(
         "assembly AS reference_path", "chrom", "sequence_length", "sequence_md5"
@@ -47,8 +44,8 @@ def _doubtful_targets(targets: DataFrame, slices: DataFrame, objects: DataFrame)
     )
 
 
-def check_containers(crams: DataFrame, objects: DataFrame) -> DataFrame:
-    """An outcome for each of ``crams``: objects with a file_id and their reference_path.
+def check_containers(parts: DataFrame, objects: DataFrame) -> DataFrame:
+    """An outcome per file, from ``cram_parts`` that have a file_id and its reference_path.
 
     'invalid', 'wrong reference' and 'not sorted' are proven faults and have a message; the last
     means that slices start out of order. 'reference unproven' means that the reference lacks a
@@ -56,7 +53,7 @@ def check_containers(crams: DataFrame, objects: DataFrame) -> DataFrame:
     Nothing here can prove that records are sorted, and ``declared_reads`` is only what the slice
     headers claim.
     """
-    parts = scratch_table(cram_parts(crams.selectExpr("*", "'cram' AS file_format")), "part")
+    parts = scratch_table(parts, "part")
     files, slices, targets = (parts.where(f"part = '{p}'") for p in ("file", "slice", "target"))
     order = alignments.check_files(files, slices.where(f"ref_id <> {_SEVERAL_TARGETS}"))
     findings = [

@@ -4,6 +4,8 @@ Edits are ordered by (edited_at, edit_id). Everything here is a maximum in that
 repeats and late arrivals cannot change a result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def etag_conflicts(entries: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+def merge_edits(
+    catalog: DataFrame, edits: DataFrame, fields: Sequence[str] = EDITABLE_FIELDS
+) -> DataFrame:
     """The catalog with the edits applied, the last writer winning per field.
 
     Unknown uuids are inserted and all other columns are kept. The result remembers in
@@ -38,7 +42,7 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     last_per_field = ", ".join(
         f"max(struct(edited_at, edit_id, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) "
         f"AS {name}"
-        for name in EDITABLE_FIELDS
+        for name in fields
     )
     incoming = edits.groupBy("uuid").agg(
         *exprs(f"struct({last_per_field}, max(edited_at) AS edited_at) AS incoming")
@@ -47,10 +51,10 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     if "applied_edits" in catalog.columns:
         later = ", ".join(
             f"greatest(applied_edits.{name}, incoming.{name}) AS {name}"
-            for name in (*EDITABLE_FIELDS, "edited_at")
+            for name in (*fields, "edited_at")
         )
         winners = f"struct({later})"
-    values = {name: F.expr(f"nvl(applied_edits.{name}.value, {name})") for name in EDITABLE_FIELDS}
+    values = {name: F.expr(f"nvl(applied_edits.{name}.value, {name})") for name in fields}
     return (
         catalog.join(incoming, "uuid", "full")
         .withColumn("applied_edits", F.expr(winners))

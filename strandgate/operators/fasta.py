@@ -10,6 +10,7 @@ from strandgate.runtime import materialize
 from strandgate.scaling.joins import union_all
 from strandgate.scaling.ordering import later_copies, running_totals
 from strandgate.sources.filesets import FileSet
+from strandgate.sources.long_lines import LINE, LongLines, whole_cells
 
 # The result codes of the check, with their error type and message.
 CODES = {
@@ -57,13 +58,14 @@ def errors(files: FileSet) -> DataFrame:
     line are kept from it.
     """
     only_letters = matches("line_text", r"[A-Za-z]*+\r?")
+    files = files.where(_IS_FASTA)
+    lines = files.lines().selectExpr(
+        *LINE, _SEQUENCE_ID, f"{_IS_HEADER} OR {only_letters} AS letters_ok"
+    )
+    if (pieces := files.pieces("'blanks' AS dialect")) is not None:
+        lines = union_all(lines, *_long_lines(pieces))
     notable = materialize(
-        files.where(_IS_FASTA)
-        .lines()
-        .selectExpr(
-            "file_id", "line_no", _SEQUENCE_ID, f"{_IS_HEADER} OR {only_letters} AS letters_ok"
-        )
-        .selectExpr("*", "IF(sequence_id IS NULL AND letters_ok, NULL, line_no) AS own_group")
+        lines.selectExpr("*", "IF(sequence_id IS NULL AND letters_ok, NULL, line_no) AS own_group")
         .groupBy("file_id", "own_group", "sequence_id", "letters_ok")
         .agg(*exprs("min(line_no) AS line_no"))
         .drop("own_group")
@@ -87,6 +89,17 @@ def errors(files: FileSet) -> DataFrame:
     )
 
 
+def _long_lines(pieces: DataFrame) -> list[DataFrame]:
+    """The identifiers of long headers, and whether other long lines hold only letters."""
+    names = whole_cells(LongLines(pieces.where("line_start = '>'")).fragments(1)).cells
+    identifier = "nvl(vast.identity, substring(cell, 2)) AS sequence_id"
+    only_letters = f"every({matches('text', '[A-Za-z]*+')}) AS letters_ok"
+    return [
+        names.selectExpr(*LINE, identifier, "true AS letters_ok"),
+        pieces.where("line_start <> '>'").groupBy(*LINE).agg(*exprs(only_letters)),
+    ]
+
+
 def check_files(files: FileSet, own_messages: Mapping[int, str] | None = None) -> DataFrame:
     """A verdict per FASTA file, with the code, line and message of its first error."""
     wording = {code: text for code, (_, text) in CODES.items()} | dict(own_messages or {})

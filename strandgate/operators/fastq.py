@@ -51,20 +51,27 @@ def records(files: FileSet) -> DataFrame:
 
 def measured_lines(files: FileSet) -> DataFrame:
     """Each line as its record and slot, whether it is sound by itself, and its length."""
+    files = files.where(_IS_FASTQ)
     bases = matches("line_text", rf"[{READ_ALPHABET}]++\r?")
-    return (
-        files.where(_IS_FASTQ)
-        .lines()
-        .selectExpr("file_id", _RECORD_NO, _SLOT, "line_text")
-        .selectExpr(
-            "file_id",
-            "record_no",
-            "slot",
-            f"""CASE slot WHEN 0 THEN startswith(line_text, '@') WHEN 1 THEN {bases}
-                WHEN 2 THEN startswith(line_text, '+') ELSE true END AS is_sound""",
-            f"IF(slot = 1, {line_length('line_text')}, NULL) AS read_length",
-            f"IF(slot = 3, {line_length('line_text')}, NULL) AS quality_length",
-        )
+    lines = _measured(files.lines(), "line_text", bases, line_length("line_text"))
+    if (pieces := files.pieces()) is None:
+        return lines
+    only_bases = f"every({matches('text', f'[{READ_ALPHABET}]*+')}) AS only_bases"
+    long = pieces.groupBy("file_id", "line_no", "line_start").agg(
+        *exprs(only_bases, "sum(length(text)) AS length")
+    )
+    return union_all(lines, _measured(long, "line_start", "only_bases", "length"))
+
+
+def _measured(lines: DataFrame, start: str, is_bases: str, length: str) -> DataFrame:
+    return lines.selectExpr("*", _RECORD_NO, _SLOT).selectExpr(
+        "file_id",
+        "record_no",
+        "slot",
+        f"""CASE slot WHEN 0 THEN startswith({start}, '@') WHEN 1 THEN {is_bases}
+            WHEN 2 THEN startswith({start}, '+') ELSE true END AS is_sound""",
+        f"IF(slot = 1, {length}, NULL) AS read_length",
+        f"IF(slot = 3, {length}, NULL) AS quality_length",
     )
 
 

@@ -1,25 +1,28 @@
 """Reference genomes as tables that can be joined by position.
 
 The sequences of an assembly are laid end to end and cut into chunks of equal length. Looking
-up a stretch of bases is then an equi-join on the chunk number, for a genome of any size.
+up a stretch of bases is then an equi-join on the chunk number, for a genome of any size. Stored
+chunks lie in buckets by that key and are sorted within them, so a lookup never shuffles the genome
+and reads only the ranges that it asks for.
 """
 
 import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs
+from strandgate.functions.sql import any_of, case, exprs, literal
 from strandgate.functions.text import ascii_upper, sequence_name
-from strandgate.runtime import concurrently, materialize
+from strandgate.runtime import block_rows, concurrently, materialize, observed
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.scaling.ordering import running_totals
 
 CHUNK_BASES = 512
+CHUNK_KEY = ("assembly", "chunk_no")
 
 
 def _cut_at_chunks(rows: DataFrame) -> DataFrame:
@@ -45,6 +48,18 @@ def _cut_at_chunks(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges(regions: Iterable[tuple[str, int]], region_chunks: int) -> str:
+    """Whether a chunk lies in one of the regions, with neighbouring ones as a single range."""
+    ranges = ["false"]
+    runs = groupby(enumerate(sorted(regions)), lambda each: (each[1][0], each[1][1] - each[0]))
+    for (assembly, _), run in runs:
+        numbers = [number for _, (_, number) in run]
+        first, end = numbers[0] * region_chunks, (numbers[-1] + 1) * region_chunks
+        is_within = f"chunk_no >= {first} AND chunk_no < {end}"
+        ranges.append(f"assembly = {literal(assembly)} AND {is_within}")
+    return any_of(ranges)
+
+
 def joined_in_order(order: str, text: str) -> str:
     """An aggregate that concatenates the pieces of one chunk or one allele."""
     return f"array_join(sort_array(collect_list(struct({order}, {text} AS text))).text, '')"
@@ -55,13 +70,15 @@ class Genome:
     """The prepared genomes of one or more assemblies.
 
     ``sequences`` has assembly, chrom, sequence_start (its offset in the assembly),
-    sequence_length, byte_offset and line_bases. ``chunks`` has assembly, chunk_no and the
-    upper-cased chunk. ``assembly_report`` has the other names of the sequences.
+    sequence_length, byte_offset and line_bases. Each table of ``chunks`` has assembly, chunk_no
+    and the upper-cased chunk. ``assembly_report`` has the other names of the sequences, and
+    ``stored_names`` the assemblies whose chunks are those of another.
     """
 
     sequences: DataFrame
-    chunks: DataFrame
+    chunks: Sequence[DataFrame]
     assembly_report: DataFrame | None = None
+    stored_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_lines(
@@ -100,14 +117,10 @@ class Genome:
             .groupBy("assembly", "chunk_no")
             .agg(*exprs(f"{joined_in_order('piece_offset', 'piece')} AS chunk"))
         )
-        prepared = concurrently(
+        sequences, chunks = concurrently(
             genome_lines.sparkSession, lambda: materialize(sequences), lambda: materialize(chunks)
         )
-        return cls(*prepared, assembly_report)
-
-    @cached_property
-    def _chunk_lookup(self) -> Lookup:
-        return Lookup(self.chunks, "assembly", "chunk_no")
+        return cls(sequences, [chunks], assembly_report)
 
     @cached_property
     def contigs(self) -> Lookup:
@@ -132,21 +145,30 @@ class Genome:
         resolved = names.groupBy("assembly", "chrom").agg(*exprs(best))
         return Lookup.computed(resolved.select("assembly", "chrom", "best.*"), "assembly", "chrom")
 
-    def prepare_lookups(self) -> None:
-        """Set up the contig and chunk lookups now, side by side, rather than on first use."""
-        concurrently(self.chunks.sparkSession, lambda: self.contigs, lambda: self._chunk_lookup)
-
     def lay_over(self, claims: DataFrame, spread_by: str) -> DataFrame:
         """Lay each claim's ``bases`` over its assembly at ``offset``, chunk by chunk.
 
         Gives a row per claim and piece_no, with the claimed ``piece``, the ``genome_piece``
         under it, and whether the claim ``is_cut`` into several pieces. A claim with a null
         offset gives one row with a null genome_piece.
+
+        Only the distinct sites meet the genome, so a position that many files claim weighs on no
+        bucket. The regions that they touch are few, since each is a block of chunks.
         """
-        pieces = self._chunk_lookup.join(_cut_at_chunks(claims), spread_by, "left")
-        return pieces.selectExpr(
-            "*", "substring(chunk, piece_offset + 1, length(piece)) AS genome_piece"
-        ).drop("chunk", "chunk_no", "piece_offset")
+        region_chunks = block_rows(claims.sparkSession)
+        renamed = {name: literal(stored) for name, stored in self.stored_names.items()}
+        stored = f"nvl({case('assembly', renamed)}, assembly)" if renamed else "assembly"
+        pieces, seen = observed(
+            _cut_at_chunks(claims).selectExpr("*", f"{stored} AS stored", "length(piece) AS span"),
+            regions=f"collect_set(nvl2(chunk_no, (stored, chunk_no DIV {region_chunks}), NULL))",
+        )
+        site = ("stored", "chunk_no", "piece_offset", "span")
+        sites = pieces.select(*site).distinct().selectExpr("*", "stored AS assembly")
+        is_near = _in_ranges(seen["regions"], region_chunks)
+        met = (sites.join(chunks.where(is_near), list(CHUNK_KEY)) for chunks in self.chunks)
+        bases = "substring(chunk, piece_offset + 1, span) AS genome_piece"
+        found = Lookup.computed(union_all(*met).selectExpr(*site, bases), *site)
+        return found.join(pieces, spread_by, "left").drop(*site)
 
     def with_checksums(self) -> DataFrame:
         """The sequences with the sequence_md5 of their upper-cased bases.
@@ -162,7 +184,7 @@ class Genome:
         digests = (
             self.sequences.where("sequence_length > 0")
             .selectExpr("*", f"explode({spanned}) AS chunk_no")
-            .join(self.chunks.hint("merge"), ["assembly", "chunk_no"])
+            .join(union_all(*self.chunks).hint("merge"), list(CHUNK_KEY))
             .selectExpr("assembly", "chrom", "chunk_no", f"binary({own_part}) AS part")
             .repartition("assembly", "chrom")
             .sortWithinPartitions("assembly", "chrom", "chunk_no")

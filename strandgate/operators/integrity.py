@@ -8,10 +8,9 @@ from strandgate import formats
 from strandgate.functions.sql import case, exprs, literal, one_of
 from strandgate.functions.text import or_none, storage_path
 from strandgate.operators.catalog import IS_LIVE, IS_PENDING
-from strandgate.runtime import materialize
 from strandgate.scaling.joins import Lookup, salted_join, union_all
 from strandgate.sources.objects import checksums
-from strandgate.sources.requested import requested_objects
+from strandgate.sources.requested import likely_requested
 
 MD5_ERROR = f"""IF(md5sum <=> calculated_md5sum, NULL, concat(
     'original md5sum ', {or_none('md5sum')},
@@ -101,21 +100,16 @@ def reconcile_storage(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def named_objects(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """The objects whose path some entry has, each once."""
-    return requested_objects(objects, materialize(entries.select("object_path").distinct()))
-
-
 def with_checksums(entries: DataFrame, objects: DataFrame) -> DataFrame:
     """The work items whose object is stored, with its computed size and checksums."""
-    computed = Lookup.computed(checksums(named_objects(entries, objects)), "object_path")
+    computed = Lookup.computed(checksums(likely_requested(objects, entries)), "object_path")
     return computed.join(entries.drop("content_md5sum", "file_size"), "uuid")
 
 
 def content_holders(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """The live catalog entries on record for any content_md5sum that ``entries`` have."""
     contents = entries.where("content_md5sum IS NOT NULL").select("content_md5sum").distinct()
-    return salted_join(_recorded(catalog), contents, ["content_md5sum"], "uuid")
+    return Lookup.computed(contents, "content_md5sum").join(_recorded(catalog), "uuid")
 
 
 def _recorded(catalog: DataFrame) -> DataFrame:
@@ -124,45 +118,40 @@ def _recorded(catalog: DataFrame) -> DataFrame:
     )
 
 
-def holder_names(entries: DataFrame, catalog: DataFrame) -> Lookup:
-    """The sorted accessions of the ``content_holders``, as one list of ``names`` per content."""
-    per_content = content_holders(entries, catalog).groupBy("content_md5sum")
+def holder_names(holders: DataFrame) -> Lookup:
+    """The sorted accessions of ``content_holders``, as one list of ``names`` per content."""
+    per_content = holders.groupBy("content_md5sum")
     names = per_content.agg(*exprs("sort_array(collect_list(accession)) AS names"))
     return Lookup.computed(names, "content_md5sum")
 
 
 def holder_counts(entries: DataFrame, catalog: DataFrame) -> Lookup:
-    """The number of ``holder_names`` per content, without gathering them."""
-    per_content = content_holders(entries, catalog).groupBy("content_md5sum")
-    counts = per_content.agg(*exprs("count(accession) AS holder_count"))
-    return Lookup.computed(counts, "content_md5sum")
+    """The number of ``content_holders`` per content. They are counted before any shuffle."""
+    counts = _recorded(catalog).groupBy("content_md5sum").agg(*exprs("count(*) AS holder_count"))
+    contents = entries.select("content_md5sum").distinct()
+    return Lookup.computed(counts.join(contents, "content_md5sum"), "content_md5sum")
 
 
 def with_counted_conflicts(entries: DataFrame, catalog: DataFrame, counts: Lookup) -> DataFrame:
-    """``with_content_conflicts`` from ``holder_counts``; the message only counts the rivals."""
-    own = _recorded(catalog).withColumnRenamed("accession", "own_name")
-    rival_count = "nvl(holder_count, 0) - nvl2(own_name, 1, 0) AS rival_count"
-    conflict = """IF(rival_count > 0, concat('content md5sum ', content_md5sum,
-        ' conflicts with content md5sum of ', rival_count, ' existing file(s)'), NULL)"""
-    return (
-        counts.join(entries.join(own, ["uuid", "content_md5sum"], "left"), "uuid", "left")
-        .selectExpr(*entries.columns, rival_count)
-        .selectExpr("*", f"{conflict} AS conflict")
-    )
+    """Add a ``conflict`` that counts the other live entries on record for the same content."""
+    rival_count = "nvl(holder_count, 0) - nvl2(own_name, 1, 0)"
+    conflict = f"""IF({rival_count} > 0, concat('content md5sum ', content_md5sum,
+        ' conflicts with content md5sum of ', {rival_count}, ' existing file(s)'), NULL)"""
+    counted = counts.join(_with_own_name(entries, catalog), "uuid", "left")
+    return counted.selectExpr(*entries.columns, f"{conflict} AS conflict")
 
 
 def with_content_conflicts(
-    entries: DataFrame, catalog: DataFrame, holders: Lookup | None = None
+    entries: DataFrame, catalog: DataFrame, holders: DataFrame | None = None
 ) -> DataFrame:
     """Add rival_count, the other live entries on record for the same content, and a message.
 
-    The message (``conflict``) names all rivals. Their list is built once per content, unless it is
-    given as ``holders``, and is attached in the last step, so no shuffle carries it per entry.
+    The message (``conflict``) names all rivals, who are among ``holders`` if those are given. Their
+    list is built once per content and attached last, so no shuffle carries it per entry.
     """
-    own = _recorded(catalog).withColumnRenamed("accession", "own_name")
     return (
-        (holders or holder_names(entries, catalog))
-        .join(entries.join(own, ["uuid", "content_md5sum"], "left"), "uuid", "left")
+        holder_names(holders or content_holders(entries, catalog))
+        .join(_with_own_name(entries, catalog), "uuid", "left")
         .selectExpr("*", "nvl2(own_name, array_remove(names, own_name), names) AS rivals")
         .selectExpr(
             *entries.columns,
@@ -174,6 +163,12 @@ def with_content_conflicts(
     )
 
 
+def _with_own_name(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``own_name`` of each entry that is itself on record for its content."""
+    own = _recorded(catalog).withColumnRenamed("accession", "own_name")
+    return entries.join(own, ["uuid", "content_md5sum"], "left")
+
+
 def integrity_errors(entries: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per work item and failed check of ``error_messages``."""
     pairs = ", ".join(f"'{key}', {message}" for key, message in error_messages().items())

@@ -13,8 +13,11 @@ from strandgate.formats import IntervalLayout
 from strandgate.functions.cells import as_uint, is_number
 from strandgate.functions.sql import any_of, array_of, exprs, literal, once, one_of
 from strandgate.functions.text import or_none, without_cr
-from strandgate.scaling.joins import Lookup
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import FileSet
+from strandgate.sources.long_lines import LINE, LongLines
+
+Sizes = DataFrame | Lookup
 
 FIELD_ERRORS = ("uint", "order", "score", "strand", "number")
 BOUNDS_ERRORS = ("unknown_chrom", "beyond_end")
@@ -35,9 +38,12 @@ _STANDARD_RULES = (
     (10, "uint"),
 )
 
+# How much of a line in pieces a message shows.
+_SHOWN_CHARACTERS = 200
+
 _CELL = "get(cells, rule.field_number - 1)"
 _REASON = f"""CASE rule.error_type
-    WHEN 'field_count' THEN concat(size(cells), ' fields do not fit the layout')
+    WHEN 'field_count' THEN concat(cell_count, ' fields do not fit the layout')
     WHEN 'unknown_chrom' THEN concat('chrom ', chrom, ' not found')
     WHEN 'beyond_end' THEN concat('bed->chromEnd[', chrom_end, '] > chromSize[', chrom_size, ']')
     WHEN 'order' THEN concat('end ', chrom_end, ' does not exceed start ', chrom_start)
@@ -104,29 +110,53 @@ def _layout_struct(layout: IntervalLayout, rules: list[tuple[int, str]]) -> str:
         'rules', {sum(1 << rules.index(rule) for rule in _rules_of(layout))}L)"""
 
 
-def _split(files: FileSet, accepted: Accepted = _STANDARD) -> DataFrame:
-    """The data lines of the files with an allowed layout, whatever their assembly."""
+def _declared_layout(accepted: Accepted) -> str:
     layouts = " ".join(
         f"WHEN {_is_pair(*pair)} THEN {_layout_struct(layout, accepted.rules)}"
         for pair, layout in accepted.layouts.items()
     )
+    return f"CASE {layouts} END AS layout"
+
+
+def _split(files: FileSet, accepted: Accepted = _STANDARD) -> DataFrame:
+    """The data lines of the files with an allowed layout, whatever their assembly."""
     cells = r"""IF(layout.tabs_only, split(text, '\t'),
         array_remove(split(replace(text, ' ', '\t'), '\t'), ''))"""
-    return (
-        files.where(accepted.has_layout)
-        .lines("assembly", f"CASE {layouts} END AS layout")
+    files, per_file = files.where(accepted.has_layout), ("assembly", _declared_layout(accepted))
+    lines = (
+        files.lines(*per_file)
         .selectExpr("*", f"{once(without_cr('line_text'))} AS text")
         .where(r"NOT startswith(text, '#') AND trim(LEADING ' \t' FROM text) <> ''")
         .selectExpr("*", f"{once(cells)} AS cells")
-        .selectExpr(
-            "*",
-            """size(cells) = layout.fields
-                OR (layout.open_ended AND size(cells) > layout.fields) AS count_ok""",
-            "get(cells, 0) AS chrom",
-            f"{as_uint('get(cells, 1)')} AS chrom_start",
-            f"{as_uint('get(cells, 2)')} AS chrom_end",
+        .selectExpr("*", "size(cells) AS cell_count")
+    )
+    if (pieces := files.pieces(*per_file)) is not None:
+        lines = union_all(lines, _long_lines(pieces, max(accepted.rules)[0]))
+    return _with_coordinates(lines)
+
+
+def _with_coordinates(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "*",
+        """cell_count = layout.fields
+            OR (layout.open_ended AND cell_count > layout.fields) AS count_ok""",
+        "get(cells, 0) AS chrom",
+        f"{as_uint('get(cells, 1)')} AS chrom_start",
+        f"{as_uint('get(cells, 2)')} AS chrom_end",
+    )
+
+
+def _long_lines(pieces: DataFrame, ruled_fields: int) -> DataFrame:
+    """Long data lines with only those cells that a rule may read, and their start as line_text."""
+    dialect = "IF(layout.tabs_only, 'tabs', 'blanks') AS dialect"
+    pieces = pieces.where("line_start <> '#'").selectExpr("*", dialect)
+    filled = pieces.groupBy(*LINE, "assembly", "layout").agg(
+        *exprs(
+            r"any(trim(LEADING ' \t' FROM text) <> '') AS is_filled",
+            f"concat(min_by(left(text, {_SHOWN_CHARACTERS}), chars_before), '…') AS line_text",
         )
     )
+    return filled.where("is_filled").join(LongLines(pieces).heads(ruled_fields), list(LINE))
 
 
 def rows(files: FileSet) -> DataFrame:
@@ -135,16 +165,38 @@ def rows(files: FileSet) -> DataFrame:
     return split.select("file_id", "line_no", "cells", "count_ok")
 
 
+def sizes_by_chrom(chrom_sizes: Sizes) -> Lookup:
+    """Chromosome sizes as a lookup, which several checks may share."""
+    is_ready = isinstance(chrom_sizes, Lookup)
+    return chrom_sizes if is_ready else Lookup(chrom_sizes, "assembly", "chrom")
+
+
 def judged_rows(
     files: FileSet,
-    chrom_sizes: DataFrame | None,
+    chrom_sizes: Sizes | None,
     error_types: Collection[str] = ALL_ERRORS,
     accepted: Accepted = _STANDARD,
 ) -> DataFrame:
     """Each data line with its ``faults``: the broken rules, by field and then by type."""
     split = _split(files.where(accepted.has_assembly), accepted)
+    return _judged(split, chrom_sizes, error_types, accepted)
+
+
+def errors_of_cells(rows: DataFrame, chrom_sizes: Sizes, accepted: Accepted) -> DataFrame:
+    """``errors`` with their chrom, for rows that come as ``cells`` with their file's arguments."""
+    laid_out = rows.selectExpr("*", _declared_layout(accepted), "size(cells) AS cell_count")
+    judged = _judged(_with_coordinates(laid_out), chrom_sizes, ALL_ERRORS, accepted)
+    return _each_fault(judged, "chrom")
+
+
+def _judged(
+    split: DataFrame,
+    chrom_sizes: Sizes | None,
+    error_types: Collection[str],
+    accepted: Accepted,
+) -> DataFrame:
     if chrom_sizes is not None:
-        split = Lookup(chrom_sizes, "assembly", "chrom").join(split, "file_id, line_no", "left")
+        split = sizes_by_chrom(chrom_sizes).join(split, "file_id, line_no", "left")
     if "field_count" not in error_types:
         split = split.where("count_ok")
     broken = " | ".join(
@@ -182,7 +234,7 @@ def errors(files: FileSet, chrom_sizes: DataFrame) -> DataFrame:
     return _each_fault(judged_rows(files, chrom_sizes))
 
 
-def bad_lines(files: FileSet, chrom_sizes: DataFrame, accepted: Accepted = _STANDARD) -> DataFrame:
+def bad_lines(files: FileSet, chrom_sizes: Sizes, accepted: Accepted = _STANDARD) -> DataFrame:
     """One row per faulty line, with its first fault and the reason in words."""
     return (
         judged_rows(files, chrom_sizes, accepted=accepted)
@@ -193,7 +245,7 @@ def bad_lines(files: FileSet, chrom_sizes: DataFrame, accepted: Accepted = _STAN
 
 
 def check_files(
-    files: FileSet, chrom_sizes: DataFrame, accepted: Accepted = _STANDARD
+    files: FileSet, chrom_sizes: Sizes, accepted: Accepted = _STANDARD
 ) -> DataFrame:
     """A verdict per interval file: a fault of its arguments, or else that of its first bad line."""
     files = files.where(one_of("file_format", formats.INTERVAL_FORMATS))

@@ -16,9 +16,10 @@ def read_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
     'required', and every other rule that needs the field passes.
     """
     documents = specs.documents.where(f"version = '{REQUIRED_VERSION}' AND misfit IS NULL")
-    listed = documents.selectExpr("file_id", "posexplode(modalities) AS (index, modality)")
-    listed = listed.selectExpr("*", "index + 1 AS number", "'modality' AS kind")
-    reads = specs.reads.join(documents, "file_id", "semi").selectExpr("*", "int(path) AS number")
+    listed, reads = (
+        items.join(documents, "file_id", "semi").selectExpr("*", "try_cast(path AS INT) AS number")
+        for items in (specs.modalities, specs.reads)
+    )
     tops = specs.regions.where("NOT contains(path, '.')")
     tops = tops.selectExpr("file_id", "path AS top", "id AS modality")
     primers = specs.regions.selectExpr(
@@ -26,10 +27,10 @@ def read_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
     ).join(tops, ["file_id", "top"])
     of_modality = reads.where("modality IS NOT NULL")
     files = reads.selectExpr("file_id", "path", "kind", "number", "explode(filenames) AS filename")
-    first_reads = reads.where("number = 1").selectExpr("file_id", "size(filenames) AS expected")
+    first_reads = reads.where("number = 1").selectExpr("file_id", "file_count AS expected")
 
     broken = {
-        "no_modalities": documents.where("nvl(array_size(modalities), 0) = 0").selectExpr(
+        "no_modalities": documents.where("nvl(modality_count, 0) = 0").selectExpr(
             "file_id", "'document' AS kind", "NULL AS number"
         ),
         "duplicate_modality": _repeating(listed, "modality"),
@@ -44,7 +45,7 @@ def read_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
             primers, ["file_id", "modality", "primer_id"], "anti"
         ),
         "read_file": absent_files(files, "filename", known_paths).drop("filename").distinct(),
-        "file_count": reads.join(first_reads, "file_id").where("size(filenames) <> expected"),
+        "file_count": reads.join(first_reads, "file_id").where("file_count <> expected"),
     }
     place = ("file_id", "concat_ws(' ', kind, string(number)) AS place")
     named = (rows.selectExpr(*place, f"'{name}' AS rule_name") for name, rows in broken.items())

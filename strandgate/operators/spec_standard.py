@@ -78,7 +78,7 @@ def _repeats(rows: DataFrame, rule_name: str, what: str, value: str) -> DataFram
 def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
     readable = specs.documents.where("problem IS NULL")
     tops = specs.regions.selectExpr("file_id", "path", "id AS modality").where(_IS_TOP_LEVEL)
-    with_list = tops.join(readable.where("modalities IS NOT NULL").select("file_id"), "file_id")
+    with_list = tops.join(readable.where("modality_count IS NOT NULL").select("file_id"), "file_id")
     whole = "string(NULL)"
     return [
         _findings(specs.documents.where("problem IS NOT NULL"), "readable", "problem", whole),
@@ -90,7 +90,7 @@ def _document_findings(specs: Specs, listed: DataFrame) -> list[DataFrame]:
         ),
         _findings(readable.where("misfit IS NOT NULL"), "well_typed", "misfit", whole),
         _findings(
-            readable.where("modalities IS NULL AND misfit IS NULL"),
+            readable.where("modality_count IS NULL AND misfit IS NULL"),
             "modalities_given",
             "'no modalities are listed'",
             whole,
@@ -145,7 +145,7 @@ def _region_findings(specs: Specs) -> list[DataFrame]:
         _broken(regions, "region", _REGION_RULES),
         _findings(differing, "joined_sequence", message),
         _repeats(specs.regions, "unique_region_ids", "region_id", "id"),
-        length_errors(specs),
+        length_errors(specs.regions),
     ]
 
 
@@ -175,12 +175,12 @@ def check_documents(specs: Specs, known_paths: DataFrame) -> DataFrame:
 
     ``path`` is that of the region or read concerned, and null for the document as a whole.
     """
-    listed = specs.documents.selectExpr("file_id", "explode(modalities) AS modality")
+    listed = specs.modalities.select("file_id", "modality")
     return union_all(
         *_document_findings(specs, listed),
         *_region_findings(specs),
         *_read_findings(specs, listed),
-        onlist_errors(specs, known_paths),
+        onlist_errors(specs.regions, known_paths),
     ).selectExpr(
         "file_id",
         "rule_name",

@@ -1,14 +1,16 @@
 """Sequencing-spec documents: their version, region lengths and barcode lists."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from strandgate import formats
 from strandgate.functions.sql import case, exprs
 from strandgate.functions.text import base_name, or_none
-from strandgate.runtime import materialize
-from strandgate.scaling.joins import salted_join, union_all
+from strandgate.runtime import largest_value_bytes, materialize, observed
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import FileSet, RoutedFiles
-from strandgate.sources.spec_documents import read_specs
+from strandgate.sources.spec_documents import COUNTLESS, read_specs, with_aliases_expanded
 
 REQUIRED_VERSION = "0.3.0"
 WRONG_VERSION = "The seqspec file version is "
@@ -18,29 +20,66 @@ _REPORTED_AS = {
     "sequence_length": "array('check_sequence_lengths', 'region')",
     "onlist_exists": "array('check_onlist_files_exist', 'onlist')",
 }
+# A list of errors is one of several values of its row, and grows by quoting on its way into JSON.
+_ERROR_BYTES = "4 * (octet_length(message) + 100)"
 
 
 class Specs:
-    """The spec documents among a set of files, parsed once."""
+    """The spec documents among a set of files, parsed once.
+
+    ``written`` has each region once, with the ``times`` that it stands in its document. That is
+    enough for a verdict. ``regions``, ``reads`` and ``modalities`` have a row for each place, whose
+    ``path`` holds the 1-based list positions from the top, joined by dots.
+    """
 
     def __init__(self, files: FileSet):
         files = files.where(f"content_type = '{formats.SPEC_CONTENT_TYPE}'")
-        lines = files.lines("nvl(validate_onlist_files, true) AS validate_onlist_files")
-        rows = materialize(read_specs(lines))
-        self.regions = rows.where("kind = 'region'")
-        self.reads = rows.where("kind = 'read'")
+        switch = "nvl(validate_onlist_files, true) AS validate_onlist_files"
+        texts = files.lines(switch).selectExpr(
+            "*", "line_text AS written", "0L AS chars_before", "true AS is_last"
+        )
+        if (pieces := files.pieces(switch)) is not None:
+            texts = union_all(texts, pieces)
+        texts = texts.selectExpr(
+            "file_id",
+            "validate_onlist_files",
+            "struct(line_no, chars_before) AS position",
+            r"IF(is_last, concat(written, '\n'), written) AS text",
+        )
+        self._rows, self._has = observed(read_specs(texts), aliases="any(kind = 'alias')")
+        self.written = self._rows.where("kind = 'region'")
         self.documents = (
             files.files.select("file_id")
-            .join(rows.where("kind = 'document'"), "file_id", "left")
+            .join(self._rows.where("kind = 'document'"), "file_id", "left")
             .selectExpr(
                 "file_id",
                 "nvl2(kind, problem, 'the document is empty') AS problem",
-                "misfit",
-                "version",
-                "modalities",
+                *("misfit", "version", "modality_count", "region_count"),
             )
         )
 
+    @property
+    def regions(self) -> DataFrame:
+        """The regions at any depth."""
+        return self._placed.where("kind = 'region'")
+
+    @property
+    def reads(self) -> DataFrame:
+        """The sequencing reads, each with its distinct filenames and its file_count."""
+        return self._placed.where("kind = 'read'")
+
+    @property
+    def modalities(self) -> DataFrame:
+        """The items of each list of modalities."""
+        return self._placed.where("kind = 'modality'").select("file_id", "kind", "path", "modality")
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        rows = self._rows
+        if self._has["aliases"]:
+            rows = materialize(with_aliases_expanded(rows))
+        return rows.withColumn("path", *exprs("substring(path, 2)"))
+
     @classmethod
     def of_documents(cls, documents: DataFrame) -> "Specs":
         """Specs that come whole, as document_id, validate_onlist_files and document_text."""
@@ -55,8 +94,9 @@ class Specs:
 
 
 def regions(specs: Specs) -> DataFrame:
-    """One row per region of each readable document, at any depth."""
-    return specs.regions.selectExpr(
+    """One row per region, at any depth, of each document that is not ``set_aside``."""
+    countless = Lookup.computed(_countless(specs).select("file_id"), "file_id")
+    return countless.join(specs.regions, "path", "anti").selectExpr(
         "file_id",
         "path AS region_path",
         "id AS region_id",
@@ -72,15 +112,23 @@ def unreadable(specs: Specs) -> DataFrame:
     return specs.documents.where("problem IS NOT NULL").selectExpr("file_id", "problem AS reason")
 
 
-def length_errors(specs: Specs) -> DataFrame:
+def set_aside(specs: Specs) -> DataFrame:
+    """The ``unreadable`` documents, and those with more regions than a table can count."""
+    reason = "concat('its aliases stand for ', region_count, ' regions, which no table can hold')"
+    return union_all(unreadable(specs), _countless(specs).selectExpr("file_id", f"{reason} reason"))
+
+
+def _countless(specs: Specs) -> DataFrame:
+    return specs.documents.where(f"region_count >= {COUNTLESS}")
+
+
+def length_errors(regions: DataFrame) -> DataFrame:
     """The regions whose sequence is shorter than min_len or longer than max_len."""
-    return specs.regions.where(
+    return regions.where(
         "min_len IS NOT NULL AND max_len IS NOT NULL "
         "AND length(sequence) NOT BETWEEN min_len AND max_len"
     ).selectExpr(
-        "file_id",
-        "'sequence_length' AS rule_name",
-        "path",
+        *("file_id", "'sequence_length' AS rule_name", "path", "times"),
         f"""concat("'", {or_none('id')}, "' sequence '", sequence, "' has length ",
             length(sequence), ', expected range (', min_len, ', ', max_len, ')') AS message""",
     )
@@ -88,17 +136,17 @@ def length_errors(specs: Specs) -> DataFrame:
 
 def absent_files(rows: DataFrame, filename: str, known_paths: DataFrame) -> DataFrame:
     """The rows whose column ``filename`` is not the name of any file in ``known_paths``."""
-    known = known_paths.toDF("path").selectExpr(f"{base_name('path')} AS {filename}")
-    return salted_join(rows, known.distinct(), [filename], "file_id, path", "anti")
+    known = known_paths.toDF("path").selectExpr(f"{base_name('path')} AS {filename}", "1 AS side")
+    sides = known.union(rows.selectExpr(filename, "2")).groupBy(filename)
+    present = sides.agg(*exprs("bit_or(side) AS sides")).where("sides = 3").select(filename)
+    return Lookup.computed(present, filename).join(rows, "file_id, path", "anti")
 
 
-def onlist_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
+def onlist_errors(regions: DataFrame, known_paths: DataFrame) -> DataFrame:
     """The regions whose barcode list is not the name of any file in ``known_paths``."""
-    wanted = specs.regions.where("validate_onlist_files AND onlist_filename IS NOT NULL")
+    wanted = regions.where("validate_onlist_files AND onlist_filename IS NOT NULL")
     return absent_files(wanted, "onlist_filename", known_paths).selectExpr(
-        "file_id",
-        "'onlist_exists' AS rule_name",
-        "path",
+        *("file_id", "'onlist_exists' AS rule_name", "path", "times"),
         "concat(onlist_filename, ' does not exist') AS message",
     )
 
@@ -106,15 +154,27 @@ def onlist_errors(specs: Specs, known_paths: DataFrame) -> DataFrame:
 def check_files(specs: Specs, known_paths: DataFrame) -> DataFrame:
     """An outcome per document, its rule errors as ``messages``, and a ``detail`` if it fails.
 
-    The detail of rule errors is a JSON list of error_type, error_message and error_object.
+    The detail of rule errors is a JSON list of error_type, error_message and error_object. An
+    error is listed as often as aliases repeat its region. If no value could hold that list, each
+    is listed once, and its message ends with the number of times.
     """
     names = case("error.rule_name", _REPORTED_AS)
     reported = f"""struct({names}[0] AS error_type, error.message AS error_message,
         {names}[1] AS error_object)"""
+    counted = "IF(e.times > 1, concat(e.message, ' (', e.times, ' times)'), e.message) AS message"
+    listed = f"""flatten(transform(broken, e -> IF(
+        bytes <= {largest_value_bytes(known_paths.sparkSession)}, array_repeat(e, int(e.times)),
+        array(struct({counted}, e.rule_name AS rule_name, e.times AS times)))))"""
     found = (
-        union_all(length_errors(specs), onlist_errors(specs, known_paths))
+        union_all(length_errors(specs.written), onlist_errors(specs.written, known_paths))
         .groupBy("file_id")
-        .agg(*exprs("sort_array(collect_list(struct(message, rule_name))) AS broken"))
+        .agg(
+            *exprs(
+                "sort_array(collect_list(struct(message, rule_name, times))) AS broken",
+                f"sum(times * {_ERROR_BYTES}) AS bytes",
+            )
+        )
+        .selectExpr("file_id", f"{listed} AS broken")
     )
     return (
         specs.documents.join(found, "file_id", "left")

@@ -14,6 +14,7 @@ from strandgate.functions.sql import any_of, array_of, case, literal, once, one_
 from strandgate.operators.tabular.tables import Tables, cells_at
 from strandgate.runtime import materialize
 from strandgate.scaling.ordering import later_copies
+from strandgate.sources.vast_values import VAST
 
 CELL_KEY = ("file_id", "row_number", "field_number")
 
@@ -24,14 +25,16 @@ def _is_beyond(bound: str, operator: str) -> str:
         WHEN 'number' THEN try_cast(cell AS DOUBLE) {operator} field.{bound} END"""
 
 
-_LENGTH = "IF(field.type = 'array', json_array_length(cell), length(cell))"
+# Where a cell is a stand-in, ``vast`` has its true measures, and no pattern can be shown to match.
+_LENGTH = """IF(field.type = 'array',
+    nvl(vast.items, json_array_length(cell)), nvl(vast.length, length(cell)))"""
 _VALUE_CONSTRAINTS = {
     "enum": "NOT array_contains(field.enum, cell)",
     "minimum": _is_beyond("minimum", "<"),
     "maximum": _is_beyond("maximum", ">"),
     "minLength": f"field.min_length > {_LENGTH}",
     "maxLength": f"field.max_length < {_LENGTH}",
-    "pattern": "regexp_instr(cell, field.pattern) = 0",
+    "pattern": "nvl2(vast, field.pattern IS NOT NULL, regexp_instr(cell, field.pattern) = 0)",
 }
 # For each constraint, when it is broken and the note that says so.
 CONSTRAINTS = {
@@ -64,7 +67,12 @@ def labelled_index(name: str) -> str:
 def judge_cells(
     rows: DataFrame, last: str = "least(size(fields), width, size(cells))"
 ) -> DataFrame:
-    """The positions of each row up to ``last``, by default the checked ones, with their ``state``.
+    """The positions of each row up to ``last``, by default the checked ones, ``with_state``."""
+    return with_state(cells_at(rows, "1", last)).selectExpr("*", f"CAST(NULL AS {VAST}) AS vast")
+
+
+def with_state(cells: DataFrame) -> DataFrame:
+    """Add the ``state`` of each cell.
 
     A cell is checked if its position has both a label and a declared field; it is then
     'missing', 'fit' or 'misfit'. A value under a label beyond the declared fields is 'surplus'.
@@ -76,7 +84,7 @@ def judge_cells(
         WHEN {fits_type('cell', 'field.type')} THEN 'fit'
         ELSE 'misfit'
     END"""
-    return cells_at(rows, "1", last).selectExpr("*", f"{once(state)} AS state")
+    return cells.selectExpr("*", f"{once(state)} AS state")
 
 
 def with_targeting(rows: DataFrame) -> DataFrame:
@@ -115,13 +123,17 @@ def constraint_errors(tables: Tables) -> DataFrame:
 
 
 def bad_items(lists: DataFrame) -> DataFrame:
-    """Add item_number and rule_name for each item of a list ``cell`` that breaks its ``items``."""
+    """Add item_number and rule_name for each item of a list ``cell`` that breaks its ``items``.
+
+    A list that is part of a longer one comes with its ``items_before``.
+    """
+    before = "nvl(items_before, 0)" if "items_before" in lists.columns else "0"
     is_string = f"startswith(item, '{STRING_MARK}')"
     return (
         lists.selectExpr("*", f"posexplode({marked_items('cell')}) AS (index, item)")
         .selectExpr(
             *lists.columns,
-            "index + 1 AS item_number",
+            f"{before} + index + 1 AS item_number",
             f"""CASE
                 WHEN CASE items.type WHEN 'string' THEN {is_string}
                     WHEN 'integer' THEN {is_integer('item')} ELSE true END IS NOT TRUE THEN 'type'

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.functions.cells import fits_type, is_integer, marked_items
-from strandgate.functions.sql import once
+from strandgate.functions.sql import array_of, once
 from strandgate.operators.tabular.cell_rules import labelled_index
 from strandgate.operators.tabular.tables import Tables
 
@@ -64,9 +64,20 @@ MPRA_DESIGN_RULES = (
 )
 
 
+def fields_read(rules: Sequence[RowRule]) -> list[str]:
+    """The fields that any of the rules reads."""
+    return list(dict.fromkeys(name for rule in rules for name in rule.reads))
+
+
 def row_rule_errors(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
     """One row per table row and broken rule, from one pass for all rules."""
-    names = list(dict.fromkeys(name for rule in rules for name in rule.reads))
+    rows = tables.rows(skip="fields IS NULL")
+    return broken_rules(rows.selectExpr("*", f"{array_of([])} AS unheld"), rules)
+
+
+def broken_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """``row_rule_errors`` of rows. A rule is broken too where it reads an ``unheld`` field."""
+    names = fields_read(rules)
     cell = "get(cells, index)"
     usable = f"""transform(array({', '.join(map(labelled_index, names))}), index ->
         IF(NOT array_contains(missing_values, {cell})
@@ -74,18 +85,20 @@ def row_rule_errors(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
     outcomes = [
         F.when(
             (F.col("_row.schema_name") == rule.schema_name)
-            & (F.expr(rule.is_broken) if isinstance(rule.is_broken, str) else rule.is_broken),
+            & (
+                (F.expr(rule.is_broken) if isinstance(rule.is_broken, str) else rule.is_broken)
+                | F.expr(f"arrays_overlap(_row.unheld, {array_of(rule.reads)})")
+            ),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.field_name).alias("field_name")),
         )
         for rule in rules
     ]
     return (
-        tables.rows(skip="fields IS NULL")
-        .where(F.col("schema_name").isin([rule.schema_name for rule in rules]))
+        rows.where(F.col("schema_name").isin([rule.schema_name for rule in rules]))
         .selectExpr("*", f"{once(f'IF(is_blank, NULL, {usable})')} AS usable")
         .where("usable IS NOT NULL")
         .selectExpr(
-            "struct(file_id, row_number, schema_name, error_limit, field_names) AS _row",
+            "struct(file_id, row_number, schema_name, error_limit, field_names, unheld) AS _row",
             *(f"usable[{index}]" for index in range(len(names))),
         )
         .toDF("_row", *names)

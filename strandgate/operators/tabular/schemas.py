@@ -1,6 +1,8 @@
 """Schema descriptors, turned into rows that can be joined to tables."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 
 from strandgate.scaling.joins import Lookup
 
@@ -11,6 +13,23 @@ _DESCRIPTOR = f"""STRUCT<
     fields: ARRAY<STRUCT<name: STRING, type: STRING, constraints: {_CONSTRAINTS},
         arrayItem: STRUCT<type: STRING, constraints: {_CONSTRAINTS}>>>,
     missingValues: ARRAY<STRING>>"""
+# The rows of any further schemas are all judged cell by cell.
+_MOST_ROW_PATTERNS = 16
+
+
+class Schemas(NamedTuple):
+    """The ``schema_lookup``, and its first rows, from which patterns for clean rows are made."""
+
+    lookup: Lookup | None = None
+    first: tuple[Row, ...] = ()
+
+    @classmethod
+    def of(cls, table_schemas: "DataFrame | Schemas | None") -> "Schemas":
+        """The descriptors of a table, unless they are parsed already."""
+        if not isinstance(table_schemas, DataFrame):
+            return table_schemas or cls()
+        lookup = schema_lookup(table_schemas)
+        return cls(lookup, tuple(lookup.table.coalesce(1).take(_MOST_ROW_PATTERNS)))
 
 
 def _whole(bound: str, inward: str = "ceil") -> str:

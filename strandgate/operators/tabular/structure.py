@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from strandgate.functions.sql import exprs
 from strandgate.operators.tabular.tables import HAS_EVEN_SHAPE, Tables, cells_at
-from strandgate.scaling.joins import union_all
+from strandgate.scaling.joins import Lookup, union_all
 
 # The shape error at a position of a row, null if there is none.
 SHAPE_ERROR = """CASE
@@ -45,24 +46,32 @@ def _labels(tables: Tables) -> DataFrame:
 
 def label_errors(tables: Tables) -> DataFrame:
     """One row per header position whose label is missing, blank, repeated or not as declared."""
-    return (
-        _labels(tables)
-        .selectExpr(
-            "file_id",
-            "field_number",
-            """CASE
-                WHEN label IS NULL THEN 'missing-label'
-                WHEN label = '' THEN 'blank-label'
-                WHEN field_number > min(field_number) OVER (PARTITION BY file_id, label)
-                    THEN 'duplicate-label'
-                WHEN label <> field_name THEN 'incorrect-label'
-            END AS error_type""",
-            "label",
-            "field_name",
-            "error_limit",
-        )
-        .where("error_type IS NOT NULL")
-    )
+    first = "min(field_number) OVER (PARTITION BY file_id, label) AS first_position"
+    return _faulty_labels(_labels(tables).selectExpr("*", first))
+
+
+def long_label_errors(labels: DataFrame, allow_extra_columns: bool) -> DataFrame:
+    """``label_errors`` and any ``extra_labels`` among labels of which billions may be equal."""
+    first = labels.groupBy("file_id", "label").agg(*exprs("min(field_number) AS first_position"))
+    placed = Lookup.computed(first, "file_id", "label").join(labels, "field_number", "left")
+    errors = union_all(_faulty_labels(placed), *[_undeclared(labels)] * (not allow_extra_columns))
+    return errors.withColumn("label", *exprs(r"replace(label, '\n')"))
+
+
+def _faulty_labels(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr(
+        "file_id",
+        "field_number",
+        """CASE
+            WHEN label IS NULL THEN 'missing-label'
+            WHEN label = '' THEN 'blank-label'
+            WHEN field_number > first_position THEN 'duplicate-label'
+            WHEN label <> field_name THEN 'incorrect-label'
+        END AS error_type""",
+        "label",
+        "field_name",
+        "error_limit",
+    ).where("error_type IS NOT NULL")
 
 
 def shape_errors(tables: Tables) -> DataFrame:
@@ -76,11 +85,12 @@ def shape_errors(tables: Tables) -> DataFrame:
 
 def extra_labels(tables: Tables) -> DataFrame:
     """The labels beyond the declared fields, in tables that have a schema."""
-    return (
-        _labels(tables)
-        .where("has_schema AND field_name IS NULL")
-        .selectExpr("*", "'extra-label' AS error_type")
-    )
+    return _undeclared(_labels(tables))
+
+
+def _undeclared(labels: DataFrame) -> DataFrame:
+    beyond = labels.where("has_schema AND field_name IS NULL")
+    return beyond.selectExpr("*", "'extra-label' AS error_type")
 
 
 def undeclared_columns(tables: Tables) -> DataFrame:

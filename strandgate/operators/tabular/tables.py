@@ -2,7 +2,7 @@
 
 from copy import copy
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate import formats
@@ -10,10 +10,11 @@ from strandgate.functions.cells import split_cells
 from strandgate.functions.sql import exprs, once, one_of
 from strandgate.functions.text import without_cr
 from strandgate.operators.tabular import clean_rows
-from strandgate.operators.tabular.schemas import schema_lookup
-from strandgate.runtime import concurrently, materialize
-from strandgate.scaling.joins import Lookup
+from strandgate.operators.tabular.schemas import Schemas
+from strandgate.runtime import concurrently, materialize, observed
+from strandgate.scaling.joins import Lookup, total_bytes, union_all
 from strandgate.sources.filesets import FileSet
+from strandgate.sources.long_lines import LongLines
 
 DEFAULT_ERROR_LIMIT = 1000
 
@@ -21,34 +22,25 @@ DEFAULT_ERROR_LIMIT = 1000
 REQUESTED_SCHEMA = "coalesce(schema_name, content_type)"
 # A condition to ``skip`` rows that can have no error of shape.
 HAS_EVEN_SHAPE = clean_rows.has_even_shape("text")
-DECLARED_FIELD = "get(fields, field_number - 1) AS field"
+DECLARED_FIELD = "get(fields, try_cast(field_number - 1 AS INT)) AS field"
 
 _IS_COMMENT = "startswith(line_text, '#')"
 _CELLS = "IF(is_csv, {}, {})".format(split_cells("text", ","), split_cells("text", "\t"))
-# The rows of any further schemas are all judged cell by cell.
-_MOST_ROW_PATTERNS = 16
 
 
-def _open_schemas(table_schemas: DataFrame | None) -> tuple[Lookup | None, list[Row]]:
-    if table_schemas is None:
-        return None, []
-    schemas = schema_lookup(table_schemas)
-    return schemas, schemas.table.take(_MOST_ROW_PATTERNS)
-
-
-def _starts_of(first_lines: DataFrame) -> Lookup:
-    starts = first_lines.selectExpr("*", "size(cells) AS width").drop("cells", "lines")
-    return Lookup(starts, "file_id")
+def _starts_of(first_lines: DataFrame) -> DataFrame:
+    return first_lines.drop("cells", "lines")
 
 
 class Tables:
     """The delimited tables among a set of files.
 
     Finding the headers takes one pass over the lines, whose result is kept. Every frame
-    carries its file's is_csv, is_headerless, is_guides, schema_name and error_limit.
+    carries its file's is_csv, is_headerless, is_guides, schema_name and error_limit. Lines that
+    come in pieces are not among the ``rows`` and labels but in ``long_lines``, for ``LongRows``.
     """
 
-    def __init__(self, files: FileSet, table_schemas: DataFrame | None = None):
+    def __init__(self, files: FileSet, table_schemas: DataFrame | Schemas | None = None):
         files = files.where(one_of("file_format", formats.TABULAR_FORMATS))
         per_file = (
             "file_format = 'csv' AS is_csv",
@@ -60,28 +52,38 @@ class Tables:
         self._file_set = files
         self._in_range = "true"
         self.files = files.files.selectExpr("file_id", *per_file)
-        (self._first_lines, self._starts), (self.schemas, self._known_schemas) = concurrently(
-            self.files.sparkSession, self._find_headers, lambda: _open_schemas(table_schemas)
+        pieces = files.pieces("file_format AS dialect")
+        self.long_lines = None if pieces is None else LongLines(pieces.where("line_start <> '#'"))
+        _, (self.schemas, self._known_schemas) = concurrently(
+            self.files.sparkSession, self._find_headers, lambda: Schemas.of(table_schemas)
         )
 
-    def _find_headers(self) -> tuple[DataFrame, Lookup]:
-        """Each file's first line that is no comment, and what its rows need to know of it."""
-        first_lines = materialize(
-            self._file_set.lines()
-            .where(f"NOT {_IS_COMMENT}")
-            .groupBy("file_id")
+    def _find_headers(self) -> None:
+        """Find each file's first line that is no comment, and what its rows need to know of it."""
+        lines = self._file_set.lines().where(f"NOT {_IS_COMMENT}")
+        lines = lines.selectExpr("*", "int(NULL) AS cell_count")
+        if self.long_lines is not None:
+            lines = union_all(lines, self.long_lines.lines)
+        first_lines = (
+            lines.groupBy("file_id")
             .agg(
                 *exprs(
                     "min(line_no) AS first_line_no",
                     f"{without_cr('min_by(line_text, line_no)')} AS text",
+                    "min_by(cell_count, line_no) AS cell_count",
                     "count(*) AS lines",
                 )
             )
             .join(self.files, "file_id")
             .selectExpr("*", f"{_CELLS} AS cells")
-            .drop("text")
+            .selectExpr("*", "nvl(cell_count, size(cells)) AS width")
+            .drop("text", "cell_count")
         )
-        return first_lines, _starts_of(first_lines)
+        self._first_lines, seen = observed(
+            first_lines, size=total_bytes(_starts_of(first_lines)), lines="nvl(max(lines), 0)"
+        )
+        self._starts = Lookup(_starts_of(self._first_lines), "file_id", size=seen["size"])
+        self._most_lines = seen["lines"]
 
     def under_schema(self, schema_name: str) -> "Tables":
         """The same tables as if each had asked for this schema."""
@@ -91,16 +93,15 @@ class Tables:
             materialize(frame.withColumn("schema_name", F.lit(schema_name)))
             for frame in (self.files, self._first_lines)
         )
-        other._starts = _starts_of(other._first_lines)
+        other._starts = Lookup(_starts_of(other._first_lines), "file_id")
         return other
 
     def longer_than(self, lines: int) -> "Tables | None":
         """The same tables, with rows only from those of more lines; None if there are none."""
-        long = self._first_lines.where(f"lines > {lines}")
-        if long.isEmpty():
+        if self._most_lines <= lines:
             return None
-        other = copy(self)
-        other._starts = _starts_of(long)
+        other, long = copy(self), self._first_lines.where(f"lines > {lines}")
+        other._starts = self._starts.derived(_starts_of(long))
         return other
 
     def parted_after(self, last_rows: DataFrame) -> tuple["Tables", "Tables"]:
@@ -160,12 +161,21 @@ class Tables:
         elif self.schemas is not None:
             lines = self.with_fields(lines, "file_id, line_no")
         lines = lines.selectExpr("*", f"{once(without_cr('line_text'))} AS text")
-        return (
+        rows = (
             lines.where(f"({skip}) IS NOT TRUE")
             .withColumnRenamed("line_no", "row_number")
             .selectExpr("*", f"{_CELLS} AS cells")
             .selectExpr("*", "array_max(cells) = '' AS is_blank")
         )
+        if self.long_lines is None:
+            return rows
+        # Under a header of countless labels, a row lacks only as many cells as can be reported.
+        reach = "bigint(greatest(size(cells), array_size(fields))) + error_limit"
+        return rows.withColumn("width", F.expr(f"int(least(width, {reach}, {2**31 - 1}))"))
+
+    def with_starts(self, frame: DataFrame, spread_by: str) -> DataFrame:
+        """Add each file's arguments, its first_line_no and the ``width`` of that line."""
+        return self._starts.join(frame, spread_by)
 
     def with_fields(self, frame: DataFrame, spread_by: str = "file_id") -> DataFrame:
         """Add the ``fields`` and ``missing_values`` of each file's schema, null without one."""

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 from strandgate.functions.sql import any_of, case, exprs, literal, once, one_of
 from strandgate.operators.tabular import cell_rules, inference, structure
 from strandgate.operators.tabular.cell_rules import CELL_KEY
-from strandgate.operators.tabular.row_rules import RowRule, row_rule_errors
+from strandgate.operators.tabular.long_rows import LongRows
+from strandgate.operators.tabular.row_rules import (
+    RowRule,
+    broken_rules,
+    fields_read,
+    row_rule_errors,
+)
 from strandgate.operators.tabular.tables import DECLARED_FIELD, Tables
-from strandgate.runtime import block_rows, concurrently, materialize
-from strandgate.scaling.joins import union_all
+from strandgate.runtime import block_rows, concurrently, materialize, observed
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.scaling.ordering import first_rows, running_totals
 
 DETAILS_PER_TYPE = 2
@@ -78,17 +84,18 @@ def suspect_cells(rows: DataFrame) -> DataFrame:
     """The cells that are faulty, or have yet to be judged by their items or their column."""
     last = """IF(fields IS NULL AND size(cells) = width, 0,
         greatest(size(cells), width, IF(is_targeting, size(fields), 0)))"""
-    return (
-        cell_rules.judge_cells(cell_rules.with_targeting(rows), last)
-        .selectExpr(
-            *CELL_KEY,
-            *("schema_name", "error_limit", "width", "is_blank", "is_targeting", "state", "cell"),
-            f"{once(any_of(_IS_FAULTY.values()))} AS is_faulty",
-            f"{cell_rules.HAS_ITEM_RULES} AS has_item_rules",
-            f"{cell_rules.MUST_BE_UNIQUE} AS must_be_unique",
-        )
-        .where("is_faulty OR has_item_rules OR must_be_unique OR state = 'surplus'")
-    )
+    return _suspects_among(cell_rules.judge_cells(cell_rules.with_targeting(rows), last))
+
+
+def _suspects_among(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(
+        *CELL_KEY,
+        *("schema_name", "error_limit", "width", "is_blank", "is_targeting"),
+        *("state", "cell", "vast"),
+        f"{once(any_of(_IS_FAULTY.values()))} AS is_faulty",
+        f"{cell_rules.HAS_ITEM_RULES} AS has_item_rules",
+        f"{cell_rules.MUST_BE_UNIQUE} AS must_be_unique",
+    ).where("is_faulty OR has_item_rules OR must_be_unique OR state = 'surplus'")
 
 
 def all_errors(
@@ -101,7 +108,8 @@ def all_errors(
 
     Tables without a schema are checked for labels and shape only. Columns beyond the declared
     ones are held to their inferred type, or reported if ``allow_extra_columns`` is off.
-    ``skip_errors`` names error types to leave out.
+    ``skip_errors`` names error types to leave out. Only where lines come in pieces does the error
+    limit apply here already, to each line by itself.
     """
     errors = _errors(tables, None, row_rules, allow_extra_columns)
     return errors.where(f"NOT {one_of('error_type', skip_errors)}") if skip_errors else errors
@@ -152,27 +160,61 @@ def _errors(
     labels = structure.label_errors(tables)
     if not allow_extra_columns:
         labels = union_all(labels, structure.extra_labels(tables))
-    suspects = materialize(suspect_cells(_doubtful_rows(tables, allow_extra_columns)))
-    further = inference.surplus_values(unjudged) if unjudged and allow_extra_columns else None
-    repeats, misfits = concurrently(
-        suspects.sparkSession,
-        lambda: cell_rules.repeated_values(suspects.where("must_be_unique")),
-        lambda: inference.misfits(suspects.where("state = 'surplus'"), further=further),
+    suspects, long = suspect_cells(_doubtful_rows(tables, allow_extra_columns)), None
+    if tables.long_lines is not None:
+        long = LongRows(tables, fields_read(row_rules), allow_extra_columns)
+        labels = union_all(labels, structure.long_label_errors(long.labels, allow_extra_columns))
+        suspects = union_all(suspects, _suspects_among(cell_rules.with_state(long.cells)))
+    suspects, occurs = observed(
+        suspects,
+        faults="any(is_faulty)",
+        lists="any(has_item_rules)",
+        keys="any(must_be_unique)",
+        surplus="any(state = 'surplus')",
     )
     declared = tables.with_fields(suspects, "file_id, row_number").selectExpr("*", DECLARED_FIELD)
-    lists = declared.where("has_item_rules").select(*CELL_KEY, "error_limit", "cell", "field.items")
-    found = [
-        located(labels.selectExpr("*", "bigint(NULL) AS row_number"), _LABEL_FAULT),
-        located(cell_rules.per_rule(declared.where("is_faulty"), _IS_FAULTY), _FAULT),
-        located(cell_rules.bad_items(lists), _constraint_fault(_ITEM_NOTE)),
-        located(misfits, _type_fault("inferred_type")),
-        located(repeats, _UNIQUE_FAULT),
-    ]
+
+    def faults() -> DataFrame:
+        return located(cell_rules.per_rule(declared.where("is_faulty"), _IS_FAULTY), _FAULT)
+
+    def lists() -> DataFrame:
+        own = declared.where("has_item_rules").select("*", "field.items")
+        kept = (*CELL_KEY, "error_limit", "items")
+        texts = own.select(*kept, "cell")
+        if long is not None:
+            vast = Lookup.computed(own.where("vast IS NOT NULL").select(*kept), *CELL_KEY)
+            texts = union_all(texts, vast.join(long.items, "items_before"))
+        return located(cell_rules.bad_items(texts), _constraint_fault(_ITEM_NOTE))
+
+    def keys() -> DataFrame:
+        values = suspects.where("must_be_unique")
+        values = values.withColumn("cell", *exprs("nvl(vast.identity, cell)"))
+        return located(cell_rules.repeated_values(values), _UNIQUE_FAULT)
+
+    def surplus() -> DataFrame:
+        further = inference.surplus_values(unjudged) if unjudged else None
+        misfits = inference.misfits(suspects.where("state = 'surplus'"), further=further)
+        return located(misfits, _type_fault("inferred_type"))
+
+    needed = [step for step in (faults, lists, keys, surplus) if occurs[step.__name__]]
+    found = concurrently(suspects.sparkSession, *needed)
+    found.append(located(labels.selectExpr("*", "bigint(NULL) AS row_number"), _LABEL_FAULT))
     if row_rules:
-        note = """concat('row rule "', rule_name, '" is broken')"""
         broken = row_rule_errors(tables, row_rules)
+        if long is not None:
+            broken = union_all(broken, broken_rules(long.rows, row_rules))
+        note = """concat('row rule "', rule_name, '" is broken')"""
         found.append(located(broken, _constraint_fault(note, is_row_rule=True)))
-    return union_all(*found).select(*CELL_KEY, "error_limit", "fault.*")
+    errors = union_all(*found).select(*CELL_KEY, "error_limit", "fault.*")
+    return errors if long is None else _first_of_each_line(errors)
+
+
+def _first_of_each_line(errors: DataFrame) -> DataFrame:
+    """Of a line's errors, which may be countless, as many as its table's limit can let through."""
+    line = "struct(file_id, nvl(row_number, 0), is_row_rule) AS line"
+    order = "nvl(field_number, 0)", ["error_type", "note"]
+    first = first_rows(errors.selectExpr("*", line), "line", *order, "error_limit")
+    return first.select(errors.columns)
 
 
 def capped(errors: DataFrame) -> DataFrame:
@@ -199,6 +241,7 @@ def summary(capped_errors: DataFrame) -> DataFrame:
                 f"slice(sort_array(collect_list({error})), 1, {DETAILS_PER_TYPE}) AS first",
             )
         )
+        .repartition("file_id")
         .groupBy("file_id", "error_type")
         .agg(
             *exprs(

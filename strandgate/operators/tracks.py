@@ -11,21 +11,22 @@ from strandgate.runtime import materialize, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.scaling.ordering import running_totals
 from strandgate.sources.filesets import StagedFiles
-from strandgate.sources.tracks import decode_blocks, track_parts
+from strandgate.sources.tracks import decode_blocks
 
 _ARGUMENTS = ("file_id", "file_path", "file_format", "file_format_type", "assembly")
 _IS_FINITE = "abs(signals[index]) < double('infinity')"
+_SIGNAL_TEXT = "nvl(string(signal_value), 'not finite')"
 
 
 class Tracks:
-    """Objects with a file_id and a file_format, decoded once.
+    """The ``track_parts`` of objects with a file_id, decoded once.
 
     ``unreadable`` has the ``reason`` of each file whose container or any block is damaged, or
     that has a record on a chromosome which it doesn't list.
     """
 
-    def __init__(self, objects: DataFrame):
-        parts = scratch_table(track_parts(objects), "part")
+    def __init__(self, parts: DataFrame):
+        parts = scratch_table(parts, "part")
         self.files, self.chroms = parts.where("part = 'file'"), parts.where("part = 'chrom'")
         self._blocks = scratch_table(decode_blocks(parts.where("part = 'block'")))
         names = self.chroms.groupBy("file_id", "chrom_id").agg(*exprs("min(chrom) AS chrom"))
@@ -69,23 +70,50 @@ class Tracks:
         return named.select(["chrom" if name == "chrom_id" else name for name in records.columns])
 
 
+def faults(tracks: Tracks, chrom_sizes: DataFrame, accepted: Accepted = Accepted()) -> DataFrame:
+    """Every fault of every track: file_id, chrom, row_no, field_number and error_type.
+
+    A file with faulty arguments or 'structure' is checked no further. In the others each listed
+    chromosome has to be the assembly's, and each row has to keep the rules for interval files.
+    """
+    files = tracks.files.select(*_ARGUMENTS).join(tracks.unreadable, "file_id", "left")
+    own = f"""array_compact(array(IF({accepted.has_assembly}, NULL, 'assembly'),
+        IF({accepted.has_layout}, NULL, 'format_type'), nvl2(reason, 'structure', NULL)))"""
+    files = Lookup.computed(files.selectExpr("*", f"{own} AS own_faults"), "file_id")
+    sound = files.derived(files.table.where("size(own_faults) = 0").select(*_ARGUMENTS))
+    misfit = "nvl2(chrom_size, 'chrom_size', 'unknown_chrom') AS error_type"
+    listed = (
+        Lookup(chrom_sizes, "assembly", "chrom")
+        .join(sound.join(tracks.chroms, "chrom_id", "semi"), "file_id", "left")
+        .where("NOT declared_size <=> chrom_size")
+        .selectExpr("file_id", "chrom", misfit)
+    )
+    cells = f"""concat(array(chrom, string(chrom_start), string(chrom_end)),
+        IF(file_format = 'bigWig', array({_SIGNAL_TEXT}), extra_fields)) AS cells"""
+    rows = sound.join(tracks.rows(), "row_no").selectExpr(*_ARGUMENTS, "row_no AS line_no", cells)
+    return union_all(
+        intervals.errors_of_cells(rows, chrom_sizes, accepted),
+        files.table.selectExpr("file_id", "explode(own_faults) AS error_type"),
+        listed,
+    ).selectExpr("file_id", "chrom", "line_no AS row_no", "field_number", "error_type")
+
+
 def check_files(
-    objects: DataFrame, chrom_sizes: DataFrame, accepted: Accepted = Accepted()
+    tracks: Tracks, chrom_sizes: DataFrame, accepted: Accepted = Accepted()
 ) -> DataFrame:
-    """A verdict for each object, which comes with its file_id, file_path and declared layout.
+    """A verdict for each track, which comes with its file_id, file_path and declared layout.
 
     error_type is the first that applies: a fault of the arguments; 'structure' for an unreadable
     file; 'chrom_size' if the track lists a chromosome unlike the assembly's; or the first fault
     of its rows under the rules for interval files. Only tabs part the fields of a record, so a
     field may be empty or hold spaces.
     """
-    tracks = Tracks(objects)
     kinds = tracks.files.selectExpr("file_id", "file_format = 'bigWig' AS is_signal")
     lines = Lookup(kinds, "file_id").join(tracks.rows(), "row_no").selectExpr(
         "file_id",
         "row_no AS line_no",
-        r"""concat_ws('\t', chrom, string(chrom_start), string(chrom_end), extra_fields,
-            IF(is_signal, nvl(string(signal_value), 'not finite'), NULL)) AS line_text""",
+        rf"""concat_ws('\t', chrom, string(chrom_start), string(chrom_end), extra_fields,
+            IF(is_signal, {_SIGNAL_TEXT}, NULL)) AS line_text""",
     )
     at_tabs = {pair: replace(layout, tabs_only=True) for pair, layout in accepted.layouts.items()}
     of_rows = intervals.check_files(

@@ -9,8 +9,11 @@ from strandgate.functions.cells import is_number
 from strandgate.functions.sql import array_of, exprs, matches, once, one_of
 from strandgate.functions.text import ascii_upper, or_none, without_cr
 from strandgate.operators.genome import Genome, joined_in_order
+from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import FileSet
+from strandgate.sources.long_lines import LINE, LongLines
 
+_FIELDS, _REF_FIELD = 8, 4
 _IS_VCF = "file_format = 'vcf'"
 _IS_SUPPORTED = f"({one_of('assembly', formats.ASSEMBLIES)} IS TRUE)"
 _IS_FAULTY = "(error_type IS NOT NULL OR piece <> genome_piece)"
@@ -18,15 +21,39 @@ _IS_FAULTY = "(error_type IS NOT NULL OR piece <> genome_piece)"
 
 def _records(files: FileSet, *per_file: str) -> DataFrame:
     lines = files.where(_IS_VCF).lines(*per_file)
-    kept = [name for name in lines.columns if name != "line_text"]
+    lines = lines.where(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, '#')")
     # The genotype columns can be thousands; the limit leaves them in one piece.
-    cells = rf"split({without_cr('line_text')}, '\t', 9)"
-    well_formed = f"""size(cells) >= 8 AND get(cells, 0) <> '' AND get(cells, 3) <> ''
+    cells = rf"split({without_cr('line_text')}, '\t', {_FIELDS + 1}) AS cells"
+    return _typed(lines.selectExpr("*", cells).drop("line_text"))
+
+
+def _alleles(files: FileSet, *per_file: str) -> DataFrame:
+    """The records for comparison with the genome, those of long lines a fragment at a time.
+
+    The ``ref_allele`` of a row starts at ``ref_offset`` in one of ``ref_length`` bases.
+    """
+    whole = _records(files, *per_file).selectExpr(
+        "*", "0L AS ref_offset", "length(ref_allele) AS ref_length"
+    )
+    if (pieces := files.where(_IS_VCF).pieces("'tabs' AS dialect", *per_file)) is None:
+        return whole
+    long = LongLines(pieces.where("line_start <> '#'"))
+    starts = pieces.where("chars_before = 0").select(*LINE, *per_file)
+    heads = _typed(long.heads(_FIELDS).join(starts, list(LINE)))
+    heads = Lookup.computed(heads.select(*LINE, *per_file, "well_formed", "chrom", "pos"), *LINE)
+    fragments = long.fragments(_REF_FIELD).where(f"field_number = {_REF_FIELD}").selectExpr(
+        *LINE, "fragment AS ref_allele", "offset AS ref_offset", "length AS ref_length"
+    )
+    malformed = heads.table.where("NOT well_formed").selectExpr("*", "0L AS ref_offset")
+    return union_all(whole, heads.where("well_formed").join(fragments, "ref_offset"), malformed)
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    kept = lines.drop("cells").columns
+    well_formed = f"""size(cells) >= {_FIELDS} AND get(cells, 0) <> '' AND get(cells, 3) <> ''
         AND {matches('get(cells, 1)', '(?=0*+[1-9])[0-9]{1,18}')}"""
     return (
-        lines.where(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, '#')")
-        .selectExpr(*kept, f"{cells} AS cells")
-        .selectExpr(*kept, f"{once(f'IF({well_formed}, cells, NULL)')} AS cells")
+        lines.selectExpr(*kept, f"{once(f'IF({well_formed}, cells, NULL)')} AS cells")
         .selectExpr(
             *kept,
             "cells IS NOT NULL AS well_formed",
@@ -67,14 +94,15 @@ def _laid_over(variants: DataFrame, genome: Genome) -> DataFrame:
         """CASE
             WHEN NOT well_formed THEN 'malformed'
             WHEN resolved_chrom IS NULL THEN 'unknown_contig'
-            WHEN pos - 1 + length(ref_allele) > sequence_length THEN 'beyond_end'
+            WHEN pos - 1 + ref_length > sequence_length THEN 'beyond_end'
         END AS error_type""",
     ).selectExpr(
         "file_id",
         "line_no",
         "assembly",
         "error_type",
-        "IF(error_type IS NULL, sequence_start + pos - 1, NULL) AS offset",
+        "ref_offset",
+        "IF(error_type IS NULL, sequence_start + pos - 1 + ref_offset, NULL) AS offset",
         "ref_allele AS bases",
     )
     return (
@@ -86,7 +114,7 @@ def _laid_over(variants: DataFrame, genome: Genome) -> DataFrame:
 
 def mismatches(files: FileSet, genome: Genome) -> DataFrame:
     """Every record whose reference allele isn't what the genome has at its position."""
-    variants = _records(files.where(_IS_SUPPORTED), "assembly")
+    variants = _alleles(files.where(_IS_SUPPORTED), "assembly")
     return (
         _laid_over(variants, genome)
         .where(f"is_cut OR {_IS_FAULTY}")
@@ -94,8 +122,8 @@ def mismatches(files: FileSet, genome: Genome) -> DataFrame:
         .agg(
             *exprs(
                 f"bool_or({_IS_FAULTY}) AS is_faulty",
-                f"{joined_in_order('piece_no', 'as_written')} AS ref_allele",
-                f"{joined_in_order('piece_no', 'genome_piece')} AS genome_bases",
+                f"{joined_in_order('ref_offset, piece_no', 'as_written')} AS ref_allele",
+                f"{joined_in_order('ref_offset, piece_no', 'genome_piece')} AS genome_bases",
             )
         )
         .where("is_faulty")
@@ -114,7 +142,7 @@ def _tally(variants: DataFrame, genome: Genome) -> DataFrame:
     return (
         _laid_over(variants, genome)
         .groupBy("file_id", "assembly")
-        .agg(*exprs("count_if(piece_no = 0) AS variants", f"{faulty} AS faulty"))
+        .agg(*exprs("count_if(piece_no = 0 AND ref_offset = 0) AS variants", f"{faulty} AS faulty"))
         .selectExpr("file_id", "assembly", "variants", "variants - faulty AS matching")
     )
 
@@ -124,7 +152,7 @@ def check_files(
 ) -> DataFrame:
     """A verdict per VCF file, with how many of its records match its declared assembly."""
     is_supported = f"({one_of('assembly', assemblies)} IS TRUE)"
-    found = _tally(_records(files.where(is_supported), "assembly"), genome)
+    found = _tally(_alleles(files.where(is_supported), "assembly"), genome)
     return (
         files.files.where(_IS_VCF)
         .join(found.drop("assembly"), "file_id", "left")
@@ -146,7 +174,7 @@ def check_files(
 def assembly_fit(files: FileSet, genome: Genome) -> DataFrame:
     """For each VCF file and assembly, how many records would match had it declared that one."""
     each_assembly = f"explode({array_of(formats.ASSEMBLIES)}) AS assembly"
-    found = _tally(_records(files).selectExpr("*", each_assembly), genome)
+    found = _tally(_alleles(files).selectExpr("*", each_assembly), genome)
     return (
         files.files.where(_IS_VCF)
         .selectExpr("file_id", "assembly AS declared")

@@ -10,46 +10,53 @@ from strandgate.operators import alignments, cram, tracks
 from strandgate.operators.integrity import IS_READABLE
 from strandgate.operators.intervals import Accepted
 from strandgate.operators.relations import with_first_reference
-from strandgate.runtime import materialize, numbered
+from strandgate.runtime import materialize, scratch_table, with_ids
 from strandgate.scaling.joins import Lookup, salted_join
+from strandgate.sources.cram import cram_parts
 from strandgate.sources.objects import alignment_records, unpack_as
-from strandgate.sources.requested import requested_objects
+from strandgate.sources.requested import likely_requested, with_likely_purposes
+from strandgate.sources.tracks import track_parts
 
 NO_REFERENCE = "the cram file is missing reference files."
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _once_per_object(
-    entries: DataFrame, objects: DataFrame, check: Callable[[DataFrame], DataFrame]
+    entries: DataFrame, objects: DataFrame, decode: Step, check: Step
 ) -> DataFrame:
     """Check each stored object once per set of arguments, and give each entry its result.
 
-    ``entries`` has uuid, object_path and the arguments. ``check`` gets the objects with a
-    file_id and those arguments, and returns a row per file_id.
+    ``entries`` has uuid, object_path, file_format and further arguments. ``decode`` takes objects
+    with their file_format apart. ``check`` gets the parts with a file_id and the arguments, and
+    returns a row per file_id.
     """
     request = f"struct({', '.join(entries.drop('uuid').columns)}) AS request"
-    files = numbered(entries.drop("uuid").distinct(), "file_id")
-    stored = requested_objects(objects, files)
-    results = files.selectExpr("file_id", request).join(check(stored), "file_id").drop("file_id")
+    asked = with_ids(entries.drop("uuid").distinct(), "file_id")
+    files = Lookup.computed(asked, "object_path", "file_format")
+    wanted = files.table.selectExpr("object_path", "file_format AS purpose")
+    stored = with_likely_purposes(objects, wanted, ["cram", *formats.BINARY_TRACK_FORMATS])
+    parts = decode(stored.selectExpr("*", "explode(purposes) AS file_format").drop("purposes"))
+    checked = check(files.join(scratch_table(parts), "object_path"))
+    results = files.table.selectExpr("file_id", request).join(checked, "file_id").drop("file_id")
     by_request = Lookup.computed(results, "request")
     return by_request.join(entries.selectExpr("uuid", request), "uuid").drop("request")
 
 
 def check_bams(entries: DataFrame, objects: DataFrame) -> DataFrame:
     """'invalid', 'not sorted' or 'sorted' with a read count, for each readable BAM upload."""
-
-    def check(stored: DataFrame) -> DataFrame:
-        unpacked = unpack_as(stored, "bam")
-        readable = unpacked.summaries.where(IS_READABLE)
-        order = alignments.check_files(readable, alignment_records(unpacked.runs))
-        return readable.join(order, "file_id").selectExpr(
-            "file_id",
-            """CASE WHEN decode_error IS NOT NULL THEN 'invalid'
-                WHEN valid THEN 'sorted' ELSE 'not sorted' END AS outcome""",
-            "IF(decode_error IS NULL, read_count, NULL) AS read_count",
-        )
-
-    bams = entries.where("file_format = 'bam'").select("uuid", "object_path", "file_format")
-    return _once_per_object(bams, objects, check)
+    bams = entries.where("file_format = 'bam'").select("uuid", "object_path")
+    unpacked = unpack_as(likely_requested(objects, bams), "bam")
+    as_file = ("*", "object_path AS file_id", "'bam' AS file_format")
+    readable = unpacked.summaries.table.where(IS_READABLE).selectExpr(*as_file)
+    order = alignments.check_files(readable, alignment_records(unpacked.runs.selectExpr(*as_file)))
+    outcomes = readable.join(order, "file_id").selectExpr(
+        "object_path",
+        """CASE WHEN decode_error IS NOT NULL THEN 'invalid'
+            WHEN valid THEN 'sorted' ELSE 'not sorted' END AS outcome""",
+        "IF(decode_error IS NULL, read_count, NULL) AS read_count",
+    )
+    return Lookup.computed(outcomes, "object_path").join(bams, "uuid").drop("object_path")
 
 
 def check_tracks(
@@ -64,9 +71,11 @@ def check_tracks(
         "file_format_type",
         "assembly",
     )
-    return _once_per_object(
-        arguments, objects, lambda found: tracks.check_files(found, chrom_sizes, accepted)
-    )
+
+    def check(parts: DataFrame) -> DataFrame:
+        return tracks.check_files(tracks.Tracks(parts), chrom_sizes, accepted)
+
+    return _once_per_object(arguments, objects, track_parts, check)
 
 
 def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -83,9 +92,10 @@ def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | Non
     stored = objects.selectExpr("object_path AS reference_path", "true AS has_reference")
     crams = materialize(salted_join(crams, stored, ["reference_path"], "uuid", "left"))
     results = _once_per_object(
-        crams.select("uuid", "object_path", "reference_path"),
+        crams.selectExpr("uuid", "object_path", "'cram' AS file_format", "reference_path"),
         objects,
-        lambda found: cram.check_containers(found, objects),
+        cram_parts,
+        lambda parts: cram.check_containers(parts, objects),
     )
     return results.join(crams, "uuid").selectExpr(
         "uuid",

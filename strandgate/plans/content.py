@@ -1,5 +1,6 @@
 """Sending each file to the one content check of its format."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,8 +12,8 @@ from strandgate.operators import alignments, fasta, fastq, intervals, specs, var
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.resources import Resources
-from strandgate.runtime import concurrently, materialize
-from strandgate.scaling.joins import union_all
+from strandgate.runtime import concurrently, observed
+from strandgate.scaling.joins import Lookup, total_bytes, union_all
 from strandgate.sources.filesets import FileSet
 
 # The family of checks that a file belongs to; null for formats without content rules.
@@ -50,28 +51,33 @@ class Needs(NamedTuple):
     assemblies: list[str]
 
 
-def needs_of(files: DataFrame, resources: Resources) -> Needs:
-    """What a run over these files has to set up."""
+def survey(files: DataFrame, resources: Resources) -> tuple[Lookup, Needs]:
+    """Store the files of a run by file_id, and learn in that job what the run has to set up."""
     needs_genome = f"family = 'vcf' AND {one_of('assembly', resources.profile.assembly_names)}"
-    assemblies = f"collect_set(assembly) FILTER (WHERE {needs_genome})"
-    return Needs(*files.selectExpr("collect_set(family)", assemblies).first())
+    files, seen = observed(
+        files,
+        size=total_bytes(files),
+        families="collect_set(family)",
+        assemblies=f"collect_set(IF({needs_genome}, assembly, NULL))",
+    )
+    return Lookup(files, "file_id", size=seen.pop("size")), Needs(**seen)
 
 
 def check_content(
-    files: FileSet,
+    files_of: Callable[[str], FileSet],
     alignment_records: DataFrame,
     known_paths: DataFrame,
     resources: Resources,
     needs: Needs,
-) -> DataFrame:
-    """Run the needed checks side by side, each on the files of its ``family``.
+) -> Lookup:
+    """Run the needed checks side by side, each on the ``files_of`` its family.
 
     Gives a row per checked file, with its read facts and a ``detail`` that is null if it passes.
     """
     profile = resources.profile
 
     def check(family: str) -> DataFrame:
-        own = files.where(f"family = '{family}'")
+        own = files_of(family)
         match family:
             case "alignment":
                 return alignments.check_files(own.files, alignment_records)
@@ -81,12 +87,12 @@ def check_content(
                 return fastq.check_files(own)
             case "interval":
                 return intervals.check_files(
-                    own, resources.chrom_sizes, resources.accepted_intervals
+                    own, resources.chrom_lookup, resources.accepted_intervals
                 )
             case "spec":
                 return specs.check_files(specs.Specs(own), known_paths)
             case "tabular":
-                tables = Tables(own, resources.table_schemas)
+                tables = Tables(own, resources.schemas)
                 options = profile.row_rules, profile.allow_extra_columns
                 return validator.check_files(tables, validator.first_errors(tables, *options))
             case "vcf":
@@ -94,11 +100,14 @@ def check_content(
                 return variants.check_files(own, genome, profile.assembly_names)
         raise ValueError(f"unknown family '{family}'")
 
-    nothing = files.files.sparkSession.range(0).selectExpr(*_NO_FINDINGS)
+    nothing = known_paths.sparkSession.range(0).selectExpr(*_NO_FINDINGS)
 
-    def findings(family: str) -> DataFrame:
+    def findings(family: str) -> Lookup:
         verdicts = check(family).withColumnRenamed("message", "detail")
-        return materialize(verdicts.select([c for c in nothing.columns if c in verdicts.columns]))
+        reported = [name for name in nothing.columns if name in verdicts.columns]
+        return Lookup.computed(verdicts.select(reported))
 
     steps = [partial(findings, family) for family in needs.families]
-    return union_all(nothing, *concurrently(nothing.sparkSession, *steps))
+    found = concurrently(nothing.sparkSession, *steps)
+    tables, size = (each.table for each in found), sum(each.size for each in found)
+    return Lookup(union_all(nothing, *tables), "file_id", size=size)

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import FACTS, judge_uploads
-from strandgate.runtime import materialize
 from strandgate.scaling.joins import Lookup
-from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import list_folder
 from strandgate.sources.objects import unpack_as
 from strandgate.sources.output import Output, Table
@@ -42,22 +40,20 @@ def scan_lines(spark: SparkSession, folder: str, output: Output) -> DataFrame:
     """The numbered lines of a folder's plain and gzipped text files.
 
     Files are picked by extension but unpacked by content. Those that cannot be read to their end
-    give no lines and are published in ``quarantine``. A line too long for one row is not returned
-    but published in ``line_pieces``, whose texts make up the line in the order of piece_no.
+    give no lines and are published in ``quarantine``. Every line has its row. Only beyond Spark's
+    2 GB per row is the line_text null; ``line_pieces`` then has it, in the order of chars_before.
     """
     is_text = rf"object_path RLIKE r'\.({'|'.join(TEXT_EXTENSIONS)})(\.gz)?\z'"
     files = list_folder(spark, folder).where(is_text)
     unpacked = unpack_as(files, "text")
     reason = """CASE WHEN gzip_state IS NULL THEN 'vanished after it was listed'
         WHEN gzip_state = 'broken' THEN 'damaged gzip' END AS reason"""
-    read = files.select("object_path").join(unpacked.summaries, "object_path", "left")
-    broken = materialize(read.selectExpr("object_path", reason).where("reason IS NOT NULL"))
-    quarantined = Lookup(broken.select("object_path"), "object_path")
-    pieces = quarantined.join(unpacked.vast_pieces, "piece_no", "anti")
-    pieces = pieces.selectExpr("object_path", "first_no AS line_no", "piece_no", "text")
-    output.publish({"quarantine": broken, "line_pieces": pieces})
-    runs = unpacked.runs.select("object_path", "first_no", "text")
-    return split_lines(quarantined.join(runs, "first_no", "anti"))
+    read = files.select("object_path").join(unpacked.summaries.table, "object_path", "left")
+    broken = read.selectExpr("object_path", reason).where("reason IS NOT NULL")
+    quarantined = Lookup.computed(broken, "object_path")
+    pieces = quarantined.join(unpacked.unheld_pieces(), "chars_before", "anti")
+    output.publish({"quarantine": quarantined.table, "line_pieces": pieces})
+    return quarantined.join(unpacked.whole_lines(), "line_no", "anti")
 
 
 def read_arguments(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Validation runs that write their results back into the catalog."""
+"""Validation runs that write their results back into the catalog.
+
+The catalog is copied to the output once. From then on a patch appends one row, the entry as it now
+is, and readers take the latest row of each uuid.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -14,10 +18,12 @@ from strandgate.plans.uploads import (
     CHECKER_VERSION,
     ERROR_DETAIL_JSON,
     FACTS,
+    Report,
     judge_uploads,
-    result_tables,
 )
-from strandgate.runtime import materialize
+from strandgate.runtime import concurrently, materialize
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.sources.changes import ChangingTable, latest_rows
 from strandgate.sources.output import Output
 
 _PATCHED_COLUMNS = (
@@ -25,8 +31,18 @@ _PATCHED_COLUMNS = (
 )
 
 
-def apply_results(catalog: DataFrame, results: DataFrame) -> DataFrame:
-    """The catalog with the status, facts and errors of ``results`` merged in.
+def patched_catalog(output: Output) -> ChangingTable:
+    """The catalog that patching runs keep in an output; a change has the version it came in."""
+    return ChangingTable(output, "catalog", _with_changed_entries)
+
+
+def _with_changed_entries(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    latest = latest_rows(changes, "uuid", "changed_in").drop("changed_in", "times")
+    return union_all(catalog.join(changes.select("uuid"), "uuid", "anti"), latest)
+
+
+def patched_entries(catalog: DataFrame, results: DataFrame) -> DataFrame:
+    """The entries that have ``results``, with their status, facts and errors merged in.
 
     A recorded content_md5sum stays where a result has none. Columns that the catalog lacks so
     far are added.
@@ -34,12 +50,9 @@ def apply_results(catalog: DataFrame, results: DataFrame) -> DataFrame:
     patches = results.selectExpr("*", ERROR_DETAIL_JSON, CHECKER_VERSION).selectExpr(
         "uuid", f"struct({', '.join(_PATCHED_COLUMNS)}) AS patch"
     )
-    merged = {
-        name: F.expr(f"nvl2(patch, patch.{name}, {name if name in catalog.columns else 'NULL'})")
-        for name in _PATCHED_COLUMNS
-    }
+    merged = {name: F.col(f"patch.{name}") for name in _PATCHED_COLUMNS}
     merged["content_md5sum"] = F.expr("nvl(patch.content_md5sum, content_md5sum)")
-    return catalog.join(patches, "uuid", "left").withColumns(merged).drop("patch")
+    return catalog.join(patches, "uuid").withColumns(merged).drop("patch")
 
 
 def validate_and_patch(
@@ -57,11 +70,12 @@ def validate_and_patch(
 ) -> DataFrame:
     """Judge the pending uploads that nobody can overwrite any more, and record the results.
 
-    Publishes verdicts, facts and errors. With ``patch`` the same version also holds the
-    ``catalog`` with the results merged in and each entry's ``action``, and ``refused``: the
-    entries whose etag an edit changed, which are left alone. The edits are read only after the
-    checks, so that those made during the run count. Returns that catalog, or without ``patch``
-    the results.
+    Publishes verdicts, facts and errors. With ``patch`` the same version also holds the changes to
+    the ``patched_catalog``, the ``actions`` on the entries taken, and ``refused``: those whose
+    etag an edit changed, which are left alone. The edits are read only after the checks, so that
+    those made during the run count. Entries that ``catalog`` has gained since the last run, or has
+    under a new etag, are appended too. Returns the patched catalog with each entry's ``action``, or
+    without ``patch`` the results.
 
     ``only_uuids`` takes the named entries, whatever their status, in place of the pending ones.
     ``limit`` takes only that many of the longest waiting.
@@ -76,26 +90,35 @@ def validate_and_patch(
         )
     )
     results = judge_uploads(gated.where("is_ready"), objects, resources, catalog)
-    tables = result_tables(results, catalog)
     if not patch:
-        output.publish(tables)
+        output.publish(Report(results, catalog).tables)
         return results
 
-    refused = materialize(etag_conflicts(gated.where("is_ready"), read_edits()))
-    action = f"""CASE
-        WHEN NOT {is_wanted} AND NOT {entries.IS_PENDING} THEN 'not pending'
-        WHEN NOT {entries.IS_COMPLETE} THEN 'rejected'
-        WHEN is_ready IS NULL THEN 'not taken'
-        WHEN NOT is_ready THEN 'credentials active'
-        WHEN current_etag IS NOT NULL THEN 'etag changed'
-        ELSE 'patched'
-    END"""
-    decided = (
-        catalog.join(gated.select("uuid", "is_ready"), "uuid", "left")
-        .join(refused.select("uuid", "current_etag"), "uuid", "left")
-        .withColumn("action", F.expr(action))
-        .drop("is_ready", "current_etag")
+    report, refused = concurrently(
+        output.spark,
+        lambda: Report(results, catalog),
+        lambda: Lookup.computed(etag_conflicts(gated.where("is_ready"), read_edits()), "uuid"),
     )
-    patched = apply_results(decided, results.join(refused, "uuid", "anti"))
-    output.publish({**tables, "refused": refused, "catalog": patched})
-    return output.read("catalog")
+    actions = refused.join(gated, "uuid", "left").selectExpr(
+        "uuid",
+        """CASE WHEN NOT is_ready THEN 'credentials active'
+            WHEN current_etag IS NOT NULL THEN 'etag changed' ELSE 'patched' END AS action""",
+    )
+    tables = {**report.tables, "refused": refused.table, "actions": actions}
+    patches = patched_entries(catalog, refused.join(report.named, "uuid", "anti"))
+    output.publish({**tables, **_catalog_tables(catalog, patches, output)})
+
+    not_taken = f"""CASE WHEN NOT {is_wanted} AND NOT {entries.IS_PENDING} THEN 'not pending'
+        WHEN NOT {entries.IS_COMPLETE} THEN 'rejected' ELSE 'not taken' END"""
+    written = patched_catalog(output).current().drop("action")
+    written = written.join(output.read("actions"), "uuid", "left")
+    return written.withColumn("action", F.expr(f"nvl(action, {not_taken})"))
+
+
+def _catalog_tables(catalog: DataFrame, patches: DataFrame, output: Output) -> dict[str, DataFrame]:
+    kept, changes = patched_catalog(output), patches
+    if output.paths("catalog"):
+        newer = catalog.join(kept.current().select("uuid", "etag"), ["uuid", "etag"], "anti")
+        changes = union_all(patches, newer.join(patches.select("uuid"), "uuid", "anti"))
+    changes = changes.selectExpr("*", f"{output.next_version()}L AS changed_in")
+    return kept.appending(changes, catalog)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strandgate.operators import catalog as entries
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import FACTS, conflict_holders, judge_uploads, payloads, result_tables
+from strandgate.plans.uploads import FACTS, Report, judge_uploads, payloads
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output, Table
 
@@ -21,14 +21,14 @@ def validate_pending(
 ) -> DataFrame:
     """Judge the pending uploads, or only the ``limit`` longest waiting, and return the results.
 
-    Publishes the run's ``result_tables`` and ``rejected``, the entries too incomplete to check.
+    Publishes the tables of a ``Report`` and ``rejected``, the entries too incomplete to check.
     """
     work = entries.pending_work(catalog)
     if limit is not None:
         work = materialize(entries.oldest_first(work, limit))
     results = judge_uploads(work, objects, resources, catalog)
-    rejected = entries.rejected_entries(catalog)
-    output.publish({**result_tables(results, catalog), "rejected": rejected})
+    tables = Report(results, catalog).tables
+    output.publish({**tables, "rejected": entries.rejected_entries(catalog)})
     return results
 
 
@@ -42,7 +42,8 @@ def recheck(
     """Judge the named entries whatever their upload status, and only those.
 
     A table of uuids may have an md5sum column with one corrected checksum per uuid. The outcome
-    is the verdict, or 'unknown uuid' or 'rejected' for an entry that cannot be checked.
+    is the verdict, or 'unknown uuid' or 'rejected' for an entry that cannot be checked. Without
+    ``name_rivals`` the message of a conflict only counts them.
     """
     if not isinstance(uuids, DataFrame):
         listed = F.lit([uuids] if isinstance(uuids, str) else list(uuids)).cast("array<string>")
@@ -55,7 +56,9 @@ def recheck(
         .withColumn("md5sum", F.expr("nvl(corrected, md5sum)"))
     )
     work = entries.work_items(named)
-    results = judge_uploads(work, objects, resources, catalog, name_rivals=name_rivals)
+    results = judge_uploads(work, objects, resources, catalog)
+    if name_rivals:
+        results = Report(results, catalog).named
     return (
         named.select("uuid", "is_known")
         .join(results, "uuid", "left")
@@ -71,10 +74,7 @@ def recheck(
 
 def publish_payloads(results: DataFrame, catalog: DataFrame, output: Output) -> DataFrame:
     """Publish each result's payload as JSON lines (uuid, payload) and return them as written."""
-    output.publish(
-        {
-            "payloads": Table(payloads(results), format="json"),
-            "conflict_holders": conflict_holders(results, catalog),
-        }
-    )
+    report = Report(results, catalog)
+    documents = Table(payloads(report.named), format="json")
+    output.publish({"payloads": documents, "conflict_holders": report.holders})
     return output.read("payloads")

@@ -8,12 +8,15 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.operators.genome import Genome
-from strandgate.operators.intervals import Accepted
+from strandgate.operators.genome import CHUNK_KEY, Genome
+from strandgate.operators.intervals import Accepted, sizes_by_chrom
+from strandgate.operators.tabular.schemas import Schemas
 from strandgate.rules import RuleProfile
-from strandgate.runtime import meanwhile, shared_folder
+from strandgate.runtime import bucket_count, meanwhile, shared_folder
+from strandgate.scaling.joins import Lookup
+from strandgate.sources.bucketed import Buckets
 from strandgate.sources.builtin_schemas import DESCRIPTORS
-from strandgate.sources.output import Output
+from strandgate.sources.output import Output, Table
 from strandgate.sources.resource_files import schema_table
 from strandgate.sources.tables import Inputs
 
@@ -56,6 +59,16 @@ class Resources:
             return stored
         return stored.where(~F.col("schema_name").isin(list(own))).union(schema_table(spark, own))
 
+    @cached_property
+    def schemas(self) -> Schemas:
+        """The ``table_schemas``, parsed."""
+        return Schemas.of(self.table_schemas)
+
+    @cached_property
+    def chrom_lookup(self) -> Lookup:
+        """The ``chrom_sizes``, measured."""
+        return sizes_by_chrom(self.chrom_sizes)
+
     @cached_property
     def chrom_sizes(self) -> DataFrame:
         """The length of each chromosome of each assembly."""
@@ -74,20 +87,30 @@ class Resources:
                 self._genomes[wanted] = self._open_genome(sorted(wanted))
             return self._genomes[wanted]
 
-    def preparing(self, assemblies: Collection[str]) -> AbstractContextManager:
-        """Get the genomes of these assemblies ready in the background of a block."""
-        steps = [lambda: self.genome_of(assemblies).prepare_lookups()] if assemblies else []
-        return meanwhile(self._inputs.spark, *steps)
+    def preparing(
+        self, families: Collection[str], assemblies: Collection[str]
+    ) -> AbstractContextManager:
+        """Get ready, in the background of a block, what these checks and assemblies will need."""
+        steps = {
+            "vcf": lambda: self.genome_of(assemblies).contigs,
+            "tabular": lambda: self.schemas,
+            "interval": lambda: self.chrom_lookup,
+        }
+        return meanwhile(self._inputs.spark, *(steps[name] for name in families if name in steps))
 
     def _open_genome(self, assemblies: list[str]) -> Genome:
         inputs, spark = self._inputs, self._inputs.spark
         store = self._genome_store or Output(
             spark, f"{shared_folder(spark)}/genomes-{inputs.fingerprint('genome_lines')}"
         )
-        _stock(store, inputs["genome_lines"], set(map(self.profile.stored_name, assemblies)))
-        tables = store.read_all("index"), store.read_all("chunks"), inputs["assembly_report"]
-        is_wanted = F.col("assembly").isin(assemblies)
-        return Genome(*(self.profile.with_own_assemblies(t).where(is_wanted) for t in tables))
+        stored_names = {assembly: self.profile.stored_name(assembly) for assembly in assemblies}
+        _stock(store, inputs["genome_lines"], set(stored_names.values()))
+        index, report = (
+            self.profile.with_own_assemblies(table).where(F.col("assembly").isin(assemblies))
+            for table in (store.read_all("index"), inputs["assembly_report"])
+        )
+        chunks = [store.load("chunks", dict([each])) for each in store.paths("chunks").items()]
+        return Genome(index, chunks, report, stored_names)
 
 
 def prepare_genomes(genome_lines: DataFrame, chrom_sizes: DataFrame, store: Output) -> DataFrame:
@@ -110,8 +133,9 @@ def _stock(store: Output, genome_lines: DataFrame, assemblies: set[str]) -> None
         if version > 1 and (not missing or lines.where("startswith(line_text, '>')").isEmpty()):
             return
         genome = Genome.from_lines(lines)
+        chunks = Table(*genome.chunks, buckets=Buckets(bucket_count(store.spark), CHUNK_KEY))
         with suppress(FileExistsError):
-            store.publish({"chunks": genome.chunks, "index": genome.with_checksums()}, version)
+            store.publish({"chunks": chunks, "index": genome.with_checksums()}, version)
 
 
 def _assemblies_of(table: DataFrame) -> set[str]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandgate.operators import catalog as entries
-from strandgate.plans.patching import apply_results
+from strandgate.plans.patching import patched_catalog, patched_entries
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import RESULT_SCHEMA, conflict_holders, judge_uploads
+from strandgate.plans.uploads import RESULT_SCHEMA, Report, judge_uploads
 from strandgate.runtime import materialize
 from strandgate.sources.output import Output
 
@@ -25,17 +25,17 @@ def run_on_schedule(
 ) -> DataFrame:
     """Make the runs that ``output`` hasn't seen yet, in time order; return all runs' results.
 
-    A run publishes its ``results``, the patched ``catalog`` and its row of ``run_log`` as one
-    version, numbered by its time. So a stopped run has changed nothing and is simply made
+    A run publishes its ``results``, its changes to the ``patched_catalog`` and a row of ``run_log``
+    as one version, numbered by its time. So a stopped run has changed nothing and is simply made
     again, and a time that isn't later than the last finished run is skipped. A run that fails
     is logged in the output's subfolder ``failed``.
     """
-    spark = output.spark
+    spark, kept = output.spark, patched_catalog(output)
     for run_at in sorted(run_times):
         version = int(run_at.timestamp())
         if version < output.next_version():
             continue
-        catalog = output.read("catalog", default=initial_catalog)
+        catalog = kept.current(initial_catalog)
         pending = entries.pending_count(catalog).first().number_of_files_pending
         log = partial(_log_row, spark, run_at, pending)
         if not pending:
@@ -43,7 +43,8 @@ def run_on_schedule(
             output.publish({"results": no_results, "run_log": log("nothing pending")}, version)
             continue
         try:
-            tables = _run(run_at, catalog, objects, credentials, resources)
+            tables, patches = _run(run_at, catalog, objects, credentials, resources)
+            tables |= kept.appending(patches.selectExpr("*", f"{version}L AS changed_in"), catalog)
             output.publish({**tables, "run_log": log("finished")}, version)
         except Exception:
             Output(spark, f"{output.location}/failed").publish({"run_log": log("failed")})
@@ -65,13 +66,12 @@ def _run(
     objects: DataFrame,
     credentials: DataFrame,
     resources: Resources,
-) -> dict[str, DataFrame]:
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables of one run, and the entries that it patches."""
     submitted = entries.pending_work(catalog).where(F.col("created_at") < F.lit(run_at))
     ready = entries.with_expiry(submitted, credentials, run_at).where("may_check")
     ready = materialize(ready.select(*entries.WORK_ITEM_COLUMNS))
-    results = judge_uploads(ready, objects, resources, catalog)
-    return {
-        "results": results.withColumn("run_at", F.lit(run_at)),
-        "conflict_holders": conflict_holders(results, catalog),
-        "catalog": apply_results(catalog, results),
-    }
+    report = Report(judge_uploads(ready, objects, resources, catalog), catalog)
+    results = report.named.withColumn("run_at", F.lit(run_at))
+    tables = {"results": results, "conflict_holders": report.holders}
+    return tables, patched_entries(catalog, report.named)

@@ -7,11 +7,11 @@ from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
-from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, needs_of
+from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, survey
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
-from strandgate.scaling.joins import union_all
-from strandgate.sources.filesets import FileSet, StagedFiles
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.sources.filesets import StagedFiles, routed
 from strandgate.sources.output import Output, Table
 
 
@@ -23,20 +23,18 @@ def validate_staged(
     A file with incomplete arguments is refused unchecked, and one without content is invalid.
     """
     files = staged.files.selectExpr("*", f"{FAMILY} AS family", f"{ARGUMENT_PROBLEM} AS problem")
-    needs = needs_of(files, resources)
-    with resources.preparing(needs.assemblies):
-        accepted = StagedFiles(files.where("problem IS NULL"), staged.content).for_several_checks()
-        paths = files.select("file_path")
-        findings = check_content(accepted, alignment_records, paths, resources, needs)
-    filled = union_all(
-        accepted.content.selectExpr("file_id", "false AS is_alignment", "true AS has_content"),
-        alignment_records.selectExpr("file_id", "true AS is_alignment", "true AS has_content"),
-    ).distinct()
+    known, needs = survey(files, resources)
+    files, paths = known.table, known.table.select("file_path")
+    with resources.preparing(*needs):
+        accepted = routed(known.where("problem IS NULL"), staged.content)
+        findings, filled = concurrently(
+            output.spark,
+            lambda: check_content(accepted.of_family, alignment_records, paths, resources, needs),
+            lambda: _filled(accepted.content, alignment_records),
+        )
+    files = files.selectExpr("*", f"{alignments.IS_ALIGNMENT} AS is_alignment")
     results = materialize(
-        files.selectExpr("*", f"{alignments.IS_ALIGNMENT} AS is_alignment")
-        .join(filled, ["file_id", "is_alignment"], "left")
-        .join(findings, "file_id", "left")
-        .selectExpr(
+        findings.join(filled.join(files, "file_id", "left"), "file_id", "left").selectExpr(
             "file_id",
             """CASE WHEN problem IS NOT NULL THEN 'bad arguments'
                 WHEN has_content AND detail IS NULL THEN 'validated'
@@ -59,6 +57,14 @@ def validate_staged(
     return results
 
 
+def _filled(lines: DataFrame, alignment_records: DataFrame) -> Lookup:
+    found = union_all(
+        lines.selectExpr("file_id", "false AS is_alignment", "true AS has_content"),
+        alignment_records.selectExpr("file_id", "true AS is_alignment", "true AS has_content"),
+    )
+    return Lookup.computed(found.distinct(), "file_id", "is_alignment")
+
+
 def validate_tables(tables: Tables, output: Output, **options) -> DataFrame:
     """Publish each table's verdict and capped errors, and return the verdicts.
 
@@ -74,10 +80,7 @@ def publish_findings(
 ) -> DataFrame:
     """Publish the located faults of all formats as one table, partitioned by family."""
     files = staged.files.selectExpr("*", f"{FAMILY} AS family")
-    arranged = StagedFiles(files, staged.content).for_several_checks()
-
-    def own(family: str) -> FileSet:
-        return arranged.where(f"family = '{family}'")
+    own = routed(Lookup(files, "file_id"), staged.content).of_family
 
     def of_tables() -> DataFrame:
         errors = validator.first_errors(Tables(own("tabular"), resources.table_schemas))

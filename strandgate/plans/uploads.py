@@ -14,13 +14,13 @@ from strandgate.operators.catalog import LACKS_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.specs import WRONG_VERSION
 from strandgate.plans import binaries
-from strandgate.plans.content import ERROR_KEY, FAMILY, Needs, check_content, needs_of
+from strandgate.plans.content import ERROR_KEY, FAMILY, Needs, check_content, survey
 from strandgate.plans.resources import Resources
-from strandgate.runtime import concurrently, materialize, numbered
+from strandgate.runtime import concurrently, materialize, with_ids
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.filesets import UnpackedFiles
-from strandgate.sources.objects import CHECKSUM_COLUMNS, Unpacked, alignment_records, unpack
-from strandgate.sources.requested import requested_objects
+from strandgate.sources.objects import Unpacked, alignment_records, unpack
+from strandgate.sources.requested import with_likely_purposes
 
 FACTS = ("file_size", "content_md5sum", *READ_FACTS)
 RESULT_SCHEMA = """uuid STRING, upload_status STRING, error_keys ARRAY<STRING>, file_size BIGINT,
@@ -50,10 +50,14 @@ _ARGUMENTS = {
     "validate_onlist_files": "IF(family = 'spec', validate_onlist_files, NULL)",
 }
 _OPTIONAL_ARGUMENTS = {"schema_name": "string(NULL)", "max_errors": "int(NULL)"}
-_DECODER = f"""CASE
-    WHEN file_format IN ('bam', 'fastq') THEN file_format
-    WHEN NOT {one_of('file_format', ('cram', *formats.BINARY_TRACK_FORMATS))} THEN 'text'
-END AS decoder"""
+# What an object is read for: the family that judges its content, or else its checksums alone.
+_IS_OPAQUE = one_of("file_format", ("cram", *formats.BINARY_TRACK_FORMATS))
+_PURPOSE = f"IF(family IS NULL OR {_IS_OPAQUE}, 'checksums', family) AS purpose"
+_DECODERS = {"alignment": "bam", "fastq": "fastq"} | dict.fromkeys(
+    ("fasta", "interval", "spec", "tabular", "vcf"), "text"
+)
+_CONFLICT = "content_md5sum_error"
+_HAS_CONFLICT = f"array_contains(error_keys, '{_CONFLICT}')"
 
 
 def judge_uploads(
@@ -62,52 +66,31 @@ def judge_uploads(
     resources: Resources,
     catalog: DataFrame | None,
     known_paths: DataFrame | None = None,
-    name_rivals: bool = True,
 ) -> DataFrame:
     """A row of ``RESULT_SCHEMA`` per work item; ``errors`` maps error keys to their details.
 
-    Repeated content is sought in ``catalog``, unless that is None. Barcode lists are sought
-    among ``known_paths``, by default those of ``objects``. A FASTA sequence may have any length.
-    Any other line that Spark cannot hold leaves an otherwise faultless entry 'pending'.
-    Without ``name_rivals`` a conflict's message only counts them, which is enough for verdicts.
+    Every item gets a final verdict, however long its file or its lines. Repeated content is sought
+    in ``catalog``, unless that is None; the message of a conflict only counts the rivals, whom a
+    ``Report`` names. Barcode lists are sought among ``known_paths``, by default all of ``objects``.
     """
-    spark = entries.sparkSession
-    if known_paths is None:
-        known_paths = objects.select("object_path")
-    if name_rivals:
-        holders_of, with_conflicts = integrity.holder_names, integrity.with_content_conflicts
-    else:
-        holders_of, with_conflicts = integrity.holder_counts, integrity.with_counted_conflicts
+    known_paths = known_paths or objects.select("object_path")
     asking = _with_request(entries)
-    files = numbered(asking.select("request.*").distinct(), "file_id")
-    needs, stored = concurrently(
-        spark, lambda: needs_of(files, resources), lambda: _with_requests(objects, files)
-    )
-    with resources.preparing(needs.assemblies):
-        unpacked = unpack(stored.selectExpr("*", "object_path AS file_path"))
-        findings, checked, holders = concurrently(
-            spark,
-            lambda: _content_findings(unpacked, known_paths, resources, needs),
-            lambda: _with_checksums(asking, unpacked.summaries),
-            lambda: catalog and holders_of(unpacked.summaries, catalog),
+    requests = asking.select("request.*").distinct().selectExpr("*", _PURPOSE)
+    files, needs = survey(with_ids(requests, "file_id"), resources)
+    with resources.preparing(*needs):
+        stored = with_likely_purposes(objects, files.table, [*needs.families, "checksums"])
+        unpacked = unpack(stored, _DECODERS)
+        findings, checked = concurrently(
+            entries.sparkSession,
+            lambda: _content_findings(files, unpacked, known_paths, resources, needs),
+            lambda: materialize(_with_integrity(asking, files, unpacked.summaries, catalog)),
         )
     checked = findings.join(checked, "uuid", "left")
     if resources.decode_binaries:
         checked = _with_binary_checks(checked, entries, objects, resources, catalog)
-    if catalog is None:
-        checked = checked.selectExpr("*", "string(NULL) AS conflict")
-    else:
-        checked = with_conflicts(checked, catalog, holders)
     return materialize(_verdicts(checked, resources.profile.gzip_policy))
 
 
-def _with_requests(objects: DataFrame, files: DataFrame) -> DataFrame:
-    """The objects that are asked for, each once, with all of its ``requests``."""
-    request = f"struct({', '.join(files.drop('object_path').columns)}, {_DECODER})"
-    wanted = files.groupBy("object_path").agg(*exprs(f"collect_list({request}) AS requests"))
-    return requested_objects(objects, materialize(wanted))
-
-
 def _with_request(entries: DataFrame) -> DataFrame:
     """What is needed of each entry, with the arguments of its content check as ``request``."""
     absent = [name for name in _OPTIONAL_ARGUMENTS if name not in entries.columns]
@@ -125,22 +108,36 @@ def _with_request(entries: DataFrame) -> DataFrame:
 
 
 def _content_findings(
-    unpacked: Unpacked, known_paths: DataFrame, resources: Resources, needs: Needs
+    files: Lookup, unpacked: Unpacked, known_paths: DataFrame, resources: Resources, needs: Needs
 ) -> Lookup:
-    decoded = unpacked.summaries.where(
-        f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
-        " AND NOT has_vast_line"
-    )
-    records = alignment_records(unpacked.runs.where("family = 'alignment'"))
-    files = UnpackedFiles(decoded, unpacked.runs)
-    return Lookup(check_content(files, records, known_paths, resources, needs), "file_id")
+    with_content = F.expr("IF(purpose = family, object_path, NULL)")
+    paths = {"file_path": F.col("object_path"), "object_path": with_content}
+    listed = files.table.withColumns(paths)
+
+    def files_of(family: str) -> UnpackedFiles:
+        runs, pieces = (t.where(f"purpose = '{family}'") for t in (unpacked.runs, unpacked.pieces))
+        long_lines = pieces if family in unpacked.in_pieces else None
+        return UnpackedFiles(listed.where(f"family = '{family}'"), runs, long_lines, files.size)
+
+    aligned = files_of("alignment")
+    records = alignment_records(aligned.by_file(aligned.content, "first_no"))
+    return check_content(files_of, records, known_paths, resources, needs)
 
 
-def _with_checksums(asking: DataFrame, summaries: DataFrame) -> DataFrame:
+def _with_integrity(
+    asking: DataFrame, files: Lookup, summaries: Lookup, catalog: DataFrame | None
+) -> DataFrame:
+    """The entries with their checksums and any conflict, and a file_id if their content counts."""
     request = f"struct({', '.join(_ARGUMENTS)}) AS request"
-    facts = ("file_id", *CHECKSUM_COLUMNS, "decode_error", "has_vast_line")
-    by_request = Lookup(summaries.selectExpr(request, *facts), "request")
-    return by_request.join(asking, "uuid", "left").drop("request")
+    by_request = files.derived(files.table.selectExpr(request, "file_id", "purpose"), "request")
+    asking = by_request.join(asking, "uuid").select("*", "request.object_path").drop("request")
+    is_decoded = f"{integrity.IS_READABLE} AND decode_error IS NULL AND file_format <> 'cram'"
+    checked = summaries.join(asking, "uuid", "left")
+    checked = checked.withColumn("file_id", F.expr(f"IF({is_decoded}, file_id, NULL)"))
+    if catalog is None:
+        return checked.selectExpr("*", "string(NULL) AS conflict")
+    counts = integrity.holder_counts(summaries.table, catalog)
+    return integrity.with_counted_conflicts(checked, catalog, counts)
 
 
 def _verdicts(checked: DataFrame, gzip_policy: integrity.GzipPolicy) -> DataFrame:
@@ -154,8 +151,7 @@ def _verdicts(checked: DataFrame, gzip_policy: integrity.GzipPolicy) -> DataFram
     return checked.selectExpr("*", f"{errors} AS errors").selectExpr(
         "uuid",
         """CASE WHEN file_size IS NULL THEN 'file not found'
-            WHEN size(errors) > 0 THEN 'invalidated'
-            WHEN has_vast_line THEN 'pending' ELSE 'validated' END AS upload_status""",
+            WHEN size(errors) > 0 THEN 'invalidated' ELSE 'validated' END AS upload_status""",
         "sort_array(map_keys(errors)) AS error_keys",
         *FACTS,
         "errors",
@@ -193,18 +189,32 @@ def content_errors(results: DataFrame) -> DataFrame:
 
 def conflict_holders(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every live entry on record for a content that caused a conflict, however many there are."""
-    conflicting = results.where("array_contains(error_keys, 'content_md5sum_error')")
-    return integrity.content_holders(conflicting, catalog)
+    return integrity.content_holders(results.where(_HAS_CONFLICT), catalog)
 
 
-def result_tables(results: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """A run's verdicts, facts and errors, keyed by uuid, and its ``conflict_holders``."""
-    return {
-        "verdicts": results.select("uuid", "upload_status", "error_keys"),
-        "facts": results.selectExpr("uuid", *FACTS, CHECKER_VERSION),
-        "errors": error_rows(results),
-        "conflict_holders": conflict_holders(results, catalog),
-    }
+class Report:
+    """Results as they are written out: ``named`` has all rivals in the message of each conflict.
+
+    Such messages grow with the catalog, so they are built last and never kept in between.
+    """
+
+    def __init__(self, results: DataFrame, catalog: DataFrame):
+        self._results, self.holders = results, conflict_holders(results, catalog)
+        conflicts = results.where(_HAS_CONFLICT)
+        conflicts = integrity.with_content_conflicts(conflicts, catalog, self.holders)
+        errors = f"transform_values(errors, (key, own) -> IF(key = '{_CONFLICT}', conflict, own))"
+        conflicts = conflicts.withColumn("errors", F.expr(errors)).select(results.columns)
+        self.named = results.where(f"NOT {_HAS_CONFLICT}").union(conflicts)
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The verdicts, facts and errors, keyed by uuid, and the ``conflict_holders``."""
+        return {
+            "verdicts": self._results.select("uuid", "upload_status", "error_keys"),
+            "facts": self._results.selectExpr("uuid", *FACTS, CHECKER_VERSION),
+            "errors": error_rows(self.named),
+            "conflict_holders": self.holders,
+        }
 
 
 def payloads(results: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from strandgate.sources.tables import Inputs
 def spec_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The region trees as rows; unreadable documents go to a ``quarantine`` table."""
     documents = specs.Specs(Inputs(spark, folder).staged())
-    Output.fresh(spark, "specs").publish({"quarantine": specs.unreadable(documents)})
+    Output.fresh(spark, "specs").publish({"quarantine": specs.set_aside(documents)})
     return specs.regions(documents)
 
 

@@ -1,12 +1,15 @@
 """The streaming jobs, each run over all that its input table holds so far."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandgate.operators.edits import EDITABLE_FIELDS
 from strandgate.plans.resources import Resources
+from strandgate.queries.catalog import DEFAULT_RUN_AT
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
-from strandgate.streaming import arrivals, edits, lines
+from strandgate.streaming import arrivals, edits, lines, pending
 
 
 def stream_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +45,22 @@ def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current.select("uuid", *EDITABLE_FIELDS)
 
 
+def stream_pending_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the catalog's edits through three runs, each judging what is pending by then."""
+    inputs = Inputs(spark, folder)
+    *daily, last = (DEFAULT_RUN_AT + timedelta(days=days) for days in (0, 1, 4))
+    verdicts = pending.follow_catalog(
+        inputs.stream("catalog_edits"),
+        [*map(pending.Run, daily), pending.Run(last, takes_all=True)],
+        inputs.with_all_columns("file_catalog"),
+        inputs["stored_objects"],
+        Resources(inputs),
+        Output.fresh(spark, "followed"),
+    )
+    judged = ("upload_status", "error_keys", "content_md5sum")
+    return verdicts.select("uuid", "run_at", "md5sum", *judged)
+
+
 def stream_fastq_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the statistics of FASTQ files current while their lines arrive."""
     inputs, output = Inputs(spark, folder), Output.fresh(spark, "fastq-stats")

@@ -31,10 +31,10 @@ STRICT_PROFILE = RuleProfile(
 )
 
 
-def _judge(inputs: Inputs, work: DataFrame | None = None, name_rivals: bool = True) -> DataFrame:
+def _judge(inputs: Inputs, work: DataFrame | None = None) -> DataFrame:
     catalog, objects = inputs["file_catalog"], inputs["stored_objects"]
     work = pending_work(catalog) if work is None else work
-    return uploads.judge_uploads(work, objects, Resources(inputs), catalog, name_rivals=name_rivals)
+    return uploads.judge_uploads(work, objects, Resources(inputs), catalog)
 
 
 def validate_pending_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def validate_oldest_pending(spark: SparkSession, folder: str, limit: int | None
     """A run over the ``limit`` longest-waiting uploads only; None means all."""
     inputs = Inputs(spark, folder)
     queue = materialize(oldest_first(pending_work(inputs["file_catalog"]), limit))
-    results = _judge(inputs, queue, name_rivals=False)
+    results = _judge(inputs, queue)
     return queue.select("uuid", "queue_position").join(
         results.select("uuid", "upload_status", "error_keys", "file_size"), "uuid"
     )
@@ -158,7 +158,7 @@ def stored_content_errors(spark: SparkSession, folder: str) -> DataFrame:
 def validation_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A run's verdicts, bytes and most common failure per lab and format."""
     inputs = Inputs(spark, folder)
-    return uploads.outcome_summary(_judge(inputs, name_rivals=False), inputs["file_catalog"])
+    return uploads.outcome_summary(_judge(inputs), inputs["file_catalog"])
 
 
 def bam_file_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +167,7 @@ def bam_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return binaries.check_bams(pending_work(inputs["file_catalog"]), inputs["stored_objects"])
 
 
-def binary_track_check(spark: SparkSession, folder: str) -> DataFrame:
+def stored_track_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending bigBed, bigWig or bigInteract upload is sound and fits its assembly."""
     inputs = Inputs(spark, folder)
     work = pending_work(inputs["file_catalog"])

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 BLOCK_ROWS_SETTING = "spark.strandgate.blockRows"
 BROADCAST_BYTES_SETTING = "spark.strandgate.broadcastBytes"
 BUCKETS_SETTING = "spark.strandgate.buckets"
+FILTER_BLOCKS_SETTING = "spark.strandgate.filterBlocks"
+LARGEST_VALUE_SETTING = "spark.strandgate.largestValueBytes"
+PIECE_CHARACTERS_SETTING = "spark.strandgate.pieceCharacters"
+TASK_BYTES_SETTING = "spark.strandgate.taskBytes"
 
 # Results depend on none of these.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles several hundred classes, which further runs and batches can reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -43,8 +49,29 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Into how many buckets a new table is divided if it is going to be updated by key."""
-    return int(spark.conf.get(BUCKETS_SETTING, str(2 * spark.sparkContext.defaultParallelism)))
+    """Into how many buckets a genome is divided when it is prepared."""
+    usual = min(spark.sparkContext.defaultParallelism, 256)
+    return int(spark.conf.get(BUCKETS_SETTING, str(usual)))
+
+
+def filter_blocks(spark: SparkSession) -> int:
+    """The most blocks of 64 bytes in a Bloom filter. Fifty keys to a block let 1% of others in."""
+    return int(spark.conf.get(FILTER_BLOCKS_SETTING, str(1 << 19)))
+
+
+def largest_value_bytes(spark: SparkSession) -> int:
+    """The longest text that fits into a row. Spark's rows end at 2 GB."""
+    return int(spark.conf.get(LARGEST_VALUE_SETTING, str((1 << 31) - (1 << 20))))
+
+
+def piece_characters(spark: SparkSession) -> int:
+    """A line of more characters than this travels in pieces of this length."""
+    return int(spark.conf.get(PIECE_CHARACTERS_SETTING, str(1 << 20)))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How many stored bytes of real files are given to one task."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(128 << 20)))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -113,12 +140,17 @@ def _remove_at_exit(spark: SparkSession, made_here: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
 
 
-def numbered(frame: DataFrame, name: str) -> DataFrame:
+def with_ids(frame: DataFrame, name: str) -> DataFrame:
     """Add distinct ids that follow the rows' order, with gaps.
 
-    They are fixed by a checkpoint before anything uses them, so no retry can change them.
+    The result has to be stored before anything uses them, so that no retry can change them.
     """
-    return materialize(frame.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+    return frame.selectExpr("*", f"monotonically_increasing_id() AS {name}")
+
+
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """``with_ids``, fixed by a checkpoint."""
+    return materialize(with_ids(frame, name))
 
 
 @contextmanager

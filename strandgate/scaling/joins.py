@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from strandgate.runtime import block_rows, broadcast_bytes, materialize, observed
+from strandgate.runtime import block_rows, broadcast_bytes, counted, materialize, observed
 
 # At most this many keys are split, each into at most this many parts. Any other key holds
 # less than 1/HOT_KEYS of the rows and is joined as it is.
 HOT_KEYS = 20_000
 
+_STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -89,18 +90,14 @@ def salted_join(
     retried task sends each row the same way. ``also`` is a further condition for a match.
     """
     keys = list(keys)
-    block = block_rows(rows.sparkSession)
-    hottest = rows.groupBy(*keys).count().where(f"count > {block}").orderBy(F.desc("count"))
-    salts = f"least(ceil(count / {block}), {HOT_KEYS}) AS _salts"
-    hot = F.broadcast(materialize(hottest.limit(HOT_KEYS).selectExpr(*keys, salts)))
-
+    rows, table = _with_salt_counts(rows, table, keys)
     matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
     row_salt = (
         f"pmod(xxhash64({spread_by}), IF({matches_nothing}, {HOT_KEYS}, coalesce(_salts, 1)))"
     )
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.expr(row_salt))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.expr(every_salt))
+    dealt = rows.withColumn("_salt", F.expr(row_salt))
+    repeated = table.withColumn("_salt", F.expr(every_salt))
     dealt, repeated, keys = dealt.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"]
     if also is None:
         return dealt.join(repeated, keys, how).drop("_salt")
@@ -110,6 +107,19 @@ def salted_join(
     return joined.drop("_salt", *theirs.values())
 
 
+def _with_salt_counts(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """Both sides with the ``_salts`` of hot keys. A stream can't be counted, so all of its are."""
+    if rows.isStreaming:
+        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    block = block_rows(rows.sparkSession)
+    hottest = rows.groupBy(*keys).count().where(f"count > {block}").orderBy(F.desc("count"))
+    salts = f"least(ceil(count / {block}), {HOT_KEYS}) AS _salts"
+    hot, count = counted(hottest.limit(HOT_KEYS).selectExpr(*keys, salts))
+    if not count:
+        return [side.withColumn("_salts", F.lit(1)) for side in (rows, table)]
+    return [side.join(F.broadcast(hot), keys, "left") for side in (rows, table)]
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -4,12 +4,13 @@ A check doesn't care whether its lines were staged one by one or unpacked from u
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandgate.functions.text import without_cr
 from strandgate.runtime import scratch_table
 from strandgate.scaling.joins import Lookup
 
@@ -38,6 +39,14 @@ class FileSet(ABC):
     def lines_with(self, per_file: Lookup) -> DataFrame:
         """The lines of the files in a lookup by file_id, with its columns."""
 
+    def pieces(self, *per_file: str) -> DataFrame | None:
+        """The lines that are too long to be among ``lines``, if there are any, in pieces.
+
+        A piece has file_id, line_no, chars_before, is_last, its line_start, its text as ``written``
+        and as ``text`` less the line's trailing CR. The verdict of each format takes these in.
+        """
+        return None
+
     def read_tallies(self) -> list[DataFrame]:
         """Any FASTQ reads that are known to be sound and come as totals instead of lines."""
         return []
@@ -62,23 +71,16 @@ class StagedFiles(FileSet):
     def lines_with(self, per_file: Lookup) -> DataFrame:
         return per_file.join(self.content, "line_no")
 
-    def for_several_checks(self) -> "RoutedFiles":
-        """The files arranged to be read by one check per ``family``, in one scan of the lines.
-
-        Each line is joined to its file once and written out by family. Of a file without a
-        family only the line numbers are kept.
-        """
-        lines = self.lines_with(Lookup(self.files.drop("file_path"), "file_id"))
-        lines = lines.withColumn("line_text", F.expr("nvl2(family, line_text, NULL)"))
-        lines = lines.fillna({"family": "unchecked"})
-        return RoutedFiles(self.files, scratch_table(lines, "family"))
-
 
 class RoutedFiles(FileSet):
     """Files whose content already carries their arguments, so that reading it takes no join."""
 
     def where(self, condition: str) -> Self:
-        return type(self)(self.files.where(condition), self.content.where(condition))
+        return RoutedFiles(self.files.where(condition), self.content.where(condition))
+
+    def of_family(self, family: str) -> Self:
+        """The files of one family of checks."""
+        return self.where(f"family = '{family}'")
 
     def lines(self, *per_file: str) -> DataFrame:
         return self.content.selectExpr("file_id", *per_file, "line_no", "line_text")
@@ -87,14 +89,59 @@ class RoutedFiles(FileSet):
         return per_file.join(self.lines(), "line_no")
 
 
-class UnpackedFiles(RoutedFiles):
-    """Routed files whose content comes as runs of whole lines (first_no, text)."""
+def routed(files: Lookup, lines: DataFrame) -> RoutedFiles:
+    """Staged files arranged to be read by one check per ``family``, in one scan of their lines.
+
+    Each line is joined to its file once and written out by family. Of a file without a family only
+    the line numbers are kept.
+    """
+    lines = files.derived(files.table.drop("file_path")).join(lines, "line_no")
+    lines = lines.withColumn("line_text", F.expr("nvl2(family, line_text, NULL)"))
+    return RoutedFiles(files.table, scratch_table(lines.fillna({"family": "unchecked"}), "family"))
+
+
+@dataclass(frozen=True)
+class UnpackedFiles(FileSet):
+    """Files whose content was unpacked from the object at their object_path.
+
+    ``content`` has runs of whole lines (first_no, text), and ``long_lines`` the pieces of all other
+    lines. ``size`` bounds the bytes of ``files``.
+    """
+
+    long_lines: DataFrame | None
+    size: int
+
+    def where(self, condition: str) -> Self:
+        return replace(self, files=self.files.where(condition))
 
     def lines(self, *per_file: str) -> DataFrame:
-        return split_lines(self.content.selectExpr("file_id", *per_file, "first_no", "text"))
+        runs = self.content.where("text IS NOT NULL").select("object_path", "first_no", "text")
+        return split_lines(self.by_file(runs, "first_no", *per_file))
+
+    def lines_with(self, per_file: Lookup) -> DataFrame:
+        return per_file.join(self.lines(), "line_no")
+
+    def pieces(self, *per_file: str) -> DataFrame | None:
+        if self.long_lines is None:
+            return None
+        pieces = self.long_lines.withColumnRenamed("text", "written").drop("purpose")
+        text = f"IF(is_last, {without_cr('written')}, written) AS text"
+        return self.by_file(pieces, "line_no, chars_before", *per_file).selectExpr("*", text)
 
     def read_tallies(self) -> list[DataFrame]:
-        return [self.content.where("tally IS NOT NULL").select("file_id", "tally.*")]
+        tallies = self.content.where("tally IS NOT NULL").select("object_path", "tally.*")
+        totals = tallies.groupBy("object_path").agg(
+            *(F.sum(name).alias(name) for name in ("reads", "total_length")),
+            F.min("shortest").alias("shortest"),
+            F.max("longest").alias("longest"),
+        )
+        return [self.by_file(totals, "object_path")]
+
+    def by_file(self, rows: DataFrame, spread_by: str, *per_file: str) -> DataFrame:
+        """Rows by object_path, once for each file that is stored there."""
+        files = self.files.selectExpr("object_path", "file_id", *per_file)
+        known = Lookup(self.files, size=self.size).derived(files, "object_path")
+        return known.join(rows, spread_by).drop("object_path")
 
 
 def split_lines(runs: DataFrame) -> DataFrame:

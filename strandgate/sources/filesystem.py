@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, for any location that Spark itself can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
 
+    def holding(self, name: str, among: str) -> list[str]:
+        """The names of the subfolders that match the pattern ``among`` and hold that name."""
+        own = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._root.toString())
+        found = self._fs.globStatus(self._path(f"{own}/{among}/{name}")) or []
+        return [status.getPath().getParent().getName() for status in found]
+
     def files(self) -> list[tuple[str, int, int]]:
         """The address, size and time of change of every file at or below this place."""
         found, listing = [], self._fs.listFiles(self._root, True)

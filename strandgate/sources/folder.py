@@ -5,44 +5,21 @@ Spark's own file sources won't do here: they hide empty files and names starting
 """
 
 from collections import deque
-from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlsplit
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandgate.runtime import block_rows, materialize
+from strandgate.runtime import block_rows, materialize, observed, task_bytes, with_ids
 from strandgate.scaling.joins import union_all
+from strandgate.scaling.ordering import running_totals
 from strandgate.sources.filesystem import Folder
+from strandgate.sources.listing import LISTING, Entry, FileSystems, Tree
 
-_LISTING = "object_path STRING, location STRING, listed_size BIGINT, modified_at TIMESTAMP"
-_TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 16 << 10
 
 
-class FileSystems:
-    """Reaches files by address, with one connection per host or bucket."""
-
-    def __init__(self):
-        self._connected = {}
-
-    def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
-        """The file system of an address and the path within it."""
-        address = urlsplit(location)
-        host = f"{address.scheme}://{address.netloc}/"
-        if host not in self._connected:
-            self._connected[host] = fs.FileSystem.from_uri(host)
-        system, top = self._connected[host]
-        return system, top.rstrip("/") + unquote(address.path)
-
-    def open(self, location: str) -> pa.NativeFile:
-        """The file's bytes as they are stored."""
-        system, path = self.resolve(location)
-        return system.open_input_file(path)
-
-
 def single_file(spark: SparkSession, path: str) -> DataFrame:
     """One file as an objects table, with ``path`` as its object_path."""
     location = Folder(spark, str(path)).uri
@@ -61,64 +38,66 @@ def single_file(spark: SparkSession, path: str) -> DataFrame:
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: object_path (from '/' there), location, listed_size, modified_at.
 
-    Tasks do the listing. Each lists the folders it was given, walks on until it has seen a block
-    of entries, and hands back the subfolders it didn't reach, which are dealt out again.
+    Tasks do the listing, a page of entries at a time. Each lists the folders it was given, walks on
+    until it has seen a block of entries, and hands back the subfolders it didn't reach, which are
+    dealt out again.
     """
-    root = Folder(spark, str(folder)).uri.rstrip("/")
-    budget = block_rows(spark)
+    root, budget = Folder(spark, str(folder)).uri, block_rows(spark)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = FileSystems().resolve(root)
-        waiting = deque(path for batch in batches for path in batch["object_path"].to_pylist())
-        found, seen, given = [], 0, len(waiting)
-        while waiting and (given > 0 or seen < budget):
-            seen += _list_into(system, top, waiting, found)
-            given -= 1
-            if len(found) >= budget:
-                yield _listing(root, found)
-                found = []
-        yield _listing(root, found + [(path, None, None) for path in waiting])
+        tree = Tree(root)
+        given = (path for batch in batches for path in batch["object_path"].to_pylist())
+        return tree.batches(walk_some(tree, given, budget), budget)
 
     listings = []
     unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("object_path"))
     while True:
-        listing = materialize(unvisited.mapInArrow(walk, _LISTING))
+        found = unvisited.mapInArrow(walk, LISTING)
+        listing, seen = observed(found, folders="count_if(listed_size IS NULL)")
         listings.append(listing.where("listed_size IS NOT NULL"))
-        folders = listing.where("listed_size IS NULL")
-        if folders.isEmpty():
+        if not seen["folders"]:
             return union_all(*listings)
+        folders = listing.where("listed_size IS NULL")
         unvisited = folders.repartition(spark.sparkContext.defaultParallelism, "object_path")
 
 
+def walk_some(tree: Tree, given: Iterable[str], budget: int) -> Iterator[Entry]:
+    """The files of the given folders and of some below them, and the folders left unvisited."""
+    waiting, seen = deque(), 0
+
+    def visit(folder: str) -> Iterator[Entry]:
+        nonlocal seen
+        for entry in tree.entries(folder):
+            seen += 1
+            if entry.is_folder and seen < budget:
+                waiting.append(entry)
+            else:
+                yield entry
+
+    for folder in given:
+        yield from visit(folder)
+    while waiting and seen < budget:
+        yield from visit(waiting.popleft().path)
+    yield from waiting
+
+
 def spread_by_size(files: DataFrame) -> DataFrame:
-    """Deal listed files over as many tasks as their bytes call for; Spark sees only short rows."""
-    count, size = files.selectExpr("count(*)", f"sum(listed_size + {_OPEN_COST_BYTES})").first()
-    wanted = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _TASK_BYTES)
-    # A few partitions per file make it rare that two huge files share one.
-    tasks = min(wanted, 4 * count) if count > 1 else 1
-    return files.drop("listed_size").repartition(tasks, "object_path")
-
-
-def _list_into(system: fs.FileSystem, top: str, waiting: deque, found: list) -> int:
-    """List the next waiting folder, queue its subfolders and return its number of entries."""
-    parent = waiting.popleft()
-    entries = system.get_file_info(fs.FileSelector(top + parent))
-    for entry in entries:
-        path = f"{parent}/{entry.base_name}"
-        if entry.type == fs.FileType.Directory:
-            waiting.append(path)
-        elif entry.is_file:
-            found.append((path, entry.size, entry.mtime_ns // 1000))
-    return len(entries)
-
-
-def _listing(root: str, entries: list[tuple[str, int | None, int | None]]) -> pa.RecordBatch:
-    paths, sizes, times = zip(*entries) if entries else ((), (), ())
-    return pa.record_batch(
-        {
-            "object_path": pa.array(paths, pa.string()),
-            "location": pa.array([root + quote(path) for path in paths], pa.string()),
-            "listed_size": pa.array(sizes, pa.int64()),
-            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
-        }
+    """Pack listed files into tasks of about equal bytes; Spark sees only short rows.
+
+    The files are laid end to end and cut at equal distances, so a task has at most its share and
+    one more file. A file above the share counts as exactly that, and so meets no other such file.
+    """
+    spark = files.sparkSession
+    cost = f"least(listed_size + {_OPEN_COST_BYTES}, {{}})"
+    queue, seen = observed(
+        with_ids(files.selectExpr("*", "0 AS queue"), "place"),
+        count="count(*)",
+        total=f"nvl(sum({cost.format(task_bytes(spark))}), 0)",
     )
+    if seen["count"] < 2:
+        return queue.select(files.columns).drop("listed_size")
+    share = min(task_bytes(spark), -(-seen["total"] // spark.sparkContext.defaultParallelism))
+    laid_out = running_totals(queue, "queue", "place", {"reach": cost.format(share)})
+    task = F.expr(f"int((reach - {cost.format(share)}) DIV {share})")
+    packed = laid_out.repartitionById(-(-seen["total"] // share), task)
+    return packed.select(files.columns).drop("listed_size")

@@ -5,8 +5,9 @@ location and listed_size of a file, which is streamed and so may have any size.
 """
 
 import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,28 +16,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strandgate.functions.sql import exprs
-from strandgate.runtime import materialize, scratch_table
-from strandgate.scaling.joins import Lookup, union_all
+from strandgate.runtime import largest_value_bytes, observed, piece_characters, scratch_table
+from strandgate.scaling.joins import Lookup, total_bytes, union_all
 from strandgate.sources.bam import coordinate_runs
-from strandgate.sources.folder import FileSystems, spread_by_size
+from strandgate.sources.filesets import split_lines
+from strandgate.sources.folder import spread_by_size
+from strandgate.sources.listing import FileSystems
 from strandgate.sources.reads import TALLY, read_runs
 from strandgate.sources.streams import ObjectReader, line_runs
 
 CHECKSUM_COLUMNS = ("file_size", "calculated_md5sum", "gzip_state", "content_md5sum")
 _CHECKSUMS = "file_size BIGINT, calculated_md5sum STRING, gzip_state STRING, content_md5sum STRING"
-_RUNS = f"""first_no BIGINT, text STRING, tally {TALLY}, ref_ids ARRAY<INT>, positions ARRAY<INT>,
-    left_out INT"""
-_PIECES = "piece_no BIGINT, line_start STRING"
-_DECODERS = {"text": line_runs, "fastq": read_runs, "bam": coordinate_runs}
+_UNPACKED = f"""purpose STRING, {_CHECKSUMS}, decode_error STRING, first_no BIGINT, text STRING,
+    tally {TALLY}, ref_ids ARRAY<INT>, positions ARRAY<INT>, left_out INT, chars_before BIGINT,
+    is_last BOOLEAN, line_start STRING"""
+_KEY = ("object_path", "purpose")
+_SUMMARY = (*_KEY, *CHECKSUM_COLUMNS, "decode_error")
+_RUN = (*_KEY, "first_no", "text", "tally", "ref_ids", "positions", "left_out")
+_PIECE = (*_KEY, "first_no AS line_no", "chars_before", "text", "is_last", "line_start")
+_DECODERS = {
+    "text": line_runs,
+    "fastq": read_runs,
+    "bam": lambda content, _: coordinate_runs(content),
+    None: lambda content, _: (),
+}
 
 _BATCH_WEIGHT = 4 << 20
 
-# Spark holds a row of at most 2 GB, and the rules keep a line beside its cells.
-LONGEST_WHOLE_LINE = 600 << 20
-# To the FASTA rules a run of letters is as good as one letter, and one fault as good as many.
-_CONDENSED_PIECE = """IF(family = 'fasta' AND line_start <> '>',
-    left(regexp_replace(text, '[A-Za-z]++', 'N'), 3), text)"""
-
 
 def scan_objects(
     objects: DataFrame, read: Callable[..., Iterator[dict]], added: str, using: Sequence[str] = ()
@@ -55,12 +61,12 @@ def scan_objects(
     added_schema = StructType.fromDDL(added)
     added_arrow = to_arrow_schema(added_schema)
 
-    def to_batch(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
-        repeated = batch.select(kept_names).take(origins)
+    def to_batch(batch: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
+        repeated = batch.select(kept_names).take([row["origin"] for row in rows])
         new = pa.RecordBatch.from_pylist(rows, added_arrow)
         return pa.record_batch(repeated.columns + new.columns, kept_names + added_arrow.names)
 
-    def rows_of(batch: pa.RecordBatch, open_object: Callable) -> Iterator[tuple[int, dict]]:
+    def rows_of(batch: pa.RecordBatch, open_object: Callable) -> Iterator[dict]:
         options = [batch[name].to_pylist() for name in using]
         for index, value in enumerate(batch[source]):
             try:
@@ -69,27 +75,28 @@ def scan_objects(
                 continue
             with opened as stream:
                 for row in read(stream, *(option[index] for option in options)):
-                    yield index, row
+                    yield row | {"origin": index}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_object = FileSystems().open if source == "location" else io.BytesIO
         for batch in batches:
-            origins, rows, weight = [], [], 0
-            for index, row in rows_of(batch, open_object):
-                origins.append(index)
-                rows.append(row)
-                weight += _weight(row)
-                if weight >= _BATCH_WEIGHT:
-                    yield to_batch(batch, origins, rows)
-                    origins, rows, weight = [], [], 0
-            if rows:
-                yield to_batch(batch, origins, rows)
+            for rows in in_light_batches(rows_of(batch, open_object)):
+                yield to_batch(batch, rows)
 
     return objects.mapInArrow(scan, StructType(kept + added_schema.fields))
 
 
-def _weight(row: dict) -> int:
-    return 64 + sum(len(value) for value in row.values() if isinstance(value, str | bytes | list))
+def in_light_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in lists of a few megabytes each."""
+    batch, weight = [], 0
+    for row in rows:
+        batch.append(row)
+        weight += 64 + sum(len(v) for v in row.values() if isinstance(v, str | bytes | list))
+        if weight >= _BATCH_WEIGHT:
+            yield batch
+            batch, weight = [], 0
+    if batch:
+        yield batch
 
 
 def checksums(objects: DataFrame) -> DataFrame:
@@ -103,87 +110,86 @@ def checksums(objects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """The outcome of one pass over objects.
+    """The outcome of one pass over objects, by object_path and purpose.
 
-    ``summaries`` has a row per request with the object's checksums, any decode_error, and
-    whether it ``has_vast_line``: one that Spark cannot hold, which is no fault of the file.
-    ``runs`` has the decoded content by ``family``. Damage only shows at its place in the object,
-    so the runs include the readable start of broken objects. Vast lines are not among the runs but
-    in ``vast_pieces``, with first_no, piece_no and text.
+    ``summaries`` has the object's checksums and any decode_error. ``runs`` has the decoded content
+    but for its long lines, which are in ``pieces``; ``in_pieces`` lists the purposes that have any.
+    Damage only shows at its place in the object, so both include the start of broken objects.
     """
 
-    summaries: DataFrame
+    summaries: Lookup
     runs: DataFrame
-    vast_pieces: DataFrame
-
-
-def unpack(objects: DataFrame) -> Unpacked:
-    """Checksum each object once, and decode it for each of its ``requests``.
-
-    A request is a struct with a ``decoder`` ('text', 'fastq', 'bam' or null), a ``family`` and any
-    further fields, which become columns. The result is written once, partitioned by family. Each
-    check then reads only its own, and one huge object is spread over as many tasks as it needs.
+    pieces: DataFrame
+    in_pieces: list[str]
+
+    def whole_lines(self) -> DataFrame:
+        """Every line: object_path, line_no and line_text, which is null if no value can hold it."""
+        lines = split_lines(self.runs.select("object_path", "first_no", "text"))
+        if not self.in_pieces:
+            return lines
+        text = "array_join(sort_array(collect_list(struct(chars_before, text))).text, '')"
+        held = self._unheld.join(self.pieces, "chars_before", "anti").groupBy(self._unheld.keys)
+        return union_all(lines, held.agg(*exprs(f"{text} AS line_text")), self._unheld.table)
+
+    def unheld_pieces(self) -> DataFrame:
+        """The pieces of the lines that no value can hold."""
+        pieces = self.pieces.select("object_path", "line_no", "chars_before", "text")
+        return self._unheld.join(pieces, "chars_before", "semi") if self.in_pieces else pieces
+
+    @cached_property
+    def _unheld(self) -> Lookup:
+        line, most = ["object_path", "line_no"], largest_value_bytes(self.pieces.sparkSession)
+        sizes = self.pieces.groupBy(line).agg(*exprs("sum(octet_length(text)) AS size"))
+        return Lookup.computed(sizes.where(f"size > {most}").select(line), *line)
+
+
+def unpack(objects: DataFrame, decoders: Mapping[str, str]) -> Unpacked:
+    """Checksum each object once, and decode it for each of its ``purposes``.
+
+    ``decoders`` says whether a purpose needs 'text', 'fastq' or 'bam'; other purposes get checksums
+    alone. The result is written once, partitioned by purpose. Each check then reads only its own,
+    and one huge object is spread over as many tasks as it needs.
     """
-    added = f"decoded_by STRING, {_CHECKSUMS}, decode_error STRING, {_RUNS}, {_PIECES}"
-    asked = objects.selectExpr("*", "array_distinct(requests.decoder) AS decoders")
+    decode = partial(_decode, decoders, piece_characters(objects.sparkSession))
     part = """CASE WHEN file_size IS NOT NULL THEN 'summaries'
-        WHEN piece_no IS NOT NULL THEN 'pieces' ELSE family END AS part"""
-    rows = (
-        scan_objects(asked, _decode, added, using=["decoders"])
-        .selectExpr("*", "inline(filter(requests, request -> request.decoder <=> decoded_by))")
-        .drop("requests", "decoders", "decoder", "decoded_by")
+        WHEN chars_before IS NOT NULL THEN 'pieces' ELSE purpose END AS part"""
+    rows = scan_objects(objects, decode, _UNPACKED, using=["purposes"]).drop("purposes")
+    table, seen = observed(
+        rows.selectExpr("*", part),
+        lambda parted: scratch_table(parted, "part"),
+        summary_bytes=total_bytes(rows.select(*_SUMMARY), "part = 'summaries'"),
+        in_pieces="collect_set(IF(part = 'pieces', purpose, NULL))",
+    )
+    summaries = table.where("part = 'summaries'").select(*_SUMMARY)
+    runs = table.where("part NOT IN ('summaries', 'pieces')").withColumn("purpose", table.part)
+    return Unpacked(
+        Lookup(summaries, *_KEY, size=seen["summary_bytes"]),
+        runs.select(*_RUN),
+        table.where("part = 'pieces'").selectExpr(*_PIECE),
+        seen["in_pieces"],
     )
-    table = scratch_table(rows.selectExpr("*", part), "part")
-    run_columns, piece_columns = (StructType.fromDDL(each).names for each in (_RUNS, _PIECES))
-    summaries = table.where("part = 'summaries'").drop(*run_columns, *piece_columns, "part")
-    content = table.drop(*CHECKSUM_COLUMNS, "decode_error")
-    runs = content.where("part NOT IN ('summaries', 'pieces')").drop("family", *piece_columns)
-    runs = runs.withColumnRenamed("part", "family")
-    pieces = content.where("part = 'pieces'")
-    if pieces.isEmpty():
-        return Unpacked(summaries.selectExpr("*", "false AS has_vast_line"), runs, pieces)
-    return _with_long_lines(summaries, runs, pieces)
 
 
 def unpack_as(objects: DataFrame, decoder: str) -> Unpacked:
     """``unpack`` for objects that are all decoded in the same way."""
-    request = f"struct('{decoder}' AS decoder, '{decoder}' AS family)"
-    return unpack(objects.selectExpr("*", f"array({request}) AS requests"))
+    return unpack(objects.selectExpr("*", f"array('{decoder}') AS purposes"), {decoder: decoder})
 
 
-def _decode(stream: BinaryIO, decoders: list[str | None]) -> Iterator[dict]:
+def _decode(
+    decoders: Mapping[str, str], longest: int, stream: BinaryIO, purposes: list[str]
+) -> Iterator[dict]:
     facts = None
-    for decoder in decoders:
+    for purpose in purposes:
         stream.seek(0)
         reader = ObjectReader(stream, is_hashing=facts is None)
         decode_error = None
         try:
-            for row in _DECODERS[decoder](reader.content) if decoder else ():
-                yield {"decoded_by": decoder, **row}
+            for row in _DECODERS[decoders.get(purpose)](reader.content, longest):
+                yield {"purpose": purpose, **row}
         except ValueError as error:
             decode_error = str(error)
         facts = facts or reader.finish()
-        yield {"decoded_by": decoder, "decode_error": decode_error, **facts}
-
-
-def _with_long_lines(summaries: DataFrame, runs: DataFrame, pieces: DataFrame) -> Unpacked:
-    """Put each long line together from its pieces, as a run of its own."""
-    request = f"struct({', '.join(c for c in summaries.columns if c in runs.columns)}) AS request"
-    line = ["request", "first_no"]
-    pieces = pieces.selectExpr(request, "first_no", "piece_no", f"{_CONDENSED_PIECE} AS text")
-    sizes = pieces.groupBy(line).agg(*exprs("sum(octet_length(text)) AS size"))
-    vast = materialize(sizes.where(f"size > {LONGEST_WHOLE_LINE}").select(line))
-    whole = "array_join(sort_array(collect_list(struct(piece_no, text))).text, '') AS text"
-    vast_lines = Lookup(vast, *line)
-    lines = vast_lines.join(pieces, "piece_no", "anti").groupBy(line).agg(*exprs(whole))
-    vast_pieces = vast_lines.join(pieces, "piece_no", "semi")
-    marks = vast.selectExpr("request", "true AS has_vast_line").distinct()
-    marked = summaries.selectExpr("*", request).join(marks, "request", "left").drop("request")
-    return Unpacked(
-        materialize(marked.fillna({"has_vast_line": False})),
-        union_all(runs, scratch_table(lines.select("request.*", "first_no", "text"), "family")),
-        vast_pieces.select("request.*", "first_no", "piece_no", "text"),
-    )
+        yield {"purpose": purpose, "decode_error": decode_error, **facts}
 
 
 def alignment_records(runs: DataFrame) -> DataFrame:

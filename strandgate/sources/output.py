@@ -1,48 +1,28 @@
 """Output folders in which a run's tables appear together or not at all.
 
-A run writes its tables to a new subfolder and then names it in a numbered file under
-``_versions``. Readers follow those files, so a stopped run leaves nothing half-written in
-sight, and nothing is ever overwritten or deleted. A table that is updated by key lies in buckets,
-and a version names those that it rewrote together with the untouched ones of earlier versions.
+A run writes its tables to a new subfolder and then commits it by a numbered marker under
+``_versions``. A stopped run leaves nothing half-written in sight, and nothing is ever overwritten
+or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strandgate.runtime import bucket_count, concurrently, new_folder
+from strandgate.runtime import concurrently, new_folder
+from strandgate.sources.bucketed import Buckets
 from strandgate.sources.filesystem import Folder
 
-# After this many versions the log is summed up in one file, which spares readers the single ones.
-VERSIONS_PER_SUMMARY = 32
-
-
-@dataclass(frozen=True)
-class Buckets:
-    """The ``chosen`` ones of the ``count`` buckets into which a hash of ``key`` divides a table."""
-
-    key: str
-    count: int
-    chosen: tuple[int, ...] = ()
-
-    @property
-    def of_row(self) -> Column:
-        """The bucket of each row."""
-        return F.pmod(F.xxhash64(self.key), F.lit(self.count))
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table to publish in another way than as plain Parquet.
-
-    With ``buckets`` the rows replace the chosen buckets, and the rest of the table stays.
-    """
+    """A table to publish in another way than as plain Parquet."""
 
     rows: DataFrame
     format: str = "parquet"
@@ -51,11 +31,10 @@ class Table:
 
     def write(self, location: str) -> None:
         """Write the rows to a location that doesn't exist yet."""
-        rows, parts = self.rows, self.partition_by
         if self.buckets:
-            rows = rows.withColumn("_bucket", self.buckets.of_row).hint("rebalance", "_bucket")
-            parts = ("_bucket",)
-        rows.write.format(self.format).partitionBy(*parts).save(location)
+            self.buckets.write(self.rows, location)
+        else:
+            self.rows.write.format(self.format).partitionBy(*self.partition_by).save(location)
 
 
 class Output:
@@ -64,7 +43,7 @@ class Output:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._log = Folder(spark, f"{self.location}/_versions")
+        self._markers = Folder(spark, f"{self.location}/_versions")
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Output":
@@ -73,12 +52,12 @@ class Output:
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, oldest first."""
-        names = (name.removesuffix(".json") for name in self._log.names())
+        names = (name.removesuffix(".json") for name in self._markers.names())
         return sorted(int(name) for name in names if name.isdigit())
 
     def has(self, version: int) -> bool:
         """Whether that version was published."""
-        return self._log.has(f"{version}.json")
+        return self._markers.has(f"{version}.json")
 
     def next_version(self) -> int:
         """The number that follows the latest version."""
@@ -93,77 +72,50 @@ class Output:
             self.spark,
             *(partial(t.write, f"{self.location}/{folder}/{name}") for name, t in tables.items()),
         )
-        entries = {name: self._entry(name, t, f"{folder}/{name}") for name, t in tables.items()}
-        self._log.create(f"{version}.json", json.dumps(entries))
-        if (count := len(self.versions())) % VERSIONS_PER_SUMMARY == 0:
-            self._log.create(f"summary-{count:012}.json", json.dumps(dict(self._history())))
-
-    def buckets_of(self, name: str, changes: DataFrame, key: str) -> Buckets:
-        """The buckets of a table in which ``changes`` have keys; all, if the table is new."""
-        latest = next(self._entries(name), {})
-        if "buckets" not in latest:
-            count = bucket_count(self.spark)
-            return Buckets(key, count, tuple(range(count)))
-        count = len(latest["buckets"])
-        touched = changes.agg(F.collect_set(Buckets(key, count).of_row)).first()[0]
-        return Buckets(key, count, tuple(touched))
+        layouts = {
+            name: {"format": t.format, "schema": t.rows.schema.jsonValue(), "buckets": t.buckets}
+            for name, t in tables.items()
+        }
+        self._markers.create(f"{version}.json", json.dumps({"folder": folder, "tables": layouts}))
+
+    def paths(self, name: str) -> dict[int, str]:
+        """Where a table lies in each version that has it, oldest first."""
+        root, published = Folder(self.spark, self.location), set(self.versions())
+        attempts = Counter(folder.partition("-")[0] for folder in root.names())
+        found = {}
+        for folder in root.holding(name, among="v[0-9]*-*"):
+            version = int(folder.partition("-")[0][1:])
+            if version not in published:
+                continue
+            if attempts[f"v{version}"] == 1 or self._marker(version)["folder"] == folder:
+                found[version] = f"{self.location}/{folder}/{name}"
+        return dict(sorted(found.items()))
 
     def path(self, name: str) -> str:
-        """Where the latest version of a table lies, as a pattern if that is several places."""
-        paths = _paths(self._latest(name))
-        return f"{self.location}/" + (paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}")
-
-    def read(
-        self, name: str, default: DataFrame | None = None, buckets: Buckets | None = None
-    ) -> DataFrame:
-        """The latest version of a table or of some of its buckets; ``default`` if there is none."""
-        try:
-            return self._load([self._latest(name)], buckets)
-        except LookupError:
-            if default is None:
-                raise
-            return default
+        """Where the latest version of a table lies."""
+        return max(self._existing(name).items())[1]
+
+    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
+        """The latest version of a table; ``default`` if there is none."""
+        paths = self._existing(name) if default is None else self.paths(name)
+        return self.load(name, dict([max(paths.items())])) if paths else default
 
     def read_all(self, name: str) -> DataFrame:
         """The rows of a table from all versions, for tables to which each version appends."""
-        return self._load(list(self._entries(name)) or [self._latest(name)])
-
-    def _entry(self, name: str, table: Table, path: str) -> dict:
-        entry = {"path": path, "format": table.format, "schema": table.rows.schema.jsonValue()}
-        if table.buckets:
-            filled = set(Folder(self.spark, f"{self.location}/{path}").names())
-            places = next(self._entries(name), {}).get("buckets", [None] * table.buckets.count)
-            for bucket in table.buckets.chosen:
-                part = f"_bucket={bucket}"
-                places[bucket] = f"{path}/{part}" if part in filled else None
-            entry["buckets"] = places
-        return entry
-
-    def _history(self) -> Iterator[tuple[str, dict]]:
-        """The number and tables of each version, newest first."""
-        summaries = [name for name in self._log.names() if name.startswith("summary-")]
-        summed_up = json.loads(self._log.read(max(summaries))) if summaries else {}
-        for version in map(str, reversed(self.versions())):
-            yield version, summed_up.get(version) or json.loads(self._log.read(f"{version}.json"))
-
-    def _entries(self, name: str) -> Iterator[dict]:
-        return (tables[name] for _, tables in self._history() if name in tables)
-
-    def _latest(self, name: str) -> dict:
-        entry = next(self._entries(name), None)
-        if entry is None:
+        return self.load(name, self._existing(name))
+
+    def load(self, name: str, paths: Mapping[int, str]) -> DataFrame:
+        """Some of a table's ``paths`` as one table. A single one is read with its buckets."""
+        layout = self._marker(max(paths))["tables"][name]
+        schema, places = StructType.fromJson(layout["schema"]), list(paths.values())
+        if layout["buckets"] and len(places) == 1:
+            return Buckets(*layout["buckets"]).read(self.spark, schema, *places)
+        return self.spark.read.load(places, layout["format"], schema)
+
+    def _existing(self, name: str) -> dict[int, str]:
+        if not (paths := self.paths(name)):
             raise LookupError(f"no table '{name}' was published in {self.location}")
-        return entry
-
-    def _load(self, entries: list[dict], buckets: Buckets | None = None) -> DataFrame:
-        reader = self.spark.read.format(entries[0]["format"])
-        reader = reader.schema(StructType.fromJson(entries[0]["schema"]))
-        paths = [path for entry in entries for path in _paths(entry, buckets)]
-        return reader.load([f"{self.location}/{path}" for path in paths])
-
+        return paths
 
-def _paths(entry: dict, buckets: Buckets | None = None) -> list[str]:
-    places = entry.get("buckets", [entry["path"]])
-    if buckets and "buckets" in entry:
-        places = [places[bucket] for bucket in buckets.chosen]
-    return list(filter(None, places))
+    def _marker(self, version: int) -> dict:
+        return json.loads(self._markers.read(f"{version}.json"))

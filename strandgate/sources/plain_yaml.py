@@ -5,8 +5,8 @@ nesting and convert every scalar, so that one odd value or deep document can cra
 values are therefore assembled here from its events, and only integers are converted.
 """
 
+import re
 from collections.abc import Container, Iterable
-from itertools import islice
 from typing import NamedTuple
 
 try:
@@ -16,8 +16,8 @@ except ImportError:
 
 _CORE = "tag:yaml.org,2002:"
 _SCALAR_TAGS = {_CORE + name for name in ("str", "int", "float", "bool", "null", "timestamp")}
-# No spelling of a 64-bit integer, not even the binary one with separators, is longer.
-_LONGEST_INTEGER = 140
+# Whatever its base, an integer with more than 64 digits after its leading zeros exceeds 64 bits.
+_BEYOND_64_BITS = re.compile(r"[+-]?+(?:0[bx])?+[0:]*+.{65}")
 
 
 class Other(NamedTuple):
@@ -36,23 +36,23 @@ def require_parser() -> None:
         raise ImportError("checking sequencing-spec documents needs the PyYAML package")
 
 
-class _LineReader:
-    """Lines as the file object that the parser expects."""
+class _TextReader:
+    """Consecutive texts as the file object that the parser expects."""
 
-    def __init__(self, lines: Iterable[str]):
-        self._lines = iter(lines)
+    def __init__(self, texts: Iterable[str]):
+        self._texts = filter(None, texts)
 
     def read(self, size: int = -1) -> str:
-        return "".join(f"{line}\n" for line in islice(self._lines, 256))
+        return next(self._texts, "")
 
 
-def load_plain(lines: Iterable[str], keys: Container[str]):
-    """The single document in ``lines``. Custom tags are ignored; a repeated key's last value wins.
+def load_plain(texts: Iterable[str], keys: Container[str]):
+    """The single document in ``texts``. Custom tags are ignored; a repeated key's last value wins.
 
-    Mappings keep only the given keys. Raises ValueError unless the lines are one valid document.
+    Mappings keep only the given keys. Raises ValueError unless the texts are one valid document.
     """
     try:
-        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_LineReader(lines))
+        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(_TextReader(texts))
         documents = _assemble(loader, keys)
     except yaml.YAMLError as error:
         raise ValueError(f"invalid YAML: {' '.join(str(error).split())}") from error
@@ -90,7 +90,7 @@ def _scalar(loader, event):
     match tag.removeprefix(_CORE):
         case "null":
             return None
-        case "int" if len(event.value) <= _LONGEST_INTEGER:
+        case "int" if not _BEYOND_64_BITS.match(event.value.replace("_", "")):
             return _integer(loader, event.value)
         case "int" | "float" | "bool" | "timestamp" | "merge":
             return Other(event.value)

@@ -18,11 +18,11 @@ TALLY = "STRUCT<reads: BIGINT, shortest: INT, longest: INT, total_length: BIGINT
 _SEQUENCE_BYTES = f"{READ_ALPHABET}\n".encode()
 
 
-def read_runs(content: Iterable[bytes]) -> Iterator[dict]:
+def read_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
     """Yield ``line_runs``, with a ``tally`` in place of whole records that are surely sound."""
-    for run in line_runs(content):
+    for run in line_runs(content, longest):
         first_no, text = run["first_no"], run["text"]
-        if "piece_no" in run or "\r" in text or not text.isascii():
+        if "chars_before" in run or "\r" in text or not text.isascii():
             yield run
             continue
         lines = f"{text}\n".encode()

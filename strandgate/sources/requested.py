@@ -1,96 +1,67 @@
-"""Picking the requested objects out of storage without ever shuffling their bytes."""
+"""Picking the requested objects out of storage without ever shuffling their bytes.
 
-from collections.abc import Iterator
-from itertools import groupby
+The requests are folded into a Bloom filter, which is applied inside Spark's own scan. The filter
+has a bounded size however many requests there are. It may let a few other objects through, so
+callers join what they computed from the bytes to their requests afterwards.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
 
-from strandgate.functions.sql import one_of
-from strandgate.runtime import scratch_table
-from strandgate.scaling.joins import Lookup
-from strandgate.sources.folder import FileSystems
+from strandgate.functions.sql import array_of, exprs, one_of
+from strandgate.runtime import filter_blocks
 
-_READ_BYTES = 16 << 20
+# A split-block filter: a path picks a block, and each of its purposes one bit of every word there.
+_WORDS = [f"_word_{number}" for number in range(8)]
+_ANY_PURPOSE = "any"
 
 
-def requested_objects(objects: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each row of ``wanted`` whose object_path is stored, with the object's bytes or location.
+def likely_requested(objects: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each object whose object_path is in ``wanted``, once, and rarely another."""
+    requests = wanted.selectExpr("object_path", f"'{_ANY_PURPOSE}' AS purpose")
+    return with_likely_purposes(objects, requests, [_ANY_PURPOSE]).drop("purposes")
 
-    Few requests are broadcast to a scan of the Parquet files that hold their objects. Many are
-    joined to the paths alone, and each task then reads the matching rows where they lie.
-    Objects that lie in no such file, as in the batch of a stream, are first written to one.
-    """
-    requests = Lookup(wanted, "object_path")
-    if "location" in objects.columns:
-        return requests.join(objects.drop("modified_at"), "object_path")
-    if requests.is_small:
-        return requests.join(_in_needed_files(objects, requests).drop("modified_at"), "object_path")
-    if not _is_parquet_scan(objects):
-        objects = scratch_table(objects)
-    place = ["file_path", "file_block_start", "row_index"]
-    places = objects.select("object_path", *(f"_metadata.{name}" for name in place))
-    located = (
-        places.join(wanted.selectExpr("object_path", "struct(*) AS request"), "object_path")
-        .repartition(max(objects.rdd.getNumPartitions(), 1), "file_path", "file_block_start")
-        .sortWithinPartitions("file_path", "row_index")
-    )
-    schema = StructType([*wanted.schema, StructField("object_bytes", BinaryType())])
-    return located.select("file_path", "row_index", "request").mapInArrow(_with_bytes, schema)
-
-
-def _in_needed_files(objects: DataFrame, requests: Lookup) -> DataFrame:
-    """``objects`` without the files that hold no requested path, whose bytes are then never read.
-
-    At most one file name per request is collected, and the requests are known to be few.
+
+def with_likely_purposes(
+    objects: DataFrame, requests: DataFrame, purposes: Sequence[str]
+) -> DataFrame:
+    """The objects that ``requests`` (object_path, purpose) may ask for, with those ``purposes``.
+
+    Only the filled blocks of the filter are rows, so a few requests make a small broadcast.
     """
-    file_count = len(objects.inputFiles())
-    if file_count < 2 or not _is_parquet_scan(objects):
-        return objects
-    places = objects.select("object_path", "_metadata.file_path")
-    files = requests.join(places, "object_path", "semi").select("file_path").distinct()
-    needed = [name for (name,) in files.collect()]
-    if len(needed) == file_count:
-        return objects
-    return objects.where(one_of("_metadata.file_path", needed) if needed else "false")
-
-
-def _is_parquet_scan(objects: DataFrame) -> bool:
-    """Whether each row has a place in a Parquet file, at which its object_bytes can be read."""
+    block = F.expr(f"pmod(xxhash64(object_path), {filter_blocks(objects.sparkSession)})")
+    words = (f"bit_or({_mask('purpose', n)}) AS {word}" for n, word in enumerate(_WORDS))
+    blocks = F.broadcast(requests.groupBy(block.alias("_block")).agg(*exprs(*words)))
+    passes = " AND ".join(f"{word} & {_mask('each', n)} <> 0" for n, word in enumerate(_WORDS))
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_block", block)
+            .join(blocks, "_block")
+            .withColumn("purposes", F.expr(f"filter({array_of(purposes)}, each -> {passes})"))
+            .where("size(purposes) > 0")
+            .drop("_block", *_WORDS)
+        )
+
+    if (file_count := len(objects.inputFiles())) > 1 and _is_file_scan(objects):
+        # The bytes of the other files are never read. The driver holds all of these names already.
+        holding = screened(objects.select("object_path", "_metadata.file_path"))
+        needed = [name for (name,) in holding.select("file_path").distinct().collect()]
+        if len(needed) < file_count:
+            objects = objects.where(one_of("_metadata.file_path", needed) if needed else "false")
+    return screened(objects).drop("modified_at")
+
+
+def _mask(purpose: str, word: int) -> str:
+    return f"shiftleft(1L, int(shiftright(xxhash64({purpose}, object_path), {6 * word}) & 63))"
+
+
+def _is_file_scan(objects: DataFrame) -> bool:
     try:
-        objects.select("_metadata.row_index")
+        objects.select("_metadata.file_path")
     except AnalysisException:
         return False
     return True
-
-
-def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    systems = FileSystems()
-    for batch in batches:
-        requests, done = pa.RecordBatch.from_struct_array(batch["request"]), 0
-        for location, own in groupby(batch["file_path"].to_pylist()):
-            rows = batch["row_index"].slice(done, len(list(own))).to_numpy()
-            with systems.open(location) as stream:
-                for contents in _take(pq.ParquetFile(stream), rows):
-                    served = requests.slice(done, len(contents))
-                    yield served.append_column("object_bytes", contents)
-                    done += len(contents)
-
-
-def _take(table: pq.ParquetFile, rows: np.ndarray) -> Iterator[pa.Array]:
-    """The bytes in these ascending rows, a few at a time. Other row groups are not read."""
-    start = 0
-    for number in range(table.num_row_groups):
-        group = table.metadata.row_group(number)
-        first, start = start, start + group.num_rows
-        if not ((rows >= first) & (rows < start)).any():
-            continue
-        step = max(_READ_BYTES * group.num_rows // max(group.total_byte_size, _READ_BYTES), 1)
-        for batch in table.iter_batches(step, [number], ["object_bytes"], use_threads=False):
-            own = rows[(rows >= first) & (rows < first + len(batch))]
-            yield batch[0].take(own - first).cast(pa.binary())
-            first += len(batch)

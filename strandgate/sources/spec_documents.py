@@ -1,12 +1,13 @@
 """Sequencing-spec documents, from YAML lines to flat rows.
 
 YAML cannot be parsed in parts, so each document is streamed through the parser in line order,
-while documents are spread over tasks. Its rows leave in small batches, and everything after that
-works on rows.
+while documents are spread over tasks. A node is emitted once however often aliases repeat it, and
+``with_aliases_expanded`` gives it all of its places by joins.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strandgate.runtime import observed, scratch_table
+from strandgate.scaling.joins import Lookup, union_all
+from strandgate.sources.objects import in_light_batches
 from strandgate.sources.plain_yaml import Other, load_plain, require_parser
 
 _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
-    misfit STRING, version STRING, modalities ARRAY<STRING>, path STRING, id STRING,
-    sequence STRING, min_len BIGINT, max_len BIGINT, onlist_filename STRING, sequence_type STRING,
-    modality STRING, primer_id STRING, strand STRING, filenames ARRAY<STRING>"""
-_BATCH_ROWS = 2048
+    misfit STRING, version STRING, modality_count BIGINT, region_count DOUBLE, part BIGINT,
+    path STRING, times DOUBLE, target BIGINT, id STRING, sequence STRING, min_len BIGINT,
+    max_len BIGINT, onlist_filename STRING, sequence_type STRING, modality STRING, primer_id STRING,
+    strand STRING, filenames ARRAY<STRING>, file_count BIGINT"""
 
 # The keys that any rule reads.
 _KEYS = frozenset(
@@ -28,116 +32,124 @@ _KEYS = frozenset(
     max_len onlist sequence_spec read_id modality primer_id strand files filename""".split()
 )
 
-# A few lines of nested aliases can stand for more regions than any cluster could list. What a
-# document spells out is never limited, but its aliases may add only this many characters to it.
-ALIASED_CHARACTERS = 1 << 27
-_CHARACTERS_PER_REGION = 48
+# Thirty lines of nested aliases can stand for more rows than a table can even count.
+COUNTLESS = 2.0**63
 
+# A list or one of its items, with the kind of item that it holds or is.
+Node = tuple[str, object]
 
-def read_specs(lines: DataFrame) -> DataFrame:
-    """Flatten the documents in ``lines`` (file_id, validate_onlist_files, line_no, line_text).
+
+def read_specs(texts: DataFrame) -> DataFrame:
+    """Flatten documents (file_id, validate_onlist_files), each ``text`` at its ``position``.
 
     Each gives one row of kind 'document', with its version or the ``problem`` that makes it
-    unreadable. A readable one also gives a row per 'region' and per 'read'; ``path`` holds the
-    1-based list positions from the top, joined by dots. A value of the wrong kind among the
-    modalities, reads or sequence types is the document's ``misfit``, and costs it its
-    modalities and reads.
+    unreadable. A readable one also gives a row per written 'region', 'read' and 'modality', which
+    stands in the document so many ``times``. Whatever stands in several places starts a ``part``,
+    to which a row of kind 'alias' leads from each place; a ``path`` counts from the start of its
+    part. A value of the wrong kind among the modalities, reads or sequence types is the document's
+    ``misfit``, and costs it its modalities and reads.
     """
     require_parser()
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+        arriving = (text for batch in batches for text in zip(*batch.to_pydict().values()))
         rows = (
             {"file_id": file_id, "validate_onlist_files": switch, **row}
             for (file_id, switch), document in groupby(arriving, itemgetter(0, 1))
             for row in _document_rows(map(itemgetter(2), document))
         )
-        while batch := list(islice(rows, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+        return (pa.RecordBatch.from_pylist(some, arrow_schema) for some in in_light_batches(rows))
 
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    texts = in_order.select("file_id", "validate_onlist_files", "line_text")
-    return texts.mapInArrow(parse, schema)
+    in_order = texts.repartition("file_id").sortWithinPartitions("file_id", "position")
+    return in_order.select("file_id", "validate_onlist_files", "text").mapInArrow(parse, schema)
 
 
-def _document_rows(lines: Iterable[str]) -> Iterator[dict]:
-    written = 0
+def with_aliases_expanded(rows: DataFrame) -> DataFrame:
+    """Each of the rows of ``read_specs`` once for every place of its part, with its whole path.
 
-    def counted(line: str) -> str:
-        nonlocal written
-        written += len(line)
-        return line
+    An alias inside a part is joined to the aliases that lead to that part. This doubles the levels
+    of nesting that it spans, until all aliases start from the top of their document. Regions that
+    are ``COUNTLESS`` get only their first place.
+    """
+    key = ("file_id", "part")
+    as_places = ("file_id", "target AS part", "part AS above", "path AS prefix")
+    aliases = rows.where("kind = 'alias'").select(*key, "path", "target")
+    while True:
+        aliases, seen = observed(aliases.hint("rebalance"), scratch_table, inner="any(part > 0)")
+        if not seen["inner"]:
+            break
+        inner = Lookup(aliases.where("part > 0"), *key)
+        raised = inner.join(aliases.selectExpr(*as_places), "above, prefix").selectExpr(
+            "file_id", "above AS part", "concat(prefix, path) AS path", "target"
+        )
+        aliases = union_all(aliases.where("part = 0"), raised)
+    shared = Lookup(rows.where("part > 0 AND kind <> 'alias'"), *key)
+    placed = shared.join(aliases.selectExpr(*as_places), "prefix")
+    whole = ("concat(prefix, path) AS path" if name == "path" else name for name in rows.columns)
+    return union_all(rows.where("part = 0"), placed.selectExpr(*whole))
 
+
+def _document_rows(texts: Iterable[str]) -> list[dict]:
     try:
-        document = load_plain(map(counted, lines), _KEYS)
-        top = _field(document, "library_spec", list) or []
-        size, sequence_types = _survey(top)
-        allowance = _CHARACTERS_PER_REGION * written + ALIASED_CHARACTERS
-        if size > allowance:
-            raise ValueError("aliases repeat the regions beyond all measure")
+        document = load_plain(texts, _KEYS)
+        rows = _written_once(("region", _field(document, "library_spec", list) or []), 1)
     except ValueError as error:
-        yield {"kind": "document", "problem": str(error)}
-        return
+        return [{"kind": "document", "problem": str(error)}]
 
-    summary = {"kind": "document", "version": _as_text(document.get("seqspec_version"))}
+    count = sum(row["times"] for row in rows if row["kind"] == "region")
+    if count >= COUNTLESS:
+        first = {row.get("target"): row for row in reversed(rows)}
+        rows = [row for row in rows if "target" not in row or first[row["target"]] is row]
+    summary = {"version": _as_text(document.get("seqspec_version")), "region_count": count}
     try:
-        if not sequence_types <= {str, type(None)}:
+        if any(row.get("is_ill_typed") for row in rows):
             raise ValueError("sequence_type holds another kind of value than str")
-        reads = _within(allowance, map(_read, _field(document, "sequence_spec", list) or []))
-        (summary["modalities"],) = _within(allowance, [_texts(document, "modalities")])
+        modalities = _field(document, "modalities", list)
+        listed = _written_once(("modality", modalities or []), len(rows) + 1)
+        reads = "read", _field(document, "sequence_spec", list) or []
+        rows += listed + _written_once(reads, len(rows) + len(listed) + 1)
+        summary["modality_count"] = None if modalities is None else len(modalities)
     except ValueError as error:
-        reads, summary["misfit"] = [], str(error)
-    yield summary
-    yield from ({"path": str(position), **read} for position, read in enumerate(reads, 1))
-    yield from _regions(top)
-
+        summary["misfit"] = str(error)
+    return [{"kind": "document", **summary}, *rows]
 
-def _survey(top: list) -> tuple[int, set[type]]:
-    """Check every region, visiting each list once however often aliases repeat it.
 
-    Returns the characters that the regions stand for, and the kinds of their sequence types.
-    """
-    sizes, sequence_types = {id(None): 0}, set()
-    waiting = [top]
-    while waiting:
-        regions = waiting.pop()
-        if id(regions) in sizes:
-            continue
-        inner = [_field(region, "regions", list) for region in regions]
-        if unseen := [each for each in inner if id(each) not in sizes]:
-            waiting += [regions, *unseen]
-            continue
-        sequence_types |= {type(region.get("sequence_type")) for region in regions}
-        below = sum(_CHARACTERS_PER_REGION + sizes[id(each)] for each in inner)
-        sizes[id(regions)] = below + sum(_characters(_region(region)) for region in regions)
-    return sizes[id(top)], sequence_types
-
-
-def _within(allowance: int, values: Iterable) -> list:
-    kept = []
-    for value in values:
-        if (allowance := allowance - _characters(value)) < 0:
-            raise ValueError("aliases repeat the reads or modalities beyond all measure")
-        kept.append(value)
-    return kept
-
-
-def _characters(value) -> int:
-    if isinstance(value, dict | list):
-        return sum(map(_characters, value.values() if isinstance(value, dict) else value))
-    return 1 + len(value) if isinstance(value, str) else 1
-
-
-def _regions(top: list) -> Iterator[dict]:
-    waiting = [("", top)]
+def _written_once(top: Node, first_part: int) -> list[dict]:
+    """A row for each distinct item below a list, and one for each way into a shared node."""
+    ways_in, waiting = Counter(), [top]
     while waiting:
-        prefix, regions = waiting.pop()
-        for position, region in enumerate(regions, 1):
-            yield {"kind": "region", "path": f"{prefix}{position}", **_region(region)}
-            if inner := region.get("regions"):
-                waiting.append((f"{prefix}{position}.", inner))
+        for _, node in _below(waiting.pop()):
+            ways_in[id(node[1])] += 1
+            waiting += [node] * (ways_in[id(node[1])] == 1)
+    shared = (node for node, ways in ways_in.items() if ways > 1)
+    parts = {node: number for number, node in enumerate(shared, first_part)}
+
+    rows, reached, ready = [], defaultdict(float), [(top, 0, "", 1.0)]
+    while ready:
+        (kind, value), part, path, times = ready.pop()
+        if not isinstance(value, list):
+            rows.append(dict(_FIELDS_OF[kind](value), kind=kind, part=part, path=path, times=times))
+        for step, node in _below((kind, value)):
+            own, place = id(node[1]), (part, path + step)
+            reached[own], ways_in[own] = reached[own] + times, ways_in[own] - 1
+            if own in parts:
+                rows.append(dict(kind="alias", part=part, path=path + step, target=parts[own]))
+                place = parts[own], ""
+            ready += [(node, *place, reached[own])] * (ways_in[own] == 0)
+    return rows
+
+
+def _below(node: Node) -> list[tuple[str, Node]]:
+    """What a node holds, each with the step that this adds to a path."""
+    kind, value = node
+    if not isinstance(value, list):
+        inner = kind == "region" and _field(value, "regions", list)
+        return [("", (kind, inner))] if inner else []
+    if any(isinstance(item, list) for item in value):
+        raise ValueError(f"a list stands where a {kind} is sought")
+    return [(f".{position}", (kind, item)) for position, item in enumerate(value, 1)]
 
 
 def _region(region: dict) -> dict:
@@ -148,24 +160,28 @@ def _region(region: dict) -> dict:
         "max_len": _field(region, "max_len", int),
         "onlist_filename": _field(_field(region, "onlist", dict) or {}, "filename", str),
         "sequence_type": _as_text(region.get("sequence_type")),
+        "is_ill_typed": not isinstance(region.get("sequence_type"), str | None),
     }
 
 
 def _read(read) -> dict:
+    names = [_field(file, "filename", str) for file in _field(read, "files", list) or []]
     return {
-        "kind": "read",
         "id": _field(read, "read_id", str),
         **{key: _field(read, key, str) for key in ("modality", "primer_id", "strand")},
         **{key: _field(read, key, int) for key in ("min_len", "max_len")},
-        "filenames": [_field(file, "filename", str) for file in _field(read, "files", list) or []],
+        "filenames": list(dict.fromkeys(names)),
+        "file_count": len(names),
     }
 
 
-def _texts(mapping: dict, key: str) -> list[str | None] | None:
-    items = _field(mapping, key, list)
-    if not all(isinstance(item, str | None) for item in items or []):
-        raise ValueError(f"{key} lists another kind of value than str")
-    return items
+def _modality(item) -> dict:
+    if not isinstance(item, str | None):
+        raise ValueError("modalities lists another kind of value than str")
+    return {"modality": item}
+
+
+_FIELDS_OF = {"region": _region, "read": _read, "modality": _modality}
 
 
 def _field(mapping, key: str, kind: type):

@@ -7,11 +7,10 @@ import codecs
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 PIECE_BYTES = 1 << 19
-# A line that outgrows this many characters is passed on in pieces.
-LINE_PIECE_CHARACTERS = 1 << 22
 GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -82,47 +81,46 @@ class ObjectReader:
             packed = member.unconsumed_tail or self._read()
 
 
-def line_runs(content: Iterable[bytes]) -> Iterator[dict]:
+def line_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
     """Cut UTF-8 content into runs of whole lines, each with the number of its first line.
 
     Invalid bytes become U+FFFD, a leading byte order mark is dropped, and a final LF opens
-    no further line. Splitting the runs into lines is left to Spark. A long line comes in parts
-    instead, each with its ``piece_no`` from 0 and the ``line_start``, its first character.
+    no further line. Splitting the runs into lines is left to Spark. A line of more than ``longest``
+    characters comes in pieces instead, none empty, each with its ``chars_before``, whether it
+    ``is_last``, and the ``line_start``, which is the line's first character.
     """
-    first_no, pieces_sent, line_start = 1, 0, ""
-    open_line: list[str] = []
-    waiting = 0
+    first_no, open_line, sent, line_start = 1, "", 0, ""
 
     def next_piece() -> dict:
-        nonlocal pieces_sent, line_start, waiting
-        text = "".join(open_line)
-        open_line.clear()
-        line_start, waiting = line_start if pieces_sent else text[:1], 0
-        piece_no, pieces_sent = pieces_sent, pieces_sent + 1
-        return {"first_no": first_no, "text": text, "piece_no": piece_no, "line_start": line_start}
-
-    for text in _decoded(content):
-        if pieces_sent and "\n" in text:
-            last_part, _, text = text.partition("\n")
-            open_line.append(last_part)
+        nonlocal open_line, sent, line_start
+        line_start = line_start if sent else open_line[0]
+        text, open_line, before = open_line[:longest], open_line[longest:], sent
+        sent = sent + longest if open_line else 0
+        place = {"chars_before": before, "is_last": not sent, "line_start": line_start}
+        return {"first_no": first_no, "text": text, **place}
+
+    for text in _decoded(content, longest):
+        continued, line_end, rest = text.partition("\n")
+        open_line += continued
+        if len(open_line) > longest:
             yield next_piece()
-            first_no, pieces_sent = first_no + 1, 0
-        whole, line_end, rest = text.rpartition("\n")
-        if line_end:
-            yield {"first_no": first_no, "text": "".join([*open_line, whole])}
-            first_no, waiting = first_no + whole.count("\n") + 1, 0
-            open_line.clear()
-        open_line.append(rest)
-        waiting += len(rest)
-        if waiting > LINE_PIECE_CHARACTERS:
+        if not line_end:
+            continue
+        lines = [] if sent else [open_line]
+        if sent:
             yield next_piece()
-    if pieces_sent:
+            first_no += 1
+        whole, line_end, open_line = rest.rpartition("\n")
+        if lines := lines + [whole] * len(line_end):
+            yield {"first_no": first_no, "text": "\n".join(lines)}
+            first_no += len(lines) + whole.count("\n")
+    if sent:
         yield next_piece()
-    elif waiting:
-        yield {"first_no": first_no, "text": "".join(open_line)}
+    elif open_line:
+        yield {"first_no": first_no, "text": open_line}
 
 
-def _decoded(content: Iterable[bytes]) -> Iterator[str]:
+def _decoded(content: Iterable[bytes], longest: int) -> Iterator[str]:
     texts = codecs.iterdecode(content, "utf-8", "replace")
-    yield next(texts, "").removeprefix("\N{BYTE ORDER MARK}")
-    yield from texts
+    for text in chain([next(texts, "").removeprefix("\N{BYTE ORDER MARK}")], texts):
+        yield from (text[at : at + longest] for at in range(0, len(text), longest))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from strandgate.functions.sql import exprs
 from strandgate.operators.catalog import WORK_ITEM_COLUMNS, pending_work
 from strandgate.plans.resources import Resources
-from strandgate.plans.uploads import conflict_holders, judge_uploads
+from strandgate.plans.uploads import Report, judge_uploads
 from strandgate.runtime import materialize
 from strandgate.scaling.joins import Lookup
-from strandgate.scaling.ordering import later_copies
+from strandgate.sources.changes import ChangingTable
 from strandgate.sources.objects import checksums
 from strandgate.sources.output import Output
 from strandgate.streaming.batches import publish_batches
@@ -38,28 +38,65 @@ def judge_arrived(
     """The ``verdicts`` and ``conflict_holders`` for the pending entries of one batch of objects."""
     arrived = Lookup.computed(objects.select("object_path"), "object_path")
     work = materialize(arrived.join(pending_work(catalog).select(*WORK_ITEM_COLUMNS), "uuid"))
-    results = judge_uploads(work, objects, resources, catalog, known_paths)
-    return {"verdicts": results, "conflict_holders": conflict_holders(results, catalog)}
+    report = Report(judge_uploads(work, objects, resources, catalog, known_paths), catalog)
+    return {"verdicts": report.named, "conflict_holders": report.holders}
 
 
 def flag_repeated_content(arriving: DataFrame, output: Output) -> DataFrame:
-    """Register the content of arriving objects; return all that repeat an earlier one's.
+    """Register the content of arriving objects; return all that repeat an earlier one's."""
+    register_content(arriving, output)
+    return registered_copies(output)
 
-    The original is the object modified first, which may arrive after its copies. So the
-    register only ever appends, and who is a copy is read off it rather than fixed on arrival.
+
+def register_content(arriving: DataFrame, output: Output) -> None:
+    """Register the content of arriving objects.
+
+    Spark's state store keeps the oldest and the youngest object of each content, so a batch touches
+    only its own contents. It appends its objects to ``register``, and to ``originals`` the oldest
+    object of each of its contents that is repeated. An original that comes late thus replaces one
+    row, however many copies came before it.
     """
+    # Each object counts towards its content, and passes through under a key of its own.
+    ages = (
+        checksums(arriving)
+        .where("gzip_state = 'ok'")
+        .selectExpr(
+            "content_md5sum",
+            "struct(modified_at, object_path) AS age",
+            "explode(array(object_path, NULL)) AS own_key",
+        )
+        .groupBy("content_md5sum", "own_key")
+        .agg(*exprs("min(age) AS oldest", "max(age) AS youngest"))
+    )
+
+    def register(updated: DataFrame) -> dict[str, DataFrame]:
+        updated = materialize(updated)
+        arrived = updated.where("own_key IS NOT NULL").select("content_md5sum", "oldest.*")
+        repeated = updated.where("oldest.object_path <> youngest.object_path")
+        repeated = repeated.select("content_md5sum", "oldest")
+        return {"register": arrived, **_originals(output).appending(repeated, repeated.limit(0))}
 
-    def register(objects: DataFrame) -> dict[str, DataFrame]:
-        contents = checksums(objects).where("gzip_state = 'ok'")
-        return {"register": contents.select("content_md5sum", "modified_at", "object_path")}
+    publish_batches(ages, output, register, output_mode="update")
 
-    publish_batches(arriving, output, register)
-    seen = output.read_all("register").selectExpr("*", "struct(modified_at, object_path) AS age")
-    return later_copies(seen, ["content_md5sum"], "age").selectExpr(
-        "object_path", "content_md5sum", "first_position.object_path AS original_path"
+
+def registered_copies(output: Output) -> DataFrame:
+    """Each registered object that is not the oldest of its content, with the one that is."""
+    return (
+        Lookup.computed(_originals(output).current(), "content_md5sum")
+        .join(output.read_all("register"), "object_path")
+        .where("object_path <> oldest.object_path")
+        .selectExpr("object_path", "content_md5sum", "oldest.object_path AS original_path")
+        .distinct()
     )
 
 
+def _originals(output: Output) -> ChangingTable:
+    def oldest(known: DataFrame, changes: DataFrame) -> DataFrame:
+        return known.union(changes).groupBy("content_md5sum").agg(*exprs("min(oldest) AS oldest"))
+
+    return ChangingTable(output, "originals", oldest)
+
+
 def count_daily_arrivals(
     arriving: DataFrame, output: Output, run_time: timedelta = DAILY_RUN_TIME
 ) -> DataFrame:

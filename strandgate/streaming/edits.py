@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 
 from strandgate.operators.edits import merge_edits
-from strandgate.sources.output import Output, Table
+from strandgate.sources.changes import ChangingTable
+from strandgate.sources.output import Output
 from strandgate.streaming.batches import publish_batches
 
 
+def edited_catalog(output: Output) -> ChangingTable:
+    """The catalog that ``upsert_edits`` keeps in an output."""
+    return ChangingTable(output, "catalog", merge_edits)
+
+
 def upsert_edits(arriving: DataFrame, snapshot: DataFrame, output: Output) -> DataFrame:
     """Merge arriving edits into a catalog that starts as ``snapshot``, and return that catalog.
 
-    A batch reads and rewrites only the buckets of the catalog in which it edits something.
+    The last writer wins in whatever order edits are merged. So a batch only appends its edits, and
+    neither reads nor rewrites the catalog.
     """
-
-    def merge(edits: DataFrame) -> dict[str, Table]:
-        touched = output.buckets_of("catalog", edits, "uuid")
-        current = output.read("catalog", snapshot, touched)
-        return {"catalog": Table(merge_edits(current, edits), buckets=touched)}
-
-    publish_batches(arriving, output, merge)
-    return output.read("catalog")
+    catalog = edited_catalog(output)
+    publish_batches(arriving, output, lambda edits: catalog.appending(edits, snapshot))
+    return catalog.current()

@@ -1,64 +1,55 @@
-"""Validating real files as they land in a folder.
+"""Validating real files as they land in a folder."""
 
-Spark's file stream cannot serve here: it never looks at a path twice, so it would miss a file
-that is overwritten, and it hides empty files. Each run therefore lists the folder and compares it
-with the versions taken up so far. As in a stream, a batch is first recorded as progress and its
-results are then published under the same number, so a stop in between loses and repeats nothing.
-"""
+import uuid
 
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs
 from strandgate.plans.resources import Resources
 from strandgate.plans.uploads import RESULT_SCHEMA
-from strandgate.runtime import materialize
+from strandgate.runtime import counted
+from strandgate.sources.changes import latest_rows
 from strandgate.sources.folder import list_folder
+from strandgate.sources.folder_stream import file_versions
 from strandgate.sources.output import Output
 from strandgate.streaming.arrivals import judge_arrived
 
-_VERSION = ["object_path", "listed_size", "modified_at"]
-
 
 def validate_landed(
     folder: str,
     catalog: DataFrame,
     resources: Resources,
-    progress: Output,
+    progress: str,
     output: Output,
     known_paths: DataFrame | None = None,
 ) -> DataFrame:
     """Judge the pending entries of the files that are new, or changed in size or time.
 
-    Appends to the table ``verdicts``, and writes nothing if there are no such files. Returns each
-    entry's latest verdict with its ``times_checked``. Barcode lists are sought among
-    ``known_paths``, by default the files of the folder.
+    ``progress`` is the stream's checkpoint. Appends to the table ``verdicts``, and writes nothing
+    if there are no such files. Returns each entry's latest verdict with its ``times_checked``.
+    Barcode lists are sought among ``known_paths``, by default the files of the folder.
     """
-    landed = list_folder(output.spark, folder)
-    if known_paths is None:
-        known_paths = landed.select("object_path")
-
-    def finish(batch: int) -> None:
-        # A file that has changed again since the batch was recorded waits for the next one.
-        files = materialize(landed.join(progress.read("files"), _VERSION, "semi"))
-        tables = judge_arrived(files, catalog, known_paths, resources)
-        tables["verdicts"] = tables["verdicts"].selectExpr("*", f"{batch}L AS batch")
-        output.publish(tables, batch)
-
-    batch, fresh = progress.next_version(), landed.select(*_VERSION)
-    if batch > 1:
-        if not output.has(batch - 1):
-            finish(batch - 1)
-        fresh = fresh.join(_latest(progress.read_all("files"), "object_path"), _VERSION, "anti")
-    fresh = materialize(fresh.selectExpr("*", f"{batch}L AS batch"))
-    if not fresh.isEmpty():
-        progress.publish({"files": fresh}, batch)
-        finish(batch)
-
-    none_yet = output.spark.createDataFrame([], f"{RESULT_SCHEMA}, batch BIGINT")
-    return _latest(output.read_all("verdicts") if output.versions() else none_yet, "uuid")
-
-
-def _latest(rows: DataFrame, key: str) -> DataFrame:
-    per_key = rows.selectExpr(key, "struct(*) AS row").groupBy(key)
-    newest = per_key.agg(*exprs("max_by(row, row.batch) AS row", "count(*) AS times_checked"))
-    return newest.select("row.*", "times_checked")
+    spark = output.spark
+
+    def judge(landed: DataFrame, batch: int) -> None:
+        landed, count = counted(landed.selectExpr("*", f"{batch}L AS batch"))
+        fresh, version = landed, output.next_version()
+        if count and version > 1:
+            # A batch that Spark repeats after a stop sweeps the folder anew, and may find more.
+            fresh, count = counted(landed.subtract(output.read("files")))
+        if not count:
+            return
+        paths = known_paths or list_folder(spark, folder).select("object_path")
+        tables = judge_arrived(fresh.drop("batch"), catalog, paths, resources)
+        verdicts = tables["verdicts"].selectExpr("*", f"{version}L AS version")
+        output.publish({**tables, "verdicts": verdicts, "files": landed}, version)
+
+    stream = file_versions(spark, folder, sweep=uuid.uuid4().hex).writeStream.foreachBatch(judge)
+    query = stream.start(outputMode="update", checkpointLocation=str(progress))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    none_yet = spark.createDataFrame([], f"{RESULT_SCHEMA}, version BIGINT")
+    verdicts = output.read_all("verdicts") if output.versions() else none_yet
+    return latest_rows(verdicts, "uuid", "version").withColumnRenamed("times", "times_checked")

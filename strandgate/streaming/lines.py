@@ -1,15 +1,29 @@
 """Jobs on the lines of staged files while those are still arriving."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strandgate.functions.sql import exprs
 from strandgate.operators import fastq, intervals
-from strandgate.runtime import materialize
-from strandgate.scaling.joins import union_all
+from strandgate.runtime import block_rows
+from strandgate.sources.changes import ChangingTable
 from strandgate.sources.filesets import StagedFiles
-from strandgate.sources.output import Output, Table
+from strandgate.sources.output import Output
 from strandgate.streaming.batches import publish_batches
 
+# Each total of a FASTQ file, and how two of them are merged.
+_TOTALS = {
+    "read_count": "sum",
+    "minimum_read_length": "min",
+    "maximum_read_length": "max",
+    "total_length": "sum",
+    "quality_mismatches": "sum",
+}
+_WAITING = "record_numbers ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
+
 
 def quarantine_bad_intervals(
     arriving: DataFrame, files: DataFrame, chrom_sizes: DataFrame, output: Output
@@ -23,59 +37,61 @@ def quarantine_bad_intervals(
     return output.read_all("quarantine")
 
 
+def fastq_facts(output: Output) -> ChangingTable:
+    """The totals per file that ``track_fastq_stats`` keeps in an output."""
+    return ChangingTable(output, "facts", lambda known, added: _totals(known.union(added)))
+
+
 def track_fastq_stats(arriving: DataFrame, files: DataFrame, output: Output) -> DataFrame:
     """Keep each FASTQ file's read statistics and its number of quality-length mismatches.
 
-    The state is a row of totals per file, and the lengths of those sequence and quality lines
-    that still wait for their partner. A read leaves the state as soon as it is complete, and a
-    batch rewrites only the buckets of the files that it adds to.
+    Spark's state store holds, per block of a file's records, the lengths of those sequence and
+    quality lines that still wait for their partner. A read leaves the state as soon as it is
+    complete, and a batch appends only what it adds to the totals.
     """
-
-    def update(lines: DataFrame) -> dict[str, Table]:
-        halves = (
-            fastq.measured_lines(StagedFiles(files, lines))
-            .where("slot IN (1, 3)")
-            .select("file_id", "record_no", "read_length", "quality_length")
-        )
-        touched = output.buckets_of("facts", lines, "file_id")
-        waiting = output.read("waiting", halves.limit(0), touched)
-        reads = materialize(
-            union_all(halves.selectExpr("*", "read_length AS new_length"), waiting)
-            .groupBy("file_id", "record_no")
-            .agg(
-                *exprs(
-                    "max(read_length) AS read_length",
-                    "max(quality_length) AS quality_length",
-                    "bigint(max(new_length)) AS new_length",
-                )
-            )
-        )
-        added = reads.selectExpr(
+    layout = ", ".join(f"{name} BIGINT" for name in ("file_id", *_TOTALS))
+    added = (
+        fastq.measured_lines(StagedFiles(files, arriving))
+        .where("slot IN (1, 3)")
+        .selectExpr(
             "file_id",
-            "nvl2(new_length, 1L, 0L) AS read_count",
-            "new_length AS minimum_read_length",
-            "new_length AS maximum_read_length",
-            "new_length AS total_length",
-            "IF(read_length <> quality_length, 1L, 0L) AS quality_mismatches",
-        )
-        totals = (
-            union_all(added, output.read("facts", added.limit(0), touched))
-            .groupBy("file_id")
-            .agg(
-                *exprs(
-                    "sum(read_count) AS read_count",
-                    "min(minimum_read_length) AS minimum_read_length",
-                    "max(maximum_read_length) AS maximum_read_length",
-                    f"{fastq.mean_length('sum(total_length)', 'sum(read_count)')} "
-                    "AS mean_read_length",
-                    "sum(quality_mismatches) AS quality_mismatches",
-                    "sum(total_length) AS total_length",
-                )
-            )
+            f"record_no DIV {block_rows(output.spark)} AS block",
+            "record_no",
+            "slot = 1 AS is_read",
+            "nvl(read_length, quality_length) AS length",
         )
-        unpaired = reads.where("read_length IS NULL OR quality_length IS NULL")
-        state = {"facts": totals, "waiting": unpaired.drop("new_length")}
-        return {name: Table(rows, buckets=touched) for name, rows in state.items()}
+        .groupBy("file_id", "block")
+        .applyInPandasWithState(_pair_up, layout, _WAITING, "update", GroupStateTimeout.NoTimeout)
+    )
+    facts, nothing = fastq_facts(output), output.spark.createDataFrame([], layout).limit(0)
+    publish_batches(added, output, lambda new: facts.appending(new, nothing), "update")
+    return facts.current().where("read_count > 0").selectExpr(
+        *("file_id", "read_count", "minimum_read_length", "maximum_read_length"),
+        f"{fastq.mean_length('total_length', 'read_count')} AS mean_read_length",
+        "quality_mismatches",
+    )
+
+
+def _totals(added: DataFrame) -> DataFrame:
+    merged = (f"{merge}({name}) AS {name}" for name, merge in _TOTALS.items())
+    return added.groupBy("file_id").agg(*exprs(*merged))
+
 
-    publish_batches(arriving, output, update)
-    return output.read("facts").where("read_count > 0").drop("total_length")
+def _pair_up(
+    block: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    waiting, reads, mismatches = dict(zip(*state.get)) if state.exists else {}, [], 0
+    for lines in arrived:
+        columns = (lines[name].tolist() for name in ("record_no", "is_read", "length"))
+        for record_no, is_read, length in zip(*columns):
+            reads += [length] * is_read
+            if record_no in waiting:
+                mismatches += waiting.pop(record_no) != length
+            else:
+                waiting[record_no] = length
+    if waiting:
+        state.update((list(waiting), list(waiting.values())))
+    else:
+        state.remove()
+    totals = len(reads), min(reads, default=None), max(reads, default=None), sum(reads), mismatches
+    yield pd.DataFrame([(block[0], *totals)], columns=["file_id", *_TOTALS], dtype=object)

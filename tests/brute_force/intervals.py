@@ -29,13 +29,17 @@ def layout(file):
     return name, int(name.strip("bed+")), int(name.strip("bed+"))
 
 
-def rows(file):
+def has_right_count(file, cells):
     name, width, _ = layout(file)
+    return len(cells) >= width if name.endswith("+") or name == "bedpe" else len(cells) == width
+
+
+def rows(file):
+    has_tabs_only = layout(file)[0].endswith("+")
     for n, text in file.lines:
         if text[:1] != "#" and text.strip(" \t"):
-            cells = text.split("\t") if name.endswith("+") else re.findall("[^ \t]+", text)
-            is_open = name.endswith("+") or name == "bedpe"
-            yield n, cells, len(cells) >= width if is_open else len(cells) == width
+            cells = text.split("\t") if has_tabs_only else re.findall("[^ \t]+", text)
+            yield n, cells, has_right_count(file, cells)
 
 
 def field_errors(file, cells):
@@ -60,19 +64,21 @@ def sizes(data, assembly):
     return {row.chrom: row.chrom_size for row in data.chrom_sizes if row.assembly == assembly}
 
 
+def row_errors(file, cells, size_of):
+    if not has_right_count(file, cells):
+        return [(None, "field_count", None)]
+    errors, end, size = list(field_errors(file, cells)), uint(cells[2]), size_of.get(cells[0])
+    if size is None:
+        errors.append((1, "unknown_chrom", f"chrom {cells[0]} not found"))
+    elif end is not None and end > size:
+        errors.append((3, "beyond_end", f"bed->chromEnd[{end}] > chromSize[{size}]"))
+    return sorted(errors)
+
+
 def judged(data, file):
     """Each row with its errors in order."""
     size_of = sizes(data, file.assembly)
-    for n, cells, count_ok in rows(file):
-        if not count_ok:
-            yield n, cells, [(None, "field_count", None)]
-            continue
-        errors, end, size = list(field_errors(file, cells)), uint(cells[2]), size_of.get(cells[0])
-        if size is None:
-            errors.append((1, "unknown_chrom", f"chrom {cells[0]} not found"))
-        elif end is not None and end > size:
-            errors.append((3, "beyond_end", f"bed->chromEnd[{end}] > chromSize[{size}]"))
-        yield n, cells, sorted(errors)
+    return [(n, cells, row_errors(file, cells, size_of)) for n, cells, _ in rows(file)]
 
 
 def _checkable(data):

@@ -178,6 +178,29 @@ def scheduled_validation_runs(data):
                 yield e.uuid, run_at, r.status, r.md5, r.keys
 
 
+def stream_pending_entries(data):
+    entries, stamps = {entry.uuid: copy(entry) for entry in data.file_catalog}, {}
+
+    def edit(uuid, stamp, **values):
+        for name, value in values.items():
+            if uuid in entries and value is not None and stamps.get((uuid, name), stamp) <= stamp:
+                stamps[uuid, name] = stamp
+                setattr(entries[uuid], name, value)
+
+    for days in (0, 1, 4):
+        run_at = catalog.RUN_AT + timedelta(days=days)
+        for e in data.catalog_edits:
+            if e.received_at < run_at or days == 4:
+                values = dict(status=e.status, upload_status=e.upload_status, md5sum=e.md5sum)
+                edit(e.uuid, (e.edited_at, e.edit_id), **values)
+        on_record = storage.holders(list(map(copy, entries.values())))
+        for e in entries.values():
+            if e.upload_status == "pending" and catalog.is_complete(e):
+                r = judge(data, e, on_record)
+                edit(e.uuid, (run_at, float("inf")), upload_status=r.status, content_md5sum=r.md5)
+                yield e.uuid, run_at, e.md5sum, r.status, r.keys, r.md5
+
+
 def recheck_named_files(data):
     known = {entry.uuid: copy(entry) for entry in data.file_catalog}
     on_record = storage.holders(data.file_catalog)

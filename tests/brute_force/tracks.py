@@ -2,6 +2,8 @@ import math
 import struct
 import zlib
 
+from tests.brute_force import ASSEMBLIES, intervals
+
 SIGNATURES = {"bigBed": 0x8789F2EB, "bigInteract": 0x8789F2EB, "bigWig": 0x888FFC26}
 
 
@@ -31,13 +33,18 @@ def _signal_records(block):
         yield chrom, start, end, [], value if math.isfinite(value) else None
 
 
+def chromosomes(stored):
+    (names_at,) = struct.unpack_from("<8xQ", stored)
+    (width,) = struct.unpack_from("<8xI", stored, names_at)
+    listed = _leaves(stored, names_at + 32, f"{width}s", "II")
+    return [(name.rstrip(b"\0").decode(), number, size) for name, number, size in listed]
+
+
 def records(stored, file_format):
     if not stored[:4] == stored[-4:] == struct.pack("<I", SIGNATURES[file_format]):
         raise ValueError
-    names_at, index_at, is_packed = struct.unpack_from("<8xQ8xQ20xI8x", stored)
-    width = struct.unpack_from("<8xI", stored, names_at)[0]
-    listed = _leaves(stored, names_at + 32, f"{width}s", "II")
-    names = {number: name.rstrip(b"\0").decode() for name, number, _ in listed}
+    index_at, is_packed = struct.unpack_from("<24xQ20xI8x", stored)
+    names = {number: name for name, number, _ in chromosomes(stored)}
     for at, size in sorted(_leaves(stored, index_at + 48, "16x", "QQ")):
         block = struct.unpack_from(f"{size}s", stored, at)[0]
         read = _signal_records if file_format == "bigWig" else _bed_records
@@ -52,3 +59,31 @@ def binary_track_rows(data):
         except (ValueError, KeyError, struct.error, zlib.error):
             continue
         yield from ((upload.upload_id, n, *row) for n, row in enumerate(rows, 1))
+
+
+def _track_faults(data, upload):
+    try:
+        rows = list(records(upload.object_bytes, upload.file_format))
+    except (ValueError, KeyError, struct.error, zlib.error):
+        rows = None
+    of_file = {
+        "assembly": upload.assembly not in ASSEMBLIES,
+        "format_type": not intervals.is_allowed(upload),
+        "structure": rows is None,
+    }
+    yield from ((None, None, None, name) for name in filter(of_file.get, of_file))
+    if any(of_file.values()):
+        return
+    size_of = intervals.sizes(data, upload.assembly)
+    for chrom, _, size in chromosomes(upload.object_bytes):
+        if size_of.get(chrom) != size:
+            yield chrom, None, None, "chrom_size" if chrom in size_of else "unknown_chrom"
+    for n, (chrom, start, end, extra, signal) in enumerate(rows, 1):
+        extra = [str(signal)] if upload.file_format == "bigWig" else extra
+        errors = intervals.row_errors(upload, [chrom, str(start), str(end), *extra], size_of)
+        yield from ((chrom, n, field, kind) for field, kind, _ in errors)
+
+
+def binary_track_check(data):
+    tracks = [upload for upload in data.binary_uploads if upload.file_format in SIGNATURES]
+    return [(each.upload_id, *fault) for each in tracks for fault in _track_faults(data, each)]

@@ -145,7 +145,7 @@ def test_the_sample_s_opaque_files_are_all_refused(sample, sample_result):
         entry for entry in catalog.work(data) if catalog.path_of(entry) in catalog.storage(data)
     ]
     assert_same_rows(
-        sample_result("binary_track_check").select(["uuid", "valid"]),
+        sample_result("stored_track_check").select(["uuid", "valid"]),
         [(entry.uuid, False) for entry in stored if entry.file_format.startswith("big")],
     )
 

@@ -2,36 +2,26 @@
 
 import gzip
 import io
-from collections import Counter
+import tracemalloc
 from unittest.mock import patch
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandgate.plans import local_folder
 from strandgate.plans.local_folder import scan_lines
-from strandgate.queries.uploads import validate_pending_files
-from strandgate.sources import objects, streams
+from strandgate.runtime import TASK_BYTES_SETTING
+from strandgate.sources import streams
 from strandgate.sources.bam import coordinate_runs
 from strandgate.sources.catalog_json import load_search_results
-from strandgate.sources.folder import list_folder
+from strandgate.sources.folder import list_folder, spread_by_size, walk_some
+from strandgate.sources.listing import Tree
 from strandgate.sources.objects import checksums
 from strandgate.sources.reads import read_runs
-from strandgate.sources.requested import requested_objects
-from strandgate.sources.tables import Inputs
 from tests import support
-from tests.brute_force import Data, runs, sequences, storage, text_file
-from tests.support import (
-    arrow_table,
-    assert_same_rows,
-    bam,
-    packed,
-    upload_tables,
-    write_files,
-    write_tables,
-)
+from tests.brute_force import Data, grouped, runs, sequences, storage, text_file
+from tests.support import assert_same_rows, bam, packed, write_files
 
 examples = settings(max_examples=300, deadline=None, database=None)
 fragments = st.sampled_from(
@@ -64,15 +54,17 @@ def in_pieces(content, size):
 @examples
 @given(texts, st.integers(1, 9), st.integers(1, 12))
 def test_line_runs_number_every_line_and_every_piece_of_a_long_one(content, size, longest):
-    lines, pieces = {}, Counter()
-    with patch.object(streams, "LINE_PIECE_CHARACTERS", longest):
-        for run in streams.line_runs(in_pieces(content, size)):
-            for number, text in enumerate(run["text"].split("\n"), run["first_no"]):
-                lines[number] = lines.get(number, "") + text
-                assert run.get("piece_no", 0) == pieces[number] and len(text) <= longest + size + 3
-                assert lines[number].startswith(run.get("line_start", ""))
-                pieces[number] += 1
-    assert list(lines.items()) == storage.numbered_lines(content)
+    expected, lines = dict(storage.numbered_lines(content)), {}
+    for run in streams.line_runs(in_pieces(content, size), longest):
+        for number, text in enumerate(run["text"].split("\n"), run["first_no"]):
+            assert run.get("chars_before", 0) == len(lines.get(number, "")) and len(text) <= longest
+            lines[number] = lines.get(number, "") + text
+            if len(expected[number]) > longest:
+                assert text and run["is_last"] == (lines[number] == expected[number])
+                assert run["line_start"] == expected[number][0]
+            else:
+                assert "chars_before" not in run
+    assert list(lines.items()) == list(expected.items())
 
 
 @examples
@@ -104,7 +96,7 @@ fastq_records = st.tuples(
 @given(st.lists(fastq_records, max_size=6).map("\n".join), st.integers(1, 50))
 def test_tallied_reads_and_remaining_text_add_up_to_the_whole_file(text, size):
     whole = text_file(storage.numbered_lines(text.encode()))
-    found = list(read_runs(in_pieces(text.encode(), size)))
+    found = list(read_runs(in_pieces(text.encode(), size), 99))
     kept = [run for run in found if "text" in run]
     rest = text_file(
         [line for run in kept for line in enumerate(run["text"].split("\n"), run["first_no"])]
@@ -134,70 +126,34 @@ def test_a_file_that_vanished_after_the_listing_is_quarantined(spark, tmp_path,
     assert_same_rows(output.read("quarantine"), [("/b.txt", "vanished after it was listed")])
 
 
-def test_the_length_of_a_line_never_makes_a_file_invalid(spark, tmp_path):
-    """Lines of several pieces, with the limit of the engine lowered beneath the longest."""
-    bases, fasta, fastq = "ACgt" * 400_000, {"file_format": "fasta"}, {"file_format": "fastq"}
-    short, long = "@r\nAC\n+\n!!\n", f"@r\n{bases[:700_000]}\n+\n{'!' * 700_000}\n"
-    tables = upload_tables(
-        sound=(packed(f">a\n{bases}\r\n>b\n{bases}"), fasta),
-        late_fault=(packed(f">a\n{bases}>{bases}\n"), fasta),
-        long_names=(packed(f">{bases[:700_000]}a\n>{bases[:700_000]}b\n"), fasta),
-        reads=(packed(short + long + short), fastq),
-        vast=(packed(f"a\n{bases}\n"), {"file_format": "csv"}),
-    )
-    with patch.object(streams, "LINE_PIECE_CHARACTERS", 200_000):
-        with patch.object(objects, "LONGEST_WHOLE_LINE", 1_000_000):
-            results = validate_pending_files(spark, write_tables(tmp_path, **tables))
-    assert_same_rows(
-        results.select("uuid", "upload_status", "read_count", "maximum_read_length"),
-        [
-            ("sound", "validated", None, None),
-            ("late_fault", "invalidated", None, None),
-            ("long_names", "validated", None, None),
-            ("reads", "validated", 3, 700_000),
-            ("vast", "pending", None, None),
-        ],
-    )
-
-
-def test_a_vast_line_is_published_in_pieces_and_the_other_lines_stay(spark, tmp_path, output):
-    vast = "".join(map(str, range(500_000)))
-    content = packed(f">a\n{vast}\n>b\nAC\n")
-    folder = write_files(tmp_path / "files", {"a.fasta": content, "cut.fasta": content[:-1]})
-    with patch.object(streams, "LINE_PIECE_CHARACTERS", 200_000):
-        with patch.object(objects, "LONGEST_WHOLE_LINE", 1_000_000):
-            lines = scan_lines(spark, folder, output)
-    assert_same_rows(lines, [("/a.fasta", 1, ">a"), ("/a.fasta", 3, ">b"), ("/a.fasta", 4, "AC")])
-    pieces = output.read("line_pieces").orderBy("piece_no").collect()
-    assert {(piece.object_path, piece.line_no) for piece in pieces} == {("/a.fasta", 2)}
-    assert len(pieces) > 1 and "".join(piece.text for piece in pieces) == vast
-    assert_same_rows(output.read("quarantine"), [("/cut.fasta", "damaged gzip")])
-
-
-def test_many_requests_are_read_where_they_lie(spark, tmp_path, as_if_huge):
-    rows = [dict(object_path=f"/{n}", object_bytes=b"%d" % n) for n in range(90)]
-    folder = tmp_path / "a b%20" / "stored_objects.parquet"
-    folder.mkdir(parents=True)
-    for part in (0, 1):
-        pq.write_table(arrow_table("stored_objects", rows[part::2]), folder / f"{part}", 10)
-    asked = [(f"/{n}", turn) for turn, n in enumerate([0, 0, 3, 19, 20, 88, 89, 90])]
-    wanted = spark.createDataFrame(asked, "object_path STRING, turn INT")
-    found = requested_objects(Inputs(spark, folder.parent)["stored_objects"], wanted)
-    assert_same_rows(found, [(path, turn, path[1:].encode()) for path, turn in asked[:-1]])
-
-
-@pytest.mark.parametrize("asked, files_read", [([3, 6, 90], 1), ([90], 0), ([0, 1, 2], 3)])
-def test_few_requests_read_only_the_files_that_hold_them(spark, tmp_path, asked, files_read):
-    rows = [dict(object_path=f"/{n}", object_bytes=b"%d" % n) for n in range(90)]
-    folder = tmp_path / "a b'%20" / "stored_objects.parquet"
-    folder.mkdir(parents=True)
-    for part in range(3):
-        pq.write_table(arrow_table("stored_objects", rows[part::3]), folder / f"{part}")
-    wanted = spark.createDataFrame([(f"/{n}",) for n in asked], "object_path STRING")
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        found = requested_objects(Inputs(spark, folder.parent)["stored_objects"], wanted)
-        assert found.rdd.getNumPartitions() == files_read
-    assert_same_rows(found, [(f"/{n}", b"%d" % n) for n in asked if n < 90])
+def test_a_flat_folder_is_listed_in_bounded_memory(tmp_path):
+    def peak_bytes(count):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for number in range(count):
+            entry = folder / f"{number:040}"
+            entry.mkdir() if number % 2 else entry.touch()
+        tree = Tree(folder.as_uri())
+        tracemalloc.start()
+        listed = sum(map(len, tree.batches(walk_some(tree, [""], 100), 100)))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert listed == count
+        return peak
+
+    peak_bytes(200)
+    assert peak_bytes(10_000) < 2 * peak_bytes(500)
+
+
+def test_files_are_packed_into_tasks_by_their_size(spark):
+    share = 1 << 20
+    size = f"IF(id % 40 = 0, {50 * share}L, pmod(xxhash64(id), {share // 4})) AS listed_size"
+    files = spark.range(400).selectExpr("string(id) AS object_path", size, "listed_size AS size")
+    with support.settings(spark, {TASK_BYTES_SETTING: str(share)}):
+        tasks = spread_by_size(files).selectExpr("spark_partition_id() AS task", "size").collect()
+    assert len(tasks) == 400
+    for own in grouped(tasks, lambda file: file.task).values():
+        assert sum(sorted(file.size for file in own)[:-1]) <= share
 
 
 def test_line_scan_of_awkward_files(spark, awkward, tmp_path, output):

@@ -5,8 +5,9 @@ import pytest
 
 from strandgate.functions.sql import literal
 from strandgate.runtime import shared_folder
+from strandgate.sources.changes import ChangingTable
 from strandgate.sources.filesystem import Folder
-from strandgate.sources.output import Table
+from strandgate.sources.output import Output, Table
 from tests.support import assert_same_rows, settings
 
 
@@ -19,13 +20,30 @@ def test_the_latest_version_wins_and_all_versions_can_be_read(spark, output):
     assert_same_rows(output.read_all("a"), [(0,), (1,), (5,)])
 
 
-def test_a_long_history_is_read_from_its_summary(spark, output):
-    with patch("strandgate.sources.output.VERSIONS_PER_SUMMARY", 3):
-        for number in range(7):
-            output.publish({"a": spark.range(number, number + 1, numPartitions=1)})
+def test_a_long_history_is_read_from_one_marker_and_without_stopped_attempts(spark, tmp_path):
+    output = Output(spark, tmp_path / "odd name")
+    for number in range(4):
+        output.publish({"a": spark.range(number, number + 1, numPartitions=1)})
     with patch.object(Folder, "read", autospec=True, side_effect=Folder.read) as read:
-        assert_same_rows(output.read_all("a"), [(number,) for number in range(7)])
-    assert read.call_count == 2
+        assert_same_rows(output.read_all("a"), [(number,) for number in range(4)])
+    assert read.call_count == 1
+    with patch.object(Folder, "create", side_effect=OSError), pytest.raises(OSError):
+        output.publish({"a": spark.range(9)})
+    assert output.read_all("a").count() == 4
+    output.publish({"b": spark.range(1)})
+    assert output.read_all("a").count() == 4
+
+
+def test_changes_are_appended_and_only_now_and_then_folded_in(spark, output):
+    def add_up(table, changes):
+        return table.union(changes).selectExpr("sum(id) AS id")
+
+    total, start = ChangingTable(output, "total", add_up, fold_after=3), spark.range(100, 101)
+    assert_same_rows(total.current(start), [(100,)])
+    for number in range(1, 8):
+        output.publish(total.appending(spark.range(number, number + 1, numPartitions=1), start))
+        assert_same_rows(total.current(), [(100 + sum(range(number + 1)),)])
+    assert list(output.paths("total")) == [1, 4, 7]
 
 
 def test_a_failed_run_shows_none_of_its_tables(spark, output):

@@ -5,13 +5,16 @@ from unittest.mock import patch
 
 import pytest
 
-from strandgate.operators import fastq, intervals
+from strandgate.operators import fastq, intervals, variants
 from strandgate.operators.tabular import cell_rules, validator
 from strandgate.operators.tabular.tables import Tables
+from strandgate.plans.resources import Resources
 from strandgate.queries import all_queries
+from strandgate.runtime import BLOCK_ROWS_SETTING
+from strandgate.scaling.joins import Lookup
 from strandgate.sources.objects import unpack_as
 from strandgate.sources.tables import Inputs
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, settings, staged
 
 
 @pytest.fixture
@@ -45,7 +48,7 @@ def test_stored_bytes_are_never_shuffled(spark, sample, written_plans, name):
         all_queries()[name](spark, sample)
     plans = "\n".join(written_plans)
     assert "object_bytes" in plans and re.search(r"\) Exchange\nInput .*object_path", plans)
-    assert not re.search(r"(\) Exchange\nInput |ReadSchema: ).*object_bytes", plans)
+    assert not re.search(r"Exchange\nInput .*object_bytes", plans)
 
 
 def test_the_staged_run_scans_its_lines_once(spark, sample, written_plans):
@@ -60,6 +63,22 @@ def test_a_second_run_does_not_prepare_the_genome_again(spark, sample, written_p
     assert "genome_lines.parquet" not in "".join(written_plans)
 
 
+def test_the_genome_is_never_shuffled_and_a_small_file_reads_only_its_ranges(
+    spark, sample, written_plans
+):
+    genome = Resources(Inputs(spark, sample)).genome
+    declared = {"file_format": "vcf", "assembly": "GRCh38"}
+    calls = staged(spark, (["chr1\t9000\t.\tA\tT\t.\t.\t."], declared))
+    written_plans.clear()
+    with settings(spark, AS_IF_HUGE):
+        assert variants.check_files(calls, genome).first().variant_count == 1
+    (plan,) = [each for each in written_plans if "chunk:string" in each]
+    assert "Bucketed: true" in plan and not re.search(r"Exchange\nInput .*chunk#", plan)
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(chunk_no,(\d+)\).*LessThan\(chunk_no,(\d+)\)"
+    first, end = map(int, re.search(pushed, plan).groups())
+    assert end - first == int(AS_IF_HUGE[BLOCK_ROWS_SETTING])
+
+
 def test_the_pending_filter_reaches_the_scan(spark, sample, plan_of):
     plan = plan_of(all_queries()["pending_file_count"](spark, sample))
     assert "EqualTo(upload_status,pending)" in plan
@@ -69,7 +88,7 @@ def test_the_pending_filter_reaches_the_scan(spark, sample, plan_of):
 def test_a_check_reads_only_its_own_family_of_the_unpacked_content(spark, sample, plan_of):
     objects = Inputs(spark, sample)["stored_objects"]
     unpacked = unpack_as(objects, "fastq")
-    plan = plan_of(unpacked.runs.where("family = 'fastq'"))
+    plan = plan_of(unpacked.runs.where("purpose = 'fastq'"))
     assert re.search(r"PartitionFilters: .*= fastq", plan)
 
 
@@ -101,3 +120,26 @@ def test_line_rules_stay_in_methods_that_the_jvm_compiles(spark, sample, plan_of
         ):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
             assert max(map(int, sizes)) <= 8000
+
+
+def jobs_of(spark, step):
+    before = spark._jsc.sc().dagScheduler().nextJobId()
+    step()
+    return spark._jsc.sc().dagScheduler().nextJobId() - before
+
+
+def test_a_lookup_is_stored_and_measured_by_one_job(spark):
+    assert jobs_of(spark, lambda: Lookup.computed(spark.range(10), "id")) == 1
+
+
+@pytest.mark.parametrize(
+    "name, most",
+    [
+        ("validate_pending_files", 135),
+        ("validate_and_patch_catalog", 160),
+        ("validate_staged_files", 105),
+    ],
+)
+def test_a_whole_run_takes_a_bounded_number_of_jobs(spark, sample, name, most):
+    assert Resources(Inputs(spark, sample)).genome
+    assert jobs_of(spark, lambda: all_queries()[name](spark, sample)) <= most

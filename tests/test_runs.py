@@ -5,18 +5,21 @@ import json
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from strandgate.cli import main
 from strandgate.operators.catalog import WORK_ITEM_COLUMNS, work_items
 from strandgate.plans import schedule
 from strandgate.plans.local_folder import validate_folder
+from strandgate.plans.patching import patched_catalog
 from strandgate.plans.resources import Resources
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, catalog, runs
 from tests.support import (
     SOME_TIME,
+    arrow_table,
     assert_same_rows,
     packed,
     upload_tables,
@@ -74,20 +77,42 @@ def test_run_writes_back_only_when_asked(command, output):
 
     named = ("--uuid", "open", "--uuid", "edited")
     command("run", "--run-at", "2025-01-03", "--patch", "--ignore-active-credentials", *named)
+    taken = patched_catalog(output).current().join(output.read("actions"), "uuid")
     assert_same_rows(
-        output.read("catalog").where("action <> 'not taken'").select(
-            "uuid", "action", "upload_status"
-        ),
+        taken.select("uuid", "action", "upload_status"),
         [("open", "patched", "validated"), ("edited", "etag changed", "pending")],
     )
     assert_same_rows(output.read("refused").select("uuid", "current_etag"), [("edited", "changed")])
 
 
+def test_one_patch_writes_one_row_and_a_resubmitted_entry_replaces_it(
+    spark, command, tables, output, tmp_path
+):
+    def patch_entry(uuid):
+        command("run", "--patch", "--ignore-active-credentials", "--uuid", uuid)
+        return output.read("catalog_changes").select("uuid", "upload_status")
+
+    assert_same_rows(patch_entry("first"), [("first", "validated")])
+    assert_same_rows(patch_entry("open"), [("open", "validated")])
+    resubmitted = [
+        vars(entry) | {"etag": "2" if entry.uuid == "first" else "1"}
+        for entry in Data(tables).file_catalog
+    ]
+    pq.write_table(arrow_table("file_catalog", resubmitted), f"{tables}/file_catalog.parquet")
+    assert_same_rows(patch_entry("twin"), [("twin", "validated"), ("first", "pending")])
+    assert list(output.paths("catalog")) == [1]
+
+    main(f"export patched_catalog --input {output.location} --output {tmp_path}/plain".split())
+    exported = Output(spark, tmp_path / "plain").read("patched_catalog")
+    assert exported.count() == 5
+    assert_same_rows(exported.where("file_size > 0").select("uuid"), [("open",), ("twin",)])
+
+
 def test_the_schedule_resumes_and_ends_early_when_nothing_is_pending(command, output):
     days = ["2025-01-02T04:20", "2025-01-10T04:20", "2025-01-11T04:20"]
     command("schedule", "--run-at", days[0])
     failing = output.spark.range(1).selectExpr("string(raise_error('stopped')) AS uuid")
-    with patch.object(schedule, "apply_results", return_value=failing):
+    with patch.object(schedule, "patched_entries", return_value=failing):
         with pytest.raises(Exception, match="stopped"):
             command("schedule", "--run-at", *days)
     failures = Output(output.spark, f"{output.location}/failed").read_all("run_log")
@@ -202,6 +227,7 @@ def test_imported_resources_serve_a_check_with_a_genome_store(spark, tmp_path):
         ("stream duplicates", "register", 4),
         ("stream arrivals", "daily_totals", 1),
         ("stream catalog", "catalog", 5),
+        ("follow", "verdicts", 5),
         ("stream validation", "verdicts", 5),
         ("stream fastq", "facts", 0),
         ("stream intervals", "quarantine", 0),

@@ -1,10 +1,12 @@
 """Spec documents. They are made up for the tests, and some are hostile on purpose."""
 
 import json
+import random
 
 import pytest
+import yaml
 
-from strandgate.operators import spec_standard, specs
+from strandgate.operators import spec_reads, spec_standard, specs
 from strandgate.queries.uploads import validate_pending_files
 from strandgate.sources.plain_yaml import load_plain
 from tests.brute_force import Data, specs as brute_force
@@ -117,14 +119,43 @@ def test_the_reason_for_a_long_file_of_another_format_does_not_depend_on_the_blo
         assert_same_rows(specs.unreadable(specs.Specs(files)), reasons)
 
 
-def nested_aliases(levels):
+def nested_aliases(levels, innermost="region_id: x"):
     lines = [f"r{n + 1}: &r{n + 1} {{regions: [{f'*r{n}, ' * 10}]}}" for n in range(levels)]
-    return "\n".join(["r0: &r0 {region_id: x}", *lines, f"library_spec: [*r{levels}]"])
+    return "\n".join([f"r0: &r0 {{{innermost}}}", *lines, f"library_spec: [*r{levels}]"])
 
 
 def test_aliased_regions_each_get_their_row(spark):
-    documents = specs.Specs(staged(spark, (nested_aliases(4).split("\n"), SPEC)))
-    assert specs.regions(documents).select("region_path").distinct().count() == 11_111
+    texts = nested_aliases(6), nested_aliases(30)
+    documents = specs.Specs(staged(spark, *((text.split("\n"), SPEC) for text in texts)))
+    assert specs.regions(documents).select("region_path").distinct().count() == 1_111_111
+    assert specs.unreadable(documents).isEmpty()
+    assert [row.file_id for row in specs.set_aside(documents).collect()] == [2]
+
+
+def tangled_document(seed):
+    """Regions, lists of them and reads that are shared at random, which YAML writes as aliases."""
+    draw, regions, lists = random.Random(seed), [], [[]]
+    for number in range(6):
+        region = dict(region_id=f"r{number}", sequence="A" * number, min_len=1, max_len=3)
+        regions.append(region | {"regions": draw.choice(lists)})
+        lists.append(draw.choices(regions, k=draw.randint(1, 3)))
+    reads = draw.choices([dict(read_id=name, modality="r5", primer_id="r0") for name in "ab"], k=3)
+    return sound_document() | dict(
+        library_spec=lists[-1] + lists[-2], modalities=["r5", None, None], sequence_spec=reads
+    )
+
+
+def test_aliases_mean_the_same_as_writing_everything_out(spark):
+    def outcomes(write):
+        texts = [write(tangled_document(seed)).splitlines() for seed in range(12)]
+        files = staged(spark, *((lines, SPEC) for lines in texts))
+        documents, paths = specs.Specs(files), files.files.select("file_path")
+        checks = specs.check_files(documents, paths), spec_reads.read_errors(documents, paths)
+        return specs.regions(documents), *checks
+
+    assert "*id001" in yaml.dump(tangled_document(0))
+    for aliased, written_out in zip(outcomes(yaml.dump), outcomes(json.dumps)):
+        assert_same_rows(aliased, written_out)
 
 
 def test_no_document_stops_a_run_and_unread_values_do_not_matter(spark, tmp_path):
@@ -135,11 +166,13 @@ def test_no_document_stops_a_run_and_unread_values_do_not_matter(spark, tmp_path
         "list_key": "? [1, 2]\n: x",
         "mistagged": "a: !!int x\nb: !!bool x",
         "aliases": nested_aliases(5),
+        "endless_aliases": nested_aliases(30),
+        "padded_integer": "library_spec: [{min_len: " + "0" * 5000 + "1}]",
         "aliased_reads": f"x: &r {{read_id: {'r' * 50_000}}}\nsequence_spec: [{'*r,' * 50_000}]",
     }
     harmful = {
         "typed_overflow": "library_spec: [{min_len: 1" + ":1" * 200 + ".0}]",
-        "endless_aliases": nested_aliases(30),
+        "endless_errors": nested_aliases(30, "sequence: A, min_len: 2, max_len: 2"),
         "circle": "library_spec: &top [{regions: *top}]",
     }
     uploads = {
@@ -175,7 +208,7 @@ def test_the_detail_names_the_version(spark):
 
 def test_tags_are_ignored_and_never_executed():
     lines = ["a: !!python/object/apply:os.getpid []", "b: !Length 5", "c: !!str 5", "d: !Name '5'"]
-    assert load_plain(lines, set("abcd")) == {"a": [], "b": 5, "c": "5", "d": "5"}
+    assert load_plain(["\n".join(lines)], set("abcd")) == {"a": [], "b": 5, "c": "5", "d": "5"}
 
 
 @pytest.mark.parametrize("line", ["<<: 3", "a: \x07", "a: *b", "a: [1", "a: 1\n---\nb: 2"])

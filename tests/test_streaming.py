@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, ordered and interrupted."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,9 +15,16 @@ from strandgate.plans.resources import Resources
 from strandgate.queries.streams_sql import STREAM_DAILY_ARRIVALS_SQL
 from strandgate.sources.output import Output
 from strandgate.sources.tables import Inputs
-from strandgate.streaming import arrivals, edits, lines
+from strandgate.streaming import arrivals, edits, lines, pending
 from tests.brute_force import Data, catalog, intervals, runs, sequences, storage
-from tests.support import SOME_TIME, arrow_table, assert_same_rows
+from tests.support import (
+    SOME_TIME,
+    arrow_table,
+    assert_same_rows,
+    packed,
+    upload_tables,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -98,7 +106,8 @@ def test_fastq_stats(feed, static, awkward, output):
     facts = feed("staged_lines", lambda new: lines.track_fastq_stats(new, files, output))
     assert_same_rows(facts, sequences.stream_fastq_stats(Data(awkward)))
     halves = [r for r in sequences.fastq_records(Data(awkward)) if (r[3] is None) != (r[5] is None)]
-    assert output.read("waiting").count() == len(halves)
+    state = output.spark.read.format("statestore").load(f"{output.location}/_progress")
+    assert state.selectExpr("explode(value.groupState.lengths)").count() == len(halves)
 
 
 def test_bad_intervals(feed, static, awkward, output):
@@ -117,15 +126,76 @@ def test_a_stream_on_which_nothing_has_arrived_gives_the_starting_state(
     assert_same_rows(current.select(snapshot.columns), snapshot)
 
 
-def test_a_batch_of_one_edit_rewrites_one_bucket(spark, static, tmp_path, output):
-    snapshot, arrived = static["file_catalog"], tmp_path / "catalog_edits.parquet"
-    arrived.mkdir()
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add rows to a table that is read as a stream, and return that stream."""
+
+    def add(name, *rows):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        return Inputs(spark, tmp_path).stream(name)
+
+    return add
+
+
+def day(number):
+    return SOME_TIME + timedelta(days=number)
+
+
+def test_a_batch_of_one_edit_writes_one_row(arrive, static, output):
+    snapshot = static["file_catalog"]
     for number in (1, 2):
         edit = dict(edit_id=number, uuid=f"uuid-{number}", edited_at=SOME_TIME, etag="new")
-        pq.write_table(arrow_table("catalog_edits", [edit]), arrived / f"{number}.parquet")
-        arriving = Inputs(spark, tmp_path).stream("catalog_edits")
-        current = edits.upsert_edits(arriving, snapshot, output)
-    first, second = (list(Path(output.location).glob(f"v{n}-*/catalog/_bucket=*")) for n in (1, 2))
-    assert len(first) > 1 == len(second)
-    assert current.count() == spark.read.parquet(output.path("catalog")).count() == snapshot.count()
+        current = edits.upsert_edits(arrive("catalog_edits", edit), snapshot, output)
+    assert list(output.paths("catalog")) == [1] and output.read("catalog_changes").count() == 1
+    assert current.count() == snapshot.count()
     assert_same_rows(current.where("etag = 'new'").select("uuid"), [("uuid-1",), ("uuid-2",)])
+
+
+def test_a_late_original_wins_by_writing_one_row(arrive, output):
+    def stored(name, days, content):
+        return dict(object_path=name, modified_at=day(days), object_bytes=packed(content))
+
+    earlier = [stored(f"/{n:02}", 1, "same" if n < 20 else f"pair {n // 2}") for n in range(40)]
+    arrivals.register_content(arrive("stored_objects", *earlier), output)
+    late = arrive("stored_objects", stored("/late", 0, "same"))
+    copies = arrivals.flag_repeated_content(late, output)
+    assert output.read("register").count() == output.read("originals_changes").count() == 1
+    assert copies.count() == 30 and copies.where("original_path = '/late'").count() == 20
+
+
+def test_the_catalog_drives_validation(spark, arrive, tmp_path, output):
+    uploads = {name: (packed(name), {"file_format": "txt"}) for name in ("fixed", "stale")}
+    uploads["reset"] = packed("reset"), {"file_format": "txt", "upload_status": "validated"}
+    tables = upload_tables(**uploads)
+    right_md5, tables["file_catalog"][0]["md5sum"] = tables["file_catalog"][0]["md5sum"], "wrong"
+    inputs = Inputs(spark, write_tables(tmp_path / "tables", **tables))
+
+    def follow(arriving, *days):
+        stored = inputs["file_catalog"], inputs["stored_objects"], Resources(inputs)
+        due = [pending.Run(day(number)) for number in days]
+        verdicts = pending.follow_catalog(arriving, due, *stored, output)
+        return verdicts.select("uuid", "run_at", "upload_status")
+
+    def reopening(uuid, edited, received, **more):
+        times = dict(edited_at=day(edited), received_at=day(received))
+        return dict(edit_id=ord(uuid[0]), uuid=uuid, upload_status="pending", **times, **more)
+
+    reset = reopening("reset", 0.5, 2)
+    follow(arrive("catalog_edits", reset), 1)
+    late = reopening("stale", 1, 1.5), reopening("fixed", 1.2, 0.9, md5sum=right_md5), reset
+    arriving = arrive("catalog_edits", *late)
+    with patch.object(pending, "Report", side_effect=OSError), pytest.raises(OSError):
+        follow(arriving, 1, 2)
+    assert_same_rows(
+        follow(arriving, 1, 2, 3, 4),
+        [
+            ("fixed", day(1), "invalidated"),
+            ("stale", day(1), "validated"),
+            ("fixed", day(2), "validated"),
+            ("reset", day(3), "validated"),
+        ],
+    )
+    assert len(output.versions()) == 4 and len(output.paths("verdicts")) == 3
+    assert pending.followed_catalog(output).current().where("upload_status = 'pending'").isEmpty()
