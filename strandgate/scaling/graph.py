@@ -4,8 +4,6 @@ Each pass ends in a written table rather than a checkpoint. A checkpoint inherit
 estimate of its joins, whose number of digits would multiply with each pass until planning stalls.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
@@ -26,21 +24,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("node <> other")
     links, remaining = counted(links.union(links.select("other", "node")))
-    labels = links.selectExpr("node AS member", "node").distinct()
-    for pass_no in count():
-        if not remaining:
-            break
-        chosen = links.groupBy("node").agg(*exprs(f"{_merge_target(pass_no)} AS merged"))
-        merges = Lookup.computed(chosen, "node")
+    passes = []
+    while remaining:
+        chosen = links.groupBy("node").agg(*exprs(f"{_merge_target(len(passes))} AS merged"))
+        passes.append(merges := Lookup.computed(chosen, "node"))
         half_merged = merges.join(links, "other").selectExpr("other AS node", "merged AS other")
         merged = merges.join(half_merged, "other").selectExpr("merged AS node", "other")
         links, remaining = counted(merged.where("node <> other").distinct(), scratch_table)
-        labels = merges.join(labels, "member", "left").selectExpr(
-            "member", "coalesce(merged, node) AS node"
-        )
-        if not merges.is_small:
-            labels = scratch_table(labels)
-    return labels.selectExpr("member AS node", "node AS component")
+    if not passes:
+        return links.toDF("node", "component")
+
+    # Labels are handed back from the last and smallest pass, one stored table at a time.
+    labels = passes.pop()
+    for merges in reversed(passes):
+        followed = labels.join(merges.table.toDF("member", "node"), "member", "left")
+        labelled = followed.selectExpr("member AS node", "coalesce(merged, node) AS merged")
+        labels = Lookup.computed(labelled, "node")
+    return labels.table.toDF("node", "component")
 
 
 def _merge_target(pass_no: int) -> str:
