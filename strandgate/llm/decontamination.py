@@ -1,90 +1,46 @@
 """Finding benchmark items, copied or reworded, inside training documents.
 
-Items are cut into overlapping passages, so that any quote lies whole in some passage, and documents
-into overlapping windows of twice that length. Both are projected into a latent space over the
-benchmark's words. Windows near a passage in that space are candidates, which the longest common
-subsequence and the item's answer then confirm. Surrounding words can drown a copy in that space, so
-an exact index of the passages' rarer words adds every other window that could be confirmed.
+Verbatim quotes are found exactly, by hash. Everything else is retrieved in a latent space: items
+are cut into passages and documents into overlapping windows, and a window whose cosine to a passage
+is high is a candidate, which common subsequences and the item's answer then have to confirm.
 """
 
-import math
-import warnings
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm import latent
-from strandgate.llm.batches import (
-    annotate,
-    bounded_slices,
-    offsets_of,
-    owners_of,
-    ranges,
-    valid_text_of,
-)
+from strandgate.llm.batches import annotate, valid_text_of
+from strandgate.llm.benchmark_items import Rule, items_of
 from strandgate.llm.identity import restored
-from strandgate.llm.latent import PASSAGE_WORDS, UNKNOWN, Passages
+from strandgate.llm.leak_search import Gate, Leak, Quotes, Rewordings, Texts
+from strandgate.runtime import scratch_table
+from strandgate.scaling.joins import Lookup
 
 _LEAKS = (
-    "ARRAY<STRUCT<item_id: BIGINT, start_word: BIGINT, cosine: DOUBLE, overlap: DOUBLE,"
+    "leaks ARRAY<STRUCT<item_id: BIGINT, start_word: BIGINT, cosine: DOUBLE, overlap: DOUBLE,"
     " answer_found: BOOLEAN>>"
 )
-_SCORES_AT_ONCE = 1 << 20
-_CHECKS_AT_ONCE = 2048
-_TERM_SLOTS = 1024
-_NO_WORD = -2
-# A window answers for the stretches that begin in its first half, and its region holds them all.
-_REGION_WORDS = PASSAGE_WORDS + PASSAGE_WORDS * 3 // 2
-# More hits mean a larger index and fewer candidates, but the same verdicts.
-_RARE_HITS = 4
 
 
 @dataclass(frozen=True)
 class Search:
-    """How benchmark passages are retrieved and confirmed.
-
-    A window is a candidate if its latent cosine to a passage is ``min_cosine`` and its projection
-    on the passage reaches ``min_projection`` of that passage's length, and in any case if it has
-    enough of the passage's words to be confirmed.
-
-    It is confirmed if a stretch half as long again as the passage holds ``copy_share`` of the
-    passage's words in their order, and no fewer than ``copy_words``, or else ``quoted_words`` of
-    them in a row. Where the item's answer stands nearby, ``reworded_share`` and ``reworded_words``
-    besides the answer suffice. An item without one is taken to end in one of ``closing_words``.
+    """The ``rule`` for leaks, the ``gate`` for candidates, and the bounds on memory.
 
-    A text below ``min_item_words`` identifies nothing alone and is sought together with its stated
-    answer. Items that are too short even so are not sought, and a warning counts them. In scripts
-    without spaces each character is a word. The benchmark is searched in blocks of about
-    ``block_bytes``, which bounds what is collected and sent to the tasks.
+    The latent space has ``rank`` dimensions over at most ``max_columns`` hashed words. The
+    benchmark is read in blocks of about ``block_bytes``, of which a task keeps ``held_blocks``.
     """
 
+    rule: Rule = Rule()
+    gate: Gate = Gate()
     rank: int = 128
-    corpus_passes: int = 1
-    min_cosine: float = 0.25
-    min_projection: float = 0.3
-    copy_share: float = 0.6
-    copy_words: int = 12
-    quoted_words: int = 13
-    reworded_share: float = 0.45
-    reworded_words: int = 8
-    closing_words: int = 4
-    min_item_words: int = 5
-    block_bytes: int = 2 << 20
-
-
-class Leak(NamedTuple):
-    """The best evidence of one item in one document."""
-
-    item_id: int | None
-    start_word: int
-    cosine: float
-    overlap: float
-    answer_found: bool
+    max_columns: int = 1 << 15
+    block_bytes: int = 512 << 10
+    held_blocks: int = 6
 
 
 def find_contamination(
@@ -93,277 +49,61 @@ def find_contamination(
     """Add ``leaks``, one per item of ``benchmark`` that ``text`` holds, and ``contaminated``.
 
     ``benchmark`` has item_id and text, and may have an ``answer``. Case and punctuation are
-    ignored. A leak gives the item, the word near which it begins, the latent cosine, the share of
-    the best passage that was found, and whether the answer was.
+    ignored, and every item with a word is sought. A leak gives the item, the word at which it
+    begins, the latent cosine unless it is a quote, the share of the item or section that was found,
+    and whether the answer was.
 
-    Null texts are empty and so clean. Repeated items count once, an item with a null id is
-    reported under it, and an empty benchmark leaves all documents clean. Each row is judged
-    alone, repeated or not, and columns of the two names are replaced. No text is shuffled.
+    Null texts are empty and so clean, and a text of any length is searched whole. Repeated items
+    count once, an item with a null id is reported under it, and an empty benchmark leaves all
+    documents clean. Each row is judged alone, repeated or not, an empty table stays empty, and
+    columns of the two names are replaced.
+
+    The corpus is read three times whatever the benchmark's size, and no text is shuffled. The
+    benchmark goes from the shared folder to the executors as files, and is never collected.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    not_sought = 0
-    for items in _blocks(benchmark, search.block_bytes):
-        block = _Benchmark(items, search)
-        not_sought += block.not_sought
-        if block.passages:
-            index = _LatentIndex(docs, block, search)
-            rows = annotate(rows, valid_text_of("row.text"), index.leaks, f"found {_LEAKS}")
-            rows = rows.selectExpr("row", "concat(leaks, found) AS leaks")
-    if not_sought:
-        reason = f"text and answer have fewer than {search.min_item_words} words"
-        warnings.warn(f"{not_sought} benchmark item(s) not sought: {reason}", stacklevel=2)
+    answer = valid_text_of("answer") if "answer" in benchmark.columns else F.lit("")
+    columns = F.col("item_id").cast("long"), valid_text_of("text"), answer
+    items = Lookup.computed(benchmark.select(*columns).toDF("item_id", "text", "answer").distinct())
+    blocks = scratch_table(items.table.repartition(items.size // search.block_bytes + 1))
+    sought, corpus = blocks.selectExpr("concat(text, ' ', answer) AS text"), valid_text_of("text")
+    space = latent.fit_space(docs.select(corpus), sought, search.rank, search.max_columns)
+    for location in blocks.inputFiles():
+        docs.sparkSession.sparkContext.addFile(location)
+    names = sorted(location.rpartition("/")[2] for location in blocks.inputFiles())
+
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = annotate(rows, valid_text_of("row.text"), _Seeker(names, space, search).leaks, _LEAKS)
     rows = rows.selectExpr("row", "size(leaks) > 0 AS contaminated", "sort_array(leaks) AS leaks")
     return restored(rows, "contaminated", "leaks")
 
 
-def match_bits(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """For each word of each stretch, a bit per equal word among the 32 of the stretch's passage."""
-    bits = np.packbits(stretches[:, :, None] == passages[:, None, :], bitorder="little")
-    return bits.view("<u4").reshape(stretches.shape)
-
-
-def have_common_run(matches: np.ndarray, words: int) -> np.ndarray:
-    """For each row of ``match_bits``, whether that many words in a row are common."""
-    covered = 1
-    while covered < words:
-        more = min(covered, words - covered)
-        matches, covered = matches[:, :-more] & matches[:, more:] >> more, covered + more
-    return matches.any(axis=1)
-
-
-def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
-    """For each row of ``match_bits``, its longest common subsequence (Hyyrö, 2004)."""
-    unmatched = np.full(len(matches), 0xFFFFFFFF, np.uint32)
-    for equal in matches.T:
-        hits = unmatched & equal
-        unmatched = unmatched + hits | unmatched - hits
-    return np.bitwise_count(~unmatched)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    answer = valid_text_of("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(
-        F.col("item_id").cast("long"), valid_text_of("text").alias("text"), answer.alias("answer")
-    ).distinct()
-    size = items.selectExpr("sum(octet_length(text) + octet_length(answer))").first()[0] or 0
-    count = max(-(-size // block_bytes), 1)
-    for block in range(count):
-        own = items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}").toArrow()
-        if len(own):
-            yield own.sort_by([(name, "ascending") for name in own.column_names])
-
-
-class _Passage(NamedTuple):
-    """Part of an item, and how many of its words confirm a copy, or a rewording with the answer."""
-
-    item_id: int | None
-    terms: np.ndarray
-    item_words: int
-    answer: np.ndarray
-    as_copy: float
-    as_rewording: float
-
-    @classmethod
-    def of(cls, item_id, terms, item_words, answer, search: Search) -> "_Passage":
-        size, inside = len(terms), len(answer) * _holds(terms, answer)
-        as_copy = max(search.copy_share * size, min(size, search.copy_words))
-        as_rewording = inside + max(search.reworded_share * (size - inside), search.reworded_words)
-        return cls(item_id, terms, item_words, answer, as_copy, as_rewording)
-
-
-class _Benchmark:
-    """The vocabulary of some items, and each item in overlapping passages."""
-
-    def __init__(self, items: pa.Table, search: Search):
-        texts = pa.concat_arrays([items[name].combine_chunks() for name in ("text", "answer")])
-        self.vocabulary = latent.words_of(texts)[0].unique()
-        terms, offsets = latent.terms_of(texts, self.vocabulary)
-        per_text = np.split(terms, offsets[1:-1])
-        answers = per_text[len(items) :]
-        self.passages, self.not_sought = [], 0
-        for item_id, words, stated in zip(items["item_id"].to_pylist(), per_text, answers):
-            if len(words) + len(stated) < search.min_item_words:
-                self.not_sought += 1
-                continue
-            if len(words) < search.min_item_words:
-                text, words = words, np.concatenate([words, stated])
-                if len(text):
-                    # So short a text is never a copy alone, but all of it near the answer is.
-                    alone = _Passage(item_id, text, len(words), stated, math.inf, len(text))
-                    self.passages.append(alone)
-            answer = stated if len(stated) else words[-search.closing_words :]
-            for part in _overlapping_parts(words, search.quoted_words):
-                self.passages.append(_Passage.of(item_id, part, len(words), answer, search))
-
-
-def _overlapping_parts(words: np.ndarray, quoted_words: int) -> Iterator[np.ndarray]:
-    """Parts of nearly equal length, and across each cut those that hold any quote over it whole."""
-    first, *others = np.array_split(words, -(-len(words) // PASSAGE_WORDS))
-    yield first
-    cut, overlap = len(first), min(quoted_words, PASSAGE_WORDS) - 1
-    for part in others:
-        reach = max(overlap, len(part) // 2)
-        across = words[max(cut - reach, 0) : cut + reach]
-        for start in range(0, len(across) - overlap, PASSAGE_WORDS - overlap):
-            yield across[start : start + PASSAGE_WORDS]
-        yield part
-        cut += len(part)
-
-
-class _RareWords:
-    """Postings of so many of each passage's rarest words that no match can do without some.
-
-    A match of k among n words misses n - k, and so has h of any n - k + h. Likewise a quote has
-    the h rarest of its own words.
-    """
-
-    def __init__(self, passages: list[_Passage], idf: np.ndarray, quoted_words: int):
-        self._needed = np.empty(len(passages), np.uint8)
-        chosen = []
-        for number, passage in enumerate(passages):
-            size, fewest = len(passage.terms), math.ceil(min(passage.as_copy, passage.as_rewording))
-            self._needed[number] = hits = min(_RARE_HITS, fewest, quoted_words)
-            rank = np.argsort(np.argsort(-idf[passage.terms], kind="stable"))
-            is_chosen = rank < size - fewest + hits
-            if size >= quoted_words:
-                quotes = np.lib.stride_tricks.sliding_window_view(rank, quoted_words)
-                is_chosen[np.argsort(quotes)[:, :hits] + np.arange(len(quotes))[:, None]] = True
-            chosen.append(np.flatnonzero(is_chosen))
-        terms = np.concatenate([each.terms[own] for each, own in zip(passages, chosen)])
-        order = np.argsort(terms, kind="stable")
-        self._offsets = offsets_of(np.bincount(terms, minlength=len(idf)))
-        self._passage = owners_of(offsets_of([len(own) for own in chosen]))[order]
-        self._bits = (1 << np.concatenate(chosen)[order]).astype(np.uint32)
-
-    def suffice(self, halves: Passages, first: int, count: int) -> np.ndarray:
-        """For ``count`` windows from ``first`` and each passage, whether the region has enough.
-
-        A region is taken as three halves, even beyond its text, which only lets more through.
-        """
-        some = slice(first, first + count + 2)
-        half, slot = np.nonzero(halves.weights[some])
-        terms = halves.terms[some][half, slot]
-        starts = self._offsets[terms]
-        sizes = self._offsets[terms + 1] - starts
-        held = np.zeros((count + 2, len(self._needed)), np.uint32)
-        for part in bounded_slices(sizes, _SCORES_AT_ONCE):
-            postings = ranges(starts[part], sizes[part])
-            cells = np.repeat(half[part] * held.shape[1], sizes[part]) + self._passage[postings]
-            np.bitwise_or.at(held.ravel(), cells, self._bits[postings])
-        return np.bitwise_count(held[:-2] | held[1:-1] | held[2:]) >= self._needed
-
-
-class _LatentIndex:
-    """The passages of a benchmark block as latent vectors, to be searched from inside tasks."""
+@dataclass(frozen=True)
+class _Seeker:
+    """Takes a task's texts past all blocks of the benchmark."""
 
-    def __init__(self, docs: DataFrame, block: _Benchmark, search: Search):
-        self._search, self._passages, self._vocabulary = search, block.passages, block.vocabulary
-        self._idf, corpus_passages = latent.inverse_frequencies(docs, block.vocabulary)
-        self._sizes = np.array([len(passage.terms) for passage in block.passages])
-        self._fewest = np.array([min(each.as_copy, each.as_rewording) for each in block.passages])
-        terms = np.concatenate([passage.terms for passage in block.passages])
-        self._terms = np.full((len(block.passages), PASSAGE_WORDS), _NO_WORD, np.int32)
-        self._terms[np.arange(PASSAGE_WORDS) < self._sizes[:, None]] = terms
-        passage, position = np.nonzero(self._terms != _NO_WORD)
-        self._slot_bits = np.zeros(len(block.passages) * _TERM_SLOTS, np.uint32)
-        bits = (1 << position).astype(np.uint32)
-        np.bitwise_or.at(self._slot_bits, passage * _TERM_SLOTS + _slots_of(terms), bits)
-        self._rare_words = _RareWords(block.passages, self._idf, search.quoted_words)
-        sought = Passages.of(terms, offsets_of(self._sizes), self._idf)
-        # The benchmark and the corpus weigh the same in the space, whatever their sizes.
-        weight = len(block.passages) / max(corpus_passages, len(block.passages))
-        self._basis = latent.fit_space(
-            docs, block.vocabulary, self._idf, sought, weight, search.rank, search.corpus_passes
-        )
-        vectors = sought.times(self._basis)
-        self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
-        self._directions = (vectors / self._lengths[:, None]).T.copy()
+    blocks: list[str]
+    space: latent.Space | None
+    search: Search
+    _held: dict = field(default_factory=dict)
 
-    def leaks(self, texts: pa.Array) -> list[list[list[Leak]]]:
+    def leaks(self, column: pa.Array) -> list[list[list[Leak]]]:
         """One column with the leaks of each text."""
-        terms, offsets = latent.terms_of(texts, self._vocabulary)
-        found: list[dict] = [{} for _ in texts]
-        for candidates in _in_portions(self._promising(terms, offsets), _CHECKS_AT_ONCE // 8):
-            for text, leak in self._confirmed(terms, offsets, *candidates):
-                best = found[text].setdefault(leak.item_id, leak)
-                if leak.overlap > best.overlap:
-                    found[text][leak.item_id] = leak
+        if self.space is None:
+            return [[[]] * len(column)]
+        texts, found = Texts(column, self.space), [{} for _ in range(len(column))]
+        for quotes, rewordings in map(self._open, self.blocks):
+            for text, leak in quotes.leaks(texts):
+                found[text].setdefault(leak.item_id, leak)
+            for text, leak in rewordings.leaks(texts, found):
+                found[text][leak.item_id] = leak
         return [[list(leaks.values()) for leaks in found]]
 
-    def _promising(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """The candidates whose region may hold enough of the passage in order.
-
-        Terms that share a slot count as equal here, which can only let more candidates through.
-        """
-        slots = np.append(_slots_of(terms), np.zeros(_REGION_WORDS, np.int32))
-        regions = np.lib.stride_tricks.sliding_window_view(slots, _REGION_WORDS)
-        quoted_words = self._search.quoted_words
-        for some in _in_portions(self._candidates(terms, offsets), _CHECKS_AT_ONCE):
-            text, start, passage, _ = some
-            cells = regions[offsets[text] + start] + passage[:, None] * _TERM_SLOTS
-            matches = self._slot_bits.take(cells)
-            shared = common_subsequence_lengths(matches)
-            suffices, is_long = shared >= self._fewest[passage], shared >= quoted_words
-            suffices[is_long] |= have_common_run(matches[is_long], quoted_words)
-            yield [column[suffices] for column in some]
-
-    def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """The text, start, passage and cosine of windows near a passage or with its rare words."""
-        first_half = latent.passage_offsets(offsets)
-        text = owners_of(first_half)
-        halves = Passages.of(terms, offsets, self._idf)
-        windows = halves.times(self._basis)
-        windows[:-1] += windows[1:] * (text[1:] == text[:-1])[:, None]
-        lengths = np.maximum(np.linalg.norm(windows, axis=1), 1e-12)
-        step = max(1, _SCORES_AT_ONCE // len(self._passages))
-        for first in range(0, len(windows), step):
-            projections = windows[first : first + step] @ self._directions
-            cosines = projections / lengths[first : first + step, None]
-            is_near = projections >= self._search.min_projection * self._lengths
-            is_near &= cosines >= self._search.min_cosine
-            cells = np.flatnonzero(is_near | self._rare_words.suffice(halves, first, len(cosines)))
-            row, passage = np.divmod(cells, len(self._passages))
-            window = first + row
-            start = (window - first_half[text[window]]) * PASSAGE_WORDS
-            yield [text[window], start, passage, cosines.take(cells)]
-
-    def _confirmed(
-        self, terms: np.ndarray, offsets: np.ndarray, *candidates: np.ndarray
-    ) -> Iterator[tuple[int, Leak]]:
-        """Judge each passage by the best stretch of its region that is half as long again."""
-        texts, starts, numbers, cosines = candidates
-        firsts = (offsets[texts] + starts)[:, None] + np.arange(PASSAGE_WORDS)
-        ends = np.minimum(firsts + self._sizes[numbers, None] * 3 // 2, offsets[texts + 1, None])
-        places = firsts.reshape(-1, 1) + np.arange(PASSAGE_WORDS * 3 // 2)
-        stretches = np.where(places < ends.reshape(-1, 1), terms.take(places, mode="clip"), UNKNOWN)
-        matches = match_bits(self._terms[numbers.repeat(firsts.shape[1])], stretches)
-        lengths = common_subsequence_lengths(matches).reshape(firsts.shape).tolist()
-        quotes = have_common_run(matches, self._search.quoted_words).reshape(firsts.shape)
-
-        for n, (text, number) in enumerate(zip(texts, numbers)):
-            passage, words = self._passages[number], terms[offsets[text] : offsets[text + 1]]
-            shared, start = max(zip(lengths[n], (firsts[n] - offsets[text]).tolist()))
-            reach = 2 * passage.item_words + len(passage.answer)
-            answered = _holds(words[max(start - reach, 0) : start + reach], passage.answer)
-            is_copy = quotes[n].any() or shared >= passage.as_copy
-            if is_copy or answered and shared >= passage.as_rewording:
-                cosine, overlap = round(float(cosines[n]), 3), shared / len(passage.terms)
-                yield text, Leak(passage.item_id, start, cosine, overlap, answered)
-
-
-def _in_portions(tables: Iterator[list[np.ndarray]], rows: int) -> Iterator[list[np.ndarray]]:
-    for columns in tables:
-        for at in range(0, len(columns[0]), rows):
-            yield [column[at : at + rows] for column in columns]
-
-
-def _slots_of(terms: np.ndarray) -> np.ndarray:
-    """A small number for each term, and 0 for unknown ones alone."""
-    return np.where(terms == UNKNOWN, 0, 1 + terms % (_TERM_SLOTS - 1))
-
-
-def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
-    if len(words) < len(phrase):
-        return False
-    stretches = np.lib.stride_tricks.sliding_window_view(words, len(phrase))
-    return bool((stretches == phrase).all(axis=1).any())
+    def _open(self, name: str) -> tuple[Quotes, Rewordings]:
+        if name in self._held:
+            return self._held[name]
+        table = pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False)
+        items = items_of(table, self.search.rule) if len(table) else []
+        block = Quotes(items), Rewordings(items, self.space, self.search.gate)
+        if len(self._held) < self.search.held_blocks:
+            self._held[name] = block
+        return block

@@ -1,57 +1,40 @@
 """A latent semantic space of TF-IDF passages, from a distributed randomised SVD.
 
-The columns of the passage matrix are the words of a fixed vocabulary. Its rows are never
-gathered or shuffled: each task multiplies its own passages, and Spark sums the products
-(Halko, Martinsson and Tropp, "Finding structure with randomness", 2011, algorithm 5.5).
+The columns of the passage matrix are the hashed words of the texts that will be sought, folded into
+a bounded number. Its rows are never gathered or shuffled: each task multiplies its own passages,
+and Spark sums the products (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011,
+algorithm 5.5).
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.llm.batches import (
-    bytes_of,
     flat_lists,
     lists_of,
     map_batches,
     offsets_of,
-    plain_words,
     ranges,
+    summarise,
     text_slices,
-    valid_text_of,
 )
+from strandgate.llm.word_hashes import words_of
 
 PASSAGE_WORDS = 32
 UNKNOWN = -1
 
+_SLOT_BITS = 20
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 32
-_SLICE_BYTES = 4 << 20
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
-# In UTF-8 all of those begin with at least this byte.
-_UNSPACED_LEAD_BYTE = 0xE0
-
-
-def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-case runs of letters and digits of all texts, and each text's offsets.
-
-    In scripts that are written without spaces, each character with its marks is a word.
-    """
-    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-    if bytes_of(spaced)[0].max(initial=0) >= _UNSPACED_LEAD_BYTE:
-        spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
-    return plain_words(pc.utf8_lower(spaced))
-
-
-def terms_of(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``words_of`` as numbers in a vocabulary, or ``UNKNOWN``."""
-    words, offsets = words_of(texts)
-    return pc.index_in(words, vocabulary).fill_null(UNKNOWN).to_numpy(), offsets
+# Directions that are stronger than this many unit passages are scaled down to that strength.
+_EVEN_STRENGTH = 2.0
 
 
 class Passages(NamedTuple):
@@ -81,26 +64,25 @@ class Passages(NamedTuple):
         return Passages(self.terms, self.weights / np.maximum(lengths, 1e-12))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """These rows times a matrix that has a row per term."""
+        """These rows times a matrix that has a row per term; further terms wrap around."""
         product = np.empty((len(self.terms), matrix.shape[1]), np.float32)
+        rows = self.terms % len(matrix)
         for start in range(0, len(product), _PASSAGES_AT_ONCE):
             some = slice(start, start + _PASSAGES_AT_ONCE)
-            product[some] = (self.weights[some, None] @ matrix.take(self.terms[some], axis=0))[:, 0]
+            product[some] = (self.weights[some, None] @ matrix.take(rows[some], axis=0))[:, 0]
         return product
 
-    def gram_times(self, matrix: np.ndarray) -> np.ndarray:
-        """``A.T @ A @ matrix``, where A is these rows."""
+    def add_gram_times(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add ``A.T @ A @ matrix`` to ``total``, where A is these rows."""
         projected, weights = self.times(matrix), self.weights.ravel()
         used = np.flatnonzero(weights)
-        by_term = np.sort(self.terms.ravel()[used].astype(np.int64) << 32 | used)
+        by_term = np.sort((self.terms.ravel()[used] % len(matrix)).astype(np.int64) << 32 | used)
         bounds = np.searchsorted(by_term >> 32, np.arange(len(matrix) + 1))
         used = by_term & 0xFFFFFFFF
         weights, passage = weights[used], used // PASSAGE_WORDS
-        product = np.zeros(matrix.shape)
         for term in np.flatnonzero(np.diff(bounds)).tolist():
             own = slice(bounds[term], bounds[term + 1])
-            product[term] = weights[own] @ projected.take(passage[own], axis=0)
-        return product
+            total[term] += weights[own] @ projected.take(passage[own], axis=0)
 
 
 def passage_offsets(word_offsets: np.ndarray) -> np.ndarray:
@@ -108,71 +90,128 @@ def passage_offsets(word_offsets: np.ndarray) -> np.ndarray:
     return offsets_of(-(-np.diff(word_offsets) // PASSAGE_WORDS))
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
-    """Each term's smoothed inverse frequency over all passages of the corpus, and their number."""
-    size = len(vocabulary)
+@dataclass(frozen=True)
+class Space:
+    """The hash ``slots`` that are terms, their inverse frequencies, and their latent vectors."""
+
+    slots: np.ndarray
+    idf: np.ndarray
+    vectors: np.ndarray | None = None
+
+    def passages(self, words: np.ndarray, offsets: np.ndarray) -> Passages:
+        """The passages of texts that are given as ``words_of`` gives them."""
+        return Passages.of(self._terms[_slots_of(words)], offsets, self.idf)
+
+    def weights(self, words: np.ndarray) -> np.ndarray:
+        """The inverse frequency of each word; 0 if it is no term."""
+        return np.append(self.idf, np.float32(0))[self._terms[_slots_of(words)]]
+
+    @cached_property
+    def _terms(self) -> np.ndarray:
+        terms = np.full(1 << _SLOT_BITS, UNKNOWN, np.int32)
+        terms[self.slots] = np.arange(len(self.slots))
+        return terms
+
+
+def fit_space(corpus: DataFrame, sought: DataFrame, rank: int, max_columns: int) -> Space | None:
+    """The space of two tables of texts, after two passes over each; None if nothing is sought.
+
+    Common words would rule the leading directions and rare ones hardly show. So strong directions
+    are evened out, and no term's vector is left shorter than it would be if its passage had a
+    direction to itself.
+    """
+    used = summarise(
+        sought, sought[0], lambda texts: [np.unique(_slots_of(words_of(texts)[0]))], "slot INT"
+    )
+    slots = np.sort(used.distinct().toArrow()["slot"].to_numpy())
+    if not len(slots):
+        return None
+    space, corpus_passages = with_frequencies(corpus, slots)
+    directions, strengths = decompose(corpus, sought, space, corpus_passages, rank, max_columns)
+    directions /= np.maximum(strengths / _EVEN_STRENGTH, 1)
+    lengths = np.linalg.norm(directions, axis=1, keepdims=True)
+    directions /= np.clip(lengths * PASSAGE_WORDS**0.5, 1e-12, 1)
+    return replace(space, vectors=directions)
+
+
+def with_frequencies(corpus: DataFrame, slots: np.ndarray) -> tuple[Space, int]:
+    """Terms with their inverse frequency over all passages of the corpus, and the number of those.
+
+    Words that are rarer than one passage in a thousand weigh the same, so that a passage doesn't
+    lose its weight by having leaked often.
+    """
+    size = len(slots)
+    unweighted = Space(slots, np.ones(size, np.float32))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         holders = np.zeros(size + 1, np.int64)
-        for texts in text_slices(batches, _SLICE_BYTES):
-            terms, weights = Passages.of(*terms_of(texts, vocabulary), np.ones(size, np.float32))
+        for texts in text_slices(batches):
+            terms, weights = unweighted.passages(*words_of(texts))
             holders += np.append(np.bincount(terms[weights > 0], minlength=size), len(terms))
         yield [np.flatnonzero(holders), holders[holders > 0]]
 
-    partial = map_batches(docs.select(valid_text_of("text")), count, "term INT, holders BIGINT")
+    partial = map_batches(corpus, count, "term INT, holders BIGINT")
     term, total = partial.groupBy("term").sum("holders").toArrow().columns
     holders = np.zeros(size + 1)
     holders[term.to_numpy()] = total.to_numpy()
-    return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32), int(holders[-1])
+    idf = np.log(np.minimum((holders[-1] + 10_000) / (holders[:-1] + 1), 1000))
+    return Space(slots, idf.astype(np.float32)), int(holders[-1])
 
 
-def fit_space(
-    docs: DataFrame,
-    vocabulary: pa.Array,
-    idf: np.ndarray,
-    sought: Passages,
-    corpus_weight: float,
+def decompose(
+    corpus: DataFrame,
+    sought: DataFrame,
+    space: Space,
+    corpus_passages: int,
     rank: int,
-    corpus_passes: int,
-) -> np.ndarray:
-    """The leading right singular vectors, as columns, of the unit-length passages.
+    max_columns: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors, as columns, and values of the unit-length passages.
 
-    The matrix stacks the ``sought`` passages on all passages of the corpus, whose squares count
-    ``corpus_weight`` each. The random start is first drawn towards the sought passages, which
-    costs no pass over the corpus.
+    The matrix stacks the sought passages on those of the corpus, which together weigh no more than
+    these. The random start is first drawn towards the sought passages, which costs no pass over the
+    corpus.
     """
-    sought = sought.normalised()
-    width = min(rank + _OVERSAMPLING, len(vocabulary))
-    start = np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32)
-    image = sought.gram_times(start)
-    for _ in range(corpus_passes):
-        probe = np.linalg.qr(image)[0].astype(np.float32, order="C")
-        in_corpus = _corpus_gram_times(docs, vocabulary, idf, probe)
-        image = sought.gram_times(probe) + corpus_weight * in_corpus
-    values, vectors = np.linalg.eigh(probe.T @ image)
-    sound = values > 1e-5 * values.max()
-    root = image @ (vectors[:, sound] / np.sqrt(values[sound]))
-    return np.linalg.svd(root, full_matrices=False)[0][:, :rank].astype(np.float32, order="C")
-
-
-def _corpus_gram_times(
-    docs: DataFrame, vocabulary: pa.Array, idf: np.ndarray, matrix: np.ndarray
-) -> np.ndarray:
-    width = matrix.shape[1]
+    columns = min(len(space.slots), max_columns)
+    shape = columns, min(rank + _OVERSAMPLING, columns)
+    probe = np.random.default_rng(0).standard_normal(shape, np.float32)
+    probe = np.ascontiguousarray(np.linalg.qr(_gram_times(sought, space, probe)[0])[0])
+    image, sought_passages = _gram_times(sought, space, probe)
+    weight = sought_passages / max(corpus_passages, sought_passages)
+    image += weight * _gram_times(corpus, space, probe)[0]
+    root = image @ _whitening(probe.T @ image)[0]
+    rotation, strengths = _whitening(root.T @ root)
+    return root @ rotation[:, :rank], strengths[:rank]
+
+
+def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvectors over the roots of their eigenvalues, and those roots, largest first."""
+    values, vectors = np.linalg.eigh(gram)
+    sound = np.flatnonzero(values > 1e-5 * values.max())[::-1]
+    return vectors[:, sound] / np.sqrt(values[sound]), np.sqrt(values[sound])
+
+
+def _gram_times(texts: DataFrame, space: Space, matrix: np.ndarray) -> tuple[np.ndarray, int]:
+    """``A.T @ A @ matrix`` for the unit-length passages A of all texts, and their number."""
+    columns, width = matrix.shape
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        product = np.zeros(matrix.shape)
-        for texts in text_slices(batches, _SLICE_BYTES):
-            passages = Passages.of(*terms_of(texts, vocabulary), idf)
-            product += passages.normalised().gram_times(matrix)
+        # One further row counts the passages.
+        product = np.zeros((columns + 1, width), np.float32)
+        for some in text_slices(batches):
+            passages = space.passages(*words_of(some))
+            passages.normalised().add_gram_times(matrix, product)
+            product[-1] += len(passages.terms)
         met = np.flatnonzero(product.any(axis=1))
-        values = product[met].astype(np.float32).ravel()
-        yield [met, lists_of(values, np.arange(len(met) + 1) * width)]
+        yield [met, lists_of(product[met].ravel(), np.arange(len(met) + 1) * width)]
 
-    texts = docs.select(valid_text_of("text"))
     partial = map_batches(texts, multiply, "term INT, row ARRAY<FLOAT>")
-    sums = F.expr(f"array({', '.join(f'sum(row[{column}])' for column in range(width))})")
+    sums = F.expr(f"array({', '.join(f'float(sum(row[{column}]))' for column in range(width))})")
     term, rows = partial.groupBy("term").agg(sums.alias("row")).toArrow().columns
-    product = np.zeros(matrix.shape)
+    product = np.zeros((columns + 1, width), np.float32)
     product[term.to_numpy()] = flat_lists(rows.combine_chunks())[0].reshape(-1, width)
-    return product
+    return product[:-1], int(product[-1, 0])
+
+
+def _slots_of(words: np.ndarray) -> np.ndarray:
+    return (words >> 64 - _SLOT_BITS).view(np.int64)

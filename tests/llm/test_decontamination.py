@@ -7,8 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandgate.llm import decontamination, latent, queries
+from strandgate.llm import latent, queries
+from strandgate.llm.benchmark_items import Rule, items_of
 from strandgate.llm.decontamination import Search, find_contamination
+from strandgate.llm.leak_search import Gate
+from strandgate.llm.word_hashes import words_of
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 
 ITEMS = [(n, prose(f"item {n}", 14 + n % 60)) for n in range(400)]
@@ -30,34 +33,60 @@ def leaked_items(judged):
     return {row.doc_id: [leak.item_id for leak in row.leaks] for row in judged if row.contaminated}
 
 
-@given(st.lists(st.integers(0, 3), max_size=32), st.lists(st.integers(0, 3), max_size=90))
-@settings(deadline=None, database=None)
-def test_bit_parallel_subsequence_equals_the_table(left, right):
+def subsequence(left, right):
     row = [0] * (len(right) + 1)
     for item in left:
         above, row = row, [0]
         for n, other in enumerate(right):
             row.append(above[n] + 1 if item == other else max(row[n], above[n + 1]))
-    padded = np.array([left + [9] * (32 - len(left))])
-    matches = decontamination.match_bits(padded, np.array([right], int))
-    assert decontamination.common_subsequence_lengths(matches).tolist() == [row[-1]]
-    runs = [set(zip(each, each[1:], each[2:])) for each in (left, right)]
-    assert decontamination.have_common_run(matches, 3).tolist() == [bool(runs[0] & runs[1])]
+    return row[-1]
+
+
+def item_of(text):
+    return items_of(pa.table({"item_id": [1], "text": [text], "answer": [""]}), Rule())[0]
+
+
+def hashed(text):
+    return words_of(pa.array([text]))[0]
+
+
+def leaked_words(section, text):
+    """The most words that a stretch which the rule calls a leak shares with a section."""
+    own, words, counts = section.words.tolist(), text.tolist(), [0]
+    for start in (n for n, word in enumerate(words) if word in own):
+        stretch = words[start : start + len(own) * 3 // 2]
+        by_clause = [(subsequence(own[a:b], stretch), b - a) for a, b in section.clauses]
+        reordered = sum(n for n, size in by_clause if 2 * n >= size)
+        shared = max(subsequence(own, stretch), min(reordered, sum(w in own for w in stretch)))
+        answered = section.item.is_answered(text, start) and section.is_varied(np.uint64(stretch))
+        if shared >= section.as_copy or answered and shared >= section.as_rewording:
+            counts.append(shared)
+    return max(counts)
+
+
+some_word = st.sampled_from([*"abcdefg", "a,", "b."])
+few_words = st.lists(some_word, min_size=4, max_size=45).map(" ".join)
+
+
+@given(few_words, few_words)
+@settings(deadline=None, database=None)
+def test_bit_parallel_subsequences_equal_the_table(item, text):
+    for section in item_of(item).sections():
+        best = section.best_leak(hashed(text), 0, 99) or (0,)
+        assert best[0] == leaked_words(section, hashed(text))
 
 
 def test_the_distributed_decomposition_is_near_the_exact_one(spark):
     texts = [" ".join(random.Random(n).choices(prose(n % 6, 25).split(), k=64)) for n in range(90)]
-    docs = documents(spark, list(enumerate(texts[10:])))
-    vocabulary = latent.words_of(pa.array(texts))[0].unique()
-    idf, count = latent.inverse_frequencies(docs, vocabulary)
-    sought, stacked = (
-        latent.Passages.of(*latent.terms_of(pa.array(part), vocabulary), idf)
-        for part in (texts[:10], texts)
-    )
-    basis = latent.fit_space(docs, vocabulary, idf, sought, 1.0, rank=6, corpus_passes=2)
-    dense = stacked.normalised().times(np.eye(len(vocabulary), dtype=np.float32))
-    best = (np.linalg.svd(dense, compute_uv=False)[:6] ** 2).sum()
-    assert count == 160 and ((dense @ basis) ** 2).sum() > 0.99 * best
+    parts = texts[:45], texts[45:]
+    docs, sought = (documents(spark, list(enumerate(part))).select("text") for part in parts)
+    space, count = latent.with_frequencies(docs, latent.fit_space(docs, sought, 6, 999).slots)
+    basis, values = latent.decompose(docs, sought, space, count, 6, 999)
+    stacked = space.passages(*words_of(pa.array(texts))).normalised()
+    dense = stacked.times(np.eye(len(basis), dtype=np.float32))
+    exact = np.linalg.svd(dense, compute_uv=False)[:6]
+    assert count == 90 and ((dense @ basis) ** 2).sum() > 0.99 * (exact**2).sum()
+    assert values == pytest.approx(exact, rel=0.02)
 
 
 def test_copies_and_rewordings_are_found_and_clean_texts_are_not(spark):
@@ -82,7 +111,7 @@ def test_an_answer_or_a_long_quote_confirms_a_loose_match_in_any_block(spark):
     loose = reworded(question, 2)
     docs = [(1, f"{loose} so {answer}"), (2, loose), (3, f"{ITEMS[20][1]} {ITEMS[30][1]}")]
     docs.append((4, surrounded(" ".join(question.split()[5:19]), 4)))
-    search = Search(block_bytes=500, min_projection=0.2)
+    search = Search(block_bytes=300, held_blocks=1, gate=Gate(min_share=0.2))
     judged = find_contamination(documents(spark, docs), table, search).collect()
     assert leaked_items(judged) == {1: [1], 3: [None, 3], 4: [1]}
 
@@ -128,7 +157,7 @@ def test_a_short_text_is_sought_with_its_answer(spark):
     texts = [
         f"Define zorbing. {answer}",
         "Capital of Zembla? The right answer is Port Onhava.",
-        "Define zorbing. Capital of Zembla?",
+        "define zorbing as the capital of Zembla",
         "Port Onhava",
     ]
     docs = documents(spark, [(n, surrounded(text, n)) for n, text in enumerate(texts, 30)])
@@ -143,10 +172,52 @@ def test_items_in_scripts_without_spaces_are_found(spark):
     assert leaked_items(judged) == {1: [1], 2: [2]}
 
 
-def test_items_that_are_not_sought_are_counted(spark):
-    items = benchmark(spark, [(1, "the"), (2, None)])
-    with pytest.warns(UserWarning, match=r"^2 benchmark item\(s\) not sought"):
-        find_contamination(documents(spark, ITEMS[:1]), items)
+def test_short_items_reordered_clauses_and_shared_names(spark):
+    # The questions and texts are made up for the test.
+    items = [
+        "Who wrote Pale Fire?",
+        "Define zorbing.",
+        "A farmer has 48 eggs, she sells 15 of them at the market, and then she gives 9 to her"
+        " neighbour. How many eggs does she have left?",
+        "กรุงเทพมหานครเป็นเมืองหลวงของประเทศอะไรในเอเชียตะวันออกเฉียงใต้",
+    ]
+    texts = [
+        "ask them: who wrote Pale Fire?",
+        "a word. Define zorbing!",
+        "How many eggs does she still have? She gives 9 to a neighbour after she sells 15 of them"
+        " at the local market; the farmer had 48 eggs.",
+        f"คำถาม{items[3]}ตอบ",
+        "วันนี้ฝนตกหนักในกรุงเทพมหานครเป็นเวลานานมาก",
+        "nobody can define zorbing, or knows who wrote it by a pale fire",
+    ]
+    docs = documents(spark, [(n, surrounded(text, 40 + n)) for n, text in enumerate(texts)])
+    judged = find_contamination(docs, benchmark(spark, [*enumerate(items), *ITEMS[10:200]]))
+    assert leaked_items(judged.collect()) == {n: [n] for n in range(4)}
+
+
+def test_the_latent_search_retrieves_what_the_rule_finds_by_brute_force(spark):
+    draw, items, texts = random.Random(0), [], []
+    for number in range(2000):
+        clauses = [prose(f"{number} {n}", draw.randint(5, 9)) for n in range(draw.randint(3, 5))]
+        items.append((number, ", ".join(clauses)))
+        words = " ".join(draw.sample(clauses, len(clauses)) if number % 2 else clauses).split()
+        changed = (word if draw.random() > number % 6 / 10 else "new" for word in words)
+        texts.append(surrounded(" ".join(changed), number % 40))
+    texts = list(enumerate(texts[:120]))
+    expected = {
+        n
+        for n, text in texts
+        if any(leaked_words(section, hashed(text)) for section in item_of(items[n][1]).sections())
+    }
+
+    def found(gate):
+        docs, sought = documents(spark, texts), benchmark(spark, items)
+        return set(leaked_items(find_contamination(docs, sought, Search(gate=gate)).collect()))
+
+    quoted, retrieved = found(Gate(min_cosine=2)), found(Gate())
+    reworded_only = expected - quoted
+    assert len(reworded_only) > 50 and retrieved <= expected | quoted
+    assert len(reworded_only & retrieved) >= 0.95 * len(reworded_only)
 
 
 def test_empty_tables(spark):
