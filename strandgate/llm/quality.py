@@ -1,14 +1,16 @@
 """Quality scores learned from preferences between documents (Bradley and Terry, 1952).
 
 A document's utility is linear in statistics of its text, and the chance that one document is
-preferred to another is the logistic function of the difference of their utilities. The corpus
-is then cut at a quantile of its utilities.
+preferred to another is the logistic function of the difference of their utilities. The labels
+also tell what share of the corpus is poor, and the corpus is cut at that quantile of its utilities.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,21 @@ _KIND_OF_BYTE = np.array(
     [next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256)],
     np.uint8,
 )
-FEATURE_COUNT = 2 * (len(_BYTE_KINDS) + 3) + 2
+_PAIR_BUCKETS = 64
+FEATURE_COUNT = 2 * (len(_BYTE_KINDS) + 3) + 2 + _PAIR_BUCKETS
+
+# Two letters in a row are hashed into a bucket; every other pair of bytes goes into one more.
+_LETTERS = np.arange(ord("a"), ord("z") + 1, dtype=np.uint8)
+_BUCKET_OF_PAIR = np.full((256, 256), _PAIR_BUCKETS, np.uint8)
+_BUCKET_OF_PAIR[np.ix_(_LETTERS, _LETTERS)] = [
+    [xxhash.xxh32_intdigest(bytes([first, second])) % _PAIR_BUCKETS for second in _LETTERS]
+    for first in _LETTERS
+]
+# The pairs of a short text are evened out by this many more.
+_PRIOR_PAIRS = 100
+_PAIRS_AT_ONCE = 8192
+# The corpus may be this many standard errors away from the share of poor texts among the labels.
+_SHARE_ERRORS = 4
 
 # Utilities are counted in hundredths up to this size, which bounds their histogram.
 _LEVELS_PER_UNIT = 100
@@ -61,34 +77,62 @@ def text_features(texts: pa.Array) -> np.ndarray:
     shares = np.column_stack(
         [by_kind / np.maximum(sizes, 1)[:, None], stutters * per_word, repeated_pairs * per_word]
     )
-    features = np.column_stack(
-        [shares, np.sqrt(shares), np.log1p(sizes * per_word), np.sqrt(per_word)]
-    )
+    lengths = np.log1p(sizes * per_word), np.sqrt(per_word)
+    features = np.column_stack([shares, np.sqrt(shares), *lengths, _letter_pairs(content, offsets)])
     return features * (word_counts > 0)[:, None]
 
 
-def fit_preferences(differences: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Weights that minimise the mean logistic loss of (preferred - other) feature rows."""
-    pairs, width = differences.shape
-    weights = np.zeros(width)
+def _letter_pairs(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text the roots of the shares of its hashed letter pairs."""
+    owner, width = owners_of(offsets), _PAIR_BUCKETS + 1
+    buckets = _BUCKET_OF_PAIR.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    buckets[owner[1:] != owner[:-1]] = _PAIR_BUCKETS
+    counts = np.bincount(owner[1:] * width + buckets, minlength=(len(offsets) - 1) * width)
+    counts = counts.reshape(-1, width)[:, :-1] + _PRIOR_PAIRS / _PAIR_BUCKETS
+    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+
+
+def scrambled(texts: pa.Array) -> pa.Array:
+    """The texts with letters at random in place of a-z; the same for equal texts."""
+    garbled = []
+    for text in texts.cast(pa.binary()).to_pylist():
+        content = np.frombuffer(text, np.uint8)
+        letters = np.random.default_rng(xxhash.xxh32_intdigest(text)).choice(_LETTERS, len(text))
+        garbled.append(np.where(content - _LETTERS[0] < len(_LETTERS), letters, content).tobytes())
+    return pa.array(garbled, pa.binary()).view(pa.string())
+
+
+def fit_preferences(
+    features: np.ndarray, preferred: np.ndarray, other: np.ndarray, penalty: float = 1e-3
+) -> np.ndarray:
+    """Weights that minimise the mean logistic loss on the differences of pairs of feature rows."""
+    weights, parts = np.zeros(features.shape[1]), len(preferred) // _PAIRS_AT_ONCE + 1
     for _ in range(50):
-        upset = _logistic(-differences @ weights)
-        gradient = penalty * weights - differences.T @ upset / pairs
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / pairs
-        step = np.linalg.solve(curvature + penalty * np.eye(width), gradient)
+        gradient, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for winners, losers in zip(np.array_split(preferred, parts), np.array_split(other, parts)):
+            differences = (features[winners] - features[losers]).astype(float)
+            upset = _logistic(-differences @ weights)
+            gradient -= differences.T @ upset / len(preferred)
+            curvature += (differences.T * (upset * (1 - upset))) @ differences / len(preferred)
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """Feature weights, and the level of utility that best separated the training labels."""
+    """Feature weights, and what the training labels say about where to cut.
+
+    ``poor_share`` bounds the share of poor texts among those with words, and ``label_cut`` is the
+    level of utility that separated the labels best.
+    """
 
     centre: np.ndarray
     weights: np.ndarray
     label_cut: int = 0
+    poor_share: tuple[float, float] = (0.0, 0.0)
 
     def levels(self, features: np.ndarray) -> np.ndarray:
         """Utilities in whole hundredths; a text without words is below all others."""
@@ -102,38 +146,46 @@ def fit_ranker(
 ) -> Ranker:
     """Learn from pairs in which a document of ``quality`` 1 is preferred to one of quality 0.
 
-    At most ``max_labelled`` documents, chosen by a hash of ``doc_id``, are learned from. Null
-    labels, null ids and ids with contradictory labels are ignored. Unless both labels occur,
-    there are no pairs and all texts with words rank the same.
+    A good text is also preferred to itself with its letters scrambled, which teaches spelling even
+    where no poor text is labelled for it. At most ``max_labelled`` documents, chosen by a hash of
+    ``doc_id``, are learned from, and are taken for a fair sample of the corpus. Null labels, null
+    ids and ids with contradictory labels are ignored. Unless both labels occur, as with an empty
+    table, there are no pairs and all texts with words rank the same.
     """
-    features, good = _labelled_features(docs, labels, max_labelled)
+    both, good = _labelled_features(docs, labels, max_labelled)
     if good.all() or not good.any():
         return Ranker(np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT))
+    features, draw = both[::2], np.random.default_rng(0)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-    draw = np.random.default_rng(0)
-    preferred, other = (draw.choice(np.flatnonzero(side), pair_count) for side in (good, ~good))
-    weights = fit_preferences((features[preferred] - features[other]) / spread) / spread
-    return Ranker(centre, weights, _best_cut(Ranker(centre, weights).levels(features), good))
+    preferred, other = (2 * draw.choice(np.flatnonzero(side), pair_count) for side in (good, ~good))
+    other[::4] = preferred[::4] + 1
+    weights = fit_preferences(both / spread, preferred, other) / spread
+    cut = _best_cut(Ranker(centre, weights).levels(features), good)
+    return Ranker(centre, weights, cut, _wilson_interval(np.sum(~good), len(good)))
 
 
 def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
     """Add ``quantile``, ``score`` and ``predicted`` to each row, from its whole ``text``.
 
-    ``quantile`` is the share of all rows that rank strictly lower. The threshold is the utility
-    at the quantile ``reject_share``, by default the quantile at which the training labels are
-    best separated. ``score`` is the chance of being preferred to a document at the threshold,
-    and ``predicted`` is 1 from a score of 0.5.
+    ``quantile`` is the share of all rows that rank strictly lower. The threshold is the utility at
+    the quantile ``reject_share``. By default that is the ranker's share of poor texts; as far as
+    the labels leave this share open, the threshold lies where they are best separated. ``score``
+    is the chance of being preferred to a document at the threshold, and ``predicted`` is 1 from a
+    score of 0.5.
 
-    Equal texts score the same, and a tie across the threshold is kept whole. Null and blank
-    texts score about 0. Columns of these three names are replaced. No text is shuffled.
+    Equal texts score the same, and a tie across the threshold is kept whole. Null and blank texts
+    score about 0, a text of any length counts whole, and an empty table stays empty. Columns of
+    these three names are replaced. No text is shuffled.
     """
     text = text_of("text")
     ranked = annotate(docs, text, lambda texts: [ranker.levels(text_features(texts))], "level INT")
     histogram = ranked.groupBy("level").count().toArrow().sort_by("level")
     levels, counts = (column.to_numpy() for column in histogram.columns)
     share_below = np.concatenate([[0], np.cumsum(counts)]) / max(counts.sum(), 1)
+    wordless = share_below[np.searchsorted(levels, -_TOP_LEVEL)]
+    shares = [wordless + (1 - wordless) * bound for bound in ranker.poor_share]
     if reject_share is None:
-        reject_share = share_below[np.searchsorted(levels, ranker.label_cut)]
+        reject_share = np.clip(share_below[np.searchsorted(levels, ranker.label_cut)], *shares)
     threshold = _level_at(reject_share, levels, share_below, ranker.label_cut)
 
     def scores(texts: pa.Array) -> list[np.ndarray]:
@@ -144,6 +196,12 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     return annotate(docs, text, scores, "quantile DOUBLE, score DOUBLE, predicted INT")
 
 
+def _wilson_interval(hits: int, count: int) -> tuple[float, float]:
+    prior = _SHARE_ERRORS**2
+    margin = _SHARE_ERRORS * math.sqrt(hits * (count - hits) / count + prior / 4)
+    return tuple((hits + prior / 2 + side * margin) / (count + prior) for side in (-1, 1))
+
+
 def _level_at(share: float, levels: np.ndarray, share_below: np.ndarray, preferred: int) -> int:
     """Of the thresholds that reject as much as ``share`` allows, the one nearest ``preferred``."""
     rejected = np.searchsorted(share_below, share, "right") - 1
@@ -154,24 +212,26 @@ def _level_at(share: float, levels: np.ndarray, share_below: np.ndarray, preferr
 def _labelled_features(
     docs: DataFrame, labels: DataFrame, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Two rows for each labelled text, as it is and ``scrambled``, and whether the text is good."""
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     merged = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sample = first_by_hash(merged.where("quality IN (0, 1)"), most, "doc_id")
 
     def as_lists(texts: pa.Array) -> list[pa.Array]:
-        return [lists_of(text_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURE_COUNT)]
+        both = np.hstack([text_features(texts), text_features(scrambled(texts))], dtype=np.float32)
+        return [lists_of(both.ravel(), np.arange(len(texts) + 1) * both.shape[1])]
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     table = (
-        annotate(labelled, text_of("text"), as_lists, "features ARRAY<DOUBLE>")
+        annotate(labelled, text_of("text"), as_lists, "features ARRAY<FLOAT>")
         .groupBy("doc_id", "quality")
         .agg(F.max("features").alias("features"))
         .toArrow()
         .sort_by("doc_id")
     )
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
-    has_words = features.any(axis=1)
-    return features[has_words], table["quality"].to_numpy()[has_words] == 1
+    both = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * FEATURE_COUNT)
+    has_words = both.any(axis=1)
+    return both[has_words].reshape(-1, FEATURE_COUNT), table["quality"].to_numpy()[has_words] == 1
 
 
 def _best_cut(levels: np.ndarray, good: np.ndarray) -> int:

@@ -1,8 +1,14 @@
+import math
+import random
+import re
 import zlib
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from strandgate.llm import quality, queries
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, write_documents, write_table
@@ -47,8 +53,55 @@ def test_preferences_recover_the_weights_that_made_them():
     draw, truth = np.random.default_rng(1), np.array([2.0, -1.0, 0.0])
     differences = draw.standard_normal((50_000, 3))
     first_wins = draw.random(50_000) < 1 / (1 + np.exp(-differences @ truth))
-    preferences = np.where(first_wins[:, None], differences, -differences)
-    assert quality.fit_preferences(preferences, 1e-6) == pytest.approx(truth, abs=0.06)
+    features, own = np.vstack([np.zeros(3), differences]), np.arange(1, 50_001)
+    weights = quality.fit_preferences(features, own * first_wins, own * ~first_wins, 1e-6)
+    assert weights == pytest.approx(truth, abs=0.06)
+
+
+def plain_features(text):
+    content = text.encode()
+    words, kinds = content.split(), [sum(map(content.count, kind)) for kind in quality._BYTE_KINDS]
+    pairs = list(pairwise(words))
+    shares = [count / len(content) for count in (len(content) - sum(kinds), *kinds)]
+    repeats = sum(left == right for left, right in pairs), len(pairs) - len(set(pairs))
+    shares += [count / len(words) for count in repeats]
+    buckets = [xxhash.xxh32_intdigest(two) % 64 for two in re.findall(rb"(?=([a-z]{2}))", content)]
+    spelling = [(buckets.count(n) + 100 / 64) / (len(buckets) + 100) for n in range(64)]
+    lengths = math.log1p(len(content) / len(words)), len(words) ** -0.5
+    return np.array([*shares, *map(math.sqrt, shares), *lengths, *map(math.sqrt, spelling)])
+
+
+def test_features_loss_and_threshold_equal_plain_loops(spark, ranker):
+    texts = [*TEXTS, "so so so so, 12 é\n"]
+    features = np.array([plain_features(text) for text in texts])
+    assert quality.text_features(pa.array(texts)) == pytest.approx(features)
+
+    pairs = [(good, poor) for good in (1, 2, 3, 4) for poor in (0, 5, 100)]
+    weights = quality.fit_preferences(features, *np.array(pairs).T, penalty=0.01)
+    differences = [features[good] - features[poor] for good, poor in pairs]
+    slope = sum(each / (1 + math.exp(each @ weights)) for each in differences) / len(pairs)
+    assert slope == pytest.approx(0.01 * weights, abs=1e-9)
+
+    levels = [round(100 * (own - ranker.centre) @ ranker.weights) for own in features]
+    scored = quality.score_quality(documents(spark, list(enumerate(texts))), ranker, 0.3).collect()
+    threshold = sorted(levels)[int(0.3 * len(texts))]
+    assert all(row.predicted == (levels[row.doc_id] >= threshold) for row in scored)
+
+
+def test_random_letters_rank_below_their_originals(ranker):
+    draw, texts = random.Random(0), [prose(f"unseen {n}", 80) for n in range(200)]
+    garbled = [re.sub("[a-z]", lambda _: draw.choice(ascii_lowercase), text) for text in texts]
+    own, random_ones = (ranker.levels(quality.text_features(pa.array(t))) for t in (texts, garbled))
+    assert (own > random_ones).all()
+
+
+def test_a_shifted_corpus_moves_the_threshold(spark, ranker):
+    shifted = [text.upper().replace(" ", "! ") for text in TEXTS]
+    levels = ranker.levels(quality.text_features(pa.array(shifted)))
+    scored = quality.score_quality(documents(spark, list(enumerate(shifted))), ranker).collect()
+    threshold = sorted(levels)[int(ranker.poor_share[1] * len(levels))]
+    assert threshold <= levels.max() < ranker.label_cut
+    assert all(row.predicted == (levels[row.doc_id] >= threshold) for row in scored)
 
 
 def test_features_do_not_depend_on_neighbouring_texts():
