@@ -32,14 +32,15 @@ def split_crowds(
     index_keys, probe_keys = _keys(max_edits, probing=False), _keys(max_edits, probing=True)
     unsettled = index.select(*BUCKET, "line")
     while True:
-        crowded = materialize(unsettled.groupBy(BUCKET).count().where(f"count > {crowd}"))
-        if crowded.isEmpty():
+        sizes = unsettled.groupBy(BUCKET).count()
+        crowded = Lookup.computed(sizes.where(f"count > {crowd}"), *BUCKET)
+        if crowded.is_empty:
             return index, probes
-        members = Lookup(crowded, *BUCKET).join(unsettled, "line")
+        members = materialize(crowded.join(unsettled, "line"))
         cuts = _worthwhile(_even_cuts(members, max_edits + 1), members, index_keys)
-        if cuts.table.isEmpty():
+        if cuts.is_empty:
             return index, probes
-        unsettled = _recut(cuts.join(unsettled, "line"), index_keys)
+        unsettled = _recut(cuts.join(members.drop("count"), "line"), index_keys)
         index = _recut(cuts.join(index, "line", "left"), index_keys)
         probes = _recut(cuts.join(probes, "line", "left"), probe_keys)
 

@@ -1,7 +1,8 @@
 """Removing lines that recur exactly or within a few edits, in DataFrame operations alone.
 
 Lines travel as hashes. A first join of segment hashes finds the few lines that share a segment
-with a different line; only those are fetched, sketched, paired and verified.
+with a different line; only those are fetched, sketched, paired and verified. Links are
+aggregated as they are found and never stored, so what is written grows only with the lines.
 """
 
 import string
@@ -13,7 +14,7 @@ from strandgate.functions.sql import exprs, once
 from strandgate.llm import edit_distance
 from strandgate.llm.crowded_segments import BUCKET, split_crowds
 from strandgate.llm.identity import KEY, NO_ID, keyed, restored
-from strandgate.runtime import materialize, scratch_table
+from strandgate.runtime import materialize, observed, scratch_table
 from strandgate.scaling.graph import connected_components
 from strandgate.scaling.joins import Lookup, salted_join
 
@@ -37,13 +38,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
 
     A null text stays null, and like an empty one has no lines. Rows that repeat both id and text
     are one document and get the same result. Columns with the names of results are replaced.
+    A text of any length is taken whole, and an empty table stays empty.
     """
     rows = keyed(docs)
     lines = rows.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
     lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "")
-    links = materialize(similar_lines(lines, max_edits, min_chars))
+    linked = _Candidates(lines, max_edits, min_chars).classes()
     places = materialize(lines.selectExpr(*KEY, "line_no", _CHECKSUM))
-    classes = _classes(places, links)
+    classes = _classes(places, linked)
     entry = f"""struct(line_no, nullif(first.id, {NO_ID}) AS class_doc_id,
         first.line_no AS class_line_no, n_links, {_PLACE} > first AS removed)"""
     by_document = (
@@ -73,34 +75,66 @@ def similar_lines(lines: DataFrame, max_edits: int = 3, min_chars: int = 32) ->
     """Each pair of different values of ``line`` within ``max_edits``, as node and other.
 
     The two ends are the MD5 of their lines; lines shorter than ``min_chars`` take no part.
+    """
+    return _Candidates(lines, max_edits, min_chars).links().select("node", "other")
+
+
+class _Candidates:
+    """The two sides of the segment join, with only the lines that may have a partner.
 
     Lines that share a segment and have fitting lengths are compared inside the join, first by
-    their sketches, so only links become rows. A segment that many lines share is split into finer
-    ones first. Where no segments tell its lines apart, salting spreads them over many tasks.
+    their sketches. A segment that many lines share is split into finer ones first. Where no
+    segments tell its lines apart, salting spreads them over many tasks.
     """
-    sized = lines.selectExpr("line", "length(line) AS length").where(f"length >= {min_chars}")
-    sized = sized.withColumn("tag", F.xxhash64("line"))
-    suspects = Lookup.computed(_sharing_a_segment(sized, max_edits, min_chars), "tag")
-    texts = scratch_table(
-        suspects.join(sized, "line")
-        .select("line", "length")
-        .distinct()
-        .selectExpr(_CHECKSUM, "line", "length", f"{edit_distance.sketch('line')} AS sketch")
-    )
 
-    index, probes = split_crowds(*index_and_probes(texts, max_edits, min_chars), max_edits)
-    index = index.selectExpr(*BUCKET, "checksum AS other", "sketch AS other_sketch")
-    probes = probes.selectExpr(*BUCKET, "gap", "checksum AS node", "sketch")
-    is_likely = edit_distance.may_be_within("sketch", "other_sketch", "gap", max_edits)
-    is_likely += " AND (gap > 0 OR node > other)"
-    # Only the probes that have a likely partner, and their buckets, are given the lines to carry.
-    probes = materialize(salted_join(probes, index, BUCKET, "node", "semi", is_likely))
-    index = index.join(probes.select(BUCKET).distinct(), BUCKET)
-    probes, index = _with_lines(probes, texts, "node"), _with_lines(index, texts, "other")
-    is_first_meeting = "segment = array_min(array_intersect(node_segments, other_segments))"
-    distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
-    is_link = f"{is_likely} AND {is_first_meeting} AND {distance} IS NOT NULL"
-    return salted_join(probes, index, BUCKET, "node", also=is_link).select("node", "other")
+    def __init__(self, lines: DataFrame, max_edits: int, min_chars: int):
+        sized = lines.selectExpr("line", "length(line) AS length").where(f"length >= {min_chars}")
+        sized = sized.withColumn("tag", F.xxhash64("line"))
+        suspects = Lookup.computed(_sharing_a_segment(sized, max_edits, min_chars), "tag")
+        texts = scratch_table(
+            suspects.join(sized, "line")
+            .select("line", "length")
+            .distinct()
+            .selectExpr(_CHECKSUM, "line", "length", f"{edit_distance.sketch('line')} AS sketch")
+        )
+        index, probes = split_crowds(*index_and_probes(texts, max_edits, min_chars), max_edits)
+        index = index.selectExpr(*BUCKET, "checksum AS other", "sketch AS other_sketch")
+        probes = probes.selectExpr(*BUCKET, "gap", "checksum AS node", "sketch")
+        is_likely = edit_distance.may_be_within("sketch", "other_sketch", "gap", max_edits)
+        is_likely += " AND (gap > 0 OR node > other)"
+        # Only the probes that have a likely partner, and their buckets, are given lines to carry.
+        probes = materialize(salted_join(probes, index, BUCKET, "node", "semi", is_likely))
+        index = index.join(probes.select(BUCKET).distinct(), BUCKET)
+        self._probes = materialize(_with_lines(probes, texts, "node"))
+        self._index = materialize(_with_lines(index, texts, "other"))
+        is_first_meeting = "segment = array_min(array_intersect(node_segments, other_segments))"
+        distance = edit_distance.banded_distance("node_line", "other_line", max_edits)
+        self._is_link = f"{is_likely} AND {is_first_meeting} AND {distance} IS NOT NULL"
+
+    def links(self) -> DataFrame:
+        """Every link (node, other) once."""
+        return salted_join(self._probes, self._index, BUCKET, "node", also=self._is_link)
+
+    def classes(self) -> DataFrame:
+        """Each linked line as a ``node`` with its ``count`` of links and its ``component``.
+
+        One join gives every line its count and smallest neighbour, which gathers a group of near
+        copies around a few hubs. A second one verifies only pairs under different hubs.
+        """
+        ends = self.links().selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        nearest, seen = observed(
+            ends.groupBy("node").agg(*exprs("count(*) AS count", "min(other) AS other")),
+            has_forks="any(count > 1)",
+        )
+        forest = nearest.select("node", "other")
+        if seen["has_forks"]:
+            hubs = nearest.where("count > 1").selectExpr("node", "least(node, other)")
+            probes = self._probes.join(hubs.toDF("node", "hub"), "node")
+            index = self._index.join(hubs.toDF("other", "other_hub"), "other")
+            is_bridge = f"hub <> other_hub AND {self._is_link}"
+            bridges = salted_join(materialize(probes), index, BUCKET, "node", also=is_bridge)
+            forest = forest.union(bridges.select("hub", "other_hub").distinct())
+        return connected_components(forest).join(nearest.drop("other"), "node")
 
 
 def _with_lines(side: DataFrame, texts: DataFrame, end: str) -> DataFrame:
@@ -160,10 +194,8 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, min_chars: int) -> Data
     )
 
 
-def _classes(places: DataFrame, links: DataFrame) -> Lookup:
+def _classes(places: DataFrame, linked: DataFrame) -> Lookup:
     """By ``checksum``, for lines with company in their class: its first place, and n_links."""
-    degrees = links.selectExpr("explode(array(node, other)) AS node").groupBy("node").count()
-    linked = connected_components(links.select("node", "other")).join(degrees, "node")
     shared = materialize(
         places.groupBy("checksum")
         .agg(*exprs(f"min({_PLACE}) AS own_first", f"max({_PLACE}) AS own_last"))
@@ -174,7 +206,7 @@ def _classes(places: DataFrame, links: DataFrame) -> Lookup:
     grouped = shared.where("component IS NOT NULL")
     firsts = grouped.groupBy("component").agg(F.min("own_first").alias("first"))
     led = Lookup.computed(firsts, "component").join(grouped, "checksum")
-    return Lookup(
+    return Lookup.computed(
         alone.selectExpr("checksum", "own_first AS first", "0L AS n_links").union(
             led.select("checksum", "first", "count")
         ),

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -72,6 +73,22 @@ def test_the_sketch_counts_every_character(spark):
     assert_same_rows(sketches, list(enumerate(expected)))
 
 
+def test_what_is_stored_for_near_copies_grows_only_with_the_lines(spark):
+    stored, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def counted(frame):
+        stored.append((kept := checkpoint(frame)).count())
+        return kept
+
+    rows = [(n, f"You are visitor number {n:03} on this page today") for n in range(1000)]
+    with patch.object(kind, "checkpoint", counted):
+        cleaned = lines.remove_repeated_lines(documents(spark, rows))
+    found = cleaned.selectExpr("inline(shared_lines)").select("class_doc_id", "n_links")
+    assert_same_rows(found, [(0, 999)] * 1000)
+    assert max(stored) <= 10 * len(rows)
+
+
 def assert_finds_every_pair(spark, texts, max_edits, min_chars):
     table = spark.createDataFrame([(line,) for line in texts], "line STRING")
     found = lines.similar_lines(table, max_edits, min_chars).collect()
