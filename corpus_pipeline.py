@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality, repeated lines, near copies, benchmarks, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given. Every stage takes texts of
+any length whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
