@@ -29,20 +29,22 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAMING = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
-# As in browsers, elements nested deeper than this become siblings. No text is lost by that.
-_DEEPEST = 256
+Names = tuple[tuple[str, ...], ...]
 
 
 @dataclass
 class Node:
-    """An element, with the words of its class, id and role as ``names``, or a block of text."""
+    """An element or a block of text. ``names`` has the words of each class, id and role.
+
+    A block of text has the names of the outermost named inline element that holds all of it.
+    """
 
     tag: str
     parent: int
-    depth: int
-    names: frozenset[str] = frozenset()
+    names: Names = ()
     text: str = ""
     link_chars: int = 0
 
@@ -62,16 +64,18 @@ class _Open(NamedTuple):
     block_level: int
     unseen: bool
     in_link: bool
+    inline_names: Names = ()
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.nodes = [Node("", -1, 0)]
+        self.nodes = [Node("", -1)]
         self._open = [_Open("", 0, 0, False, False)]
         self._levels_of: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
+        self._part_names: set[Names] = set()
 
     def finish(self) -> None:
         """End the page. What is left of a tag or comment that it cuts short is not text."""
@@ -104,20 +108,24 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._parts.append(data)
-            self._link_chars += self._open[-1].in_link and len(data.strip())
+            if filled := len(data.strip()):
+                self._link_chars += self._open[-1].in_link and filled
+                self._part_names.add(self._open[-1].inline_names)
 
     def _push(self, tag: str, attrs: dict[str, str]) -> None:
-        _, node, block_level, unseen, in_link = self._open[-1]
+        _, node, block_level, unseen, in_link, inline_names = self._open[-1]
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         unseen = unseen or tag in _UNSEEN or is_hidden and tag not in ("html", "body")
+        named = " ".join(attrs.get(name, "") for name in _NAMING).split() if attrs else ()
+        split = (tuple(map(str.lower, _NAME_PART.findall(name))) for name in named)
+        names = tuple(filter(None, split))
+        inline_names = () if tag in _BLOCK else inline_names or names
         if tag in _BLOCK:
-            named = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = frozenset(map(str.lower, _NAME_PART.findall(named)))
-            parent = node if self.nodes[node].depth < _DEEPEST else self.nodes[node].parent
-            self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, names))
+            self.nodes.append(Node(tag, node, names))
             node, block_level = len(self.nodes) - 1, len(self._open)
         self._levels_of[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, block_level, unseen, in_link or "href" in attrs))
+        in_link = in_link or "href" in attrs
+        self._open.append(_Open(tag, node, block_level, unseen, in_link, inline_names))
 
     def _close_from(self, level: int) -> None:
         while len(self._open) > level:
@@ -125,8 +133,7 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            parent = self._open[-1].node
+            names = self._part_names.pop() if len(self._part_names) == 1 else ()
             links = min(self._link_chars, len(text))
-            depth = self.nodes[parent].depth + 1
-            self.nodes.append(Node(TEXT, parent, depth, text=text, link_chars=links))
-        self._parts, self._link_chars = [], 0
+            self.nodes.append(Node(TEXT, self._open[-1].node, names, text, links))
+        self._parts, self._link_chars, self._part_names = [], 0, set()

@@ -26,11 +26,15 @@ def sample_pages(pages: DataFrame, max_pages: int = 200, max_bytes: int = 256 <<
 
 
 def label_by_landmarks(pages: DataFrame) -> DataFrame:
-    """The pages whose authors marked an article or main element, with its text as ``main_text``."""
+    """The pages whose authors marked an article or main element, with its text as ``main_text``.
+
+    Only tags make these labels. A page is left out if a name inside that element casts doubt on it.
+    """
 
     def marked_text(html: str) -> str:
         page = Page(dom.parse(html))
-        return _joined(page, page.in_landmark & (page.from_above(page.is_furniture) == 0))
+        is_marked = page.in_landmark & ~page.within(page.is_tagged_furniture)
+        return "" if (is_marked & page.is_named_furniture).any() else _joined(page, is_marked)
 
     def label(htmls: pa.Array) -> list[list[str]]:
         return [list(map(marked_text, htmls.to_pylist()))]
@@ -64,8 +68,9 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     with character references decoded and white space collapsed. A line break inside a block is
     white space. ``confidence`` is the mean chance that a block was judged rightly.
 
-    A null page is empty, and a page without main text gives the empty text. Each row is judged
-    alone, repeated or not, and columns of the two names are replaced. Nothing is shuffled.
+    A null page is empty, and a page without main text gives the empty text. A page may have any
+    length and depth. Each row is judged alone, repeated or not, an empty table stays empty, and
+    columns of the two names are replaced. Nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> list[list]:

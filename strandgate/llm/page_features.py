@@ -1,21 +1,25 @@
-"""What the content model sees of each node of a page: markup, place, and amount of text."""
+"""What the content model sees of each node of a page: markup, place, and amount of text.
+
+No tag or name decides anything by itself. Each is a feature that a node shares with all that lies
+below it, and the weights say what it is worth beside the node's place.
+"""
+
+from functools import lru_cache
 
 import numpy as np
 
 from strandgate.llm.dom import TEXT, Node
 
 # Tags, and words in class, id and role attributes, by which sites mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer
-    discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond share
-    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+FURNITURE_WORDS = """ad ads adv advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    disclaimer discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    respond share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
     widget""".split()
-)
 _LANDMARK_TAGS = frozenset(("article", "main"))
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _PROSE_TAGS = _HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody th thead tr ul".split()
@@ -27,34 +31,54 @@ _FURNITURE_TRUST = 0.02
 _ARTICLE_WORTH = 200
 
 
+@lru_cache(maxsize=4096)
+def _name_flags(names: tuple[tuple[str, ...], ...]) -> np.ndarray:
+    """Whether a name starts with a furniture word, and one speaks of content; then each word."""
+    words = {word for name in names for word in name}
+    others = {word for name in names if set(name).isdisjoint(FURNITURE_WORDS) for word in name}
+    leads, is_content = any(name[0] in FURNITURE_WORDS for name in names), others & _CONTENT_WORDS
+    return np.array([leads, bool(is_content), *(word in words for word in FURNITURE_WORDS)])
+
+
 class Page:
     """The nodes of a page with what follows from their markup, one array entry per node."""
 
     def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.is_text = self._tagged({TEXT})
-        self.in_landmark = self.from_above(self._tagged(_LANDMARK_TAGS)) > 0
-        self._holds_title = self.from_below(self._tagged({"h1"})) > 0
-        is_header = self._tagged({"header"}) | self._named({"header"})
+        self.nodes, self._parents = nodes, [node.parent for node in nodes]
+        # The nodes are in page order, so a node and all below it are one range.
+        ends = list(range(1, len(nodes) + 1))
+        for number in range(len(nodes) - 1, 0, -1):
+            ends[self._parents[number]] = max(ends[self._parents[number]], ends[number])
+        self._ends = np.array(ends)
+        self.is_text, self._is_landmark = self._tagged({TEXT}), self._tagged(_LANDMARK_TAGS)
+        self.in_landmark = self.within(self._is_landmark)
+        self._is_title = self._tagged({"h1"})
+        self._holds_title = self.from_below(self._is_title) > 0
+
+        flags = np.array([_name_flags(node.names) for node in nodes])
+        is_header = self._tagged({"header"}) | flags[:, 2 + FURNITURE_WORDS.index("header")]
         is_headline = is_header & self.in_landmark & self._holds_title
-        marked = self._tagged(_FURNITURE_TAGS) | self._named(_FURNITURE_NAMES)
-        self.is_furniture = marked & ~is_headline & ~self._tagged({"html", "body", "main"})
-
-    def from_above(self, values: np.ndarray) -> np.ndarray:
-        """For each node the sum of the values of itself and its ancestors."""
-        sums = values.astype(float).tolist()
-        for number, node in enumerate(self.nodes[1:], 1):
-            sums[number] += sums[node.parent]
-        return np.array(sums)
-
-    def from_below(self, values: np.ndarray, passes: np.ndarray | None = None) -> np.ndarray:
-        """The sums over each node and its descendants, handed up by the nodes in ``passes``."""
-        sums = values.astype(float).tolist()
-        handing_up = range(len(sums)) if passes is None else np.flatnonzero(passes).tolist()
-        for number in reversed(handing_up):
-            if number:
-                sums[self.nodes[number].parent] += sums[number]
-        return np.array(sums)
+        flags[is_headline | self._tagged({"html", "body"})] = False
+        (self._name_leads, self._is_named_content), self._words = flags[:, :2].T, flags[:, 2:]
+        self.is_tagged_furniture = self._tagged(FURNITURE_TAGS) & ~is_headline
+        self.is_named_furniture = self._words.any(axis=1)
+
+    def from_above(self, flags: np.ndarray) -> np.ndarray:
+        """For each node, and each column, how many of itself and its ancestors are flagged."""
+        rows, *columns = np.nonzero(flags)
+        steps = np.zeros((len(flags) + 1, *flags.shape[1:]), np.int32)
+        steps[:-1] = flags
+        np.subtract.at(steps, (self._ends[rows], *columns), 1)
+        return steps.cumsum(axis=0)[:-1]
+
+    def within(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a node or any of its ancestors is flagged."""
+        return self.from_above(flags) > 0
+
+    def from_below(self, values: np.ndarray) -> np.ndarray:
+        """The sums over each node and its descendants."""
+        sums = np.append(0, values.cumsum())
+        return sums[self._ends] - sums[:-1]
 
     def tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features, parent and depth of each node.
@@ -63,64 +87,78 @@ class Page:
         often it is nested. It gets no features, and its children are joined to the node above.
         """
         own_chars = np.array([len(node.text) for node in self.nodes])
-        chars = self.from_below(own_chars)
-        parents = [node.parent for node in self.nodes]
-        is_idle = (chars == 0) | (chars == chars[parents]) & ~self.is_text & ~self.is_furniture
+        chars, parents, depths = self.from_below(own_chars), list(self._parents), [0]
+        is_marked = self.is_text | self.is_tagged_furniture | self.is_named_furniture
+        is_idle = (chars == 0) | (chars == chars[parents]) & ~is_marked
         is_idle[0] = False
-        for number, parent in enumerate(parents[1:], 1):
+        for number, parent in enumerate(self._parents[1:], 1):
             if is_idle[parent]:
                 parents[number] = parents[parent]
+            depths.append(depths[parents[number]] + 1)
         features = self._features(own_chars, chars) * ~is_idle[:, None]
-        return features, np.array(parents), np.array([node.depth for node in self.nodes])
+        return features, np.array(parents), np.array(depths)
 
     def _features(self, own_chars: np.ndarray, chars: np.ndarray) -> np.ndarray:
         own_links = np.array([node.link_chars for node in self.nodes])
-        links = self.from_below(own_links)
-        link_share = links / np.maximum(chars, 1)
-
-        is_core = np.arange(len(self.nodes)) == self._densest_container(own_chars - own_links)
-        in_core, holds_core = self.from_above(is_core) > 0, self.from_below(is_core) > 0
-        # A class such as "has-sidebar", or a form, may wrap the whole page.
-        is_wrapper = holds_core & ~is_core & ~self._tagged(_FURNITURE_TAGS - {"form"})
-        is_furniture = self.is_furniture & ~is_wrapper
-        in_furniture = self.from_above(is_furniture) > 0
-        in_own_article = self.from_above(holds_core & self._tagged({"article"})) > 0
-        in_other_article = self.from_above(~holds_core & self._tagged({"article"})) > 0
-        beside_core = self.from_above(self._like(is_core.argmax()) & ~is_core) > 0
-        is_title = self._holds_title | (self.from_above(self._tagged({"h1"})) > 0)
-
-        places = [
-            holds_core,
-            in_core,
-            beside_core,
-            in_own_article,
-            in_other_article,
-            self.in_landmark,
-            self.from_above(self._named(_CONTENT_NAMES)) > 0,
-            is_title & ~holds_core,
+        links, is_article = self.from_below(own_links), self._tagged({"article"})
+        link_share, is_prose = links / np.maximum(chars, 1), self._tagged(_PROSE_TAGS)
+        direct = self._direct_chars(own_chars - own_links, is_prose | self.is_text)
+
+        core = self._densest_container(direct * ~(is_prose | self.is_text), is_article)
+        is_core = np.arange(len(self.nodes)) == core
+        holds_core = self.from_below(is_core) > 0
+        # A form may wrap the whole page, and the names around an article say what else is there.
+        is_tagged = self.is_tagged_furniture & ~(holds_core & self._tagged({"form"}) & ~is_core)
+        is_named = self.is_named_furniture & (~holds_core | self._is_doubted & self._name_leads)
+        has_heading = np.append(self._tagged(_HEADINGS)[1:], False) | self._tagged({"section"})
+        is_chapter = is_named & has_heading & (direct > 0.6 * chars)
+        is_chapter &= self.within(is_core | is_article & holds_core)
+        is_title = self._holds_title | self.within(self._is_title)
+        marks = [
+            is_tagged,
+            is_named,
+            is_named & ~is_chapter,
+            is_core,
+            self._like(core) & ~is_core,
+            is_article & holds_core,
+            is_article & ~holds_core,
+            self._is_landmark,
+            self._is_named_content,
+            is_prose,
+            self._is_title,
+            self._words & is_chapter[:, None],
         ]
         return np.column_stack(
             [
                 np.ones(len(self.nodes)),
                 self.is_text,
-                is_furniture,
-                in_furniture,
-                *(place & ~in_furniture for place in places),
-                self.from_above(self._tagged(_PROSE_TAGS)) > 0,
+                holds_core,
+                self._holds_title & ~holds_core,
+                self.within(np.column_stack(marks)),
                 link_share * ~holds_core,
                 (link_share > 0.7) & ~holds_core & ~is_title,
                 np.minimum(np.log1p(chars - links) / 6, 1),
             ]
-        )
+        ).astype(np.float32)
+
+    @property
+    def _is_doubted(self) -> np.ndarray:
+        """Marked as furniture, and not also as content by another name, its tag or a title."""
+        has_title = self._holds_title & ~self._name_leads
+        is_vouched = self._is_named_content | self._is_landmark | has_title
+        return self.is_tagged_furniture | self.is_named_furniture & ~is_vouched
+
+    def _direct_chars(self, own_chars: np.ndarray, is_prose: np.ndarray) -> np.ndarray:
+        """The text that each element has in its own paragraphs, lists and tables."""
+        sums = own_chars.tolist()
+        for number in reversed(np.flatnonzero(is_prose & ~self._is_doubted).tolist()):
+            sums[self._parents[number]] += sums[number]
+        return np.array(sums)
 
-    def _densest_container(self, prose_chars: np.ndarray) -> int:
-        """The element with the most text in its own paragraphs, lists and tables."""
-        is_prose = self.is_text | self._tagged(_PROSE_TAGS)
-        direct = self.from_below(prose_chars, passes=is_prose & ~self.is_furniture)
-        trust = _FURNITURE_TRUST ** self.from_above(self.is_furniture)
-        named = np.where(self.in_landmark, 4, 1) * np.where(self._named(_CONTENT_NAMES), 2, 1)
-        claimed = direct + _ARTICLE_WORTH * self._tagged({"article"})
-        return int((claimed * trust * named * ~is_prose).argmax())
+    def _densest_container(self, direct_chars: np.ndarray, is_article: np.ndarray) -> int:
+        trust = _FURNITURE_TRUST ** self.from_above(self._is_doubted)
+        named = np.where(self.in_landmark, 4, 1) * np.where(self._is_named_content, 2, 1)
+        return int(((direct_chars + _ARTICLE_WORTH * is_article) * trust * named).argmax())
 
     def _like(self, number: int) -> np.ndarray:
         """The siblings of a node that have its tag and names, as the parts of one article do."""
@@ -132,6 +170,3 @@ class Page:
 
     def _tagged(self, tags: set[str]) -> np.ndarray:
         return np.array([node.tag in tags for node in self.nodes])
-
-    def _named(self, names: set[str]) -> np.ndarray:
-        return np.array([not node.names.isdisjoint(names) for node in self.nodes])

@@ -1,25 +1,32 @@
 """Labelled pages of filler text in common layouts.
 
 They teach the content model the layouts that a sample of a crawl may not hold or cannot label:
-pages without landmarks, comments and adverts inside an article, and pages without an article.
+pages without landmarks, comments and adverts inside an article, pages without an article, and
+articles or chapters whose names happen to hold a word that elsewhere marks furniture.
 """
 
 import random
 from collections.abc import Iterator
 
+from strandgate.llm.page_features import FURNITURE_WORDS
+
 _CONTAINERS = (
     "<article>{}</article>",
     "<main>{}</main>",
     "<main><article>{}</article></main>",
     '<div class="content">{}</div>',
+    '<article class="entry about-{word}">{}</article>',
+    '<div class="story without-{word}">{}</div>',
     "<div>{}</div>",
     "<table><tr><td>{}</td></tr></table>",
 )
 _FRAMES = ("{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>', "<form>{}</form>")
-_BODY_PARTS = ("text",) * 6 + ("short", "heading", "list", "quote", "aside")
+_BODY_PARTS = ("text",) * 6 + ("short", "heading", "list", "quote", "aside", *["box"] * 3)
+# Words of furniture that are also the subjects of chapters.
+_SUBJECTS = "advertising consent copyright discussion foot legal side social".split()
 
 
-def example_pages(count: int = 160) -> Iterator[tuple[str, str]]:
+def example_pages(count: int = 240) -> Iterator[tuple[str, str]]:
     """Pairs of HTML and its main text, the same on every call."""
     for seed in range(count):
         page = _PageWriter(seed)
@@ -50,10 +57,20 @@ class _PageWriter:
                 return f"<article>{header}<div>{body}</div><p>{self._main(5, 30)}</p></article>"
             case "sections":
                 parts = "".join(f"<section>{part}</section>" for part in (body, self._body()))
-                return pick(_CONTAINERS).format(title + parts)
+                return self._contained(title + parts)
             case "title apart":
-                return f"<div>{title}{pick(_CONTAINERS).format(body)}</div>"
-        return pick(_CONTAINERS).format(title + body)
+                return f"<div>{title}{self._contained(body)}</div>"
+        return self._contained(title + body)
+
+    def _contained(self, article: str) -> str:
+        pick = self._random.choice
+        return pick(_CONTAINERS).format(article, word=pick(FURNITURE_WORDS))
+
+    def _box(self, word: str) -> str:
+        """A headed section, which is a chapter of the article if its name is a subject."""
+        write = self._main if word in _SUBJECTS else self._words
+        name = self._random.choice((word, f"{word}-matters"))
+        return f'<section id="{name}"><h2>{write(1, 3)}</h2><p>{write(10, 90)}</p></section>'
 
     def _body(self) -> str:
         parts = [f"<p>{self._main(30, 90)}</p>"]
@@ -69,6 +86,8 @@ class _PageWriter:
                     parts.append(f"<ul><li>{self._main(1, 9)}<li>{self._main(1, 9)}</ul>")
                 case "quote":
                     parts.append(f"<blockquote><p>{self._main(3, 30)}</p></blockquote>")
+                case "box":
+                    parts.append(self._box(self._random.choice(FURNITURE_WORDS)))
                 case "aside":
                     parts.append(self._furniture())
         return "".join(parts)
@@ -78,15 +97,22 @@ class _PageWriter:
         unmarked = (
             f"<div>{self._words(2, 14)}</div>",
             f"<div><p>{self._words(2, 14)}</p></div>",
+            f"<table><tr><td>{self._words(2, 14)}</td></tr></table>",
             f"<header><h1>{self._words(1, 3)}</h1>{self._links()}</header>",
         )
         return self._random.choice([*unmarked, *(self._furniture() for _ in range(5))])
 
     def _furniture(self) -> str:
         count = self._random.choice((1, 3, 25))
+        thread = self._random.choice(("comments", "discussion"))
         remarks = "".join(f"<div><p>{self._words(3, 80)}</p></div>" for _ in range(count))
+        word = self._random.choice([word for word in FURNITURE_WORDS if word not in _SUBJECTS])
         return self._random.choice(
             (
+                self._box(word),
+                f'<div><span class="{word}">{self._words(3, 150)}</span></div>',
+                f'<span class="site-{word}">{self._words(3, 150)}</span><hr>',
+                f'<div class="{word}-text"><p>{self._words(10, 90)}</p></div>',
                 f"<nav>{self._links()}</nav>",
                 f"<div>{self._links()}</div>",
                 f"<footer>{self._words(3, 30)}</footer>",
@@ -94,7 +120,7 @@ class _PageWriter:
                 f'<div class="advert">{self._words(3, 40)}</div>',
                 f'<p class="notice">{self._words(8, 40)}</p>',
                 f"<form><p>{self._words(3, 20)}</p></form>",
-                f'<section id="comments"><h2>{self._words(1, 2)}</h2>{remarks}</section>',
+                f'<section id="{thread}"><h2>{self._words(1, 2)}</h2>{remarks}</section>',
             )
         )
 

@@ -26,7 +26,7 @@ class Forest:
 
     def marginals(self, weights: np.ndarray) -> np.ndarray:
         """For each node the chances that it is 1, and that both it and its parent are."""
-        belief, coupling = np.einsum("nf,fk->kn", self.features, weights)
+        belief, coupling = (self.features @ weights.astype(self.features.dtype)).T.astype(float)
         for level in reversed(self._levels):
             below = belief[level]
             message = np.logaddexp(0, below + coupling[level]) - np.logaddexp(0, below)
@@ -47,7 +47,7 @@ class Forest:
         observed = np.column_stack([states, states * parent])
         weights, drift, scale = np.zeros((3, self.features.shape[1], 2))
         for step in range(1, steps + 1):
-            surprise = self.marginals(weights) - observed
+            surprise = (self.marginals(weights) - observed).astype(self.features.dtype)
             gradient = self.features.T @ surprise / len(states) + penalty * weights
             drift += 0.1 * (gradient - drift)
             scale += 0.05 * (gradient**2 - scale)

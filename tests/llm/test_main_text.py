@@ -7,7 +7,7 @@ import pytest
 
 from strandgate.llm import dom, main_text, queries
 from strandgate.llm.tree_model import Forest
-from tests.llm.corpus import documents, prose, read_rows
+from tests.llm.corpus import documents, prose, read_rows, write_table
 from tests.support import assert_same_rows
 
 # Made-up pages in layouts that the model has not been shown.
@@ -25,6 +25,23 @@ PAGES = {
     f"<header><h1>Site</h1></header><div>{STORY}</div><aside><p>{CHATTER}</aside>": STORY_TEXT,
     f"<div class=ad>{CHATTER}</div><article><h1>A</h1><p><b>B<br></article>": "A\nB",
     f"<nav>{MENU}</nav><article></article><footer>{CHATTER}</footer>": "",
+    f"<article class='post category-social'>{STORY}</article>": STORY_TEXT,
+    f"<nav>{MENU}</nav><main><article class='post has-comments'>{STORY}</article>": STORY_TEXT,
+    f"<div class='content no-sidebar'>{STORY}</div><p class=page-footer>{SECOND}": STORY_TEXT,
+    f"<div class='hentry tag-cookies'>{STORY}</div><div id=rightSidebar><p>{CHATTER}": STORY_TEXT,
+    **{
+        f"<article>{STORY}<section id={name}>{heading}<p>{CHATTER}</section></article>": text
+        for name in ("discussion", "side-effects", "social-life")
+        for heading, text in [
+            ("<h2>More</h2>", f"{STORY_TEXT}\nMore\n{CHATTER}"), ("", f"{STORY_TEXT}\n{CHATTER}")
+        ]
+    },
+    f"<article>{STORY}<section id=comments><h2>Comments</h2><p>{CHATTER}</section>": STORY_TEXT,
+    f"<article>{STORY}<span class=advert>{CHATTER}</span><p>End.": f"{STORY_TEXT}\nEnd.",
+    **{
+        f"{'<div>' * depth}<article>{STORY}</article><aside>{CHATTER}</aside>{COMMENTS}": STORY_TEXT
+        for depth in (1, 300, 5000)
+    },
     f"<article>{f'<p>{FIRST}' * 5000}</article>": "\n".join([FIRST] * 5000),
     "<div>" * 3000 + FIRST: FIRST,
     FIRST: FIRST,
@@ -73,6 +90,14 @@ def test_unseen_layouts_and_odd_rows(spark, weights):
     assert main_text.extract_main_text(documents(spark, [], "html"), weights).isEmpty()
 
 
+def test_the_report_s_own_model_handles_those_layouts_too(spark, sample, tmp_path):
+    known = [page for (page,) in read_rows(sample, "pages", "html")]
+    pages = dict(page_id=range(len(PAGES) + len(known)), html=[*PAGES, *known])
+    folder = write_table(tmp_path, "pages", url=["/"] * len(pages["html"]), **pages)
+    found = queries.page_main_text(spark, folder).where(f"page_id < {len(PAGES)}")
+    assert_same_rows(found.select("page_id", "text"), enumerate(PAGES.values()))
+
+
 def test_the_labels_decide_what_is_content(spark):
     pages = [f"<article><p>{prose(n, 30)}</article><footer>foot {n}</footer>" for n in range(20)]
     rows = [(page, f"foot {n}") for n, page in enumerate(pages)]
