@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from strandgate.llm.vectors import unit
+
 _LLOYD_STEPS = 12
 
 
@@ -57,13 +59,6 @@ class KMeansTree:
             yield node
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows at length 1, without overflow for any finite values; rows of zeros stay."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True, initial=0)
-    scaled = np.ldexp(vectors, -np.frexp(largest)[1])
-    return scaled / np.where(largest > 0, np.linalg.norm(scaled, axis=1, keepdims=True), 1)
-
-
 def _split(
     points: np.ndarray, count: int, draw: np.random.Generator
 ) -> list[tuple[np.ndarray, np.ndarray]]:

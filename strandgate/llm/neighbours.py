@@ -5,8 +5,8 @@ packed into shards of bounded size, and a leaf that is too large is dealt over s
 travels only to the shards of the leaves it visits, and each shard returns its best few.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandgate.functions.sql import exprs
-from strandgate.llm.batches import flat_lists, lists_of, map_batches, owners_of, ranges
-from strandgate.llm.kmeans_tree import KMeansTree, unit
+from strandgate.llm.batches import flat_lists, map_batches, ranges
+from strandgate.llm.kmeans_tree import KMeansTree
 from strandgate.llm.sampling import first_by_hash
+from strandgate.llm.vectors import HAS_DIRECTION, directions, matrix_of, typed, unit
 from strandgate.runtime import block_rows, materialize
 from strandgate.scaling.joins import Lookup
 
-_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 _QUERIES_AT_ONCE = 256
 
 
@@ -33,6 +32,14 @@ class Calibration(NamedTuple):
     recall: float
 
 
+class _Place(NamedTuple):
+    """The shards that hold a leaf's vectors of one length, and how many ids those are at least."""
+
+    first_shard: int
+    shards: int
+    ids: int
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, target_recall: float = 0.96
 ) -> DataFrame:
@@ -42,9 +49,10 @@ def nearest_neighbours(
     exact cosine, ties go to the smaller id, and no query finds its own id. ``calibrated_recall``
     is the recall that the search had on a sample of the queries.
 
-    Rows take no part if their id is null, or if their vector is null, zero, not of the most common
-    length, or has a null or non-finite component. An id with several rows counts once, by its
-    best score. If either table is empty, so is the result.
+    Rows take no part if their id is null, or if their vector is null, zero, or has a null or
+    non-finite component. A query's candidates are the vectors of its own length, and it gets fewer
+    than ``k`` rows only if it has no more. An id with several rows counts once, by its best score.
+    If either table is empty, so is the result.
     """
     index = VectorIndex(vectors)
     visits, recall = index.calibrate(queries, k, target_recall)
@@ -68,35 +76,42 @@ class VectorIndex:
     ):
         spark = vectors.sparkSession
         self._block = max(block_rows(spark) // 4, 2)
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        self._length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = self._of_its_length(vectors)
-        sample_rows = max(sample_values // self._length, 1)
-        sample = first_by_hash(rows, sample_rows, *rows.columns, total=count).toArrow()
-        points = unit(_matrix(sample["embedding"].combine_chunks(), self._length))
+        rows = _usable(vectors)
+        count, width = rows.selectExpr("count(*)", "nvl(mode(size(embedding), true), 1)").first()
+        sample = first_by_hash(rows, max(sample_values // width, 1), *rows.columns, total=count)
+        points = directions(sample.selectExpr(f"slice(embedding, 1, {width})").toArrow()[0], width)
         leaf_points = max(leaf_rows * len(points) // max(count, 1), 8)
-        self._tree = tree = KMeansTree.fit(points, branching, leaf_points)
-        length = self._length
+        tree = KMeansTree.fit(points, branching, leaf_points)
+        self._tree, self._width = tree, width
 
         def file_under_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
-                yield [*batch.columns, tree.leaves_of(unit(_matrix(batch["embedding"], length)))]
+                yield [*batch.columns, tree.leaves_of(directions(batch["embedding"], width))]
 
-        layout = "vec_id BIGINT, embedding ARRAY<DOUBLE>, leaf INT"
+        layout = f"vec_id BIGINT, embedding {rows.dtypes[1][1]}, leaf INT"
         filed = materialize(map_batches(rows.distinct(), file_under_leaves, layout))
-        sizes = dict(filed.groupBy("leaf").count().collect())
-        self._first_shard, self._shard_count = _pack(sizes, len(tree.children), self._block)
-        leaves = np.arange(len(tree.children))
-        plan = pa.table({"leaf": leaves, "first": self._first_shard, "count": self._shard_count})
-        self._rows = filed.join(F.broadcast(spark.createDataFrame(plan)), "leaf").selectExpr(
-            "first + pmod(xxhash64(vec_id, embedding), count) AS shard", *filed.columns
+        filed = filed.withColumn("length", F.size("embedding"))
+        # An id counts in only one of its leaves, so that no sum of ``ids`` promises too many.
+        is_first = "row_number() OVER (PARTITION BY vec_id, length ORDER BY leaf) = 1 AS is_first"
+        sizes = (
+            filed.groupBy("vec_id", "length", "leaf")
+            .count()
+            .selectExpr("*", is_first)
+            .groupBy("length", "leaf")
+            .agg(*exprs("sum(count) AS size", "count_if(is_first) AS ids"))
         )
+        self._leaves = _pack(sorted(sizes.collect()), self._block)
+        plan = np.array([(*key, *place) for key, place in self._leaves.items()], np.int64)
+        plan = pa.table(list(plan.reshape(-1, 5).T), ["length", "leaf", *_Place._fields])
+        placed = filed.join(F.broadcast(spark.createDataFrame(plan)), ["length", "leaf"])
+        shard = "first_shard + pmod(xxhash64(vec_id, embedding), shards) AS shard"
+        self._rows = placed.selectExpr(shard, "vec_id", "embedding", "leaf")
 
     def calibrate(
         self, queries: DataFrame, k: int, target_recall: float, max_queries: int = 512
     ) -> Calibration:
         """Widen the visits until ``max_queries`` queries find that share of their true nearest."""
-        sample = first_by_hash(self._of_its_length(queries).distinct(), max_queries, "vec_id")
+        sample = first_by_hash(_usable(queries).distinct(), max_queries, "vec_id")
         sample = materialize(sample)
         leaf_count = sum(not below for below in self._tree.children)
         true_leaves: dict[int, list[int]] = {}
@@ -104,7 +119,7 @@ class VectorIndex:
             true_leaves.setdefault(row.query_id, []).append(row.leaf)
         needed = []
         for vec_id, embedding in sample.collect():
-            order = self._tree.best_bins_first(unit(np.array([embedding]))[0])
+            order = self._tree.best_bins_first(directions(pa.array([embedding]), self._width)[0])
             visit_of = {leaf: visit for visit, leaf in enumerate(order, 1)}
             needed += [visit_of[leaf] for leaf in true_leaves.get(vec_id, [])]
         needed = np.array(needed or [1])
@@ -114,10 +129,13 @@ class VectorIndex:
         return Calibration(min(visits, leaf_count), recall)
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` best of each query's first ``visits`` leaves, with the ``leaf`` of each."""
+        """The ``k`` best of each query's first ``visits`` leaves, with the ``leaf`` of each.
+
+        A query goes on visiting until its leaves hold ``k`` ids besides its own.
+        """
         tasks = queries.sparkSession.sparkContext.defaultParallelism
-        dealt = self._of_its_length(queries).repartition(tasks, "vec_id", "embedding").distinct()
-        routes = materialize(self._routes(dealt, visits))
+        dealt = _usable(queries).repartition(tasks, "vec_id", "embedding").distinct()
+        routes = materialize(self._routes(dealt, k, visits))
         demand = routes.groupBy("shard").agg(*exprs(f"ceil(count(*) / {self._block}) AS lanes"))
         lanes = Lookup.computed(demand, "shard")
         asking = lanes.join(routes, "query_id").selectExpr(
@@ -126,12 +144,11 @@ class VectorIndex:
         held = lanes.join(self._rows, "vec_id").selectExpr(
             *self._rows.columns, "explode(sequence(0L, lanes - 1)) AS lane"
         )
-        length = self._length
         found = (
             asking.groupBy("shard", "lane")
             .cogroup(held.groupBy("shard", "lane"))
             .applyInArrow(
-                lambda asked, rows: _search_shard(asked, rows, length, k),
+                lambda asked, rows: _search_shard(asked, rows, k),
                 "query_id BIGINT, vec_id BIGINT, leaf INT, score DOUBLE",
             )
         )
@@ -143,58 +160,54 @@ class VectorIndex:
             .where(f"rank <= {k}")
         )
 
-    def _of_its_length(self, vectors: DataFrame) -> DataFrame:
-        return _usable(vectors).where(f"size(embedding) = {self._length}")
-
-    def _routes(self, queries: DataFrame, visits: int) -> DataFrame:
+    def _routes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """A row for each query and shard, with the leaves that it visits there."""
-        tree, length = self._tree, self._length
-        first_shard, shard_count = self._first_shard, self._shard_count
+        tree, width, places = self._tree, self._width, self._leaves
+
+        def leaves_by_shard(direction: np.ndarray, length: int) -> dict[int, list[int]]:
+            found, ids = defaultdict(list), 0
+            for visit, leaf in enumerate(tree.best_bins_first(direction), 1):
+                place = places.get((length, leaf), _Place(0, 0, 0))
+                for shard in range(place.first_shard, place.first_shard + place.shards):
+                    found[shard].append(leaf)
+                if (ids := ids + place.ids) > k and visit >= visits:
+                    break
+            return found
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
                 for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                    ids, vectors = batch[start : start + _QUERIES_AT_ONCE].columns
-                    bins = map(tree.best_bins_first, unit(_matrix(vectors, length)))
-                    leaf, offsets = flat_lists(pa.array([sorted(islice(b, visits)) for b in bins]))
-                    spread = shard_count[leaf]
-                    shard = ranges(first_shard[leaf], spread)
-                    query, leaf = np.repeat(owners_of(offsets), spread), np.repeat(leaf, spread)
-                    first = np.flatnonzero(np.diff(shard, prepend=-1) | np.diff(query, prepend=-1))
-                    leaves = lists_of(leaf, np.append(first, len(leaf)))
-                    yield [shard[first], ids.take(query[first]), vectors.take(query[first]), leaves]
-
-        layout = "shard BIGINT, query_id BIGINT, query ARRAY<DOUBLE>, leaves ARRAY<INT>"
+                    some = batch[start : start + _QUERIES_AT_ONCE]
+                    lengths = some[1].value_lengths().to_pylist()
+                    ways = enumerate(map(leaves_by_shard, directions(some[1], width), lengths))
+                    if stops := [(row, *stop) for row, way in ways for stop in way.items()]:
+                        rows, shards, leaves = map(list, zip(*stops))
+                        yield [shards, *some.take(rows).columns, leaves]
+
+        layout = f"shard BIGINT, query_id BIGINT, query {queries.dtypes[1][1]}, leaves ARRAY<INT>"
         return map_batches(queries, route, layout)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS ARRAY<DOUBLE>)")
-    return typed.toDF("vec_id", "embedding").where(_USABLE)
-
-
-def _matrix(lists: pa.Array, length: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, length)
+    return typed(vectors).where(f"vec_id IS NOT NULL AND {HAS_DIRECTION}")
 
 
-def _pack(sizes: dict[int, int], nodes: int, shard_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each node its first shard and its number of shards, which is 0 if it holds no rows."""
-    first, count = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
-    shards = room = 0
-    for leaf, size in sorted(sizes.items()):
-        count[leaf] = -(-size // shard_rows)
-        if size > room:
-            shards, room = shards + count[leaf], shard_rows
-        first[leaf], room = shards - count[leaf], room - size
-    return first, count
+def _pack(sizes: list[tuple[int, ...]], shard_rows: int) -> dict[tuple[int, int], _Place]:
+    """The place of each (length, leaf) that has rows. A shard holds vectors of one length."""
+    places, shards, room, open_length = {}, 0, 0, None
+    for length, leaf, size, ids in sizes:
+        count = -(-size // shard_rows)
+        if size > room or length != open_length:
+            shards, room, open_length = shards + count, shard_rows, length
+        places[length, leaf], room = _Place(shards - count, count, ids), room - size
+    return places
 
 
-def _search_shard(asked: pa.Table, rows: pa.Table, length: int, k: int) -> pa.Table:
+def _search_shard(asked: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best ids among the rows of the leaves that it visits in one shard."""
-    rows = rows.sort_by("leaf")
+    rows, asked = rows.sort_by("leaf"), asked if len(rows) else asked[:0]
     ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-    vectors = unit(_matrix(rows["embedding"].combine_chunks(), length))
-    queries = unit(_matrix(asked["query"].combine_chunks(), length))
+    queries, vectors = unit(matrix_of(asked["query"])), unit(matrix_of(rows["embedding"]))
     visited, offsets = flat_lists(asked["leaves"].combine_chunks())
     first = np.searchsorted(leaves, visited)
     sizes = np.searchsorted(leaves, visited, "right") - first

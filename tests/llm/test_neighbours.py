@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from strandgate.llm import neighbours, queries
-from strandgate.llm.kmeans_tree import KMeansTree, unit
+from strandgate.llm.kmeans_tree import KMeansTree
+from strandgate.llm.vectors import unit
 from tests.llm.corpus import read_rows
 
 
@@ -75,3 +76,14 @@ def test_ties_crowded_leaves_and_unusable_rows(spark, as_if_huge):
 def test_fewer_candidates_than_asked_for(spark, count):
     table = vectors(spark, [(n, [1e200, 1e199 * n]) for n in range(count)])
     assert neighbours.nearest_neighbours(table, table).count() == count * max(count - 1, 0)
+
+
+def test_an_outlier_among_copies_and_vectors_of_other_lengths_get_their_rows(spark):
+    draw = np.random.default_rng(3)
+    copies = draw.standard_normal((8, 16)).repeat(100, axis=0)
+    outlier, shorter = -copies.sum(axis=0), draw.standard_normal((7, 3))
+    rows = list(enumerate(each.tolist() for each in (outlier, *copies, *shorter)))
+    rows += [(900, [1.0] * 40), (901, [0.0] * 39 + [1.0])]
+    table = vectors(spark, rows)
+    found = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert dict(found) == {vec_id: 5 if vec_id < 900 else 1 for vec_id, _ in rows}
