@@ -70,7 +70,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str) -> DataFrame:
 
     Both equal what the ``tokenizers`` library gives without adding or skipping special tokens,
     whichever words the lexicon holds. A null text is empty, and invalid UTF-8 counts as U+FFFD.
-    Each row is encoded alone, repeated or not, and columns of the two names are replaced.
+    Each row is encoded alone, repeated or not, and columns of the two names are replaced. A text
+    of any length is encoded whole, and an empty table stays empty.
     """
 
     def round_trip(texts: pa.Array) -> list[pa.Array]:

@@ -47,7 +47,8 @@ def scan_licences(
     of their place. Notices are ordered by start, then as the templates are.
 
     A null text is empty. Repeated rows are scanned and counted like any others, and columns of
-    the two names are replaced. No text is shuffled.
+    the two names are replaced. A text of any length is scanned whole, and an empty table stays
+    empty. No text is shuffled.
     """
     vocabulary = plain_words(pa.array([each.text for each in templates], pa.string()))[0].unique()
     rarity = _inverse_frequencies(docs, vocabulary)

@@ -67,7 +67,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     start, then as in ``KINDS``, and share the mask of the first.
 
     A null text is empty. Each row is judged alone, repeated or not, and columns of the two
-    names are replaced. Nothing is shuffled.
+    names are replaced. A text of any length is scanned whole, and an empty table stays empty.
+    Nothing is shuffled.
     """
 
     def scan(texts: pa.Array) -> list[list]:

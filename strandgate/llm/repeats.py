@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     (start, end) without the end. They may cut through a character, so ``kept`` is binary.
 
     A null text is empty, and a null id comes last. Rows that repeat both id and text are one
-    document and get the same result. Columns of the two names are replaced.
+    document and get the same result. Columns of the two names are replaced. A text of any length
+    is searched whole, and an empty table stays empty.
     """
     if length < 8:
         raise ValueError("a repeat must be at least 8 bytes long")

@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Fingerprints that differ in at most ``max_bits`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. Null and blank texts have the fingerprint 0 and link like any
     other. Repeated rows each get their row. A null id joins its group but never names it, so a
-    group of null ids only has a null ``component_id``. Other columns are ignored.
+    group of null ids only has a null ``component_id``. Other columns are ignored. A text of any
+    length counts whole, and an empty table gives an empty result.
     """
     return _with_group_leaders(docs, shingle_words, max_bits).selectExpr(
         "doc_id", "fingerprint", f"nullif(leader.id, {NO_ID}) AS component_id"

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,21 @@ from strandgate.llm.vocabulary import Vocabulary
 from tests.llm.corpus import odd_rows, prose, read_rows, write_documents
 from tests.support import assert_same_rows
 
-TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-LIBRARY = Tokenizer.from_file(TOKENIZER_FILE)
-VOCABULARY = Vocabulary(TOKENIZER_FILE)
+
+def tokenizer_file(name="word_bpe_49k.json"):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@cache
+def library():
+    return Tokenizer.from_file(tokenizer_file())
+
+
+@cache
+def vocabulary():
+    return Vocabulary(tokenizer_file())
 
 
 def lexicon_of(folder, entries):
@@ -28,17 +41,17 @@ def lexicon_of(folder, entries):
 
 @pytest.fixture(scope="module")
 def lexicon(tmp_path_factory):
-    words = ["the", "there", "'s", "é", *VOCABULARY.special_ids]
-    entries = {word.encode(): LIBRARY.encode(word).ids for word in words}
+    words = ["the", "there", "'s", "é", *vocabulary().special_ids]
+    entries = {word.encode(): library().encode(word).ids for word in words}
     return lexicon_of(tmp_path_factory.mktemp("lexicon"), entries)
 
 
 def assert_encodes_as_the_library(texts, lexicon):
-    ids = bpe.encode_texts(pa.array(texts, pa.string()), VOCABULARY, lexicon)
-    expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+    ids = bpe.encode_texts(pa.array(texts, pa.string()), vocabulary(), lexicon)
+    expected = [library().encode(text, add_special_tokens=False).ids for text in texts]
     assert ids.to_pylist() == expected
-    decoded = [LIBRARY.decode(each, skip_special_tokens=False) for each in expected]
-    assert bpe.decode_ids(ids, VOCABULARY).to_pylist() == decoded
+    decoded = [library().decode(each, skip_special_tokens=False) for each in expected]
+    assert bpe.decode_ids(ids, vocabulary()).to_pylist() == decoded
 
 
 def test_the_transducer_knows_its_words_and_no_others(tmp_path):
@@ -76,12 +89,12 @@ def test_every_latin_character_and_very_long_words(lexicon):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="word-end"):
-        Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        Vocabulary(tokenizer_file("byte_bpe_50k.json"))
 
 
 def digests(doc_id, text):
-    ids = LIBRARY.encode(text or "", add_special_tokens=False).ids
-    forms = " ".join(map(str, ids)), LIBRARY.decode(ids, skip_special_tokens=False)
+    ids = library().encode(text or "", add_special_tokens=False).ids
+    forms = " ".join(map(str, ids)), library().decode(ids, skip_special_tokens=False)
     return doc_id, len(ids), *(hashlib.sha256(form.encode()).hexdigest() for form in forms)
 
 
