@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.functions.sql import array_of, exprs, one_of
+from strandgate.functions.sql import exprs, literal, one_of
 from strandgate.runtime import filter_blocks
 
 # A split-block filter: a path picks a block, and each of its purposes one bit of every word there.
@@ -35,13 +35,13 @@ def with_likely_purposes(
     block = F.expr(f"pmod(xxhash64(object_path), {filter_blocks(objects.sparkSession)})")
     words = (f"bit_or({_mask('purpose', n)}) AS {word}" for n, word in enumerate(_WORDS))
     blocks = F.broadcast(requests.groupBy(block.alias("_block")).agg(*exprs(*words)))
-    passes = " AND ".join(f"{word} & {_mask('each', n)} <> 0" for n, word in enumerate(_WORDS))
+    passing = ", ".join(f"IF({_passes(each)}, {each}, '')" for each in map(literal, purposes))
 
     def screened(rows: DataFrame) -> DataFrame:
         return (
             rows.withColumn("_block", block)
             .join(blocks, "_block")
-            .withColumn("purposes", F.expr(f"filter({array_of(purposes)}, each -> {passes})"))
+            .withColumn("purposes", F.expr(f"array_remove(array({passing}), '')"))
             .where("size(purposes) > 0")
             .drop("_block", *_WORDS)
         )
@@ -55,6 +55,10 @@ def with_likely_purposes(
     return screened(objects).drop("modified_at")
 
 
+def _passes(purpose: str) -> str:
+    return " AND ".join(f"{word} & {_mask(purpose, n)} <> 0" for n, word in enumerate(_WORDS))
+
+
 def _mask(purpose: str, word: int) -> str:
     return f"shiftleft(1L, int(shiftright(xxhash64({purpose}, object_path), {6 * word}) & 63))"
 
