@@ -1,7 +1,8 @@
 """The coordinates of the records in unpacked BAM content."""
 
+import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 
 import numpy as np
 
@@ -9,6 +10,15 @@ _MAGIC = b"BAM\x01"
 _INT_BYTES = 4
 _SMALLEST_RECORD = 32
 _RUN_RECORDS = 16384
+# The fixed fields of a record, and how far into a range the first record is sought.
+_FIXED_FIELDS = np.dtype(
+    {
+        "names": "size ref_id pos name_size cigar_size bases mate_ref_id mate_pos".split(),
+        "formats": "<i4 <i4 <i4 u1 <u2 <u4 <i4 <i4".split(),
+        "offsets": [0, 4, 8, 12, 16, 20, 24, 28],
+    }
+)
+_SOUGHT_BYTES = 2 << 20
 
 
 class _Cursor:
@@ -17,7 +27,7 @@ class _Cursor:
     def __init__(self, pieces: Iterable[bytes]):
         self._pieces = iter(pieces)
         self.buffer = b""
-        self.at = 0
+        self.at = self.passed = 0
 
     def has(self, size: int) -> bool:
         """Load pieces until ``size`` bytes lie ahead; ``at`` may have moved past the buffer."""
@@ -27,7 +37,7 @@ class _Cursor:
                 return False
             passed = min(self.at, len(self.buffer))
             self.buffer = self.buffer[passed:] + piece
-            self.at -= passed
+            self.at, self.passed = self.at - passed, self.passed + passed
         return True
 
     def length(self) -> int:
@@ -52,6 +62,46 @@ def coordinate_runs(content: Iterable[bytes]) -> Iterator[dict]:
     Raises ValueError where the content leaves the BAM layout or names no target.
     """
     cursor = _Cursor(content)
+    _pass_header(cursor)
+    yield from _runs(cursor, 1, math.inf)
+
+
+def runs_of_range(
+    content: Iterable[bytes], start: int, length: int
+) -> Generator[dict, None, tuple[int, int]]:
+    """``coordinate_runs`` of the records that begin in a range; returns where those begin and end.
+
+    Beyond the first range the beginning is a guess, which the end of the range before has to
+    confirm. Records are numbered in order, but with gaps between ranges.
+    """
+    cursor = _Cursor(content)
+    (_find_record if start else _pass_header)(cursor)
+    first = cursor.at if start else 0
+    yield from _runs(cursor, start + 1, length)
+    return first, cursor.passed + cursor.at
+
+
+def _find_record(cursor: _Cursor) -> None:
+    """Move to the first place from which records that make sense lead on."""
+    is_all = not cursor.has(_SOUGHT_BYTES)
+    size = len(cursor.buffer)
+    places = max(size - _FIXED_FIELDS.itemsize, 0)
+    seen = np.ndarray(places, _FIXED_FIELDS, cursor.buffer + bytes(_SMALLEST_RECORD), strides=1)
+    needed = seen["name_size"] + 4.0 * seen["cigar_size"] + 1.5 * seen["bases"] + _SMALLEST_RECORD
+    is_sensible = (seen["name_size"] > 0) & (seen["size"] >= needed)
+    for place in ("ref_id", "pos", "mate_ref_id", "mate_pos"):
+        is_sensible &= seen[place] >= -1
+    starts, content = np.flatnonzero(is_sensible), np.frombuffer(cursor.buffer, np.uint8)
+    name_ends = starts + _INT_BYTES + _SMALLEST_RECORD + seen["name_size"][starts]
+    last_sign, closing = (content.take(name_ends - back, mode="clip") for back in (2, 1))
+    starts = starts[(last_sign > ord(" ")) & (last_sign <= ord("~")) & (closing == 0)]
+    for _ in range(2):
+        following = starts + _INT_BYTES + seen["size"][starts]
+        starts = starts[np.isin(following, starts) | is_all & (following == size)]
+    cursor.at = int(starts[0]) if len(starts) else size
+
+
+def _pass_header(cursor: _Cursor) -> None:
     if not cursor.has(len(_MAGIC)) or not cursor.buffer.startswith(_MAGIC):
         raise ValueError("the BAM signature is missing")
     cursor.skip(len(_MAGIC))
@@ -62,26 +112,28 @@ def coordinate_runs(content: Iterable[bytes]) -> Iterator[dict]:
     for _ in range(targets):
         cursor.skip(cursor.length() + _INT_BYTES)
 
-    first_no, gathered, count = 1, [], 0
-    while cursor.has(3 * _INT_BYTES):
-        gathered.append(_loaded_coordinates(cursor))
+
+def _runs(cursor: _Cursor, first_no: int, until: float) -> Iterator[dict]:
+    gathered, count = [], 0
+    while cursor.has(3 * _INT_BYTES) and cursor.passed + cursor.at < until:
+        gathered.append(_loaded_coordinates(cursor, until - cursor.passed))
         count += gathered[-1].shape[1]
         if count >= _RUN_RECORDS:
             yield _run(first_no, *np.hstack(gathered))
             first_no, gathered, count = first_no + count, [], 0
-    if cursor.at != len(cursor.buffer):
+    if not cursor.has(3 * _INT_BYTES) and cursor.at != len(cursor.buffer):
         raise ValueError("the content is cut short")
     if gathered:
         yield _run(first_no, *np.hstack(gathered))
 
 
-def _loaded_coordinates(cursor: _Cursor) -> np.ndarray:
+def _loaded_coordinates(cursor: _Cursor, until: float) -> np.ndarray:
     """Pass the records that start in the loaded bytes; return their ref_ids and positions.
 
     Only the chain of record sizes has to be followed one by one.
     """
     size_at, buffer, at = struct.Struct("<I").unpack_from, cursor.buffer, cursor.at
-    starts, last = [], len(buffer) - 3 * _INT_BYTES
+    starts, last = [], min(len(buffer) - 3 * _INT_BYTES, until - 1)
     while at <= last:
         starts.append(at)
         at += _INT_BYTES + size_at(buffer, at)[0]

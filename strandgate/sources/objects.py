@@ -5,9 +5,11 @@ location and listed_size of a file, which is streamed and so may have any size.
 """
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,12 +18,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strandgate.functions.sql import exprs
-from strandgate.runtime import largest_value_bytes, observed, piece_characters, scratch_table
+from strandgate.runtime import (
+    largest_value_bytes,
+    observed,
+    piece_characters,
+    scratch_table,
+    task_bytes,
+)
 from strandgate.scaling.joins import Lookup, total_bytes, union_all
-from strandgate.sources.bam import coordinate_runs
+from strandgate.sources.bam import coordinate_runs, runs_of_range
 from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import spread_by_size
 from strandgate.sources.listing import FileSystems
+from strandgate.sources.ranges import (
+    RANGE,
+    SEAM,
+    OwnLines,
+    content_from,
+    ill_fitting,
+    is_worth_splitting,
+    ranges_of,
+)
 from strandgate.sources.reads import TALLY, read_runs
 from strandgate.sources.streams import ObjectReader, line_runs
 
@@ -29,17 +46,15 @@ CHECKSUM_COLUMNS = ("file_size", "calculated_md5sum", "gzip_state", "content_md5
 _CHECKSUMS = "file_size BIGINT, calculated_md5sum STRING, gzip_state STRING, content_md5sum STRING"
 _UNPACKED = f"""purpose STRING, {_CHECKSUMS}, decode_error STRING, first_no BIGINT, text STRING,
     tally {TALLY}, ref_ids ARRAY<INT>, positions ARRAY<INT>, left_out INT, chars_before BIGINT,
-    is_last BOOLEAN, line_start STRING"""
+    is_last BOOLEAN, line_start STRING, range {RANGE}, seam {SEAM}"""
 _KEY = ("object_path", "purpose")
 _SUMMARY = (*_KEY, *CHECKSUM_COLUMNS, "decode_error")
 _RUN = (*_KEY, "first_no", "text", "tally", "ref_ids", "positions", "left_out")
 _PIECE = (*_KEY, "first_no AS line_no", "chars_before", "text", "is_last", "line_start")
-_DECODERS = {
-    "text": line_runs,
-    "fastq": read_runs,
-    "bam": lambda content, _: coordinate_runs(content),
-    None: lambda content, _: (),
-}
+_LINE_DECODERS = {"text": line_runs, "fastq": read_runs}
+_PART = """CASE WHEN file_size IS NOT NULL THEN 'summaries' WHEN range IS NOT NULL THEN 'ranges'
+    WHEN seam IS NOT NULL THEN 'seams' WHEN chars_before IS NOT NULL THEN 'pieces'
+    ELSE purpose END"""
 
 _BATCH_WEIGHT = 4 << 20
 
@@ -149,24 +164,33 @@ def unpack(objects: DataFrame, decoders: Mapping[str, str]) -> Unpacked:
     ``decoders`` says whether a purpose needs 'text', 'fastq' or 'bam'; other purposes get checksums
     alone. The result is written once, partitioned by purpose. Each check then reads only its own,
     and one huge object is spread over as many tasks as it needs.
+
+    Large files that can be entered in the middle are decoded in byte ranges, by a task each. Where
+    the ranges of a file fail or don't fit together, it is decoded again in one go.
     """
-    decode = partial(_decode, decoders, piece_characters(objects.sparkSession))
-    part = """CASE WHEN file_size IS NOT NULL THEN 'summaries'
-        WHEN chars_before IS NOT NULL THEN 'pieces' ELSE purpose END AS part"""
-    rows = scan_objects(objects, decode, _UNPACKED, using=["purposes"]).drop("purposes")
-    table, seen = observed(
-        rows.selectExpr("*", part),
-        lambda parted: scratch_table(parted, "part"),
-        summary_bytes=total_bytes(rows.select(*_SUMMARY), "part = 'summaries'"),
-        in_pieces="collect_set(IF(part = 'pieces', purpose, NULL))",
-    )
-    summaries = table.where("part = 'summaries'").select(*_SUMMARY)
-    runs = table.where("part NOT IN ('summaries', 'pieces')").withColumn("purpose", table.part)
+    spark = objects.sparkSession
+    whole = _Decoding(decoders, piece_characters(spark))
+    if "location" not in objects.columns:
+        return _Pass(objects, whole.of_object).unpacked()
+    first = _Pass(objects, replace(whole, share=task_bytes(spark)).of_object)
+    if not first.range_count:
+        return first.unpacked()
+
+    places = first.part("ranges").selectExpr("object_path", "struct(purpose, range.*) AS purposes")
+    places = places.join(objects.select("object_path", "location"), "object_path")
+    second = _Pass(places.selectExpr("*", f"{task_bytes(spark)}L AS listed_size"), whole.of_range)
+    failed = Lookup.computed(ill_fitting(first.part("ranges"), second.part("seams"), _KEY), *_KEY)
+    parts = [first.unpacked(without=failed), second.unpacked(without=failed)]
+    if not failed.is_empty:
+        again = failed.table.selectExpr("object_path", "array(purpose) AS purposes")
+        again = again.join(objects.drop("purposes"), "object_path")
+        parts.append(_Pass(again, whole.of_object).unpacked())
+    summaries = union_all(*(each.summaries.table for each in parts))
     return Unpacked(
-        Lookup(summaries, *_KEY, size=seen["summary_bytes"]),
-        runs.select(*_RUN),
-        table.where("part = 'pieces'").selectExpr(*_PIECE),
-        seen["in_pieces"],
+        Lookup(summaries, *_KEY, size=sum(each.summaries.size for each in parts)),
+        union_all(*(each.runs for each in parts)),
+        union_all(*(each.pieces for each in parts)),
+        [purpose for each in parts for purpose in each.in_pieces],
     )
 
 
@@ -175,21 +199,80 @@ def unpack_as(objects: DataFrame, decoder: str) -> Unpacked:
     return unpack(objects.selectExpr("*", f"array('{decoder}') AS purposes"), {decoder: decoder})
 
 
-def _decode(
-    decoders: Mapping[str, str], longest: int, stream: BinaryIO, purposes: list[str]
-) -> Iterator[dict]:
-    facts = None
-    for purpose in purposes:
-        stream.seek(0)
-        reader = ObjectReader(stream, is_hashing=facts is None)
-        decode_error = None
-        try:
-            for row in _DECODERS[decoders.get(purpose)](reader.content, longest):
-                yield {"purpose": purpose, **row}
-        except ValueError as error:
-            decode_error = str(error)
-        facts = facts or reader.finish()
-        yield {"purpose": purpose, "decode_error": decode_error, **facts}
+class _Pass:
+    """What ``decode(stream, purposes)`` yields for some objects, written by kind of row."""
+
+    def __init__(self, objects: DataFrame, decode: Callable[..., Iterator[dict]]):
+        rows = scan_objects(objects, decode, _UNPACKED, using=["purposes"]).drop("purposes")
+        self._table, self._seen = observed(
+            rows.selectExpr("*", f"{_PART} AS part"),
+            lambda parted: scratch_table(parted, "part"),
+            summary_bytes=total_bytes(rows.select(*_SUMMARY), "part = 'summaries'"),
+            in_pieces="collect_set(IF(part = 'pieces', purpose, NULL))",
+            ranges="count(range)",
+        )
+        self.range_count = self._seen["ranges"]
+
+    def part(self, name: str) -> DataFrame:
+        return self._table.where(f"part = '{name}'")
+
+    def unpacked(self, without: Lookup | None = None) -> Unpacked:
+        runs = self._table.where("part NOT IN ('summaries', 'pieces', 'ranges', 'seams')")
+        tables = self.part("summaries"), runs.withColumn("purpose", runs.part), self.part("pieces")
+        if without and not without.is_empty:
+            tables = (without.join(table, "first_no", "anti") for table in tables)
+        summaries, runs, pieces = tables
+        return Unpacked(
+            Lookup(summaries.select(*_SUMMARY), *_KEY, size=self._seen["summary_bytes"]),
+            runs.select(*_RUN),
+            pieces.selectExpr(*_PIECE),
+            self._seen["in_pieces"],
+        )
+
+
+@dataclass(frozen=True)
+class _Decoding:
+    """Lines are cut at ``longest`` characters, and large files into ranges of ``share`` bytes."""
+
+    decoders: Mapping[str, str]
+    longest: int
+    share: float = math.inf
+
+    def of_object(self, stream: BinaryIO, purposes: list[str]) -> Iterator[dict]:
+        facts, in_ranges = None, is_worth_splitting(stream, self.share)
+        for purpose in purposes:
+            stream.seek(0)
+            reader, decode_error = ObjectReader(stream, is_hashing=facts is None), None
+            try:
+                for row in self._rows(reader, self.decoders.get(purpose), in_ranges):
+                    yield {"purpose": purpose, **row}
+            except ValueError as error:
+                decode_error = str(error)
+            facts = facts or reader.finish()
+            yield {"purpose": purpose, "decode_error": decode_error, **facts}
+
+    def of_range(self, stream: BinaryIO, place: dict) -> Iterator[dict]:
+        # A range that fails leaves no seam.
+        with suppress(ValueError):
+            for row in self._rows_of_range(content_from(stream, place), place):
+                yield {"purpose": place["purpose"], **row}
+
+    def _rows(self, reader: ObjectReader, decoder: str | None, in_ranges: bool) -> Iterable[dict]:
+        if decoder and in_ranges:
+            return ({"range": place} for place in ranges_of(reader, self.share))
+        if decoder == "bam":
+            return coordinate_runs(reader.content)
+        return _LINE_DECODERS[decoder](reader.content, self.longest) if decoder else ()
+
+    def _rows_of_range(self, content: Iterator[bytes], place: dict) -> Iterator[dict]:
+        decoder, start = self.decoders[place["purpose"]], place["content_at"]
+        if decoder == "bam":
+            first, end = yield from runs_of_range(content, start, place["length"])
+        else:
+            lines = OwnLines(content, place)
+            yield from _LINE_DECODERS[decoder](lines, self.longest, lines.first_no)
+            first, end = lines.first, lines.end
+        yield {"seam": (start, start + first, start + end)}
 
 
 def alignment_records(runs: DataFrame) -> DataFrame:

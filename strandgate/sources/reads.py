@@ -18,9 +18,9 @@ TALLY = "STRUCT<reads: BIGINT, shortest: INT, longest: INT, total_length: BIGINT
 _SEQUENCE_BYTES = f"{READ_ALPHABET}\n".encode()
 
 
-def read_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
+def read_runs(content: Iterable[bytes], longest: int, first_no: int = 1) -> Iterator[dict]:
     """Yield ``line_runs``, with a ``tally`` in place of whole records that are surely sound."""
-    for run in line_runs(content, longest):
+    for run in line_runs(content, longest, first_no):
         first_no, text = run["first_no"], run["text"]
         if "chars_before" in run or "\r" in text or not text.isascii():
             yield run

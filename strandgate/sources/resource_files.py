@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandgate.functions.text import without_cr
-from strandgate.sources.filesets import split_lines
 from strandgate.sources.folder import single_file
 from strandgate.sources.objects import unpack_as
 
@@ -48,10 +47,10 @@ def read_assembly_report(spark: SparkSession, path: str, assembly: str) -> DataF
 def read_genome_lines(spark: SparkSession, path: str, assembly: str) -> DataFrame:
     """genome_lines from a plain or gzipped FASTA file."""
     unpacked = unpack_as(single_file(spark, path), "text")
-    summary = unpacked.summaries.first()
+    summary = unpacked.summaries.table.first()
     if summary.gzip_state == "broken" or summary.decode_error:
         raise ValueError(f"{path} is damaged")
-    return split_lines(unpacked.runs.select("first_no", "text")).select(
+    return unpacked.whole_lines().select(
         F.lit(assembly).alias("assembly"),
         "line_no",
         F.expr(f"{without_cr('line_text')} AS line_text"),

@@ -15,7 +15,10 @@ GZIP_MAGIC = b"\x1f\x8b"
 
 
 class ObjectReader:
-    """Yields an object's content, unpacked if it is gzipped, and checksums it on the way."""
+    """Yields an object's content, unpacked if it is gzipped, and checksums it on the way.
+
+    ``entry_point`` is the stored offset from which the latest piece could be read alone, if any.
+    """
 
     def __init__(self, stream: BinaryIO, is_hashing: bool = True):
         self._stream = stream
@@ -24,8 +27,14 @@ class ObjectReader:
         self._md5 = hashlib.md5(usedforsecurity=False)
         self._content_md5 = hashlib.md5(usedforsecurity=False)
         self._gzip_state = "plain"
+        self.entry_point: int | None = 0
         self.content: Iterator[bytes] = self._read_content()
 
+    @property
+    def is_packed(self) -> bool:
+        """Whether the content read so far came out of gzip."""
+        return self._gzip_state != "plain"
+
     def finish(self) -> dict:
         """Read whatever is left and return size, checksums and gzip state."""
         for _ in self.content:
@@ -52,7 +61,7 @@ class ObjectReader:
         if not piece.startswith(GZIP_MAGIC):
             while piece:
                 yield piece
-                piece = self._read()
+                self.entry_point, piece = self._size, self._read()
             return
         self._gzip_state = "broken"
         try:
@@ -68,12 +77,14 @@ class ObjectReader:
     def _read_member(self, packed: bytes):
         """Yield the content of one gzip member and return the bytes that follow it."""
         member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        self.entry_point = self._size - len(packed)
         while True:
             unpacked = member.decompress(packed, PIECE_BYTES)
             if self._is_hashing:
                 self._content_md5.update(unpacked)
             if unpacked:
                 yield unpacked
+                self.entry_point = None
             if member.eof:
                 return member.unused_data or self._read()
             if not packed and not unpacked:
@@ -81,7 +92,7 @@ class ObjectReader:
             packed = member.unconsumed_tail or self._read()
 
 
-def line_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
+def line_runs(content: Iterable[bytes], longest: int, first_no: int = 1) -> Iterator[dict]:
     """Cut UTF-8 content into runs of whole lines, each with the number of its first line.
 
     Invalid bytes become U+FFFD, a leading byte order mark is dropped, and a final LF opens
@@ -89,7 +100,7 @@ def line_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
     characters comes in pieces instead, none empty, each with its ``chars_before``, whether it
     ``is_last``, and the ``line_start``, which is the line's first character.
     """
-    first_no, open_line, sent, line_start = 1, "", 0, ""
+    open_line, sent, line_start = "", 0, ""
 
     def next_piece() -> dict:
         nonlocal open_line, sent, line_start
@@ -99,7 +110,7 @@ def line_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
         place = {"chars_before": before, "is_last": not sent, "line_start": line_start}
         return {"first_no": first_no, "text": text, **place}
 
-    for text in _decoded(content, longest):
+    for text in _decoded(content, longest, "\N{BYTE ORDER MARK}" * (first_no == 1)):
         continued, line_end, rest = text.partition("\n")
         open_line += continued
         if len(open_line) > longest:
@@ -120,7 +131,7 @@ def line_runs(content: Iterable[bytes], longest: int) -> Iterator[dict]:
         yield {"first_no": first_no, "text": open_line}
 
 
-def _decoded(content: Iterable[bytes], longest: int) -> Iterator[str]:
+def _decoded(content: Iterable[bytes], longest: int, dropped: str) -> Iterator[str]:
     texts = codecs.iterdecode(content, "utf-8", "replace")
-    for text in chain([next(texts, "").removeprefix("\N{BYTE ORDER MARK}")], texts):
+    for text in chain([next(texts, "").removeprefix(dropped)], texts):
         yield from (text[at : at + longest] for at in range(0, len(text), longest))
