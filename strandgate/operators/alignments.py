@@ -10,7 +10,7 @@ from strandgate.scaling.ordering import compare_with_previous
 IS_ALIGNMENT = one_of("file_format", formats.ALIGNMENT_FORMATS)
 
 # Unplaced records (negative ref_id) come after all others and equal each other.
-_BEFORE_PREVIOUS = """ref_id >= 0 AND (previous.ref_id < 0 OR ref_id < previous.ref_id
+BEFORE_PREVIOUS = """ref_id >= 0 AND (previous.ref_id < 0 OR ref_id < previous.ref_id
     OR (ref_id = previous.ref_id AND pos < previous.pos))"""
 
 
@@ -20,7 +20,7 @@ def _breaks(records: DataFrame) -> DataFrame:
         "file_id",
         "record_no",
         "struct(record_no, ref_id, pos)",
-        keep=_BEFORE_PREVIOUS,
+        keep=BEFORE_PREVIOUS,
     )
 
 

@@ -1,23 +1,39 @@
-"""What the containers of CRAM files prove. Their records are not decoded."""
+"""CRAM files: their containers, their reference and the order of their records."""
 
 from pyspark.sql import DataFrame
 
-from strandgate.functions.sql import exprs
+from strandgate.functions.sql import exprs, let, once
 from strandgate.functions.text import without_cr
 from strandgate.operators import alignments
 from strandgate.operators.genome import Genome
-from strandgate.runtime import scratch_table
+from strandgate.runtime import materialize, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
-from strandgate.sources.objects import unpack_as
+from strandgate.sources.objects import Unpacked, unpack_as
 from strandgate.sources.requested import likely_requested
 
+NO_REFERENCE = "the cram file is missing reference files."
+
 _SEVERAL_TARGETS = -2
+# In ITF-8 the leading ones count the bytes that follow; of a fifth byte only the low half is used.
+_ITF8 = "[0-7].|[89AB].{3}|[CD].{5}|E.{7}|F.{9}"
+_ITF8_VALUE = """IF(length(digits) < 10,
+    bigint(conv(digits, 16, 10)) % shiftleft(1L, int(7 * length(digits) DIV 2)),
+    shiftright(shiftleft(
+        bigint(conv(substring(digits, 2, 7) || right(digits, 1), 16, 10)), 32), 32))"""
+_SLICE = ("file_id", "record_no", "ref_id", "pos", "records")
+_HAS_UNREAD_SLICE = "count(last) < count(records) AS has_unread_slice"
+_INVALID, _DIFFERS = "file is not a valid cram file: ", " differs from the reference file"
+
 
+def _references(named: DataFrame, objects: DataFrame) -> Unpacked:
+    """The objects at any reference_path, each read once."""
+    wanted = named.selectExpr("reference_path AS object_path")
+    return unpack_as(likely_requested(objects, wanted), "text")
 
-def _reference_sequences(targets: DataFrame, objects: DataFrame) -> Lookup:
-    """Length and MD5 of the sequences in the targets' reference files, each file read once."""
-    files = likely_requested(objects, targets.selectExpr("reference_path AS object_path"))
-    lines = unpack_as(files, "text").whole_lines().withColumnRenamed("object_path", "assembly")
+
+def _reference_sequences(references: Unpacked) -> Lookup:
+    """Length and MD5 of the sequences in reference files."""
+    lines = references.whole_lines().withColumnRenamed("object_path", "assembly")
     genome = Genome.from_lines(lines.withColumn("line_text", *exprs(without_cr("line_text"))))
     sequences = genome.with_checksums().selectExpr(
         "assembly AS reference_path", "chrom", "sequence_length", "sequence_md5"
@@ -34,7 +50,7 @@ def _doubtful_targets(targets: DataFrame, slices: DataFrame, objects: DataFrame)
     is_foreign = """(is_used AND sequence_length IS NULL) OR lower(target_md5) <> sequence_md5
         OR try_cast(target_length AS BIGINT) <> sequence_length"""
     return (
-        _reference_sequences(targets, objects)
+        _reference_sequences(_references(targets, objects))
         .join(targets.join(used, ["file_id", "ref_id"], "left"), "file_id", "left")
         .selectExpr(
             "file_id",
@@ -44,18 +60,106 @@ def _doubtful_targets(targets: DataFrame, slices: DataFrame, objects: DataFrame)
     )
 
 
+def _walked(slices: DataFrame) -> DataFrame:
+    """Each slice with its ``first`` and ``last`` record, or in place of that the first misplaced.
+
+    Both are null unless the places of its records are stored as plain numbers.
+    """
+    values, targets = (
+        f"transform(regexp_extract_all(hex({name}), '{_ITF8}', 0), digits -> {_ITF8_VALUE})"
+        for name in ("positions", "ref_ids")
+    )
+    targets = f"IF(ref_id = {_SEVERAL_TARGETS}, {targets}, array(bigint(ref_id)))"
+    own = f"""IF(previous.is_misplaced, previous,
+        struct(ref_id AS ref_id, pos AS pos, {alignments.BEFORE_PREVIOUS} AS is_misplaced))"""
+    own = let("pos", "IF(has_steps, previous.pos, 0) + values[n % size(values)]", own)
+    step = let("ref_id", "targets[n % size(targets)]", own)
+    is_plain = " AND ".join(f"array_size({name}) IN (1, records)" for name in ("values", "targets"))
+    first = """struct(targets[0] AS ref_id, IF(has_steps, pos, 0) + values[0] AS pos,
+        false AS is_misplaced)"""
+    walk = f"""aggregate(sequence(0, int(records) - 1), first,
+        (previous, n) -> IF(n = 0, previous, {step}))"""
+    return materialize(
+        slices.where("records > 0")
+        .selectExpr("*", f"{once(values)} AS values")
+        .selectExpr("*", f"{once(targets)} AS targets")
+        .selectExpr("*", f"IF({is_plain}, {first}, NULL) AS first")
+        .selectExpr(*_SLICE, "first", f"nvl2(first, {walk}, NULL) AS last")
+    )
+
+
+def _slice_ends(walked: DataFrame) -> DataFrame:
+    """Records that are out of order exactly if those of the slices are, as far as that is known."""
+    unplaced_first = "array(struct(-1L AS ref_id, 0L AS pos), struct(0L AS ref_id, 0L AS pos))"
+    ends = f"""CASE
+        WHEN last.is_misplaced THEN {unplaced_first}
+        WHEN last IS NOT NULL
+            THEN array(struct(first.ref_id, first.pos), struct(last.ref_id, last.pos))
+        WHEN ref_id <> {_SEVERAL_TARGETS} THEN array(struct(bigint(ref_id) AS ref_id, pos))
+    END"""
+    records = walked.selectExpr("file_id", "record_no", f"posexplode({ends}) AS (side, record)")
+    return records.selectExpr("file_id", "2 * record_no + side AS record_no", "record.*")
+
+
+def check_files(parts: DataFrame, references: DataFrame) -> DataFrame:
+    """A verdict per file, from ``cram_parts`` with a file_id, lacks_reference and reference_path.
+
+    The outcome is the first that applies. 'no reference'. 'bad reference' if ``references`` has no
+    sound object at that path. 'invalid' for a damaged container. 'wrong reference' unless every
+    target has the name and MD5 of one of its sequences. 'not sorted'. 'order unknown' if the places
+    of some records are entropy-coded. Otherwise 'sorted', with the read_count.
+    """
+    parts = scratch_table(parts, "part")
+    files, slices, targets = (parts.where(f"part = '{p}'") for p in ("file", "slice", "target"))
+    unpacked, walked = _references(files, references), _walked(slices)
+    sound = unpacked.summaries.table.where("gzip_state <> 'broken'")
+    sound = sound.selectExpr("object_path AS reference_path", "true AS is_sound")
+    foreign = (
+        _reference_sequences(unpacked)
+        .join(targets, "file_id", "left")
+        .where("(target_md5 = sequence_md5) IS NOT TRUE")
+    )
+    found = (
+        union_all(foreign.select("file_id", "chrom"), walked)
+        .groupBy("file_id")
+        .agg(*exprs("min(chrom) AS foreign", "sum(records) AS reads", _HAS_UNREAD_SLICE))
+    )
+    verdict = f"""CASE
+        WHEN lacks_reference THEN array('no reference', '{NO_REFERENCE}')
+        WHEN is_sound IS NULL THEN array('bad reference', 'the reference file cannot be read')
+        WHEN problem IS NOT NULL THEN array('invalid', concat('{_INVALID}', problem))
+        WHEN foreign IS NOT NULL THEN array('wrong reference', concat(foreign, '{_DIFFERS}'))
+        WHEN NOT valid THEN array('not sorted', message)
+        WHEN has_unread_slice THEN array('order unknown', 'its records are entropy-coded')
+        ELSE array('sorted', NULL)
+    END"""
+    return (
+        unpacked.summaries.derived(sound, "reference_path")
+        .join(files, "file_id", "left")
+        .join(alignments.check_files(files, _slice_ends(walked)), "file_id")
+        .join(found, "file_id", "left")
+        .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr(
+            "file_id",
+            "verdict[0] AS outcome",
+            "IF(verdict[0] = 'sorted', nvl(reads, 0), NULL) AS read_count",
+            "verdict[1] AS message",
+        )
+    )
+
+
 def check_containers(parts: DataFrame, objects: DataFrame) -> DataFrame:
     """An outcome per file, from ``cram_parts`` that have a file_id and its reference_path.
 
     'invalid', 'wrong reference' and 'not sorted' are proven faults and have a message; the last
-    means that slices start out of order. 'reference unproven' means that the reference lacks a
-    target which a slice over several targets may use. Otherwise the file has a 'sound container'.
-    Nothing here can prove that records are sorted, and ``declared_reads`` is only what the slice
+    goes by the records where their places can be read, and else by the starts of the slices.
+    'reference unproven' means that the reference lacks a target which a slice over several targets
+    may use. Otherwise the file has a 'sound container'. ``declared_reads`` is what the slice
     headers claim.
     """
     parts = scratch_table(parts, "part")
     files, slices, targets = (parts.where(f"part = '{p}'") for p in ("file", "slice", "target"))
-    order = alignments.check_files(files, slices.where(f"ref_id <> {_SEVERAL_TARGETS}"))
+    order = alignments.check_files(files, _slice_ends(_walked(slices)))
     findings = [
         files.selectExpr("file_id", "problem", "chrom AS foreign", "chrom AS absent"),
         slices.selectExpr("file_id", "records", f"ref_id = {_SEVERAL_TARGETS} AS is_mixed"),
@@ -63,11 +167,11 @@ def check_containers(parts: DataFrame, objects: DataFrame) -> DataFrame:
     ]
     if not targets.isEmpty():
         findings.append(_doubtful_targets(targets, slices, objects))
-    first = """CASE
+    first = f"""CASE
         WHEN min(problem) IS NOT NULL
-            THEN array('invalid', concat('file is not a valid cram file: ', min(problem)))
+            THEN array('invalid', concat('{_INVALID}', min(problem)))
         WHEN min(foreign) IS NOT NULL
-            THEN array('wrong reference', concat(min(foreign), ' differs from the reference file'))
+            THEN array('wrong reference', concat(min(foreign), '{_DIFFERS}'))
         WHEN min(message) IS NOT NULL THEN array('not sorted', min(message))
         WHEN any(is_mixed) AND min(absent) IS NOT NULL THEN array('reference unproven', NULL)
         ELSE array('sound container', NULL)

@@ -17,8 +17,6 @@ from strandgate.sources.objects import alignment_records, unpack_as
 from strandgate.sources.requested import likely_requested, with_likely_purposes
 from strandgate.sources.tracks import track_parts
 
-NO_REFERENCE = "the cram file is missing reference files."
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -101,5 +99,5 @@ def check_crams(entries: DataFrame, objects: DataFrame, catalog: DataFrame | Non
         "uuid",
         "IF(has_reference, outcome, 'no reference') AS outcome",
         "IF(has_reference, declared_reads, NULL) AS declared_reads",
-        f"IF(has_reference, message, '{NO_REFERENCE}') AS message",
+        f"IF(has_reference, message, '{cram.NO_REFERENCE}') AS message",
     )

@@ -11,6 +11,7 @@ from strandgate import __version__, formats
 from strandgate.functions.sql import exprs, one_of
 from strandgate.operators import integrity
 from strandgate.operators.catalog import LACKS_REFERENCE
+from strandgate.operators.cram import NO_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.specs import WRONG_VERSION
 from strandgate.plans import binaries
@@ -142,7 +143,7 @@ def _with_integrity(
 
 def _verdicts(checked: DataFrame, gzip_policy: integrity.GzipPolicy) -> DataFrame:
     content_error = f"""IF({integrity.IS_READABLE}, coalesce(
-        IF(lacks_reference, '{binaries.NO_REFERENCE}', NULL),
+        IF(lacks_reference, '{NO_REFERENCE}', NULL),
         concat('file is not a valid ', file_format, ' file: ', decode_error),
         detail), NULL)"""
     messages = integrity.error_messages(gzip_policy)

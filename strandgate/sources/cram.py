@@ -1,7 +1,7 @@
 """The containers of CRAM 3 files: their checksums, targets and slices.
 
-The records inside a slice are entropy-coded and are not decoded. A slice's header states where
-it starts and how many records it holds.
+Records are not decoded here. A slice's header states where it starts and how many records it holds.
+Where the targets and positions of its records are stored as plain numbers, these are passed on.
 """
 
 import bz2
@@ -9,8 +9,9 @@ import io
 import lzma
 import zlib
 from collections.abc import Iterator
-from itertools import count
-from typing import BinaryIO
+from contextlib import suppress
+from itertools import count, pairwise
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +19,18 @@ from strandgate.sources.objects import scan_objects
 
 _SIGNATURE = b"CRAM\x03"
 _DEFINITION_BYTES = 26
-_SLICE_HEADER = 2
+_SLICE_HEADER, _EXTERNAL_DATA = 2, 4
+_EXTERNAL_CODE, _HUFFMAN_CODE = 1, 3
+# The sizes of the values in a container's preservation map; the others state their size.
+_PRESERVED_BYTES = {b"RN": 1, b"AP": 1, b"RR": 1, b"SM": 5}
 # The start position by which the format marks its last, empty container.
 _END_MARK = 4542278
-# How the header block may be packed, by method number.
+# How a block may be packed, by method number.
 _UNPACKERS = (bytes, lambda packed: zlib.decompress(packed, 31), bz2.decompress, lzma.decompress)
 
 _PARTS = """part STRING, problem STRING, ref_id INT, chrom STRING, target_length STRING,
-    target_md5 STRING, record_no BIGINT, pos BIGINT, records BIGINT"""
+    target_md5 STRING, record_no BIGINT, pos BIGINT, records BIGINT, has_steps BOOLEAN,
+    positions BINARY, ref_ids BINARY"""
 
 
 def cram_parts(objects: DataFrame) -> DataFrame:
@@ -33,6 +38,19 @@ def cram_parts(objects: DataFrame) -> DataFrame:
     return scan_objects(objects, _parts, _PARTS)
 
 
+class _Block(NamedTuple):
+    method: int
+    content_type: int
+    content_id: int
+    content: bytes
+
+    def unpacked(self) -> bytes:
+        try:
+            return _UNPACKERS[self.method](self.content)
+        except (IndexError, OSError, zlib.error, lzma.LZMAError) as error:
+            raise ValueError("a block cannot be unpacked") from error
+
+
 class _Fields:
     """Reads the format's fields and keeps a checksum of what was read."""
 
@@ -66,12 +84,17 @@ class _Fields:
             raise ValueError(f"the checksum of a {what} is wrong")
         self.crc = 0
 
-    def block(self) -> tuple[int, int, bytes]:
+    def block(self) -> _Block:
         method, content_type = self.take(2)
-        _, size, _ = self.number(), self.number(), self.number()
+        content_id, size, _ = self.number(), self.number(), self.number()
         content = self.take(size)
         self.verify("block")
-        return method, content_type, content
+        return _Block(method, content_type, content_id, content)
+
+    def keys(self) -> Iterator[bytes]:
+        """The keys of a map, each of whose values the caller has to read before the next."""
+        _, size = self.number(), self.number()
+        return (self.take(2) for _ in range(size))
 
 
 def _parts(stream: BinaryIO) -> Iterator[dict]:
@@ -97,27 +120,46 @@ def _containers(fields: _Fields) -> Iterator[dict]:
         fields.verify("container")
         left_after = fields.left - size
         if container_no == 0:
-            method, _, content = fields.block()
-            yield from _targets(method, content)
+            yield from _targets(fields.block().unpacked())
             fields.take(fields.left - left_after)
+        blocks = []
         while fields.left > left_after:
-            _, content_type, content = fields.block()
-            if content_type == _SLICE_HEADER:
-                header = _Fields(io.BytesIO(content))
-                ref_id, pos, _, held = (header.number() for _ in range(4))
-                place = {"record_no": next(slice_numbers), "ref_id": ref_id, "pos": pos}
-                yield {"part": "slice", "records": held, **place}
+            blocks.append(fields.block())
+        yield from ({"record_no": next(slice_numbers), **each} for each in _slices(blocks))
         if fields.left != left_after:
             raise ValueError("a block reaches beyond its container")
         if not fields.left and start == _END_MARK and not records:
             return
 
 
-def _targets(method: int, content: bytes) -> Iterator[dict]:
-    try:
-        unpacked = _UNPACKERS[method](content)
-    except (IndexError, OSError, zlib.error, lzma.LZMAError) as error:
-        raise ValueError("the header cannot be unpacked") from error
+def _slices(blocks: list[_Block]) -> Iterator[dict]:
+    starts = [at for at, block in enumerate(blocks) if block.content_type == _SLICE_HEADER]
+    for start, end in pairwise([*starts, len(blocks)]):
+        header = _Fields(io.BytesIO(blocks[start].unpacked()))
+        ref_id, pos, _, records = (header.number() for _ in range(4))
+        found = {"part": "slice", "ref_id": ref_id, "pos": pos, "records": records}
+        with suppress(ValueError):
+            found |= _plain_series(_Fields(io.BytesIO(blocks[0].unpacked())), blocks[start:end])
+        yield found
+
+
+def _plain_series(maps: _Fields, blocks: list[_Block]) -> dict:
+    """A slice's positions and ref_ids as ITF-8 numbers: one per record, or one for all."""
+    kept = {key: maps.take(_PRESERVED_BYTES.get(key) or maps.number()) for key in maps.keys()}
+    codes = {key: (maps.number(), maps.take(maps.number())) for key in maps.keys()}
+    external = {block.content_id: block for block in blocks if block.content_type == _EXTERNAL_DATA}
+    series = {"has_steps": kept.get(b"AP") != b"\0"}
+    for name, key in (("positions", b"AP"), ("ref_ids", b"RI")):
+        code, settings = codes.get(key, (None, b""))
+        if code == _HUFFMAN_CODE and settings.startswith(b"\1"):
+            series[name] = settings[1:-2]
+        elif code == _EXTERNAL_CODE and list(codes.values()).count((code, settings)) == 1:
+            block = external.get(_Fields(io.BytesIO(settings)).number())
+            series[name] = block and block.unpacked()
+    return series
+
+
+def _targets(unpacked: bytes) -> Iterator[dict]:
     text = unpacked[4:][: int.from_bytes(unpacked[:4], "little")].decode(errors="replace")
     lines = [line for line in text.splitlines() if line.startswith("@SQ\t")]
     if not lines:

@@ -60,8 +60,9 @@ def _checked(content):
     return content + struct.pack("<I", zlib.crc32(content))
 
 
-def _block(content_type, content):
-    return _checked(bytes([0, content_type]) + _numbers(0, len(content), len(content)) + content)
+def _block(content_type, content, content_id=0, method=0):
+    sizes = _numbers(content_id, len(content), len(content))
+    return _checked(bytes([method, content_type]) + sizes + content)
 
 
 def _container(ref_id, start, records, *blocks):
@@ -79,3 +80,28 @@ def cram(header, slices):
         blocks = (_block(1, b"maps"), _block(2, slice_header), _block(5, b"records"))
         content += _container(ref_id, start, records, *blocks)
     return content + CRAM_END
+
+
+def _map(**entries):
+    body = _numbers(len(entries)) + b"".join(key.encode() + own for key, own in entries.items())
+    return _numbers(len(body)) + body
+
+
+def cram_of_records(header, slices, has_steps=True, method=1):
+    """A file with one container per list of (ref_id, pos). Method 1 is gzip."""
+    content = cram(header, [])[: -len(CRAM_END)]
+    for records in slices:
+        ref_ids, positions = zip(*records)
+        ref_id, start = (ref_ids[0], min(positions)) if len(set(ref_ids)) == 1 else (-2, 0)
+        if has_steps:
+            positions = [pos - before for before, pos in zip([start, *positions], positions)]
+        codes, blocks = {}, []
+        for number, (key, values) in enumerate({"AP": positions, "RI": ref_ids}.items(), 200):
+            code, settings = (3, (1, values[0], 1, 0)) if len(set(values)) == 1 else (1, [number])
+            codes[key] = _numbers(code, len(_numbers(*settings)), *settings)
+            blocks.append(_block(4, zlib.compress(_numbers(*values), wbits=31), number, method))
+        maps = _map(SM=bytes(5), TD=b"\1\0", AP=bytes([has_steps])) + _map(**codes) + _map()
+        slice_header = _numbers(ref_id, start, 1, len(records), 0, 2, 0, -1) + bytes(16)
+        blocks = _block(1, maps), _block(2, slice_header), *blocks
+        content += _container(ref_id, start, len(records), *blocks)
+    return content + CRAM_END
