@@ -1,6 +1,7 @@
 """Session settings, shared scratch space and concurrent job submission."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -29,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_OBSERVATION_SECONDS = 60
+
 # Small row groups let readers split even a single large file, also where single rows are large.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
 
@@ -120,11 +123,24 @@ def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
 def observed(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str
 ) -> tuple[DataFrame, dict]:
-    """Store ``frame``, and take the named aggregates of its rows in the job that stores it."""
+    """Store ``frame``, and take the named aggregates of its rows in the job that stores it.
+
+    They arrive by Spark's listener bus, which drops events when it is overrun. They are then
+    computed from the stored table after all.
+    """
     observation = Observation()
-    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    metrics = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
     stored = store(frame.observe(observation, *metrics))
-    return stored, observation.get
+    if _arrives(observation):
+        return stored, observation.get
+    return stored, stored.agg(*metrics).first().asDict()
+
+
+def _arrives(observation: Observation) -> bool:
+    result, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while not result.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return result.isCompleted()
 
 
 def counted(

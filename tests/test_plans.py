@@ -10,7 +10,7 @@ from strandgate.operators.tabular import cell_rules, validator
 from strandgate.operators.tabular.tables import Tables
 from strandgate.plans.resources import Resources
 from strandgate.queries import all_queries
-from strandgate.runtime import BLOCK_ROWS_SETTING
+from strandgate.runtime import BLOCK_ROWS_SETTING, counted
 from strandgate.scaling.joins import Lookup
 from strandgate.sources.objects import unpack_as
 from strandgate.sources.tables import Inputs
@@ -132,6 +132,11 @@ def test_a_lookup_is_stored_and_measured_by_one_job(spark):
     assert jobs_of(spark, lambda: Lookup.computed(spark.range(10), "id")) == 1
 
 
+def test_a_lost_observation_is_made_up_for(spark):
+    with patch("strandgate.runtime._arrives", return_value=False):
+        assert counted(spark.range(10))[1] == 10
+
+
 @pytest.mark.parametrize(
     "name, most",
     [
