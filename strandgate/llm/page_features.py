@@ -4,11 +4,9 @@ No tag or name decides anything by itself. Each is a feature that a node shares
 below it, and the weights say what it is worth beside the node's place.
 """
 
-from functools import lru_cache
-
 import numpy as np
 
-from strandgate.llm.dom import TEXT, Node
+from strandgate.llm.dom import TEXT, Names, Node
 
 # Tags, and words in class, id and role attributes, by which sites mark the parts of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -31,8 +29,7 @@ _FURNITURE_TRUST = 0.02
 _ARTICLE_WORTH = 200
 
 
-@lru_cache(maxsize=4096)
-def _name_flags(names: tuple[tuple[str, ...], ...]) -> np.ndarray:
+def _name_flags(names: Names) -> np.ndarray:
     """Whether a name starts with a furniture word, and one speaks of content; then each word."""
     words = {word for name in names for word in name}
     others = {word for name in names if set(name).isdisjoint(FURNITURE_WORDS) for word in name}
@@ -55,7 +52,8 @@ class Page:
         self._is_title = self._tagged({"h1"})
         self._holds_title = self.from_below(self._is_title) > 0
 
-        flags = np.array([_name_flags(node.names) for node in nodes])
+        by_names = {names: _name_flags(names) for names in {node.names for node in nodes}}
+        flags = np.array([by_names[node.names] for node in nodes])
         is_header = self._tagged({"header"}) | flags[:, 2 + FURNITURE_WORDS.index("header")]
         is_headline = is_header & self.in_landmark & self._holds_title
         flags[is_headline | self._tagged({"html", "body"})] = False

@@ -1,7 +1,5 @@
 """Texts as sequences of 64-bit word hashes, whatever their case and punctuation."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +16,7 @@ _UNSPACED = rf"[{''.join(CHARACTERS_PER_WORD)}]\pM*"
 # In UTF-8 all of those begin with at least this byte.
 _UNSPACED_LEAD_BYTE = 0xE0
 _BASE = 0x9E3779B97F4A7C15
+_KNOWN_POWERS: list[np.ndarray] = []
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +46,7 @@ class Stretches:
     """Polynomial hashes of any stretches of a sequence, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(len(values).bit_length(), 10))
+        powers, self._inverses = _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=self._sums[1:])
 
@@ -60,7 +59,9 @@ class Stretches:
         return self.between(slice(max(len(self._sums) - length, 0)), slice(length, None))
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> list[np.ndarray]:
-    bases = _BASE, pow(_BASE, -1, 1 << 64)
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+def _powers(count: int) -> list[np.ndarray]:
+    """At least that many powers of the base and of its inverse."""
+    if not _KNOWN_POWERS or len(_KNOWN_POWERS[0]) < count:
+        bases, size = (_BASE, pow(_BASE, -1, 1 << 64)), 1 << count.bit_length()
+        _KNOWN_POWERS[:] = [np.cumprod(np.full(size, base, np.uint64)) for base in bases]
+    return _KNOWN_POWERS
