@@ -45,7 +45,7 @@ _BUCKET_OF_PAIR[np.ix_(_LETTERS, _LETTERS)] = [
 ]
 # The pairs of a short text are evened out by this many more.
 _PRIOR_PAIRS = 100
-_PAIRS_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 1024
 # The corpus may be this many standard errors away from the share of poor texts among the labels.
 _SHARE_ERRORS = 4
 
@@ -159,8 +159,10 @@ def fit_ranker(
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
     preferred, other = (2 * draw.choice(np.flatnonzero(side), pair_count) for side in (good, ~good))
     other[::4] = preferred[::4] + 1
-    weights = fit_preferences(both / spread, preferred, other) / spread
-    cut = _best_cut(Ranker(centre, weights).levels(features), good)
+    both /= spread
+    scaled = Ranker(centre / spread, fit_preferences(both, preferred, other))
+    levels = map(scaled.levels, np.array_split(features, len(good) // _PAIRS_AT_ONCE + 1))
+    cut, weights = _best_cut(np.concatenate(list(levels)), good), scaled.weights / spread
     return Ranker(centre, weights, cut, _wilson_interval(np.sum(~good), len(good)))
 
 
@@ -226,12 +228,14 @@ def _labelled_features(
         annotate(labelled, text_of("text"), as_lists, "features ARRAY<FLOAT>")
         .groupBy("doc_id", "quality")
         .agg(F.max("features").alias("features"))
+        .where("array_max(features) > 0")
         .toArrow()
-        .sort_by("doc_id")
     )
-    both = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * FEATURE_COUNT)
-    has_words = both.any(axis=1)
-    return both[has_words].reshape(-1, FEATURE_COUNT), table["quality"].to_numpy()[has_words] == 1
+    order = np.argsort(table["doc_id"].to_numpy())
+    both = np.empty((len(order), 2 * FEATURE_COUNT), np.float32)
+    for place, features in zip(np.argsort(order), table["features"]):
+        both[place] = features.values
+    return both.reshape(-1, FEATURE_COUNT), table["quality"].to_numpy()[order] == 1
 
 
 def _best_cut(levels: np.ndarray, good: np.ndarray) -> int:
