@@ -126,11 +126,11 @@ def length_errors(regions: DataFrame) -> DataFrame:
     """The regions whose sequence is shorter than min_len or longer than max_len."""
     return regions.where(
         "min_len IS NOT NULL AND max_len IS NOT NULL "
-        "AND length(sequence) NOT BETWEEN min_len AND max_len"
+        "AND sequence_length NOT BETWEEN min_len AND max_len"
     ).selectExpr(
         *("file_id", "'sequence_length' AS rule_name", "path", "times"),
         f"""concat("'", {or_none('id')}, "' sequence '", sequence, "' has length ",
-            length(sequence), ', expected range (', min_len, ', ', max_len, ')') AS message""",
+            sequence_length, ', expected range (', min_len, ', ', max_len, ')') AS message""",
     )
 
 

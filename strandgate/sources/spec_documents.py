@@ -7,6 +7,7 @@ while documents are spread over tasks. A node is emitted once however often alia
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from hashlib import md5
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandgate.runtime import observed, scratch_table
+from strandgate.runtime import largest_value_bytes, observed, scratch_table
 from strandgate.scaling.joins import Lookup, union_all
 from strandgate.sources.objects import in_light_batches
 from strandgate.sources.plain_yaml import Other, load_plain, require_parser
-
+from strandgate.sources.vast_values import SHORTEST_VAST, abridged
 _ROWS = """file_id BIGINT, validate_onlist_files BOOLEAN, kind STRING, problem STRING,
     misfit STRING, version STRING, modality_count BIGINT, region_count DOUBLE, part BIGINT,
     path STRING, times DOUBLE, target BIGINT, id STRING, sequence STRING, min_len BIGINT,
     max_len BIGINT, onlist_filename STRING, sequence_type STRING, modality STRING, primer_id STRING,
-    strand STRING, filenames ARRAY<STRING>, file_count BIGINT"""
+    strand STRING, filenames ARRAY<STRING>, file_count BIGINT, sequence_length BIGINT"""
 
 # The keys that any rule reads.
 _KEYS = frozenset(
@@ -35,6 +36,9 @@ _KEYS = frozenset(
 # Thirty lines of nested aliases can stand for more rows than a table can even count.
 COUNTLESS = 2.0**63
 
+# A row holds several texts, at up to four bytes a character, and messages that quote them.
+_ROW_SHARES = 64
+
 # A list or one of its items, with the kind of item that it holds or is.
 Node = tuple[str, object]
 
@@ -47,16 +51,17 @@ def read_specs(texts: DataFrame) -> DataFrame:
     stands in the document so many ``times``. Whatever stands in several places starts a ``part``,
     to which a row of kind 'alias' leads from each place; a ``path`` counts from the start of its
     part. A value of the wrong kind among the modalities, reads or sequence types is the document's
-    ``misfit``, and costs it its modalities and reads.
+    ``misfit``, and costs it its modalities and reads. A text too long to share a row is abridged.
     """
     require_parser()
+    longest = max(largest_value_bytes(texts.sparkSession) // _ROW_SHARES, SHORTEST_VAST)
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arriving = (text for batch in batches for text in zip(*batch.to_pydict().values()))
         rows = (
-            {"file_id": file_id, "validate_onlist_files": switch, **row}
+            {"file_id": file_id, "validate_onlist_files": switch, **_held(row, longest)}
             for (file_id, switch), document in groupby(arriving, itemgetter(0, 1))
             for row in _document_rows(map(itemgetter(2), document))
         )
@@ -91,6 +96,16 @@ def with_aliases_expanded(rows: DataFrame) -> DataFrame:
     return union_all(rows.where("part = 0"), placed.selectExpr(*whole))
 
 
+def _held(value, longest: int):
+    if isinstance(value, dict):
+        return {name: _held(each, longest) for name, each in value.items()}
+    if isinstance(value, list):
+        return [_held(each, longest) for each in value]
+    if isinstance(value, str) and len(value) > longest:
+        return abridged(value, len(value), md5(value.encode(), usedforsecurity=False).hexdigest())
+    return value
+
+
 def _document_rows(texts: Iterable[str]) -> list[dict]:
     try:
         document = load_plain(texts, _KEYS)
@@ -153,9 +168,11 @@ def _below(node: Node) -> list[tuple[str, Node]]:
 
 
 def _region(region: dict) -> dict:
+    sequence = _field(region, "sequence", str)
     return {
         "id": _field(region, "region_id", str),
-        "sequence": _field(region, "sequence", str),
+        "sequence": sequence,
+        "sequence_length": None if sequence is None else len(sequence),
         "min_len": _field(region, "min_len", int),
         "max_len": _field(region, "max_len", int),
         "onlist_filename": _field(_field(region, "onlist", dict) or {}, "filename", str),

@@ -39,13 +39,18 @@ def condense(fragments: Iterable[str]) -> Iterator[dict]:
         number.feed(fragment)
         if items := listed.feed(fragment):
             yield {"cell": f"[{','.join(items)}]", "items_before": listed.count - len(items)}
-    shown = f"{start}… ({length} characters, MD5 {md5.hexdigest()})"
+    shown = abridged(start, length, md5.hexdigest())
     as_list = f"[{' ' * SHORTEST_VAST}]" if listed.is_complete else None
     # No cell holds a line feed, so none is taken for this identity.
     vast = {"identity": f"{shown}\n", "length": length, "items": listed.count}
     yield {"cell": number.stand_in() or as_list or shown, "vast": vast}
 
 
+def abridged(start: str, length: int, digest: str) -> str:
+    """A vast text as messages show it."""
+    return f"{start[:_SHOWN]}… ({length} characters, MD5 {digest})"
+
+
 class _Digits:
     """A run of digits as its length, its leading zeros and the first digits after those."""
 

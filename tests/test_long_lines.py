@@ -136,7 +136,10 @@ def test_values_that_spark_could_not_hold_get_their_verdicts(spark, tmp_path):
             LETTERS,
         ],
         "csv": [f'a,b\n"{LETTERS},""",{LETTERS}\n', f"a\n{LETTERS},\n", f"{LETTERS},{LETTERS}\n"],
-        "yaml": [f"seqspec_version: 0.3.0\nnote: {LETTERS}{end}" for end in ("", ": ]")],
+        "yaml": [
+            f"seqspec_version: 0.3.0\nlibrary_spec: [{{sequence: {LETTERS}, {bounds}}}]"
+            for bounds in ("min_len: 1600, max_len: 1600", "min_len: 1, max_len: 1599", ": ]")
+        ],
     }
     declared = dict(assembly="GRCh38", file_format_type="bed3", content_type="seqspec")
     uploads = {
