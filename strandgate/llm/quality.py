@@ -157,6 +157,8 @@ def fit_ranker(
         return Ranker(np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT))
     features, draw = both[::2], np.random.default_rng(0)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
+    # The many letter pairs are held back, most where a few labels would let them learn languages.
+    spread[-_PAIR_BUCKETS:] = max(5 / math.sqrt(len(good)), 0.16)
     preferred, other = (2 * draw.choice(np.flatnonzero(side), pair_count) for side in (good, ~good))
     other[::4] = preferred[::4] + 1
     both /= spread
