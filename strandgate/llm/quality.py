@@ -216,13 +216,14 @@ def _level_at(share: float, levels: np.ndarray, share_below: np.ndarray, preferr
 def _labelled_features(
     docs: DataFrame, labels: DataFrame, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Two rows for each labelled text, as it is and ``scrambled``, and whether the text is good."""
+    """Two rows for each labelled text, the second spelled ``scrambled``, and whether it is good."""
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     merged = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sample = first_by_hash(merged.where("quality IN (0, 1)"), most, "doc_id")
 
     def as_lists(texts: pa.Array) -> list[pa.Array]:
-        both = np.hstack([text_features(texts), text_features(scrambled(texts))], dtype=np.float32)
+        own, garbled = text_features(texts), _letter_pairs(*bytes_of(scrambled(texts)))
+        both = np.hstack([own, own[:, :-_PAIR_BUCKETS], garbled], dtype=np.float32)
         return [lists_of(both.ravel(), np.arange(len(texts) + 1) * both.shape[1])]
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -230,7 +231,7 @@ def _labelled_features(
         annotate(labelled, text_of("text"), as_lists, "features ARRAY<FLOAT>")
         .groupBy("doc_id", "quality")
         .agg(F.max("features").alias("features"))
-        .where("array_max(features) > 0")
+        .where(f"array_max(slice(features, 1, {FEATURE_COUNT})) > 0")
         .toArrow()
     )
     order = np.argsort(table["doc_id"].to_numpy())
