@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandgate.runtime import materialize
+from strandgate.runtime import materialize, scratch_table
 
 FEATURES = ("lab", "file_format", "file_format_type", "content_type", "assembly")
 
@@ -32,7 +32,7 @@ def score_uploads(catalog: DataFrame, train_before: datetime) -> DataFrame:
     entries = catalog.withColumn("is_early", F.col("created_at") < F.lit(train_before)).selectExpr(
         "uuid", "upload_status", "is_early", f"{_LABEL} AS label", *values
     )
-    training = materialize(
+    training = scratch_table(
         entries.where("is_early AND label IS NOT NULL").groupBy("label", *FEATURES).count()
     )
     scored = entries.where(
@@ -49,6 +49,8 @@ def score_uploads(catalog: DataFrame, train_before: datetime) -> DataFrame:
         learner = LogisticRegression(
             weightCol="count", regParam=_PRIOR_WEIGHT / total, standardization=False, tol=1e-5
         )
+        # A fitted model carries its session to the tasks, which fails once that has observed a job.
+        training = catalog.sparkSession.newSession().read.parquet(*training.inputFiles())
         scored = learner.fit(hasher.transform(training)).transform(hasher.transform(scored))
         risk = vector_to_array(F.col("probability"))[1]
     return materialize(scored.select("uuid", "subset", "label", risk.alias("risk")))

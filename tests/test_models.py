@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strandgate.models import file_format, upload_risk
 from strandgate.queries.models import DEFAULT_TRAIN_BEFORE as CUT
 from strandgate.sources.filesets import StagedFiles
+from strandgate.runtime import counted
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, grouped
 from tests.support import assert_same_rows, frame
@@ -28,7 +29,8 @@ def test_risk_is_calibrated_and_ranks_as_well_as_the_lab_s_record(spark, data_di
         lab: mean(p[1] for p in pairs) for lab, pairs in grouped(training, lambda p: p[0]).items()
     }
 
-    scored = upload_risk.score_uploads(Inputs(spark, folder)["file_catalog"], CUT)
+    catalog, _ = counted(Inputs(spark, folder)["file_catalog"])
+    scored = upload_risk.score_uploads(catalog, CUT)
     test = scored.where("subset = 'test'").collect()
     area = area_under_roc([(row.risk, row.label) for row in test])
     baseline = area_under_roc([(by_lab.get(entries[r.uuid].lab, overall), r.label) for r in test])
