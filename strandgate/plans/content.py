@@ -51,7 +51,7 @@ class Needs(NamedTuple):
     assemblies: list[str]
 
 
-def survey(files: DataFrame, resources: Resources) -> tuple[Lookup, Needs]:
+def take_stock(files: DataFrame, resources: Resources) -> tuple[Lookup, Needs]:
     """Store the files of a run by file_id, and learn in that job what the run has to set up."""
     needs_genome = f"family = 'vcf' AND {one_of('assembly', resources.profile.assembly_names)}"
     files, seen = observed(

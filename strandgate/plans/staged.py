@@ -7,7 +7,7 @@ from strandgate.operators.catalog import ARGUMENT_PROBLEM
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.tabular import validator
 from strandgate.operators.tabular.tables import Tables
-from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, survey
+from strandgate.plans.content import ERROR_KEY, FAMILY, check_content, take_stock
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize
 from strandgate.scaling.joins import Lookup, union_all
@@ -23,7 +23,7 @@ def validate_staged(
     A file with incomplete arguments is refused unchecked, and one without content is invalid.
     """
     files = staged.files.selectExpr("*", f"{FAMILY} AS family", f"{ARGUMENT_PROBLEM} AS problem")
-    known, needs = survey(files, resources)
+    known, needs = take_stock(files, resources)
     files, paths = known.table, known.table.select("file_path")
     with resources.preparing(*needs):
         accepted = routed(known.where("problem IS NULL"), staged.content)

@@ -15,7 +15,7 @@ from strandgate.operators.cram import NO_REFERENCE
 from strandgate.operators.fastq import READ_FACTS
 from strandgate.operators.specs import WRONG_VERSION
 from strandgate.plans import binaries
-from strandgate.plans.content import ERROR_KEY, FAMILY, Needs, check_content, survey
+from strandgate.plans.content import ERROR_KEY, FAMILY, Needs, check_content, take_stock
 from strandgate.plans.resources import Resources
 from strandgate.runtime import concurrently, materialize, with_ids
 from strandgate.scaling.joins import Lookup, union_all
@@ -77,7 +77,7 @@ def judge_uploads(
     known_paths = known_paths or objects.select("object_path")
     asking = _with_request(entries)
     requests = asking.select("request.*").distinct().selectExpr("*", _PURPOSE)
-    files, needs = survey(with_ids(requests, "file_id"), resources)
+    files, needs = take_stock(with_ids(requests, "file_id"), resources)
     with resources.preparing(*needs):
         stored = with_likely_purposes(objects, files.table, [*needs.families, "checksums"])
         unpacked = unpack(stored, _DECODERS)
