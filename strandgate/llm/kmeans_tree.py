@@ -4,6 +4,7 @@ import heapq
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 
@@ -34,6 +35,11 @@ class KMeansTree:
                 waiting.append(members)
         return cls(np.array(centres), children)
 
+    @classmethod
+    def of_nodes(cls, centres: np.ndarray, child_counts: list[int]) -> "KMeansTree":
+        """A stored tree, from the centre of each node and the number of its children."""
+        return cls(centres, list(starmap(range, pairwise(accumulate(child_counts, initial=1)))))
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)
@@ -47,16 +53,18 @@ class KMeansTree:
         return leaves
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves: descend to the nearest, then from the nearest branch passed over so far."""
-        queue = [(0.0, 0)]
+        """All leaves: first the query's own, then always from the nearest branch of any level."""
+        queue, is_first = [(0.0, 0)], True
         while queue:
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
                 remoteness = -(self.centres[below.start : below.stop] @ query)
-                (_, node), *passed_over = sorted(zip(remoteness.tolist(), below))
+                nearest, *passed_over = sorted(zip(remoteness.tolist(), below))
                 for branch in passed_over:
                     heapq.heappush(queue, branch)
+                _, node = nearest if is_first else heapq.heappushpop(queue, nearest)
             yield node
+            is_first = False
 
 
 def _split(

@@ -1,45 +1,48 @@
 """Approximate nearest neighbours by cosine, through a k-means tree with calibrated recall.
 
-The tree is fitted on a sample, and every vector is filed under a leaf. Neighbouring leaves are
-packed into shards of bounded size, and a leaf that is too large is dealt over several. A query
-travels only to the shards of the leaves it visits, and each shard returns its best few.
+The tree is a table of nodes that grows in tiers. Tasks fit a subtree for each crowded leaf of the
+tier before, until all leaves are small, and neighbouring leaves are packed into shards. Subtrees
+and shards are both called places. A query travels from place to place, best bin first in each
+subtree, and every shard that it reaches returns its best few.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from strandgate.functions.sql import exprs
-from strandgate.llm.batches import flat_lists, map_batches, ranges
+from strandgate.llm.batches import flat_lists, ranges
 from strandgate.llm.kmeans_tree import KMeansTree
 from strandgate.llm.sampling import first_by_hash
-from strandgate.llm.vectors import HAS_DIRECTION, directions, matrix_of, typed, unit
-from strandgate.runtime import block_rows, materialize
-from strandgate.scaling.joins import Lookup
+from strandgate.llm.vectors import HAS_DIRECTION, matrix_of, typed, unit
+from strandgate.runtime import block_rows, materialize, observed
+from strandgate.scaling.joins import Lookup, total_bytes, union_all
 
+_NODES = "place BIGINT, node INT, centre ARRAY<DOUBLE>, children INT, ids INT"
+_DRAW = "xxhash64(place, vec_id, embedding)"
 _QUERIES_AT_ONCE = 256
+# A centre is fitted on up to this many points, however thin the sample.
+_LEAF_POINTS = 8
+# A leaf is crowded at this multiple of the size aimed at.
+_CROWDING = 4
 
 
 class Calibration(NamedTuple):
-    """How many leaves a query visits, and the recall that this gave against brute force."""
+    """How far a query's visits go, and the recall that this gave against brute force."""
 
     visits: int
     recall: float
 
 
-class _Place(NamedTuple):
-    """The shards that hold a leaf's vectors of one length, and how many ids those are at least."""
-
-    first_shard: int
-    shards: int
-    ids: int
-
-
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, target_recall: float = 0.96
 ) -> DataFrame:
@@ -61,10 +64,11 @@ def nearest_neighbours(
 
 
 class VectorIndex:
-    """All usable vectors, filed by leaf and shard in the shared folder.
+    """All usable vectors, filed by leaf and shard in the shared folder; each length has a root.
 
-    The tree is fitted on at most ``sample_values`` components, from rows chosen by a hash. It has
-    ``branching`` children per node and, as far as the sample allows, ``leaf_rows`` rows per leaf.
+    A subtree is fitted on about ``sample_values`` components at most, from rows chosen by a hash.
+    It has ``branching`` children per node and aims at ``leaf_rows`` different vectors per leaf.
+    However large the table, no leaf keeps over four times as many unless they share a direction.
     """
 
     def __init__(
@@ -74,157 +78,219 @@ class VectorIndex:
         leaf_rows: int = 64,
         sample_values: int = 2 << 20,
     ):
-        spark = vectors.sparkSession
-        self._block = max(block_rows(spark) // 4, 2)
-        rows = _usable(vectors)
-        count, width = rows.selectExpr("count(*)", "nvl(mode(size(embedding), true), 1)").first()
-        sample = first_by_hash(rows, max(sample_values // width, 1), *rows.columns, total=count)
-        points = directions(sample.selectExpr(f"slice(embedding, 1, {width})").toArrow()[0], width)
-        leaf_points = max(leaf_rows * len(points) // max(count, 1), 8)
-        tree = KMeansTree.fit(points, branching, leaf_points)
-        self._tree, self._width = tree, width
-
-        def file_under_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches:
-                yield [*batch.columns, tree.leaves_of(directions(batch["embedding"], width))]
-
-        layout = f"vec_id BIGINT, embedding {rows.dtypes[1][1]}, leaf INT"
-        filed = materialize(map_batches(rows.distinct(), file_under_leaves, layout))
-        filed = filed.withColumn("length", F.size("embedding"))
-        # An id counts in only one of its leaves, so that no sum of ``ids`` promises too many.
-        is_first = "row_number() OVER (PARTITION BY vec_id, length ORDER BY leaf) = 1 AS is_first"
-        sizes = (
-            filed.groupBy("vec_id", "length", "leaf")
-            .count()
-            .selectExpr("*", is_first)
-            .groupBy("length", "leaf")
-            .agg(*exprs("sum(count) AS size", "count_if(is_first) AS ids"))
-        )
-        self._leaves = _pack(sorted(sizes.collect()), self._block)
-        plan = np.array([(*key, *place) for key, place in self._leaves.items()], np.int64)
-        plan = pa.table(list(plan.reshape(-1, 5).T), ["length", "leaf", *_Place._fields])
-        placed = filed.join(F.broadcast(spark.createDataFrame(plan)), ["length", "leaf"])
-        shard = "first_shard + pmod(xxhash64(vec_id, embedding), shards) AS shard"
-        self._rows = placed.selectExpr(shard, "vec_id", "embedding", "leaf")
+        self._shard_rows = max(block_rows(vectors.sparkSession) // 4, 2)
+        self._tiers: list[DataFrame] = []
+        rows, filed = _usable(vectors), []
+        holders = exprs("min(vec_id) AS vec_id", "min(vec_id) < max(vec_id) AS is_shared")
+        waiting = _at_roots(materialize(rows.groupBy("embedding").agg(*holders)))
+        fit = partial(_fit_subtree, branching=branching, leaf_rows=leaf_rows)
+        while waiting is not None:
+            lanes = _Lanes(waiting, f"sum(size(embedding)) / {sample_values}")
+            settled, waiting = self._add_tier(lanes, fit, _CROWDING * leaf_rows)
+            filed.append(settled)
+        self._vectors = union_all(*filed)
+        shared = self._vectors.where("is_shared").select("embedding", "place", "node")
+        self._copies = Lookup.computed(shared, "embedding").join(rows, "vec_id").distinct()
+
+    def leaf_sizes(self) -> DataFrame:
+        """The ``count`` of different vectors in each leaf, a ``node`` of a ``subtree``."""
+        return self._vectors.groupBy("subtree", "node").count()
 
     def calibrate(
         self, queries: DataFrame, k: int, target_recall: float, max_queries: int = 512
     ) -> Calibration:
         """Widen the visits until ``max_queries`` queries find that share of their true nearest."""
-        sample = first_by_hash(_usable(queries).distinct(), max_queries, "vec_id")
-        sample = materialize(sample)
-        leaf_count = sum(not below for below in self._tree.children)
-        true_leaves: dict[int, list[int]] = {}
-        for row in self.search(sample, k, leaf_count).collect():
-            true_leaves.setdefault(row.query_id, []).append(row.leaf)
-        needed = []
-        for vec_id, embedding in sample.collect():
-            order = self._tree.best_bins_first(directions(pa.array([embedding]), self._width)[0])
-            visit_of = {leaf: visit for visit, leaf in enumerate(order, 1)}
-            needed += [visit_of[leaf] for leaf in true_leaves.get(vec_id, [])]
-        needed = np.array(needed or [1])
+        sample = materialize(first_by_hash(_usable(queries).distinct(), max_queries, "vec_id"))
+        truth = self.search(sample, k, math.inf).select("visit").collect()
+        needed = np.array([row.visit for row in truth] or [1])
         visits = 1
         while (recall := float(np.mean(needed <= visits))) < min(target_recall, 1):
-            visits += 1 + visits // 8
-        return Calibration(min(visits, leaf_count), recall)
+            visits += 1 + visits // 32
+        return Calibration(visits, recall)
 
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` best of each query's first ``visits`` leaves, with the ``leaf`` of each.
+    def search(self, queries: DataFrame, k: int, visits: float) -> DataFrame:
+        """The ``k`` best of each query's leaves up to ``visits``, with the ``visit`` of each.
 
-        A query goes on visiting until its leaves hold ``k`` ids besides its own.
+        The j-th leaf of a subtree that a query reaches by its i-th visit is its visit i * j, so
+        that near subtrees are searched widely and far ones narrowly without any exchange between
+        them. A query goes on visiting until its leaves hold ``k`` ids besides its own.
         """
-        tasks = queries.sparkSession.sparkContext.defaultParallelism
-        dealt = _usable(queries).repartition(tasks, "vec_id", "embedding").distinct()
-        routes = materialize(self._routes(dealt, k, visits))
-        demand = routes.groupBy("shard").agg(*exprs(f"ceil(count(*) / {self._block}) AS lanes"))
-        lanes = Lookup.computed(demand, "shard")
-        asking = lanes.join(routes, "query_id").selectExpr(
-            *routes.columns, "pmod(xxhash64(query_id, query), lanes) AS lane"
-        )
-        held = lanes.join(self._rows, "vec_id").selectExpr(
-            *self._rows.columns, "explode(sequence(0L, lanes - 1)) AS lane"
-        )
-        found = (
-            asking.groupBy("shard", "lane")
-            .cogroup(held.groupBy("shard", "lane"))
-            .applyInArrow(
-                lambda asked, rows: _search_shard(asked, rows, k),
-                "query_id BIGINT, vec_id BIGINT, leaf INT, score DOUBLE",
-            )
+        # Ties go to the smaller id, so no later copy of a vector can be among anyone's best.
+        turn = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS turn"
+        first_copies = self._copies.selectExpr("*", turn).where(f"turn <= {k + 1}")
+        held = union_all(self._vectors.where("NOT is_shared"), first_copies)
+        found = _Lanes(self._routes(queries, k, visits), f"count(*) / {self._shard_rows}").meet(
+            held.select("place", "node", "vec_id", "embedding"),
+            partial(_search_shard, k=k),
+            "query_id BIGINT, vec_id BIGINT, visit DOUBLE, score DOUBLE",
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return (
             found.groupBy("query_id", "vec_id")
-            .agg(*exprs("max(score) AS score", "max_by(leaf, score) AS leaf"))
+            .agg(*exprs("max(score) AS score", "max_by(visit, struct(score, -visit)) AS visit"))
             .selectExpr("*", rank)
             .where(f"rank <= {k}")
         )
 
-    def _routes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """A row for each query and shard, with the leaves that it visits there."""
-        tree, width, places = self._tree, self._width, self._leaves
-
-        def leaves_by_shard(direction: np.ndarray, length: int) -> dict[int, list[int]]:
-            found, ids = defaultdict(list), 0
-            for visit, leaf in enumerate(tree.best_bins_first(direction), 1):
-                place = places.get((length, leaf), _Place(0, 0, 0))
-                for shard in range(place.first_shard, place.first_shard + place.shards):
-                    found[shard].append(leaf)
-                if (ids := ids + place.ids) > k and visit >= visits:
-                    break
-            return found
-
-        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches:
-                for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                    some = batch[start : start + _QUERIES_AT_ONCE]
-                    lengths = some[1].value_lengths().to_pylist()
-                    ways = enumerate(map(leaves_by_shard, directions(some[1], width), lengths))
-                    if stops := [(row, *stop) for row, way in ways for stop in way.items()]:
-                        rows, shards, leaves = map(list, zip(*stops))
-                        yield [shards, *some.take(rows).columns, leaves]
-
-        layout = f"shard BIGINT, query_id BIGINT, query {queries.dtypes[1][1]}, leaves ARRAY<INT>"
-        return map_batches(queries, route, layout)
+    def _add_tier(
+        self, lanes: "_Lanes", fit: Callable, most_rows: int
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Give each place a subtree. Returns the vectors now in shards, and any that go deeper."""
+        fitted = materialize(lanes.sample(fit, _NODES))
+        layout = f"{lanes.vector_layout}, is_shared BOOLEAN, node INT"
+        filed = materialize(lanes.meet(fitted, _file_under_leaves, layout))
+        sized = fitted.join(filed.groupBy("place", "node").count(), ["place", "node"], "left")
+        planned = _with_exits(sized.fillna(0, "count"), most_rows, self._shard_rows)
+        signposts = ("place", "node", "exit", "exits")
+        nodes, seen = observed(
+            planned, size=total_bytes(planned.select(*signposts)), goes_on="any(exit < 0)"
+        )
+        self._tiers.append(nodes)
+        exits = Lookup(nodes.select(*signposts), "place", "node", size=seen["size"])
+        onward = "xxhash64(place, exit + pmod(xxhash64(embedding), exits))"
+        moved = exits.join(filed, "embedding").withColumns(
+            {"subtree": F.col("place"), "place": F.expr(onward)}
+        )
+        deeper = moved.where("exit < 0").select("place", "vec_id", "embedding", "is_shared")
+        return moved.where("exit >= 0"), deeper if seen["goes_on"] else None
+
+    def _routes(self, queries: DataFrame, k: int, visits: float) -> DataFrame:
+        """A row for each query and shard, with the ``leaves`` there and their ``visits``."""
+        waiting = _at_roots(_usable(queries).distinct()).selectExpr("*", "array(1D) AS visits")
+        arrived = []
+        for nodes in self._tiers:
+            lanes = _Lanes(waiting, f"count(*) / {_QUERIES_AT_ONCE}")
+            layout = f"{lanes.vector_layout}, exit BIGINT, leaves ARRAY<INT>, visits ARRAY<DOUBLE>"
+            routed = materialize(lanes.meet(nodes, partial(_route, k=k, limit=visits), layout))
+            routed = routed.withColumn("place", F.xxhash64("place", "exit"))
+            arrived.append(routed.where("exit >= 0"))
+            waiting = routed.where("exit < 0")
+        return union_all(*arrived)
+
+
+class _Lanes:
+    """Vectors dealt by a hash into as many lanes per place as the aggregate ``demand`` says."""
+
+    def __init__(self, vectors: DataFrame, demand: str):
+        needs = exprs(f"ceil({demand}) AS lanes", f"min({_DRAW}) AS first_draw")
+        self._places = Lookup.computed(vectors.groupBy("place").agg(*needs), "place")
+        self._dealt = self._places.join(vectors, "vec_id, embedding").selectExpr(
+            "*", f"{_DRAW} AS draw", f"pmod({_DRAW}, lanes) AS lane"
+        )
+        embedding = dict(vectors.dtypes)["embedding"]
+        self.vector_layout = f"place BIGINT, vec_id BIGINT, embedding {embedding}"
+
+    def sample(self, work: Callable[[pa.Table], list], layout: str) -> DataFrame:
+        """The columns that ``work`` makes of one lane of each place, which is never empty."""
+        schema = to_arrow_schema(StructType.fromDDL(layout))
+        drawn = self._dealt.where("lane = pmod(first_draw, lanes)").groupBy("place")
+        return drawn.applyInArrow(lambda lane: pa.table(work(lane), schema=schema), layout)
+
+    def meet(
+        self, held: DataFrame, work: Callable[[pa.Table, pa.Table], list], layout: str
+    ) -> DataFrame:
+        """The columns that ``work`` makes of each lane and the few rows ``held`` at its place."""
+        schema = to_arrow_schema(StructType.fromDDL(layout))
+        repeated = self._places.join(held, "node").selectExpr(
+            *(f"{name} AS {name}" for name in held.columns),
+            "explode(sequence(0L, lanes - 1)) AS lane",
+        )
+        both = self._dealt.groupBy("place", "lane").cogroup(repeated.groupBy("place", "lane"))
+        return both.applyInArrow(lambda lane, own: pa.table(work(lane, own), schema=schema), layout)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return typed(vectors).where(f"vec_id IS NOT NULL AND {HAS_DIRECTION}")
 
 
-def _pack(sizes: list[tuple[int, ...]], shard_rows: int) -> dict[tuple[int, int], _Place]:
-    """The place of each (length, leaf) that has rows. A shard holds vectors of one length."""
-    places, shards, room, open_length = {}, 0, 0, None
-    for length, leaf, size, ids in sizes:
-        count = -(-size // shard_rows)
-        if size > room or length != open_length:
-            shards, room, open_length = shards + count, shard_rows, length
-        places[length, leaf], room = _Place(shards - count, count, ids), room - size
-    return places
+def _at_roots(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("*", "bigint(size(embedding)) AS place")
 
 
-def _search_shard(asked: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+def _with_exits(nodes: DataFrame, most_rows: int, shard_rows: int) -> DataFrame:
+    """Where each leaf leads: by a negative ``exit`` to a subtree, else to ``exits`` shards.
+
+    A leaf that took all vectors of its subtree can't be split, and is dealt over several shards.
+    """
+    is_crowded = f"count > {most_rows} AND count < sum(count) OVER (PARTITION BY place)"
+    before = "sum(kept) OVER (PARTITION BY place ORDER BY node) - kept"
+    return (
+        nodes.selectExpr("*", f"{is_crowded} AS is_crowded")
+        .selectExpr("*", "IF(is_crowded, 0, count) AS kept")
+        .selectExpr(
+            *nodes.columns,
+            f"IF(is_crowded, -node, ({before}) DIV {shard_rows}) AS exit",
+            f"greatest(kept DIV {shard_rows}, 1) AS exits",
+        )
+    )
+
+
+def _fit_subtree(sample: pa.Table, branching: int, leaf_rows: int) -> list:
+    """The nodes of a subtree. An id counts in one leaf, so no sum of ``ids`` promises too many."""
+    sample = sample.sort_by("draw")
+    points = unit(matrix_of(sample["embedding"]))
+    leaf_points = max(leaf_rows // sample["lanes"][0].as_py(), min(leaf_rows, _LEAF_POINTS))
+    tree = KMeansTree.fit(points, branching, leaf_points)
+    once = np.unique(sample["vec_id"].to_numpy(), return_index=True)[1]
+    ids = np.bincount(tree.leaves_of(points[once]), minlength=len(tree.children))
+    place = np.full(len(ids), sample["place"][0].as_py())
+    return [place, np.arange(len(ids)), list(tree.centres), list(map(len, tree.children)), ids]
+
+
+def _subtree(nodes: pa.Table) -> KMeansTree:
+    nodes = nodes.sort_by("node")
+    return KMeansTree.of_nodes(matrix_of(nodes["centre"]), nodes["children"].to_pylist())
+
+
+def _file_under_leaves(rows: pa.Table, nodes: pa.Table) -> list:
+    leaves = _subtree(nodes).leaves_of(unit(matrix_of(rows["embedding"])))
+    return [*rows.select(["place", "vec_id", "embedding", "is_shared"]).columns, leaves]
+
+
+def _route(asked: pa.Table, nodes: pa.Table, k: int, limit: float) -> list:
+    """For each query the exits that it takes from a subtree, with the leaves that lead there."""
+    tree = _subtree(nodes)
+    ids, first, count = nodes.sort_by("node").select(["ids", "exit", "exits"]).to_pydict().values()
+    stops = defaultdict(lambda: ([], []))
+    arrivals = zip(unit(matrix_of(asked["embedding"])), asked["visits"].to_pylist())
+    for row, (query, [arrival]) in enumerate(arrivals):
+        seen = 0
+        for turn, leaf in enumerate(tree.best_bins_first(query), 1):
+            if arrival * turn > limit and seen > k:
+                break
+            seen += ids[leaf]
+            for way_out in range(first[leaf], first[leaf] + count[leaf]):
+                leaves, visits = stops[row, way_out]
+                leaves.append(leaf)
+                visits.append(arrival * turn)
+    rows, exits = map(list, zip(*stops))
+    travellers = asked.select(["place", "vec_id", "embedding"]).take(rows)
+    return [*travellers.columns, exits, *map(list, zip(*stops.values()))]
+
+
+def _search_shard(asked: pa.Table, rows: pa.Table, k: int) -> list:
     """Each query's ``k`` best ids among the rows of the leaves that it visits in one shard."""
-    rows, asked = rows.sort_by("leaf"), asked if len(rows) else asked[:0]
-    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-    queries, vectors = unit(matrix_of(asked["query"])), unit(matrix_of(rows["embedding"]))
+    rows, asked = rows.sort_by("node"), asked if len(rows) else asked[:0]
+    ids, leaves = rows["vec_id"].to_numpy(), rows["node"].to_numpy()
+    queries, vectors = unit(matrix_of(asked["embedding"])), unit(matrix_of(rows["embedding"]))
     visited, offsets = flat_lists(asked["leaves"].combine_chunks())
+    visits, _ = flat_lists(asked["visits"].combine_chunks())
     first = np.searchsorted(leaves, visited)
     sizes = np.searchsorted(leaves, visited, "right") - first
     shortlist = k + len(ids) - len(np.unique(ids))
 
-    found = [(ids[:0], ids[:0], leaves[:0], np.empty(0))]
-    query_ids = asked["query_id"].to_numpy()
+    found = [(ids[:0], ids[:0], np.empty(0), np.empty(0))]
+    query_ids = asked["vec_id"].to_numpy()
     for query_id, query, start, stop in zip(query_ids, queries, offsets, offsets[1:]):
         seen = ranges(first[start:stop], sizes[start:stop])
-        seen = seen[ids[seen] != query_id]
+        is_other = ids[seen] != query_id
+        seen, visit = seen[is_other], visits[start:stop].repeat(sizes[start:stop])[is_other]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
         scores = np.einsum("ij,j->i", vectors[seen], query)
         if len(seen) > shortlist:
             good = scores >= np.partition(scores, -shortlist)[-shortlist]
-            seen, scores = seen[good], scores[good]
+            seen, visit, scores = seen[good], visit[good], scores[good]
         order = np.lexsort((ids[seen], -scores))
         best = order[np.sort(np.unique(ids[seen[order]], return_index=True)[1])[:k]]
-        chosen = seen[best]
-        found.append((np.full(len(best), query_id), ids[chosen], leaves[chosen], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "leaf", "score"])
+        found.append((np.full(len(best), query_id), ids[seen[best]], visit[best], scores[best]))
+    return list(map(np.concatenate, zip(*found)))

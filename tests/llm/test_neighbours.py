@@ -87,3 +87,31 @@ def test_an_outlier_among_copies_and_vectors_of_other_lengths_get_their_rows(spa
     table = vectors(spark, rows)
     found = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
     assert dict(found) == {vec_id: 5 if vec_id < 900 else 1 for vec_id, _ in rows}
+
+
+def test_leaves_stay_small_in_a_table_far_larger_than_the_sample(spark):
+    draw = np.random.default_rng(4)
+    points = draw.standard_normal((60, 8)).repeat(200, axis=0) + draw.normal(0, 0.3, (12000, 8))
+    table = vectors(spark, list(enumerate(points.tolist())))
+    index = neighbours.VectorIndex(table, branching=4, leaf_rows=8, sample_values=8 * 200)
+    sizes = [row["count"] for row in index.leaf_sizes().collect()]
+    assert sum(sizes) == len(points) and max(sizes) <= 4 * 8
+
+    visits, _ = index.calibrate(table.where("vec_id % 100 = 0"), 5, 0.96)
+    asked = table.where("vec_id % 100 = 1")
+    cosines = unit(points[1::100]) @ unit(points).T
+    nearest = np.argsort(-cosines)[:, 1:6].tolist()
+    truth = {(100 * n + 1, vec_id) for n, ids in enumerate(nearest) for vec_id in ids}
+    found = {(row.query_id, row.vec_id) for row in index.search(asked, 5, visits).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
+    assert visits < len(sizes) / 20
+
+
+def test_copies_share_one_place_and_vectors_of_one_direction_end_the_splitting(spark):
+    rows = [(n, [1.0, 2.0]) for n in range(600)]
+    rows += [(1000 + n, [-(2.0**n), 0.0]) for n in range(300)]
+    table = vectors(spark, rows)
+    index = neighbours.VectorIndex(table)
+    assert sorted(row["count"] for row in index.leaf_sizes().collect()) == [1, 300]
+    found = index.search(table.where("vec_id IN (2, 599, 1001)"), 3, 1).orderBy("query_id", "rank")
+    assert [row.vec_id for row in found.collect()] == [0, 1, 3, 0, 1, 2, 1000, 1002, 1003]
