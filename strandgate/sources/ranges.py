@@ -1,11 +1,13 @@
 """Large files in byte ranges, whose records separate tasks can judge.
 
-A plain file can be entered anywhere, and a blocked gzip file such as BAM at any of its members. The
-one pass that MD5 needs notes such places and does nothing else. A range then owns the records that
-start in it, and reports where these begin and end, so that its seams can be checked.
+A plain file can be entered anywhere, and a gzip file at any of its members and at some of the blocks
+inside them. The one pass that MD5 needs notes such places and does nothing else. A range then owns
+the records that start in it, and reports where these begin and end, so that its seams can be
+checked. Its content has to have the checksum that the first pass saw.
 """
 
 import io
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
@@ -13,39 +15,56 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.scaling.joins import union_all
-from strandgate.sources.streams import GZIP_MAGIC, PIECE_BYTES, ObjectReader
+from strandgate.sources.streams import PIECE_BYTES, ObjectReader
 
 RANGE = """STRUCT<stored_at: BIGINT, is_packed: BOOLEAN, content_at: BIGINT, length: BIGINT,
-    line_ends_before: BIGINT>"""
+    line_ends_before: BIGINT, crc: BIGINT, window: BINARY>"""
 SEAM = "STRUCT<content_at: BIGINT, first: BIGINT, end: BIGINT>"
 
 
 def is_worth_splitting(stream: BinaryIO, share: float) -> bool:
-    """Whether a file is more than two tasks' share, and plain or in BGZF blocks."""
-    size = stream.seek(0, io.SEEK_END)
-    stream.seek(0)
-    start = stream.read(14) if size > 2 * share else GZIP_MAGIC
-    return not start.startswith(GZIP_MAGIC) or start.endswith(b"BC")
+    """Whether a file is more than two tasks' share."""
+    return stream.seek(0, io.SEEK_END) > 2 * share
 
 
-def ranges_of(reader: ObjectReader, share: float) -> Iterator[tuple]:
+def ranges_of(reader: ObjectReader, share: float) -> Iterator[dict]:
     """Cut an object's content into ranges of about ``share`` stored bytes."""
-    stored_at = content_at = line_ends_before = length = line_ends = 0
+    start = {"stored_at": 0, "window": None, "content_at": 0, "line_ends_before": 0}
+    length = line_ends = crc = 0
+    reader.enter_after = share
     for piece in reader.content:
-        if (reader.entry_point or 0) >= stored_at + share and length:
-            yield stored_at, reader.is_packed, content_at, length, line_ends_before
-            stored_at, content_at, length = reader.entry_point, content_at + length, 0
-            line_ends_before = line_ends
-        length, line_ends = length + len(piece), line_ends + piece.count(b"\n")
-    yield stored_at, reader.is_packed, content_at, length, line_ends_before
+        if (reader.entry_point or 0) >= reader.enter_after and length:
+            yield {**start, "is_packed": reader.is_packed, "length": length, "crc": crc}
+            start = {
+                "stored_at": reader.entry_point,
+                "window": reader.entry_window,
+                "content_at": start["content_at"] + length,
+                "line_ends_before": line_ends,
+            }
+            reader.enter_after, length, crc = reader.entry_point + share, 0, 0
+        length, crc = length + len(piece), zlib.crc32(piece, crc)
+        line_ends += piece.count(b"\n")
+    yield {**start, "is_packed": reader.is_packed, "length": length, "crc": crc}
 
 
 def content_from(stream: BinaryIO, place: dict) -> Iterator[bytes]:
-    """The content from the start of a range to the end of its file."""
+    """The content from the start of a range to the end of its file.
+
+    Raises ValueError, in place of the range's last piece, if the range isn't what it was when cut.
+    """
     stream.seek(place["stored_at"])
     if place["is_packed"]:
-        return ObjectReader(stream, is_hashing=False).content
-    return iter(lambda: stream.read(PIECE_BYTES), b"")
+        content = ObjectReader(stream, is_hashing=False, window=place["window"]).content
+    else:
+        content = iter(lambda: stream.read(PIECE_BYTES), b"")
+    left, crc = place["length"], 0
+    while left > 0:
+        piece = next(content, b"")
+        left, crc = left - len(piece), zlib.crc32(piece[:left], crc)
+        if not piece or (left <= 0 and crc != place["crc"]):
+            raise ValueError("the range has other content than it had when it was cut")
+        yield piece
+    yield from content
 
 
 class OwnLines:

@@ -5,22 +5,29 @@ MD5 and gzip are sequential by nature, so this is the only work done per whole o
 
 import codecs
 import hashlib
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
 
+from strandgate.sources.gzip_entries import WINDOW_BYTES, can_resume, likely_block_start, resumed
+
 PIECE_BYTES = 1 << 19
 GZIP_MAGIC = b"\x1f\x8b"
 
+_TRAILER_BYTES = 8
+
 
 class ObjectReader:
     """Yields an object's content, unpacked if it is gzipped, and checksums it on the way.
 
     ``entry_point`` is the stored offset from which the latest piece could be read alone, if any.
+    Inside a gzip member that also takes the ``entry_window``, which another reader is given as its
+    ``window``. Such places cost a search, and are sought only from the offset ``enter_after`` on.
     """
 
-    def __init__(self, stream: BinaryIO, is_hashing: bool = True):
+    def __init__(self, stream: BinaryIO, is_hashing: bool = True, window: bytes | None = None):
         self._stream = stream
         self._is_hashing = is_hashing
         self._size = 0
@@ -28,7 +35,9 @@ class ObjectReader:
         self._content_md5 = hashlib.md5(usedforsecurity=False)
         self._gzip_state = "plain"
         self.entry_point: int | None = 0
-        self.content: Iterator[bytes] = self._read_content()
+        self.entry_window: bytes | None = None
+        self.enter_after = math.inf
+        self.content: Iterator[bytes] = self._read_content(window)
 
     @property
     def is_packed(self) -> bool:
@@ -56,15 +65,18 @@ class ObjectReader:
             self._md5.update(piece)
         return piece
 
-    def _read_content(self) -> Iterator[bytes]:
+    def _read_content(self, window: bytes | None) -> Iterator[bytes]:
         piece = self._read()
-        if not piece.startswith(GZIP_MAGIC):
+        if window is None and not piece.startswith(GZIP_MAGIC):
             while piece:
                 yield piece
                 self.entry_point, piece = self._size, self._read()
             return
         self._gzip_state = "broken"
         try:
+            if window is not None:
+                piece = yield from self._read_member(piece, window)
+                piece = (piece + self._read())[_TRAILER_BYTES:]
             while piece and piece[0]:
                 piece = yield from self._read_member(piece)
         except (zlib.error, EOFError):
@@ -74,10 +86,11 @@ class ObjectReader:
         if not piece:
             self._gzip_state = "ok"
 
-    def _read_member(self, packed: bytes):
-        """Yield the content of one gzip member and return the bytes that follow it."""
-        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
-        self.entry_point = self._size - len(packed)
+    def _read_member(self, packed: bytes, window: bytes | None = None):
+        """Yield the content of one gzip member, or of its rest, and return the bytes after it."""
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16) if window is None else resumed(window)
+        self.entry_point, self.entry_window = self._size - len(packed), window
+        window, held_back = window or b"", b""
         while True:
             unpacked = member.decompress(packed, PIECE_BYTES)
             if self._is_hashing:
@@ -86,10 +99,21 @@ class ObjectReader:
                 yield unpacked
                 self.entry_point = None
             if member.eof:
-                return member.unused_data or self._read()
-            if not packed and not unpacked:
-                raise EOFError
-            packed = member.unconsumed_tail or self._read()
+                return member.unused_data + held_back or self._read()
+            window = (window + unpacked[-WINDOW_BYTES:])[-WINDOW_BYTES:]
+            if (packed := member.unconsumed_tail) or len(unpacked) == PIECE_BYTES:
+                continue
+            if held_back and can_resume(member, window, held_back):
+                self.entry_point, self.entry_window = self._size - len(held_back), window
+            packed, held_back = (held_back, b"") if held_back else self._read_up_to_entry()
+
+    def _read_up_to_entry(self) -> tuple[bytes, bytes]:
+        """The next stored bytes of a member, cut where a block may start if one is sought."""
+        is_sought = self._size >= self.enter_after
+        if not (packed := self._read()):
+            raise EOFError
+        cut = likely_block_start(packed) if is_sought else len(packed)
+        return packed[:cut], packed[cut:]
 
 
 def line_runs(content: Iterable[bytes], longest: int, first_no: int = 1) -> Iterator[dict]:

@@ -1,6 +1,8 @@
 """Large files give the same results in byte ranges as in one go. The reads are made up."""
 
+import gzip
 import hashlib
+import io
 import random
 import struct
 import zlib
@@ -13,6 +15,8 @@ from strandgate.plans.uploads import judge_uploads
 from strandgate.runtime import PIECE_CHARACTERS_SETTING, TASK_BYTES_SETTING
 from strandgate.sources import objects
 from strandgate.sources.folder import list_folder
+from strandgate.sources.ranges import content_from, ranges_of
+from strandgate.sources.streams import ObjectReader
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, runs, storage
 from tests.support import assert_same_rows, bam, settings, upload_tables, write_files, write_tables
@@ -42,6 +46,30 @@ def reads(count):
     return "".join(f"@r\n{bases}\n+\n@{bases[1:]}\n" for bases in sequences).encode()
 
 
+def noisy_reads(count):
+    """Reads with random qualities, which gzip shrinks only to about half."""
+    draw = random.Random(count)
+    as_base, as_quality = b"ACGT" * 64, bytes(range(33, 97)) * 4
+    return b"".join(
+        b"@r%d\n%s\n+\n%s\n"
+        % (n, draw.randbytes(100).translate(as_base), draw.randbytes(100).translate(as_quality))
+        for n in range(count)
+    )
+
+
+def with_flushes(content, size=1 << 17):
+    """One member with a flush after every part, as parallel gzip programs write it."""
+    packer = zlib.compressobj(wbits=31)
+    parts = (content[at : at + size] for at in range(0, len(content), size))
+    flushed = [packer.compress(part) + packer.flush(zlib.Z_SYNC_FLUSH) for part in parts]
+    return b"".join(flushed) + packer.flush()
+
+
+def cut(stored, share=1 << 19):
+    reader = ObjectReader(io.BytesIO(stored))
+    return list(ranges_of(reader, share)), reader.finish()
+
+
 @pytest.fixture
 def passes(monkeypatch):
     """For each pass over objects, how many it was given of each path."""
@@ -71,6 +99,9 @@ def test_reads_and_alignments_are_judged_by_several_tasks(spark, tmp_path, passe
         "faulty.fastq": in_blocks(reads(500) + b"@r\nAC\n+\n!\n" + reads(400)),
         "broken.fastq": in_blocks(reads(900))[:-40],
         "plain.fastq": reads(12_000),
+        "one_member.fastq": gzip.compress(noisy_reads(30_000), 1),
+        "faulty_member.fastq": gzip.compress(noisy_reads(30_000) + b"@r\nAC\n+\n!\n", 1),
+        "cut_member.fastq": gzip.compress(noisy_reads(30_000), 1)[:-999],
     }
     uploads = {name: (own, {"file_format": name.split(".")[1]}) for name, own in contents.items()}
     inputs = Inputs(spark, write_tables(tmp_path / "tables", **upload_tables(**uploads)))
@@ -94,3 +125,39 @@ def test_lines_keep_their_numbers_across_ranges(spark, tmp_path):
     with settings(spark, SMALL_TASKS):
         found = objects.unpack_as(listed, "text").whole_lines()
     assert_same_rows(found.drop("object_path"), storage.numbered_lines(content))
+
+
+@pytest.mark.parametrize(
+    "pack",
+    [
+        lambda content: gzip.compress(content, 1),
+        lambda content: gzip.compress(content, 9),
+        lambda content: gzip.compress(content[:3_000_001]) + gzip.compress(content[3_000_001:]),
+        lambda content: with_flushes(content) + bytes(100),
+    ],
+    ids=["fast", "best", "two members", "flushed and padded"],
+)
+def test_ordinary_gzip_can_be_read_from_each_of_its_ranges(pack):
+    content = noisy_reads(40_000)
+    stored = pack(content)
+    places, facts = cut(stored)
+    assert facts["calculated_md5sum"] == hashlib.md5(stored).hexdigest()
+    assert facts["content_md5sum"] == hashlib.md5(content).hexdigest()
+    assert sum(place["window"] is not None for place in places) >= 3
+    assert sum(place["length"] for place in places) == len(content)
+    for place in places:
+        assert b"".join(content_from(io.BytesIO(stored), place)) == content[place["content_at"] :]
+        assert place["line_ends_before"] == content.count(b"\n", 0, place["content_at"])
+
+
+def test_blocks_that_are_only_content_are_no_way_in():
+    content = with_flushes(noisy_reads(20_000))
+    places, facts = cut(gzip.compress(content, 0))
+    assert len(places) == 1 and facts["content_md5sum"] == hashlib.md5(content).hexdigest()
+
+
+@pytest.mark.parametrize("change", [bytes.lower, lambda content: content[:-5]])
+def test_a_range_that_changed_after_it_was_cut_fails(change):
+    content = noisy_reads(6_000)
+    with pytest.raises(ValueError, match="other content"):
+        list(content_from(io.BytesIO(change(content)), cut(content)[0][-1]))
