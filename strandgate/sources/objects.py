@@ -172,7 +172,10 @@ def unpack(objects: DataFrame, decoders: Mapping[str, str]) -> Unpacked:
     whole = _Decoding(decoders, piece_characters(spark))
     if "location" not in objects.columns:
         return _Pass(objects, whole.of_object).unpacked()
-    first = _Pass(objects, replace(whole, share=task_bytes(spark)).of_object)
+    stored_bytes = objects.selectExpr("nvl(sum(listed_size), 0)").first()[0]
+    per_core = stored_bytes / spark.sparkContext.defaultParallelism
+    splitting = replace(whole, share=task_bytes(spark), bytes_per_core=per_core)
+    first = _Pass(objects, splitting.of_object)
     if not first.range_count:
         return first.unpacked()
 
@@ -237,9 +240,10 @@ class _Decoding:
     decoders: Mapping[str, str]
     longest: int
     share: float = math.inf
+    bytes_per_core: float = math.inf
 
     def of_object(self, stream: BinaryIO, purposes: list[str]) -> Iterator[dict]:
-        facts, in_ranges = None, is_worth_splitting(stream, self.share)
+        facts, in_ranges = None, is_worth_splitting(stream, self.share, self.bytes_per_core)
         for purpose in purposes:
             stream.seek(0)
             reader, decode_error = ObjectReader(stream, is_hashing=facts is None), None

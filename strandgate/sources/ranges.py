@@ -15,16 +15,25 @@ from pyspark.sql import DataFrame
 
 from strandgate.functions.sql import exprs
 from strandgate.scaling.joins import union_all
-from strandgate.sources.streams import PIECE_BYTES, ObjectReader
+from strandgate.sources.streams import GZIP_MAGIC, PIECE_BYTES, ObjectReader
 
 RANGE = """STRUCT<stored_at: BIGINT, is_packed: BOOLEAN, content_at: BIGINT, length: BIGINT,
     line_ends_before: BIGINT, crc: BIGINT, window: BINARY>"""
 SEAM = "STRUCT<content_at: BIGINT, first: BIGINT, end: BIGINT>"
 
 
-def is_worth_splitting(stream: BinaryIO, share: float) -> bool:
-    """Whether a file is more than two tasks' share."""
-    return stream.seek(0, io.SEEK_END) > 2 * share
+def is_worth_splitting(stream: BinaryIO, share: float, bytes_per_core: float) -> bool:
+    """Whether a file is more than two tasks' share, and plain, in BGZF blocks or a straggler.
+
+    Ranges unpack a file a second time. So ordinary gzip, the bulk of an archive, is split only if
+    it exceeds a core's even part of the run, and the other cores would have to wait for it.
+    """
+    size = stream.seek(0, io.SEEK_END)
+    if size <= 2 * share:
+        return False
+    stream.seek(0)
+    start = stream.read(14)
+    return size > bytes_per_core or not start.startswith(GZIP_MAGIC) or start.endswith(b"BC")
 
 
 def ranges_of(reader: ObjectReader, share: float) -> Iterator[dict]:

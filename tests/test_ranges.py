@@ -15,7 +15,7 @@ from strandgate.plans.uploads import judge_uploads
 from strandgate.runtime import PIECE_CHARACTERS_SETTING, TASK_BYTES_SETTING
 from strandgate.sources import objects
 from strandgate.sources.folder import list_folder
-from strandgate.sources.ranges import content_from, ranges_of
+from strandgate.sources.ranges import content_from, is_worth_splitting, ranges_of
 from strandgate.sources.streams import ObjectReader
 from strandgate.sources.tables import Inputs
 from tests.brute_force import Data, runs, storage
@@ -99,10 +99,14 @@ def test_reads_and_alignments_are_judged_by_several_tasks(spark, tmp_path, passe
         "faulty.fastq": in_blocks(reads(500) + b"@r\nAC\n+\n!\n" + reads(400)),
         "broken.fastq": in_blocks(reads(900))[:-40],
         "plain.fastq": reads(12_000),
-        "one_member.fastq": gzip.compress(noisy_reads(30_000), 1),
+    }
+    ordinary = {
         "faulty_member.fastq": gzip.compress(noisy_reads(30_000) + b"@r\nAC\n+\n!\n", 1),
+        "one_member.fastq": gzip.compress(noisy_reads(30_000), 1),
         "cut_member.fastq": gzip.compress(noisy_reads(30_000), 1)[:-999],
     }
+    # These are stragglers as long as there are more cores than files of their size.
+    contents |= list(ordinary.items())[: spark.sparkContext.defaultParallelism - 1]
     uploads = {name: (own, {"file_format": name.split(".")[1]}) for name, own in contents.items()}
     inputs = Inputs(spark, write_tables(tmp_path / "tables", **upload_tables(**uploads)))
     write_files(tmp_path / "files" / "bucket", contents)
@@ -161,3 +165,10 @@ def test_a_range_that_changed_after_it_was_cut_fails(change):
     content = noisy_reads(6_000)
     with pytest.raises(ValueError, match="other content"):
         list(content_from(io.BytesIO(change(content)), cut(content)[0][-1]))
+
+
+def test_ordinary_gzip_is_split_only_if_it_would_hold_up_the_run():
+    ordinary, blocked = io.BytesIO(gzip.compress(reads(900))), io.BytesIO(in_blocks(reads(900)))
+    assert is_worth_splitting(ordinary, 1000, bytes_per_core=5000)
+    assert not is_worth_splitting(ordinary, 1000, bytes_per_core=10**9)
+    assert is_worth_splitting(blocked, 1000, bytes_per_core=10**9)
