@@ -90,7 +90,8 @@ class VectorIndex:
             filed.append(settled)
         self._vectors = union_all(*filed)
         shared = self._vectors.where("is_shared").select("embedding", "place", "node")
-        self._copies = Lookup.computed(shared, "embedding").join(rows, "vec_id").distinct()
+        shared = Lookup.computed(shared, "embedding")
+        self._copies = shared.join(rows.where(F.lit(not shared.is_empty)), "vec_id").distinct()
 
     def leaf_sizes(self) -> DataFrame:
         """The ``count`` of different vectors in each leaf, a ``node`` of a ``subtree``."""
@@ -278,6 +279,8 @@ def _search_shard(asked: pa.Table, rows: pa.Table, k: int) -> list:
     first = np.searchsorted(leaves, visited)
     sizes = np.searchsorted(leaves, visited, "right") - first
     shortlist = k + len(ids) - len(np.unique(ids))
+    # Single precision rules out only the rows that are worse by more than it can err.
+    rough, error = vectors.astype(np.float32), (vectors.shape[1] + 8) * 2.0**-23
 
     found = [(ids[:0], ids[:0], np.empty(0), np.empty(0))]
     query_ids = asked["vec_id"].to_numpy()
@@ -285,11 +288,12 @@ def _search_shard(asked: pa.Table, rows: pa.Table, k: int) -> list:
         seen = ranges(first[start:stop], sizes[start:stop])
         is_other = ids[seen] != query_id
         seen, visit = seen[is_other], visits[start:stop].repeat(sizes[start:stop])[is_other]
+        if len(seen) > shortlist:
+            estimates = (rough @ query.astype(np.float32))[seen]
+            good = estimates >= np.partition(estimates, -shortlist)[-shortlist] - 2 * error
+            seen, visit = seen[good], visit[good]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
         scores = np.einsum("ij,j->i", vectors[seen], query)
-        if len(seen) > shortlist:
-            good = scores >= np.partition(scores, -shortlist)[-shortlist]
-            seen, visit, scores = seen[good], visit[good], scores[good]
         order = np.lexsort((ids[seen], -scores))
         best = order[np.sort(np.unique(ids[seen[order]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[seen[best]], visit[best], scores[best]))
