@@ -23,7 +23,10 @@ from strandgate.runtime import block_rows
 from strandgate.sources.filesystem import Folder
 from strandgate.sources.listing import LISTING, Entry, Tree
 
-_VERSION = "listed_size BIGINT, changed BIGINT"
+# Each key of the state costs milliseconds in every sweep, so paths share keys by their hash.
+# Saved progress depends on this number.
+_STATE_BUCKETS = 4096
+_VERSIONS = "paths ARRAY<STRING>, sizes ARRAY<BIGINT>, times ARRAY<BIGINT>"
 _PARTS_PER_TASK = 4
 
 
@@ -42,18 +45,28 @@ def file_versions(spark: SparkSession, folder: str, sweep: str | None = None) ->
     )
     files = ("object_path", "location", "listed_size")
     versions = listed.selectExpr(*files, "unix_micros(modified_at) AS changed")
-    changed = versions.groupBy("object_path").applyInPandasWithState(
-        _if_changed, versions.schema, _VERSION, "update", GroupStateTimeout.NoTimeout
+    buckets = versions.selectExpr("*", f"pmod(xxhash64(object_path), {_STATE_BUCKETS}) AS bucket")
+    changed = buckets.groupBy("bucket").applyInPandasWithState(
+        _if_changed, buckets.schema, _VERSIONS, "update", GroupStateTimeout.NoTimeout
     )
     return changed.selectExpr(*files, "timestamp_micros(changed) AS modified_at")
 
 
 def _if_changed(_: tuple, seen: Iterator[pd.DataFrame], last: GroupState) -> Iterator[pd.DataFrame]:
-    for file in seen:
-        version = int(file["listed_size"].iat[0]), int(file["changed"].iat[0])
-        if last.getOption != version:
-            last.update(version)
-            yield file
+    """The files of a bucket whose size or time differs from the last one seen at their path."""
+    paths, sizes, times = last.getOption or ([], [], [])
+    known, is_updated = dict(zip(paths, zip(sizes, times))), False
+    for files in seen:
+        paths = files["object_path"].tolist()
+        versions = list(zip(files["listed_size"].tolist(), files["changed"].tolist()))
+        differs = [known.get(path) != version for path, version in zip(paths, versions)]
+        if any(differs):
+            known.update(zip(paths, versions))
+            is_updated = True
+            yield files[differs]
+    if is_updated:
+        sizes, times = zip(*known.values())
+        last.update((list(known), list(sizes), list(times)))
 
 
 class FolderSweeps(DataSource):
